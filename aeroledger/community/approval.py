@@ -38,7 +38,7 @@ def stamp_submissions(accepted: DataFrame) -> DataFrame:
 
 
 def with_content_address(stamped: DataFrame) -> DataFrame:
-    """Add each batch's file `text`, its `content_hash`, the `file_stem` and the full file `name`."""
+    """Add each batch's file `text`, its `content_hash` and the `file_stem` that the hash is appended to."""
 
     # Spark writes neither indented JSON nor escapes for non-ASCII text, and the hash covers both.
     @F.arrow_udf(StringType())
@@ -48,11 +48,17 @@ def with_content_address(stamped: DataFrame) -> DataFrame:
     batch = F.concat(F.lit("["), F.array_join(F.transform("records", record_text), ","), F.lit("]"))
     day = utc_date("approved_at").cast("string")
     stem = F.format_string(f"{STORE_FOLDER}/%s/%s_%s", day, _file_user_name(F.col("author_username")), day)
-    return (
-        stamped.withColumns({"text": indented(batch), "file_stem": stem})
-        .withColumn("content_hash", short_hash("text"))
-        .withColumn("name", F.expr("file_stem || '_' || content_hash || '.json'"))
-    )
+    return stamped.withColumns({"text": indented(batch), "file_stem": stem}).withColumn("content_hash", short_hash("text"))
+
+
+def batch_files(batches: DataFrame) -> DataFrame:
+    """`name` and `text` of each file to write. Forms that are equal in author, time and payload share one.
+
+    Should different batches of one author and day share their short hash, all but the first get a number as well.
+    """
+    files = batches.selectExpr("file_stem || '_' || content_hash AS name", "text").distinct()
+    numbered = files.selectExpr("*", "row_number() OVER (PARTITION BY name ORDER BY text) AS number")
+    return numbered.selectExpr("name || IF(number = 1, '', '-' || number) || '.json' AS name", "text")
 
 
 def filed_records(batches: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroledger.community.store import text_member
 from aeroledger.community.tags import tags_of
-from aeroledger.functions.json_values import cell_text, record_text
+from aeroledger.functions.json_values import NULL, cell_text, json_text, record_text, string_value
 from aeroledger.functions.times import parse_zoned_time, utc_date
 from aeroledger.operators.numbering import number_rows
 
@@ -61,4 +61,9 @@ def release_records(ordered: DataFrame) -> DataFrame:
 
 
 def _with_cells(records: DataFrame, keys: list[str]) -> DataFrame:
-    return records.withColumn("cells", F.transform(F.lit(keys), lambda key: cell_text(F.col("record")[key])))
+    def cell(key: Column) -> Column:
+        value = F.col("record")[key]
+        # Readers parse the `tags` column, so there even a string is written as JSON.
+        return F.when(value != NULL, F.ifnull(F.when(key != "tags", string_value(value)), json_text(value)))
+
+    return records.withColumn("cells", F.transform(F.lit(keys), cell))

@@ -10,9 +10,9 @@ from aeroledger import schemas
 from aeroledger.adsb import releases
 from aeroledger.adsb.consolidation import as_airframe_days, consolidate_airframes, order_airframes
 from aeroledger.days import days_present, on_days, requested_days
-from aeroledger.sinks.csv_releases import Release, write_airframe_history
+from aeroledger.sinks.csv_releases import Release, airframe_history_path, write_airframe_history
 from aeroledger.sinks.folders import retire, write_partitions
-from aeroledger.sources.csv_releases import scan_airframe_csv, scan_release_names
+from aeroledger.sources.csv_releases import resolve_release, scan_airframe_csv, scan_release_names
 from aeroledger.sources.tables import scan_parquet_parts, scan_positions
 from aeroledger.storage import Location
 from aeroledger.workspace import materialize
@@ -24,7 +24,9 @@ def combine_releases(spark: SparkSession, source: str, output: str) -> Release:
     """Join all releases below `source` into one, named by the days their names cover. Nothing is deduplicated."""
     start, end = releases.date_coverage(scan_release_names(spark, source))
     rows = releases.concat_releases(scan_airframe_csv(spark, source))
-    return Release(write_airframe_history(rows, output, start, end), start, end, rows)
+    path = airframe_history_path(output, start, end)
+    write_airframe_history(rows, path)
+    return Release(path, start, end, rows)
 
 
 def extend_release(
@@ -35,15 +37,21 @@ def extend_release(
     Earlier days are never added, even if the history lacks them; `backfill` rebuilds those. A release that covers
     no known day is named by `undated_as`.
     """
+    history = resolve_release(spark, history)
     history_start, history_end = releases.date_coverage(scan_release_names(spark, history))
     new_positions = releases.later_than(scan_positions(spark, positions), "export_date", history_end)
     new_rows = materialize(order_airframes(consolidate_airframes(new_positions)))
     old_rows = releases.concat_releases(scan_airframe_csv(spark, history, numbered=False))
     rows = releases.append_days(old_rows, new_rows, history_end)
 
-    covered = [day for day in (history_start, history_end, *days_present(new_rows, "day")) if day]
+    new_days = days_present(new_rows, "day")
+    covered = [day for day in (history_start, history_end, *new_days) if day]
     start, end = min(covered, default=undated_as), max(covered, default=undated_as)
-    return Release(write_airframe_history(rows, output, start, end), start, end, rows)
+    path = airframe_history_path(output, start, end)
+    is_published_already = not new_days and Location(spark, path).uri == Location(spark, history).uri
+    if not is_published_already:
+        write_airframe_history(rows, path)
+    return Release(path, start, end, rows)
 
 
 def backfill(
@@ -76,6 +84,6 @@ def backfill(
     stored = scan_parquet_parts(spark, f"{output}/days", schemas.AIRFRAME_DAYS)
     rows = as_airframe_days(on_days(stored, "day", days))
     if days.days():
-        write_airframe_history(order_airframes(rows), output, days.start, days.last)
+        write_airframe_history(order_airframes(rows), airframe_history_path(output, days.start, days.last))
     retire(progress)
     return rows

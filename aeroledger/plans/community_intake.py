@@ -40,8 +40,7 @@ def approve_forms(spark: SparkSession, forms: str, definitions: str, output: str
     set_aside = write_table(problems.hint("rebalance"), f"{output}/set_aside")
     stamped = approval.stamp_submissions(approval.accepted_forms(parsed, set_aside))
     batches = materialize(approval.with_content_address(stamped))
-    # Forms that are equal in author, time and payload share a name, and their file is written once.
-    write_named_files(batches.select("name", "text").distinct(), output)
+    write_named_files(approval.batch_files(batches), output)
     return approval.filed_records(batches)
 
 

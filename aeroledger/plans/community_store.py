@@ -40,11 +40,12 @@ def publish_release(spark: SparkSession, submissions: str, output: str, run_date
         lambda: _report_skipped(parsed, output),
     )
     start = first_day or run_date
+    path = f"{output}/{release_name('community', start, run_date)}.csv"
     cells = release.community_release(ordered, keys)
     # Keys that differ only in case are different columns.
     differ_in_case = len({name.lower() for name in cells.columns}) < len(cells.columns)
     with session_settings(spark, {"spark.sql.caseSensitive": "true"} if differ_in_case else {}):
-        path = write_csv_release(cells, output, release_name("community", start, run_date))
+        write_csv_release(cells, path)
     return Release(path, start, run_date, release.release_records(ordered))
 
 

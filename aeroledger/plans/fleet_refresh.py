@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from aeroledger.days import ONE_DAY, DayRange, on_days
 from aeroledger.fleet import reports, update
 from aeroledger.fleet.catalogs import catalog_entries, order_fleet
-from aeroledger.fleet.sightings import sighting_records
+from aeroledger.fleet.sightings import extract_sightings, sighting_records
 from aeroledger.session import run_together
 from aeroledger.sinks.catalogs import write_catalogs, write_changes
 from aeroledger.sinks.folders import retire, write_table
-from aeroledger.sources.fleet import scan_catalogs, scan_flight_pages
+from aeroledger.sources.fleet import catalog_files, parse_catalogs, scan_catalogs, scan_flight_pages
 from aeroledger.storage import Location
 from aeroledger.workspace import materialize
 
@@ -75,15 +75,15 @@ def bootstrap_catalogs(
     pages: str,
     output: str,
     run_time: datetime,
-    end: date | None = None,
+    last_day: date | None = None,
     days: int = BOOTSTRAP_DAYS,
     airlines: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Build catalogs from nothing but the `days` ending on `end`, by default the latest saved day.
+    """Build catalogs from nothing but the `days` ending on `last_day`, by default the latest saved day.
 
     They replace any stored in `output`. Returns their entries.
     """
-    last = end or scan_flight_pages(spark, pages).select(F.max("flight_date")).first()[0]
+    last = last_day or scan_flight_pages(spark, pages).select(F.max("flight_date")).first()[0]
     replayed = last and DayRange(last - ONE_DAY * (days - 1), last + ONE_DAY)
     return update_catalogs(spark, FleetInput(pages, None, airlines, replayed), output, run_time)
 
@@ -102,25 +102,34 @@ def append_history(spark: SparkSession, source: FleetInput, output: str, run_tim
     return write_table(update.change_log(_updated_entries(pages, catalogs, run_time)), f"{output}/change_log")
 
 
+def report_stale(
+    spark: SparkSession, source: FleetInput, run_time: datetime, days: int = update.STALE_AFTER_DAYS
+) -> DataFrame:
+    """The stored entries that no flight shows and that were last seen more than `days` before `run_time`."""
+    pages, catalogs = source.read(spark)
+    return update.stale_aircraft(catalogs, extract_sightings(pages), run_time, days)
+
+
 def export_catalogs(spark: SparkSession, catalogs: str, output: str, run_time: datetime) -> DataFrame:
     """Write the catalogs as sorted documents and return the entries as read back, beside their former places."""
     (stored,) = _without_failed([scan_catalogs(spark, catalogs)], output)
+    true_count = "greatest(size(aircraft.registration), 0) AS aircraft_count"
     entries, headers = run_together(
         spark,
         lambda: materialize(order_fleet(catalog_entries(stored))),
-        lambda: materialize(stored.select("airline", "schema_version", "carrier")),
+        lambda: materialize(stored.selectExpr("airline", "schema_version", "carrier", true_count)),
     )
     write_catalogs(headers, entries, f"{output}/catalogs", run_time)
-    written = scan_catalogs(spark, f"{output}/catalogs").selectExpr(
+    written = parse_catalogs(catalog_files(spark, f"{output}/catalogs")).selectExpr(
         "airline", "aircraft_count", "generated_at", "posexplode(aircraft) AS (export_index, entry)"
     )
     return entries.drop("entry").join(written, ["airline", "export_index"])
 
 
-def publish_report(spark: SparkSession, catalogs: str, output: str, name: str) -> DataFrame:
+def publish_report(spark: SparkSession, catalogs: str, output: str, report: str) -> DataFrame:
     """Write and return one of the `REPORTS` on the stored catalogs."""
     (stored,) = _without_failed([scan_catalogs(spark, catalogs)], output)
-    return _write_report(stored, output, name)
+    return _write_report(stored, output, report)
 
 
 def refresh_fleets(spark: SparkSession, source: FleetInput, output: str, run_time: datetime) -> DataFrame:

@@ -75,9 +75,10 @@ def publish_history(
     )
     start, end = first or undated_as, last or undated_as
     name = release_name("registry", start, end)
-    path, _ = run_together(
+    path = f"{output}/{name}.csv"
+    run_together(
         spark,
-        lambda: write_csv_release(rows.drop("is_new"), output, name),
+        lambda: write_csv_release(rows.drop("is_new"), path),
         lambda: history and _report_date_order(rows, f"{output}/date_order/{name}"),
     )
     return Release(path, start, end, rows)

@@ -13,14 +13,11 @@ from aeroledger.sinks.named_files import write_named_files
 def write_catalogs(headers: DataFrame, entries: DataFrame, folder: str, run_time: datetime) -> None:
     """Write AIRLINE.json for each row of `headers`, holding that airline's `entry` values by their `export_index`.
 
-    The count in a document is its true number of entries. Catalogs of other airlines in `folder` stay as they are.
+    `headers` has `schema_version`, `carrier` and `aircraft_count`. Other catalogs in `folder` stay as they are.
     """
-    sizes = entries.groupBy("airline").count()
-    header = f"""struct(
-        schema_version, carrier AS airline, '{iso_millis(run_time)}' AS generated_at, ifnull(count, 0) AS aircraft_count
-    ) AS header"""
+    header = f"struct(schema_version, carrier AS airline, '{iso_millis(run_time)}' AS generated_at, aircraft_count)"
     _write_documents(
-        headers.join(sizes, "airline", "left").selectExpr("airline", header),
+        headers.selectExpr("airline", f"{header} AS header"),
         entries.join(headers, "airline", "left_semi").selectExpr("airline", "export_index AS place", "entry AS item"),
         "aircraft",
         folder,
@@ -44,7 +41,7 @@ def _write_documents(headers: DataFrame, items: DataFrame, list_key: str, folder
     """Write each `header` with its airline's items as a list, one item per line, without gathering that list."""
 
     def as_json(name: str) -> Column:
-        return F.to_json(name, {"ignoreNullFields": "false"})
+        return F.ifnull(F.to_json(name, {"ignoreNullFields": "false"}), F.lit("null"))
 
     opening = F.regexp_replace(as_json("header"), r"\}\z", f',"{list_key}":[')
     item = F.concat(F.expr(r"IF(place = 0, '\n  ', ',\n  ')"), as_json("item"))
@@ -52,5 +49,5 @@ def _write_documents(headers: DataFrame, items: DataFrame, list_key: str, folder
     pieces = frame.unionByName(
         items.select("airline", F.lit(0).alias("section"), "place", item.alias("text")), allowMissingColumns=True
     )
-    in_order = pieces.repartition("airline").sortWithinPartitions("airline", "section", "place")
-    write_named_files(in_order.withColumn("name", F.concat(to_file_stem("airline"), F.lit(suffix))), folder)
+    named = pieces.withColumn("name", F.concat(to_file_stem("airline"), F.lit(suffix)))
+    write_named_files(named, folder, order=["section", "place"])

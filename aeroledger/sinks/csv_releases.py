@@ -41,16 +41,15 @@ def release_name(dataset: str, start: date | None, end: date | None) -> str:
     return f"{dataset}_{start}_{end}" if start and end else f"{dataset}_undated"
 
 
-def _csv_writer(rows: DataFrame, gzipped: bool) -> DataFrameWriter:
-    return rows.write.format("csv").options(**CSV_OPTIONS, compression="gzip" if gzipped else "none")
+def airframe_history_path(folder: str, start: date | None, end: date | None) -> str:
+    """Where `folder` keeps the ADS-B release of a range of days."""
+    return f"{folder}/{release_name('adsb', start, end)}.csv.gz"
 
 
-def write_csv_release(rows: DataFrame, folder: str, name: str, gzipped: bool = False) -> str:
-    """Publish `rows` as NAME.csv or NAME.csv.gz in `folder` and return that path. An empty one has a header too."""
-    path = f"{folder}/{name}.csv.gz" if gzipped else f"{folder}/{name}.csv"
+def write_csv_release(rows: DataFrame, path: str) -> None:
+    """Publish `rows` at `path`, gzipped if that ends in .gz. An empty release has a header too."""
     with published(rows.sparkSession, path) as draft:
-        _csv_writer(rows, gzipped).save(draft)
-    return path
+        _csv_writer(rows, gzipped=path.endswith(".gz")).save(draft)
 
 
 def with_release_header(airframe_days: DataFrame, *leading: str) -> DataFrame:
@@ -58,9 +57,9 @@ def with_release_header(airframe_days: DataFrame, *leading: str) -> DataFrame:
     return airframe_days.selectExpr(*leading, *(f"{column} AS `{cell}`" for column, cell in RELEASE_HEADER.items()))
 
 
-def write_airframe_history(airframe_days: DataFrame, folder: str, start: date | None, end: date | None) -> str:
-    """Publish aircraft-days of many days as one gzip CSV release and return its path."""
-    return write_csv_release(with_release_header(airframe_days), folder, release_name("adsb", start, end), gzipped=True)
+def write_airframe_history(airframe_days: DataFrame, path: str) -> None:
+    """Publish the aircraft-days of many days as one CSV release."""
+    write_csv_release(with_release_header(airframe_days), path)
 
 
 def write_airframe_release(airframe_days: DataFrame, folder: str, days: Iterable[date], *extra: str) -> None:
@@ -76,3 +75,7 @@ def write_airframe_release(airframe_days: DataFrame, folder: str, days: Iterable
             _csv_writer(release.drop(*extra), gzipped=True).partitionBy("day").save(draft)
 
     run_together(spark, write_csv, lambda: write_partitions(release, f"{folder}/parquet", "day", days))
+
+
+def _csv_writer(rows: DataFrame, gzipped: bool) -> DataFrameWriter:
+    return rows.write.format("csv").options(**CSV_OPTIONS, compression="gzip" if gzipped else "none")

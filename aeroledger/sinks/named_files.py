@@ -2,21 +2,22 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aeroledger.storage import Location, task_file_system
 
 
-def write_named_files(pieces: DataFrame, folder: str) -> None:
-    """Write one file per `name` under `folder`, made of the `text` of its rows.
+def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
+    """Write one file per `name` under `folder`, made of the `text` of its rows in `order`.
 
-    The rows of a file must be adjacent and in order within one partition. They are streamed, so a file need not fit
-    in memory. Each file is renamed into place once it is complete, which makes repeated tasks and runs harmless.
+    The rows are streamed, so a file need not fit in memory. Each file is renamed into place once it is complete,
+    which makes repeated tasks and runs harmless.
     """
     root = Location(pieces.sparkSession, folder)
     root.make_folder()
@@ -37,4 +38,7 @@ def write_named_files(pieces: DataFrame, folder: str) -> None:
             file_system.move(draft, f"{base}/{name}")
         yield from ()
 
-    pieces.select("name", "text").mapInArrow(write_partition, "name string").write.format("noop").mode("append").save()
+    # Spark drops a repartition that its input already seems to satisfy, and adaptive execution may then move that
+    # input, leaving one file to two tasks. No input is partitioned by this digest, so this shuffle always happens.
+    gathered = pieces.repartition(F.xxhash64("name")).sortWithinPartitions("name", *order).select("name", "text")
+    gathered.mapInArrow(write_partition, "name string").write.format("noop").mode("append").save()

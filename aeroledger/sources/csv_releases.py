@@ -16,6 +16,7 @@ from aeroledger.sources.tables import is_table
 from aeroledger.storage import Location
 
 CSV_GLOB = "*.{csv,csv.gz}"
+LATEST = "_latest"
 
 _AIRFRAME_CELLS = ("time_text", "icao", *schemas.IDENTITY_COLUMNS)
 
@@ -27,11 +28,16 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     )
 
 
-def latest_release(spark: SparkSession, folder: str, dataset: str) -> str | None:
-    """The path of the release in `folder` that ends latest and, of those, starts earliest."""
-    pattern = re.compile(rf"{re.escape(dataset)}_{DATE_SHAPE}_({DATE_SHAPE})\.csv(?:\.gz)?")
-    dated = [match for match in map(pattern.fullmatch, Location(spark, folder).children()) if match]
-    return f"{folder}/{max(dated, key=lambda match: match[1]).string}" if dated else None
+def resolve_release(spark: SparkSession, path: str) -> str:
+    """`path` itself or, for FOLDER/DATASET_latest, that dataset's release which ends latest and starts earliest."""
+    folder, _, name = path.rpartition("/")
+    if not name.endswith(LATEST):
+        return path
+    pattern = re.compile(rf"{re.escape(name.removesuffix(LATEST))}_{DATE_SHAPE}_({DATE_SHAPE})\.csv(?:\.gz)?")
+    dated = [match for match in map(pattern.fullmatch, Location(spark, folder or ".").children()) if match]
+    if not dated:
+        raise FileNotFoundError(f"there is no release for {path}")
+    return f"{folder or '.'}/{max(dated, key=lambda match: match[1]).string}"
 
 
 def with_line_numbers(cells: DataFrame) -> DataFrame:

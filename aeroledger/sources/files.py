@@ -1,6 +1,7 @@
 """Raw files found in a folder tree."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,24 @@ from aeroledger.storage import Location, task_file_system
 BATCH_CHARACTERS = 16 << 20
 
 
-def scan_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """`path` and `content` of the files at any depth whose name matches. A file is opened only for its content."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(folder).select("path", "content")
+def scan_files(spark: SparkSession, folder: str, pattern: str, any_depth: bool = True) -> DataFrame:
+    """`path`, `modificationTime` and `content` of the files whose name matches. A file is opened only for its content.
+
+    Spark passes over files of zero bytes, and those whose name starts with '_' or '.'.
+    """
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=any_depth, pathGlobFilter=pattern)
+    return reader.load(folder).drop("length")
+
+
+def with_empty_files(files: DataFrame) -> DataFrame:
+    """Add to `scan_files` the files of zero bytes, which is what a failed download or write leaves behind.
+
+    This goes through the list of file names, so it is meant for sources of few, large files.
+    """
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(files, "path", "left_anti").selectExpr("path", "X'' AS content")
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def path_below(folder: Location, path: str = "path") -> Column:

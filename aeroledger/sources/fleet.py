@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from aeroledger import schemas
 from aeroledger.functions.text import from_file_stem
 from aeroledger.functions.times import DATE_SHAPE, real_date
+from aeroledger.sources.files import scan_files, with_empty_files
 from aeroledger.sources.tables import is_table
-from aeroledger.storage import Location
 
 _PAGE_PATH = rf"([^/]+)/({DATE_SHAPE})/[^/]*?(\d+)\.json\z"
 _NO_ERROR = "string(NULL) AS error"
@@ -23,7 +23,7 @@ def scan_flight_pages(spark: SparkSession, path: str) -> DataFrame:
     """One row per response saved as AIRLINE/DAY/page_NUMBER.json, with its flights in feed order."""
     if is_table(path):
         return spark.read.schema(schemas.FLIGHT_PAGES).parquet(path).selectExpr("*", _NO_ERROR)
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json").load(path)
+    files = scan_files(spark, path, "*.json")
     airline, day, number = (F.regexp_extract("path", _PAGE_PATH, group) for group in (1, 2, 3))
     request = {"airline": from_file_stem(airline), "flight_date": real_date(day), "page_number": number.try_cast("int")}
     # The feed spells its keys in camel case.
@@ -42,7 +42,16 @@ def scan_catalogs(spark: SparkSession, path: str | None) -> DataFrame:
     """One row per document AIRLINE.json in the folder `path`. Without a path there are no catalogs yet."""
     if path is None or is_table(path):
         return spark.read.schema(schemas.FLEET_CATALOGS).parquet(*filter(None, [path])).selectExpr("*", _NO_ERROR)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(path)
+    return parse_catalogs(with_empty_files(catalog_files(spark, path)))
+
+
+def catalog_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog documents in a folder, unparsed."""
+    return scan_files(spark, folder, "*.json", any_depth=False)
+
+
+def parse_catalogs(files: DataFrame) -> DataFrame:
+    """One row per catalog document. What it says about its airline may stand under `airline` or under `carrier`."""
     document = f"""
         schema_version string, generated_at string, aircraft_count int,
         airline {schemas.CARRIER}, carrier {schemas.CARRIER}, aircraft array<{schemas.CATALOG_ENTRY}>
@@ -59,11 +68,6 @@ def scan_catalogs(spark: SparkSession, path: str | None) -> DataFrame:
     )
 
 
-def existing_catalogs(spark: SparkSession, folder: str) -> str | None:
-    """`folder`, or None if no run has made it yet."""
-    return folder if Location(spark, folder).exists() else None
-
-
 def _parse(files: DataFrame, schema: str) -> DataFrame:
     document = F.from_json(F.expr("string(content)"), f"{schema}, _damaged string", {"columnNameOfCorruptRecord": "_damaged"})
     # As a generator, so that the document is parsed once and as a whole, whichever of its fields are read.

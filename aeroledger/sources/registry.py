@@ -12,8 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from aeroledger import schemas
 from aeroledger.functions.times import real_date
-from aeroledger.sources.csv_releases import csv_reader, with_line_numbers
-from aeroledger.sources.files import date_of_path, in_batches, open_packed, path_below, scan_files
+from aeroledger.sources.csv_releases import csv_reader, resolve_release, with_line_numbers
+from aeroledger.sources.files import date_of_path, in_batches, open_packed, path_below, scan_files, with_empty_files
 from aeroledger.sources.tables import is_table
 from aeroledger.storage import Location
 
@@ -40,7 +40,8 @@ def scan_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     """The published history with its `row_pos`. Every cell but the date is text, so leading zeros survive."""
     if is_table(path):
         return spark.read.parquet(path)
-    rows = with_line_numbers(csv_reader(spark).load(path)).drop("file_path").withColumnRenamed("line_no", "row_pos")
+    cells = csv_reader(spark).load(resolve_release(spark, path))
+    rows = with_line_numbers(cells).drop("file_path").withColumnRenamed("line_no", "row_pos")
     complaint = F.raise_error(F.concat(F.lit(f"no valid download_date in {path}, row "), F.col("row_pos")))
     return rows.withColumn("download_date", F.ifnull(real_date("download_date"), complaint))
 
@@ -49,7 +50,7 @@ def scan_registry_zips(spark: SparkSession, path: str) -> DataFrame:
     """`file_name` and `download_date` of every dated ZIP, with its `content` or the `uri` to stream it from."""
     if is_table(path):
         return spark.read.schema(schemas.REGISTRY_ZIPS).parquet(path).selectExpr("*", "string(NULL) AS uri")
-    return scan_files(spark, path, "*.zip").select(
+    return with_empty_files(scan_files(spark, path, "*.zip")).select(
         path_below(Location(spark, path)).alias("file_name"),
         date_of_path().alias("download_date"),
         F.expr("binary(NULL) AS content"),

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 
 from aeroledger import schemas
 from aeroledger.functions.times import last_date_in
-from aeroledger.sources.files import date_of_path, in_batches, open_packed, path_below, scan_files
+from aeroledger.sources.files import date_of_path, in_batches, open_packed, path_below, scan_files, with_empty_files
 from aeroledger.sources.tables import is_table, stream_table
 from aeroledger.storage import Location
 
@@ -63,7 +63,7 @@ def scan_trace_archives(spark: SparkSession, path: str, export_date: date | None
     """`archive_name` and `export_date` of every .tar.gz archive, with its `content` or the `uri` to stream it from."""
     if is_table(path):
         return spark.read.schema(schemas.TRACE_ARCHIVES).parquet(path).selectExpr("*", "string(NULL) AS uri")
-    return scan_files(spark, path, "*.tar.gz").select(
+    return with_empty_files(scan_files(spark, path, "*.tar.gz")).select(
         path_below(Location(spark, path)).alias("archive_name"),
         _export_date(export_date),
         F.expr("binary(NULL) AS content"),
