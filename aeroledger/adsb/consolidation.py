@@ -16,7 +16,8 @@ from aeroledger.operators.subsumption import flag_subsumed
 from aeroledger.schemas import IDENTITY_COLUMNS
 from aeroledger.workspace import materialize
 
-AIRCRAFT_DAY = ("day", "icao")
+# The code comes first because Spark sorts fastest by a first key that tells rows apart.
+AIRCRAFT_DAY = ("icao", "day")
 
 # The order in which attribute values decide between identities that are otherwise tied.
 TIE_BREAK_ORDER = ("db_flags", "own_op", "build_year", "descr", "aircraft_category", "r", "t")
@@ -52,7 +53,7 @@ def distinct_observations(positions: DataFrame, keys: Sequence[Column | str] = A
 def pick_survivor(identities: DataFrame, keys: Sequence[str] = AIRCRAFT_DAY) -> DataFrame:
     """The winning identity of each key, with its own earliest `event_time` and the `points` of the whole key."""
     return (
-        flag_subsumed(identities, keys, IDENTITY_COLUMNS)
+        flag_subsumed(identities, keys, IDENTITY_COLUMNS, weight="observations")
         .groupBy(*keys)
         .agg(F.expr(f"min({_STANDING}) AS winner"), F.expr("sum(observations) AS points"))
         .selectExpr(
@@ -83,7 +84,8 @@ def identity_candidates(positions: DataFrame) -> DataFrame:
     stretch = F.struct(-F.col("observations"), time_slot("first_time", RANKING_STRETCH_SECONDS))
     ranked = number_within(flagged.where("NOT subsumed"), "survivor_rank", AIRCRAFT_DAY, [F.expr(_STANDING)], stretch)
     return ranked.unionByName(flagged.where("subsumed"), allowMissingColumns=True).selectExpr(
-        *AIRCRAFT_DAY,
+        "day",
+        "icao",
         *IDENTITY_COLUMNS,
         "observations",
         "first_time",

@@ -73,7 +73,7 @@ def registration_conflicts(release_rows: DataFrame) -> DataFrame:
         .agg(F.expr("min_by(code, struct(-days, code)) AS usual_code"))
     )
     conflicts = (
-        heard.groupBy("day", "registration")
+        heard.groupBy("registration", "day")
         .agg(F.expr("sort_array(collect_list(code)) AS codes"))
         .where("size(codes) > 1")
     )

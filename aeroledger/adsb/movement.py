@@ -65,7 +65,7 @@ def shared_codes(positions: DataFrame) -> DataFrame:
     return (
         _measure_fixes(heard, measures)
         .where("jumps > 0")
-        .join(registrations, list(AIRCRAFT_DAY))
+        .join(registrations, ["day", "icao"])
         .withColumn("likely_shared", F.expr(f"jumps > {JUMPS_OF_ONE_BAD_FIX} AND registrations > 1"))
     )
 
@@ -79,4 +79,5 @@ def _measure_fixes(heard: DataFrame, measures: Mapping[str, StepMeasure], *extra
         .select(*AIRCRAFT_DAY, F.struct(*fields).alias("fix"))
     )
     stretch = time_slot("fix.event_time", STRETCH_SECONDS)
-    return aggregate_steps(fixes, AIRCRAFT_DAY, "fix", stretch, measures).withColumnRenamed("points", "fixes")
+    measured = aggregate_steps(fixes, AIRCRAFT_DAY, "fix", stretch, measures)
+    return measured.selectExpr("day", "icao", "points AS fixes", *measures)

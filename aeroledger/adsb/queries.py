@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aeroledger.adsb import consolidation, history, movement, profiles, releases, traces
 from aeroledger.days import ONE_DAY
 from aeroledger.plans import adsb_history, trace_ingest
-from aeroledger.sources.tables import read_table, table_path
+from aeroledger.sources.tables import read_table, scan_positions, table_path
 from aeroledger.sources.traces import scan_traces
 from aeroledger.workspace import new_folder
 
@@ -38,6 +38,13 @@ def decode_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.explode_traces(traces.screen_traces(scan_traces(spark, table_path(data_dir, "trace_docs"))))
 
 
+def store_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the positions with one partition per export, so that jobs read only their days, and return that table."""
+    table = f"{new_folder(spark, 'adsb-days')}/positions"
+    trace_ingest.write_positions(read_table(spark, data_dir, "positions").hint("rebalance", "export_date"), table)
+    return scan_positions(spark, table)
+
+
 def daily_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each export's trace files into its release, and return the rows of all those releases."""
     return trace_ingest.release_days(spark, table_path(data_dir, "trace_docs"), new_folder(spark, "adsb-days"))

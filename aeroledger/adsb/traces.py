@@ -6,7 +6,7 @@ list of at least 14 slots of mixed types. One flaw rejects the whole document, n
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroledger.functions.json_values import with_parsed_json
@@ -14,7 +14,7 @@ from aeroledger.functions.text import file_name, non_empty
 from aeroledger.functions.times import from_epoch_seconds
 from aeroledger.operators.joins import broadcast_if_small, join_back
 from aeroledger.operators.partitioning import spread
-from aeroledger.schemas import POINT_DETAILS
+from aeroledger.schemas import POINT_DETAILS, ddl
 from aeroledger.sources.traces import TRACE_FILE_NAME
 
 DEFAULT_FEED = "feed.example"
@@ -48,6 +48,8 @@ LAST_SLOT = 13
 # What an absent detail becomes, by type. Absent numbers are null.
 ABSENT_DETAILS = {"string": "''", "array<string>": "array()"}
 
+_TRACE = "try_variant_get(document, '$.trace', 'array<variant>')"
+
 
 def trace_files(documents: DataFrame) -> DataFrame:
     """The documents named trace_full_CODE.json, with that `code`."""
@@ -93,7 +95,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     point_is_good = f"{_get('point', f'$[{LAST_SLOT}]')} IS NOT NULL AND {_is_number('point', '$[0]')}"
     verdict = f"""
         CASE
-            WHEN verdict IS NOT NULL THEN verdict
+            WHEN given IS NOT NULL THEN given
             WHEN {_get("document", "$", "struct<icao variant>")} IS NULL THEN 'unreadable'
             WHEN NOT {_kind("document", "$.icao")} <=> 'STRING' THEN 'no_icao'
             WHEN ({year_is_good}) IS NOT TRUE THEN 'bad_year'
@@ -102,12 +104,13 @@ def judge_documents(documents: DataFrame) -> DataFrame:
             ELSE 'ok'
         END
     """
+    # Inside a lambda the list of points is made once and never copied; as a generator it is not made again by filters.
+    judged = f"inline(transform(array({_TRACE}), trace -> struct({verdict} AS verdict, size(trace) AS points)))"
+    pending = documents.selectExpr("* EXCEPT (verdict, body)", "verdict AS given", "IF(verdict IS NULL, body, NULL) AS body")
     return (
-        with_parsed_json(documents, "document", F.expr("IF(verdict IS NULL, body, NULL)"))
-        .withColumn("trace", F.expr(_get("document", "$.trace", "array<variant>")))
-        .withColumn("verdict", F.expr(f"explode(array({verdict}))"))
-        .withColumn("points", F.expr("IF(verdict = 'ok', bigint(size(trace)), NULL)"))
-        .drop("body", "trace")
+        with_parsed_json(pending, "document", "body")
+        .selectExpr("* EXCEPT (given, body)", judged)
+        .withColumn("points", F.expr("IF(verdict = 'ok', bigint(points), NULL)"))
     )
 
 
@@ -121,13 +124,17 @@ def explode_traces(judged: DataFrame, feed: str = DEFAULT_FEED, origin: Sequence
 
     Defaults stand in for absent keys only; an explicit null stays null. Slots beyond the last known are ignored.
     """
+    identity = (
+        f"{_or_default(_get('document', f'$.{key}'), kind, absent)} AS {name}"
+        for name, (key, kind, absent) in HEADER_FIELDS.items()
+    )
     points = judged.where("verdict = 'ok'").selectExpr(
         *origin,
         "export_date",
         f"{_get('document', '$.icao', 'string')} AS icao",
-        *(f"{_field('document', *field)} AS {name}" for name, field in HEADER_FIELDS.items()),
+        *identity,
         f"{_get('document', '$.timestamp', 'double')} AS base_time",
-        f"{_get('document', '$.trace', 'array<variant>')} AS trace",
+        f"{_TRACE} AS trace",
     )
     slots = PLACE_SLOTS | MOVEMENT_SLOTS
     return (
@@ -171,30 +178,29 @@ def with_altitude(points: DataFrame) -> DataFrame:
 
 def with_aircraft_details(points: DataFrame) -> DataFrame:
     """Add one `aircraft_*` column per known key of the point's details. Anything but an object counts as empty."""
+    # One cast reads all keys in a single pass. Keys with a default stay variants, which tell absent from null.
+    kinds = {key: "variant" if kind in ABSENT_DETAILS else kind for key, kind in POINT_DETAILS.items()}
 
     def detail(key: str, kind: str) -> str:
-        absent = ABSENT_DETAILS.get(kind)
-        return _field("details", key, kind, absent) if absent else _get("details", f"$.{key}", kind)
+        value = f"details.{key}"
+        return _or_default(value, kind, ABSENT_DETAILS[kind]) if kind in ABSENT_DETAILS else value
 
+    unpacked = points.selectExpr("*", f"{_get('point', '$[8]', f'struct<{ddl(kinds)}>')} AS details")
     details = (f"{detail(key, kind)} AS aircraft_{key}" for key, kind in POINT_DETAILS.items())
-    return points.withColumn("details", _object_at("point", "$[8]")).selectExpr("* EXCEPT (details)", *details)
+    return unpacked.selectExpr("* EXCEPT (details)", *details)
 
 
 def _files_per_code(files: DataFrame) -> DataFrame:
-    return files.groupBy("export_date", "code").agg(F.expr("count(*) AS files"), F.expr("max(file_path) AS chosen_path"))
-
-
-def _object_at(variant: str, path: str) -> Column:
-    """The value at `path`, with JSON null as SQL null, so that reading keys from it costs nothing."""
-    return F.expr(f"IF(is_variant_null({_get(variant, path)}), NULL, {_get(variant, path)})")
+    rivals = files.groupBy("code", "export_date")
+    return rivals.agg(F.expr("count(*) AS files"), F.expr("max(file_path) AS chosen_path"))
 
 
 def _get(variant: str, path: str, kind: str = "variant") -> str:
     return f"try_variant_get({variant}, '{path}', '{kind}')"
 
 
-def _field(variant: str, key: str, kind: str, absent: str) -> str:
-    return f"IF({_get(variant, f'$.{key}')} IS NULL, {absent}, {_get(variant, f'$.{key}', kind)})"
+def _or_default(variant: str, kind: str, absent: str) -> str:
+    return f"IF({variant} IS NULL, {absent}, {_get(variant, '$', kind)})"
 
 
 def _kind(variant: str, path: str) -> str:

@@ -52,13 +52,13 @@ def with_content_address(stamped: DataFrame) -> DataFrame:
 
 
 def batch_files(batches: DataFrame) -> DataFrame:
-    """`name` and `text` of each file to write. Forms that are equal in author, time and payload share one.
+    """`name` and `content` of each file to write. Forms that are equal in author, time and payload share one.
 
     Should different batches of one author and day share their short hash, all but the first get a number as well.
     """
     files = batches.selectExpr("file_stem || '_' || content_hash AS name", "text").distinct()
     numbered = files.selectExpr("*", "row_number() OVER (PARTITION BY name ORDER BY text) AS number")
-    return numbered.selectExpr("name || IF(number = 1, '', '-' || number) || '.json' AS name", "text")
+    return numbered.selectExpr("name || IF(number = 1, '', '-' || number) || '.json' AS name", "text AS content")
 
 
 def filed_records(batches: DataFrame) -> DataFrame:

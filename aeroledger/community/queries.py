@@ -28,7 +28,7 @@ def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags in forms whose type differs from the type that stored submissions already use."""
     records = forms.form_records(_parsed_forms(spark, data_dir))
-    return tags.tag_type_conflicts(records, tags.first_types(stored_records(spark, data_dir)))
+    return tags.tag_type_conflicts(records, tags.first_types(store.records_in(spark, data_dir)))
 
 
 def triage_forms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,12 @@ def triage_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return community_intake.triage_forms(spark, *inputs, new_folder(spark, "triage"))
 
 
+def form_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that the author of each form has to put right, with its record and path."""
+    inputs = table_paths(data_dir, "submission_forms", "submission_files", "tag_definitions")
+    return community_intake.check_forms(spark, *inputs).problems
+
+
 def approve_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp and file the records of the approved forms, and return those records."""
     inputs = table_paths(data_dir, "submission_forms", "tag_definitions")
@@ -61,6 +67,12 @@ def schema_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return community_store.update_definitions(spark, *inputs, new_folder(spark, "definitions")).changes
 
 
+def new_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tags that the schema does not declare yet, with the type that each would get. Nothing is written."""
+    inputs = table_paths(data_dir, "submission_files", "tag_definitions")
+    return community_store.update_definitions(spark, *inputs).new_tags
+
+
 def daily_release(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Publish all stored submissions as one table in order of creation, and return its rows."""
     submissions = table_path(data_dir, "submission_files")
@@ -74,39 +86,41 @@ def grouped_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.group_by_identifier(community_store.export_submissions(spark, submissions, new_folder(spark, "export")))
 
 
+def merged_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all stored submissions, each with the name of its file, and return the written lines of JSON."""
+    output = new_folder(spark, "export")
+    community_store.export_submissions(spark, table_path(data_dir, "submission_files"), output, grouped=False)
+    return spark.read.text(f"{output}/merged").toDF("record")
+
+
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored files were edited after they were named, are unreadable, or copy another."""
     return store.file_audit(scan_submissions(spark, table_path(data_dir, "submission_files")))
 
 
-def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The objects in the stored files, as the input of other queries. See `store.stored_records`."""
-    return store.read_records(scan_submissions(spark, table_path(data_dir, "submission_files")))
-
-
 def stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of stored submissions, of identifiers they cover and of their contributors."""
-    return store.submission_stats(stored_records(spark, data_dir))
+    return store.submission_stats(store.records_in(spark, data_dir))
 
 
 def tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per tag of every stored submission."""
-    return tags.tag_rows(stored_records(spark, data_dir))
+    return tags.tag_rows(store.records_in(spark, data_dir))
 
 
 def tag_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's type from its first use, and the number of later uses that disagree."""
-    return tags.tag_registry(stored_records(spark, data_dir))
+    return tags.tag_registry(store.records_in(spark, data_dir))
 
 
 def current_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest text value of each aircraft's tags, and whether it is disputed."""
-    return store.current_tags(stored_records(spark, data_dir))
+    return store.current_tags(store.records_in(spark, data_dir))
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contributors, ranked by their stored submissions."""
-    return store.leaderboard(stored_records(spark, data_dir))
+    return store.leaderboard(store.records_in(spark, data_dir))
 
 
 def _parsed_forms(spark: SparkSession, data_dir: str) -> DataFrame:

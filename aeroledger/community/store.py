@@ -3,7 +3,7 @@
 File order is by `file_path`, then by a record's position in its file.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger.community.tags import explode_tags, tags_of
@@ -23,6 +23,8 @@ from aeroledger.functions.times import DATE_SHAPE
 from aeroledger.operators.joins import join_back
 from aeroledger.operators.numbering import rank_by_count
 from aeroledger.operators.partitioning import spread
+from aeroledger.sources.submissions import scan_submissions
+from aeroledger.sources.tables import table_path
 from aeroledger.workspace import materialize
 
 # The keys that identify an aircraft, by falling priority, with the prefix that each gives to a group.
@@ -47,9 +49,14 @@ def stored_records(parsed: DataFrame) -> DataFrame:
     return elements.where("record IS NOT NULL")
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """The stored records of `files`, for callers that need no report of skipped files."""
-    return stored_records(parse_files(files))
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the submissions stored at `path`, for callers that need no report of skipped files."""
+    return stored_records(parse_files(scan_submissions(spark, path)))
+
+
+def records_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored records of a folder of input tables."""
+    return read_records(spark, table_path(data_dir, "submission_files"))
 
 
 def text_member(key: str) -> Column:
@@ -134,7 +141,8 @@ def leaderboard(stored: DataFrame) -> DataFrame:
 def current_tags(stored: DataFrame) -> DataFrame:
     """The latest text value of each identified aircraft's tags, and whether submissions disagree about it."""
     stamps = {"created": text_member("creation_timestamp"), "contributor_uuid": text_member("contributor_uuid")}
-    identified = with_identifier(stored).where(F.col("identifier") != NO_IDENTIFIER).withColumns(stamps)
+    has_identifier = F.arrays_overlap(F.map_keys("record"), F.lit(list(IDENTIFIER_PREFIXES)))
+    identified = with_identifier(stored.where(has_identifier)).withColumns(stamps)
     return (
         explode_tags(identified)
         .withColumn("tag_value", string_value(F.col("value")))

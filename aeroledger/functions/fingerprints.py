@@ -8,6 +8,8 @@ from aeroledger.functions.text import matches, once, or_empty, trim
 # How data-frame libraries spell a missing value when they write text.
 BLANK_SPELLINGS = ("", "nan", "None")
 
+_PLAIN = r"|(?!None)[A-Z].*+(?<=[!-~])"
+_SHORT_INTEGER = r"\d{1,15}"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _QUOTED = r"""(?:'[^']*+'|"[^"]*+")"""
 _LIST = rf"\[\s*+(?:{_QUOTED}\s*+(?:,\s*+|(?=\])))*+\]"
@@ -24,15 +26,19 @@ def canonical_cell(text: Column) -> Column:
     """
 
     def canonical(cell: Column) -> Column:
-        # Numbers start with a character below ':'. The cheap tests spare most cells the regular expressions.
         return (
             F.when(cell.isin(*BLANK_SPELLINGS), "")
-            .when((cell < ":") & matches(cell, _NUMBER), once(cell.cast("double"), lambda value: _number(value, cell)))
-            .when(cell.startswith("[") & matches(cell, _LIST), _list_items(cell))
+            .when(matches(cell, _NUMBER), once(cell.cast("double"), lambda value: _number(value, cell)))
+            .when(matches(cell, _LIST), _list_items(cell))
             .otherwise(cell)
         )
 
-    return once(trim(or_empty(text)), canonical)
+    # Nearly all cells are plain words or short whole numbers, and skip the general rules.
+    return (
+        F.when(matches(text, _PLAIN), text)
+        .when(matches(text, _SHORT_INTEGER), text.cast("long").cast("string"))
+        .otherwise(once(trim(or_empty(text)), canonical))
+    )
 
 
 def content_fingerprint(cells: Column) -> Column:

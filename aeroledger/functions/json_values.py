@@ -15,7 +15,7 @@ SQL null then always means that a key is absent. The other functions here read l
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeroledger.functions.text import ColumnOrName, matches, once
+from aeroledger.functions.text import matches
 
 STRING_LABEL = ":"
 NULL = "null:"
@@ -28,8 +28,8 @@ _NEXT_SCALAR = rf'{_KEYS_AND_PUNCTUATION}(?:"({_STRING_BODY})"|({_BARE_WORD})(?!
 _NEXT_LABELLED_SCALAR = rf'{_KEYS_AND_PUNCTUATION}(?:("):({_STRING_BODY}")|"([^:]++):")'
 
 
-def with_parsed_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
-    """Add the variant column `name`, which is null unless `text` is exactly one JSON value.
+def with_parsed_json(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the variant column `name`, which is null unless the column `text` is exactly one JSON value.
 
     A repeated key keeps its last value; this switches the session's variant parser to that rule.
     """
@@ -45,13 +45,13 @@ def with_parsed_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFram
     return rows.withColumn(name, F.explode(F.transform(F.array(sealed), unseal)))
 
 
-def with_json_records(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+def with_json_records(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Add the column `name` with the records of `text`, which holds a JSON list or one lone value.
 
     Each record is a map from key to labelled value, or null if it is not an object. Text that is not JSON gives
     null instead of a list.
     """
-    parsed = with_parsed_json(rows, name, F.regexp_replace(text, _NEXT_SCALAR, '$1"$3:$2"'))
+    parsed = with_parsed_json(rows.withColumn(name, F.regexp_replace(text, _NEXT_SCALAR, '$1"$3:$2"')), name, name)
     listed = F.try_variant_get(name, "$", "array<map<string, string>>")
     lone = F.array(F.try_variant_get(name, "$", "map<string, string>"))
     return parsed.withColumn(name, F.when(F.isnotnull(name), F.ifnull(listed, lone)))

@@ -67,14 +67,15 @@ def parse_release_time(text: ColumnOrName) -> Column:
     No offset means UTC. Any other text gives null.
     """
     shape = rf"{_DATE}T{_HOUR}:{_SIXTY}:{_SIXTY}(?:\.\d+)?(?:[+-]{_HOUR}{_SIXTY})?"
-    clock = F.regexp_extract(text, r"\A.{19}(?:\.\d{1,3})?", 0)
-    suffix = F.substring(text, -5, 5)
-    offset = F.when(F.substring(text, -5, 1).isin("+", "-"), suffix.try_cast("int")).otherwise(0)
+    # The offset is cut off and applied by arithmetic, as Spark accepts none beyond 18 hours.
+    is_zoned = F.substring(text, -5, 1).isin("+", "-")
+    clock = F.when(is_zoned, F.left(text, F.length(text) - 5)).otherwise(column(text))
+    offset = F.when(is_zoned, F.substring(text, -5, 5).try_cast("int")).otherwise(0)
     return F.when(matches(text, shape), _instant(clock, offset))
 
 
 def parse_zoned_time(text: ColumnOrName) -> Column:
-    """Read an ISO 8601 time that states its offset (Z, +HH, +HHMM or +HH:MM). Any other text gives null."""
+    """Read an ISO 8601 time that states its offset (Z, +HH, +HHMM or +HH:MM), cut to milliseconds; else null."""
     shape = rf"{_DATE}T{_HOUR}:{_SIXTY}(?::{_SIXTY}(?:[.,]\d+)?)?(?:Z|[+-]{_HOUR}(?::?{_SIXTY})?)"
     parts = r"\A(.{16})([\d:.,]*)(.*)"
     seconds = F.regexp_replace(F.translate(F.regexp_extract(text, parts, 2), ",", "."), r"\A\z", ":00")
@@ -83,10 +84,10 @@ def parse_zoned_time(text: ColumnOrName) -> Column:
 
 
 def _instant(clock: Column, offset: Column) -> Column:
-    """The instant at which a clock that runs `offset` ahead of UTC, given as the number ±HHMM, shows `clock`."""
+    """The millisecond at which a clock that runs `offset` ahead of UTC, given as the number ±HHMM, shows `clock`."""
     minutes = offset - (offset / 100).cast("long") * 40
     as_if_utc = F.concat(clock, F.lit("Z")).try_cast("timestamp")
-    return F.timestamp_micros(F.unix_micros(as_if_utc) - minutes * (60 * MICROS_PER_SECOND))
+    return F.timestamp_millis(F.unix_millis(as_if_utc) - minutes * 60_000)
 
 
 def iso_text(time: ColumnOrName) -> Column:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeroledger.community.queries import stored_records
+from aeroledger.community.store import records_in
 from aeroledger.days import DEFAULT_RUN_DATE
 from aeroledger.fusion import cross_checks, profiles, submission_days
 from aeroledger.plans.daily_bundle import publish_bundle
@@ -30,13 +30,13 @@ def registry_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tags_on_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft-day with the community submissions whose validity period covers it."""
-    return submission_days.tags_on_days(read_table(spark, data_dir, "airframe_releases"), stored_records(spark, data_dir))
+    return submission_days.tags_on_days(read_table(spark, data_dir, "airframe_releases"), records_in(spark, data_dir))
 
 
 def aircraft_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the table of fused profiles, one per registration, to `output` and return it."""
     tables = read_tables(spark, data_dir, "registry_published", "airframe_releases", "fleet_catalogs")
-    fused = profiles.aircraft_profiles(*tables, stored_records(spark, data_dir))
+    fused = profiles.aircraft_profiles(*tables, records_in(spark, data_dir))
     return write_table(fused, output or f"{new_folder(spark, 'fusion')}/profiles")
 
 

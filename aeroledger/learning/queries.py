@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeroledger.community.queries import stored_records
+from aeroledger.community.store import records_in
 from aeroledger.learning import build_years, flight_behaviour
 from aeroledger.learning.record_linkage import link_submissions
 from aeroledger.sources.tables import read_table
@@ -35,5 +35,5 @@ def manufacturing_year(spark: SparkSession, data_dir: str, output: str | None =
 
 def record_linkage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each submission's registry airframe as found from its model, serial number and operator."""
-    outcome = link_submissions(stored_records(spark, data_dir), read_table(spark, data_dir, "registry_published"))
+    outcome = link_submissions(records_in(spark, data_dir), read_table(spark, data_dir, "registry_published"))
     return outcome.publish_report(output or new_folder(spark, "linkage"))

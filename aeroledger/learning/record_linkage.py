@@ -12,6 +12,7 @@ from aeroledger.functions.json_values import cell_text
 from aeroledger.learning.outcome import Outcome
 from aeroledger.linkage.identifiers import IDENTIFYING_KEYS, prefixed_identifiers
 from aeroledger.operators.joins import join_back
+from aeroledger.operators.partitioning import spread
 from aeroledger.session import run_together
 from aeroledger.workspace import materialize
 
@@ -88,7 +89,7 @@ def _described_submissions(stored: DataFrame) -> DataFrame:
 
 
 def _described_airframes(history: DataFrame) -> DataFrame:
-    described = history.where(is_complete_airframe_id("airframe_id")).select(
+    described = spread(history).where(is_complete_airframe_id("airframe_id")).select(
         "airframe_id",
         F.struct("download_date", "row_pos").alias("listed"),
         prefixed_identifiers(*IDENTIFYING_KEYS),

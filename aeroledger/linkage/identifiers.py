@@ -33,11 +33,9 @@ def prefixed_identifiers(registration: ColumnOrName, code: ColumnOrName, airfram
 def identifier_clusters(history: DataFrame, release_rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Each identifier with the cluster of all those that any source has tied to it, directly or through others."""
     heard = (
-        release_rows.groupBy("r", "icao")
+        release_rows.groupBy(prefixed_identifiers("r", "icao", F.expr("string(NULL)")))
         .count()
-        .groupBy(prefixed_identifiers("r", "icao", F.expr("string(NULL)")))
-        .agg(F.expr("sum(count) AS rows"))
-        .where(f"size(identifiers) = 2 AND rows >= {MIN_HEARD_TOGETHER}")
+        .where(f"IF(size(identifiers) = 2, count, 0) >= {MIN_HEARD_TOGETHER}")
     )
     ties = (
         history.select(prefixed_identifiers(*IDENTIFYING_KEYS))

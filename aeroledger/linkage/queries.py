@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeroledger.community.queries import stored_records
+from aeroledger.community.store import records_in
 from aeroledger.linkage import airfields, identifiers, owners
 from aeroledger.sources.tables import read_table, read_tables
 
@@ -10,7 +10,7 @@ from aeroledger.sources.tables import read_table, read_tables
 def identifier_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of the registrations, transponder codes and airframe ids that any source has tied together."""
     tables = read_tables(spark, data_dir, "registry_published", "airframe_releases")
-    return identifiers.identifier_clusters(*tables, stored_records(spark, data_dir))
+    return identifiers.identifier_clusters(*tables, records_in(spark, data_dir))
 
 
 def registration_chains(spark: SparkSession, data_dir: str) -> DataFrame:

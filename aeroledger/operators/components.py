@@ -55,9 +55,11 @@ def _contract(edges: DataFrame, level: int, edges_per_chunk: int) -> DataFrame:
         if pending:
             yield _merge_chunk(pa.Table.from_batches(pending))
 
-    # Rebalancing brings the edges of a node together, and splits the partition of a hub.
+    # Rebalancing brings the edges of a node together, and splits the partition of a hub. Sorting makes a task that is
+    # run again cut the same chunks, so that its groups fit those that other tasks have already read.
     return (
         edges.hint("rebalance", "src")
+        .sortWithinPartitions("src", "dst")
         .selectExpr("src", "dst", f"xxhash64({level}, src) AS src_rank", f"xxhash64({level}, dst) AS dst_rank")
         .mapInArrow(merge, f"node {node_type}, merged_into {node_type}")
         .groupBy("node")

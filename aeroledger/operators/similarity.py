@@ -49,7 +49,8 @@ def similar_pairs(sets: DataFrame, threshold: float, bucket_size: int = BUCKET_S
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    memberships = sets.selectExpr("key", "explode(items) AS item")
+    # A plain explode would make Spark test for empty sets at the scan, and so compute every set twice.
+    memberships = sets.selectExpr("key", "explode_outer(items) AS item").where("item IS NOT NULL")
     frequencies = memberships.groupBy("item").count()
     ranked = join_back(memberships, frequencies, ["item"])
     return ranked.groupBy("key").agg(F.expr("sort_array(collect_list(struct(count, item))).item AS items"))

@@ -10,7 +10,9 @@ from aeroledger.functions.text import quoted
 MAX_ATTRIBUTES = 16
 
 
-def flag_subsumed(records: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+def flag_subsumed(
+    records: DataFrame, keys: Sequence[str], attributes: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Add `subsumed`: whether another record of the same keys agrees on all of this one's non-empty attributes.
 
     The records must be distinct, with non-null keys and with text attributes that use '' for unknown.
@@ -18,31 +20,54 @@ def flag_subsumed(records: DataFrame, keys: Sequence[str], attributes: Sequence[
     Records are never compared in pairs. The *shape* of a record is the bit set of its known attributes, and a key
     has at most 2 ** len(attributes) shapes however many records it has. Each record is thinned out to the smaller
     shapes that occur under its key, and a record is subsumed exactly if it equals such a thinned copy.
+
+    A caller who wants only the heaviest record that is not subsumed can name a column of positive `weight`s. No record
+    of a key's fullest shape is subsumed, so shapes whose records are all lighter than one of those are left unflagged.
     """
     if len(attributes) > MAX_ATTRIBUTES:
         raise ValueError(f"at most {MAX_ATTRIBUTES} attributes can be compared, not {len(attributes)}")
     bits = {quoted(name): 1 << place for place, name in enumerate(attributes)}
     key_names = [quoted(name) for name in keys]
+    carried = [quoted(name) for name in records.columns if name not in (*keys, *attributes)]
 
     shape = " + ".join(f"IF({name} = '', 0, {bit})" for name, bit in bits.items())
-    shaped = records.selectExpr(*key_names, *bits, f"{shape} AS shape")
-    smaller_shapes = (
-        shaped.groupBy(*key_names)
-        .agg(F.collect_set("shape").alias("shapes"))
-        .selectExpr("*", "explode(shapes) AS shape")
-        .selectExpr(*key_names, "shape", "filter(shapes, other -> other != shape AND other & shape = other) AS smaller")
-        .where("size(smaller) > 0")
+    shaped = records.selectExpr("*", f"{shape} AS shape")
+    copies = (
+        shaped.join(_smaller_shapes(shaped, key_names, weight), [*keys, "shape"], "left")
+        .selectExpr("*", "explode(ifnull(smaller, array(shape))) AS kept")
+        .selectExpr(
+            *key_names,
+            *(f"IF(kept & {bit} = 0, '', {name}) AS {name}" for name, bit in bits.items()),
+            *carried,
+            "kept = shape AS is_whole",
+        )
     )
-    thinned = (
-        shaped.join(smaller_shapes, [*keys, "shape"])
-        .selectExpr(*key_names, *bits, "explode(smaller) AS kept")
-        .selectExpr(*key_names, *(f"IF(kept & {bit} = 0, '', {name}) AS {name}" for name, bit in bits.items()))
-        .distinct()
-        .withColumn("subsumed", F.lit(True))
+    own_values = (F.expr(f"first({name}) FILTER (WHERE is_whole) AS {name}") for name in carried)
+    return (
+        copies.groupBy(*key_names, *bits)
+        .agg(*own_values, F.expr("bool_or(is_whole) AS is_record"), F.expr("NOT bool_and(is_whole) AS subsumed"))
+        .where("is_record")
+        .drop("is_record")
     )
-    return records.join(thinned, [*keys, *attributes], "left").withColumn("subsumed", F.isnotnull("subsumed"))
 
 
 def drop_subsumed(records: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """Keep the records that no fuller record of the same keys covers. See `flag_subsumed`."""
     return flag_subsumed(records, keys, attributes).where("NOT subsumed").drop("subsumed")
+
+
+def _smaller_shapes(shaped: DataFrame, keys: Sequence[str], weight: str | None) -> DataFrame:
+    """For each key and `shape` whose records need thinning: that shape and the `smaller` ones to thin them out to."""
+    # Weights count by their power of two, which keeps the set that is gathered per key small.
+    magnitude = f"int(log2({quoted(weight)}))" if weight else "0"
+    rivals = "array_distinct(filter(classes, class -> class.magnitude >= fullest.magnitude).shape)"
+    return (
+        shaped.groupBy(*keys)
+        .agg(F.expr(f"collect_set(struct(bit_count(shape) AS known, {magnitude} AS magnitude, shape)) AS classes"))
+        .where("size(classes) > 1")
+        .selectExpr("*", "array_max(classes) AS fullest")
+        .selectExpr(*keys, f"{rivals} AS rivals", "array_distinct(classes.shape) AS shapes")
+        .selectExpr("*", "explode_outer(shapes) AS shape")
+        .selectExpr(*keys, "shape", "array_union(array(shape), filter(rivals, it -> it & shape = it)) AS smaller")
+        .where("size(smaller) > 1")
+    )

@@ -1,15 +1,39 @@
 """Taking in contribution forms: checking them, filing the approved ones, and proposing tag definitions."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroledger.community import approval, store, tags, validation
 from aeroledger.community.forms import form_records, parse_forms
 from aeroledger.sinks.folders import write_table
 from aeroledger.sinks.named_files import write_named_files
-from aeroledger.sources.submissions import scan_forms, scan_submissions, scan_tag_definitions
+from aeroledger.sources.submissions import scan_forms, scan_tag_definitions
 from aeroledger.workspace import materialize
 
 
+class CheckedForms(NamedTuple):
+    """Forms that were `parsed` once and stored, and their `problems`."""
+
+    parsed: DataFrame
+    problems: DataFrame
+
+
+def check_forms(
+    spark: SparkSession, forms: str, submissions: str, definitions: str, bare_json: bool = False
+) -> CheckedForms:
+    """Check all forms against the schema and against the tag types of the stored `submissions`."""
+    parsed = materialize(parse_forms(scan_forms(spark, forms), bare_json).select("issue_number", "has_payload", "records"))
+    known_types = tags.first_types(store.read_records(spark, submissions))
+    return CheckedForms(parsed, validation.form_problems(parsed, scan_tag_definitions(spark, definitions), known_types))
+
+
+def check_approved(spark: SparkSession, forms: str, definitions: str) -> CheckedForms:
+    """Check the approved forms against the schema again. Stored tag types are not looked at."""
+    parsed = materialize(parse_forms(scan_forms(spark, forms).where("approved_at IS NOT NULL")))
+    return CheckedForms(parsed, validation.form_problems(parsed, scan_tag_definitions(spark, definitions)))
+
+
 def triage_forms(
     spark: SparkSession, forms: str, submissions: str, definitions: str, output: str, bare_json: bool = False
 ) -> DataFrame:
@@ -18,18 +42,10 @@ def triage_forms(
     Tag types are compared with those of the stored `submissions` only, so forms never affect each other. With
     `bare_json`, each `issue_body` is a payload and not a form.
     """
-    parsed = materialize(parse_forms(scan_forms(spark, forms), bare_json).select("issue_number", "has_payload", "records"))
-    known_types = tags.first_types(store.read_records(scan_submissions(spark, submissions)))
-    problems = validation.form_problems(parsed, scan_tag_definitions(spark, definitions), known_types)
+    parsed, problems = check_forms(spark, forms, submissions, definitions, bare_json)
     return validation.triage_submissions(parsed, write_table(problems.hint("rebalance"), f"{output}/problems"))
 
 
-def check_approved(spark: SparkSession, forms: str, definitions: str) -> tuple[DataFrame, DataFrame]:
-    """The approved forms, parsed, and their problems. The schema is checked again; stored tag types are not."""
-    parsed = materialize(parse_forms(scan_forms(spark, forms).where("approved_at IS NOT NULL")))
-    return parsed, validation.form_problems(parsed, scan_tag_definitions(spark, definitions))
-
-
 def approve_forms(spark: SparkSession, forms: str, definitions: str, output: str) -> DataFrame:
     """File the stamped records of each approved form as OUTPUT/community/DAY/USER_DAY_HASH.json.
 

@@ -74,7 +74,7 @@ def update_definitions(
 
     The next definitions go to OUTPUT/tag_definitions.parquet, sorted by name. Without `output` this only checks.
     """
-    observed = materialize(tags.first_types(store.read_records(scan_submissions(spark, submissions))))
+    observed = materialize(tags.first_types(store.read_records(spark, submissions)))
     declared = scan_tag_definitions(spark, definitions)
     needed = not tags.new_tags(observed, declared).isEmpty()
     changes = materialize(tags.evolve_tag_definitions(observed, declared, needed))

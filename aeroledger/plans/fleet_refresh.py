@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aeroledger.days import ONE_DAY, DayRange, on_days
 from aeroledger.fleet import reports, update
 from aeroledger.fleet.catalogs import catalog_entries, order_fleet
-from aeroledger.fleet.sightings import extract_sightings, sighting_records
+from aeroledger.fleet.sightings import extract_sightings, tracked_sightings
 from aeroledger.session import run_together
 from aeroledger.sinks.catalogs import write_catalogs, write_changes
 from aeroledger.sinks.folders import retire, write_table
@@ -58,7 +58,7 @@ class FleetInput:
 def preview_update(spark: SparkSession, source: FleetInput) -> DataFrame:
     """What each sighting would do to the stored catalogs, each judged on its own. Nothing is written."""
     pages, catalogs = source.read(spark)
-    return update.classify_sightings(sighting_records(pages), catalogs).selectExpr(
+    return update.classify_sightings(tracked_sightings(pages), catalogs).selectExpr(
         "airline", "flight_date", "registration", "outcome", "changes.property AS changed_properties"
     )
 
@@ -91,7 +91,7 @@ def bootstrap_catalogs(
 def export_changes(spark: SparkSession, source: FleetInput, output: str, run_time: datetime) -> DataFrame:
     """Write and return the changes that an update of the stored catalogs detects."""
     pages, catalogs = source.read(spark, output)
-    changes = materialize(update.detect_changes(update.replay_sightings(sighting_records(pages), catalogs)))
+    changes = materialize(update.detect_changes(update.replay_sightings(tracked_sightings(pages), catalogs)))
     write_changes(changes, f"{output}/changes", run_time)
     return changes
 
@@ -153,7 +153,7 @@ def refresh_fleets(spark: SparkSession, source: FleetInput, output: str, run_tim
 
 
 def _updated_entries(pages: DataFrame, catalogs: DataFrame, run_time: datetime) -> DataFrame:
-    replayed = update.replay_sightings(sighting_records(pages), catalogs)
+    replayed = update.replay_sightings(tracked_sightings(pages), catalogs)
     return update.upsert_catalog(catalog_entries(catalogs), replayed, run_time)
 
 

@@ -64,7 +64,7 @@ def publish_history(
         order = versions.SNAPSHOT_ORDER
     else:
         published = scan_registry_csv(spark, history)
-        merged = versions.merge_snapshots(published, flat)
+        merged = versions.merge_snapshots(spread(published), flat)
         order = versions.RELEASE_ORDER
         dates = dates.unionByName(published.select("download_date"))
 

@@ -76,7 +76,7 @@ def ingest_archives(
     judged = traces.judge_documents(unpack_archives(spread(archives)))
     positions = _store_positions(judged, output, days, feed, origin=["archive_name"])
 
-    keys = ["archive_name", *consolidation.AIRCRAFT_DAY]
+    keys = [*consolidation.AIRCRAFT_DAY, "archive_name"]
     identities = consolidation.distinct_observations(consolidation.filter_to_day(positions), keys)
     survivors = materialize(consolidation.order_airframes(consolidation.pick_survivor(identities, keys)))
     write_airframe_release(survivors, f"{output}/release", days, "archive_name", "points")

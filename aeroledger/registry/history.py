@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aeroledger.functions.fingerprints import content_fingerprint
 from aeroledger.functions.text import quoted
 from aeroledger.operators.joins import join_back
+from aeroledger.operators.partitioning import spread
 from aeroledger.registry.records import content_cells, content_columns
 from aeroledger.workspace import materialize
 
@@ -27,9 +28,8 @@ def first_spellings(flat: DataFrame) -> DataFrame:
 
     Nearly all of a snapshot repeats the day before, and this is far cheaper than fingerprinting those rows.
     """
-    cells = [quoted(name) for name in content_columns(flat)]
-    earliest = flat.groupBy(F.expr(f"struct({', '.join(cells)}) AS cells")).agg(F.expr("min(download_date) AS first"))
-    return earliest.selectExpr("first AS download_date", "cells.*")
+    cells = F.expr(f"struct({', '.join(map(quoted, content_columns(flat)))}) AS cells")
+    return flat.groupBy(cells).agg(F.expr("min(download_date) AS download_date")).selectExpr("download_date", "cells.*")
 
 
 def first_of_each_content(flat: DataFrame, *order: str) -> DataFrame:
@@ -67,12 +67,12 @@ def merge_snapshots(history: DataFrame, flat: DataFrame) -> DataFrame:
 
 def unseen_content(flat: DataFrame, known: DataFrame) -> DataFrame:
     """The first row of each content of the snapshots whose `fingerprint` is not among the `known` ones."""
-    return registry_history(flat).join(known.select("fingerprint"), "fingerprint", "left_anti")
+    return registry_history(flat).join(known.select("fingerprint").distinct(), "fingerprint", "left_anti")
 
 
 def repeated_content(history: DataFrame) -> DataFrame:
     """For each row of the history: its fingerprint, where that content first stands, and how many rows have it."""
-    rows = materialize(with_fingerprint(history).select("row_pos", "fingerprint"))
+    rows = materialize(with_fingerprint(spread(history)).select("row_pos", "fingerprint"))
     contents = rows.groupBy("fingerprint").agg(F.expr("min(row_pos) AS first_pos"), F.expr("count(*) AS copies"))
     return join_back(rows, contents, ["fingerprint"]).select("row_pos", "fingerprint", "first_pos", "copies")
 

@@ -25,6 +25,13 @@ def zip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_history.ingest_zips(spark, table_path(data_dir, "registry_zips"), new_folder(spark, "volumes"))
 
 
+def zip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of distinct record versions, built and published straight from the raw ZIPs."""
+    output = new_folder(spark, "volumes")
+    registry_history.ingest_zips(spark, table_path(data_dir, "registry_zips"), output)
+    return registry_history.publish_history(spark, f"{output}/records", output).rows.drop("is_new")
+
+
 def flatten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot record once, as the text columns of a release, with its airframe id."""
     return _flat_snapshots(spark, data_dir).distinct()

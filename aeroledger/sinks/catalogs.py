@@ -45,9 +45,9 @@ def _write_documents(headers: DataFrame, items: DataFrame, list_key: str, folder
 
     opening = F.regexp_replace(as_json("header"), r"\}\z", f',"{list_key}":[')
     item = F.concat(F.expr(r"IF(place = 0, '\n  ', ',\n  ')"), as_json("item"))
-    frame = headers.select("airline", F.posexplode(F.array(opening, F.lit("\n]}\n"))).alias("section", "text"))
+    frame = headers.select("airline", F.posexplode(F.array(opening, F.lit("\n]}\n"))).alias("section", "content"))
     pieces = frame.unionByName(
-        items.select("airline", F.lit(0).alias("section"), "place", item.alias("text")), allowMissingColumns=True
+        items.select("airline", F.lit(0).alias("section"), "place", item.alias("content")), allowMissingColumns=True
     )
     named = pieces.withColumn("name", F.concat(to_file_stem("airline"), F.lit(suffix)))
     write_named_files(named, folder, order=["section", "place"])

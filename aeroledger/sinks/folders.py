@@ -16,10 +16,13 @@ STAGING = "_staging"
 SUPERSEDED = "_superseded"
 
 
-def retire(location: Location) -> None:
-    """Take a folder out of sight, keeping its content under `_superseded` beside it."""
-    if location.exists():
-        location.move_to(location.parent / SUPERSEDED / f"{location.name}.{uuid.uuid4().hex}")
+def retire(location: Location) -> Location | None:
+    """Take a folder out of sight, and return where under `_superseded` its content is kept."""
+    if not location.exists():
+        return None
+    kept = location.parent / SUPERSEDED / f"{location.name}.{uuid.uuid4().hex}"
+    location.move_to(kept)
+    return kept
 
 
 @contextmanager
@@ -28,8 +31,7 @@ def published(spark: SparkSession, path: str) -> Iterator[str]:
     target = Location(spark, path)
     draft = target.parent / STAGING / uuid.uuid4().hex
     yield draft.uri
-    retire(target)
-    draft.move_to(target)
+    _swap_in(draft, target)
 
 
 @contextmanager
@@ -43,10 +45,10 @@ def published_partitions(spark: SparkSession, table: str, column: str, values: I
     draft = target / STAGING / uuid.uuid4().hex
     yield draft.uri
     written = {name for name in draft.children() if name.startswith(f"{column}=")}
-    for name in sorted(written | {f"{column}={value}" for value in values}):
+    for name in sorted(written):
+        _swap_in(draft / name, target / name)
+    for name in {f"{column}={value}" for value in values} - written:
         retire(target / name)
-        if name in written:
-            (draft / name).move_to(target / name)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -60,3 +62,12 @@ def write_partitions(rows: DataFrame, table: str, column: str, values: Iterable[
     """Replace partitions of a Parquet table with `rows`. See `published_partitions`."""
     with published_partitions(rows.sparkSession, table, column, values) as draft:
         rows.write.partitionBy(column).parquet(draft)
+
+
+def _swap_in(draft: Location, target: Location) -> None:
+    previous = retire(target)
+    try:
+        draft.move_to(target)
+    finally:
+        if previous is not None and not target.exists():
+            previous.move_to(target)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aeroledger import schemas
 from aeroledger.fleet import update
 from aeroledger.fleet.catalogs import catalog_entries
-from aeroledger.fleet.sightings import sighting_records
+from aeroledger.fleet.sightings import tracked_sightings
 from aeroledger.session import run_together
 from aeroledger.sources.fleet import scan_catalogs
 from aeroledger.sources.tables import stream_table
@@ -43,7 +43,7 @@ def stream_catalog(
 
     def upsert(pages: DataFrame, batch_id: int) -> None:
         entries = catalog.latest(pages.sparkSession, before=batch_id)
-        replayed = materialize(update.replay_sightings(sighting_records(pages), entries))
+        replayed = materialize(update.replay_sightings(tracked_sightings(pages), entries))
         run_together(
             pages.sparkSession,
             lambda: feed.write(update.detect_changes(replayed), batch_id),

@@ -7,7 +7,7 @@ from aeroledger import schemas
 from aeroledger.community import store, tags, validation
 from aeroledger.community.forms import parse_forms
 from aeroledger.functions.times import utc_date
-from aeroledger.sources.submissions import scan_submissions, scan_tag_definitions
+from aeroledger.sources.submissions import scan_tag_definitions
 from aeroledger.sources.tables import stream_table
 from aeroledger.streaming.batches import BatchTable, drain
 from aeroledger.workspace import cached, materialize
@@ -23,7 +23,7 @@ def stream_form_triage(
     The tag types in use are read from the stored `submissions` once per call.
     """
     verdicts = BatchTable(f"{output}/verdicts", VERDICTS)
-    known_types = materialize(tags.first_types(store.read_records(scan_submissions(spark, submissions))))
+    known_types = materialize(tags.first_types(store.read_records(spark, submissions)))
     declared = scan_tag_definitions(spark, definitions)
 
     def judge(forms: DataFrame, batch_id: int) -> None:

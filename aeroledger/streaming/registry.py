@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroledger import schemas
+from aeroledger.operators.partitioning import spread
 from aeroledger.registry import history as versions
 from aeroledger.registry.records import flatten_registry
 from aeroledger.sources.registry import scan_registry_csv
@@ -27,7 +28,7 @@ def stream_registry_history(
     arriving = versions.align_to_history(flatten_registry(stream_table(spark, source, schema, files_per_batch)), published)
     at_start = BatchTable(f"{output}/published_fingerprints", "fingerprint string")
     appended = BatchTable(f"{output}/history", f"{arriving.schema.toDDL()}, fingerprint string")
-    at_start.seed(versions.with_fingerprint(published).select("fingerprint").distinct())
+    at_start.seed(versions.with_fingerprint(spread(published)).select("fingerprint"))
 
     def append(flat: DataFrame, batch_id: int) -> None:
         earlier = appended.all_rows(flat.sparkSession, before=batch_id).select("fingerprint")

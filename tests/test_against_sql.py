@@ -59,6 +59,11 @@ def test_query_returns_what_its_statement_returns(spark, data, statement):
     assert_same_rows(STATEMENTS[statement](spark, data.dir), data.sql(statement))
 
 
+@pytest.mark.parametrize("statement", STATEMENTS)
+def test_the_corner_cases_give_every_statement_some_rows(awkward, statement):
+    assert len(awkward.sql(statement)) > 0
+
+
 def test_streamed_airframe_days_equal_the_batch_statement(spark, data):
     assert_same_rows(streaming.airframe_days(spark, data.dir), data.sql("adsb/airframe_days"))
 

@@ -87,7 +87,8 @@ def test_an_empty_release_still_has_a_header(spark, tmp_path):
 
 
 def test_keys_beyond_the_column_limit_share_one_column(spark):
-    stored = store.read_records(spark.createDataFrame([("a.json", '[{"b": 1, "c": "x", "a": []}, {"b": 2}]')], "file_path string, content string"))
+    file = ("a.json", '[{"b": 1, "c": "x", "a": []}, {"b": 2}]')
+    stored = store.stored_records(store.parse_files(spark.createDataFrame([file], "file_path string, content string")))
     cells = release.community_release(release.order_submissions(stored), release.other_keys(stored, 2), max_columns=1)
     assert cells.select("b", "_other_keys").collect() == [("1", '{"a":[],"c":"x"}'), ("2", None)]
 

@@ -126,6 +126,14 @@ def test_definitions_are_rebuilt_from_use_when_a_tag_is_new(spark, data, uses):
         change = "added" if old is None else "dropped" if new is None else "kept" if old == new else "retyped"
         expected.append({"tag_name": tag, "declared_type": old, "next_type": new, "change": change})
     assert_same_rows(community.schema_update(spark, data.dir), expected)
+    added = [{"tag_name": tag, "next_type": following[tag]} for tag in uses.keys() - declared.keys()]
+    assert_same_rows(community.new_tags(spark, data.dir), added)
+
+
+def test_the_merged_export_holds_every_record_with_its_file_name(spark, data, stored):
+    expected = [{"record": json.dumps(record | {"_source_file": path.split("/")[-1]})} for path, _, record in stored]
+    exported = rows_of(community.merged_export(spark, data.dir))
+    assert_same_rows(respelled(exported, "record"), respelled(expected, "record"))
 
 
 def test_the_latest_claim_gives_a_tag_its_current_value(spark, data, stored):

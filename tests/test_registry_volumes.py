@@ -47,3 +47,16 @@ def records_of(file: dict) -> list[dict]:
 def test_each_registration_gets_the_model_and_engine_of_its_own_zip(spark, data):
     expected = [record for file in data.rows("registry_zips") for record in records_of(file)]
     assert_same_rows(registry.zip_ingest(spark, data.dir), expected)
+
+
+def test_the_history_of_the_zips_holds_each_content_at_its_first_date(spark, data):
+    def meaning(cell: str) -> str | float:
+        return float(cell) if re.fullmatch(r"\d+(\.\d+)?(E\d)?", cell) else "" if cell == "nan" else cell
+
+    first_dates = {}
+    for file in sorted(data.rows("registry_zips"), key=lambda file: file["download_date"], reverse=True):
+        for record in records_of(file):
+            first_dates[tuple(map(meaning, list(record.values())[2:]))] = file["download_date"]
+    history = registry.zip_history(spark, data.dir).collect()
+    assert len(history) == len(first_dates)
+    assert {tuple(map(meaning, row[1:])): row.download_date for row in history} == first_dates

@@ -129,6 +129,12 @@ def test_all_columns_of_every_point_are_decoded(spark, data):
     assert_same_rows(adsb.decode_positions(spark, data.dir), positions_of(judged_files(data.rows("trace_docs"))))
 
 
+def test_stored_positions_read_back_unchanged(spark, data):
+    given, stored = spark.read.parquet(data.path("positions")), adsb.store_positions(spark, data.dir)
+    assert stored.count() == given.count()
+    assert given.exceptAll(stored.select(given.columns)).isEmpty()
+
+
 def test_daily_release_consolidates_the_accepted_files(spark, data):
     expected = airframe_days(positions_of(judged_files(data.rows("trace_docs"))))
     for row in expected:
