@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroledger.adsb.releases import dated_rows
+from aeroledger.functions.evaluation import pinned
 from aeroledger.functions.identifiers import registration_key
 from aeroledger.operators.runs import collapse_runs
 from aeroledger.schemas import IDENTITY_COLUMNS
@@ -15,7 +16,7 @@ from aeroledger.schemas import IDENTITY_COLUMNS
 
 def heard_registrations(release_rows: DataFrame) -> DataFrame:
     """The dated rows that name both a code and a registration, the latter spelled as its `registration` key."""
-    named = release_rows.withColumn("registration", F.explode(F.array(registration_key("r"))))
+    named = release_rows.withColumn("registration", pinned(registration_key("r")))
     return dated_rows(named.where("icao != '' AND registration IS NOT NULL"))
 
 

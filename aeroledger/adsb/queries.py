@@ -83,6 +83,11 @@ def release_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.release_coverage(read_table(spark, data_dir, "airframe_releases"))
 
 
+def release_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aircraft-days on which overlapping releases contradict each other, to be settled before they are joined."""
+    return releases.release_disagreements(read_table(spark, data_dir, "airframe_releases"))
+
+
 def identity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each transponder code carried one registration."""
     return history.identity_periods(read_table(spark, data_dir, "airframe_releases"))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeroledger.functions.evaluation import pinned
 from aeroledger.functions.text import file_name
 from aeroledger.functions.times import DATE_SHAPE, parse_release_time, real_date, utc_date
 from aeroledger.schemas import IDENTITY_COLUMNS, RELEASE_HEADER
@@ -25,17 +26,15 @@ def concat_releases(release_rows: DataFrame) -> DataFrame:
 
 def dated_rows(release_rows: DataFrame) -> DataFrame:
     """The release rows that have a valid time, with `event_time` and its UTC `day`."""
-    # Filters are not pushed through a generator, so the text is parsed once.
-    timed = release_rows.withColumn("event_time", F.explode(F.array(parse_release_time("time_text"))))
+    timed = release_rows.withColumn("event_time", pinned(parse_release_time("time_text")))
     return timed.where("event_time IS NOT NULL").withColumn("day", utc_date("event_time")).drop("time_text")
 
 
 def claimed_ranges(names: DataFrame) -> DataFrame:
     """`first_day` and `last_day` of each `file_path` whose name is adsb_START_END.csv or .csv.gz with real dates."""
     first_day, last_day = (real_date(F.regexp_extract(file_name("file_path"), DATED_NAME, group)) for group in (1, 2))
-    # As a generator, so that names are parsed once per file and not once per row of the files.
-    ranges = F.inline(F.array(F.struct(first_day.alias("first_day"), last_day.alias("last_day"))))
-    return names.select("file_path", ranges).dropna(subset=["first_day", "last_day"])
+    claimed = pinned(F.struct(first_day.alias("first_day"), last_day.alias("last_day")))
+    return names.withColumn("claimed", claimed).select("file_path", "claimed.*").dropna()
 
 
 def date_coverage(names: DataFrame) -> tuple[date | None, date | None]:
@@ -77,6 +76,23 @@ def release_coverage(release_rows: DataFrame) -> DataFrame:
     return calendar.join(claims, "day", "left").join(holdings, "day", "left").fillna(0).selectExpr("*", coverage)
 
 
+def release_disagreements(release_rows: DataFrame) -> DataFrame:
+    """Aircraft-days that the releases hold several times with different values, and the `fields` that differ."""
+    values = {name: f"ifnull({name}, '')" for name in IDENTITY_COLUMNS}
+    differing = (f"IF(min({value}) != max({value}), '{name}', NULL)" for name, value in values.items())
+    return (
+        dated_rows(release_rows.where("icao != ''"))
+        .groupBy("icao", "day")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("min(file_path) AS first_file"),
+            F.expr("max(file_path) AS last_file"),
+            F.expr(f"concat_ws(',', {', '.join(differing)}) AS fields"),
+        )
+        .where("fields != ''")
+    )
+
+
 def _span(ranges: DataFrame) -> DataFrame:
     return ranges.selectExpr(
         "min(least(first_day, last_day)) AS first_day", "max(greatest(first_day, last_day)) AS last_day"

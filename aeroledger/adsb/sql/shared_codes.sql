@@ -8,7 +8,8 @@ WITH heard AS ${adsb/in_day_positions}, fixes AS (
     FROM fixes
     WINDOW track AS (PARTITION BY day, icao ORDER BY event_time, lat, lon)
 ), jumping AS (
-    SELECT day, icao, count(*) AS fixes, count(*) FILTER (km > reach) AS jumps, max(km) FILTER (km > reach) AS longest_km
+    SELECT day, icao, count(*) AS fixes, count(*) FILTER (km > reach) AS jumps,
+        max(km) FILTER (km > reach) AS longest_km
     FROM steps
     GROUP BY day, icao
 )

@@ -106,7 +106,9 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     """
     # Inside a lambda the list of points is made once and never copied; as a generator it is not made again by filters.
     judged = f"inline(transform(array({_TRACE}), trace -> struct({verdict} AS verdict, size(trace) AS points)))"
-    pending = documents.selectExpr("* EXCEPT (verdict, body)", "verdict AS given", "IF(verdict IS NULL, body, NULL) AS body")
+    pending = documents.selectExpr(
+        "* EXCEPT (verdict, body)", "verdict AS given", "IF(verdict IS NULL, body, NULL) AS body"
+    )
     return (
         with_parsed_json(pending, "document", "body")
         .selectExpr("* EXCEPT (given, body)", judged)

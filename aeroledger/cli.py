@@ -65,7 +65,8 @@ COMMANDS = {
     "community-propose": community_intake.propose_definitions,
     "community-release": community_store.publish_release,
     "community-export": community_store.export_submissions,
-    "community-definitions": community_store.update_definitions,
+    "community-check-tags": community_store.check_definitions,
+    "community-update-tags": community_store.update_definitions,
     "fleet-bootstrap": fleet_refresh.bootstrap_catalogs,
     "fleet-dry-run": fleet_refresh.preview_update,
     "fleet-update": fleet_refresh.update_catalogs,
@@ -74,6 +75,7 @@ COMMANDS = {
     "fleet-stale": fleet_refresh.report_stale,
     "fleet-export": fleet_refresh.export_catalogs,
     "fleet-report": fleet_refresh.publish_report,
+    "fleet-markdown": fleet_refresh.publish_markdown,
     "fleet-refresh": fleet_refresh.refresh_fleets,
     "publish": daily_bundle.publish_bundle,
     "stream-traces": traces.stream_trace_ingest,
@@ -126,7 +128,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if isinstance(result, community_store.DefinitionUpdate):
         for tag in result.new_tags.orderBy("tag_name").toLocalIterator():
             print(f"new tag: {tag.tag_name} ({tag.next_type})")
-        return UPDATE_NEEDED if result.needed and options["output"] is None else 0
+        return UPDATE_NEEDED if result.needed and job is community_store.check_definitions else 0
     if isinstance(result, Release):
         print(result.path)
         result = result.rows

@@ -48,7 +48,9 @@ def with_content_address(stamped: DataFrame) -> DataFrame:
     batch = F.concat(F.lit("["), F.array_join(F.transform("records", record_text), ","), F.lit("]"))
     day = utc_date("approved_at").cast("string")
     stem = F.format_string(f"{STORE_FOLDER}/%s/%s_%s", day, _file_user_name(F.col("author_username")), day)
-    return stamped.withColumns({"text": indented(batch), "file_stem": stem}).withColumn("content_hash", short_hash("text"))
+    return stamped.withColumns({"text": indented(batch), "file_stem": stem}).withColumn(
+        "content_hash", short_hash("text")
+    )
 
 
 def batch_files(batches: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeroledger.functions.evaluation import once
 from aeroledger.functions.json_values import with_json_records
-from aeroledger.functions.text import SPACE, ColumnOrName, non_empty, once, trim
+from aeroledger.functions.text import SPACE, ColumnOrName, non_empty, trim
 from aeroledger.operators.partitioning import spread
 
 # The headings of the form, and what it puts under one that was left empty.

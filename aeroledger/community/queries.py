@@ -22,7 +22,9 @@ def extract_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of the submission schema, with its form, record and path."""
-    return validation.validate_submissions(_parsed_forms(spark, data_dir), read_table(spark, data_dir, "tag_definitions"))
+    return validation.validate_submissions(
+        _parsed_forms(spark, data_dir), read_table(spark, data_dir, "tag_definitions")
+    )
 
 
 def tag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def schema_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tags that the schema does not declare yet, with the type that each would get. Nothing is written."""
     inputs = table_paths(data_dir, "submission_files", "tag_definitions")
-    return community_store.update_definitions(spark, *inputs).new_tags
+    return community_store.check_definitions(spark, *inputs).new_tags
 
 
 def daily_release(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -83,7 +85,9 @@ def daily_release(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_R
 def grouped_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored submissions grouped by aircraft, and return one row per group."""
     submissions = table_path(data_dir, "submission_files")
-    return store.group_by_identifier(community_store.export_submissions(spark, submissions, new_folder(spark, "export")))
+    return store.group_by_identifier(
+        community_store.export_submissions(spark, submissions, new_folder(spark, "export"))
+    )
 
 
 def merged_export(spark: SparkSession, data_dir: str) -> DataFrame:

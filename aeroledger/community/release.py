@@ -25,7 +25,8 @@ OVERFLOW_COLUMN = "_other_keys"
 def order_submissions(stored: DataFrame) -> DataFrame:
     """Sort the records by their creation time as text, nulls last, then by file order, and add `release_pos`."""
     created = stored.withColumn("created", cell_text(F.col("record")["creation_timestamp"]))
-    return number_rows(created, "release_pos", [F.asc_nulls_last("created"), "file_path", "record_index"]).drop("created")
+    order = [F.asc_nulls_last("created"), "file_path", "record_index"]
+    return number_rows(created, "release_pos", order).drop("created")
 
 
 def first_creation_day(stored: DataFrame) -> date | None:

@@ -104,7 +104,9 @@ def exported_records(stored: DataFrame, grouped: bool) -> DataFrame:
     order = ["file_path", "record_index"]
     if grouped:
         named, order = with_identifier(named), ["identifier", *order]
-        line = F.concat(F.lit('{"identifier":'), json_string(F.col("identifier")), F.lit(',"record":'), line, F.lit("}"))
+        line = F.concat(
+            F.lit('{"identifier":'), json_string(F.col("identifier")), F.lit(',"record":'), line, F.lit("}")
+        )
     return named.orderBy(*order).select(line.alias("line"))
 
 

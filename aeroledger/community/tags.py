@@ -39,14 +39,20 @@ def tag_registry(stored: DataFrame) -> DataFrame:
         .groupBy("tag_name")
         .agg(F.expr("min(struct(place, json_type, uses)) AS first"), F.expr("sum(uses) AS uses"))
         .selectExpr(
-            "tag_name", "first.json_type", "first.place.file_path AS first_file", "uses", "uses - first.uses AS deviating"
+            "tag_name",
+            "first.json_type",
+            "first.place.file_path AS first_file",
+            "uses",
+            "uses - first.uses AS deviating",
         )
     )
 
 
 def first_types(records: DataFrame, keys: tuple[str, ...] = (), order: str = "file_path, record_index") -> DataFrame:
     """The `json_type` with which each tag is first used, separately for each value of `keys`."""
-    return explode_tags(records).groupBy(*keys, "tag_name").agg(F.expr(f"min_by(json_type, struct({order})) AS json_type"))
+    return explode_tags(records).groupBy(*keys, "tag_name").agg(
+        F.expr(f"min_by(json_type, struct({order})) AS json_type")
+    )
 
 
 def tag_type_conflicts(records: DataFrame, known_types: DataFrame) -> DataFrame:
@@ -66,14 +72,18 @@ def new_tags(observed: DataFrame, definitions: DataFrame) -> DataFrame:
     return observed.join(definitions, "tag_name", "left_anti")
 
 
-def evolve_tag_definitions(observed: DataFrame, definitions: DataFrame, any_new: bool) -> DataFrame:
-    """Each tag's `declared_type`, `next_type` and `change` when the definitions are rebuilt from stored use.
+def compare_definitions(observed: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Every tag that is declared or observed, with its `declared_type` and its observed `json_type`."""
+    return _declared(definitions).join(observed.select("tag_name", "json_type"), "tag_name", "full")
+
+
+def evolve_tag_definitions(compared: DataFrame, any_new: bool) -> DataFrame:
+    """Each compared tag's `next_type` and `change` when the definitions are rebuilt from stored use.
 
     If `any_new` tag was observed, the observed types replace the definitions. Otherwise nothing changes at all.
     """
-    both = _declared(definitions).join(observed.selectExpr("tag_name", "json_type"), "tag_name", "full")
     next_type = "json_type" if any_new else "declared_type"
-    return both.selectExpr("tag_name", "declared_type", f"{next_type} AS next_type", _change_to(next_type))
+    return compared.selectExpr("tag_name", "declared_type", f"{next_type} AS next_type", _change_to(next_type))
 
 
 def proposed_definitions(records: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -82,7 +92,9 @@ def proposed_definitions(records: DataFrame, definitions: DataFrame) -> DataFram
     proposing = new_tags(observed, definitions).select("issue_number").distinct()
     # The definitions are one schema document, not data, so they fit in one value.
     declared_names = definitions.select(F.collect_list("tag_name")).scalar()
-    inherited = proposing.withColumn("declared", declared_names).selectExpr("issue_number", "explode(declared) AS tag_name")
+    inherited = proposing.withColumn("declared", declared_names).selectExpr(
+        "issue_number", "explode(declared) AS tag_name"
+    )
     return (
         observed.join(proposing, "issue_number", "left_semi")
         .join(inherited, ["issue_number", "tag_name"], "full")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from aeroledger.community.forms import form_records
 from aeroledger.community.tags import tag_type_conflicts, tags_of
+from aeroledger.functions.evaluation import once, pinned
 from aeroledger.functions.json_values import STRING_LABEL, bare_text, children, is_container, json_type
-from aeroledger.functions.text import once
 
 ROOT = "(root)"
 
@@ -38,8 +38,10 @@ def validate_records(records: DataFrame, definitions: DataFrame) -> DataFrame:
     Records and their tags are checked in one pass. The breaches of the record itself ride on its first tag row.
     """
     place = [name for name in records.columns if name != "record"]
-    tagged = records.withColumn("tags", F.explode(F.array(tags_of(F.col("record")))))
-    tag_breach = F.when(_breaks_tag_rules(F.col("value")), F.expr("struct('tags.' || tag_name AS path, 'tag_value' AS rule)"))
+    tagged = records.withColumn("tags", pinned(tags_of(F.col("record"))))
+    tag_breach = F.when(
+        _breaks_tag_rules(F.col("value")), F.expr("struct('tags.' || tag_name AS path, 'tag_value' AS rule)")
+    )
     return (
         tagged.withColumn("breaches", _record_breaches())
         .selectExpr(*place, "breaches", "posexplode_outer(tags) AS (tag_index, tag_name, value)")
@@ -52,7 +54,9 @@ def validate_records(records: DataFrame, definitions: DataFrame) -> DataFrame:
 def validate_submissions(parsed: DataFrame, definitions: DataFrame) -> DataFrame:
     """Every breach of the schema in the payloads of forms. A payload that is not JSON has the one rule 'bad_json'."""
     records = parsed.where("has_payload").selectExpr(
-        "issue_number", "records IS NULL AS unparsable", "posexplode(ifnull(records, array(NULL))) AS (record_index, record)"
+        "issue_number",
+        "records IS NULL AS unparsable",
+        "posexplode(ifnull(records, array(NULL))) AS (record_index, record)",
     )
     breaches = validate_records(records, definitions)
     return breaches.selectExpr("issue_number", "record_index", "path", "IF(unparsable, 'bad_json', rule) AS rule")

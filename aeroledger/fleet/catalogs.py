@@ -13,7 +13,11 @@ TRACKED_PROPERTIES = (
 
 # The catalog schema: required fields, patterns and allowed values.
 REQUIRED_IN_CATALOG = ("schema_version", "generated_at", "carrier.iata_code", "carrier.name", "aircraft")
-CATALOG_PATTERNS = {"schema_version": r"\d+\.\d+\.\d+", "carrier.iata_code": "[A-Z0-9]{2}", "carrier.icao_code": "[A-Z]{3}"}
+CATALOG_PATTERNS = {
+    "schema_version": r"\d+\.\d+\.\d+",
+    "carrier.iata_code": "[A-Z0-9]{2}",
+    "carrier.icao_code": "[A-Z]{3}",
+}
 ENTRY_VALUES = {
     "status": ("active", "stored", "maintenance", "retired"),
     "connectivity.wifi": ("none", "low-speed", "high-speed"),
@@ -69,10 +73,10 @@ def order_fleet(entries: DataFrame, keep_twins_together: bool = False) -> DataFr
     if keep_twins_together:
         twins = Window.partitionBy("airline", "entry.registration").orderBy(F.desc("entry_index"))
         type_code = F.when(F.isnull("entry.registration"), type_code).otherwise(F.first(type_code).over(twins))
-    order = "collate(ifnull(_type_code, ''), 'UNICODE'), collate(ifnull(entry.registration, ''), 'UNICODE'), entry_index"
+    order = ", ".join(f"collate(ifnull({text}, ''), 'UNICODE')" for text in ("_type_code", "entry.registration"))
     return (
         entries.withColumn("_type_code", type_code)
-        .selectExpr("*", f"row_number() OVER (PARTITION BY airline ORDER BY {order}) - 1 AS export_index")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY airline ORDER BY {order}, entry_index) - 1 AS export_index")
         .drop("_type_code")
     )
 
@@ -81,7 +85,10 @@ def validate_catalogs(catalogs: DataFrame) -> DataFrame:
     """Every breach of the catalog schema, every wrong count and every repeated registration, by dotted `path`."""
     of_catalog = [
         *(_breach(f"{path} IS NULL", f"'{path}'", "required") for path in REQUIRED_IN_CATALOG),
-        *(_breach(rf"{path} NOT RLIKE r'\A{shape}\z'", f"'{path}'", "pattern") for path, shape in CATALOG_PATTERNS.items()),
+        *(
+            _breach(rf"{path} NOT RLIKE r'\A{shape}\z'", f"'{path}'", "pattern")
+            for path, shape in CATALOG_PATTERNS.items()
+        ),
         _breach("aircraft_count != greatest(size(aircraft), 0)", "'aircraft_count'", "count"),
     ]
     at_entry = "'aircraft.' || entry_index || '.{}'".format

@@ -131,6 +131,11 @@ def report_wifi(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, "wifi")
 
 
+def report_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each airline's reports as a Markdown page, and return the pieces of those pages."""
+    return fleet_refresh.publish_markdown(spark, table_path(data_dir, "fleet_catalogs"), new_folder(spark, "fleet"))
+
+
 def search(spark: SparkSession, data_dir: str, wifi: str = "high-speed", type_text: str = "A365") -> DataFrame:
     """The aircraft of all catalogs that have a wifi tier or whose type name contains some text."""
     return catalogs.search_catalog(read_table(spark, data_dir, "fleet_catalogs"), wifi, type_text)

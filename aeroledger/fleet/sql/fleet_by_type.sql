@@ -6,6 +6,7 @@ WITH lines AS (
     UNION ALL
     SELECT airline, 'Total', coalesce(len(aircraft), 0), true, 0 FROM fleet_catalogs
 )
-SELECT airline, row_number() OVER (PARTITION BY airline ORDER BY is_total, aircraft DESC, first_index)::INTEGER AS report_pos,
+SELECT airline,
+    row_number() OVER (PARTITION BY airline ORDER BY is_total, aircraft DESC, first_index)::INTEGER AS report_pos,
     type_label, aircraft, is_total
 FROM lines

@@ -3,7 +3,8 @@ WITH matched AS (
     SELECT s.airline, flight_date, registration, e.entry_index, entry.tracking.last_seen AS last_seen, list_filter([
         if(wifi IS DISTINCT FROM entry.connectivity.wifi, 'connectivity.wifi', NULL),
         if(wifi_provider IS DISTINCT FROM entry.connectivity.wifi_provider, 'connectivity.wifi_provider', NULL),
-        if(physical_configuration IS DISTINCT FROM entry.cabin.physical_configuration, 'cabin.physical_configuration', NULL),
+        if(physical_configuration IS DISTINCT FROM entry.cabin.physical_configuration,
+            'cabin.physical_configuration', NULL),
         if(sub_fleet_code IS DISTINCT FROM entry.operator.sub_fleet_code, 'operator.sub_fleet_code', NULL)
     ], lambda property: property IS NOT NULL) AS differing
     FROM ${fleet/sighting_records} s

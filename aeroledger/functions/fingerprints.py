@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aeroledger.functions.text import matches, once, or_empty, trim
+from aeroledger.functions.evaluation import once
+from aeroledger.functions.text import matches, or_empty, trim
 
 # How data-frame libraries spell a missing value when they write text.
 BLANK_SPELLINGS = ("", "nan", "None")

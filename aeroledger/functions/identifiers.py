@@ -5,7 +5,8 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aeroledger.functions.text import NOT_ALPHANUMERIC, SPACE, ColumnOrName, matches, non_empty, once, or_empty
+from aeroledger.functions.evaluation import once
+from aeroledger.functions.text import NOT_ALPHANUMERIC, SPACE, ColumnOrName, matches, non_empty, or_empty
 
 
 def registration_key(registration: ColumnOrName) -> Column:

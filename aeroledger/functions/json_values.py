@@ -15,6 +15,7 @@ SQL null then always means that a key is absent. The other functions here read l
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeroledger.functions.evaluation import once, pinned
 from aeroledger.functions.text import matches
 
 STRING_LABEL = ":"
@@ -41,8 +42,7 @@ def with_parsed_json(rows: DataFrame, name: str, text: str) -> DataFrame:
     def unseal(pair: Column) -> Column:
         return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, F.try_variant_get(pair, "$[0]", "variant"))
 
-    # Filters are not pushed through a generator, so no later condition makes Spark parse the text again.
-    return rows.withColumn(name, F.explode(F.transform(F.array(sealed), unseal)))
+    return rows.withColumn(name, pinned(once(sealed, unseal)))
 
 
 def with_json_records(rows: DataFrame, name: str, text: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Expressions over plain text."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,11 +22,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly `value` a single time, however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def trim(text: ColumnOrName) -> Column:
     """Remove white space of every kind from both ends. Spark's own `trim` removes only spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))

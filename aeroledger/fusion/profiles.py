@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aeroledger.adsb.releases import dated_rows
 from aeroledger.community.store import text_member
 from aeroledger.fleet.catalogs import entry_fields
+from aeroledger.functions.evaluation import pinned
 from aeroledger.functions.identifiers import registration_key
 
 
@@ -22,14 +23,16 @@ def aircraft_profiles(history: DataFrame, release_rows: DataFrame, fleet: DataFr
             "registration_number AS registration",
             "struct(download_date, row_pos, transponder_code_hex, airframe_id, registrant_name) AS registry",
         ),
-        dated_rows(release_rows).selectExpr("r AS registration", "struct(event_time, file_path, line_no, icao, t, day) AS adsb"),
+        dated_rows(release_rows).selectExpr(
+            "r AS registration", "struct(event_time, file_path, line_no, icao, t, day) AS adsb"
+        ),
         entries.selectExpr("registration", "struct(last_seen, airline, entry_index, wifi, total_seats) AS fleet"),
         stored.select(text_member("registration_number").alias("registration"), F.lit(True).alias("submitted")),
     ]
     known_to = "int(registry IS NOT NULL) + int(adsb IS NOT NULL) + int(fleet IS NOT NULL) + int(submissions > 0)"
     return (
         reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), sources)
-        .withColumn("registration", F.explode(F.array(registration_key("registration"))))
+        .withColumn("registration", pinned(registration_key("registration")))
         .where("registration IS NOT NULL")
         .groupBy("registration")
         .agg(

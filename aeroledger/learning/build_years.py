@@ -60,7 +60,9 @@ def predict_years(snapshots: DataFrame) -> Outcome:
 
 
 def _current_records(snapshots: DataFrame) -> DataFrame:
-    current = latest_snapshot(snapshots, "manufacturing_year", "serial_number", "aircraft.manufacturer", "aircraft.model")
+    current = latest_snapshot(
+        snapshots, "manufacturing_year", "serial_number", "aircraft.manufacturer", "aircraft.model"
+    )
     year = F.regexp_extract(trim("manufacturing_year"), r"\A(\d{4})(?:\.0)?\z", 1).try_cast("int")
     return current.select(
         "registration_number",
@@ -82,7 +84,9 @@ def _with_progress(records: DataFrame) -> DataFrame:
         r"regexp_replace(regexp_replace(serial, r'\d{7,}', '##'), r'\d+', '#') AS format",
         r"try_cast(regexp_substr(serial, r'\d{1,18}') AS double) AS number",
     )
-    series = numbered.groupBy("maker", "format").agg(F.expr("avg(number) AS middle"), F.expr("stddev_pop(number) AS spread"))
+    series = numbered.groupBy("maker", "format").agg(
+        F.expr("avg(number) AS middle"), F.expr("stddev_pop(number) AS spread")
+    )
     score = "ifnull(try_divide(number - middle, spread), 0)"
     return join_back(numbered, series, ["maker", "format"]).selectExpr(
         *records.columns, f"least(greatest({score}, -{MAX_PROGRESS}), {MAX_PROGRESS}) AS progress"

@@ -87,7 +87,8 @@ def usage_clusters(positions: DataFrame, clusters: int = USAGE_CLUSTERS) -> Outc
         )
         .where(f"points >= {MIN_POINTS}")
     )
-    size, *moments = aircraft.selectExpr("count(*)", *(f"array(avg({x}), stddev_pop({x}))" for x in USAGE_FEATURES)).first()
+    mean_and_spread = (f"array(avg({name}), stddev_pop({name}))" for name in USAGE_FEATURES)
+    size, *moments = aircraft.selectExpr("count(*)", *mean_and_spread).first()
     if any(spread for _, spread in moments):
         scaled = (
             (F.col(name) - mean) / spread if spread else F.lit(0.0)
@@ -111,7 +112,7 @@ def identity_anomalies(positions: DataFrame) -> Outcome:
     flights = materialize(
         filter_to_day(positions)
         .where(is_measured_in_flight() & (F.col("t") != ""))
-        .groupBy("day", "icao", F.expr("t AS type_code"))
+        .groupBy("icao", "day", F.expr("t AS type_code"))
         .agg(
             F.expr("count(*) AS points"),
             F.expr("percentile_approx(alt_baro, 0.75) AS altitude"),
@@ -119,18 +120,21 @@ def identity_anomalies(positions: DataFrame) -> Outcome:
         )
         .where(f"points >= {MIN_POINTS}")
     )
-    quartiles = (F.expr(f"percentile_approx({x}, array(0.25, 0.5, 0.75)) AS {x}_quartiles") for x in LEAST_SPREAD)
-    norms = flights.groupBy("type_code").agg(F.expr("count(*) AS days"), *quartiles).where(f"days >= {MIN_DAYS_OF_TYPE}")
-    deviations = (
-        f"(double({x}) - {x}_quartiles[1]) / greatest((double({x}_quartiles[2]) - {x}_quartiles[0]) / {_NORMAL_IQR}, {least})"
-        for x, least in LEAST_SPREAD.items()
+    norms = flights.groupBy("type_code").agg(
+        F.expr("count(*) AS days"),
+        *(F.expr(f"percentile_approx(double({name}), array(0.25, 0.5, 0.75)) AS {name}_norm") for name in LEAST_SPREAD),
     )
+
+    def deviation(name: str) -> str:
+        spread = f"greatest(({name}_norm[2] - {name}_norm[0]) / {_NORMAL_IQR}, {LEAST_SPREAD[name]})"
+        return f"({name} - {name}_norm[1]) / {spread}"
+
     rows = (
-        join_back(flights, norms, ["type_code"])
+        join_back(flights, norms.where(f"days >= {MIN_DAYS_OF_TYPE}"), ["type_code"])
         .selectExpr(
             *flights.columns,
-            *(f"{x}_quartiles[1] AS typical_{x}" for x in LEAST_SPREAD),
-            f"hypot({', '.join(deviations)}) AS score",
+            *(f"{name}_norm[1] AS typical_{name}" for name in LEAST_SPREAD),
+            f"hypot({deviation('altitude')}, {deviation('speed')}) AS score",
         )
         .selectExpr("*", f"(score >= {SUSPECT_SCORE}) IS TRUE AS suspect")
     )
@@ -174,7 +178,9 @@ def _best_kmeans(points: DataFrame, size: int, clusters: int) -> KMeansModel:
     # The starts are drawn partition by partition, so the layout must follow from the data alone.
     tasks = max(2, math.ceil(size / AIRCRAFT_PER_TASK))
     laid_out = materialize(points.repartition(tasks, "icao").sortWithinPartitions("icao").select("features"))
-    starts = (KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster") for seed in range(KMEANS_STARTS))
+    starts = (
+        KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster") for seed in range(KMEANS_STARTS)
+    )
     models = run_together(points.sparkSession, *(partial(start.fit, laid_out) for start in starts))
     # Starts that reach the same clusters differ in cost only by rounding, which must not decide their numbering.
     return min(models, key=lambda model: float(f"{model.summary.trainingCost:.8g}"))

@@ -106,7 +106,9 @@ def _stated_airframes(submissions: DataFrame, airframes: DataFrame) -> DataFrame
         .agg(F.expr("max_by(airframe_id, listed) AS airframe_id"))
     )
     return (
-        join_back(submissions.selectExpr(*_RECORD, "explode(identifiers) AS identifier"), holders, ["identifier"], "inner")
+        join_back(
+            submissions.selectExpr(*_RECORD, "explode(identifiers) AS identifier"), holders, ["identifier"], "inner"
+        )
         .groupBy(*_RECORD)
         .agg(F.expr("IF(min(airframe_id) = max(airframe_id), min(airframe_id), NULL) AS stated_airframe_id"))
     )
@@ -122,9 +124,9 @@ def _candidates(submissions: DataFrame, airframes: DataFrame) -> DataFrame:
         .where("is_unique")
     )
     given = ", ".join(f"IF({tag} IS NULL, NULL, '{tag}')" for tag in COMPARED)
-    clues = submissions.select("*", F.expr(f"concat_ws('+', {given}) AS given"), _combinations()).where("clue IS NOT NULL")
+    clues = submissions.select("*", F.expr(f"concat_ws('+', {given}) AS given"), _combinations())
     return (
-        join_back(clues, unique, ["tags", "clue"], "inner")
+        join_back(clues.where("clue IS NOT NULL"), unique, ["tags", "clue"], "inner")
         .groupBy(*_RECORD, "stated_airframe_id", "held_out", "given", "airframe_id")
         .agg(F.expr("max_by(tags, size(tags)) AS agreeing"))
     )
@@ -132,8 +134,9 @@ def _candidates(submissions: DataFrame, airframes: DataFrame) -> DataFrame:
 
 def _combinations() -> Column:
     """One row per non-empty subset `tags` of the compared values; its `clue` is null if one of them is unknown."""
-    subsets = (subset for size in range(len(COMPARED)) for subset in combinations(COMPARED, size + 1))
     clues = (
-        f"""struct(array('{"', '".join(subset)}') AS tags, {" || '|' || ".join(subset)} AS clue)""" for subset in subsets
+        F.struct(F.lit(list(tags)).alias("tags"), F.expr(" || '|' || ".join(tags)).alias("clue"))
+        for size in range(len(COMPARED))
+        for tags in combinations(COMPARED, size + 1)
     )
-    return F.expr(f"inline(array({', '.join(clues)}))")
+    return F.inline(F.array(*clues))

@@ -1,25 +1,30 @@
-"""Discovering airfields from where aircraft stand, and the home base of each aircraft."""
+"""Discovering airfields from where aircraft stand, the home base of each aircraft, and the routes between them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeroledger.adsb.movement import STRETCH_SECONDS
 from aeroledger.functions.geo import is_on_earth
-from aeroledger.functions.times import utc_date
+from aeroledger.functions.times import seconds_between, time_slot, utc_date
 from aeroledger.operators.components import connected_components
 from aeroledger.operators.joins import join_back
+from aeroledger.operators.sequences import with_previous
 from aeroledger.workspace import materialize
 
 CELLS_PER_DEGREE = 100
 
+# An aircraft that stands elsewhere only after a longer time may have landed unheard in between.
+LONGEST_FLIGHT_SECONDS = 20 * 3600
+
 # Cells are numbered row by row from the south-west, so the smallest number has the smallest latitude.
 _SOUTH, _WEST, _ROW = 90 * CELLS_PER_DEGREE, 180 * CELLS_PER_DEGREE, 360 * CELLS_PER_DEGREE
 
 
-def ground_stays(positions: DataFrame) -> DataFrame:
-    """The distinct (`icao`, `day`, grid `cell`) at which an aircraft stood on the ground."""
+def ground_fixes(positions: DataFrame) -> DataFrame:
+    """`icao`, `event_time` and grid `cell` of each position at which an aircraft stood on the ground."""
     cell = f"(floor(lat * {CELLS_PER_DEGREE}) + {_SOUTH}) * {_ROW} + floor(lon * {CELLS_PER_DEGREE}) + {_WEST} AS cell"
     standing = positions.where(F.expr("on_ground AND lon < 180") & is_on_earth("lat", "lon"))
-    return standing.select("icao", utc_date("event_time").alias("day"), F.expr(cell)).distinct()
+    return standing.selectExpr("icao", "event_time", cell)
 
 
 def airfield_cells(cells: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ def airfield_cells(cells: DataFrame) -> DataFrame:
 
 def home_bases(positions: DataFrame) -> DataFrame:
     """For each aircraft, the airfield where it stood on most days, and the number of airfields it stood on."""
-    stays = materialize(ground_stays(positions))
+    stays = materialize(ground_fixes(positions).select("icao", utc_date("event_time").alias("day"), "cell").distinct())
     return (
         join_back(stays, airfield_cells(stays.select("cell").distinct()), ["cell"])
         .groupBy("icao", "airfield", "cells")
@@ -46,10 +51,40 @@ def home_bases(positions: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(-days, airfield, cells, days)) AS base"), F.expr("count(*) AS airfields"))
         .selectExpr(
             "icao",
-            f"int(base.airfield DIV {_ROW} - {_SOUTH}) AS base_lat_cell",
-            f"int(base.airfield % {_ROW} - {_WEST}) AS base_lon_cell",
+            *_coordinates("base.airfield", "base"),
             "base.cells AS base_cells",
             "base.days AS days_at_base",
             "airfields",
         )
     )
+
+
+def airfield_routes(positions: DataFrame) -> DataFrame:
+    """Per origin and destination airfield: its flights, their aircraft and the shortest time they took.
+
+    A flight is a pair of an aircraft's consecutive fixes on the ground that lie on different airfields.
+    """
+    fixes = materialize(ground_fixes(positions).distinct())
+    placed = join_back(fixes, airfield_cells(fixes.select("cell").distinct()), ["cell"])
+    stretch = time_slot("event_time", STRETCH_SECONDS)
+    return (
+        with_previous(placed, "before", F.struct("event_time", "airfield"), ["icao"], ["event_time", "cell"], stretch)
+        .withColumn("seconds", seconds_between(F.col("before.event_time"), F.col("event_time")))
+        .where(f"before.airfield != airfield AND seconds > 0 AND seconds <= {LONGEST_FLIGHT_SECONDS}")
+        .groupBy(F.expr("before.airfield AS origin"), "airfield")
+        .agg(F.expr("count(*) AS flights"), F.expr("count(DISTINCT icao) AS aircraft"), F.expr("min(seconds) AS best"))
+        .selectExpr(
+            *_coordinates("origin", "origin"),
+            *_coordinates("airfield", "destination"),
+            "flights",
+            "aircraft",
+            "best AS shortest_seconds",
+        )
+    )
+
+
+def _coordinates(cell: str, prefix: str) -> tuple[str, str]:
+    return (
+        f"int({cell} DIV {_ROW} - {_SOUTH}) AS {prefix}_lat_cell",
+        f"int({cell} % {_ROW} - {_WEST}) AS {prefix}_lon_cell",
+    )

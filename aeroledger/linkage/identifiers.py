@@ -65,7 +65,9 @@ def registration_chains(history: DataFrame) -> DataFrame:
         .agg(F.expr("min(row_pos) AS start"))
     )
     holder = F.col("airframe_id")
-    holdings = materialize(with_previous(starts, "previous_holder", holder, ["registration_number"], ["start"], stretch))
+    holdings = materialize(
+        with_previous(starts, "previous_holder", holder, ["registration_number"], ["start"], stretch)
+    )
 
     # Each holding asks, on the timeline of its previous holder, which holding that airframe had by then.
     moves = holdings.selectExpr("airframe_id AS holder", "start", "struct(start, registration_number) AS held")
@@ -78,7 +80,9 @@ def registration_chains(history: DataFrame) -> DataFrame:
         .where("taken != held.registration_number")
         .selectExpr("start AS node", "held.start AS parent")
     )
-    roots = holdings.selectExpr("start AS root", "airframe_id AS root_airframe_id", "registration_number AS root_registration")
+    roots = holdings.selectExpr(
+        "start AS root", "airframe_id AS root_airframe_id", "registration_number AS root_registration"
+    )
     return (
         join_back(find_roots(links), roots, ["root"])
         .join(holdings.withColumnRenamed("start", "node"), "node")

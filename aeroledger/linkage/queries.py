@@ -31,3 +31,8 @@ def similar_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_bases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's home base, among airfields discovered from where aircraft stand."""
     return airfields.home_bases(read_table(spark, data_dir, "positions"))
+
+
+def airfield_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that aircraft fly between the discovered airfields."""
+    return airfields.airfield_routes(read_table(spark, data_dir, "positions"))

@@ -37,7 +37,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     labels = levels.pop()
     for finer in reversed(levels):
         coarser = labels.selectExpr("node AS component", "component AS merged_into")
-        labels = join_back(finer, coarser, ["component"]).selectExpr("node", "ifnull(merged_into, component) AS component")
+        labels = join_back(finer, coarser, ["component"]).selectExpr(
+            "node", "ifnull(merged_into, component) AS component"
+        )
     return labels
 
 

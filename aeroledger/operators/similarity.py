@@ -29,7 +29,9 @@ def similar_pairs(sets: DataFrame, threshold: float, bucket_size: int = BUCKET_S
 
     # What is still too large is compared tile by tile, so that no task meets more than a tile of partners per set.
     left = filed.selectExpr("bucket", "pmod(xxhash64(id), tiles) AS tile", "id AS left_id", "size AS left_size")
-    right = filed.selectExpr("bucket", "explode(sequence(0L, tiles - 1)) AS tile", "id AS right_id", "size AS right_size")
+    right = filed.selectExpr(
+        "bucket", "explode(sequence(0L, tiles - 1)) AS tile", "id AS right_id", "size AS right_size"
+    )
     sizes_allow = f"least(left_size, right_size) >= {threshold - _TOLERANCE}D * greatest(left_size, right_size)"
     candidates = left.join(right, ["bucket", "tile"]).where(f"left_id < right_id AND {sizes_allow}")
     common = "size(array_intersect(a.items, b.items))"

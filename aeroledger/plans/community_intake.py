@@ -23,7 +23,9 @@ def check_forms(
     spark: SparkSession, forms: str, submissions: str, definitions: str, bare_json: bool = False
 ) -> CheckedForms:
     """Check all forms against the schema and against the tag types of the stored `submissions`."""
-    parsed = materialize(parse_forms(scan_forms(spark, forms), bare_json).select("issue_number", "has_payload", "records"))
+    parsed = materialize(
+        parse_forms(scan_forms(spark, forms), bare_json).select("issue_number", "has_payload", "records")
+    )
     known_types = tags.first_types(store.read_records(spark, submissions))
     return CheckedForms(parsed, validation.form_problems(parsed, scan_tag_definitions(spark, definitions), known_types))
 

@@ -67,20 +67,22 @@ def write_submissions(stored: DataFrame, path: str, grouped: bool) -> None:
         store.exported_records(stored, grouped).write.text(draft)
 
 
-def update_definitions(
-    spark: SparkSession, submissions: str, definitions: str, output: str | None = None
-) -> DefinitionUpdate:
-    """Rebuild the tag definitions from stored use if some tag is undeclared.
-
-    The next definitions go to OUTPUT/tag_definitions.parquet, sorted by name. Without `output` this only checks.
-    """
-    observed = materialize(tags.first_types(store.read_records(spark, submissions)))
-    declared = scan_tag_definitions(spark, definitions)
-    needed = not tags.new_tags(observed, declared).isEmpty()
-    changes = materialize(tags.evolve_tag_definitions(observed, declared, needed))
-    if needed and output is not None:
-        write_table(observed.orderBy("tag_name"), f"{output}/tag_definitions.parquet")
-    return DefinitionUpdate(needed, changes.where("change = 'added'").select("tag_name", "next_type"), changes)
+def check_definitions(spark: SparkSession, submissions: str, definitions: str) -> DefinitionUpdate:
+    """Find the stored tags that are not declared, and so whether the definitions need an update. Nothing is written."""
+    observed = tags.first_types(store.read_records(spark, submissions))
+    compared = materialize(tags.compare_definitions(observed, scan_tag_definitions(spark, definitions)))
+    new_tags = compared.where("declared_type IS NULL").selectExpr("tag_name", "json_type AS next_type")
+    needed = not new_tags.isEmpty()
+    return DefinitionUpdate(needed, new_tags, tags.evolve_tag_definitions(compared, needed))
+
+
+def update_definitions(spark: SparkSession, submissions: str, definitions: str, output: str) -> DefinitionUpdate:
+    """If some stored tag is undeclared, rebuild the definitions from use as OUTPUT/tag_definitions.parquet."""
+    update = check_definitions(spark, submissions, definitions)
+    if update.needed:
+        following = update.changes.selectExpr("tag_name", "next_type AS json_type").dropna()
+        write_table(following.orderBy("tag_name"), f"{output}/tag_definitions.parquet")
+    return update
 
 
 def _report_skipped(parsed: DataFrame, output: str) -> None:

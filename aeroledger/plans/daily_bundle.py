@@ -35,7 +35,9 @@ def publish_bundle(
         ),
         lambda: community_store.publish_release(spark, submissions, output, run_date),
     )
-    lines = [_manifest_line(spark, *pair) for pair in (("adsb", adsb), ("registry", registry), ("community", community))]
+    lines = [
+        _manifest_line(spark, *pair) for pair in (("adsb", adsb), ("registry", registry), ("community", community))
+    ]
     return write_table(reduce(DataFrame.union, lines), f"{output}/manifest/{run_date}")
 
 

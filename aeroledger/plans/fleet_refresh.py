@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from aeroledger.days import ONE_DAY, DayRange, on_days
 from aeroledger.fleet import reports, update
 from aeroledger.fleet.catalogs import catalog_entries, order_fleet
+from aeroledger.fleet.markdown import page_blocks
 from aeroledger.fleet.sightings import extract_sightings, tracked_sightings
 from aeroledger.session import run_together
-from aeroledger.sinks.catalogs import write_catalogs, write_changes
+from aeroledger.sinks.catalogs import write_airline_files, write_catalogs, write_changes
 from aeroledger.sinks.folders import retire, write_table
 from aeroledger.sources.fleet import catalog_files, parse_catalogs, scan_catalogs, scan_flight_pages
 from aeroledger.storage import Location
@@ -132,6 +133,14 @@ def publish_report(spark: SparkSession, catalogs: str, output: str, report: str)
     return _write_report(stored, output, report)
 
 
+def publish_markdown(spark: SparkSession, catalogs: str, output: str) -> DataFrame:
+    """Write all reports on each stored catalog as one page, OUTPUT/markdown/AIRLINE.md, and return its pieces."""
+    (stored,) = _without_failed([scan_catalogs(spark, catalogs)], output)
+    blocks = materialize(page_blocks(**{name: report(stored) for name, report in REPORTS.items()}))
+    write_airline_files(blocks, f"{output}/markdown", ".md", order=["section", "report_pos"])
+    return blocks
+
+
 def refresh_fleets(spark: SparkSession, source: FleetInput, output: str, run_time: datetime) -> DataFrame:
     """The recurring job: update all catalogs, write those that changed, and renew the reports from the result.
 

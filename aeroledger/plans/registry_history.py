@@ -10,7 +10,6 @@ from aeroledger.days import days_present, on_days, requested_days
 from aeroledger.operators.partitioning import spread
 from aeroledger.registry import history as versions
 from aeroledger.registry import volumes
-from aeroledger.registry.records import flatten_registry
 from aeroledger.session import run_together
 from aeroledger.sinks.csv_releases import Release, release_name, write_csv_release
 from aeroledger.sinks.folders import write_partitions, write_table
@@ -25,7 +24,7 @@ def ingest_zips(
 ) -> DataFrame:
     """Load dated ZIP files into OUTPUT/records and OUTPUT/quarantine, replacing every date that is loaded again.
 
-    Returns the written records. They can be passed to `publish_history` as snapshots.
+    Returns the written records. Their folder can be given to `publish_history` as its snapshots.
     """
     zips = scan_registry_zips(spark, source)
     lines = unpack_zips(spread(zips), layout.master.name, [layout.models.name, layout.engines.name])
@@ -57,16 +56,21 @@ def publish_history(
     alone would lose the past. Whether the dates ever decrease along the new release is logged and written to
     OUTPUT/date_order/NAME. A release without any row is named by `undated_as`.
     """
-    flat = flatten_registry(on_days(scan_registry_snapshots(spark, snapshots), "download_date", requested_days(day)))
-    dates = flat.select("download_date")
+    chosen = on_days(scan_registry_snapshots(spark, snapshots), "download_date", requested_days(day))
+    published = None if history is None else scan_registry_csv(spark, history)
+    return publish_snapshots(chosen, output, published, undated_as)
+
+
+def publish_snapshots(
+    snapshots: DataFrame, output: str, history: DataFrame | None = None, undated_as: date | None = None
+) -> Release:
+    """`publish_history` for snapshots and a history that have been read already."""
+    spark, dates = snapshots.sparkSession, snapshots.select("download_date")
     if history is None:
-        merged = versions.registry_history(flat).withColumn("is_new", F.lit(True))
-        order = versions.SNAPSHOT_ORDER
+        merged, order = versions.registry_history(snapshots).withColumn("is_new", F.lit(True)), versions.SNAPSHOT_ORDER
     else:
-        published = scan_registry_csv(spark, history)
-        merged = versions.merge_snapshots(spread(published), flat)
-        order = versions.RELEASE_ORDER
-        dates = dates.unionByName(published.select("download_date"))
+        merged, order = versions.merge_snapshots(spread(history), snapshots), versions.RELEASE_ORDER
+        dates = dates.union(history.select("download_date"))
 
     rows, (first, last) = run_together(
         spark,
@@ -76,11 +80,8 @@ def publish_history(
     start, end = first or undated_as, last or undated_as
     name = release_name("registry", start, end)
     path = f"{output}/{name}.csv"
-    run_together(
-        spark,
-        lambda: write_csv_release(rows.drop("is_new"), path),
-        lambda: history and _report_date_order(rows, f"{output}/date_order/{name}"),
-    )
+    reports = [] if history is None else [lambda: _report_date_order(rows, f"{output}/date_order/{name}")]
+    run_together(spark, lambda: write_csv_release(rows.drop("is_new"), path), *reports)
     return Release(path, start, end, rows)
 
 
@@ -88,4 +89,6 @@ def _report_date_order(rows: DataFrame, path: str) -> None:
     positioned = rows.select("download_date", F.monotonically_increasing_id().alias("row_pos"))
     report = write_table(versions.check_date_order(positioned), path)
     if late := days_present(report.where("NOT in_order"), "download_date"):
-        log.warning("download dates decrease: rows of %d dates, from %s on, come late; see %s", len(late), late[0], path)
+        log.warning(
+            "download dates decrease: rows of %d dates, from %s on, come late; see %s", len(late), late[0], path
+        )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeroledger.functions.evaluation import pinned
 from aeroledger.functions.fingerprints import canonical_cell
 from aeroledger.functions.identifiers import is_complete_airframe_id, owner_key
 from aeroledger.operators.runs import collapse_runs
@@ -63,7 +64,9 @@ def daily_turnover(flat: DataFrame) -> DataFrame:
         .join(_snapshot_calendar(flat), "download_date")
         .selectExpr("download_date", "previous_snapshot", fate)
         .groupBy("download_date", "previous_snapshot")
-        .agg(F.expr("count(*) AS total"), *(F.expr(f"count_if(fate = '{name}') AS {name}") for name in ("added", *kept)))
+        .agg(
+            F.expr("count(*) AS total"), *(F.expr(f"count_if(fate = '{name}') AS {name}") for name in ("added", *kept))
+        )
         .selectExpr(
             "download_date",
             "previous_snapshot AS previous_date",
@@ -82,7 +85,7 @@ def ownership_transfers(history: DataFrame) -> DataFrame:
     owned = (
         history.where(is_complete_airframe_id("airframe_id"))
         .select(*order, "airframe_id", "registration_number", "registrant_name")
-        .withColumn("owner", F.explode(F.array(owner_key("registrant_name"))))
+        .withColumn("owner", pinned(owner_key("registrant_name")))
         .where("owner IS NOT NULL")
     )
     compared = with_previous(owned, "before", F.struct("owner", "registrant_name"), ["airframe_id"], order, stretch)
@@ -119,7 +122,9 @@ def _compared_with_previous(flat: DataFrame) -> DataFrame:
     return (
         flat.select(*RECORD_KEY, content_cells(flat).alias("cells"))
         .distinct()
-        .withColumns({"previous_date": F.lag("download_date").over(timeline), "previous_cells": F.lag(new).over(timeline)})
+        .withColumns(
+            {"previous_date": F.lag("download_date").over(timeline), "previous_cells": F.lag(new).over(timeline)}
+        )
         .withColumn("differing", F.filter(respelled, really_differs))
     )
 

@@ -11,7 +11,7 @@ from aeroledger.functions.fingerprints import content_fingerprint
 from aeroledger.functions.text import quoted
 from aeroledger.operators.joins import join_back
 from aeroledger.operators.partitioning import spread
-from aeroledger.registry.records import content_cells, content_columns
+from aeroledger.registry.records import content_cells, content_columns, flatten_registry
 from aeroledger.workspace import materialize
 
 SNAPSHOT_ORDER = ("download_date", "registration_number")
@@ -23,13 +23,14 @@ def with_fingerprint(flat: DataFrame) -> DataFrame:
     return flat.withColumn("fingerprint", content_fingerprint(content_cells(flat)))
 
 
-def first_spellings(flat: DataFrame) -> DataFrame:
-    """Each exactly equal record once, with its first `download_date`.
+def distinct_records(snapshots: DataFrame) -> DataFrame:
+    """Each exactly equal record of the snapshots once, flattened, with its first `download_date`.
 
-    Nearly all of a snapshot repeats the day before, and this is far cheaper than fingerprinting those rows.
+    Nearly all of a snapshot repeats the day before. Those rows go first, so they are never flattened or fingerprinted.
     """
-    cells = F.expr(f"struct({', '.join(map(quoted, content_columns(flat)))}) AS cells")
-    return flat.groupBy(cells).agg(F.expr("min(download_date) AS download_date")).selectExpr("download_date", "cells.*")
+    record = F.expr(f"struct({', '.join(map(quoted, content_columns(snapshots)))}) AS record")
+    earliest = snapshots.groupBy(record).agg(F.expr("min(download_date) AS download_date"))
+    return flatten_registry(earliest.selectExpr("download_date", "record.*"))
 
 
 def first_of_each_content(flat: DataFrame, *order: str) -> DataFrame:
@@ -39,35 +40,36 @@ def first_of_each_content(flat: DataFrame, *order: str) -> DataFrame:
     return with_fingerprint(flat).groupBy("fingerprint").agg(first).selectExpr("first.*", "fingerprint")
 
 
-def registry_history(flat: DataFrame) -> DataFrame:
-    """Build the history from flat snapshots alone."""
-    return first_of_each_content(first_spellings(flat), *SNAPSHOT_ORDER)
+def registry_history(snapshots: DataFrame) -> DataFrame:
+    """Build the history from snapshots alone."""
+    return first_of_each_content(distinct_records(snapshots), *SNAPSHOT_ORDER)
 
 
-def align_to_history(flat: DataFrame, history: DataFrame) -> DataFrame:
-    """Give a snapshot exactly the history's columns. Further ones are dropped; a missing one is an error."""
-    wanted = content_columns(history)
+def align_to_history(snapshots: DataFrame, history: DataFrame) -> DataFrame:
+    """The `distinct_records` with exactly the history's columns. Further ones go; a missing one is an error."""
+    flat, wanted = distinct_records(snapshots), content_columns(history)
     if missing := [name for name in wanted if name not in flat.columns]:
         raise ValueError(f"the snapshot lacks these columns of the history: {', '.join(missing)}")
     return flat.selectExpr("download_date", *map(quoted, wanted))
 
 
-def align_and_union(history: DataFrame, flat: DataFrame) -> DataFrame:
+def align_and_union(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The rows of the history and of the aligned snapshots, told apart by `is_new`. Only the former have `row_pos`."""
     cells = (f"ifnull({name}, '') AS {name}" for name in map(quoted, content_columns(history)))
     old = history.selectExpr("download_date", *cells, "false AS is_new", "row_pos")
-    new = first_spellings(align_to_history(flat, history)).selectExpr("*", "true AS is_new", "bigint(NULL) AS row_pos")
+    new = align_to_history(snapshots, history).selectExpr("*", "true AS is_new", "bigint(NULL) AS row_pos")
     return old.unionByName(new)
 
 
-def merge_snapshots(history: DataFrame, flat: DataFrame) -> DataFrame:
+def merge_snapshots(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The history followed by the content of the snapshots that it has never held. Its own repeats go too."""
-    return first_of_each_content(align_and_union(history, flat), *RELEASE_ORDER)
+    return first_of_each_content(align_and_union(history, snapshots), *RELEASE_ORDER)
 
 
-def unseen_content(flat: DataFrame, known: DataFrame) -> DataFrame:
-    """The first row of each content of the snapshots whose `fingerprint` is not among the `known` ones."""
-    return registry_history(flat).join(known.select("fingerprint").distinct(), "fingerprint", "left_anti")
+def unseen_content(aligned: DataFrame, known: DataFrame) -> DataFrame:
+    """The first row of each content of aligned snapshots whose `fingerprint` is not among the `known` ones."""
+    contents = first_of_each_content(aligned, *SNAPSHOT_ORDER)
+    return contents.join(known.select("fingerprint").distinct(), "fingerprint", "left_anti")
 
 
 def repeated_content(history: DataFrame) -> DataFrame:

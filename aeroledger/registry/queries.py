@@ -28,8 +28,8 @@ def zip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of distinct record versions, built and published straight from the raw ZIPs."""
     output = new_folder(spark, "volumes")
-    registry_history.ingest_zips(spark, table_path(data_dir, "registry_zips"), output)
-    return registry_history.publish_history(spark, f"{output}/records", output).rows.drop("is_new")
+    loaded = registry_history.ingest_zips(spark, table_path(data_dir, "registry_zips"), output)
+    return registry_history.publish_snapshots(loaded, output).rows.drop("is_new")
 
 
 def flatten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

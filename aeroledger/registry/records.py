@@ -19,7 +19,7 @@ CLASH_SUFFIX = "_2"
 
 
 def latest_snapshot(snapshots: DataFrame, *fields: str) -> DataFrame:
-    """`registration_number` and the `fields` of each record of the latest download, once however often it was loaded."""
+    """`registration_number` and the `fields` of each record of the latest download. Repeated rows count once."""
     latest = snapshots.select(F.max("download_date")).scalar()
     return snapshots.where(F.col("download_date") == latest).selectExpr("registration_number", *fields).distinct()
 

@@ -9,9 +9,10 @@ FROM (
         serial_number, transponder_code, unique_regulatory_id, manufacturing_year, status, expiration_date,
         aircraft_type AS aircraft_type_2, engine_type AS engine_type_2,
         registrant.type AS registrant_type, registrant.name AS registrant_name, registrant.street AS registrant_street,
-        registrant.city AS registrant_city, registrant.state AS registrant_state, registrant.county AS registrant_county,
-        aircraft.manufacturer AS aircraft_manufacturer, aircraft.model AS aircraft_model, aircraft.type AS aircraft_type,
-        aircraft.seats AS aircraft_seats,
+        registrant.city AS registrant_city, registrant.state AS registrant_state,
+        registrant.county AS registrant_county,
+        aircraft.manufacturer AS aircraft_manufacturer, aircraft.model AS aircraft_model,
+        aircraft.type AS aircraft_type, aircraft.seats AS aircraft_seats,
         engine.manufacturer AS engine_manufacturer, engine.model AS engine_model, engine.type AS engine_type,
         certification.classification AS certificate_classification,
         CASE WHEN certification.operations IS NOT NULL THEN concat('[', array_to_string([

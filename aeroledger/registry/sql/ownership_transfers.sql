@@ -8,7 +8,8 @@ WITH owned AS (
     WINDOW timeline AS (PARTITION BY airframe_id ORDER BY download_date, row_pos)
     QUALIFY owner IS DISTINCT FROM lag(owner) OVER timeline
 )
-SELECT row_pos, airframe_id, registration_number, download_date AS transfer_date, old_owner, registrant_name AS new_owner,
+SELECT row_pos, airframe_id, registration_number, download_date AS transfer_date,
+    old_owner, registrant_name AS new_owner,
     (download_date - lag(download_date) OVER (PARTITION BY airframe_id ORDER BY download_date, row_pos))::INTEGER
         AS days_held
 FROM acquired

@@ -4,9 +4,9 @@ WITH records AS (
         - row_number() OVER (PARTITION BY registration_number, content ORDER BY download_date) AS island
     FROM ${registry/snapshot_contents}
 ), periods AS (
-    SELECT registration_number, min(download_date) AS valid_from, max(download_date) AS last_date, count(*) AS snapshots,
+    SELECT registration_number, min(download_date) AS valid_from, max(download_date) AS last_date,
         arg_min(airframe_id, download_date) AS airframe_id, arg_min(registrant_name, download_date) AS registrant_name,
-        arg_min(status, download_date) AS status
+        arg_min(status, download_date) AS status, count(*) AS snapshots
     FROM records
     GROUP BY registration_number, content, island
 )

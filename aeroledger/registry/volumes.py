@@ -66,7 +66,9 @@ def member_records(judged: DataFrame, member: Member) -> DataFrame:
         .groupBy("file_name", "download_date", "key")
         .agg(F.transform(F.split(F.max_by("line", "line_no"), ","), trim).alias("cells"))
         .selectExpr(
-            "file_name", "download_date", *(f"get(cells, {place}) AS {name}" for place, name in enumerate(member.columns))
+            "file_name", "download_date", *(
+                f"get(cells, {place}) AS {name}" for place, name in enumerate(member.columns)
+            )
         )
     )
 

@@ -1,5 +1,6 @@
-"""One JSON document per airline: its catalog, or the changes of a run."""
+"""One document per airline, such as its catalog or the changes of a run."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,11 @@ from aeroledger.functions.times import iso_millis
 from aeroledger.sinks.named_files import write_named_files
 
 
+def write_airline_files(pieces: DataFrame, folder: str, suffix: str, order: Sequence[str]) -> None:
+    """Write the `content` of each airline's rows, in `order`, to one file that is named by its code."""
+    write_named_files(pieces.withColumn("name", F.concat(to_file_stem("airline"), F.lit(suffix))), folder, order)
+
+
 def write_catalogs(headers: DataFrame, entries: DataFrame, folder: str, run_time: datetime) -> None:
     """Write AIRLINE.json for each row of `headers`, holding that airline's `entry` values by their `export_index`.
 
@@ -49,5 +55,4 @@ def _write_documents(headers: DataFrame, items: DataFrame, list_key: str, folder
     pieces = frame.unionByName(
         items.select("airline", F.lit(0).alias("section"), "place", item.alias("content")), allowMissingColumns=True
     )
-    named = pieces.withColumn("name", F.concat(to_file_stem("airline"), F.lit(suffix)))
-    write_named_files(named, folder, order=["section", "place"])
+    write_airline_files(pieces, folder, suffix, order=["section", "place"])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger import schemas
+from aeroledger.functions.evaluation import pinned
 from aeroledger.functions.text import from_file_stem
 from aeroledger.functions.times import DATE_SHAPE, real_date
 from aeroledger.sources.files import scan_files, with_empty_files
@@ -69,7 +70,11 @@ def parse_catalogs(files: DataFrame) -> DataFrame:
 
 
 def _parse(files: DataFrame, schema: str) -> DataFrame:
-    document = F.from_json(F.expr("string(content)"), f"{schema}, _damaged string", {"columnNameOfCorruptRecord": "_damaged"})
-    # As a generator, so that the document is parsed once and as a whole, whichever of its fields are read.
-    parsed = files.withColumn("document", F.explode(F.array(document)))
-    return parsed.selectExpr("*", "IF(document IS NULL OR document._damaged IS NOT NULL, 'cannot read ' || path, NULL) AS error")
+    document = F.from_json(
+        F.expr("string(content)"), f"{schema}, _damaged string", {"columnNameOfCorruptRecord": "_damaged"}
+    )
+    # Pinned, the document is parsed as a whole, so that damage shows whichever of its fields are read.
+    parsed = files.withColumn("document", pinned(document))
+    return parsed.selectExpr(
+        "*", "IF(document IS NULL OR document._damaged IS NOT NULL, 'cannot read ' || path, NULL) AS error"
+    )

@@ -16,7 +16,12 @@ VERDICTS = "issue_number bigint, verdict string, records bigint, problems bigint
 
 
 def stream_form_triage(
-    spark: SparkSession, source: str, submissions: str, definitions: str, output: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    submissions: str,
+    definitions: str,
+    output: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append one verdict per arriving form to OUTPUT/verdicts, and return that table.
 

@@ -14,7 +14,9 @@ from aeroledger.workspace import materialize
 
 SESSION_GAP = "30 minutes"
 
-SESSIONS = "icao string, start_time timestamp, end_time timestamp, points bigint, airborne_points bigint, max_altitude int"
+SESSIONS = """
+    icao string, start_time timestamp, end_time timestamp, points bigint, airborne_points bigint, max_altitude int
+"""
 
 LAST_SEEN = """
     icao string, first_time timestamp, last_time timestamp,
@@ -43,11 +45,13 @@ def stream_airframe_days(
         fresh = materialize(identities.where(~F.col("day").cast("string").isin(done)))
         if not fresh.isEmpty():
             airframe_days = consolidation.as_airframe_days(consolidation.pick_survivor(fresh))
-            write_partitions(airframe_days, table, "day")
+            write_partitions(airframe_days.hint("rebalance", "day"), table, "day")
 
     heard = consolidation.filter_to_day(stream_table(spark, source, schemas.POSITIONS, files_per_batch))
     keys = [F.window("event_time", "1 day"), *consolidation.AIRCRAFT_DAY]
-    drain(consolidation.distinct_observations(heard.withWatermark("event_time", "0 seconds"), keys), output, publish)
+    counted = consolidation.distinct_observations(heard.withWatermark("event_time", "0 seconds"), keys)
+    # Spark ends with an empty batch that lets the watermark close days. At the end of the input all are closed anyway.
+    drain(counted, output, publish, {"spark.sql.streaming.noDataMicroBatches.enabled": str(not input_ended)})
 
     if input_ended and (state := open_state(spark, output)):
         counters = state.withColumn("value", F.col("value").cast("struct<observations bigint, first_time timestamp>"))
@@ -85,7 +89,7 @@ def stream_sessions(spark: SparkSession, source: str, output: str, files_per_bat
 def stream_last_seen(spark: SparkSession, source: str, output: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep in OUTPUT/last_seen when, where and as what each aircraft was last heard, and return that table.
 
-    Every value is stored with its own time and merged by `max`, so rows may arrive in any order and any number of times.
+    Every value is stored with its own time and merged by `max`, so rows may arrive late and more than once.
     """
     table = BatchTable(f"{output}/last_seen", LAST_SEEN)
 
@@ -101,7 +105,9 @@ def stream_last_seen(spark: SparkSession, source: str, output: str, files_per_ba
         known = table.latest(positions.sparkSession, before=batch_id)
         table.write(known.union(heard).groupBy("icao").agg(F.expr("min(first_time) AS first_time"), *latest), batch_id)
 
-    needed = stream_table(spark, source, schemas.POSITIONS, files_per_batch).select("icao", "event_time", "lat", "lon", "r")
+    needed = stream_table(spark, source, schemas.POSITIONS, files_per_batch).select(
+        "icao", "event_time", "lat", "lon", "r"
+    )
     drain(needed, output, upsert)
     return table.latest(spark).select("icao", "first_time", "last_time", "fix.lat", "fix.lon", "registration.r")
 

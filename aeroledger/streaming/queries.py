@@ -1,4 +1,4 @@
-"""The streaming jobs, run over a folder of input tables until they have caught up. Each writes to a new shared folder."""
+"""The streaming jobs, run over a folder of input tables until they have caught up, each into a new shared folder."""
 
 from datetime import datetime
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeroledger import schemas
 from aeroledger.operators.partitioning import spread
 from aeroledger.registry import history as versions
-from aeroledger.registry.records import flatten_registry
+from aeroledger.registry.records import content_columns
 from aeroledger.sources.registry import scan_registry_csv
 from aeroledger.sources.tables import stream_table
 from aeroledger.streaming.batches import BatchTable, drain
@@ -25,14 +25,15 @@ def stream_registry_history(
     and later batches read only that column. Snapshots must arrive in date order. Returns everything appended.
     """
     published = scan_registry_csv(spark, history)
-    arriving = versions.align_to_history(flatten_registry(stream_table(spark, source, schema, files_per_batch)), published)
     at_start = BatchTable(f"{output}/published_fingerprints", "fingerprint string")
-    appended = BatchTable(f"{output}/history", f"{arriving.schema.toDDL()}, fingerprint string")
     at_start.seed(versions.with_fingerprint(spread(published)).select("fingerprint"))
+    text_columns = schemas.text_fields([*content_columns(published), "fingerprint"])
+    appended = BatchTable(f"{output}/history", f"download_date date, {text_columns}")
 
-    def append(flat: DataFrame, batch_id: int) -> None:
-        earlier = appended.all_rows(flat.sparkSession, before=batch_id).select("fingerprint")
-        appended.write(versions.unseen_content(flat, at_start.all_rows(flat.sparkSession).union(earlier)), batch_id)
+    def append(snapshots: DataFrame, batch_id: int) -> None:
+        session = snapshots.sparkSession
+        known = at_start.all_rows(session).union(appended.all_rows(session, before=batch_id).select("fingerprint"))
+        appended.write(versions.unseen_content(versions.align_to_history(snapshots, published), known), batch_id)
 
-    drain(arriving, output, append)
+    drain(stream_table(spark, source, schema, files_per_batch), output, append)
     return appended.all_rows(spark).drop("fingerprint")

@@ -17,7 +17,20 @@ MIDNIGHT = datetime(2026, 3, 1, tzinfo=UTC)
 
 CODES = ["abc001", "ABC001", "abc002", "~bc003", "000001", "000001", "000001"]
 MARKS = ["Q-AB", "qab", " Q AB\t", "Q1", "Q2", "Q3", "Q4", "Q5", "-", "", None]
-OWNERS = ["Acme, Inc.", "ACME INC", "Acme Incs", 'Bö "B" Air', "bö b air", "None", "nan", "..", "a|b", "AAAAA", "AAAAAA", None]
+OWNERS = [
+    "Acme, Inc.",
+    "ACME INC",
+    "Acme Incs",
+    'Bö "B" Air',
+    "bö b air",
+    "None",
+    "nan",
+    "..",
+    "a|b",
+    "AAAAA",
+    "AAAAAA",
+    None,
+]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> DataSet:
@@ -92,7 +105,10 @@ def _trace_bodies() -> list[str | None]:
         *(trace_body(icao=icao, year="bad") for icao in (None, 5)),
         *(trace_body(drop=[key]) for key in ("icao", "timestamp", "trace")),
         *(trace_body(timestamp=timestamp) for timestamp in ("1772323200", None, True, 1772323200)),
-        *(trace_body(trace) for trace in ({}, "[]", [point(), None], [point()[:13]], [point("1")], [point(None)], ["x" * 20])),
+        *(
+            trace_body(trace)
+            for trace in ({}, "[]", [point(), None], [point()[:13]], [point("1")], [point(None)], ["x" * 20])
+        ),
         trace_body(icao="first")[:-1] + ', "icao": "abc007"}',
         trace_body([point(details={"k": 0, "category": "A5"})], icao="abc008").replace('"k": 0', '"category": "A1"'),
         *(trace_body() + tail for tail in (" \n", " x", "]", ",1", trace_body())),
@@ -117,7 +133,9 @@ def _trace_docs() -> list[dict]:
         "2026-03-02/a/trace_full_~twice.json": trace_body([point(86_401)], icao="next"),
         "2026-03-03/a/trace_full_abc001.json": None,
     }
-    return [{"file_path": path, "export_date": date.fromisoformat(path[:10]), "body": body} for path, body in files.items()]
+    return [
+        {"file_path": path, "export_date": date.fromisoformat(path[:10]), "body": body} for path, body in files.items()
+    ]
 
 
 def pack_tar(members: list[tuple[str, bytes]]) -> bytes:
@@ -179,21 +197,50 @@ def _airframe_releases(pick) -> list[dict]:
     ]
 
 
-SEVENS = ["7", "007", " 7.0\t", "+7e0", "70E-1", "7D", "1e999", "NaN", "nan", "None", "", "-0", "0", "\xa00.5", ".50", None]
+SEVENS = [
+    "7",
+    "007",
+    " 7.0\t",
+    "+7e0",
+    "70E-1",
+    "7D",
+    "1e999",
+    "NaN",
+    "nan",
+    "None",
+    "",
+    "-0",
+    "0",
+    "\xa00.5",
+    ".50",
+    None,
+]
 
 
 def _registry_snapshots(pick) -> list[dict]:
     rows = []
     operations = [["a", "b"], ["b", None, "a"], ["it's", "a"], ["a", "it's"], [], None]
     for number in range(36):
-        steady = {"name": pick(OWNERS), "street": pick(["1 Elm", "1 elm.", "2 Oak", "3 Ash", "nan"]), "city": "X", "state": "Q"}
+        steady = {
+            "name": pick(OWNERS),
+            "street": pick(["1 Elm", "1 elm.", "2 Oak", "3 Ash", "nan"]),
+            "city": "X",
+            "state": "Q",
+        }
         for offset in (0, 1, 3, 4, 8):
             record = {
                 "registration_number": {0: "007", 1: "7", 2: "Q1 "}.get(number, f"Q{number - 2}"),
                 "download_date": DAY + timedelta(offset),
                 "serial_number": [None, "None", "sn 1/2", "12E3"][number % 4] if number > 3 else None,
                 "transponder_code_hex": [*CODES, None][number % 8] if number > 3 else None,
-                "manufacturing_year": ["1999", " 2001.0", "1899", "2031", "1950", "nan"][number % 6] if number > 3 else None,
+                "manufacturing_year": [
+                    "1999",
+                    " 2001.0",
+                    "1899",
+                    "2031",
+                    "1950",
+                    "nan",
+                ][number % 6] if number > 3 else None,
                 "status": pick(SEVENS) if number % 3 == 0 else "7",
                 "registrant": steady if number % 5 and number > 3 else None,
                 "aircraft": {"manufacturer": " Tøv, Inc.", "model": "pa_2-8²"} if number % 2 and number > 3 else None,
@@ -222,9 +269,15 @@ def _registry_published(pick) -> list[dict]:
         }
         for _ in range(90)
     ]
-    shifted = [{"registration_number": "Q9", "status": status, "aircraft_type_2": kind} for status, kind in [("a|", "b"), ("a", "|b")]]
+    shifted = [
+        {"registration_number": "Q9", "status": status, "aircraft_type_2": kind}
+        for status, kind in [("a|", "b"), ("a", "|b")]
+    ]
     return [
-        row | {"row_pos": place * 300_000, "download_date": DAY + timedelta(place // 25 - 6 + pick([0, 0, 0, 0, -3, 2]))}
+        row | {
+            "row_pos": place * 300_000,
+            "download_date": DAY + timedelta(place // 25 - 6 + pick([0, 0, 0, 0, -3, 2])),
+        }
         for place, row in enumerate(respelled + handed_on + shifted)
     ]
 
@@ -261,11 +314,20 @@ def _registry_zips() -> list[dict]:
     ]
 
 
-DECLARED = {"model": "string", "weight": "number", "engines": "integer", "marks": "array", "nothing": "null", "idle": "object"}
+DECLARED = {
+    "model": "string",
+    "weight": "number",
+    "engines": "integer",
+    "marks": "array",
+    "nothing": "null",
+    "idle": "object",
+}
 
 TAG_VALUES = [
-    '"x"', '""', '":1:"', '"{\\"a\\": [1"', '"\\u00e9\\n\\\\"', "3", "-3", "2.0", "2.50", "1e2", "1" + "0" * 45, "true", "null",
-    "[]", '[1.0, "]", null]', "[[1]]", "{}", '{"k:": 1, "k:": "2"}', '{"k": {}}', str(list(range(50))), str(list(range(51))),
+    *['"x"', '""', '":1:"', '"{\\"a\\": [1"', '"\\u00e9\\n\\\\"'],
+    *["3", "-3", "2.0", "2.50", "1e2", "1" + "0" * 45, "true", "null"],
+    *["[]", '[1.0, "]", null]', "[[1]]", "{}", '{"k:": 1, "k:": "2"}', '{"k": {}}'],
+    *[str(list(range(50))), str(list(range(51)))],
 ]
 TAG_NAMES = ["model", "weight", "engines", "marks", "nothing", "seats", "Seats", "1a", "a" * 64, "a" * 65, "", "a.b\\n"]
 
@@ -288,7 +350,9 @@ RECORD_VALUES = {
 
 def _records(pick) -> list[str]:
     """JSON text of records: one per value above, one per tag name and value, and mixtures."""
-    records = [f'{{"airframe_id": "M|X|2", "{key}": {value}}}' for key, values in RECORD_VALUES.items() for value in values]
+    records = [
+        f'{{"airframe_id": "M|X|2", "{key}": {value}}}' for key, values in RECORD_VALUES.items() for value in values
+    ]
     tags = [f'{{"{name}": {value}}}' for name in TAG_NAMES[:6] for value in TAG_VALUES]
     tags += [f'{{"{name}": 1}}' for name in TAG_NAMES[6:]] + ["{}", "null", '"{}"', "[1]", '{"seats": "x", "seats": 1}']
     records += [f'{{"transponder_code_hex": "ABC002", "tags": {value}}}' for value in tags]
@@ -299,15 +363,32 @@ def _records(pick) -> list[str]:
     return [*records, "{}", "7", "null", '"{}"', "[{}]"]
 
 
-NOT_JSON = ["{", '{"a": 1} x', '{"a": 1}]', "[1],[2]", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', "{1: 2}", '["a\tb"]']
+NOT_JSON = [
+    "{",
+    '{"a": 1} x',
+    '{"a": 1}]',
+    "[1],[2]",
+    "{'a': 1}",
+    '{"a": NaN}',
+    '{"a": 01}',
+    '{"a": 1,}',
+    "{1: 2}",
+    '["a\tb"]',
+]
 
 
 def _submission_forms(pick) -> list[dict]:
-    good = '{"registration_number": "Q]\\"}", "contributor_name": "Own", "tags": {"seats": 1.0, "é": 0}}'.replace("é", "e")
-    batches = ["[]", f"[{', '.join(12 * [good])}]", f'[{good}, {{"airframe_id": "é", "tags": {{"seats": 1, "weight": 2}}}}]']
+    good = '{"registration_number": "Q]\\"}", "contributor_name": "Own", "tags": {"seats": 1.0, "e": 0}}'
+    batches = [
+        "[]",
+        f"[{', '.join(12 * [good])}]",
+        f'[{good}, {{"airframe_id": "é", "tags": {{"seats": 1, "weight": 2}}}}]',
+    ]
     payloads = [*_records(pick), *NOT_JSON, *batches, f"[{good}, 7, {{}}]", " ", ""]
     names = ["", "### Contributor Name\n\n  Sam \nKim\n\n", "### Contributor Name\n\n_No response_\n\n"]
-    bodies = [f"{pick(names)}### Submission JSON\n\n```json\n{payload}\n```\n\n### Notes\n\n[x]" for payload in payloads]
+    bodies = [
+        f"{pick(names)}### Submission JSON\n\n```json\n{payload}\n```\n\n### Notes\n\n[x]" for payload in payloads
+    ]
     bodies += [
         f"### Submission JSON \r\n\r\n```\r\n{good}\r\n  ```\r\n\r\n### Contributor Name\r\n\r\nSam\r\n",
         f"### Submission JSON\n\n{good}\n\n### Contributor Name\n\nSam",
@@ -344,11 +425,24 @@ def _submission_files(pick) -> list[dict]:
     contents = [f"[{', '.join(records[start : start + 12])}]" for start in range(0, len(records), 12)]
     contents += [*NOT_JSON, "", "[]", "7", records[0], records[0], records[0] + "\n", contents[0]]
     files = {f"community/{pick('aBé')}/u_2026-01-01_{place:08x}.json": text for place, text in enumerate(contents)}
-    files |= {"community/x_2026-01-01_4f53cda1.json": "[]", "community/by hand.json": records[1], "community/x.txt": records[0]}
+    files |= {
+        "community/x_2026-01-01_4f53cda1.json": "[]",
+        "community/by hand.json": records[1],
+        "community/x.txt": records[0],
+    }
     return [{"file_path": path, "content": content} for path, content in files.items()]
 
 
-TYPE_NAMES = ["AIRBUS A365-900", "BOEING 858-200/200 ER", "BOEING BOEING 8 (WINGLETS) PASSENGER/BBJ2\t", "embraer a1234", "Total", " ", "", None]
+TYPE_NAMES = [
+    "AIRBUS A365-900",
+    "BOEING 858-200/200 ER",
+    "BOEING BOEING 8 (WINGLETS) PASSENGER/BBJ2\t",
+    "embraer a1234",
+    "Total",
+    " ",
+    "",
+    None,
+]
 CABINS = ["J034W024Y266", "J010C020", "J8Y1234", "y100", "P00", "", None]
 TAILS = ["Q-A", "QA", "q-a", "Q-B", "Q-B ", "Q-C", "Q_D", "", None]
 
@@ -392,7 +486,9 @@ def _fleet_catalogs(pick) -> list[dict]:
 
     def history_item() -> dict | None:
         item = {
-            "timestamp": pick(["2025-12-31", "2026-01-01", "2026-01-02T10:00Z", "2026-02-30", "2026-03-01", "2026-03-02", None]),
+            "timestamp": pick(
+                ["2025-12-31", "2026-01-01", "2026-01-02T10:00Z", "2026-02-30", "2026-03-01", "2026-03-02", None]
+            ),
             "property": pick(4 * ["connectivity.wifi"] + ["operator.sub_fleet_code", "status", None]),
             "old_value": pick(tiers),
             "new_value": pick(tiers),
@@ -406,7 +502,11 @@ def _fleet_catalogs(pick) -> list[dict]:
             "status": pick(["active", "retired", "Active"]),
             "aircraft_type": {"iata_code": pick(["32A", "32a", "7-7", "77", "", None]), "full_name": pick(TYPE_NAMES)},
             "operator": {"sub_fleet_code": "CA"},
-            "cabin": {"physical_configuration": pick(CABINS), "saleable_configuration": "kept", "total_seats": pick([8, None])},
+            "cabin": {
+                "physical_configuration": pick(CABINS),
+                "saleable_configuration": "kept",
+                "total_seats": pick([8, None]),
+            },
             "connectivity": {"wifi": pick(tiers), "live_tv": True},
             "ife": {"type": pick(["seatback", "radio"])},
             "tracking": {
@@ -420,11 +520,20 @@ def _fleet_catalogs(pick) -> list[dict]:
         known = {name: part for name, part in parts.items() if pick(5 * [True] + [False])}
         return pick(20 * [{"registration": pick([*TAILS[2:], *MARKS])} | known] + [None])
 
-    header = {"schema_version": "1.0.0", "generated_at": "then", "carrier": {"iata_code": "AA", "icao_code": "AAA", "name": "A"}}
+    header = {
+        "schema_version": "1.0.0",
+        "generated_at": "then",
+        "carrier": {"iata_code": "AA", "icao_code": "AAA", "name": "A"},
+    }
     return [
         header | {"airline": "AA", "aircraft_count": 40, "aircraft": [entry() for _ in range(40)]},
         header | {"airline": "BB", "aircraft_count": 1, "aircraft": []},
-        {"airline": "Combined", "schema_version": "1.0", "carrier": {"iata_code": "a1", "icao_code": "AAA\n"}, "aircraft": [entry() for _ in range(16)]},
+        {
+            "airline": "Combined",
+            "schema_version": "1.0",
+            "carrier": {"iata_code": "a1", "icao_code": "AAA\n"},
+            "aircraft": [entry() for _ in range(16)],
+        },
         {"airline": ".C C*", "aircraft_count": 2},
         {"airline": "", "aircraft": [entry()]},
     ]

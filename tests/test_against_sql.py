@@ -16,6 +16,7 @@ STATEMENTS = {
     "adsb/combined_release": adsb.concat_releases,
     "adsb/extended_release": adsb.append_release,
     "adsb/release_coverage": adsb.release_coverage,
+    "adsb/release_disagreements": adsb.release_disagreements,
     "adsb/aircraft_manifest": adsb.aircraft_manifest,
     "adsb/identity_periods": adsb.identity_periods,
     "adsb/best_known_identity": adsb.best_known_identity,

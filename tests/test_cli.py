@@ -29,7 +29,7 @@ def test_a_query_is_written_as_a_table(spark, awkward, tmp_path):
 
 def test_a_check_of_the_definitions_lists_new_tags_and_signals_them(spark, awkward, capsys):
     inputs = ["--submissions", awkward.path("submission_files"), "--definitions", awkward.path("tag_definitions")]
-    assert cli.main(["community-definitions", *inputs]) == cli.UPDATE_NEEDED
+    assert cli.main(["community-check-tags", *inputs]) == cli.UPDATE_NEEDED
     assert "new tag: seats" in capsys.readouterr().out
 
 

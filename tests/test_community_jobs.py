@@ -46,7 +46,9 @@ def test_approved_batches_are_filed_once_under_the_hash_of_their_text(spark, tmp
     good = '### Submission JSON\n\n{"tags": {"span": 31.0}, "registration_number": "Qé", "contributor_uuid": "forged"}'
     tables = write_tables(tmp_path, submission_forms=[form(1, good), form(2, good), form(3, "{}")])
     for _ in range(2):
-        community_intake.approve_forms(spark, tables.path("submission_forms"), tables.path("tag_definitions"), str(tmp_path))
+        community_intake.approve_forms(
+            spark, tables.path("submission_forms"), tables.path("tag_definitions"), str(tmp_path)
+        )
 
     ((name, content),) = files.visible_files(tmp_path / "community").items()
     assert name == f"2026-03-01/jo_doe_2026-03-01_{hashlib.sha256(content).hexdigest()[:8]}.json"
@@ -109,7 +111,9 @@ def test_exports_hold_every_whole_record_with_its_file_name(spark, awkward, tmp_
 
 def test_definitions_are_written_only_while_a_tag_is_new(spark, awkward, tmp_path):
     submissions, written = awkward.path("submission_files"), str(tmp_path / "first/tag_definitions.parquet")
-    first = community_store.update_definitions(spark, submissions, awkward.path("tag_definitions"), str(tmp_path / "first"))
+    first = community_store.update_definitions(
+        spark, submissions, awkward.path("tag_definitions"), str(tmp_path / "first")
+    )
     names = [row.tag_name for row in spark.read.parquet(written).collect()]
     assert first.needed and names == sorted(names) and "idle" not in names
 
@@ -124,5 +128,22 @@ def test_without_a_new_tag_no_definition_changes(spark, tmp_path):
         submission_files=[{"file_path": "a.json", "content": '{"tags": {"model": 5}}'}],
         tag_definitions=[{"tag_name": "model", "json_type": "string"}, {"tag_name": "idle", "json_type": "null"}],
     )
-    update = community_store.update_definitions(spark, tables.path("submission_files"), tables.path("tag_definitions"))
+    update = community_store.check_definitions(spark, tables.path("submission_files"), tables.path("tag_definitions"))
     assert sorted(update.changes.collect()) == [("idle", "null", "null", "kept"), ("model", "string", "string", "kept")]
+
+
+def test_very_long_forms_are_read_to_their_end(spark, tmp_path):
+    story = 'a "quoted" [bracket} and \\ ' * 40_000
+    records = [
+        {"airframe_id": "x", "tags": {"story": story}},
+        *20_000 * [{"airframe_id": "y", "tags": {"n": [1.5]}}],
+        {},
+    ]
+    bodies = [f"### Submission JSON\n\n{fence}\n{json.dumps(records, indent=1)}\n{fence}" for fence in ("```", "")]
+    tables = write_tables(tmp_path, submission_forms=[form(number, body) for number, body in enumerate(bodies)])
+    problems = community_intake.check_approved(
+        spark, tables.path("submission_forms"), tables.path("tag_definitions")
+    ).problems
+    assert sorted(row[:4] for row in problems.collect()) == [
+        (number, 20_001, "(root)", "no_identifier") for number in (0, 1)
+    ]

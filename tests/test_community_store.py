@@ -21,7 +21,9 @@ def stored(data) -> list[tuple[str, int, dict]]:
 @pytest.fixture(scope="session")
 def uses(stored) -> dict[str, list[tuple[str, str]]]:
     """For each tag, the (file, type) of its uses in file order."""
-    every = ((tag, path, TYPE_NAMES[type(value)]) for path, _, record in stored for tag, value in tags_of(record).items())
+    every = (
+        (tag, path, TYPE_NAMES[type(value)]) for path, _, record in stored for tag, value in tags_of(record).items()
+    )
     return {tag: [use[1:] for use in group] for tag, group in grouped(every, lambda use: use[0]).items()}
 
 
@@ -52,7 +54,13 @@ def test_release_holds_every_record_in_order_of_creation(spark, data, stored):
         text = cell(entry[2].get("creation_timestamp"))
         return text is None, text or ""
 
-    before_tags = ["creation_timestamp", "transponder_code_hex", "registration_number", "airframe_id", "contributor_name"]
+    before_tags = [
+        "creation_timestamp",
+        "transponder_code_hex",
+        "registration_number",
+        "airframe_id",
+        "contributor_name",
+    ]
     expected = [
         {"file_path": path, "record_index": index, "release_pos": place}
         | {key: cell(record.get(key)) for key in (*before_tags, "end_date", "start_date")}
@@ -173,7 +181,9 @@ def test_contributors_with_equally_many_records_share_a_place(spark, data, store
 
 
 def test_audit_finds_edited_unreadable_and_copied_files(spark, data):
-    files = {row["file_path"]: row["content"] for row in data.rows("submission_files") if row["file_path"].endswith(".json")}
+    files = {
+        row["file_path"]: row["content"] for row in data.rows("submission_files") if row["file_path"].endswith(".json")
+    }
     expected = []
     for path, content in files.items():
         digest = hashlib.sha256(content.encode()).hexdigest()[:8]

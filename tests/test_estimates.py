@@ -85,7 +85,9 @@ def test_categories_are_learned_without_the_held_out_labels(spark, sample, tmp_p
     assert report_in(tmp_path)[0]["accuracy"] == pytest.approx(accuracy)
 
     hidden = {row["icao"] for row in tested}
-    relabelled = [row | {"aircraft_category": "XX"} if row["icao"] in hidden else row for row in sample.rows("positions")]
+    relabelled = [
+        row | {"aircraft_category": "XX"} if row["icao"] in hidden else row for row in sample.rows("positions")
+    ]
     again = learning.missing_category(spark, write_tables(tmp_path / "relabelled", positions=relabelled[::-1]).dir)
     assert_same_rows(again.drop("label"), without(result, "label"))
 
@@ -115,8 +117,12 @@ def test_years_are_learned_without_the_held_out_ones(spark, sample, tmp_path):
 
     hidden = {row["registration_number"] for row in tested}
     records = sample.rows("registry_snapshots")
-    falsified = [row | {"manufacturing_year": "1900"} if row["registration_number"] in hidden else row for row in records]
-    again = learning.manufacturing_year(spark, write_tables(tmp_path / "falsified", registry_snapshots=falsified[::-1]).dir)
+    falsified = [
+        row | {"manufacturing_year": "1900"} if row["registration_number"] in hidden else row for row in records
+    ]
+    again = learning.manufacturing_year(
+        spark, write_tables(tmp_path / "falsified", registry_snapshots=falsified[::-1]).dir
+    )
     assert_same_rows(again.drop("known_year"), without(result, "known_year"))
 
 
@@ -178,7 +184,10 @@ def test_an_airliner_that_reports_a_light_type_is_the_only_suspect(spark, tmp_pa
         for icao, kind, feet, knots in flights
         for minute in range(8)
     ]
-    scored = {row["icao"]: row for row in rows_of(learning.identity_anomalies(spark, write_tables(tmp_path, positions=positions).dir))}
+    scored = {
+        row["icao"]: row
+        for row in rows_of(learning.identity_anomalies(spark, write_tables(tmp_path, positions=positions).dir))
+    }
     assert len(scored) == len(flights)
     assert [icao for icao, row in scored.items() if row["suspect"]] == ["wrong"]
     assert scored["rare"]["score"] is None
@@ -206,7 +215,10 @@ def test_linkage_recovers_missing_identifiers_and_disputes_wrong_ones(spark, tmp
     contents["vague"] = '{"tags": {"model": "X-1", "operator": "One Trustee"}}'
     files = [{"file_path": f"{name}.json", "content": content} for name, content in contents.items()]
     tables = write_tables(tmp_path, registry_published=history, submission_files=files)
-    links = {row.file_path: (row.finding, row.linked_airframe_id) for row in learning.record_linkage(spark, tables.dir).collect()}
+    links = {
+        row.file_path: (row.finding, row.linked_airframe_id)
+        for row in learning.record_linkage(spark, tables.dir).collect()
+    }
     assert links["3.json"] == ("confirmed", "M|X|3")
     assert links["nameless.json"] == ("recovered", "M|X|27")
     assert links["mistaken.json"] == ("disputed", "M|X|28")

@@ -27,7 +27,9 @@ def catalog(airline: str, *entries: dict) -> dict:
 
 def test_catalogs_survive_the_round_trip_through_json(spark, awkward, tmp_path):
     fleet_refresh.export_catalogs(spark, awkward.path("fleet_catalogs"), str(tmp_path), RUN_TIME)
-    written, stored = (scan_catalogs(spark, path) for path in (str(tmp_path / "catalogs"), awkward.path("fleet_catalogs")))
+    written, stored = (
+        scan_catalogs(spark, path) for path in (str(tmp_path / "catalogs"), awkward.path("fleet_catalogs"))
+    )
     assert_same_rows(catalog_entries(written).drop("entry_index"), catalog_entries(stored).drop("entry_index"))
     assert_same_rows(*(side.select("airline", "schema_version", "carrier") for side in (written, stored)))
     assert json.loads((tmp_path / "catalogs/BB.json").read_text())["aircraft_count"] == 0
@@ -35,19 +37,31 @@ def test_catalogs_survive_the_round_trip_through_json(spark, awkward, tmp_path):
 
 def test_an_update_writes_sorted_stamped_documents_of_the_chosen_airlines_and_days(spark, tmp_path):
     pages = [
-        page("AA", 1, {"registration": "NEW", "type_code": "1"}, {"registration": "OLD", "type_code": "2", "wifi_enabled": "Y"}),
+        page(
+            "AA",
+            1,
+            {"registration": "NEW", "type_code": "1"},
+            {"registration": "OLD", "type_code": "2", "wifi_enabled": "Y"},
+        ),
         page("AA", 2, {"registration": "TOO LATE"}),
         page("BB", 1, {"registration": "FIRST"}),
         page("CC", 1, {"registration": "NOT ASKED FOR"}),
     ]
     old = {"registration": "OLD", "metadata": {"msn": "7", "created_at": "long ago"}}
     stored = files.put_catalogs(tmp_path / "stored", [catalog("AA", old, {"registration": "IDLE"}), catalog("DD")])
-    source = FleetInput(files.put_pages(tmp_path / "pages", pages), stored, ["AA", "BB", "DD"], DayRange(date(2026, 3, 1), date(2026, 3, 2)))
+    source = FleetInput(
+        files.put_pages(tmp_path / "pages", pages),
+        stored,
+        ["AA", "BB", "DD"],
+        DayRange(date(2026, 3, 1), date(2026, 3, 2)),
+    )
     fleet_refresh.update_catalogs(spark, source, str(tmp_path), RUN_TIME)
 
     documents = {name: json.loads(text) for name, text in files.visible_files(tmp_path / "catalogs").items()}
     assert sorted(documents) == ["AA.json", "BB.json"]
-    assert [documents["AA.json"][key] for key in ("schema_version", "generated_at", "aircraft_count")] == ["1.2.3", STAMP, 3]
+    assert [
+        documents["AA.json"][key] for key in ("schema_version", "generated_at", "aircraft_count")
+    ] == ["1.2.3", STAMP, 3]
     assert documents["BB.json"]["airline"]["iata_code"] == "BB"
     idle, new, merged = documents["AA.json"]["aircraft"]
     assert (idle["registration"], idle["metadata"]) == ("IDLE", None)
@@ -59,13 +73,17 @@ def test_an_update_writes_sorted_stamped_documents_of_the_chosen_airlines_and_da
 
 
 def test_a_second_refresh_in_place_changes_nothing(spark, awkward, tmp_path):
-    source = FleetInput(awkward.path("flight_pages"), files.put_catalogs(tmp_path / "catalogs", awkward.rows("fleet_catalogs")))
+    source = FleetInput(
+        awkward.path("flight_pages"), files.put_catalogs(tmp_path / "catalogs", awkward.rows("fleet_catalogs"))
+    )
     first = fleet_refresh.refresh_fleets(spark, source, str(tmp_path), RUN_TIME).collect()
     documents = files.visible_files(tmp_path / "catalogs")
     second = fleet_refresh.refresh_fleets(spark, source, str(tmp_path), RUN_TIME.replace(day=22)).collect()
 
     assert sum(row.refreshed for row in first) == 3
-    assert sum(len(json.loads(text)["aircraft"] or []) for text in documents.values()) == sum(row.total for row in first)
+    assert sum(
+        len(json.loads(text)["aircraft"] or []) for text in documents.values()
+    ) == sum(row.total for row in first)
     assert [row.airline for row in second if row.refreshed] == []
     assert {row.airline: row.total for row in second} == {row.airline: row.total for row in first}
     assert files.visible_files(tmp_path / "catalogs") == documents
@@ -73,16 +91,22 @@ def test_a_second_refresh_in_place_changes_nothing(spark, awkward, tmp_path):
 
 
 def test_an_airline_with_a_damaged_document_is_reported_and_left_alone(spark, tmp_path):
-    pages = files.put_pages(tmp_path / "pages", [page(code, 1, {"registration": "Q1"}) for code in ("AA", "BB", "CC", "DD", "EE")])
+    pages = files.put_pages(
+        tmp_path / "pages", [page(code, 1, {"registration": "Q1"}) for code in ("AA", "BB", "CC", "DD", "EE")]
+    )
     # These documents are damaged on purpose.
     damaged = {"BB.json": b'{"aircraft": [{"regis', "CC.json": b'{"aircraft": [{"cabin": 5}]}', "EE.json": b""}
     for name, content in damaged.items():
         files.put(tmp_path / "catalogs" / name, content)
     files.put(tmp_path / "pages/DD/2026-03-01/page_1.json", "<html>")
 
-    summary = fleet_refresh.refresh_fleets(spark, FleetInput(pages, str(tmp_path / "catalogs")), str(tmp_path), RUN_TIME)
+    summary = fleet_refresh.refresh_fleets(
+        spark, FleetInput(pages, str(tmp_path / "catalogs")), str(tmp_path), RUN_TIME
+    )
     assert [(row.airline, row.refreshed) for row in summary.collect()] == [("AA", True)]
-    assert {row.airline for row in spark.read.parquet(str(tmp_path / "failed_airlines")).collect()} == {"BB", "CC", "DD", "EE"}
+    assert {
+        row.airline for row in spark.read.parquet(str(tmp_path / "failed_airlines")).collect()
+    } == {"BB", "CC", "DD", "EE"}
     documents = files.visible_files(tmp_path / "catalogs")
     assert documents.pop("AA.json") and documents == damaged
 
@@ -94,7 +118,10 @@ def test_only_airlines_with_changes_get_a_change_file(spark, tmp_path):
     ((name, text),) = files.visible_files(tmp_path / "changes").items()
     change = {"registration": "Q1", "timestamp": "2026-03-02", "property": "operator.sub_fleet_code"}
     change |= {"old_value": "X", "new_value": "Y", "source": "airline_api"}
-    assert (name, json.loads(text)) == ("AA-changes.json", {"generated_at": STAMP, "airline": "AA", "changes": [change]})
+    assert (name, json.loads(text)) == (
+        "AA-changes.json",
+        {"generated_at": STAMP, "airline": "AA", "changes": [change]},
+    )
 
 
 def test_a_bootstrap_replaces_the_stored_catalog_with_its_last_days(spark, tmp_path):
@@ -110,3 +137,27 @@ def test_an_aircraft_turns_stale_just_after_the_thirtieth_midnight(spark, tmp_pa
     source = FleetInput(files.put_pages(tmp_path / "pages", [page("AA", 1)]), stored)
     counts = [fleet_refresh.report_stale(spark, source, datetime(2026, 1, 31, 0, minute)).count() for minute in (0, 1)]
     assert counts == [0, 1]
+
+
+def test_each_airline_gets_a_markdown_page_of_its_reports(spark, tmp_path):
+    jet = {"aircraft_type": {"full_name": "AIRBUS A1"}, "cabin": {"physical_configuration": "Y148", "total_seats": 148}}
+    entries = [{"aircraft_type": {"full_name": "a|b"}}, jet | {"connectivity": {"wifi": "high-speed"}}, *7 * [jet]]
+    stored = files.put_catalogs(tmp_path / "catalogs", [catalog("AA", *entries), catalog("BB")])
+    fleet_refresh.publish_markdown(spark, stored, str(tmp_path))
+    pages = files.visible_files(tmp_path / "markdown")
+    assert b"| Total | 0 |" in pages["BB.md"]
+    assert list(filter(None, pages["AA.md"].decode().splitlines())) == [
+        "# Fleet of AA",
+        "9 aircraft, 11% with wifi and 11% with high-speed wifi.",
+        "## Types",
+        "| Type | Aircraft |",
+        "|---|---|",
+        "| A1 | 8 |",
+        "| a\\|b | 1 |",
+        "| Total | 9 |",
+        "## Cabins",
+        "| Type | Cabin | Seats | Aircraft | High-speed wifi |",
+        "|---|---|---|---|---|",
+        "| a\\|b | - | 0 | 1 | 0 (0%) |",
+        "| A1 | Y148 | 148 | 8 | 1 (13%) |",
+    ]

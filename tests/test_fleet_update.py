@@ -61,11 +61,15 @@ class Replay:
         if entry["last_seen"] and entry["last_seen"] >= day:
             return "ignored"
         entry.update(last_seen=day, total_flights=(entry["total_flights"] or 0) + 1)
-        found = [(str(day), SHOWN[name], entry[name], sighting[name]) for name in TRACKED if entry[name] != sighting[name]]
+        found = [
+            (str(day), SHOWN[name], entry[name], sighting[name]) for name in TRACKED if entry[name] != sighting[name]
+        ]
         if found:
             entry.update(reported, live_tv=None)
             self.changes += [(entry["registration"], day, *change[1:], "airline_api") for change in found]
-            entry["new"] += [(*change, "airline_api") for change in found if change not in {i[:4] for i in entry["old"]}]
+            entry["new"] += [
+                (*change, "airline_api") for change in found if change not in {i[:4] for i in entry["old"]}
+            ]
         return "updated" if found else "seen"
 
 
@@ -166,7 +170,15 @@ def test_refresh_reports_on_the_updated_catalogs(spark, data, updated):
 
 
 def test_streamed_catalog_equals_the_batch_update(spark, data, updated):
-    hidden = ("entry_index", "icao24", "manufacturer", "satellite", "history_entries", "live_tv", "saleable_configuration")
+    hidden = (
+        "entry_index",
+        "icao24",
+        "manufacturer",
+        "satellite",
+        "history_entries",
+        "live_tv",
+        "saleable_configuration",
+    )
     latest = {(row["airline"], row["registration"]): row for row in entry_rows(updated, without=hidden)}
     emitted = Counter((code, change[0]) for code, airline in updated.items() for change in airline.changes)
     expected = [row | {"changes_emitted": emitted[key]} for key, row in latest.items() if key[1] is not None]

@@ -74,10 +74,15 @@ def test_submissions_apply_to_the_days_within_their_bounds(spark, data):
 def test_the_manifest_describes_the_three_written_releases(spark, data):
     run_date = date(2026, 3, 15)
     adsb = rows_of(data.sql("adsb/extended_release"))
-    downloads = [row["download_date"] for table in ("registry_published", "registry_snapshots") for row in data.rows(table)]
+    downloads = [
+        row["download_date"] for table in ("registry_published", "registry_snapshots") for row in data.rows(table)
+    ]
     submissions = rows_of(community.daily_release(spark, data.dir))
     releases = {
-        "adsb": (len(adsb), [row[bound] for row in adsb[:1] for bound in ("release_start", "release_end") if row[bound]]),
+        "adsb": (
+            len(adsb),
+            [row[bound] for row in adsb[:1] for bound in ("release_start", "release_end") if row[bound]],
+        ),
         "registry": (len(data.sql("registry/merged_history")), downloads),
         "community": (len(submissions), [run_date, *(row["release_start"] for row in submissions)]),
     }

@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from aeroledger.linkage import queries as linkage
 from tests.support.data import assert_same_rows
@@ -18,12 +18,19 @@ def is_complete(airframe_id: str | None) -> bool:
 
 
 def identifiers(registration: str | None, code: str | None, airframe_id: str | None = None) -> tuple[str, ...]:
-    values = {"reg": registration_key(registration), "icao": (code or "").upper(), "id": is_complete(airframe_id) and airframe_id}
+    values = {
+        "reg": registration_key(registration),
+        "icao": (code or "").upper(),
+        "id": is_complete(airframe_id) and airframe_id,
+    }
     return tuple(f"{kind}:{value}" for kind, value in values.items() if value)
 
 
 def test_clusters_hold_all_identifiers_that_any_source_ties_together(spark, data):
-    records = [*data.rows("registry_published"), *(record for _, _, record in stored_records(data.rows("submission_files")))]
+    records = [
+        *data.rows("registry_published"),
+        *(record for _, _, record in stored_records(data.rows("submission_files"))),
+    ]
     ties = [identifiers(*(text_of(record, key) for key in KEYS)) for record in records]
     heard = Counter(identifiers(row["r"], row["icao"]) for row in data.rows("airframe_releases"))
     ties += [pair for pair, rows in heard.items() if len(pair) == 2 and rows >= 3]
@@ -41,7 +48,9 @@ def test_clusters_hold_all_identifiers_that_any_source_ties_together(spark, data
 
 def test_chains_follow_registrations_that_their_holders_gave_up(spark, data):
     rows = sorted(data.rows("registry_published"), key=lambda row: row["row_pos"])
-    holdings = dict.fromkeys((r["airframe_id"], r["registration_number"]) for r in rows if is_complete(r["airframe_id"]))
+    holdings = dict.fromkeys(
+        (r["airframe_id"], r["registration_number"]) for r in rows if is_complete(r["airframe_id"])
+    )
     holder_of, held_by, origin, expected = {}, {}, {}, []
     for airframe, registration in holdings:
         previous = holder_of.get(registration)
@@ -64,7 +73,10 @@ def test_owners_are_grouped_through_names_and_full_addresses(spark, data):
     last = max((row["download_date"] for row in snapshots), default=None)
     ties = []
     for record in (row for row in snapshots if row["download_date"] == last):
-        name, address = ("name", cleaned(record, "name")), ("at", *(cleaned(record, p) for p in ("street", "city", "state")))
+        name, address = ("name", cleaned(record, "name")), (
+            "at",
+            *(cleaned(record, p) for p in ("street", "city", "state")),
+        )
         ties.append([("record", record["registration_number"]), *filter(all, (name, address))])
     expected = []
     for (kind, registration, *_), group in components(ties).items():
@@ -87,17 +99,40 @@ def test_all_similar_owner_names_are_found(spark, data):
     assert_same_rows(linkage.similar_owners(spark, data.dir), expected)
 
 
-def test_the_home_base_is_the_airfield_of_most_days(spark, data):
-    stays = {
-        (row["icao"], row["event_time"].date(), (math.floor(row["lat"] * 100), math.floor(row["lon"] * 100)))
+def ground_fixes(data) -> tuple[set[tuple], dict[tuple, set]]:
+    """The distinct (icao, time, cell) on the ground, and each cell with all cells of its airfield."""
+    fixes = {
+        (row["icao"], row["event_time"], (math.floor(row["lat"] * 100), math.floor(row["lon"] * 100)))
         for row in data.rows("positions")
-        if row["on_ground"] and None not in (row["lat"], row["lon"]) and abs(row["lat"]) <= 90 and -180 <= row["lon"] < 180
+        if row["on_ground"] and None not in (row["lat"], row["lon"])
+        if abs(row["lat"]) <= 90 and -180 <= row["lon"] < 180
     }
-    cells = {cell for _, _, cell in stays}
-    steps = list(product((-1, 0, 1), repeat=2))
-    airfield_of = components(
+    cells, steps = {cell for _, _, cell in fixes}, list(product((-1, 0, 1), repeat=2))
+    return fixes, components(
         cells & {(lat + up, (lon + right + 18_000) % 36_000 - 18_000) for up, right in steps} for lat, lon in cells
     )
+
+
+def test_routes_join_consecutive_stands_on_different_airfields(spark, data):
+    fixes, airfield_of = ground_fixes(data)
+    flights = [
+        ((*min(airfield_of[origin]), *min(airfield_of[destination])), icao, seconds)
+        for (icao, left, origin), (next_icao, arrived, destination) in pairwise(sorted(fixes))
+        if icao == next_icao and destination not in airfield_of[origin]
+        if 0 < (seconds := (arrived - left).total_seconds()) <= 20 * 3600
+    ]
+    ends = ("origin_lat_cell", "origin_lon_cell", "destination_lat_cell", "destination_lon_cell")
+    expected = [
+        dict(zip(ends, route), flights=len(flown), aircraft=len({icao for _, icao, _ in flown}))
+        | {"shortest_seconds": min(seconds for _, _, seconds in flown)}
+        for route, flown in grouped(flights, lambda flight: flight[0]).items()
+    ]
+    assert_same_rows(linkage.airfield_routes(spark, data.dir), expected)
+
+
+def test_the_home_base_is_the_airfield_of_most_days(spark, data):
+    fixes, airfield_of = ground_fixes(data)
+    stays = {(icao, time.date(), cell) for icao, time, cell in fixes}
     expected = []
     for icao, own in grouped(stays, lambda stay: stay[0]).items():
         days = Counter(airfield for airfield, _ in {(min(airfield_of[cell]), day) for _, day, cell in own})

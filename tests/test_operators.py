@@ -32,7 +32,9 @@ def timeline(spark):
     """Rows with unique places, of which one key holds half, with gaps of many stretches and many null values."""
     chance = random.Random(3)
     places = chance.sample(range(3000), 400)
-    rows = [(chance.choice([0, chance.randrange(30)]), place, chance.choice([None, None, place % 17])) for place in places]
+    rows = [
+        (chance.choice([0, chance.randrange(30)]), place, chance.choice([None, None, place % 17])) for place in places
+    ]
     return spark.createDataFrame(rows, "key int, place int, value int")
 
 
@@ -88,7 +90,9 @@ def test_numbering_equals_plain_windows(timeline):
 
 
 def test_as_of_join_takes_the_latest_version_that_is_not_later(spark):
-    versions = spark.createDataFrame([("a", 2, "x"), ("a", 2, "y"), ("a", 5, "b"), ("c", 1, "z")], "key string, day int, value string")
+    versions = spark.createDataFrame(
+        [("a", 2, "x"), ("a", 2, "y"), ("a", 5, "b"), ("c", 1, "z")], "key string, day int, value string"
+    )
     rows = spark.createDataFrame([("a", day) for day in (1, 2, 4, 4, 9)] + [("b", 9), (None, 9)], "key string, day int")
     found = as_of_join(rows, versions, "key", "day", "value").orderBy("key", "day")
     assert [row.value for row in found.collect()] == [None, None, "y", "y", "y", "b", None]
@@ -120,4 +124,6 @@ def test_no_similar_pair_is_lost_when_buckets_are_split_and_tiled(spark, thresho
     sets = {f"k{number:03}": set(chance.sample(range(13), chance.choice([1, 2, 5, 9, 10]))) for number in range(160)}
     table = spark.createDataFrame([(key, sorted(items)) for key, items in sets.items()], "key string, items array<int>")
     scores = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
-    assert sorted(similar_pairs(table, threshold, bucket_size).collect()) == [pair for pair in scores if pair[2] >= threshold]
+    assert sorted(similar_pairs(table, threshold, bucket_size).collect()) == [
+        pair for pair in scores if pair[2] >= threshold
+    ]

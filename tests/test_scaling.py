@@ -6,7 +6,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aeroledger import workspace
 from aeroledger.adsb import consolidation, traces
@@ -29,6 +28,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 LAZY_QUERIES = [
@@ -70,7 +70,9 @@ def test_no_python_no_cross_join_and_no_single_task(spark, sample, plan_of, quer
 
 
 def test_consolidation_scans_ten_columns_of_the_wanted_days_once(spark, sample, plan_of):
-    positions = on_days(adsb.store_positions(spark, sample.dir), "export_date", DayRange(date(2026, 3, 2), date(2026, 3, 4)))
+    positions = on_days(
+        adsb.store_positions(spark, sample.dir), "export_date", DayRange(date(2026, 3, 2), date(2026, 3, 4))
+    )
     plan = plan_of(consolidation.consolidate_airframes(positions), run=True)
     (read_schema,) = re.findall(r"ReadSchema: (\S+)", plan)
     assert read_schema.count(":") == 9
@@ -118,7 +120,13 @@ def test_the_manifest_does_not_open_trace_files(spark, awkward, tmp_path, plan_o
 
 def test_a_catalog_search_reads_only_its_nested_fields(spark, sample, plan_of):
     (read_schema,) = re.findall(r"ReadSchema: (\S+)", plan_of(fleet.search(spark, sample.dir)))
-    assert re.findall(r"(\w+):(?:string|int)", read_schema) == ["airline", "registration", "full_name", "total_seats", "wifi"]
+    assert re.findall(r"(\w+):(?:string|int)", read_schema) == [
+        "airline",
+        "registration",
+        "full_name",
+        "total_seats",
+        "wifi",
+    ]
 
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:

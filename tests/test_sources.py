@@ -75,12 +75,18 @@ def test_a_csv_with_another_header_is_refused(spark, tmp_path):
 def test_the_registry_history_keeps_leading_zeros_and_row_order(spark, awkward, tmp_path):
     rows = awkward.rows("registry_published")
     read = registry.scan_registry_csv(spark, files.put_history(tmp_path / "history.csv", rows))
-    expected = [{name: cell or None for name, cell in row.items()} | {"row_pos": n} for n, row in enumerate(rows, start=1)]
+    expected = [
+        {name: cell or None for name, cell in row.items()} | {"row_pos": n} for n, row in enumerate(rows, start=1)
+    ]
     assert_same_rows(read.select(*rows[0]), expected)
 
 
 def test_a_release_pattern_stands_for_the_release_that_ends_latest(spark, tmp_path):
-    for name in ("adsb_2026-01-01_2026-02-01.csv.gz", "adsb_2026-01-01_2026-03-01.csv.gz", "adsb_2026-03-01_2026-03-01.csv"):
+    for name in (
+        "adsb_2026-01-01_2026-02-01.csv.gz",
+        "adsb_2026-01-01_2026-03-01.csv.gz",
+        "adsb_2026-03-01_2026-03-01.csv",
+    ):
         files.put(tmp_path / name, "")
     assert csv_releases.resolve_release(spark, f"{tmp_path}/adsb_latest").endswith("/adsb_2026-01-01_2026-03-01.csv.gz")
     assert csv_releases.resolve_release(spark, str(tmp_path)) == str(tmp_path)
@@ -96,7 +102,9 @@ def test_submission_files_are_read_from_a_folder_tree_unless_they_have_no_bytes(
 
 def test_forms_are_read_from_json_lines(spark, awkward, tmp_path):
     forms = awkward.rows("submission_forms")
-    files.put(tmp_path / "forms.jsonl", "\n".join(json.dumps(form, default=lambda time: time.isoformat()) for form in forms))
+    files.put(
+        tmp_path / "forms.jsonl", "\n".join(json.dumps(form, default=lambda time: time.isoformat()) for form in forms)
+    )
     assert_same_rows(submissions.scan_forms(spark, str(tmp_path)), forms)
 
 

@@ -67,12 +67,16 @@ def interrupted(monkeypatch) -> Callable:
 def test_days_are_published_once_and_the_last_when_the_input_ends(spark, awkward, tmp_path, interrupted):
     feed, output = Feed(tmp_path, "positions"), str(tmp_path / "out")
     deliveries = by_date(awkward.rows("positions"), "export_date", pieces=2)
-    finished = interrupted(feed, deliveries, lambda: positions.stream_airframe_days(spark, feed.path, output, files_per_batch=3))
+    finished = interrupted(
+        feed, deliveries, lambda: positions.stream_airframe_days(spark, feed.path, output, files_per_batch=3)
+    )
     assert max(row.day for row in finished.collect()) == DAY + timedelta(4)
     expected = awkward.sql("adsb/airframe_days")
     assert_same_rows(positions.stream_airframe_days(spark, feed.path, output, input_ended=True), expected)
 
-    stragglers = [{"icao": "late", "export_date": DAY + timedelta(n), "event_time": MIDNIGHT + timedelta(n)} for n in (0, 9, 10)]
+    stragglers = [
+        {"icao": "late", "export_date": DAY + timedelta(n), "event_time": MIDNIGHT + timedelta(n)} for n in (0, 9, 10)
+    ]
     feed.deliver([stragglers])
     assert_same_rows(positions.stream_airframe_days(spark, feed.path, output), expected)
 
@@ -80,14 +84,18 @@ def test_days_are_published_once_and_the_last_when_the_input_ends(spark, awkward
 def test_sessions_do_not_depend_on_batches(spark, awkward, tmp_path, interrupted):
     feed, output = Feed(tmp_path, "positions"), str(tmp_path / "out")
     deliveries = by_date(awkward.rows("positions"), "export_date", pieces=2)
-    result = interrupted(feed, deliveries, lambda: positions.stream_sessions(spark, feed.path, output, files_per_batch=2))
+    result = interrupted(
+        feed, deliveries, lambda: positions.stream_sessions(spark, feed.path, output, files_per_batch=2)
+    )
     assert_same_rows(result, awkward.sql("streaming/activity_sessions"))
 
 
 def test_older_rows_never_overwrite_newer_ones(spark, awkward, tmp_path, interrupted):
     feed, output = Feed(tmp_path, "positions"), str(tmp_path / "out")
     newest_first = by_date(awkward.rows("positions"), "export_date")[::-1]
-    result = interrupted(feed, newest_first, lambda: positions.stream_last_seen(spark, feed.path, output, files_per_batch=1))
+    result = interrupted(
+        feed, newest_first, lambda: positions.stream_last_seen(spark, feed.path, output, files_per_batch=1)
+    )
     assert_same_rows(result, awkward.sql("streaming/last_seen"))
 
 
@@ -95,7 +103,9 @@ def test_known_registry_content_never_expires(spark, awkward, tmp_path, interrup
     feed, output = Feed(tmp_path, "registry_snapshots"), str(tmp_path / "out")
     deliveries = by_date(awkward.rows("registry_snapshots"), "download_date")
     inputs = feed.path, awkward.path("registry_published"), output
-    result = interrupted(feed, [*deliveries, deliveries[0]], lambda: registry.stream_registry_history(spark, *inputs, 2))
+    result = interrupted(
+        feed, [*deliveries, deliveries[0]], lambda: registry.stream_registry_history(spark, *inputs, 2)
+    )
     assert_same_rows(result, awkward.sql("streaming/appended_registry_content"))
 
 
@@ -107,9 +117,13 @@ def test_catalog_and_change_feed_equal_those_of_one_update(spark, awkward, tmp_p
         [*deliveries, deliveries[2][:1], deliveries[-1]],
         lambda: fleet.stream_catalog(spark, feed.path, catalogs, output, DEFAULT_RUN_TIME, files_per_batch=5),
     )
-    at_once = fleet.stream_catalog(spark, awkward.path("flight_pages"), catalogs, str(tmp_path / "once"), DEFAULT_RUN_TIME)
+    at_once = fleet.stream_catalog(
+        spark, awkward.path("flight_pages"), catalogs, str(tmp_path / "once"), DEFAULT_RUN_TIME
+    )
     assert_same_rows(result, at_once)
-    assert_same_rows(spark.read.parquet(f"{output}/changes").drop("batch"), fleet_queries.change_export(spark, awkward.dir))
+    assert_same_rows(
+        spark.read.parquet(f"{output}/changes").drop("batch"), fleet_queries.change_export(spark, awkward.dir)
+    )
 
 
 def test_every_form_is_judged_once(spark, awkward, tmp_path, interrupted):

@@ -71,7 +71,9 @@ def position_of(file: dict, point: list) -> dict:
         **{"flags": point[6], "vertical_rate": point[7]},
         **dict(zip(["source", "geometric_altitude", "geometric_vertical_rate", "indicated_airspeed"], point[9:13])),
         "roll_angle": single(point[13]),
-        **{f"aircraft_{k}": double(details[k]) if kind == "double" else details[k] for k, kind in POINT_DETAILS.items()},
+        **{
+            f"aircraft_{k}": double(details[k]) if kind == "double" else details[k] for k, kind in POINT_DETAILS.items()
+        },
         "data_source": "feed.example",
     }
 
