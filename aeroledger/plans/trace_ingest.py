@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aeroledger import schemas
 from aeroledger.adsb import consolidation, traces
-from aeroledger.days import days_present, on_days, requested_days
+from aeroledger.days import days_present, requested_days
 from aeroledger.operators.partitioning import spread
 from aeroledger.session import run_together
 from aeroledger.sinks.csv_releases import write_airframe_release
@@ -48,11 +48,9 @@ def release_days(
 
     Returns the rows of the written releases. A day without trace files is left as it is.
     """
-    documents = on_days(scan_traces(spark, source, day), "export_date", requested_days(day, start, end))
-    days, judged = run_together(
-        spark, lambda: days_present(documents, "export_date"), lambda: traces.screen_traces(documents)
-    )
-    positions = _store_positions(judged, output, days, feed)
+    with cached(traces.screen_traces(scan_traces(spark, source, requested_days(day, start, end)))) as judged:
+        days = days_present(judged, "export_date")
+        positions = _store_positions(judged, output, days, feed)
     airframe_days = materialize(consolidation.order_airframes(consolidation.consolidate_airframes(positions)))
     write_airframe_release(airframe_days, f"{output}/release", days)
     return scan_airframe_release(spark, f"{output}/release").where(F.col("day").isin(days))
@@ -71,10 +69,10 @@ def ingest_archives(
 
     Returns one row per archive and aircraft, with the aircraft's number of `points` on the archive's day.
     """
-    archives = on_days(scan_trace_archives(spark, source, day), "export_date", requested_days(day, start, end))
-    days = days_present(archives, "export_date")
-    judged = traces.judge_documents(unpack_archives(spread(archives)))
-    positions = _store_positions(judged, output, days, feed, origin=["archive_name"])
+    archives = scan_trace_archives(spark, source, requested_days(day, start, end))
+    with cached(traces.judge_documents(unpack_archives(spread(archives)))) as judged:
+        days = days_present(judged.select("export_date").union(archives.select("export_date")), "export_date")
+        positions = _store_positions(judged, output, days, feed, origin=["archive_name"])
 
     keys = [*consolidation.AIRCRAFT_DAY, "archive_name"]
     identities = consolidation.distinct_observations(consolidation.filter_to_day(positions), keys)
@@ -91,14 +89,13 @@ def write_positions(positions: DataFrame, table: str, days: Sequence[date] = ())
 def _store_positions(
     judged: DataFrame, output: str, days: Sequence[date], feed: str, origin: Sequence[str] = ()
 ) -> DataFrame:
-    """Write positions and quarantine from one parse, and return the stored positions, which prune to few columns."""
+    """Write the positions and the quarantine, and return the stored positions, of which few columns will be read."""
     spark = judged.sparkSession
-    with cached(judged):
-        rejected = traces.rejected_files(judged, *origin).hint("rebalance", "export_date")
-        run_together(
-            spark,
-            lambda: write_positions(traces.explode_traces(judged, feed, origin), f"{output}/positions", days),
-            lambda: write_partitions(rejected, f"{output}/quarantine", "export_date", days),
-        )
+    rejected = traces.rejected_files(judged, *origin).hint("rebalance", "export_date")
+    run_together(
+        spark,
+        lambda: write_positions(traces.explode_traces(judged, feed, origin), f"{output}/positions", days),
+        lambda: write_partitions(rejected, f"{output}/quarantine", "export_date", days),
+    )
     schema = ", ".join([schemas.POSITIONS, *(f"{name} string" for name in origin)])
     return spark.read.schema(schema).parquet(f"{output}/positions").where(F.col("export_date").isin(days))

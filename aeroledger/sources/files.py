@@ -1,5 +1,6 @@
 """Raw files found in a folder tree."""
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import unquote
 
@@ -7,14 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroledger.functions.times import last_date_in
+from aeroledger.days import DayRange
+from aeroledger.functions.times import DATE_SHAPE, last_date_in
 from aeroledger.storage import Location, task_file_system
 
 # Unpacked text is handed back to the JVM in pieces of about this many characters.
 BATCH_CHARACTERS = 16 << 20
 
 
-def scan_files(spark: SparkSession, folder: str, pattern: str, any_depth: bool = True) -> DataFrame:
+def scan_files(spark: SparkSession, folder: str | list[str], pattern: str, any_depth: bool = True) -> DataFrame:
     """`path`, `modificationTime` and `content` of the files whose name matches. A file is opened only for its content.
 
     Spark passes over files of zero bytes, and those whose name starts with '_' or '.'.
@@ -34,15 +36,25 @@ def with_empty_files(files: DataFrame) -> DataFrame:
     return files.unionByName(empty, allowMissingColumns=True)
 
 
-def path_below(folder: Location, path: str = "path") -> Column:
-    """A full path, relative to `folder`. If `folder` is the file itself, its name."""
+def folders_for(root: Location, days: DayRange | None) -> list[str]:
+    """Where to look for the files of `days`: everything in `root` but the folders that are named by another day."""
+    if days is None or root.is_file() or not root.exists():
+        return [root.uri]
+    wanted = set(map(str, days.days()))
+    return [f"{root.uri}/{name}" for name in root.children() if name in wanted or not re.fullmatch(DATE_SHAPE, name)]
+
+
+def path_below(folder: Location) -> Column:
+    """The column `path`, relative to `folder`. If `folder` is the file itself, its name."""
     prefix = folder.parent.uri if folder.is_file() else folder.uri
-    return F.substr(path, F.lit(len(prefix.rstrip("/")) + 2))
+    return F.substr("path", F.lit(len(prefix.rstrip("/")) + 2))
 
 
-def date_of_path(path: str = "path") -> Column:
-    """The last day that the path of a file mentions. Reading a file without one fails, as it fits no day."""
-    return F.ifnull(last_date_in(path), F.raise_error(F.concat(F.lit("no date in the path "), path)))
+def date_of_path(days: DayRange | None = None) -> Column:
+    """The last day that the column `path` mentions, or else the only one of `days`, or else an error."""
+    if days is not None and days.start == days.last:
+        return F.ifnull(last_date_in("path"), F.lit(days.start))
+    return F.ifnull(last_date_in("path"), F.raise_error(F.concat(F.lit("no date in the path "), "path")))
 
 
 def open_packed(content: bytes | None, uri: str | None) -> pa.NativeFile:

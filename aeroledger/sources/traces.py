@@ -8,17 +8,24 @@ import re
 import tarfile
 import zlib
 from collections.abc import Iterable, Iterator
-from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType
 
 from aeroledger import schemas
-from aeroledger.functions.times import last_date_in
-from aeroledger.sources.files import date_of_path, in_batches, open_packed, path_below, scan_files, with_empty_files
+from aeroledger.days import DayRange, on_days
+from aeroledger.sources.files import (
+    date_of_path,
+    folders_for,
+    in_batches,
+    open_packed,
+    path_below,
+    scan_files,
+    with_empty_files,
+)
 from aeroledger.sources.tables import is_table, stream_table
 from aeroledger.storage import Location
 
@@ -37,15 +44,17 @@ _MEMBERS = pa.schema(
 )
 
 
-def scan_traces(spark: SparkSession, path: str, export_date: date | None = None) -> DataFrame:
-    """`file_path`, `export_date` and `body` of the trace files at any depth below `path`.
+def scan_traces(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
+    """`file_path`, `export_date` and `body` of the trace files of `days` at any depth below `path`.
 
-    A file belongs to the export whose date its path mentions, or else to `export_date`. Its body is null if it does
-    not unpack. Files are opened only if `body` is used.
+    A file belongs to the export whose date its path mentions or, if a single day is asked for, to that day. Its body
+    is null if it does not unpack. Files are opened only if `body` is used.
     """
     if is_table(path):
-        return spark.read.schema(schemas.TRACE_DOCS).parquet(path)
-    return _unpack_files(scan_files(spark, path, TRACE_FILE_GLOB), Location(spark, path), export_date)
+        return on_days(spark.read.schema(schemas.TRACE_DOCS).parquet(path), "export_date", days)
+    root = Location(spark, path)
+    files = scan_files(spark, folders_for(root, days), TRACE_FILE_GLOB)
+    return on_days(_unpack_files(files, root, days), "export_date", days)
 
 
 def stream_traces(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -59,16 +68,18 @@ def stream_traces(spark: SparkSession, path: str, files_per_batch: int | None =
     return _unpack_files(files, Location(spark, path), None)
 
 
-def scan_trace_archives(spark: SparkSession, path: str, export_date: date | None = None) -> DataFrame:
-    """`archive_name` and `export_date` of every .tar.gz archive, with its `content` or the `uri` to stream it from."""
+def scan_trace_archives(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
+    """`archive_name` and `export_date` of the .tar.gz archives of `days`, with their `content` or their `uri`."""
     if is_table(path):
-        return spark.read.schema(schemas.TRACE_ARCHIVES).parquet(path).selectExpr("*", "string(NULL) AS uri")
-    return with_empty_files(scan_files(spark, path, "*.tar.gz")).select(
-        path_below(Location(spark, path)).alias("archive_name"),
-        _export_date(export_date),
-        F.expr("binary(NULL) AS content"),
-        F.col("path").alias("uri"),
-    )
+        archives = spark.read.schema(schemas.TRACE_ARCHIVES).parquet(path).selectExpr("*", "string(NULL) AS uri")
+    else:
+        archives = with_empty_files(scan_files(spark, path, "*.tar.gz")).select(
+            path_below(Location(spark, path)).alias("archive_name"),
+            date_of_path(days).alias("export_date"),
+            F.expr("binary(NULL) AS content"),
+            F.col("path").alias("uri"),
+        )
+    return on_days(archives, "export_date", days)
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
@@ -87,17 +98,13 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     return archives.mapInArrow(lambda batches: in_batches(unpack(batches), _MEMBERS), from_arrow_schema(_MEMBERS))
 
 
-def _export_date(fallback: date | None) -> Column:
-    found = F.ifnull(last_date_in("path"), F.lit(fallback)) if fallback else date_of_path()
-    return found.alias("export_date")
-
-
-def _unpack_files(files: DataFrame, root: Location, export_date: date | None) -> DataFrame:
+def _unpack_files(files: DataFrame, root: Location, days: DayRange | None) -> DataFrame:
     @F.arrow_udf(StringType())
     def gunzip(contents: pa.Array) -> pa.Array:
         return pa.array([_gunzip(content) for content in contents.to_pylist()], pa.string())
 
-    return files.select(path_below(root).alias("file_path"), _export_date(export_date), gunzip("content").alias("body"))
+    export_date = date_of_path(days).alias("export_date")
+    return files.select(path_below(root).alias("file_path"), export_date, gunzip("content").alias("body"))
 
 
 def _gunzip(content: bytes) -> str | None:

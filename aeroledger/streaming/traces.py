@@ -26,11 +26,12 @@ def stream_trace_ingest(
 
     def ingest(documents: DataFrame, batch_id: int) -> None:
         with cached(traces.judge_documents(spread(documents))) as judged:
+            # The first write parses the files and fills the cache for the other two.
             good = judged.where("verdict = 'ok'").select("file_path", "export_date")
+            accepted.write(good.hint("rebalance"), batch_id)
             run_together(
                 documents.sparkSession,
                 lambda: positions.write(traces.explode_traces(judged, feed), batch_id),
-                lambda: accepted.write(good.hint("rebalance"), batch_id),
                 lambda: quarantine.write(traces.rejected_files(judged).hint("rebalance"), batch_id),
             )
 

@@ -135,6 +135,13 @@ def test_nothing_is_predicted_without_training_rows(spark, tmp_path):
     assert [row.cluster for row in learning.usage_clusters(spark, lone.dir).collect()] == [0]
 
 
+def test_a_single_training_aircraft_lends_its_label_to_all(spark, tmp_path):
+    position = {"event_time": MIDNIGHT, "on_ground": False, "alt_baro": 1, "ground_speed": 1.0}
+    positions = 5 * [position | {"icao": "abc001", "aircraft_category": "A1"}, position | {"icao": "abc002"}]
+    predicted = learning.missing_category(spark, write_tables(tmp_path, positions=positions).dir)
+    assert [row.predicted for row in predicted.collect()] == ["A1", "A1"]
+
+
 def test_usage_features_are_exact(spark, data):
     expected = [
         {

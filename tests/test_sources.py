@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from aeroledger import schemas
+from aeroledger.days import requested_days
 from aeroledger.sources import csv_releases, fleet, registry, submissions, traces
 from aeroledger.sources.tables import scan_parquet_parts
 from tests.support import files
@@ -23,11 +24,17 @@ def test_trace_files_are_found_at_any_depth_and_unpacked(spark, awkward, tmp_pat
 
 def test_a_trace_folder_without_dates_needs_to_be_told_its_day(spark, tmp_path):
     folder = files.put_traces(tmp_path, [{"file_path": "ab/trace_full_1.json", "body": "{}"}])
-    assert traces.scan_traces(spark, folder, date(2026, 3, 1)).first().export_date == date(2026, 3, 1)
+    assert traces.scan_traces(spark, folder, requested_days(date(2026, 3, 1))).first().export_date == date(2026, 3, 1)
     with pytest.raises(PySparkException, match="no date in the path"):
         traces.scan_traces(spark, folder).collect()
 
 
+def test_the_folders_of_other_days_are_not_even_listed(spark, awkward, tmp_path):
+    folder = files.put_traces(tmp_path, awkward.rows("trace_docs"))
+    assert len(traces.scan_traces(spark, folder, requested_days(date(2026, 3, 2))).inputFiles()) == 1
+    assert traces.scan_traces(spark, folder, requested_days(date(2026, 3, 9))).collect() == []
+
+
 def test_archives_are_streamed_from_their_files(spark, awkward, tmp_path):
     folder = files.put_contents(tmp_path / "a folder", awkward.rows("trace_archives"), "archive_name")
     from_files, from_table = (
