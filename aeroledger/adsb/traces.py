@@ -65,7 +65,7 @@ def aircraft_manifest(documents: DataFrame) -> DataFrame:
 
 
 def screen_traces(documents: DataFrame) -> DataFrame:
-    """Judge every trace file. Of several with the same code in one export, all but the greatest path are superseded.
+    """Assess every trace file. Of several with the same code in one export, all but the greatest path are superseded.
 
     The superseded paths are found from the names alone, so the bodies stay where they were read.
     """
@@ -76,10 +76,10 @@ def screen_traces(documents: DataFrame) -> DataFrame:
         .where("file_path < chosen_path")
         .selectExpr("file_path", "'superseded' AS verdict")
     )
-    return judge_documents(spread(files).join(broadcast_if_small(superseded), "file_path", "left"))
+    return assess_documents(spread(files).join(broadcast_if_small(superseded), "file_path", "left"))
 
 
-def judge_documents(documents: DataFrame) -> DataFrame:
+def assess_documents(documents: DataFrame) -> DataFrame:
     """Replace `body` with the parsed `document`, and add a `verdict` and, if that is 'ok', the number of `points`.
 
     A verdict that the rows already carry stands. Otherwise it is the first that applies of: 'unreadable' (not a JSON
@@ -105,23 +105,23 @@ def judge_documents(documents: DataFrame) -> DataFrame:
         END
     """
     # Inside a lambda the list of points is made once and never copied; as a generator it is not made again by filters.
-    judged = f"inline(transform(array({_TRACE}), trace -> struct({verdict} AS verdict, size(trace) AS points)))"
+    assessed = f"inline(transform(array({_TRACE}), trace -> struct({verdict} AS verdict, size(trace) AS points)))"
     pending = documents.selectExpr(
         "* EXCEPT (verdict, body)", "verdict AS given", "IF(verdict IS NULL, body, NULL) AS body"
     )
     return (
         with_parsed_json(pending, "document", "body")
-        .selectExpr("* EXCEPT (given, body)", judged)
+        .selectExpr("* EXCEPT (given, body)", assessed)
         .withColumn("points", F.expr("IF(verdict = 'ok', bigint(points), NULL)"))
     )
 
 
-def rejected_files(judged: DataFrame, *origin: str) -> DataFrame:
+def rejected_files(assessed: DataFrame, *origin: str) -> DataFrame:
     """The rows for a quarantine table: each file that cannot be used, with the `reason`."""
-    return judged.where("verdict != 'ok'").selectExpr(*origin, "file_path", "verdict AS reason", "export_date")
+    return assessed.where("verdict != 'ok'").selectExpr(*origin, "file_path", "verdict AS reason", "export_date")
 
 
-def explode_traces(judged: DataFrame, feed: str = DEFAULT_FEED, origin: Sequence[str] = ()) -> DataFrame:
+def explode_traces(assessed: DataFrame, feed: str = DEFAULT_FEED, origin: Sequence[str] = ()) -> DataFrame:
     """One position per point of every accepted document, with the document's identity and any `origin` columns.
 
     Defaults stand in for absent keys only; an explicit null stays null. Slots beyond the last known are ignored.
@@ -130,7 +130,7 @@ def explode_traces(judged: DataFrame, feed: str = DEFAULT_FEED, origin: Sequence
         f"{_or_default(_get('document', f'$.{key}'), kind, absent)} AS {name}"
         for name, (key, kind, absent) in HEADER_FIELDS.items()
     )
-    points = judged.where("verdict = 'ok'").selectExpr(
+    points = assessed.where("verdict = 'ok'").selectExpr(
         *origin,
         "export_date",
         f"{_get('document', '$.icao', 'string')} AS icao",

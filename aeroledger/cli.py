@@ -88,9 +88,10 @@ COMMANDS = {
 }
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_PATH = {"type": lambda text: text.rstrip("/") or text}
 _SWITCH = {"action": argparse.BooleanOptionalAction}
 
-# How to read the options that are not plain text.
+# How to read the options that are not paths.
 OPTIONS = {
     "day": _DATE | {"help": "work on this day only"},
     "start": _DATE | {"help": "first day of a range"},
@@ -174,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
         for option, parameter in parameters.items():
             default = clock.get(option, parameter.default)
             presence = {"required": True} if default is inspect.Parameter.empty else {"default": default}
-            command.add_argument(f"--{option.replace('_', '-')}", **presence, **options.get(option, {}))
+            command.add_argument(f"--{option.replace('_', '-')}", **presence, **options.get(option, _PATH))
         shown = 0 if "output" in parameters else 20
         command.add_argument("--show", type=int, default=shown, metavar="ROWS", help="print this many result rows")
     return parser

@@ -77,7 +77,7 @@ def with_identifier(stored: DataFrame) -> DataFrame:
 def group_by_identifier(stored: DataFrame) -> DataFrame:
     """Per identifier: its numbers of records and files, and its `members` as FILE#POSITION in file order.
 
-    Only these short references are gathered into one row. `exported_records` gives the records themselves.
+    Only these short pointers are gathered into one row. `exported_records` gives the records themselves.
     """
     places = "sort_array(collect_list(struct(file_path, record_index)))"
     return (

@@ -42,8 +42,12 @@ def identifier_clusters(history: DataFrame, release_rows: DataFrame, stored: Dat
         .union(stored.select(prefixed_identifiers(*map(text_member, IDENTIFYING_KEYS))))
         .union(heard.select("identifiers"))
     )
-    edges = ties.selectExpr("get(identifiers, 0) AS src", "explode_outer(identifiers) AS dst").where("dst IS NOT NULL")
-    members = connected_components(edges)
+    edges = (
+        ties.selectExpr("identifiers", "explode_outer(identifiers) AS dst")
+        .where("dst IS NOT NULL AND (dst != get(identifiers, 0) OR size(identifiers) = 1)")
+        .selectExpr("get(identifiers, 0) AS src", "dst")
+    )
+    members = connected_components(edges.distinct())
     clusters = members.groupBy("component").agg(
         F.expr("min(node) AS cluster_id"),
         F.expr("count(*) AS cluster_size"),

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from aeroledger.operators.joins import join_back
 from aeroledger.workspace import materialize
 
-# A task contracts this many edges at a time, however large its partition is.
+# A task merges this many edges at a time, however large its partition is.
 EDGES_PER_CHUNK = 2_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Label each `node` of the undirected edges (`src`, `dst`) with its `component`, which is one of its nodes.
 
-    An edge from a node to itself brings in a node that has no neighbour.
+    An edge from a node to itself brings in a node that has no neighbour. The result is stored.
     """
     levels = []
     for level in count():
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         labels = join_back(finer, coarser, ["component"]).selectExpr(
             "node", "ifnull(merged_into, component) AS component"
         )
-    return labels
+    return materialize(labels) if levels else labels
 
 
 def _contract(edges: DataFrame, level: int, edges_per_chunk: int) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeroledger.functions.evaluation import pinned
 from aeroledger.operators.joins import join_back
 from aeroledger.workspace import materialize
 
@@ -28,19 +29,16 @@ def similar_pairs(sets: DataFrame, threshold: float, bucket_size: int = BUCKET_S
     filed = _file_in_buckets(ordered, threshold, bucket_size)
 
     # What is still too large is compared tile by tile, so that no task meets more than a tile of partners per set.
-    left = filed.selectExpr("bucket", "pmod(xxhash64(id), tiles) AS tile", "id AS left_id", "size AS left_size")
-    right = filed.selectExpr(
-        "bucket", "explode(sequence(0L, tiles - 1)) AS tile", "id AS right_id", "size AS right_size"
-    )
-    sizes_allow = f"least(left_size, right_size) >= {threshold - _TOLERANCE}D * greatest(left_size, right_size)"
-    candidates = left.join(right, ["bucket", "tile"]).where(f"left_id < right_id AND {sizes_allow}")
-    common = "size(array_intersect(a.items, b.items))"
+    left = filed.selectExpr("bucket", "pmod(xxhash64(id), tiles) AS tile", "struct(id, size, reach) AS a")
+    right = filed.selectExpr("bucket", "explode(sequence(0L, tiles - 1)) AS tile", "struct(id, size, reach) AS b")
+    needed = f"{threshold / (1 + threshold) - _TOLERANCE}D * (a.size + b.size)"
+    candidates = left.join(right, ["bucket", "tile"]).where(f"a.id < b.id AND least(a.reach, b.reach) >= {needed}")
     return (
-        candidates.select("left_id", "right_id")
+        candidates.selectExpr("a.id AS left_id", "b.id AS right_id")
         .distinct()
         .join(ordered.selectExpr("id AS left_id", "struct(key, items) AS a"), "left_id")
         .join(ordered.selectExpr("id AS right_id", "struct(key, items) AS b"), "right_id")
-        .selectExpr("a", "b", f"explode(array({common})) AS common")
+        .withColumn("common", pinned(F.size(F.array_intersect("a.items", "b.items"))))
         .selectExpr(
             "least(a.key, b.key) AS left",
             "greatest(a.key, b.key) AS right",
@@ -59,14 +57,21 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 
 def _file_in_buckets(ordered: DataFrame, threshold: float, bucket_size: int) -> DataFrame:
-    """Rows (`id`, `size`, `bucket`, `tiles`) such that every similar pair shares a bucket."""
+    """File each set's `id` under buckets so that every similar pair shares one.
+
+    `reach` is the set's size less the items it skipped to get there: the most it can still have in common with another.
+    """
     skippable = f"int(size(items) - ceil({threshold - _TOLERANCE}D * size(items)))"
     crowded = ordered.selectExpr("id", "items", "0L AS bucket", "-1 AS place")
     settled = []
     for depth in range(MAX_DEPTH):
-        filed = crowded.selectExpr(
-            "id", "items", "bucket", f"explode(sequence(place + 1, {skippable} + {depth})) AS place"
-        ).selectExpr("id", "size(items) AS size", "xxhash64(bucket, get(items, place)) AS bucket", "place")
+        filed = crowded.withColumn("place", F.expr(f"explode(sequence(place + 1, {skippable} + {depth}))")).selectExpr(
+            "id",
+            "place",
+            "size(items) AS size",
+            f"size(items) - place + {depth} AS reach",
+            "xxhash64(bucket, get(items, place)) AS bucket",
+        )
         shared = filed.groupBy("bucket").count().where("count > 1")
         tiles = shared.selectExpr("bucket", f"ceil(count / {bucket_size}) AS tiles")
         filed = materialize(join_back(filed, tiles, ["bucket"], "inner"))

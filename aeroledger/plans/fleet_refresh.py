@@ -57,7 +57,7 @@ class FleetInput:
 
 
 def preview_update(spark: SparkSession, source: FleetInput) -> DataFrame:
-    """What each sighting would do to the stored catalogs, each judged on its own. Nothing is written."""
+    """What each sighting would do to the stored catalogs, each assessed on its own. Nothing is written."""
     pages, catalogs = source.read(spark)
     return update.classify_sightings(tracked_sightings(pages), catalogs).selectExpr(
         "airline", "flight_date", "registration", "outcome", "changes.property AS changed_properties"

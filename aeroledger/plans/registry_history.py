@@ -28,11 +28,11 @@ def ingest_zips(
     """
     zips = scan_registry_zips(spark, source)
     lines = unpack_zips(spread(zips), layout.master.name, [layout.models.name, layout.engines.name])
-    days, judged = run_together(
-        spark, lambda: days_present(zips, "download_date"), lambda: materialize(volumes.judge_lines(lines))
+    days, assessed = run_together(
+        spark, lambda: days_present(zips, "download_date"), lambda: materialize(volumes.assess_lines(lines))
     )
-    records = volumes.resolve_registry_refs(judged, layout)
-    rejected = volumes.rejected_lines(judged).hint("rebalance", "download_date")
+    records = volumes.resolve_registry_refs(assessed, layout)
+    rejected = volumes.rejected_lines(assessed).hint("rebalance", "download_date")
     run_together(
         spark,
         lambda: write_partitions(records, f"{output}/records", "download_date", days),

@@ -27,9 +27,9 @@ from aeroledger.workspace import cached, materialize
 
 
 def quarantine_traces(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Judge every trace file, write the rejected ones to the quarantine, and return all verdicts."""
-    judged = traces.screen_traces(scan_traces(spark, source))
-    verdicts = materialize(judged.select("file_path", "export_date", "code", "verdict", "points"))
+    """Assess every trace file, write the rejected ones to the quarantine, and return all verdicts."""
+    assessed = traces.screen_traces(scan_traces(spark, source))
+    verdicts = materialize(assessed.select("file_path", "export_date", "code", "verdict", "points"))
     days = days_present(verdicts, "export_date")
     write_partitions(traces.rejected_files(verdicts), f"{output}/quarantine", "export_date", days)
     return verdicts
@@ -48,9 +48,9 @@ def release_days(
 
     Returns the rows of the written releases. A day without trace files is left as it is.
     """
-    with cached(traces.screen_traces(scan_traces(spark, source, requested_days(day, start, end)))) as judged:
-        days = days_present(judged, "export_date")
-        positions = _store_positions(judged, output, days, feed)
+    with cached(traces.screen_traces(scan_traces(spark, source, requested_days(day, start, end)))) as assessed:
+        days = days_present(assessed, "export_date")
+        positions = _store_positions(assessed, output, days, feed)
     airframe_days = materialize(consolidation.order_airframes(consolidation.consolidate_airframes(positions)))
     write_airframe_release(airframe_days, f"{output}/release", days)
     return scan_airframe_release(spark, f"{output}/release").where(F.col("day").isin(days))
@@ -70,9 +70,9 @@ def ingest_archives(
     Returns one row per archive and aircraft, with the aircraft's number of `points` on the archive's day.
     """
     archives = scan_trace_archives(spark, source, requested_days(day, start, end))
-    with cached(traces.judge_documents(unpack_archives(spread(archives)))) as judged:
-        days = days_present(judged.select("export_date").union(archives.select("export_date")), "export_date")
-        positions = _store_positions(judged, output, days, feed, origin=["archive_name"])
+    with cached(traces.assess_documents(unpack_archives(spread(archives)))) as assessed:
+        days = days_present(assessed.select("export_date").union(archives.select("export_date")), "export_date")
+        positions = _store_positions(assessed, output, days, feed, origin=["archive_name"])
 
     keys = [*consolidation.AIRCRAFT_DAY, "archive_name"]
     identities = consolidation.distinct_observations(consolidation.filter_to_day(positions), keys)
@@ -87,14 +87,14 @@ def write_positions(positions: DataFrame, table: str, days: Sequence[date] = ())
 
 
 def _store_positions(
-    judged: DataFrame, output: str, days: Sequence[date], feed: str, origin: Sequence[str] = ()
+    assessed: DataFrame, output: str, days: Sequence[date], feed: str, origin: Sequence[str] = ()
 ) -> DataFrame:
     """Write the positions and the quarantine, and return the stored positions, of which few columns will be read."""
-    spark = judged.sparkSession
-    rejected = traces.rejected_files(judged, *origin).hint("rebalance", "export_date")
+    spark = assessed.sparkSession
+    rejected = traces.rejected_files(assessed, *origin).hint("rebalance", "export_date")
     run_together(
         spark,
-        lambda: write_positions(traces.explode_traces(judged, feed, origin), f"{output}/positions", days),
+        lambda: write_positions(traces.explode_traces(assessed, feed, origin), f"{output}/positions", days),
         lambda: write_partitions(rejected, f"{output}/quarantine", "export_date", days),
     )
     schema = ", ".join([schemas.POSITIONS, *(f"{name} string" for name in origin)])

@@ -46,21 +46,21 @@ class VolumeLayout:
 DEFAULT_LAYOUT = VolumeLayout()
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def assess_lines(lines: DataFrame) -> DataFrame:
     """Give the `reason` 'cell_count' to every line that has more or fewer commas than its member's header."""
     commas = "length(line) - length(replace(line, ',', ''))"
     return lines.withColumn("reason", F.expr(f"IF({commas} != header_commas, 'cell_count', reason)"))
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(assessed: DataFrame) -> DataFrame:
     """The rows for a quarantine table: unusable ZIPs and lines, with the `reason`."""
-    return judged.where("reason IS NOT NULL").drop("header_commas")
+    return assessed.where("reason IS NOT NULL").drop("header_commas")
 
 
-def member_records(judged: DataFrame, member: Member) -> DataFrame:
+def member_records(assessed: DataFrame, member: Member) -> DataFrame:
     """The trimmed cells of the last accepted line for each non-empty key, separately for each ZIP."""
     return (
-        judged.where(F.isnull("reason") & (F.col("member") == member.name))
+        assessed.where(F.isnull("reason") & (F.col("member") == member.name))
         .withColumn("key", trim(F.substring_index("line", ",", 1)))
         .where("key != ''")
         .groupBy("file_name", "download_date", "key")
@@ -73,12 +73,12 @@ def member_records(judged: DataFrame, member: Member) -> DataFrame:
     )
 
 
-def resolve_registry_refs(judged: DataFrame, layout: VolumeLayout = DEFAULT_LAYOUT) -> DataFrame:
+def resolve_registry_refs(assessed: DataFrame, layout: VolumeLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One flat record per ZIP and registration. A blank or unknown model or engine code leaves its cells empty."""
-    records = member_records(judged, layout.master)
+    records = member_records(assessed, layout.master)
     for member, code, prefix in ((layout.models, "model_code", "aircraft"), (layout.engines, "engine_code", "engine")):
         key, *facts = member.columns
-        lookup = member_records(judged, member).selectExpr(
+        lookup = member_records(assessed, member).selectExpr(
             "file_name", f"{key} AS {code}", *(f"{name} AS {prefix}_{name}" for name in facts)
         )
         records = join_back(records, lookup, ["file_name", code]).drop(code)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from aeroledger.session import session_settings
 from aeroledger.sinks.folders import published
 from aeroledger.storage import Location
+from aeroledger.workspace import is_local
 
 _BATCH = "batch="
 
@@ -25,8 +26,12 @@ def drain(
 
     A batch that was interrupted comes again with the same number and rows. `settings` apply to this stream only.
     """
+    spark, settings = stream.sparkSession, dict(settings or {})
+    if is_local(spark):
+        # State partitions are never coalesced, and on one machine more of them than cores only means more files.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_of(output))
-    with session_settings(stream.sparkSession, settings or {}):
+    with session_settings(spark, settings):
         running = writer.trigger(availableNow=True).start()
     running.awaitTermination()
 

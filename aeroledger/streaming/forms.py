@@ -31,12 +31,12 @@ def stream_form_triage(
     known_types = materialize(tags.first_types(store.read_records(spark, submissions)))
     declared = scan_tag_definitions(spark, definitions)
 
-    def judge(forms: DataFrame, batch_id: int) -> None:
+    def assess(forms: DataFrame, batch_id: int) -> None:
         with cached(parse_forms(forms)) as parsed:
             problems = validation.form_problems(parsed, declared, known_types)
             verdicts.write(validation.triage_submissions(parsed, problems, "author_id", "opened_at"), batch_id)
 
-    drain(stream_table(spark, source, schemas.SUBMISSION_FORMS, files_per_batch), output, judge)
+    drain(stream_table(spark, source, schemas.SUBMISSION_FORMS, files_per_batch), output, assess)
     return verdicts.all_rows(spark)
 
 

@@ -18,21 +18,21 @@ def stream_trace_ingest(
 ) -> DataFrame:
     """Append the points of good files to OUTPUT/positions, and list every file in OUTPUT/accepted or /quarantine.
 
-    Each file is judged alone, so none supersedes another. Returns, per export, what these tables now hold.
+    Each file is assessed alone, so none supersedes another. Returns, per export, what these tables now hold.
     """
     positions = BatchTable(f"{output}/positions", schemas.POSITIONS, partition_by=("export_date",))
     accepted = BatchTable(f"{output}/accepted", "file_path string, export_date date")
     quarantine = BatchTable(f"{output}/quarantine", "file_path string, reason string, export_date date")
 
     def ingest(documents: DataFrame, batch_id: int) -> None:
-        with cached(traces.judge_documents(spread(documents))) as judged:
+        with cached(traces.assess_documents(spread(documents))) as assessed:
             # The first write parses the files and fills the cache for the other two.
-            good = judged.where("verdict = 'ok'").select("file_path", "export_date")
+            good = assessed.where("verdict = 'ok'").select("file_path", "export_date")
             accepted.write(good.hint("rebalance"), batch_id)
             run_together(
                 documents.sparkSession,
-                lambda: positions.write(traces.explode_traces(judged, feed), batch_id),
-                lambda: quarantine.write(traces.rejected_files(judged).hint("rebalance"), batch_id),
+                lambda: positions.write(traces.explode_traces(assessed, feed), batch_id),
+                lambda: quarantine.write(traces.rejected_files(assessed).hint("rebalance"), batch_id),
             )
 
     drain(traces.trace_files(stream_traces(spark, source, files_per_batch)), output, ingest)

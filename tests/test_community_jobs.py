@@ -5,7 +5,7 @@ import json
 from datetime import date
 from pathlib import Path
 
-from aeroledger.community import release, store
+from aeroledger.community import approval, release, store
 from aeroledger.plans import community_intake, community_store
 from aeroledger.sources.submissions import scan_submissions
 from tests.support import files
@@ -70,6 +70,13 @@ def test_approved_batches_are_filed_once_under_the_hash_of_their_text(spark, tmp
     assert store.file_audit(scan_submissions(spark, str(tmp_path / "community"))).first().verdict == "intact"
 
 
+def test_different_batches_with_the_same_short_hash_are_both_filed(spark):
+    batches = spark.createDataFrame(
+        [("u", "0f", text) for text in "aba"], "file_stem string, content_hash string, text string"
+    )
+    assert sorted(approval.batch_files(batches).collect()) == [("u_0f-2.json", "b"), ("u_0f.json", "a")]
+
+
 def test_the_release_has_a_column_for_every_key_and_its_rows_in_order(spark, awkward, tmp_path):
     published = community_store.publish_release(spark, awkward.path("submission_files"), str(tmp_path), RUN_DATE)
     header, rows = files.read_csv_parts(published.path)

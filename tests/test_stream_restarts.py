@@ -126,7 +126,7 @@ def test_catalog_and_change_feed_equal_those_of_one_update(spark, awkward, tmp_p
     )
 
 
-def test_every_form_is_judged_once(spark, awkward, tmp_path, interrupted):
+def test_every_form_is_assessed_once(spark, awkward, tmp_path, interrupted):
     feed, rows = Feed(tmp_path, "submission_forms"), awkward.rows("submission_forms")
     inputs = feed.path, awkward.path("submission_files"), awkward.path("tag_definitions"), str(tmp_path / "out")
     verdicts = interrupted(feed, [rows[1::2], rows[::2]], lambda: forms.stream_form_triage(spark, *inputs))

@@ -38,7 +38,7 @@ def verdict_of(document) -> str:
     return next((name for name, applies in flaws.items() if applies()), "ok")
 
 
-def judged_files(files: list[dict], supersede: bool = True) -> list[dict]:
+def assessed_files(files: list[dict], supersede: bool = True) -> list[dict]:
     named = [file | {"code": code_of(file["file_path"])} for file in files if code_of(file["file_path"])]
     for rivals in grouped(named, lambda file: (file["export_date"], file["code"])).values():
         for file in rivals:
@@ -78,8 +78,8 @@ def position_of(file: dict, point: list) -> dict:
     }
 
 
-def positions_of(judged: list[dict]) -> list[dict]:
-    accepted = (file for file in judged if file["verdict"] == "ok")
+def positions_of(assessed: list[dict]) -> list[dict]:
+    accepted = (file for file in assessed if file["verdict"] == "ok")
     return [position_of(file, point) for file in accepted for point in file["document"]["trace"]]
 
 
@@ -122,13 +122,13 @@ def test_every_trace_file_gets_the_first_verdict_that_applies(spark, data):
     expected = [
         {name: file[name] for name in ("file_path", "export_date", "code", "verdict")}
         | {"points": len(file["document"]["trace"]) if file["verdict"] == "ok" else None}
-        for file in judged_files(data.rows("trace_docs"))
+        for file in assessed_files(data.rows("trace_docs"))
     ]
     assert_same_rows(adsb.screen_traces(spark, data.dir), expected)
 
 
 def test_all_columns_of_every_point_are_decoded(spark, data):
-    assert_same_rows(adsb.decode_positions(spark, data.dir), positions_of(judged_files(data.rows("trace_docs"))))
+    assert_same_rows(adsb.decode_positions(spark, data.dir), positions_of(assessed_files(data.rows("trace_docs"))))
 
 
 def test_stored_positions_read_back_unchanged(spark, data):
@@ -138,7 +138,7 @@ def test_stored_positions_read_back_unchanged(spark, data):
 
 
 def test_daily_release_consolidates_the_accepted_files(spark, data):
-    expected = airframe_days(positions_of(judged_files(data.rows("trace_docs"))))
+    expected = airframe_days(positions_of(assessed_files(data.rows("trace_docs"))))
     for row in expected:
         del row["points"]
     assert_same_rows(adsb.daily_release(spark, data.dir), expected)
@@ -148,15 +148,15 @@ def test_each_archive_is_consolidated_alone(spark, data):
     expected = [
         {"archive_name": archive["archive_name"]} | row
         for archive in data.rows("trace_archives")
-        for row in airframe_days(positions_of(judged_files(members_of(archive))))
+        for row in airframe_days(positions_of(assessed_files(members_of(archive))))
     ]
     assert_same_rows(adsb.archive_ingest(spark, data.dir), expected)
 
 
-def test_streamed_files_are_judged_alone_and_counted_once(spark, data):
+def test_streamed_files_are_assessed_alone_and_counted_once(spark, data):
     expected = []
-    judged = judged_files(data.rows("trace_docs"), supersede=False)
-    for day, files in grouped(judged, lambda file: file["export_date"]).items():
+    assessed = assessed_files(data.rows("trace_docs"), supersede=False)
+    for day, files in grouped(assessed, lambda file: file["export_date"]).items():
         times = [row["event_time"] for row in positions_of(files)]
         expected.append(
             {
