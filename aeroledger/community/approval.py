@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from aeroledger.community.forms import form_records
-from aeroledger.community.tags import tags_of
-from aeroledger.community.validation import IDENTIFIER_KEYS
+from aeroledger.community.tags import tag_count
 from aeroledger.functions.identifiers import short_hash, uuid5
 from aeroledger.functions.json_values import record_text, string_value, with_string_members
 from aeroledger.functions.text import NOT_ALPHANUMERIC
 from aeroledger.functions.times import iso_text, utc_date
+from aeroledger.schemas import IDENTIFIER_KEYS
 
 # A contributor's UUID is derived from this prefix and their account id, in the DNS namespace.
 ACCOUNT_PREFIX = "github:"
@@ -79,7 +79,7 @@ def preview(accepted: DataFrame, limit: int = PREVIEW_RECORDS) -> DataFrame:
         "issue_number",
         "record_index",
         *_string_members(*IDENTIFIER_KEYS),
-        F.ifnull(F.array_size(F.map_keys(tags_of(F.col("record")))), F.lit(0)).alias("tag_count"),
+        F.ifnull(tag_count(F.col("record")), F.lit(0)).alias("tag_count"),
         "total_records",
         (F.col("total_records") > limit).alias("truncated"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroledger.community.store import text_member
-from aeroledger.community.tags import tags_of
+from aeroledger.community.tags import tag_count
 from aeroledger.functions.json_values import NULL, cell_text, json_text, record_text, string_value
 from aeroledger.functions.times import parse_zoned_time, utc_date
 from aeroledger.operators.numbering import number_rows
@@ -56,7 +56,7 @@ def community_release(ordered: DataFrame, keys: Sequence[str], max_columns: int
 def release_records(ordered: DataFrame) -> DataFrame:
     """The standard cells of the release, with each record's place in its file and in the release."""
     names = [*FIRST_COLUMNS, *STANDARD_OTHER_KEYS, LAST_COLUMN]
-    counted = _with_cells(ordered, names).withColumn("tag_count", F.array_size(F.map_keys(tags_of(F.col("record")))))
+    counted = _with_cells(ordered, names).withColumn("tag_count", tag_count(F.col("record")))
     cells = (f"cells[{place}] AS {name}" for place, name in enumerate(names))
     return counted.selectExpr("file_path", "record_index", "release_pos", *cells, "tag_count")
 

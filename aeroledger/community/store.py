@@ -6,7 +6,7 @@ File order is by `file_path`, then by a record's position in its file.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroledger.community.tags import explode_tags, tags_of
+from aeroledger.community.tags import explode_tags, tag_count
 from aeroledger.functions.identifiers import short_hash
 from aeroledger.functions.json_values import (
     STRING_LABEL,
@@ -23,12 +23,12 @@ from aeroledger.functions.times import DATE_SHAPE
 from aeroledger.operators.joins import join_back
 from aeroledger.operators.numbering import rank_by_count
 from aeroledger.operators.partitioning import spread
+from aeroledger.schemas import IDENTIFIER_KEYS
 from aeroledger.sources.submissions import scan_submissions
 from aeroledger.sources.tables import table_path
 from aeroledger.workspace import materialize
 
-# The keys that identify an aircraft, by falling priority, with the prefix that each gives to a group.
-IDENTIFIER_PREFIXES = {"registration_number": "reg:", "transponder_code_hex": "icao:", "airframe_id": "id:"}
+IDENTIFIER_PREFIXES = dict(zip(IDENTIFIER_KEYS, ("reg:", "icao:", "id:")))
 NO_IDENTIFIER = "_unknown"
 NO_CONTRIBUTOR = "unknown"
 
@@ -128,7 +128,7 @@ def leaderboard(stored: DataFrame) -> DataFrame:
         "identifier",
         F.ifnull(text_member("contributor_uuid"), F.lit(NO_CONTRIBUTOR)).alias("contributor"),
         text_member("contributor_name").alias("name"),
-        F.array_size(F.map_keys(tags_of(F.col("record")))).alias("tags"),
+        tag_count(F.col("record")).alias("tags"),
     )
     contributors = contributions.groupBy("contributor").agg(
         F.expr("max_by(name, IF(name != '', struct(file_path, record_index), NULL)) AS display_name"),
@@ -143,7 +143,7 @@ def leaderboard(stored: DataFrame) -> DataFrame:
 def current_tags(stored: DataFrame) -> DataFrame:
     """The latest text value of each identified aircraft's tags, and whether submissions disagree about it."""
     stamps = {"created": text_member("creation_timestamp"), "contributor_uuid": text_member("contributor_uuid")}
-    has_identifier = F.arrays_overlap(F.map_keys("record"), F.lit(list(IDENTIFIER_PREFIXES)))
+    has_identifier = F.arrays_overlap(F.map_keys("record"), F.lit(list(IDENTIFIER_KEYS)))
     identified = with_identifier(stored.where(has_identifier)).withColumns(stamps)
     return (
         explode_tags(identified)

@@ -16,6 +16,11 @@ def tags_of(record: Column) -> Column:
     return members(record["tags"])
 
 
+def tag_count(record: Column) -> Column:
+    """The number of a record's tags; null unless it has a `tags` object."""
+    return F.array_size(F.map_keys(tags_of(record)))
+
+
 def explode_tags(records: DataFrame) -> DataFrame:
     """Replace each `record` with one row per tag: its `tag_name`, labelled `value` and `json_type`."""
     tags = records.select("*", F.explode(tags_of(F.col("record"))).alias("tag_name", "value")).drop("record")

@@ -7,11 +7,10 @@ from aeroledger.community.forms import form_records
 from aeroledger.community.tags import tag_type_conflicts, tags_of
 from aeroledger.functions.evaluation import once, pinned
 from aeroledger.functions.json_values import STRING_LABEL, bare_text, children, is_container, json_type
+from aeroledger.schemas import IDENTIFIER_KEYS
 
 ROOT = "(root)"
 
-IDENTIFIER_KEYS = ("registration_number", "transponder_code_hex", "airframe_id")
-
 # The keys of a record beside `tags`. Each holds a string that must match its pattern as a whole.
 STRING_KEYS = {
     "registration_number": ".+",
@@ -89,38 +88,24 @@ def form_problems(parsed: DataFrame, definitions: DataFrame, known_types: DataFr
 
 def triage_submissions(parsed: DataFrame, problems: DataFrame, *carried: str) -> DataFrame:
     """One `verdict` per form, with its number of `records` and of the `problems` that led to that verdict."""
-    gravity = F.array_position(F.lit(list(FAILURES)), F.col("verdict"))
-    gravest = (
-        problems.groupBy("issue_number")
-        .agg(
-            F.min(gravity).cast("int").alias("gravity"),
-            F.array(*(F.expr(f"count_if(verdict = '{failure}')") for failure in FAILURES)).alias("counts"),
-        )
-        .withColumn("verdict", F.element_at(F.lit(list(FAILURES)), F.col("gravity")))
+    counts = problems.groupBy("issue_number").agg(
+        *(F.expr(f"count_if(verdict = '{failure}') AS {failure}") for failure in FAILURES)
     )
+    failures = " ".join(f"WHEN {name} > 0 THEN struct('{name}' AS verdict, {name} AS problems)" for name in FAILURES)
     return (
         parsed.selectExpr("issue_number", "bigint(array_size(records)) AS records", *carried)
-        .join(gravest, "issue_number", "left")
-        .selectExpr(
-            "issue_number",
-            "ifnull(verdict, 'passed') AS verdict",
-            "records",
-            "ifnull(element_at(counts, gravity), 0) AS problems",
-            *carried,
-        )
+        .join(counts, "issue_number", "left")
+        .withColumn("gravest", F.expr(f"CASE {failures} ELSE struct('passed' AS verdict, 0L AS problems) END"))
+        .select("issue_number", "gravest.verdict", "records", "gravest.problems", *carried)
     )
 
 
 def _record_breaches() -> Column:
     """The breaches of the `record`, whose tags are in `tags`, other than those of single tag values."""
-
-    def listed(keys: tuple[str, ...]) -> str:
-        return "array('" + "', '".join(keys) + "')"
-
     checks = [
         (ROOT, "type", "record IS NULL"),
-        (ROOT, "unknown_key", f"array_size(array_except(map_keys(record), {listed((*STRING_KEYS, 'tags'))})) > 0"),
-        (ROOT, "no_identifier", f"NOT arrays_overlap(map_keys(record), {listed(IDENTIFIER_KEYS)})"),
+        (ROOT, "unknown_key", f"array_size(array_except(map_keys(record), array{(*STRING_KEYS, 'tags')})) > 0"),
+        (ROOT, "no_identifier", f"NOT arrays_overlap(map_keys(record), array{IDENTIFIER_KEYS})"),
         ("tags", "type", "record['tags'] IS NOT NULL AND tags IS NULL"),
         ("tags", "tag_name", rf"exists(map_keys(tags), name -> name NOT RLIKE r'\A{TAG_NAME}\z')"),
     ]

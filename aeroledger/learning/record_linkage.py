@@ -10,9 +10,10 @@ from aeroledger.community.tags import tags_of
 from aeroledger.functions.identifiers import is_complete_airframe_id, owner_key
 from aeroledger.functions.json_values import cell_text
 from aeroledger.learning.outcome import Outcome
-from aeroledger.linkage.identifiers import IDENTIFYING_KEYS, prefixed_identifiers
+from aeroledger.linkage.identifiers import prefixed_identifiers
 from aeroledger.operators.joins import join_back
 from aeroledger.operators.partitioning import spread
+from aeroledger.schemas import IDENTIFIER_KEYS
 from aeroledger.session import run_together
 from aeroledger.workspace import materialize
 
@@ -82,7 +83,7 @@ def _described_submissions(stored: DataFrame) -> DataFrame:
     tagged = stored.withColumn("tags", tags_of(F.col("record")))
     return tagged.select(
         *_RECORD,
-        prefixed_identifiers(*map(text_member, IDENTIFYING_KEYS)),
+        prefixed_identifiers(*map(text_member, IDENTIFIER_KEYS)),
         F.expr(f"pmod(xxhash64(file_path), {HELD_OUT_EVERY}) = 0 AS held_out"),
         *(owner_key(cell_text(F.col("tags")[tag])).alias(tag) for tag in COMPARED),
     )
@@ -92,7 +93,7 @@ def _described_airframes(history: DataFrame) -> DataFrame:
     described = spread(history).where(is_complete_airframe_id("airframe_id")).select(
         "airframe_id",
         F.struct("download_date", "row_pos").alias("listed"),
-        prefixed_identifiers(*IDENTIFYING_KEYS),
+        prefixed_identifiers(*IDENTIFIER_KEYS),
         *(owner_key(column).alias(tag) for tag, column in COMPARED.items()),
     )
     return materialize(described)

@@ -11,10 +11,9 @@ from aeroledger.operators.components import connected_components
 from aeroledger.operators.joins import join_back
 from aeroledger.operators.sequences import fill_forward, with_previous
 from aeroledger.registry.changes import STRETCH_BITS
+from aeroledger.schemas import IDENTIFIER_KEYS
 from aeroledger.workspace import materialize
 
-IDENTIFYING_KEYS = ("registration_number", "transponder_code_hex", "airframe_id")
-
 # A code and a registration that were heard together less often than this may be a decoding error.
 MIN_HEARD_TOGETHER = 3
 
@@ -38,8 +37,8 @@ def identifier_clusters(history: DataFrame, release_rows: DataFrame, stored: Dat
         .where(f"IF(size(identifiers) = 2, count, 0) >= {MIN_HEARD_TOGETHER}")
     )
     ties = (
-        history.select(prefixed_identifiers(*IDENTIFYING_KEYS))
-        .union(stored.select(prefixed_identifiers(*map(text_member, IDENTIFYING_KEYS))))
+        history.select(prefixed_identifiers(*IDENTIFIER_KEYS))
+        .union(stored.select(prefixed_identifiers(*map(text_member, IDENTIFIER_KEYS))))
         .union(heard.select("identifiers"))
     )
     edges = (

@@ -4,6 +4,7 @@
     OUTPUT/changes/AIRLINE-changes.json    the changes that a run detected
     OUTPUT/change_log                      every history item as a table
     OUTPUT/reports/{types,layouts,wifi}    the reports as tables
+    OUTPUT/markdown/AIRLINE.md             the reports as pages
     OUTPUT/failed_airlines                 airlines that were left out because a document of theirs is unreadable
 """
 
@@ -16,7 +17,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroledger.days import ONE_DAY, DayRange, on_days
+from aeroledger.days import ONE_DAY, DayRange
 from aeroledger.fleet import reports, update
 from aeroledger.fleet.catalogs import catalog_entries, order_fleet
 from aeroledger.fleet.markdown import page_blocks
@@ -49,8 +50,7 @@ class FleetInput:
 
         Such airlines are logged and, given an `output`, listed in OUTPUT/failed_airlines.
         """
-        pages = on_days(scan_flight_pages(spark, self.pages), "flight_date", self.days)
-        tables = [pages, scan_catalogs(spark, self.catalogs)]
+        tables = [scan_flight_pages(spark, self.pages, self.days), scan_catalogs(spark, self.catalogs)]
         if self.airlines is not None:
             tables = [table.where(F.col("airline").isin(list(self.airlines))) for table in tables]
         return tuple(_without_failed(tables, output))

@@ -116,6 +116,9 @@ SUBMISSION_FORMS = """
     opened_at timestamp, approved_at timestamp
 """
 
+# The three ways in which a submission, or a row of the registry history, names an aircraft, by falling priority.
+IDENTIFIER_KEYS = ("registration_number", "transponder_code_hex", "airframe_id")
+
 SUBMISSION_FILES = "file_path string, content string"
 
 TAG_DEFINITIONS = "tag_name string, json_type string"

@@ -10,26 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger import schemas
+from aeroledger.days import DayRange, on_days
 from aeroledger.functions.evaluation import pinned
 from aeroledger.functions.text import from_file_stem
 from aeroledger.functions.times import DATE_SHAPE, real_date
 from aeroledger.sources.files import scan_files, with_empty_files
 from aeroledger.sources.tables import is_table
+from aeroledger.storage import Location
+
+# The flights of a response. The feed spells its keys in camel case.
+FEED_FLIGHTS = re.sub(r"_([a-z])", lambda letter: letter[1].upper(), schemas.FLIGHTS)
 
 _PAGE_PATH = rf"([^/]+)/({DATE_SHAPE})/[^/]*?(\d+)\.json\z"
 _NO_ERROR = "string(NULL) AS error"
 
 
-def scan_flight_pages(spark: SparkSession, path: str) -> DataFrame:
-    """One row per response saved as AIRLINE/DAY/page_NUMBER.json, with its flights in feed order."""
+def scan_flight_pages(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
+    """One row per response of `days` that was saved as AIRLINE/DAY/page_NUMBER.json, with its flights in feed order."""
     if is_table(path):
-        return spark.read.schema(schemas.FLIGHT_PAGES).parquet(path).selectExpr("*", _NO_ERROR)
-    files = scan_files(spark, path, "*.json")
+        pages = spark.read.schema(schemas.FLIGHT_PAGES).parquet(path)
+        return on_days(pages, "flight_date", days).selectExpr("*", _NO_ERROR)
+    folders = [path]
+    if days is not None:
+        folders = [f"{path}/*/{day}" for day in days.days() if Location(spark, f"{path}/*/{day}").has_match()]
+    files = scan_files(spark, folders, "*.json")
     airline, day, number = (F.regexp_extract("path", _PAGE_PATH, group) for group in (1, 2, 3))
     request = {"airline": from_file_stem(airline), "flight_date": real_date(day), "page_number": number.try_cast("int")}
-    # The feed spells its keys in camel case.
-    flights = re.sub(r"_([a-z])", lambda letter: letter[1].upper(), schemas.FLIGHTS)
-    response = f"page struct<totalPages int>, operationalFlights {flights}"
+    response = f"page struct<totalPages int>, operationalFlights {FEED_FLIGHTS}"
     return _parse(files.withColumns(request).dropna(subset=list(request)), response).selectExpr(
         *request,
         "modificationTime AS fetched_at",

@@ -128,6 +128,13 @@ def test_flight_pages_take_their_request_from_their_path(spark, awkward, tmp_pat
     assert_same_rows(from_files.drop("fetched_at"), from_table.drop("fetched_at"))
 
 
+def test_only_the_pages_of_the_wanted_days_are_listed(spark, awkward, tmp_path):
+    folder = files.put_pages(tmp_path, awkward.rows("flight_pages"))
+    listed = fleet.scan_flight_pages(spark, folder, requested_days(date(2026, 3, 2))).inputFiles()
+    assert listed and all("/2026-03-02/" in path for path in listed)
+    assert fleet.scan_flight_pages(spark, folder, requested_days(date(2027, 1, 1))).collect() == []
+
+
 def test_catalogs_take_their_airline_from_their_file_name(spark, awkward, tmp_path):
     from_files = fleet.scan_catalogs(spark, files.put_catalogs(tmp_path, awkward.rows("fleet_catalogs")))
     assert_same_rows(from_files, fleet.scan_catalogs(spark, awkward.path("fleet_catalogs")))
