@@ -24,7 +24,14 @@ _AIRFRAME_CELLS = ("time_text", "icao", *schemas.IDENTITY_COLUMNS)
 def csv_reader(spark: SparkSession) -> DataFrameReader:
     """A reader for RFC 4180 files at any depth, plain or gzipped. It refuses a file with an unexpected header."""
     return spark.read.format("csv").options(
-        header=True, escape='"', multiLine=True, enforceSchema=False, recursiveFileLookup=True, pathGlobFilter=CSV_GLOB
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        escape='"',
+        # By default the parser gives this role to NUL, and then drops a NUL that precedes a quote.
+        charToEscapeQuoteEscaping='"',
+        recursiveFileLookup=True,
+        pathGlobFilter=CSV_GLOB,
     )
 
 

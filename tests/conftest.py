@@ -16,7 +16,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--data-sets",
         default=DEFAULT_DATA_SETS,
-        help="comma-separated folders under TEST_DATA_DIR, or 'awkward' or 'empty', which the tests build",
+        help="comma-separated folders under TEST_DATA_DIR, or 'awkward', 'awkward-SEED' or 'empty', which are built",
     )
 
 
@@ -57,6 +57,8 @@ def data(request, spark, tmp_path_factory):
     """Each of the data sets named by --data-sets."""
     if request.param == "awkward":
         return request.getfixturevalue("awkward")
+    if request.param.startswith("awkward-"):
+        return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=int(request.param.partition("-")[2]))
     if request.param == "empty":
         return write_tables(tmp_path_factory.mktemp("empty"))
     return DataSet(Path(os.environ["TEST_DATA_DIR"]) / request.param)
