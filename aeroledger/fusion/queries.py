@@ -48,7 +48,7 @@ def daily_bundle(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RU
         new_folder(spark, "bundle"),
         adsb_releases=table_path(data_dir, "airframe_releases"),
         positions=table_path(data_dir, "positions"),
-        registry_history_path=table_path(data_dir, "registry_published"),
+        registry_release=table_path(data_dir, "registry_published"),
         registry_snapshots=table_path(data_dir, "registry_snapshots"),
         submissions=table_path(data_dir, "submission_files"),
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a freshly scanned table over all cores if its files give fewer tasks than that.
+    """Deal a freshly scanned table over all cores unless its files give more tasks than there are cores.
 
-    A large input already has enough splits and is returned as it is, so its documents are never shuffled.
+    What is shuffled is thus at most one split per core. A larger input is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows

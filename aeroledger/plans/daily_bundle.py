@@ -19,7 +19,7 @@ def publish_bundle(
     *,
     adsb_releases: str,
     positions: str,
-    registry_history_path: str | None,
+    registry_release: str | None,
     registry_snapshots: str,
     submissions: str,
 ) -> DataFrame:
@@ -31,7 +31,7 @@ def publish_bundle(
         spark,
         lambda: adsb_history.extend_release(spark, adsb_releases, positions, output, undated_as=run_date),
         lambda: registry_history.publish_history(
-            spark, registry_snapshots, output, registry_history_path, undated_as=run_date
+            spark, registry_snapshots, output, registry_release, undated_as=run_date
         ),
         lambda: community_store.publish_release(spark, submissions, output, run_date),
     )

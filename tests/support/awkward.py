@@ -67,7 +67,7 @@ def _positions(pick) -> list[dict]:
                 "db_flags": pick([0, 0, None]),
                 "own_op": pick([' say "hi", \\ bye ', "two\nlines\r\nand\rmore", "", "", None]),
                 "build_year": pick([0, 1999, 1999, 1999]),
-                "descr": pick(["\U0001f6e9", "￮", "", "", ""]),
+                "descr": pick(["\U0001f6e9", "\uffee", "", "", ""]),
                 "aircraft_category": pick(["A1", "A3", "", None]),
                 "lat": pick([10.001, 10.011, 10.021, 10.041, -0.0, -0.005, 90.0, 91.0, math.nan, None]),
                 "lon": pick([179.995, -179.995, -180.0, 180.0, 179.985, 5.0, math.inf, None]),
@@ -286,7 +286,7 @@ def pack_zip(members: dict[str, list[str]]) -> bytes:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as volume:
         for name, lines in members.items():
-            volume.writestr(name, "﻿" + "".join(f"{line}\r\n" for line in lines))
+            volume.writestr(name, "\ufeff" + "".join(f"{line}\r\n" for line in lines))
     return packed.getvalue()
 
 

@@ -112,8 +112,10 @@ def test_an_airline_with_a_damaged_document_is_reported_and_left_alone(spark, tm
 
 
 def test_only_airlines_with_changes_get_a_change_file(spark, tmp_path):
-    pages = [page(code, day, {"registration": "Q1", "sub_fleet_code_id": fleet}) for code, day, fleet in
-             [("AA", 1, "X"), ("AA", 2, "Y"), ("BB", 1, "X"), ("BB", 2, "X")]]
+    pages = [
+        page(code, day, {"registration": "Q1", "sub_fleet_code_id": fleet})
+        for code, day, fleet in [("AA", 1, "X"), ("AA", 2, "Y"), ("BB", 1, "X"), ("BB", 2, "X")]
+    ]
     fleet_refresh.export_changes(spark, FleetInput(files.put_pages(tmp_path / "pages", pages)), str(tmp_path), RUN_TIME)
     ((name, text),) = files.visible_files(tmp_path / "changes").items()
     change = {"registration": "Q1", "timestamp": "2026-03-02", "property": "operator.sub_fleet_code"}
