@@ -1,7 +1,7 @@
 """CSV releases, named by their dataset and the days they cover.
 
-A release is a folder of part files that all tasks write side by side. Every part has the header, and the parts in
-name order hold the rows in release order.
+A release is a folder of part files that all tasks write side by side. Every part has the header. If the rows
+are sorted, the parts in name order hold them in that order.
 """
 
 from collections.abc import Iterable
