@@ -28,6 +28,12 @@ QUERY_PACKAGES = ("adsb", "registry", "community", "fleet", "fusion", "linkage",
 
 UPDATE_NEEDED = 1
 
+# A command that writes nothing prints this many rows.
+SHOWN_ROWS = 20
+
+# Parameters that have no form on the command line.
+PYTHON_ONLY = ("spark", "layout")
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query over a folder of input tables, by PACKAGE.NAME."""
@@ -43,10 +49,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def run_query(spark: SparkSession, query: str, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a ready-made query over a folder of input tables. Its rows are shown, or written to `output` as Parquet."""
     rows = ready_made_queries()[query](spark, data_dir)
-    if output is not None:
-        return write_table(rows, output)
-    rows.show()
-    return rows
+    return rows if output is None else write_table(rows, output)
 
 
 # A command's options are the parameters of its function.
@@ -133,8 +136,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if isinstance(result, Release):
         print(result.path)
         result = result.rows
-    if shown:
-        result.show(shown)
+    if shown or options.get("output") is None:
+        result.show(shown or SHOWN_ROWS, truncate=False)
     return 0
 
 
@@ -150,7 +153,8 @@ def _fleet_input(
 
 
 def _parameters(function: Callable) -> dict[str, inspect.Parameter]:
-    return {name: parameter for name, parameter in inspect.signature(function).parameters.items() if name != "spark"}
+    parameters = inspect.signature(function).parameters
+    return {name: parameter for name, parameter in parameters.items() if name not in PYTHON_ONLY}
 
 
 def _takes_fleet_input(job: Callable) -> bool:
@@ -176,6 +180,5 @@ def _parser() -> argparse.ArgumentParser:
             default = clock.get(option, parameter.default)
             presence = {"required": True} if default is inspect.Parameter.empty else {"default": default}
             command.add_argument(f"--{option.replace('_', '-')}", **presence, **options.get(option, _PATH))
-        shown = 0 if "output" in parameters else 20
-        command.add_argument("--show", type=int, default=shown, metavar="ROWS", help="print this many result rows")
+        command.add_argument("--show", type=int, metavar="ROWS", help="print this many result rows")
     return parser

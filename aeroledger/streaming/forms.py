@@ -7,6 +7,7 @@ from aeroledger import schemas
 from aeroledger.community import store, tags, validation
 from aeroledger.community.forms import parse_forms
 from aeroledger.functions.times import utc_date
+from aeroledger.sinks.folders import write_table
 from aeroledger.sources.submissions import scan_tag_definitions
 from aeroledger.sources.tables import stream_table
 from aeroledger.streaming.batches import BatchTable, drain
@@ -23,7 +24,7 @@ def stream_form_triage(
     output: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append one verdict per arriving form to OUTPUT/verdicts, and return that table.
+    """Append one verdict per arriving form to OUTPUT/verdicts, then renew and return OUTPUT/daily_counts.
 
     The tag types in use are read from the stored `submissions` once per call.
     """
@@ -37,7 +38,7 @@ def stream_form_triage(
             verdicts.write(validation.triage_submissions(parsed, problems, "author_id", "opened_at"), batch_id)
 
     drain(stream_table(spark, source, schemas.SUBMISSION_FORMS, files_per_batch), output, assess)
-    return verdicts.all_rows(spark)
+    return write_table(daily_verdicts(verdicts.all_rows(spark)), f"{output}/daily_counts")
 
 
 def daily_verdicts(verdicts: DataFrame) -> DataFrame:

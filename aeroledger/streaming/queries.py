@@ -40,7 +40,7 @@ def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def form_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of the verdicts that arriving forms get."""
     inputs = table_paths(data_dir, "submission_forms", "submission_files", "tag_definitions")
-    return forms.daily_verdicts(forms.stream_form_triage(spark, *inputs, new_folder(spark, "stream")))
+    return forms.stream_form_triage(spark, *inputs, new_folder(spark, "stream"))
 
 
 def fleet_catalog(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

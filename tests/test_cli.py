@@ -27,6 +27,11 @@ def test_a_query_is_written_as_a_table(spark, awkward, tmp_path):
     assert spark.read.parquet(output).count() == 5
 
 
+def test_a_query_without_output_is_printed_once(spark, awkward, capsys):
+    assert cli.main(["query", "--query", "community.stats", "--data-dir", awkward.dir]) == 0
+    assert capsys.readouterr().out.count("contributors") == 1
+
+
 def test_a_check_of_the_definitions_lists_new_tags_and_signals_them(spark, awkward, capsys):
     inputs = ["--submissions", awkward.path("submission_files"), "--definitions", awkward.path("tag_definitions")]
     assert cli.main(["community-check-tags", *inputs]) == cli.UPDATE_NEEDED

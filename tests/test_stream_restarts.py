@@ -129,8 +129,9 @@ def test_catalog_and_change_feed_equal_those_of_one_update(spark, awkward, tmp_p
 def test_every_form_is_assessed_once(spark, awkward, tmp_path, interrupted):
     feed, rows = Feed(tmp_path, "submission_forms"), awkward.rows("submission_forms")
     inputs = feed.path, awkward.path("submission_files"), awkward.path("tag_definitions"), str(tmp_path / "out")
-    verdicts = interrupted(feed, [rows[1::2], rows[::2]], lambda: forms.stream_form_triage(spark, *inputs))
-    assert_same_rows(forms.daily_verdicts(verdicts), streaming.form_triage(spark, awkward.dir))
+    counts = interrupted(feed, [rows[1::2], rows[::2]], lambda: forms.stream_form_triage(spark, *inputs))
+    assert_same_rows(counts, streaming.form_triage(spark, awkward.dir))
+    assert spark.read.parquet(str(tmp_path / "out/verdicts")).count() == len(rows)
 
 
 def test_every_trace_file_is_decoded_once(spark, awkward, tmp_path, interrupted):
