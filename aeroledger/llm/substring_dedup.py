@@ -97,10 +97,10 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_excerpts: int) -> Data
 
 def _shared_excerpts(texts: DataFrame, window: int, anchor_excerpts: int) -> DataFrame:
     """For each `key` that has any, the `excerpts` whose anchor occurs again, with the `block` that each belongs in."""
-    fields = {"anchor": "array<long>", "start": "array<int>", "length": "array<int>"}
+    fields = {"anchor": "array<long>", "start": "array<int>", "length": "array<int>", "uses": "array<int>"}
     anchored = materialize(extend(texts, Step("text", fields, partial(_anchors, window)), keep=["key", *fields]))
     excerpts = anchored.select("key", F.inline(F.arrays_zip(*fields)))
-    shared = excerpts.groupBy("anchor").count().where(F.col("count") > 1)
+    shared = excerpts.groupBy("anchor").agg(F.sum("uses").alias("count")).where(F.col("count") > 1)
     parts = F.ceil(F.col("count") / anchor_excerpts)
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("key", "start"), parts))
     excerpt = F.struct("start", "length", block.alias("block"), (parts > 1).alias("is_crowded"))
@@ -114,10 +114,14 @@ def _window_starts(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _anchors(window: int, texts: pa.Array) -> list[pa.Array]:
-    """The anchor, first word and number of words of each excerpt. Every window lies in exactly one excerpt."""
+    """Each excerpt's anchor, first word and number of words, and whether it holds its anchor once or twice and more.
+
+    Every window lies in exactly one excerpt.
+    """
     words, run = Words(texts), min(ANCHOR_WORDS, window)
     starts, offsets = _window_starts(words, window)
-    anchors = sliding(sliding(words.hashes(), run, chain), window - run + 1, np.minimum)[starts]
+    runs = sliding(words.hashes(), run, chain)
+    anchors = sliding(runs, window - run + 1, np.minimum)[starts]
     is_edge = np.append(anchors != np.roll(anchors, 1), True)
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
@@ -128,8 +132,11 @@ def _anchors(window: int, texts: pa.Array) -> list[pa.Array]:
     lengths = np.diff(firsts, append=len(starts)) + window - 1
     by_text = np.searchsorted(firsts, offsets)
     places = starts[firsts] - words.offsets[owners(by_text)]
-    columns = (anchors[firsts].view(np.int64), places.astype(np.int32), lengths.astype(np.int32))
-    return [as_lists(values, by_text) for values in columns]
+    inner = lengths - run + 1
+    is_anchor = runs[ranges(starts[firsts], inner)] == np.repeat(anchors[firsts], inner)
+    uses = np.minimum(np.add.reduceat(is_anchor, offsets_of(inner)[:-1]), 2)
+    numbers = (values.astype(np.int32) for values in (places, lengths, uses))
+    return [as_lists(values, by_text) for values in (anchors[firsts].view(np.int64), *numbers)]
 
 
 def _excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,15 +175,15 @@ def _parse(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         twins = np.flatnonzero(copies[codes] > 1)
         yield _findings(block, twins, 0, Words(block["words"].take(distinct)).counts[codes[twins]])
 
-        anchors = block["block"].to_numpy()[distinct]
-        is_needed = np.isin(anchors, anchors[copies == 1])
+        anchors, is_crowded = (block[name].to_numpy(zero_copy_only=False)[distinct] for name in ("block", "is_crowded"))
+        is_needed = is_crowded | np.isin(anchors, anchors[copies == 1])
         if is_needed.any():
             rows = distinct[is_needed]
             reference = ReferenceBlock(block["words"].take(rows))
             passage, start, length = reference.long_factors(np.flatnonzero(copies[is_needed] == 1), window)
             yield _findings(block, rows[passage], start, length)
 
-        rows = distinct[block["is_crowded"].to_numpy(zero_copy_only=False)[distinct]]
+        rows = distinct[is_crowded]
         words = Words(block["words"].take(rows))
         starts, offsets = _window_starts(words, window)
         prints = np.column_stack([sliding(words.hashes(seed), window, chain)[starts] for seed in (1, 2)])
