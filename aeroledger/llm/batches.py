@@ -45,16 +45,17 @@ def extend(rows: DataFrame, *steps: Step, keep: Sequence[str] = (), chunk_bytes:
     for step in steps:
         shape = shape.withColumns({name: F.lit(None).cast(kind) for name, kind in step.fields.items()})
     schema = (shape.select(*map(column, keep)) if keep else shape).schema
-    names = schema.names
+    given, names = rows.columns, schema.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, chunk_bytes):
-            arrays = dict(zip(chunk.schema.names, chunk.columns))
+            arrays = dict(zip(given, chunk.columns))
             for step in steps:
                 arrays.update(zip(step.fields, step.compute(arrays[step.source])))
             yield pa.record_batch([arrays[name] for name in names], names=names)
 
-    return rows.mapInArrow(run, schema)
+    # mapInArrow cannot take columns whose names need quoting.
+    return rows.toDF(*(f"column{place}" for place in range(len(given)))).mapInArrow(run, schema)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
