@@ -1,26 +1,30 @@
 """Strict JSON parsing that keeps the type and the spelling of every value.
 
-`with_parsed_json` gives a variant, which suits documents of a known shape. Open-ended records need more, because
-a variant forgets how a number was written, so that 1 and 1.0 look alike. `with_json_records` therefore labels
-each scalar before parsing and hands out *labelled values*, which are plain strings:
+A variant forgets how a number was written, so that 1 and 1.0 look alike, and it limits the size of a document.
+`labelled` instead labels each scalar before parsing and hands out *labelled values*, which are plain strings:
 
     JSON             labelled value
     "abc"            :abc
     1.0, true, null  1.0:   true:   null:
     [1, "a"]         ["1:",":a"]         (lists and objects are JSON text with labelled scalars inside)
 
-SQL null then always means that a key is absent. The other functions here read labelled values.
+SQL null then always means that a key is absent. A repeated key keeps its last value.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroledger.functions.evaluation import once, pinned
-from aeroledger.functions.text import matches
+from aeroledger.functions.text import ColumnOrName, matches
 
 STRING_LABEL = ":"
 NULL = "null:"
 
+# Options that make Spark's parser accept all of JSON, and nothing else.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _BARE_WORD = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null"
 _COLON = r"[ \t\r\n]*+:"
@@ -29,20 +33,13 @@ _NEXT_SCALAR = rf'{_KEYS_AND_PUNCTUATION}(?:"({_STRING_BODY})"|({_BARE_WORD})(?!
 _NEXT_LABELLED_SCALAR = rf'{_KEYS_AND_PUNCTUATION}(?:("):({_STRING_BODY}")|"([^:]++):")'
 
 
-def with_parsed_json(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Add the variant column `name`, which is null unless the column `text` is exactly one JSON value.
-
-    A repeated key keeps its last value; this switches the session's variant parser to that rule.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def labelled(text: ColumnOrName) -> Column:
+    """The labelled value of JSON text of any size; null unless the text is exactly one JSON value."""
     # Spark ignores whatever follows the first value. A seal placed after the text is reached only if nothing does.
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return rows.withColumn(name, pinned(once(sealed, unseal)))
+    sealed = F.concat(F.lit("["), F.regexp_replace(text, _NEXT_SCALAR, '$1"$3:$2"'), F.lit(","), seal, F.lit("]"))
+    pair = F.from_json(sealed, "array<string>", STRICT_JSON)
+    return once(pair, lambda parsed: F.when(F.get(parsed, 1) == seal, F.get(parsed, 0)))
 
 
 def with_json_records(rows: DataFrame, name: str, text: str) -> DataFrame:
@@ -51,10 +48,8 @@ def with_json_records(rows: DataFrame, name: str, text: str) -> DataFrame:
     Each record is a map from key to labelled value, or null if it is not an object. Text that is not JSON gives
     null instead of a list.
     """
-    parsed = with_parsed_json(rows.withColumn(name, F.regexp_replace(text, _NEXT_SCALAR, '$1"$3:$2"')), name, name)
-    listed = F.try_variant_get(name, "$", "array<map<string, string>>")
-    lone = F.array(F.try_variant_get(name, "$", "map<string, string>"))
-    return parsed.withColumn(name, F.when(F.isnotnull(name), F.ifnull(listed, lone)))
+    records = once(labelled(text), lambda value: F.when(value.isNotNull(), F.coalesce(elements(value), F.array(value))))
+    return rows.withColumn(name, pinned(F.transform(records, members)))
 
 
 def json_type(value: Column) -> Column:
@@ -106,13 +101,24 @@ def cell_text(value: Column) -> Column:
 
 def members(value: Column) -> Column:
     """An object as a map from key to labelled value; null for every other type."""
-    return F.try_variant_get(F.try_parse_json(F.when(value.startswith("{"), value)), "$", "map<string, string>")
+
+    def last_of_each(pairs: Column) -> Column:
+        keys = F.array_distinct(F.map_keys(pairs))
+        names, values = F.reverse(F.map_keys(pairs)), F.reverse(F.map_values(pairs))
+        last = F.transform(keys, lambda key: F.element_at(values, F.array_position(names, key).cast("int")))
+        return F.when(F.size(keys) < F.size(pairs), F.map_from_arrays(keys, last)).otherwise(pairs)
+
+    return once(F.from_json(F.when(value.startswith("{"), value), "map<string, string>", STRICT_JSON), last_of_each)
+
+
+def elements(value: Column) -> Column:
+    """The labelled values in a list; null for every other type."""
+    return F.from_json(F.when(value.startswith("["), value), "array<string>", STRICT_JSON)
 
 
 def children(value: Column) -> Column:
     """The labelled values directly inside a list or an object; null for scalars."""
-    elements = F.try_variant_get(F.try_parse_json(value), "$", "array<string>")
-    return F.when(value.startswith("["), elements).otherwise(F.map_values(members(value)))
+    return F.coalesce(elements(value), F.map_values(members(value)))
 
 
 def with_string_members(record: Column, *names: str) -> Column:
@@ -124,5 +130,35 @@ def with_string_members(record: Column, *names: str) -> Column:
 
 def record_text(record: Column) -> Column:
     """A record as one line of JSON."""
-    pairs = F.transform_values(record, lambda key, value: F.concat(json_string(key), F.lit(":"), json_text(value)))
+    return object_text(F.transform_values(record, lambda _, value: json_text(value)))
+
+
+def object_text(texts: Column) -> Column:
+    """A JSON object from a map of keys to JSON texts."""
+    pairs = F.transform_values(texts, lambda key, text: F.concat(json_string(key), F.lit(":"), text))
     return F.concat(F.lit("{"), F.array_join(F.map_values(pairs), ","), F.lit("}"))
+
+
+def array_text(texts: Column) -> Column:
+    """A JSON list from an array of JSON texts."""
+    return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
+
+
+def as_json(value: ColumnOrName) -> Column:
+    """Any Spark value as JSON text, nulls included."""
+    listed = F.to_json(F.array(value), {"ignoreNullFields": "false"})
+    return once(listed, lambda text: F.substr(text, F.lit(2), F.length(text) - 2))
+
+
+def patched_text(record: Column, changes: Mapping[str, Column]) -> Column:
+    """A record as JSON, with the JSON texts of `changes` at their dotted paths. Missing parents are made."""
+
+    def patch(own: Column) -> Column:
+        replaced = []
+        for key in dict.fromkeys(path.partition(".")[0] for path in changes):
+            inside = {path.partition(".")[2]: text for path, text in changes.items() if path.startswith(f"{key}.")}
+            replaced += [F.lit(key), patched_text(members(own[key]), inside) if inside else changes[key]]
+        merged = F.map_zip_with(own, F.create_map(*replaced), lambda _, old, new: F.coalesce(new, json_text(old)))
+        return object_text(merged)
+
+    return once(F.coalesce(record, F.create_map()), patch)

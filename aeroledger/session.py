@@ -1,8 +1,7 @@
 """Spark sessions and their settings."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,20 +27,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the caller's SQL settings and these on top. The caller's stays as it is."""
+    side = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if key in settings or side.conf.isModifiable(key) or not key.startswith("spark."):
+            side.conf.set(key, value)
+    return side
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -26,10 +26,26 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("data", names, indirect=True, scope="session")
 
 
+def given_tables(name: str) -> DataSet:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@pytest.fixture(autouse=True)
+def settings_stay_as_they_are(request):
+    """No job may change the settings of the session that it was given."""
+    session = request.getfixturevalue("spark") if "spark" in request.fixturenames else None
+    before = session and session.conf.getAll
+    yield
+    assert (session and session.conf.getAll) == before
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         # The tests write thousands of tiny files, and checksum files would double that number.
@@ -46,7 +62,7 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """The middle-sized sample tables."""
-    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,4 +80,4 @@ def data(request, spark, tmp_path_factory):
         return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=int(request.param.partition("-")[2]))
     if request.param == "empty":
         return write_tables(tmp_path_factory.mktemp("empty"))
-    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return given_tables(request.param)
