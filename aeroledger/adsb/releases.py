@@ -48,8 +48,9 @@ def later_than(rows: DataFrame, column: str, history_end: date | None) -> DataFr
 
 
 def append_days(history: DataFrame, airframe_days: DataFrame, history_end: date | None) -> DataFrame:
-    """The history, unchanged, followed by the aircraft-days after its end, which are marked `appended`."""
+    """The history, unchanged, then the aircraft-days after its end, marked `appended`, in whole milliseconds."""
     appended = later_than(airframe_days, "day", history_end).selectExpr(*RELEASE_HEADER, "true AS appended")
+    appended = appended.withColumn("event_time", F.timestamp_millis(F.unix_millis("event_time")))
     return history.selectExpr(*RELEASE_HEADER, "false AS appended").unionByName(appended)
 
 

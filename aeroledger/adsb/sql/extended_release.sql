@@ -1,6 +1,7 @@
 -- The published rows, followed by the aircraft-days after the last day that a file name mentions.
 WITH history AS ${adsb/combined_release}, fresh AS (
-    SELECT * FROM ${adsb/airframe_days} WHERE coalesce(day > (SELECT max(release_end) FROM history), true)
+    SELECT * REPLACE (date_trunc('millisecond', event_time) AS event_time) FROM ${adsb/airframe_days}
+    WHERE coalesce(day > (SELECT max(release_end) FROM history), true)
 ), covered AS (
     SELECT release_start AS day FROM history UNION SELECT release_end FROM history UNION SELECT day FROM fresh
 )

@@ -11,7 +11,7 @@ from aeroledger.adsb import releases
 from aeroledger.adsb.consolidation import as_airframe_days, consolidate_airframes, order_airframes
 from aeroledger.days import days_present, on_days, requested_days
 from aeroledger.sinks.csv_releases import Release, airframe_history_path, write_airframe_history
-from aeroledger.sinks.folders import retire, write_partitions
+from aeroledger.sinks.folders import Progress, recover, write_partitions
 from aeroledger.sources.csv_releases import resolve_release, scan_airframe_csv, scan_release_names
 from aeroledger.sources.tables import scan_parquet_parts, scan_positions
 from aeroledger.storage import Location
@@ -37,11 +37,12 @@ def extend_release(
     Earlier days are never added, even if the history lacks them; `backfill` rebuilds those. A release that covers
     no known day is named by `undated_as`.
     """
+    recover(Location(spark, output))
     history = resolve_release(spark, history)
     history_start, history_end = releases.date_coverage(scan_release_names(spark, history))
     new_positions = releases.later_than(scan_positions(spark, positions), "export_date", history_end)
     new_rows = materialize(order_airframes(consolidate_airframes(new_positions)))
-    old_rows = releases.concat_releases(scan_airframe_csv(spark, history, numbered=False))
+    old_rows = releases.concat_releases(scan_airframe_csv(spark, history))
     rows = releases.append_days(old_rows, new_rows, history_end)
 
     new_days = days_present(new_rows, "day")
@@ -71,19 +72,16 @@ def backfill(
     days = requested_days(day, start, end)
     if days is None:
         raise ValueError("give one date, or a start and an end")
-    progress = Location(spark, f"{output}/_progress/{days.start}_{days.end}")
-    finished = set(map(date.fromisoformat, progress.children()))
-
-    for chunk in batched((pending for pending in days.days() if pending not in finished), days_per_chunk):
+    progress = Progress(spark, output, f"{days.start}_{days.end}")
+    for chunk in batched(progress.unfinished(days.days()), days_per_chunk):
         heard = scan_positions(spark, positions).where(F.col("export_date").isin(*chunk))
         airframe_days = consolidate_airframes(heard).hint("rebalance", "day")
         write_partitions(airframe_days, f"{output}/days", "day", chunk)
-        for rebuilt in chunk:
-            (progress / str(rebuilt)).make_folder()
+        progress.note(chunk)
 
     stored = scan_parquet_parts(spark, f"{output}/days", schemas.AIRFRAME_DAYS)
     rows = as_airframe_days(on_days(stored, "day", days))
     if days.days():
         write_airframe_history(order_airframes(rows), airframe_history_path(output, days.start, days.last))
-    retire(progress)
+    progress.close()
     return rows

@@ -1,34 +1,63 @@
 """Publishing folders so that readers never see half of one.
 
-Output is written under `_staging` and renamed into place when it is complete. Whatever it replaces moves to
-`_superseded` and stays there for the operator's retention rules. Spark's readers skip both folders.
+Output is written under `_staging` and renamed into place when it is complete. Whatever it replaces waits under
+`_replacing` for that moment, so that the next run can put it back if the process dies between the two renames. It
+then moves to `_superseded` and stays there for the operator's retention rules. Readers skip all three folders.
 """
 
+import threading
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeroledger.storage import Location
+from aeroledger.storage import REPLACING, STAGING, SUPERSEDED, Location
 
-STAGING = "_staging"
-SUPERSEDED = "_superseded"
+# Keeps one thread of a job from taking another's replacement in progress for an interrupted one.
+_RENAMING = threading.Lock()
 
 
-def retire(location: Location) -> Location | None:
-    """Take a folder out of sight, and return where under `_superseded` its content is kept."""
-    if not location.exists():
-        return None
-    kept = location.parent / SUPERSEDED / f"{location.name}.{uuid.uuid4().hex}"
-    location.move_to(kept)
-    return kept
+class Progress:
+    """Notes under OUTPUT/_progress of the days that one request has finished, so that a stopped run can go on."""
+
+    def __init__(self, spark: SparkSession, output: str, request: str) -> None:
+        self._folder = Location(spark, f"{output}/_progress/{request}")
+
+    def unfinished(self, days: Iterable[date]) -> list[date]:
+        """Those of `days` that no earlier attempt has noted."""
+        finished = set(self._folder.children())
+        return [day for day in days if str(day) not in finished]
+
+    def note(self, days: Iterable[date]) -> None:
+        """Record that these days are done."""
+        for day in days:
+            (self._folder / str(day)).make_folder()
+
+    def close(self) -> None:
+        """End the request, so that making it again starts afresh."""
+        retire(self._folder)
+
+
+def retire(location: Location) -> None:
+    """Take a folder out of sight, if it exists. Its content is kept under `_superseded`."""
+    if location.exists():
+        location.move_to(_resting_place(location))
+
+
+def recover(folder: Location) -> None:
+    """Put back whatever a killed run took out of `folder` and did not replace."""
+    with _RENAMING:
+        for name in (folder / REPLACING).children():
+            _conclude(folder / name)
 
 
 @contextmanager
 def published(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a path to write to. It takes the place of `path` if the block ends without an error."""
     target = Location(spark, path)
+    recover(target.parent)
     draft = target.parent / STAGING / uuid.uuid4().hex
     yield draft.uri
     _swap_in(draft, target)
@@ -42,6 +71,7 @@ def published_partitions(spark: SparkSession, table: str, column: str, values: I
     never leaves that day's earlier rows behind. All other partitions stay as they are.
     """
     target = Location(spark, table)
+    recover(target)
     draft = target / STAGING / uuid.uuid4().hex
     yield draft.uri
     written = {name for name in draft.children() if name.startswith(f"{column}=")}
@@ -65,9 +95,21 @@ def write_partitions(rows: DataFrame, table: str, column: str, values: Iterable[
 
 
 def _swap_in(draft: Location, target: Location) -> None:
-    previous = retire(target)
-    try:
-        draft.move_to(target)
-    finally:
-        if previous is not None and not target.exists():
-            previous.move_to(target)
+    with _RENAMING:
+        if not target.exists():
+            draft.move_to(target)
+            return
+        target.move_to(target.parent / REPLACING / target.name)
+        try:
+            draft.move_to(target)
+        finally:
+            _conclude(target)
+
+
+def _conclude(target: Location) -> None:
+    """End a replacement: the previous content retires if `target` is there, and returns if it is not."""
+    (target.parent / REPLACING / target.name).move_to(_resting_place(target) if target.exists() else target)
+
+
+def _resting_place(location: Location) -> Location:
+    return location.parent / SUPERSEDED / f"{location.name}.{uuid.uuid4().hex}"

@@ -7,19 +7,25 @@ import posixpath
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Where output lies while it is written, while it is being replaced, and after it was replaced.
+STAGING, REPLACING, SUPERSEDED = WORK_FOLDERS = ("_staging", "_replacing", "_superseded")
+
+# The connections that this task has opened, by scheme and authority.
+_FILE_SYSTEMS: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 class Location:
     """A file or folder, reached through the Hadoop file system and credentials of the session."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._spark = spark
+        self.spark = spark
         self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._file_system.makeQualified(given)
         self.uri: str = self._path.toString()
 
     def __truediv__(self, child: str) -> Location:
-        return Location(self._spark, f"{self.uri}/{child}")
+        return Location(self.spark, f"{self.uri}/{child}")
 
     @property
     def name(self) -> str:
@@ -29,7 +35,7 @@ class Location:
     @property
     def parent(self) -> Location:
         """The folder that holds this path."""
-        return Location(self._spark, self._path.getParent().toString())
+        return Location(self.spark, self._path.getParent().toString())
 
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
@@ -65,5 +71,8 @@ def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     authority, _, path = rest.lstrip("/").partition("/")
-    file_system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}")
+    store = f"{'s3' if scheme == 's3a' else scheme}://{authority}"
+    if store not in _FILE_SYSTEMS:
+        _FILE_SYSTEMS[store] = fs.FileSystem.from_uri(store)
+    file_system, root = _FILE_SYSTEMS[store]
     return file_system, f"{root.rstrip('/')}/{path}"
