@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aeroledger.adsb.releases import dated_rows
 from aeroledger.functions.evaluation import pinned
 from aeroledger.functions.identifiers import registration_key
+from aeroledger.operators.joins import join_back
 from aeroledger.operators.runs import collapse_runs
 from aeroledger.schemas import IDENTITY_COLUMNS
 
@@ -64,8 +65,11 @@ def best_known_identity(release_rows: DataFrame) -> DataFrame:
     )
 
 
-def registration_conflicts(release_rows: DataFrame) -> DataFrame:
-    """Registrations heard under several codes on one day, with the code they are heard under on most days."""
+def conflicting_codes(release_rows: DataFrame) -> DataFrame:
+    """Each `code` of a registration that was heard under several on one day, with their number and its usual code.
+
+    The usual code is the one that the registration is heard under on most days. No group is gathered.
+    """
     heard = registration_code_days(release_rows)
     usual = (
         heard.groupBy("registration", "code")
@@ -73,11 +77,13 @@ def registration_conflicts(release_rows: DataFrame) -> DataFrame:
         .groupBy("registration")
         .agg(F.expr("min_by(code, struct(-days, code)) AS usual_code"))
     )
-    conflicts = (
-        heard.groupBy("registration", "day")
-        .agg(F.expr("sort_array(collect_list(code)) AS codes"))
-        .where("size(codes) > 1")
-    )
-    return conflicts.join(usual, "registration").selectExpr(
-        "day", "registration", "codes", "size(codes) AS code_count", "usual_code"
-    )
+    counts = heard.groupBy("registration", "day").agg(F.expr("int(count(*)) AS code_count")).where("code_count > 1")
+    conflicts = join_back(heard, counts.join(usual, "registration"), ["registration", "day"], "inner")
+    return conflicts.select("day", "registration", "code", "code_count", "usual_code")
+
+
+def registration_conflicts(release_rows: DataFrame) -> DataFrame:
+    """`conflicting_codes` with the `codes` of each day and registration listed in one row."""
+    conflicts = conflicting_codes(release_rows).groupBy("day", "registration", "code_count", "usual_code")
+    listed = conflicts.agg(F.expr("sort_array(collect_list(code)) AS codes"))
+    return listed.select("day", "registration", "codes", "code_count", "usual_code")

@@ -9,7 +9,7 @@ from aeroledger.adsb import consolidation, history, movement, profiles, releases
 from aeroledger.days import ONE_DAY
 from aeroledger.plans import adsb_history, trace_ingest
 from aeroledger.sources.tables import read_table, scan_positions, table_path
-from aeroledger.sources.traces import scan_traces
+from aeroledger.sources.traces import list_traces
 from aeroledger.workspace import new_folder
 
 
@@ -25,7 +25,7 @@ def identity_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aircraft_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transponder codes that each export has trace files for."""
-    return traces.aircraft_manifest(scan_traces(spark, table_path(data_dir, "trace_docs")))
+    return traces.aircraft_manifest(list_traces(spark, table_path(data_dir, "trace_docs")))
 
 
 def screen_traces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def screen_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of every accepted trace file as a position, with all its columns."""
-    return traces.explode_traces(traces.screen_traces(scan_traces(spark, table_path(data_dir, "trace_docs"))))
+    return traces.explode_traces(traces.screen_traces(list_traces(spark, table_path(data_dir, "trace_docs"))))
 
 
 def store_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,11 @@ def registration_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.registration_conflicts(read_table(spark, data_dir, "airframe_releases"))
 
 
+def conflicting_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registration conflicts with one row per code, for placeholders that too many codes send to list in one."""
+    return history.conflicting_codes(read_table(spark, data_dir, "airframe_releases"))
+
+
 def daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each aircraft flew per day: take-offs, airborne time and distance."""
     return movement.daily_utilisation(read_table(spark, data_dir, "positions"))

@@ -4,18 +4,19 @@ A document is a JSON object with the aircraft's identity, a base `timestamp` and
 list of at least 14 slots of mixed types. One flaw rejects the whole document, never the run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeroledger.functions.json_values import with_parsed_json
+from aeroledger.functions import json_values
+from aeroledger.functions.evaluation import once, pinned
 from aeroledger.functions.text import file_name, non_empty
 from aeroledger.functions.times import from_epoch_seconds
 from aeroledger.operators.joins import broadcast_if_small, join_back
 from aeroledger.operators.partitioning import spread
 from aeroledger.schemas import POINT_DETAILS, ddl
-from aeroledger.sources.traces import TRACE_FILE_NAME
+from aeroledger.sources.traces import TRACE_FILE_NAME, with_bodies
 
 DEFAULT_FEED = "feed.example"
 
@@ -48,7 +49,9 @@ LAST_SLOT = 13
 # What an absent detail becomes, by type. Absent numbers are null.
 ABSENT_DETAILS = {"string": "''", "array<string>": "array()"}
 
-_TRACE = "try_variant_get(document, '$.trace', 'array<variant>')"
+# Each header value and each point is a variant of its own, so no limit on variants applies to a whole document.
+_HEADER_KEYS = ("icao", "timestamp", *(key for key, _, _ in HEADER_FIELDS.values()))
+_DOCUMENT = ddl(dict.fromkeys(_HEADER_KEYS, "variant") | {"trace": "array<variant>", "_seal": "string"})
 
 
 def trace_files(documents: DataFrame) -> DataFrame:
@@ -65,9 +68,9 @@ def aircraft_manifest(documents: DataFrame) -> DataFrame:
 
 
 def screen_traces(documents: DataFrame) -> DataFrame:
-    """Assess every trace file. Of several with the same code in one export, all but the greatest path are superseded.
+    """Assess the files of `list_traces`. Of several with one code in an export, only the greatest path counts.
 
-    The superseded paths are found from the names alone, so the bodies stay where they were read.
+    The superseded paths are found from the names alone, so the bodies stay where they are read.
     """
     files = trace_files(documents)
     contested = _files_per_code(files).where("files > 1")
@@ -89,30 +92,29 @@ def assess_documents(documents: DataFrame) -> DataFrame:
     if "verdict" not in documents.columns:
         documents = documents.withColumn("verdict", F.expr("string(NULL)"))
     year_is_good = rf"""
-        {_get("document", "$.year")} IS NULL OR {_is_number("document", "$.year")}
-        OR {_get("document", "$.year", "string")} RLIKE r'\A\s*[+-]?\d+\s*\z'
+        document.year IS NULL OR {_is_number("document.year", "$")}
+        OR {_get("document.year", "$", "string")} RLIKE r'\A\s*[+-]?\d+\s*\z'
     """
     point_is_good = f"{_get('point', f'$[{LAST_SLOT}]')} IS NOT NULL AND {_is_number('point', '$[0]')}"
     verdict = f"""
         CASE
-            WHEN given IS NOT NULL THEN given
-            WHEN {_get("document", "$", "struct<icao variant>")} IS NULL THEN 'unreadable'
-            WHEN NOT {_kind("document", "$.icao")} <=> 'STRING' THEN 'no_icao'
+            WHEN verdict IS NOT NULL THEN verdict
+            WHEN document IS NULL THEN 'unreadable'
+            WHEN NOT {_kind("document.icao", "$")} <=> 'STRING' THEN 'no_icao'
             WHEN ({year_is_good}) IS NOT TRUE THEN 'bad_year'
-            WHEN trace IS NULL OR {_is_number("document", "$.timestamp")} IS NOT TRUE THEN 'incomplete'
-            WHEN NOT forall(trace, point -> {point_is_good}) THEN 'bad_point'
+            WHEN document.trace IS NULL OR {_is_number("document.timestamp", "$")} IS NOT TRUE THEN 'incomplete'
+            WHEN NOT forall(document.trace, point -> {point_is_good}) THEN 'bad_point'
             ELSE 'ok'
         END
     """
-    # Inside a lambda the list of points is made once and never copied; as a generator it is not made again by filters.
-    assessed = f"inline(transform(array({_TRACE}), trace -> struct({verdict} AS verdict, size(trace) AS points)))"
-    pending = documents.selectExpr(
-        "* EXCEPT (verdict, body)", "verdict AS given", "IF(verdict IS NULL, body, NULL) AS body"
-    )
+    body = F.col("body")
+    document = F.when(F.isnull("verdict"), F.coalesce(_parsed(body), once(_tidied(body), _parsed)))
     return (
-        with_parsed_json(pending, "document", "body")
-        .selectExpr("* EXCEPT (given, body)", assessed)
-        .withColumn("points", F.expr("IF(verdict = 'ok', bigint(points), NULL)"))
+        with_bodies(documents)
+        .withColumn("document", pinned(document))
+        .drop("body")
+        .withColumn("verdict", pinned(F.expr(verdict)))
+        .withColumn("points", F.expr("IF(verdict = 'ok', bigint(size(document.trace)), NULL)"))
     )
 
 
@@ -126,22 +128,62 @@ def explode_traces(assessed: DataFrame, feed: str = DEFAULT_FEED, origin: Sequen
 
     Defaults stand in for absent keys only; an explicit null stays null. Slots beyond the last known are ignored.
     """
+    return _decode(assessed.where("verdict = 'ok'"), feed, origin)
+
+
+def positions_and_rejections(assessed: DataFrame, feed: str = DEFAULT_FEED, origin: Sequence[str] = ()) -> DataFrame:
+    """`explode_traces` and `rejected_files` in one pass. A file's `rejection` comes in a row without `export_date`."""
+    rejection = f"struct({', '.join([*origin, 'file_path', 'verdict AS reason', 'export_date'])})"
+    is_ok = F.col("verdict") == "ok"
+    told = {"rejection": F.when(~is_ok, F.expr(rejection)), "export_date": F.when(is_ok, F.col("export_date"))}
+    return _decode(assessed.withColumns(told), feed, [*origin, "rejection"])
+
+
+def with_event_time(points: DataFrame) -> DataFrame:
+    """Add `event_time`: the document's `base_time` plus the offset of the `point`, in whole milliseconds."""
+    timed = points.withColumn("event_time", F.expr(f"base_time + {_get('point', '$[0]', 'double')}"))
+    return timed.withColumn("event_time", from_epoch_seconds(F.col("event_time")))
+
+
+def with_altitude(points: DataFrame) -> DataFrame:
+    """Add `on_ground` for the altitude "ground", and `alt_baro` for a number, cut toward zero."""
+    return points.selectExpr(
+        "*",
+        f"IF({_is_number('point', '$[3]')}, {_get('point', '$[3]', 'int')}, NULL) AS alt_baro",
+        f"{_get('point', '$[3]', 'string')} <=> 'ground' AS on_ground",
+    )
+
+
+def with_aircraft_details(points: DataFrame) -> DataFrame:
+    """Add one `aircraft_*` column per known key of the point's details. Anything but an object counts as empty."""
+    # One cast reads all keys in a single pass. Keys with a default stay variants, which tell absent from null.
+    kinds = {key: "variant" if kind in ABSENT_DETAILS else kind for key, kind in POINT_DETAILS.items()}
+
+    def detail(key: str, kind: str) -> str:
+        value = f"details.{key}"
+        return _or_default(value, kind, ABSENT_DETAILS[kind]) if kind in ABSENT_DETAILS else value
+
+    unpacked = points.selectExpr("*", f"{_get('point', '$[8]', f'struct<{ddl(kinds)}>')} AS details")
+    details = (f"{detail(key, kind)} AS aircraft_{key}" for key, kind in POINT_DETAILS.items())
+    return unpacked.selectExpr("* EXCEPT (details)", *details)
+
+
+def _decode(assessed: DataFrame, feed: str, origin: Sequence[str]) -> DataFrame:
     identity = (
-        f"{_or_default(_get('document', f'$.{key}'), kind, absent)} AS {name}"
+        f"{_or_default(f'document.`{key}`', kind, absent)} AS {name}"
         for name, (key, kind, absent) in HEADER_FIELDS.items()
     )
-    points = assessed.where("verdict = 'ok'").selectExpr(
+    points = assessed.where("points IS DISTINCT FROM 0").selectExpr(
         *origin,
         "export_date",
-        f"{_get('document', '$.icao', 'string')} AS icao",
+        f"{_get('document.icao', '$', 'string')} AS icao",
         *identity,
-        f"{_get('document', '$.timestamp', 'double')} AS base_time",
-        f"{_TRACE} AS trace",
+        f"{_get('document.timestamp', '$', 'double')} AS base_time",
+        "IF(verdict = 'ok', document.trace, NULL) AS trace",
     )
     slots = PLACE_SLOTS | MOVEMENT_SLOTS
     return (
         points.selectExpr("* EXCEPT (trace)", "explode_outer(trace) AS point")
-        .where("point IS NOT NULL")
         .selectExpr("*", *(f"{_get('point', f'$[{slot}]', kind)} AS {name}" for name, (slot, kind) in slots.items()))
         .transform(with_event_time)
         .transform(with_altitude)
@@ -163,33 +205,43 @@ def explode_traces(assessed: DataFrame, feed: str = DEFAULT_FEED, origin: Sequen
     )
 
 
-def with_event_time(points: DataFrame) -> DataFrame:
-    """Add `event_time`: the document's `base_time` plus the offset of the `point`, in whole milliseconds."""
-    timed = points.withColumn("event_time", F.expr(f"base_time + {_get('point', '$[0]', 'double')}"))
-    return timed.withColumn("event_time", from_epoch_seconds(F.col("event_time")))
+def _parsed(text: Column) -> Column:
+    """The document as a struct; null unless it is one JSON object that the parser takes without complaint."""
+    # Spark ignores whatever follows the first value. A seal placed after the text is reached only if nothing does.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"_sealed":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    options = json_values.STRICT_JSON | {"columnNameOfCorruptRecord": "_damaged"}
 
+    def unseal(parsed: Column) -> Column:
+        is_whole = parsed["_damaged"].isNull() & (F.get(parsed["_sealed"], 1)["_seal"] == seal)
+        return F.when(is_whole, F.get(parsed["_sealed"], 0))
 
-def with_altitude(points: DataFrame) -> DataFrame:
-    """Add `on_ground` for the altitude "ground", and `alt_baro` for a number, cut toward zero."""
-    return points.selectExpr(
-        "*",
-        f"IF({_is_number('point', '$[3]')}, {_get('point', '$[3]', 'int')}, NULL) AS alt_baro",
-        f"{_get('point', '$[3]', 'string')} <=> 'ground' AS on_ground",
-    )
+    return once(F.from_json(sealed, f"_sealed array<struct<{_DOCUMENT}>>, _damaged string", options), unseal)
 
 
-def with_aircraft_details(points: DataFrame) -> DataFrame:
-    """Add one `aircraft_*` column per known key of the point's details. Anything but an object counts as empty."""
-    # One cast reads all keys in a single pass. Keys with a default stay variants, which tell absent from null.
-    kinds = {key: "variant" if kind in ABSENT_DETAILS else kind for key, kind in POINT_DETAILS.items()}
+def _tidied(text: Column) -> Column:
+    """A valid JSON object without what `_parsed` complains of: repeated keys, or a trace that is no list.
 
-    def detail(key: str, kind: str) -> str:
-        value = f"details.{key}"
-        return _or_default(value, kind, ABSENT_DETAILS[kind]) if kind in ABSENT_DETAILS else value
+    An object that repeats a key inside a header value or a detail, where no object is expected, becomes empty.
+    """
 
-    unpacked = points.selectExpr("*", f"{_get('point', '$[8]', f'struct<{ddl(kinds)}>')} AS details")
-    details = (f"{detail(key, kind)} AS aircraft_{key}" for key, kind in POINT_DETAILS.items())
-    return unpacked.selectExpr("* EXCEPT (details)", *details)
+    def plain(value: Column) -> Column:
+        is_refused = json_values.is_container(value) & F.try_parse_json(value).isNull()
+        return F.when(is_refused, "{}").otherwise(json_values.json_text(value))
+
+    def listed(value: Column, item: Callable[[Column], Column]) -> Column:
+        return F.coalesce(json_values.array_text(F.transform(json_values.elements(value), item)), F.lit("null"))
+
+    def keyed(value: Column, member: Callable[[Column, Column], Column]) -> Column:
+        return json_values.object_text(F.transform_values(json_values.members(value), member))
+
+    def point(value: Column) -> Column:
+        return listed(value, lambda slot: F.coalesce(keyed(slot, lambda _, detail: plain(detail)), plain(slot)))
+
+    def header_or_trace(key: Column, value: Column) -> Column:
+        return F.when(key == "trace", listed(value, point)).otherwise(plain(value))
+
+    return keyed(json_values.labelled(text), header_or_trace)
 
 
 def _files_per_code(files: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Putting every core to work before a step that is costly per row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -10,3 +11,17 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks keep the cluster busy: one for each shuffle partition, and at least one for each core."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def deal(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal what a few tasks have unpacked or listed over all tasks, by keys that tell the rows apart.
+
+    Such rows cost far more work than their bytes suggest, so adaptive execution is not left to merge the partitions.
+    """
+    return rows.repartition(task_count(rows), F.xxhash64(*keys))

@@ -10,6 +10,7 @@ Both jobs fill the same layout, and replace exactly the days they are run for:
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +18,23 @@ from pyspark.sql import functions as F
 from aeroledger import schemas
 from aeroledger.adsb import consolidation, traces
 from aeroledger.days import days_present, requested_days
-from aeroledger.operators.partitioning import spread
-from aeroledger.session import run_together
 from aeroledger.sinks.csv_releases import write_airframe_release
-from aeroledger.sinks.folders import write_partitions
+from aeroledger.sinks.folders import Progress, published_partitions, retire, write_partitions
 from aeroledger.sources.csv_releases import scan_airframe_release
-from aeroledger.sources.traces import scan_trace_archives, scan_traces, unpack_archives
-from aeroledger.workspace import cached, materialize
+from aeroledger.sources.tables import scan_parquet_parts
+from aeroledger.sources.traces import list_traces, scan_trace_archives, unpack_archives
+from aeroledger.storage import Location
+from aeroledger.workspace import materialize
+
+DAYS_PER_CHUNK = 7
+
+# The folder into which Spark writes the rows without an export date.
+_UNDATED = "export_date=__HIVE_DEFAULT_PARTITION__"
 
 
 def quarantine_traces(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Assess every trace file, write the rejected ones to the quarantine, and return all verdicts."""
-    assessed = traces.screen_traces(scan_traces(spark, source))
+    assessed = traces.screen_traces(list_traces(spark, source))
     verdicts = materialize(assessed.select("file_path", "export_date", "code", "verdict", "points"))
     days = days_present(verdicts, "export_date")
     write_partitions(traces.rejected_files(verdicts), f"{output}/quarantine", "export_date", days)
@@ -43,16 +49,24 @@ def release_days(
     start: date | None = None,
     end: date | None = None,
     feed: str = traces.DEFAULT_FEED,
+    days_per_chunk: int = DAYS_PER_CHUNK,
 ) -> DataFrame:
     """Publish the release of one day, of the days in [start, end), or of every export found in `source`.
 
-    Returns the rows of the written releases. A day without trace files is left as it is.
+    Days are done a chunk at a time, and a stopped run of the same request goes on with the unfinished ones. Returns
+    the rows of the written releases. A day without trace files is left as it is.
     """
-    with cached(traces.screen_traces(scan_traces(spark, source, requested_days(day, start, end)))) as assessed:
-        days = days_present(assessed, "export_date")
-        positions = _store_positions(assessed, output, days, feed)
-    airframe_days = materialize(consolidation.order_airframes(consolidation.consolidate_airframes(positions)))
-    write_airframe_release(airframe_days, f"{output}/release", days)
+    requested = requested_days(day, start, end)
+    listed = list_traces(spark, source, requested)
+    days = days_present(traces.trace_files(listed), "export_date")
+    progress = Progress(spark, output, f"release_{requested.start}_{requested.end}" if requested else "release")
+    for chunk in batched(progress.unfinished(days), days_per_chunk):
+        assessed = traces.screen_traces(listed.where(F.col("export_date").isin(*chunk)))
+        positions = _store_positions(assessed, output, chunk, feed)
+        airframe_days = materialize(consolidation.order_airframes(consolidation.consolidate_airframes(positions)))
+        write_airframe_release(airframe_days, f"{output}/release", chunk)
+        progress.note(chunk)
+    progress.close()
     return scan_airframe_release(spark, f"{output}/release").where(F.col("day").isin(days))
 
 
@@ -70,9 +84,9 @@ def ingest_archives(
     Returns one row per archive and aircraft, with the aircraft's number of `points` on the archive's day.
     """
     archives = scan_trace_archives(spark, source, requested_days(day, start, end))
-    with cached(traces.assess_documents(unpack_archives(spread(archives)))) as assessed:
-        days = days_present(assessed.select("export_date").union(archives.select("export_date")), "export_date")
-        positions = _store_positions(assessed, output, days, feed, origin=["archive_name"])
+    days = days_present(archives, "export_date")
+    assessed = traces.assess_documents(unpack_archives(archives))
+    positions = _store_positions(assessed, output, days, feed, origin=["archive_name"])
 
     keys = [*consolidation.AIRCRAFT_DAY, "archive_name"]
     identities = consolidation.distinct_observations(consolidation.filter_to_day(positions), keys)
@@ -89,13 +103,18 @@ def write_positions(positions: DataFrame, table: str, days: Sequence[date] = ())
 def _store_positions(
     assessed: DataFrame, output: str, days: Sequence[date], feed: str, origin: Sequence[str] = ()
 ) -> DataFrame:
-    """Write the positions and the quarantine, and return the stored positions, of which few columns will be read."""
+    """Write the positions and the quarantine, and return the stored positions, of which few columns will be read.
+
+    The documents are parsed once and never kept: the rejections are written along with the positions, into a
+    partition of their own that is turned into the quarantine before the others are published.
+    """
     spark = assessed.sparkSession
-    rejected = traces.rejected_files(assessed, *origin).hint("rebalance", "export_date")
-    run_together(
-        spark,
-        lambda: write_positions(traces.explode_traces(assessed, feed, origin), f"{output}/positions", days),
-        lambda: write_partitions(rejected, f"{output}/quarantine", "export_date", days),
-    )
+    decoded = traces.positions_and_rejections(assessed, feed, origin)
+    with published_partitions(spark, f"{output}/positions", "export_date", days) as draft:
+        decoded.write.partitionBy("export_date").parquet(draft)
+        undated = Location(spark, draft) / _UNDATED
+        rejected = scan_parquet_parts(spark, undated.uri, decoded.select("rejection").schema).select("rejection.*")
+        write_partitions(rejected.hint("rebalance", "export_date"), f"{output}/quarantine", "export_date", days)
+        retire(undated)
     schema = ", ".join([schemas.POSITIONS, *(f"{name} string" for name in origin)])
-    return spark.read.schema(schema).parquet(f"{output}/positions").where(F.col("export_date").isin(days))
+    return scan_parquet_parts(spark, f"{output}/positions", schema).where(F.col("export_date").isin(list(days)))

@@ -111,6 +111,8 @@ REGISTRY_PUBLISHED = """
 
 REGISTRY_ZIPS = "file_name string, download_date date, content binary"
 
+REGISTRY_CODES = "code_list string, code string, label string"
+
 SUBMISSION_FORMS = """
     issue_number bigint, issue_body string, author_username string, author_id bigint,
     opened_at timestamp, approved_at timestamp
@@ -146,6 +148,8 @@ FLIGHT_PAGES = f"""
     operational_flights {FLIGHTS}
 """
 
+CARRIERS = "airline string, name string, country string"
+
 CARRIER = "struct<iata_code string, icao_code string, name string, country string>"
 
 CATALOG_ENTRY = """struct<
@@ -181,6 +185,8 @@ TABLES = {
     "registry_snapshots": REGISTRY_SNAPSHOTS,
     "registry_published": REGISTRY_PUBLISHED,
     "registry_zips": REGISTRY_ZIPS,
+    "registry_downloads": REGISTRY_ZIPS,
+    "registry_codes": REGISTRY_CODES,
     "submission_forms": SUBMISSION_FORMS,
     "submission_files": SUBMISSION_FILES,
     "tag_definitions": TAG_DEFINITIONS,

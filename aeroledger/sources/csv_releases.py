@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from aeroledger import schemas
 from aeroledger.functions.times import DATE_SHAPE
 from aeroledger.operators.joins import broadcast_if_small
-from aeroledger.sources.files import scan_files
-from aeroledger.sources.tables import is_table
+from aeroledger.operators.partitioning import deal, task_count
+from aeroledger.sources.tables import is_table, scan_parquet_parts
 from aeroledger.storage import Location
+from aeroledger.workspace import materialize
 
 CSV_GLOB = "*.{csv,csv.gz}"
 LATEST = "_latest"
@@ -50,9 +51,11 @@ def resolve_release(spark: SparkSession, path: str) -> str:
 def with_line_numbers(cells: DataFrame) -> DataFrame:
     """Add to a fresh CSV scan `file_path`, the row's release, and `line_no`, its place among that release's rows.
 
-    One task reads a part from start to end, so ids grow by one along it. A small table says where each part starts.
+    One task reads a part from start to end, once, so ids grow by one along it. The rows are then dealt over all tasks
+    and stored, and a small table says where each part starts.
     """
     located = cells.select("*", F.expr("_metadata.file_path AS _part"), F.monotonically_increasing_id().alias("_id"))
+    located = materialize(deal(located, "_id"))
     earlier_parts = Window.partitionBy("file_path").orderBy(F.length("_part"), "_part")
     starts = (
         located.groupBy("_part")
@@ -65,19 +68,18 @@ def with_line_numbers(cells: DataFrame) -> DataFrame:
     return numbered.drop("_part", "_id", "_shift")
 
 
-def scan_airframe_csv(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+def scan_airframe_csv(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the ADS-B releases below `path`, null where a cell is empty. Header lines are never rows.
 
-    Without `numbered`, the rows lack `file_path` and `line_no`, which saves a pass over the files.
+    The rows of CSV files come in order of release and line, in one range for each task, however few the files are.
     """
-    place = ("file_path", "line_no") if numbered else ()
     if is_table(path):
-        return spark.read.schema(schemas.AIRFRAME_RELEASES).parquet(path).select(*place, *_AIRFRAME_CELLS)
-    header = schemas.RELEASE_HEADER.values()
-    cells = csv_reader(spark).schema(schemas.text_fields(header)).load(path)
+        return spark.read.schema(schemas.AIRFRAME_RELEASES).parquet(path)
+    place, header = ("file_path", "line_no"), schemas.RELEASE_HEADER.values()
+    cells = with_line_numbers(csv_reader(spark).schema(schemas.text_fields(header)).load(path))
     # Files that were glued together byte by byte repeat their header further down.
-    rows = (with_line_numbers(cells) if numbered else cells).where("NOT (`time` <=> 'time' AND icao <=> 'icao')")
-    return rows.select(*place, *header).toDF(*place, *_AIRFRAME_CELLS)
+    rows = cells.where("NOT (`time` <=> 'time' AND icao <=> 'icao')").select(*place, *header)
+    return rows.toDF(*place, *_AIRFRAME_CELLS).repartitionByRange(task_count(rows), *place).sortWithinPartitions(*place)
 
 
 def scan_release_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -89,14 +91,16 @@ def scan_release_names(spark: SparkSession, path: str) -> DataFrame:
     """The distinct `file_path` of the releases below `path`, without opening them."""
     if is_table(path):
         return spark.read.schema("file_path string").parquet(path).distinct()
-    return scan_files(spark, path, CSV_GLOB).select(_release_of(F.col("path")).alias("file_path")).distinct()
+    # This listing passes over the same files as the one that `csv_reader` makes.
+    parts = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=CSV_GLOB).load(path)
+    return parts.select(_release_of(F.col("path")).alias("file_path")).distinct()
 
 
 def scan_airframe_release(spark: SparkSession, folder: str, extra: dict[str, str] | None = None) -> DataFrame:
     """The daily releases in `folder` as aircraft-days, with any `extra` columns (name to type) that they hold."""
     extra = extra or {}
     cells = dict.fromkeys(schemas.RELEASE_HEADER.values(), "string") | {"time": "timestamp"}
-    stored = spark.read.schema(schemas.ddl({"day": "date"} | extra | cells)).parquet(f"{folder}/parquet")
+    stored = scan_parquet_parts(spark, f"{folder}/parquet", schemas.ddl({"day": "date"} | extra | cells))
     return stored.selectExpr("day", *(f"`{cell}` AS {name}" for name, cell in schemas.RELEASE_HEADER.items()), *extra)
 
 

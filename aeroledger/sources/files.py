@@ -1,47 +1,75 @@
-"""Raw files found in a folder tree."""
+"""Raw files found in a folder tree.
 
-import re
-from collections.abc import Iterable, Iterator, Sequence
-from urllib.parse import unquote
+Tasks list the folders and open the files. Spark's own file sources would pass over files of zero bytes and files
+whose names start with '_' or '.', and would hold all names where the application runs.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from aeroledger.days import DayRange
+from aeroledger.functions.text import file_name, matches
 from aeroledger.functions.times import DATE_SHAPE, last_date_in
-from aeroledger.storage import Location, task_file_system
+from aeroledger.operators.partitioning import deal
+from aeroledger.storage import WORK_FOLDERS, Location, task_file_system
+from aeroledger.workspace import materialize
+
+# Unpacked data is handed back to the JVM in pieces of about this many bytes.
+BATCH_BYTES = 16 << 20
 
-# Unpacked text is handed back to the JVM in pieces of about this many characters.
-BATCH_CHARACTERS = 16 << 20
+_ENTRIES = pa.schema([("is_folder", pa.bool_()), ("modified_at", pa.timestamp("us", "UTC")), ("path", pa.string())])
 
 
-def scan_files(spark: SparkSession, folder: str | list[str], pattern: str, any_depth: bool = True) -> DataFrame:
-    """`path`, `modificationTime` and `content` of the files whose name matches. A file is opened only for its content.
+def list_files(root: Location, pattern: str, enter: Column | bool = True, missing_ok: bool = False) -> DataFrame:
+    """`path` and `modified_at` of every file below `root` whose whole name matches a regular expression.
 
-    Spark passes over files of zero bytes, and those whose name starts with '_' or '.'.
+    The tree is listed now, level by level, and the files are dealt over all tasks. A folder is entered if `enter`
+    holds for its `path`, unless it is one of the WORK_FOLDERS, which hold unfinished and replaced output.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=any_depth, pathGlobFilter=pattern)
-    return reader.load(folder).drop("length")
+    if not (missing_ok or root.exists()):
+        raise FileNotFoundError(root.uri)
+    levels, folders = [], root.spark.range(1, numPartitions=1).select(F.lit(root.uri).alias("path"))
+    while True:
+        levels.append(materialize(folders.mapInArrow(_list_folders, from_arrow_schema(_ENTRIES))))
+        folders = levels[-1].where(F.col("is_folder") & ~file_name("path").isin(*WORK_FOLDERS) & enter).select("path")
+        if folders.isEmpty():
+            files = reduce(DataFrame.union, levels).where(~F.col("is_folder") & matches(file_name("path"), pattern))
+            return deal(files.select("path", "modified_at"), "path")
+        folders = deal(folders, "path")
 
 
-def with_empty_files(files: DataFrame) -> DataFrame:
-    """Add to `scan_files` the files of zero bytes, which is what a failed download or write leaves behind.
+def may_hold(days: DayRange | None) -> Column | bool:
+    """Whether to look for the files of `days` in the folder `path`: unless it is named by another day."""
+    name = file_name("path")
+    return days is None or ~matches(name, DATE_SHAPE) | name.between(str(days.start), str(days.last))
 
-    This goes through the list of file names, so it is meant for sources of few, large files.
-    """
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.join(files, "path", "left_anti").selectExpr("path", "X'' AS content")
-    return files.unionByName(empty, allowMissingColumns=True)
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Add the bytes of the file at each `path` as `content`."""
+    return map_payloads(files.withColumn("content", F.col("path")), "content", read_file, pa.binary())
 
 
-def folders_for(root: Location, days: DayRange | None) -> list[str]:
-    """Where to look for the files of `days`: everything in `root` but the folders that are named by another day."""
-    if days is None or root.is_file() or not root.exists():
-        return [root.uri]
-    wanted = set(map(str, days.days()))
-    return [f"{root.uri}/{name}" for name in root.children() if name in wanted or not re.fullmatch(DATE_SHAPE, name)]
+def map_payloads(rows: DataFrame, name: str, convert: Callable, kind: pa.DataType) -> DataFrame:
+    """Convert each value of a column that is not null into text or bytes of any size, in batches of bounded size."""
+    place = rows.columns.index(name)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, size = [], 0
+            for end, value in enumerate(batch[name], start=1):
+                values.append(convert(value.as_py()) if value.is_valid else None)
+                size += len(values[-1] or "")
+                if size >= BATCH_BYTES or end == len(batch):
+                    yield batch.slice(end - len(values), len(values)).set_column(place, name, pa.array(values, kind))
+                    values, size = [], 0
+
+    return rows.mapInArrow(run, rows.withColumn(name, F.lit(None).cast(from_arrow_type(kind))).schema)
 
 
 def path_below(folder: Location) -> Column:
@@ -57,6 +85,12 @@ def date_of_path(days: DayRange | None = None) -> Column:
     return F.ifnull(last_date_in("path"), F.raise_error(F.concat(F.lit("no date in the path "), "path")))
 
 
+def read_file(uri: str) -> bytes:
+    """Inside a task, all bytes of a file."""
+    with open_packed(None, uri) as stream:
+        return stream.read()
+
+
 def open_packed(content: bytes | None, uri: str | None) -> pa.NativeFile:
     """Inside a task, open an archive that is either held in a table or lies at `uri` and is streamed from there."""
     if content is not None:
@@ -66,13 +100,28 @@ def open_packed(content: bytes | None, uri: str | None) -> pa.NativeFile:
 
 
 def in_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Inside a task, gather rows whose last value is text into Arrow batches of bounded size."""
-    batch, characters = [], 0
+    """Inside a task, gather rows whose last value is text or bytes into Arrow batches of bounded size."""
+    batch, size = [], 0
     for row in rows:
         batch.append(row)
-        characters += len(row[-1] or "") + 64
-        if characters >= BATCH_CHARACTERS:
+        size += len(row[-1] or "") + 64
+        if size >= BATCH_BYTES:
             yield pa.record_batch(list(zip(*batch)), schema=schema)
-            batch, characters = [], 0
+            batch, size = [], 0
     if batch:
         yield pa.record_batch(list(zip(*batch)), schema=schema)
+
+
+def _list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    uris = (uri for batch in batches for uri in batch["path"].to_pylist())
+    return in_batches((entry for uri in uris for entry in _entries(uri)), _ENTRIES)
+
+
+def _entries(uri: str) -> Iterator[tuple]:
+    """What the folder at `uri` holds directly, or the file at `uri` itself."""
+    file_system, path = task_file_system(uri)
+    if (itself := file_system.get_file_info(path)).is_file:
+        yield False, itself.mtime, uri
+        return
+    for entry in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        yield entry.type == fs.FileType.Directory, entry.mtime, f"{uri.rstrip('/')}/{entry.base_name}"

@@ -1,7 +1,7 @@
-"""Airline data: saved flight-status pages and fleet catalogs.
+"""Airline data: saved flight-status pages, fleet catalogs and the names of carriers.
 
-Both readers add `error`, which names a document that does not fit its schema, so that a job can set that airline
-aside and go on with the others.
+The readers of pages and catalogs add `error`, which names a document that does not fit its schema, so that a job can
+set that airline aside and go on with the others.
 """
 
 import re
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from aeroledger import schemas
 from aeroledger.days import DayRange, on_days
 from aeroledger.functions.evaluation import pinned
+from aeroledger.functions.json_values import STRICT_JSON, elements, labelled, members
 from aeroledger.functions.text import from_file_stem
 from aeroledger.functions.times import DATE_SHAPE, real_date
-from aeroledger.sources.files import scan_files, with_empty_files
+from aeroledger.sources.files import list_files, may_hold, with_content
 from aeroledger.sources.tables import is_table
 from aeroledger.storage import Location
 
@@ -23,65 +24,77 @@ FEED_FLIGHTS = re.sub(r"_([a-z])", lambda letter: letter[1].upper(), schemas.FLI
 
 _PAGE_PATH = rf"([^/]+)/({DATE_SHAPE})/[^/]*?(\d+)\.json\z"
 _NO_ERROR = "string(NULL) AS error"
+_UNREADABLE = "'cannot read ' || path"
 
 
-def scan_flight_pages(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
-    """One row per response of `days` that was saved as AIRLINE/DAY/page_NUMBER.json, with its flights in feed order."""
+def list_flight_pages(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
+    """`airline`, `flight_date` and `page_number` of the saved pages of `days`, without opening any file."""
     if is_table(path):
-        pages = spark.read.schema(schemas.FLIGHT_PAGES).parquet(path)
-        return on_days(pages, "flight_date", days).selectExpr("*", _NO_ERROR)
-    folders = [path]
-    if days is not None:
-        folders = [f"{path}/*/{day}" for day in days.days() if Location(spark, f"{path}/*/{day}").has_match()]
-    files = scan_files(spark, folders, "*.json")
+        return on_days(spark.read.schema(schemas.FLIGHT_PAGES).parquet(path), "flight_date", days)
     airline, day, number = (F.regexp_extract("path", _PAGE_PATH, group) for group in (1, 2, 3))
     request = {"airline": from_file_stem(airline), "flight_date": real_date(day), "page_number": number.try_cast("int")}
-    response = f"page struct<totalPages int>, operationalFlights {FEED_FLIGHTS}"
-    return _parse(files.withColumns(request).dropna(subset=list(request)), response).selectExpr(
-        *request,
-        "modificationTime AS fetched_at",
+    files = list_files(Location(spark, path), r".*\.json", may_hold(days))
+    return on_days(files.withColumns(request).dropna(subset=list(request)), "flight_date", days)
+
+
+def scan_flight_pages(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
+    """One row per response of `days` that was saved as AIRLINE/DAY/page_NUMBER.json, with its flights in feed order."""
+    pages = list_flight_pages(spark, path, days)
+    if is_table(path):
+        return pages.selectExpr("*", _NO_ERROR)
+    return _parse(pages, f"page struct<totalPages int>, operationalFlights {FEED_FLIGHTS}").selectExpr(
+        "airline",
+        "flight_date",
+        "page_number",
+        "modified_at AS fetched_at",
         "document.page.totalPages AS total_pages",
         f"CAST(document.operationalFlights AS {schemas.FLIGHTS}) AS operational_flights",
         "error",
     )
 
 
-def scan_catalogs(spark: SparkSession, path: str | None) -> DataFrame:
-    """One row per document AIRLINE.json in the folder `path`. Without a path there are no catalogs yet."""
+def scan_catalogs(spark: SparkSession, path: str | None, verbatim: bool = False) -> DataFrame:
+    """One row per document AIRLINE.json in the folder `path`. Without that folder there are no catalogs yet.
+
+    What a document says about its airline may stand under `airline` or under `carrier`. With `verbatim`, documents
+    also bring all that is needed to write them again: the labelled JSON of their other members (`header_source`)
+    and of each entry (`entry_sources`), and each entry's mark `settled_through`.
+    """
     if path is None or is_table(path):
         return spark.read.schema(schemas.FLEET_CATALOGS).parquet(*filter(None, [path])).selectExpr("*", _NO_ERROR)
-    return parse_catalogs(with_empty_files(catalog_files(spark, path)))
-
-
-def catalog_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalog documents in a folder, unparsed."""
-    return scan_files(spark, folder, "*.json", any_depth=False)
-
-
-def parse_catalogs(files: DataFrame) -> DataFrame:
-    """One row per catalog document. What it says about its airline may stand under `airline` or under `carrier`."""
     document = f"""
         schema_version string, generated_at string, aircraft_count int,
         airline {schemas.CARRIER}, carrier {schemas.CARRIER}, aircraft array<{schemas.CATALOG_ENTRY}>
     """
-    named = files.withColumn("airline", from_file_stem(F.regexp_extract("path", r"([^/]*)\.json\z", 1)))
-    return _parse(named, document).selectExpr(
-        "airline",
-        "document.schema_version",
-        "document.generated_at",
-        "document.aircraft_count",
-        "ifnull(document.airline, document.carrier) AS carrier",
+    parsed = _parse(list_files(Location(spark, path), r".*\.json", enter=False, missing_ok=True), document)
+    typed = [
+        from_file_stem(F.regexp_extract("path", r"([^/]*)\.json\z", 1)).alias("airline"),
+        *(f"document.{name}" for name in ("schema_version", "generated_at", "aircraft_count")),
+        F.expr("ifnull(document.airline, document.carrier) AS carrier"),
         "document.aircraft",
-        "error",
+    ]
+    if not verbatim:
+        return parsed.select(*typed, "error")
+    marks = F.from_json("text", "aircraft array<struct<settled_through date>>")
+    return parsed.withColumn("source", pinned(members(labelled(F.col("text"))))).select(
+        *typed,
+        F.expr(f"IF(source IS NULL, {_UNREADABLE}, error) AS error"),
+        F.map_filter("source", lambda key, _: key != "aircraft").alias("header_source"),
+        elements(F.col("source")["aircraft"]).alias("entry_sources"),
+        marks["aircraft"]["settled_through"].alias("settled_through"),
     )
 
 
+def scan_carriers(spark: SparkSession, carriers: str | DataFrame) -> DataFrame:
+    """`airline`, `name` and `country` from a Parquet table or a DataFrame. Of an airline's rows the greatest counts."""
+    rows = spark.read.schema(schemas.CARRIERS).parquet(carriers) if isinstance(carriers, str) else carriers
+    return rows.groupBy("airline").agg(F.expr("max(struct(name, country)) AS known")).select("airline", "known.*")
+
+
 def _parse(files: DataFrame, schema: str) -> DataFrame:
-    document = F.from_json(
-        F.expr("string(content)"), f"{schema}, _damaged string", {"columnNameOfCorruptRecord": "_damaged"}
-    )
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "_damaged"}
+    document = F.from_json("text", f"{schema}, _damaged string", options)
     # Pinned, the document is parsed as a whole, so that damage shows whichever of its fields are read.
-    parsed = files.withColumn("document", pinned(document))
-    return parsed.selectExpr(
-        "*", "IF(document IS NULL OR document._damaged IS NOT NULL, 'cannot read ' || path, NULL) AS error"
-    )
+    parsed = with_content(files).selectExpr("*", "string(content) AS text").withColumn("document", pinned(document))
+    is_damaged = "document IS NULL OR document._damaged IS NOT NULL"
+    return parsed.selectExpr("*", f"IF({is_damaged}, {_UNREADABLE}, NULL) AS error")

@@ -1,9 +1,9 @@
 """Civil registry data: raw ZIP downloads, parsed daily snapshots and the published history."""
 
-import io
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,25 +12,39 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from aeroledger import schemas
 from aeroledger.functions.times import real_date
+from aeroledger.operators.joins import broadcast_if_small
+from aeroledger.operators.partitioning import deal, spread
 from aeroledger.sources.csv_releases import csv_reader, resolve_release, with_line_numbers
-from aeroledger.sources.files import date_of_path, in_batches, open_packed, path_below, scan_files, with_empty_files
+from aeroledger.sources.files import date_of_path, in_batches, list_files, open_packed, path_below
 from aeroledger.sources.tables import is_table
 from aeroledger.storage import Location
+from aeroledger.workspace import materialize
+
+# A member travels in blocks of whole lines of about this many bytes.
+BLOCK_BYTES = 256 << 10
 
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, ValueError, NotImplementedError, RuntimeError)
-_LINES = pa.schema(
+_BLOCKS = pa.schema(
     [
         ("file_name", pa.string()),
         ("download_date", pa.date32()),
         ("reason", pa.string()),
         ("member", pa.string()),
+        ("header", pa.list_(pa.string())),
         ("line_no", pa.int64()),
-        ("header_commas", pa.int32()),
-        ("line", pa.string()),
+        ("block", pa.binary()),
     ]
 )
 
 
+class Member(NamedTuple):
+    """A comma-separated member of a ZIP: the headings that it must have, each with its column. The first is the key."""
+
+    name: str
+    columns: Mapping[str, str]
+    required: bool = True
+
+
 def scan_registry_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Parsed snapshots in Parquet, with whatever columns they have. `download_date` may be a partition column."""
     return spark.read.parquet(path)
@@ -50,53 +64,78 @@ def scan_registry_zips(spark: SparkSession, path: str) -> DataFrame:
     """`file_name` and `download_date` of every dated ZIP, with its `content` or the `uri` to stream it from."""
     if is_table(path):
         return spark.read.schema(schemas.REGISTRY_ZIPS).parquet(path).selectExpr("*", "string(NULL) AS uri")
-    return with_empty_files(scan_files(spark, path, "*.zip")).select(
-        path_below(Location(spark, path)).alias("file_name"),
+    root = Location(spark, path)
+    return list_files(root, r".*\.zip").select(
+        path_below(root).alias("file_name"),
         date_of_path().alias("download_date"),
         F.expr("binary(NULL) AS content"),
         F.col("path").alias("uri"),
     )
 
 
-def unpack_zips(zips: DataFrame, required: str, optional: Sequence[str]) -> DataFrame:
-    """One row per `line` below the header of the named members, with its `line_no` and the `header_commas`.
+def scan_registry_codes(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table that gives the `label` of each `code` of each `code_list`."""
+    return spark.read.schema(schemas.REGISTRY_CODES).parquet(path)
+
+
+def unpack_zips(zips: DataFrame, members: Sequence[Member]) -> DataFrame:
+    """One row per `block` of whole lines of the members, with their `header` and the `line_no` of its first line.
 
-    A ZIP that cannot be used gives a single row instead, with the `reason` 'unreadable_zip' or 'missing_member'.
+    A ZIP's task only inflates it, once; the blocks are dealt over all tasks and stored. A ZIP that cannot be used
+    gives a single row instead, with the `reason` 'unreadable_zip', 'missing_member' or 'missing_column'.
     """
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for volume in batch.to_pylist():
-                for line in _lines(volume["content"], volume["uri"], required, optional):
-                    yield volume["file_name"], volume["download_date"], *line
+                for block in _blocks(volume["content"], volume["uri"], members):
+                    yield volume["file_name"], volume["download_date"], *block
 
-    return zips.mapInArrow(lambda batches: in_batches(unpack(batches), _LINES), from_arrow_schema(_LINES))
+    inflated = spread(zips).mapInArrow(lambda batches: in_batches(unpack(batches), _BLOCKS), from_arrow_schema(_BLOCKS))
+    blocks = materialize(deal(inflated, "file_name", "member", "line_no"))
+    # Damage may show only after some of a ZIP's blocks have been handed on.
+    unusable = blocks.where("reason IS NOT NULL")
+    return blocks.join(broadcast_if_small(unusable.select("file_name")), "file_name", "left_anti").unionByName(unusable)
 
 
-def _lines(content: bytes | None, uri: str | None, required: str, optional: Sequence[str]) -> Iterator[tuple]:
-    """A first pass proves the members whole, so that a damaged ZIP gives no lines at all."""
+def block_lines(blocks: DataFrame, other_encoding: str) -> DataFrame:
+    """Replace each `block` with one row per `line`, read as UTF-8 or, if it is none, in `other_encoding`.
+
+    The row of an unusable ZIP stays, without a line.
+    """
+    # As Latin-1, any bytes are text that can be split and turned back into the same bytes.
+    lines = F.split(F.regexp_replace(F.decode("block", "ISO-8859-1"), r"\r*\n\z", ""), r"\r*\n")
+    raw = F.encode("line", "ISO-8859-1")
+    decoded = F.coalesce(F.try_validate_utf8(raw.cast("string")), F.decode(raw, other_encoding))
+    split = blocks.select("*", F.posexplode_outer(lines).alias("place", "line"))
+    return split.withColumns({"line_no": F.expr("line_no + place"), "line": decoded}).drop("block", "place")
+
+
+def _blocks(content: bytes | None, uri: str | None, members: Sequence[Member]) -> Iterator[tuple]:
     with open_packed(content, uri) as packed:
         try:
             volume = zipfile.ZipFile(packed)
-            members = [name for name in (required, *optional) if name in volume.namelist()]
-            for name in members:
-                if volume.getinfo(name).header_offset < 0:
-                    raise zipfile.BadZipFile("the start of the file is missing")
-                with _open_text(volume, name) as text:
-                    while text.read(1 << 20):
-                        pass
+            for member in members:
+                for reason, *rest in _member_blocks(volume, member):
+                    yield reason, member.name, *rest
+                    if reason:
+                        return
         except _DAMAGE:
             yield "unreadable_zip", None, None, None, None
-            return
-        if required not in members:
-            yield "missing_member", required, None, None, None
-            return
-        for name in members:
-            with _open_text(volume, name) as text:
-                header_commas = text.readline().count(",")
-                for line_no, line in enumerate(text, start=2):
-                    yield None, name, line_no, header_commas, line.rstrip("\r\n")
-
-
-def _open_text(volume: zipfile.ZipFile, name: str) -> io.TextIOWrapper:
-    return io.TextIOWrapper(volume.open(name), encoding="utf-8-sig", newline="\n")
+
+
+def _member_blocks(volume: zipfile.ZipFile, member: Member) -> Iterator[tuple]:
+    if member.name not in volume.namelist():
+        if member.required:
+            yield "missing_member", None, None, None
+        return
+    if volume.getinfo(member.name).header_offset < 0:
+        raise zipfile.BadZipFile("the start of the file is missing")
+    with volume.open(member.name) as stream:
+        header, line_no = [name.strip() for name in stream.readline().decode("utf-8-sig", "replace").split(",")], 2
+        while block := stream.read(BLOCK_BYTES) + stream.readline():
+            if not set(header) >= set(member.columns):
+                yield "missing_column", header, 1, None
+                return
+            yield None, header, line_no, block
+            line_no += block.count(b"\n")

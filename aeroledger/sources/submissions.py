@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger import schemas
-from aeroledger.sources.files import path_below, scan_files
+from aeroledger.sources.files import list_files, path_below, with_content
 from aeroledger.sources.tables import is_table
 from aeroledger.storage import Location
 
@@ -12,11 +12,12 @@ _DECLARED_TAGS = "properties struct<tags struct<properties map<string, struct<ty
 
 
 def scan_submissions(spark: SparkSession, path: str) -> DataFrame:
-    """`file_path` and `content` of the stored JSON files at any depth. Content that is not UTF-8 is null."""
+    """`file_path` and `content` of all JSON files at any depth, empty ones too. Content that is not UTF-8 is null."""
     if is_table(path):
         return spark.read.schema(schemas.SUBMISSION_FILES).parquet(path).where("endswith(file_path, '.json')")
-    return scan_files(spark, path, "*.json").select(
-        path_below(Location(spark, path)).alias("file_path"), F.expr("try_validate_utf8(string(content)) AS content")
+    root = Location(spark, path)
+    return with_content(list_files(root, r"(?s).*\.json")).select(
+        path_below(root).alias("file_path"), F.expr("try_validate_utf8(string(content)) AS content")
     )
 
 

@@ -1,6 +1,7 @@
 """Parquet tables, read at once or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from aeroledger import schemas
 from aeroledger.storage import Location
@@ -31,7 +32,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def scan_parquet_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def scan_parquet_parts(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a job writes part by part. Until its first part is there, it is empty and has its schema."""
     return spark.read.schema(schema).parquet(*([path] if Location(spark, path).exists() else []))
 

@@ -13,25 +13,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StringType
 
 from aeroledger import schemas
 from aeroledger.days import DayRange, on_days
+from aeroledger.operators.partitioning import deal, spread
 from aeroledger.sources.files import (
     date_of_path,
-    folders_for,
     in_batches,
+    list_files,
+    map_payloads,
+    may_hold,
     open_packed,
     path_below,
-    scan_files,
-    with_empty_files,
+    read_file,
 )
-from aeroledger.sources.tables import is_table, stream_table
+from aeroledger.sources.tables import is_table, scan_parquet_parts, stream_table
 from aeroledger.storage import Location
 
-TRACE_FILE_GLOB = "trace_full_*.json"
 TRACE_FILE_NAME = r"trace_full_([^/]+)\.json"
 
+_LISTED = "file_path string, export_date date, uri string"
 _DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, tarfile.TarError, UnicodeDecodeError)
 _MEMBERS = pa.schema(
     [
@@ -39,33 +40,46 @@ _MEMBERS = pa.schema(
         ("export_date", pa.date32()),
         ("file_path", pa.string()),
         ("verdict", pa.string()),
-        ("body", pa.string()),
+        ("body", pa.binary()),
     ]
 )
 
 
-def scan_traces(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
-    """`file_path`, `export_date` and `body` of the trace files of `days` at any depth below `path`.
+def list_traces(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
+    """`file_path` and `export_date` of the trace files of `days` at any depth below `path`, without opening any.
 
-    A file belongs to the export whose date its path mentions or, if a single day is asked for, to that day. Its body
-    is null if it does not unpack. Files are opened only if `body` is used.
+    A file belongs to the export whose date its path mentions or, if a single day is asked for, to that day. Raw files
+    come with their `uri`, and the rows of a table with their `body`.
     """
     if is_table(path):
         return on_days(spark.read.schema(schemas.TRACE_DOCS).parquet(path), "export_date", days)
     root = Location(spark, path)
-    files = scan_files(spark, folders_for(root, days), TRACE_FILE_GLOB)
-    return on_days(_unpack_files(files, root, days), "export_date", days)
+    files = list_files(root, r"trace_full_.*\.json", may_hold(days)).select(
+        path_below(root).alias("file_path"), date_of_path(days).alias("export_date"), F.col("path").alias("uri")
+    )
+    return on_days(files, "export_date", days)
+
+
+def with_bodies(listed: DataFrame) -> DataFrame:
+    """Replace any `uri` with the `body` of that file, which is null if the file is empty or does not unpack."""
+    if "uri" not in listed.columns:
+        return listed
+    unread = listed.withColumnRenamed("uri", "body")
+    return map_payloads(unread, "body", lambda uri: _gunzip(read_file(uri)), pa.string())
 
 
-def stream_traces(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of `scan_traces` as a stream of arriving files."""
+def scan_traces(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
+    """The files of `list_traces` with their `body`."""
+    return with_bodies(list_traces(spark, path, days))
+
+
+def stream_traces(spark: SparkSession, path: str, arrivals: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of `list_traces` as a stream. Raw files that are new by now are first noted in the table `arrivals`."""
     if is_table(path):
         return stream_table(spark, path, schemas.TRACE_DOCS, files_per_batch)
-    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=TRACE_FILE_GLOB)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(path)
-    return _unpack_files(files, Location(spark, path), None)
+    fresh = list_traces(spark, path).join(scan_parquet_parts(spark, arrivals, _LISTED), "file_path", "left_anti")
+    fresh.write.option("maxRecordsPerFile", files_per_batch or 0).parquet(arrivals, mode="append")
+    return stream_table(spark, arrivals, _LISTED, files_per_batch and 1)
 
 
 def scan_trace_archives(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
@@ -73,8 +87,9 @@ def scan_trace_archives(spark: SparkSession, path: str, days: DayRange | None =
     if is_table(path):
         archives = spark.read.schema(schemas.TRACE_ARCHIVES).parquet(path).selectExpr("*", "string(NULL) AS uri")
     else:
-        archives = with_empty_files(scan_files(spark, path, "*.tar.gz")).select(
-            path_below(Location(spark, path)).alias("archive_name"),
+        root = Location(spark, path)
+        archives = list_files(root, r".*\.tar\.gz", may_hold(days)).select(
+            path_below(root).alias("archive_name"),
             date_of_path(days).alias("export_date"),
             F.expr("binary(NULL) AS content"),
             F.col("path").alias("uri"),
@@ -86,7 +101,8 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     """One row per trace file in each archive, with its `file_path`, `body` and any `verdict` already reached.
 
     The verdict is 'superseded' if the archive has a greater path for the same code. An archive that cannot be read
-    to its end gives a single row with the verdict 'bad_archive' instead of its members.
+    to its end gives a single row with the verdict 'bad_archive' instead of its members. An archive's task only takes
+    the members out; they are dealt over all tasks while they are still gzipped.
     """
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -95,27 +111,19 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
                 for member in _members(archive["content"], archive["uri"]):
                     yield archive["archive_name"], archive["export_date"], *member
 
-    return archives.mapInArrow(lambda batches: in_batches(unpack(batches), _MEMBERS), from_arrow_schema(_MEMBERS))
-
-
-def _unpack_files(files: DataFrame, root: Location, days: DayRange | None) -> DataFrame:
-    @F.arrow_udf(StringType())
-    def gunzip(contents: pa.Array) -> pa.Array:
-        return pa.array([_gunzip(content) for content in contents.to_pylist()], pa.string())
-
-    export_date = date_of_path(days).alias("export_date")
-    return files.select(path_below(root).alias("file_path"), export_date, gunzip("content").alias("body"))
+    packed = spread(archives).mapInArrow(lambda rows: in_batches(unpack(rows), _MEMBERS), from_arrow_schema(_MEMBERS))
+    return map_payloads(deal(packed, "archive_name", "file_path"), "body", _gunzip, pa.string())
 
 
 def _gunzip(content: bytes) -> str | None:
     try:
-        return gzip.decompress(content).decode()
+        return gzip.decompress(content).decode() if content else None
     except _DAMAGE:
         return None
 
 
-def _members(content: bytes | None, uri: str | None) -> Iterator[tuple[str | None, str | None, str | None]]:
-    """Yield (path, verdict, body). A first pass proves the archive whole, so only one member is ever in memory."""
+def _members(content: bytes | None, uri: str | None) -> Iterator[tuple[str | None, str | None, bytes | None]]:
+    """Yield (path, verdict, bytes). A first pass proves the archive whole, so only one member is ever in memory."""
     with open_packed(content, uri) as packed, gzip.open(packed) as stream:
         try:
             archive = tarfile.open(fileobj=stream, mode="r:", errors="replace")
@@ -131,6 +139,6 @@ def _members(content: bytes | None, uri: str | None) -> Iterator[tuple[str | Non
         chosen = {codes[member]: member for member in sorted(codes, key=lambda member: member.name)}
         for member, code in codes.items():
             if chosen[code] is member:
-                yield member.name, None, _gunzip(archive.extractfile(member).read())
+                yield member.name, None, archive.extractfile(member).read()
             else:
                 yield member.name, "superseded", None

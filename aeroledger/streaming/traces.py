@@ -35,7 +35,7 @@ def stream_trace_ingest(
                 lambda: quarantine.write(traces.rejected_files(assessed).hint("rebalance"), batch_id),
             )
 
-    drain(traces.trace_files(stream_traces(spark, source, files_per_batch)), output, ingest)
+    drain(traces.trace_files(stream_traces(spark, source, f"{output}/arrivals", files_per_batch)), output, ingest)
     return _written_per_export(accepted.all_rows(spark), quarantine.all_rows(spark), positions.all_rows(spark))
 
 

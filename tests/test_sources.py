@@ -2,16 +2,22 @@
 
 import gzip
 import json
+import tarfile
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from aeroledger import schemas
 from aeroledger.days import requested_days
+from aeroledger.registry.volumes import DEFAULT_LAYOUT
 from aeroledger.sources import csv_releases, fleet, registry, submissions, traces
+from aeroledger.sources.files import list_files, may_hold
 from aeroledger.sources.tables import scan_parquet_parts
+from aeroledger.storage import Location
 from tests.support import files
+from tests.support.awkward import pack_zip
 from tests.support.data import assert_same_rows, rows_of
 from tests.support.plain import grouped
 
@@ -31,7 +37,7 @@ def test_a_trace_folder_without_dates_needs_to_be_told_its_day(spark, tmp_path):
 
 def test_the_folders_of_other_days_are_not_even_listed(spark, awkward, tmp_path):
     folder = files.put_traces(tmp_path, awkward.rows("trace_docs"))
-    assert len(traces.scan_traces(spark, folder, requested_days(date(2026, 3, 2))).inputFiles()) == 1
+    assert list_files(Location(spark, folder), ".*", may_hold(requested_days(date(2026, 3, 2)))).count() == 1
     assert traces.scan_traces(spark, folder, requested_days(date(2026, 3, 9))).collect() == []
 
 
@@ -48,7 +54,7 @@ def test_archives_are_streamed_from_their_files(spark, awkward, tmp_path):
 def test_zips_are_streamed_from_their_files(spark, awkward, tmp_path):
     folder = files.put_contents(tmp_path, awkward.rows("registry_zips"), "file_name")
     from_files, from_table = (
-        registry.unpack_zips(registry.scan_registry_zips(spark, path), "MASTER.txt", ["MODELS.txt", "ENGINES.txt"])
+        registry.unpack_zips(registry.scan_registry_zips(spark, path), DEFAULT_LAYOUT.members)
         for path in (folder, awkward.path("registry_zips"))
     )
     assert_same_rows(from_files, from_table)
@@ -76,7 +82,7 @@ def test_a_header_in_the_middle_of_a_release_is_not_a_row(spark, tmp_path):
 def test_a_csv_with_another_header_is_refused(spark, tmp_path):
     files.put(tmp_path / "swapped.csv", files.csv_text(2 * [sorted(schemas.RELEASE_HEADER.values())]))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        csv_releases.scan_airframe_csv(spark, str(tmp_path), numbered=False).collect()
+        csv_releases.scan_airframe_csv(spark, str(tmp_path)).collect()
 
 
 def test_the_registry_history_keeps_leading_zeros_and_row_order(spark, awkward, tmp_path):
@@ -101,10 +107,47 @@ def test_a_release_pattern_stands_for_the_release_that_ends_latest(spark, tmp_pa
         csv_releases.resolve_release(spark, f"{tmp_path}/registry_latest")
 
 
-def test_submission_files_are_read_from_a_folder_tree_unless_they_have_no_bytes(spark, awkward, tmp_path):
+def test_submission_files_are_read_from_a_folder_tree_even_if_they_have_no_bytes(spark, awkward, tmp_path):
     folder = files.put_contents(tmp_path, awkward.rows("submission_files"), "file_path")
     from_table = submissions.scan_submissions(spark, awkward.path("submission_files"))
-    assert_same_rows(submissions.scan_submissions(spark, folder), from_table.where("content != ''"))
+    assert_same_rows(submissions.scan_submissions(spark, folder), from_table)
+    assert not from_table.where("content = ''").isEmpty()
+
+
+def test_only_unfinished_and_replaced_output_is_passed_over(spark, tmp_path):
+    seen = [".hidden.json", "_2026-03-01_0f.json", "_drafts/a b%20+.json", "x/y/z/deep.json"]
+    for name in (*seen, "_staging/1/half.json", "x/_superseded/old.json", "other.txt"):
+        files.put(tmp_path / name, "{}")
+    assert sorted(row.file_path for row in submissions.scan_submissions(spark, str(tmp_path)).collect()) == seen
+    assert submissions.scan_submissions(spark, str(tmp_path / seen[1])).collect() == [(seen[1], "{}")]
+    with pytest.raises(FileNotFoundError):
+        submissions.scan_submissions(spark, str(tmp_path / "missing"))
+
+
+def test_one_archive_one_zip_and_one_csv_are_each_handled_by_several_tasks(spark, tmp_path):
+    def tasks(rows) -> int:
+        return rows.select(F.spark_partition_id()).distinct().count()
+
+    documents = [{"file_path": f"trace_full_{number}.json", "body": f"{number}"} for number in range(40)]
+    with tarfile.open(tmp_path / "2026-03-01.tar.gz", "w:gz") as archive:
+        archive.add(files.put_traces(tmp_path / "in", documents))
+    members = traces.unpack_archives(traces.scan_trace_archives(spark, str(tmp_path)))
+    assert tasks(members) > 2 and sorted(int(row.body) for row in members.collect()) == list(range(40))
+
+    lines = [f"{number:0200}," for number in range(20_000)]
+    files.put(tmp_path / "2026-03-01.zip", pack_zip({"MASTER.txt": ["key,", *lines]}))
+    blocks = registry.unpack_zips(
+        registry.scan_registry_zips(spark, str(tmp_path)), [registry.Member("MASTER.txt", {})]
+    )
+    found = registry.block_lines(blocks, "ISO-8859-1")
+    assert tasks(found) > 2 and sorted(found.select("line_no", "line").collect()) == list(enumerate(lines, start=2))
+
+    codes = [str(number) for number in range(3000, 0, -1)]
+    files.put(
+        tmp_path / "one.csv", files.csv_text([schemas.RELEASE_HEADER.values(), *(["", c, *7 * [""]] for c in codes)])
+    )
+    rows = csv_releases.scan_airframe_csv(spark, str(tmp_path / "one.csv"))
+    assert tasks(rows) > 2 and [row.icao for row in rows.collect()] == codes
 
 
 def test_forms_are_read_from_json_lines(spark, awkward, tmp_path):
@@ -130,8 +173,8 @@ def test_flight_pages_take_their_request_from_their_path(spark, awkward, tmp_pat
 
 def test_only_the_pages_of_the_wanted_days_are_listed(spark, awkward, tmp_path):
     folder = files.put_pages(tmp_path, awkward.rows("flight_pages"))
-    listed = fleet.scan_flight_pages(spark, folder, requested_days(date(2026, 3, 2))).inputFiles()
-    assert listed and all("/2026-03-02/" in path for path in listed)
+    listed = fleet.list_flight_pages(spark, folder, requested_days(date(2026, 3, 2))).collect()
+    assert listed and all("/2026-03-02/" in page.path for page in listed)
     assert fleet.scan_flight_pages(spark, folder, requested_days(date(2027, 1, 1))).collect() == []
 
 

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 import numpy as np
 
 from aeroledger.adsb import queries as adsb
+from aeroledger.adsb.traces import assess_documents, explode_traces
 from aeroledger.schemas import IDENTITY_COLUMNS, POINT_DETAILS
 from aeroledger.streaming import queries as streaming
 from tests.support.data import assert_same_rows
@@ -131,6 +132,23 @@ def test_all_columns_of_every_point_are_decoded(spark, data):
     assert_same_rows(adsb.decode_positions(spark, data.dir), positions_of(assessed_files(data.rows("trace_docs"))))
 
 
+def test_a_document_larger_than_any_variant_is_decoded_whole(spark):
+    point = """'[1, 2, 3, 4, 5, 6, 7, 8, {"filler": "' || repeat('x', 100000 + id) || '"}, null, 0, 0, 0, 0]'"""
+    points = f"repeat({point} || ',', 1399) || {point}"
+    body = f"""'{{"icao": "a", "timestamp": 0, "trace": [' || {points} || ']}}' AS body"""
+    documents = spark.range(1).selectExpr("DATE '1970-01-01' AS export_date", body)
+    assert documents.selectExpr("octet_length(body)").first()[0] > 128 << 20
+    assert explode_traces(assess_documents(documents)).where("alt_baro = 4").count() == 1400
+
+
+def test_a_repeated_key_means_its_last_value(spark):
+    point = '[1, 2, 3, "350", 5, 6, 7, 8, {"flight": "A", "flight": "B", "nav_modes": ["x"]}, null, 0, 0, 0, 0.5]'
+    body = f'{{"icao": 1, "trace": 2, "icao": "a", "timestamp": 0, "trace": [{point}]}}'
+    documents = spark.createDataFrame([(None, body)], "export_date date, body string")
+    (row,) = explode_traces(assess_documents(documents)).collect()
+    assert (row.icao, row.alt_baro, row.aircraft_flight, row.aircraft_nav_modes) == ("a", None, "B", ["x"])
+
+
 def test_stored_positions_read_back_unchanged(spark, data):
     given, stored = spark.read.parquet(data.path("positions")), adsb.store_positions(spark, data.dir)
     assert stored.count() == given.count()
