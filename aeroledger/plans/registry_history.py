@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from aeroledger.days import days_present, on_days, requested_days
 from aeroledger.operators.partitioning import spread
+from aeroledger.registry import downloads, volumes
 from aeroledger.registry import history as versions
-from aeroledger.registry import volumes
 from aeroledger.session import run_together
 from aeroledger.sinks.csv_releases import Release, release_name, write_csv_release
-from aeroledger.sinks.folders import write_partitions, write_table
-from aeroledger.sources.registry import scan_registry_csv, scan_registry_snapshots, scan_registry_zips, unpack_zips
+from aeroledger.sinks.folders import recover, write_partitions, write_table
+from aeroledger.sources.registry import (
+    scan_registry_codes,
+    scan_registry_csv,
+    scan_registry_snapshots,
+    scan_registry_zips,
+    unpack_zips,
+)
+from aeroledger.storage import Location
 from aeroledger.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -26,20 +33,22 @@ def ingest_zips(
 
     Returns the written records. Their folder can be given to `publish_history` as its snapshots.
     """
-    zips = scan_registry_zips(spark, source)
-    lines = unpack_zips(spread(zips), layout.master.name, [layout.models.name, layout.engines.name])
-    days, assessed = run_together(
-        spark, lambda: days_present(zips, "download_date"), lambda: materialize(volumes.assess_lines(lines))
-    )
-    records = volumes.resolve_registry_refs(assessed, layout)
-    rejected = volumes.rejected_lines(assessed).hint("rebalance", "download_date")
-    run_together(
-        spark,
-        lambda: write_partitions(records, f"{output}/records", "download_date", days),
-        lambda: write_partitions(rejected, f"{output}/quarantine", "download_date", days),
-    )
-    stored = spark.read.schema(records.schema).parquet(f"{output}/records")
-    return stored.where(F.col("download_date").isin(days)).selectExpr(*records.columns)
+    return _ingest(scan_registry_zips(spark, source), output, layout)
+
+
+def ingest_downloads(spark: SparkSession, source: str, codes: str, output: str) -> DataFrame:
+    """Load full downloads as `ingest_zips` does, with every column of the history and their `codes` spelled out.
+
+    A volume that lacks a member or a needed column is quarantined, since its blanks would pass for new versions.
+    """
+    legend = scan_registry_codes(spark, codes)
+    return _ingest(scan_registry_zips(spark, source), output, downloads.DOWNLOAD_LAYOUT, legend)
+
+
+def release_downloads(spark: SparkSession, source: str, codes: str, output: str, history: str | None = None) -> Release:
+    """The whole daily job: load raw downloads, merge them into the published `history`, and publish the result."""
+    snapshots = downloads.daily_snapshots(ingest_downloads(spark, source, codes, output))
+    return publish_snapshots(snapshots, output, _published_history(spark, history, output))
 
 
 def publish_history(
@@ -57,8 +66,7 @@ def publish_history(
     OUTPUT/date_order/NAME. A release without any row is named by `undated_as`.
     """
     chosen = on_days(scan_registry_snapshots(spark, snapshots), "download_date", requested_days(day))
-    published = None if history is None else scan_registry_csv(spark, history)
-    return publish_snapshots(chosen, output, published, undated_as)
+    return publish_snapshots(chosen, output, _published_history(spark, history, output), undated_as)
 
 
 def publish_snapshots(
@@ -85,6 +93,29 @@ def publish_snapshots(
     return Release(path, start, end, rows)
 
 
+def _ingest(zips: DataFrame, output: str, layout: volumes.VolumeLayout, codes: DataFrame | None = None) -> DataFrame:
+    spark = zips.sparkSession
+    days, blocks = run_together(
+        spark, lambda: days_present(zips, "download_date"), lambda: unpack_zips(zips, layout.members)
+    )
+    records = volumes.resolve_registry_refs(blocks, layout)
+    if codes is not None:
+        records = downloads.spell_out_codes(records, codes)
+    rejected = volumes.rejected_lines(blocks, layout).hint("rebalance", "download_date")
+    run_together(
+        spark,
+        lambda: write_partitions(records, f"{output}/records", "download_date", days),
+        lambda: write_partitions(rejected, f"{output}/quarantine", "download_date", days),
+    )
+    stored = spark.read.schema(records.schema).parquet(f"{output}/records")
+    return stored.where(F.col("download_date").isin(days)).selectExpr(*records.columns)
+
+
+def _published_history(spark: SparkSession, history: str | None, output: str) -> DataFrame | None:
+    recover(Location(spark, output))
+    return None if history is None else scan_registry_csv(spark, history)
+
+
 def _report_date_order(rows: DataFrame, path: str) -> None:
     positioned = rows.select("download_date", F.monotonically_increasing_id().alias("row_pos"))
     report = write_table(versions.check_date_order(positioned), path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeroledger.plans import registry_history
 from aeroledger.registry import changes, history, records
-from aeroledger.sources.tables import read_table, table_path
+from aeroledger.sources.tables import read_table, table_path, table_paths
 from aeroledger.workspace import new_folder
 
 
@@ -32,6 +32,18 @@ def zip_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_history.publish_snapshots(loaded, output).rows.drop("is_new")
 
 
+def download_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the full registry downloads, with every column of the history and all codes spelled out."""
+    inputs = table_paths(data_dir, "registry_downloads", "registry_codes")
+    return registry_history.ingest_downloads(spark, *inputs, new_folder(spark, "downloads"))
+
+
+def download_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published history, extended straight from the raw downloads with the content that it has never held."""
+    *inputs, published = table_paths(data_dir, "registry_downloads", "registry_codes", "registry_published")
+    return registry_history.release_downloads(spark, *inputs, new_folder(spark, "downloads"), published).rows
+
+
 def flatten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot record once, as the text columns of a release, with its airframe id."""
     return _flat_snapshots(spark, data_dir).distinct()

@@ -5,29 +5,39 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeroledger.functions.evaluation import pinned
 from aeroledger.functions.text import trim
 from aeroledger.operators.joins import join_back
 from aeroledger.registry.records import LEADING_COLUMNS, normalize_blanks, with_airframe_id
-
-
-@dataclass(frozen=True)
-class Member:
-    """A comma-separated member of a ZIP, and the names of its cells. The first cell is the key."""
-
-    name: str
-    columns: tuple[str, ...]
+from aeroledger.sources.registry import Member, block_lines
 
 
 @dataclass(frozen=True)
 class VolumeLayout:
-    """The members of a registry's ZIP files. Pass another layout to read another registry.
+    """The members of a registry's ZIP files, and the encoding of those lines that are not valid UTF-8.
 
     The master must have `model_code` and `engine_code`, which refer to the keys of the other two members.
     """
 
-    master: Member = Member(
+    master: Member
+    models: Member
+    engines: Member
+    other_encoding: str = "ISO-8859-1"
+
+    @property
+    def members(self) -> tuple[Member, ...]:
+        """All three members."""
+        return self.master, self.models, self.engines
+
+
+def _named_alike(*columns: str) -> dict[str, str]:
+    return dict(zip(columns, columns))
+
+
+DEFAULT_LAYOUT = VolumeLayout(
+    Member(
         "MASTER.txt",
-        (
+        _named_alike(
             "registration_number",
             "serial_number",
             "model_code",
@@ -38,47 +48,45 @@ class VolumeLayout:
             "status",
             "transponder_code_hex",
         ),
-    )
-    models: Member = Member("MODELS.txt", ("code", "manufacturer", "model", "type"))
-    engines: Member = Member("ENGINES.txt", ("code", "manufacturer", "model", "type"))
-
-
-DEFAULT_LAYOUT = VolumeLayout()
+    ),
+    Member("MODELS.txt", _named_alike("code", "manufacturer", "model", "type"), required=False),
+    Member("ENGINES.txt", _named_alike("code", "manufacturer", "model", "type"), required=False),
+)
 
+_FITS_HEADER = "size(cells) = header_cells"
 
-def assess_lines(lines: DataFrame) -> DataFrame:
-    """Give the `reason` 'cell_count' to every line that has more or fewer commas than its member's header."""
-    commas = "length(line) - length(replace(line, ',', ''))"
-    return lines.withColumn("reason", F.expr(f"IF({commas} != header_commas, 'cell_count', reason)"))
 
+def rejected_lines(blocks: DataFrame, layout: VolumeLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The rows for a quarantine table: unusable ZIPs, and lines with more or fewer commas than their header."""
+    rejected = _split(blocks, layout).where(f"reason IS NOT NULL OR NOT {_FITS_HEADER}")
+    reason = "ifnull(reason, 'cell_count') AS reason"
+    return rejected.selectExpr("file_name", "download_date", reason, "member", "line_no", "line")
 
-def rejected_lines(assessed: DataFrame) -> DataFrame:
-    """The rows for a quarantine table: unusable ZIPs and lines, with the `reason`."""
-    return assessed.where("reason IS NOT NULL").drop("header_commas")
 
+def member_records(blocks: DataFrame, member: Member, layout: VolumeLayout) -> DataFrame:
+    """The trimmed cells of the last accepted line for each non-empty key, separately for each ZIP.
 
-def member_records(assessed: DataFrame, member: Member) -> DataFrame:
-    """The trimmed cells of the last accepted line for each non-empty key, separately for each ZIP."""
+    Cells are found by their names in each ZIP's own header, so their order and any further columns do not matter.
+    """
+    places = F.array(*(F.array_position("header", heading).cast("int") for heading in member.columns))
+    cells = (F.get("cells", place).alias(name) for place, name in enumerate(member.columns.values()))
     return (
-        assessed.where(F.isnull("reason") & (F.col("member") == member.name))
-        .withColumn("key", trim(F.substring_index("line", ",", 1)))
-        .where("key != ''")
-        .groupBy("file_name", "download_date", "key")
-        .agg(F.transform(F.split(F.max_by("line", "line_no"), ","), trim).alias("cells"))
-        .selectExpr(
-            "file_name", "download_date", *(
-                f"get(cells, {place}) AS {name}" for place, name in enumerate(member.columns)
-            )
-        )
+        _split(blocks.where(F.col("member") == member.name).withColumn("places", places), layout)
+        .where(_FITS_HEADER)
+        .withColumn("cells", F.transform("places", lambda place: trim(F.element_at("cells", place))))
+        .groupBy("file_name", "download_date", F.get("cells", 0).alias("key"))
+        .agg(F.max_by("cells", "line_no").alias("cells"))
+        .where("cells[0] != ''")
+        .select("file_name", "download_date", *cells)
     )
 
 
-def resolve_registry_refs(assessed: DataFrame, layout: VolumeLayout = DEFAULT_LAYOUT) -> DataFrame:
+def resolve_registry_refs(blocks: DataFrame, layout: VolumeLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One flat record per ZIP and registration. A blank or unknown model or engine code leaves its cells empty."""
-    records = member_records(assessed, layout.master)
+    records = member_records(blocks, layout.master, layout)
     for member, code, prefix in ((layout.models, "model_code", "aircraft"), (layout.engines, "engine_code", "engine")):
-        key, *facts = member.columns
-        lookup = member_records(assessed, member).selectExpr(
+        key, *facts = member.columns.values()
+        lookup = member_records(blocks, member, layout).selectExpr(
             "file_name", f"{key} AS {code}", *(f"{name} AS {prefix}_{name}" for name in facts)
         )
         records = join_back(records, lookup, ["file_name", code]).drop(code)
@@ -88,3 +96,8 @@ def resolve_registry_refs(assessed: DataFrame, layout: VolumeLayout = DEFAULT_LA
     # As in a flattened snapshot, the cells of the record itself come before those of its parts.
     others.sort(key=lambda name: name.startswith(("registrant_", "aircraft_", "engine_")))
     return normalize_blanks(with_airframe_id(records).selectExpr(*leading, *others))
+
+
+def _split(blocks: DataFrame, layout: VolumeLayout) -> DataFrame:
+    lines = block_lines(blocks.withColumn("header_cells", F.size("header")), layout.other_encoding)
+    return lines.withColumn("cells", pinned(F.split("line", ",")))

@@ -4,9 +4,13 @@ import io
 import re
 import zipfile
 import zlib
+from datetime import date
 
+from aeroledger.plans.registry_history import ingest_downloads
 from aeroledger.registry import queries as registry
-from tests.support.data import assert_same_rows
+from aeroledger.registry.downloads import DOWNLOAD_LAYOUT
+from aeroledger.registry.history import with_fingerprint
+from tests.support.data import assert_same_rows, rows_of, write_tables
 
 
 def member_cells(volume: zipfile.ZipFile, name: str) -> dict[str, list[str]]:
@@ -60,3 +64,51 @@ def test_the_history_of_the_zips_holds_each_content_at_its_first_date(spark, dat
     history = registry.zip_history(spark, data.dir).collect()
     assert len(history) == len(first_dates)
     assert {tuple(map(meaning, row[1:])): row.download_date for row in history} == first_dates
+
+
+def download(name: str, master: dict[str, str], encoding: str = "utf-8") -> dict:
+    """A made-up volume of one record, whose columns are padded and come in reverse order after an unknown one."""
+    members = {
+        "MASTER.txt": master,
+        "ACFTREF.txt": {"CODE": "07", "MFR": "Tøv", "MODEL": "T-1", "TYPE-ACFT": "1", "NO-SEATS": "002"},
+        "ENGINE.txt": {"CODE": "9", "MFR": "M", "MODEL": "E", "TYPE": "0"},
+    }
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as volume:
+        for member, cells in members.items():
+            lines = ("".join(f"{cell} ," for cell in ("OTHER", *reversed(row))) for row in (cells, cells.values()))
+            volume.writestr(member, "\n".join(lines).encode(encoding))
+    return {"file_name": name, "download_date": date(2026, 3, 11), "content": content.getvalue()}
+
+
+def test_downloads_are_read_by_heading_in_either_encoding_and_their_codes_spelled_out(spark, tmp_path):
+    record = dict.fromkeys(DOWNLOAD_LAYOUT.master.columns, "") | {
+        "N-NUMBER": "Q1", "NAME": 'Zoë "Z', "SERIAL NUMBER": "5"
+    }
+    record |= {"MFR MDL CODE": "07", "ENG MFR MDL": "9", "STATUS CODE": "X", "CERTIFICATION": "1N1", "TYPE ENGINE": "1"}
+    narrow = {heading: cell for heading, cell in record.items() if heading != "CITY"}
+    codes = [("airframe", "1", "Glider"), ("engine", "0", "None"), ("engine", "1", "Piston")]
+    codes += [("classification", "1", "Standard"), ("operation", "N", "Normal"), ("operation", "1", "Survey")]
+    tables = write_tables(
+        tmp_path,
+        registry_downloads=[download("a", record), download("b", record, "latin-1"), download("c", narrow)],
+        registry_codes=[dict(zip(("code_list", "code", "label"), code)) for code in codes],
+    )
+    inputs = tables.path("registry_downloads"), tables.path("registry_codes")
+    loaded = ingest_downloads(spark, *inputs, str(tmp_path)).drop("file_name", "download_date")
+    assert [{name: cell for name, cell in row.items() if cell} for row in rows_of(loaded)] == 2 * [
+        {"registration_number": "Q1", "airframe_id": "TØV|T-1|5", "serial_number": "5", "status": "X"}
+        | {"engine_type_2": "Piston", "registrant_name": 'Zoë "Z', "engine_manufacturer": "M", "engine_model": "E"}
+        | {"aircraft_manufacturer": "Tøv", "aircraft_model": "T-1", "aircraft_type": "Glider", "aircraft_seats": "002"}
+        | {"certificate_classification": "Standard", "certificate_operations": "['Normal', 'Survey']"}
+    ]
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert quarantine.select("file_name", "reason").collect() == [("c", "missing_column")]
+
+
+def test_downloads_add_mostly_the_content_that_the_parsed_snapshots_of_the_days_before_add(spark, sample):
+    downloaded, parsed = (
+        {row.fingerprint for row in with_fingerprint(query(spark, sample.dir)).where("is_new").collect()}
+        for query in (registry.download_release, registry.daily_release)
+    )
+    assert len(downloaded & parsed) > 0.5 * min(len(downloaded), len(parsed))
