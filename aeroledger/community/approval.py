@@ -86,11 +86,20 @@ def preview(accepted: DataFrame, limit: int = PREVIEW_RECORDS) -> DataFrame:
 
 
 def _indented(batch: str) -> str:
-    try:
-        return json.dumps(json.loads(batch), indent=2, sort_keys=True, allow_nan=False)
-    except ValueError:
-        # A number too large for Python stays exact only in the text as it is.
-        return batch
+    """JSON with sorted keys, indented by two spaces. Numbers are read as bytes, which keeps their spelling."""
+
+    def spell(value: object, margin: str) -> str:
+        inner = margin + "  "
+        if isinstance(value, bytes):
+            return value.decode()
+        if value and isinstance(value, dict):
+            lines = (f"{inner}{json.dumps(key)}: {spell(value[key], inner)}" for key in sorted(value))
+            return "{" + ",".join(lines) + margin + "}"
+        if value and isinstance(value, list):
+            return "[" + ",".join(inner + spell(item, inner) for item in value) + margin + "]"
+        return json.dumps(value)
+
+    return spell(json.loads(batch, parse_int=str.encode, parse_float=str.encode), "\n")
 
 
 def _file_user_name(user_name: Column) -> Column:

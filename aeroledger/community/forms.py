@@ -49,9 +49,10 @@ def extract_form_fields(forms: DataFrame, bare_json: bool = False) -> DataFrame:
 
 
 def parse_forms(forms: DataFrame, bare_json: bool = False) -> DataFrame:
-    """Forms with `has_payload`, `contributor_name` and the payload's `records`, which are null unless it is JSON."""
+    """Forms with `has_payload`, `contributor_name`, and the payload's `records` or else the `broken_payload`."""
     parsed = with_json_records(extract_form_fields(spread(forms), bare_json), "records", "payload")
-    return parsed.withColumn("has_payload", F.isnotnull("payload")).drop("method", "payload")
+    told = {"has_payload": F.isnotnull("payload"), "broken_payload": F.when(F.isnull("records"), F.col("payload"))}
+    return parsed.withColumns(told).drop("method", "payload")
 
 
 def form_records(parsed: DataFrame, *carried: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroledger.community import approval, forms, store, tags, validation
+from aeroledger.community import approval, forms, store, syntax, tags, validation
 from aeroledger.days import DEFAULT_RUN_DATE
 from aeroledger.operators.partitioning import spread
 from aeroledger.plans import community_intake, community_store
@@ -20,6 +20,11 @@ def extract_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.select("issue_number", "method", "payload", "contributor_name")
 
 
+def json_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the JSON of each broken form first goes wrong, with the text around that place."""
+    return syntax.json_errors(_parsed_forms(spark, data_dir))
+
+
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of the submission schema, with its form, record and path."""
     return validation.validate_submissions(
@@ -82,6 +87,19 @@ def daily_release(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_R
     return release.rows.withColumn("release_start", F.lit(release.start))
 
 
+def forms_to_release(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """File the approved forms beside the stored files, renew the definitions, and return the rows of the release."""
+    given, definitions, landed = table_paths(data_dir, "submission_forms", "tag_definitions", "submission_files")
+    output = new_folder(spark, "community")
+    release = community_intake.forms_to_release(spark, given, f"{output}/store", definitions, output, run_date, landed)
+    return release.rows.withColumn("release_start", F.lit(release.start)).selectExpr("* EXCEPT (is_new)", "is_new")
+
+
+def group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aircraft groups with one row per stored submission, for identifiers with too many to list in one row."""
+    return store.group_members(store.records_in(spark, data_dir))
+
+
 def grouped_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored submissions grouped by aircraft, and return one row per group."""
     submissions = table_path(data_dir, "submission_files")

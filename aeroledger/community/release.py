@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aeroledger.community.store import text_member
 from aeroledger.community.tags import tag_count
-from aeroledger.functions.json_values import NULL, cell_text, json_text, record_text, string_value
+from aeroledger.functions.json_values import NULL, cell_text, json_text, string_value
 from aeroledger.functions.times import parse_zoned_time, utc_date
 from aeroledger.operators.numbering import number_rows
 
@@ -17,10 +17,6 @@ FIRST_COLUMNS = ("creation_timestamp", "transponder_code_hex", "registration_num
 LAST_COLUMN = "contributor_uuid"
 STANDARD_OTHER_KEYS = ("end_date", "start_date", "tags")
 
-# A table cannot have unlimited columns. The rarest keys beyond this number share one column, as a JSON object.
-MAX_OTHER_COLUMNS = 1000
-OVERFLOW_COLUMN = "_other_keys"
-
 
 def order_submissions(stored: DataFrame) -> DataFrame:
     """Sort the records by their creation time as text, nulls last, then by file order, and add `release_pos`."""
@@ -34,23 +30,16 @@ def first_creation_day(stored: DataFrame) -> date | None:
     return stored.select(utc_date(F.min(parse_zoned_time(text_member("creation_timestamp"))))).first()[0]
 
 
-def other_keys(stored: DataFrame, limit: int) -> list[str]:
-    """The `limit` most frequent keys of the records that have no fixed column."""
+def other_keys(stored: DataFrame) -> list[str]:
+    """All keys of the records that have no fixed column, sorted. They are one line of the release: its header."""
     keys = stored.selectExpr("explode(map_keys(record)) AS key").where(~F.col("key").isin(*FIRST_COLUMNS, LAST_COLUMN))
-    return [row.key for row in keys.groupBy("key").count().orderBy(F.desc("count"), "key").take(limit)]
-
-
-def community_release(ordered: DataFrame, keys: Sequence[str], max_columns: int = MAX_OTHER_COLUMNS) -> DataFrame:
-    """The cells of the release, given the other `keys` by falling frequency. Values that are not strings are JSON."""
-    names = [*FIRST_COLUMNS, *(sorted(keys[:max_columns]) or ["tags"]), LAST_COLUMN]
-    cells = _with_cells(ordered, names)
-    columns = [f"cells[{place}]" for place in range(len(names))]
-    if len(keys) > max_columns:
-        rest = F.map_filter("record", lambda key, _: ~key.isin(names))
-        cells = cells.withColumn("rest", F.nullif(record_text(rest), F.lit("{}")))
-        names.insert(-1, OVERFLOW_COLUMN)
-        columns.insert(-1, "rest")
-    return cells.selectExpr(*columns).toDF(*names)
+    return sorted(row.key for row in keys.distinct().collect())
+
+
+def community_release(ordered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The cells of the release, with a column for each of the `other_keys`. Values that are not strings are JSON."""
+    names = [*FIRST_COLUMNS, *(keys or ["tags"]), LAST_COLUMN]
+    return _with_cells(ordered, names).selectExpr(*(f"cells[{place}]" for place in range(len(names)))).toDF(*names)
 
 
 def release_records(ordered: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from aeroledger.functions.json_values import (
     STRING_LABEL,
     cell_text,
     json_string,
+    labelled,
     record_text,
     string_value,
     with_json_records,
-    with_parsed_json,
     with_string_members,
 )
 from aeroledger.functions.text import file_name, non_empty
@@ -74,23 +74,23 @@ def with_identifier(stored: DataFrame) -> DataFrame:
     return stored.withColumn("identifier", F.coalesce(*spelled, F.lit(NO_IDENTIFIER)))
 
 
+def group_members(stored: DataFrame) -> DataFrame:
+    """One row per record with its `identifier` and that group's numbers of records and files. No group is gathered."""
+    members = with_identifier(stored).select("identifier", "file_path", "record_index")
+    sizes = members.groupBy("identifier").agg(
+        F.expr("count(*) AS submissions"), F.expr("count(DISTINCT file_path) AS files")
+    )
+    return join_back(members, sizes, ["identifier"])
+
+
 def group_by_identifier(stored: DataFrame) -> DataFrame:
-    """Per identifier: its numbers of records and files, and its `members` as FILE#POSITION in file order.
+    """`group_members` with the `members` of each group listed in one row, as FILE#POSITION in file order.
 
-    Only these short pointers are gathered into one row. `exported_records` gives the records themselves.
+    Only these short pointers are gathered. `exported_records` gives the records themselves.
     """
     places = "sort_array(collect_list(struct(file_path, record_index)))"
-    return (
-        with_identifier(stored)
-        .groupBy("identifier")
-        .agg(F.expr(f"{places} AS places"))
-        .selectExpr(
-            "identifier",
-            "bigint(size(places)) AS submissions",
-            "bigint(size(array_distinct(places.file_path))) AS files",
-            "transform(places, place -> place.file_path || '#' || place.record_index) AS members",
-        )
-    )
+    members = f"transform({places}, place -> place.file_path || '#' || place.record_index) AS members"
+    return group_members(stored).groupBy("identifier", "submissions", "files").agg(F.expr(members))
 
 
 def exported_records(stored: DataFrame, grouped: bool) -> DataFrame:
@@ -180,12 +180,12 @@ def file_audit(files: DataFrame) -> DataFrame:
     """
     named_hash = non_empty(F.regexp_extract("file_path", rf"_{DATE_SHAPE}_([0-9a-f]{{8}})\.json\z", 1))
     hashed = materialize(
-        with_parsed_json(spread(files), "document", "content").select(
+        spread(files).select(
             "file_path",
             F.sha2("content", 256).alias("digest"),
             short_hash("content").alias("content_hash"),
             named_hash.alias("named_hash"),
-            F.isnotnull("document").alias("parsable"),
+            F.isnotnull(labelled("content")).alias("parsable"),
         )
     )
     copied = hashed.groupBy("digest").agg(F.expr("min(file_path) AS original"), F.expr("count(*) AS files"))

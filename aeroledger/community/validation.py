@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroledger.community.forms import form_records
+from aeroledger.community.syntax import error_detail, json_errors
 from aeroledger.community.tags import tag_type_conflicts, tags_of
 from aeroledger.functions.evaluation import once, pinned
 from aeroledger.functions.json_values import STRING_LABEL, bare_text, children, is_container, json_type
@@ -69,10 +70,12 @@ def form_problems(parsed: DataFrame, definitions: DataFrame, known_types: DataFr
     missing = parsed.where("NOT has_payload").selectExpr(
         "issue_number", f"'{ROOT}' AS path", "'no_payload' AS rule", "'no_payload' AS verdict"
     )
-    breaches = validate_submissions(parsed, definitions).selectExpr(
-        "*", "IF(rule = 'bad_json', rule, 'schema_error') AS verdict", "string(NULL) AS detail"
+    bad_json = {"record_index": 0, "path": ROOT, "rule": "bad_json", "verdict": "bad_json"}
+    broken = json_errors(parsed).select(
+        "issue_number", *(F.lit(value).alias(name) for name, value in bad_json.items()), error_detail().alias("detail")
     )
-    problems = breaches.unionByName(missing, allowMissingColumns=True)
+    breaches = validate_records(form_records(parsed), definitions).withColumn("verdict", F.lit("schema_error"))
+    problems = breaches.unionByName(broken, allowMissingColumns=True).unionByName(missing, allowMissingColumns=True)
     if known_types is None:
         return problems
     conflicts = tag_type_conflicts(form_records(parsed), known_types).selectExpr(

@@ -4,12 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeroledger.community.approval import accepted_forms
+from aeroledger.community.forms import form_records
 from aeroledger.community.store import records_in
 from aeroledger.days import DEFAULT_RUN_DATE
-from aeroledger.fusion import cross_checks, profiles, submission_days
+from aeroledger.fusion import cross_checks, profiles, submission_checks, submission_days
+from aeroledger.plans.community_intake import check_forms
 from aeroledger.plans.daily_bundle import publish_bundle
 from aeroledger.sinks.folders import write_table
-from aeroledger.sources.tables import read_table, read_tables, table_path
+from aeroledger.sources.tables import read_table, read_tables, table_path, table_paths
 from aeroledger.workspace import new_folder
 
 
@@ -28,6 +31,13 @@ def registry_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_checks.registry_activity(*read_tables(spark, data_dir, "registry_snapshots", "positions"))
 
 
+def registry_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the registry confirms or contradicts the identifiers of each record in a form that passes triage."""
+    checked = check_forms(spark, *table_paths(data_dir, "submission_forms", "submission_files", "tag_definitions"))
+    history = read_table(spark, data_dir, "registry_published")
+    return submission_checks.check_against_registry(form_records(accepted_forms(*checked)), history)
+
+
 def tags_on_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft-day with the community submissions whose validity period covers it."""
     return submission_days.tags_on_days(read_table(spark, data_dir, "airframe_releases"), records_in(spark, data_dir))

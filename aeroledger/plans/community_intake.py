@@ -1,14 +1,20 @@
 """Taking in contribution forms: checking them, filing the approved ones, and proposing tag definitions."""
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeroledger.community import approval, store, tags, validation
 from aeroledger.community.forms import form_records, parse_forms
+from aeroledger.plans import community_store
+from aeroledger.session import run_together
+from aeroledger.sinks.csv_releases import Release
 from aeroledger.sinks.folders import write_table
 from aeroledger.sinks.named_files import write_named_files
-from aeroledger.sources.submissions import scan_forms, scan_tag_definitions
+from aeroledger.sources.submissions import scan_forms, scan_submissions, scan_tag_definitions
+from aeroledger.storage import Location
 from aeroledger.workspace import materialize
 
 
@@ -23,9 +29,8 @@ def check_forms(
     spark: SparkSession, forms: str, submissions: str, definitions: str, bare_json: bool = False
 ) -> CheckedForms:
     """Check all forms against the schema and against the tag types of the stored `submissions`."""
-    parsed = materialize(
-        parse_forms(scan_forms(spark, forms), bare_json).select("issue_number", "has_payload", "records")
-    )
+    parsed = parse_forms(scan_forms(spark, forms), bare_json)
+    parsed = materialize(parsed.select("issue_number", "has_payload", "broken_payload", "records"))
     known_types = tags.first_types(store.read_records(spark, submissions))
     return CheckedForms(parsed, validation.form_problems(parsed, scan_tag_definitions(spark, definitions), known_types))
 
@@ -54,17 +59,59 @@ def approve_forms(spark: SparkSession, forms: str, definitions: str, output: str
     Approved forms that break the schema go to OUTPUT/set_aside with their reasons. A file's name follows from its
     form alone, so running again files nothing twice. Returns the filed records.
     """
-    parsed, problems = check_approved(spark, forms, definitions)
-    set_aside = write_table(problems.hint("rebalance"), f"{output}/set_aside")
-    stamped = approval.stamp_submissions(approval.accepted_forms(parsed, set_aside))
-    batches = materialize(approval.with_content_address(stamped))
+    batches = _approved_batches(spark, forms, definitions, output)
     write_named_files(approval.batch_files(batches), output)
     return approval.filed_records(batches)
 
 
+def forms_to_release(
+    spark: SparkSession,
+    forms: str,
+    store_folder: str,
+    definitions: str,
+    output: str,
+    run_date: date,
+    landed: str | None = None,
+) -> Release:
+    """The whole community job: file the approved forms, renew the tag definitions and publish the enlarged store.
+
+    The store is the tree `store_folder` together with any table of files that were `landed` earlier. A name that is
+    stored already is not filed again, so stored files never change and a repeated run writes the same release. The
+    release's rows tell by `is_new` whether this run filed them. The next definitions go to OUTPUT/next.
+    """
+    Location(spark, store_folder).make_folder()
+    earlier = scan_submissions(spark, store_folder)
+    if landed is not None:
+        table = scan_submissions(spark, landed)
+        earlier = table.unionByName(earlier.join(table.select("file_path"), "file_path", "left_anti"))
+    old, batches = run_together(
+        spark,
+        lambda: materialize(store.parse_files(earlier)),
+        lambda: _approved_batches(spark, forms, definitions, output),
+    )
+    fresh = materialize(approval.batch_files(batches).toDF("file_path", "content").join(old, "file_path", "left_anti"))
+    write_named_files(fresh.toDF("name", "content"), store_folder)
+
+    parsed = old.unionByName(materialize(store.parse_files(fresh)))
+    release, _ = run_together(
+        spark,
+        lambda: community_store.publish_parsed(parsed, output, run_date),
+        lambda: community_store.renew_definitions(store.stored_records(parsed), definitions, f"{output}/next"),
+    )
+    rows = release.rows.join(fresh.select("file_path", F.lit(True).alias("is_new")), "file_path", "left")
+    return Release(release.path, release.start, release.end, rows.fillna({"is_new": False}))
+
+
 def propose_definitions(spark: SparkSession, forms: str, definitions: str, output: str) -> DataFrame:
     """Write to OUTPUT/proposals the tag definitions that each approved form with an undeclared tag proposes."""
     accepted = approval.accepted_forms(*check_approved(spark, forms, definitions))
     proposals = tags.proposed_definitions(form_records(accepted), scan_tag_definitions(spark, definitions))
     by_form = proposals.hint("rebalance", "issue_number").sortWithinPartitions("issue_number", "tag_name")
     return write_table(by_form, f"{output}/proposals")
+
+
+def _approved_batches(spark: SparkSession, forms: str, definitions: str, output: str) -> DataFrame:
+    parsed, problems = check_approved(spark, forms, definitions)
+    set_aside = write_table(problems.hint("rebalance"), f"{output}/set_aside")
+    stamped = approval.stamp_submissions(approval.accepted_forms(parsed, set_aside))
+    return materialize(approval.with_content_address(stamped))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroledger.community import release, store, tags
-from aeroledger.session import run_together, session_settings
+from aeroledger.session import run_together
 from aeroledger.sinks.csv_releases import Release, release_name, write_csv_release
 from aeroledger.sinks.folders import published, write_table
 from aeroledger.sources.submissions import scan_submissions, scan_tag_definitions
@@ -30,22 +30,22 @@ def publish_release(spark: SparkSession, submissions: str, output: str, run_date
 
     Files that are not JSON are skipped and listed in OUTPUT/skipped_files.
     """
-    parsed = materialize(store.parse_files(scan_submissions(spark, submissions)))
-    stored = store.stored_records(parsed)
+    return publish_parsed(materialize(store.parse_files(scan_submissions(spark, submissions))), output, run_date)
+
+
+def publish_parsed(parsed: DataFrame, output: str, run_date: date) -> Release:
+    """`publish_release` for files that have been parsed and stored already."""
+    spark, stored = parsed.sparkSession, store.stored_records(parsed)
     ordered, keys, first_day, _ = run_together(
         spark,
         lambda: release.order_submissions(stored),
-        lambda: release.other_keys(stored, release.MAX_OTHER_COLUMNS + 1),
+        lambda: release.other_keys(stored),
         lambda: release.first_creation_day(stored),
         lambda: _report_skipped(parsed, output),
     )
     start = first_day or run_date
     path = f"{output}/{release_name('community', start, run_date)}.csv"
-    cells = release.community_release(ordered, keys)
-    # Keys that differ only in case are different columns.
-    differ_in_case = len({name.lower() for name in cells.columns}) < len(cells.columns)
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"} if differ_in_case else {}):
-        write_csv_release(cells, path)
+    write_csv_release(release.community_release(ordered, keys), path)
     return Release(path, start, run_date, release.release_records(ordered))
 
 
@@ -69,22 +69,31 @@ def write_submissions(stored: DataFrame, path: str, grouped: bool) -> None:
 
 def check_definitions(spark: SparkSession, submissions: str, definitions: str) -> DefinitionUpdate:
     """Find the stored tags that are not declared, and so whether the definitions need an update. Nothing is written."""
-    observed = tags.first_types(store.read_records(spark, submissions))
-    compared = materialize(tags.compare_definitions(observed, scan_tag_definitions(spark, definitions)))
-    new_tags = compared.where("declared_type IS NULL").selectExpr("tag_name", "json_type AS next_type")
-    needed = not new_tags.isEmpty()
-    return DefinitionUpdate(needed, new_tags, tags.evolve_tag_definitions(compared, needed))
+    return _compare(store.read_records(spark, submissions), definitions)
 
 
 def update_definitions(spark: SparkSession, submissions: str, definitions: str, output: str) -> DefinitionUpdate:
     """If some stored tag is undeclared, rebuild the definitions from use as OUTPUT/tag_definitions.parquet."""
-    update = check_definitions(spark, submissions, definitions)
+    return renew_definitions(store.read_records(spark, submissions), definitions, output)
+
+
+def renew_definitions(stored: DataFrame, definitions: str, output: str) -> DefinitionUpdate:
+    """`update_definitions` for records that have been read already."""
+    update = _compare(stored, definitions)
     if update.needed:
         following = update.changes.selectExpr("tag_name", "next_type AS json_type").dropna()
         write_table(following.orderBy("tag_name"), f"{output}/tag_definitions.parquet")
     return update
 
 
+def _compare(stored: DataFrame, definitions: str) -> DefinitionUpdate:
+    declared = scan_tag_definitions(stored.sparkSession, definitions)
+    compared = materialize(tags.compare_definitions(tags.first_types(stored), declared))
+    new_tags = compared.where("declared_type IS NULL").selectExpr("tag_name", "json_type AS next_type")
+    needed = not new_tags.isEmpty()
+    return DefinitionUpdate(needed, new_tags, tags.evolve_tag_definitions(compared, needed))
+
+
 def _report_skipped(parsed: DataFrame, output: str) -> None:
     path = f"{output}/skipped_files"
     if skipped := write_table(store.unparsable_files(parsed).hint("rebalance"), path).count():

@@ -9,10 +9,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from aeroledger.schemas import RELEASE_HEADER
-from aeroledger.session import run_together
+from aeroledger.session import run_together, side_session
 from aeroledger.sinks.folders import published, published_partitions, write_partitions
+from aeroledger.workspace import new_folder
 
 # RFC 4180 quoting, cells exactly as they are, and times in UTC.
 CSV_OPTIONS = {
@@ -48,6 +50,14 @@ def airframe_history_path(folder: str, start: date | None, end: date | None) ->
 
 def write_csv_release(rows: DataFrame, path: str) -> None:
     """Publish `rows` at `path`, gzipped if that ends in .gz. An empty release has a header too."""
+    names = rows.columns
+    if len({name.lower() for name in names}) < len(names):
+        # Only a case-sensitive session writes columns that differ in case alone, so the rows are handed to one.
+        handover = new_folder(rows.sparkSession, "handover")
+        numbered = rows.toDF(*(f"cell{number}" for number in range(len(names))))
+        numbered.withColumn("place", F.monotonically_increasing_id()).write.parquet(handover)
+        session = side_session(rows.sparkSession, {"spark.sql.caseSensitive": "true"})
+        rows = session.read.parquet(handover).orderBy("place").drop("place").toDF(*names)
     with published(rows.sparkSession, path) as draft:
         _csv_writer(rows, gzipped=path.endswith(".gz")).save(draft)
 

@@ -5,12 +5,13 @@ import json
 from datetime import date
 from pathlib import Path
 
-from aeroledger.community import approval, release, store
+from aeroledger.community import approval, store
+from aeroledger.community import queries as community
 from aeroledger.plans import community_intake, community_store
 from aeroledger.sources.submissions import scan_submissions
 from tests.support import files
 from tests.support.awkward import MIDNIGHT
-from tests.support.data import write_tables
+from tests.support.data import rows_of, write_tables
 from tests.support.plain import stored_records
 
 RUN_DATE = date(2026, 3, 15)
@@ -95,11 +96,52 @@ def test_an_empty_release_still_has_a_header(spark, tmp_path):
     assert files.read_csv_parts(published.path) == ([*FIXED_COLUMNS, "tags", "contributor_uuid"], [])
 
 
-def test_keys_beyond_the_column_limit_share_one_column(spark):
-    file = ("a.json", '[{"b": 1, "c": "x", "a": []}, {"b": 2}]')
-    stored = store.stored_records(store.parse_files(spark.createDataFrame([file], "file_path string, content string")))
-    cells = release.community_release(release.order_submissions(stored), release.other_keys(stored, 2), max_columns=1)
-    assert cells.select("b", "_other_keys").collect() == [("1", '{"a":[],"c":"x"}'), ("2", None)]
+def test_the_release_has_no_limit_on_its_columns(spark, tmp_path):
+    record = {f"key{number:04}": number for number in range(1005)} | {"tags": {"a": 1}}
+    files.put(tmp_path / "in/wide.json", json.dumps(record))
+    published = community_store.publish_release(spark, str(tmp_path / "in"), str(tmp_path), RUN_DATE)
+    header, (row,) = files.read_csv_parts(published.path)
+    assert header == [*FIXED_COLUMNS, *record, "contributor_uuid"]
+    assert list(map(json.loads, row[5:-1])) == list(record.values())
+
+
+def test_forms_reach_the_release_once_with_their_numbers_unchanged(spark, tmp_path):
+    numbers = {"a": "1e400", "b": "1e-400", "c": "0.12345678901234567890123", "d": "-0", "e": "1" * 5000}
+    tags = ",".join(f'"{name}":{number}' for name, number in numbers.items())
+    body = f'### Submission JSON\n\n{{"tags": {{"z": [], {tags}}}, "airframe_id": "x"}}'
+    forms = [form(1, body) | {"author_username": "---"}, form(2, body), form(3, body), form(4, "{}")]
+    tables = write_tables(tmp_path, submission_forms=forms)
+    stored = {"community/old.json": '{"airframe_id": "y"}', "community/empty.json": ""}
+    for name, content in stored.items():
+        files.put(tmp_path / "store" / name, content)
+
+    def run() -> tuple[list, tuple, dict]:
+        inputs = tables.path("submission_forms"), str(tmp_path / "store"), tables.path("tag_definitions")
+        published = community_intake.forms_to_release(spark, *inputs, str(tmp_path / "out"), RUN_DATE)
+        news = [row.is_new for row in published.rows.orderBy("release_pos").collect()]
+        filed = {path.name: path.read_text() for path in (tmp_path / "store").rglob("*.json")}
+        return news, files.read_csv_parts(published.path), filed
+
+    news, (header, rows), filed = run()
+    assert news == [True, True, False] and len(filed) == 4
+    assert [row[header.index("tags")] for row in rows] == [*2 * [f'{{{tags},"z":[]}}'], ""]
+    (text,) = (text for name, text in filed.items() if name.startswith("_2026-03-01_"))
+    assert text.splitlines()[6:12] == [
+        *(f'      "{name}": {number},' for name, number in numbers.items()), '      "z": []'
+    ]
+    assert spark.read.parquet(str(tmp_path / "out/skipped_files")).first().file_path == "community/empty.json"
+    assert spark.read.parquet(str(tmp_path / "out/next/tag_definitions.parquet")).count() == 6
+    assert run() == ([False] * 3, (header, rows), filed)
+
+
+def test_the_whole_job_is_approval_followed_by_the_release(spark, data):
+    rows = rows_of(community.forms_to_release(spark, data.dir))
+    filed = community.approve_forms(spark, data.dir).collect()
+    assert sorted((row["file_path"], row["record_index"]) for row in rows if row["is_new"]) == sorted(
+        {(f"{row.file_stem}_{row.content_hash}.json", row.record_index) for row in filed}
+    )
+    assert sum(not row["is_new"] for row in rows) == len(stored_records(data.rows("submission_files")))
+    assert sorted(row["release_pos"] for row in rows) == list(range(1, len(rows) + 1))
 
 
 def test_exports_hold_every_whole_record_with_its_file_name(spark, awkward, tmp_path):
