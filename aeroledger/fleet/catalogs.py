@@ -1,8 +1,10 @@
 """Reading stored catalogs entry by entry: searching, ordering and validating them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeroledger.operators.numbering import number_within
+
 # The properties whose changes are logged, in the order in which the changes of one day are.
 TRACKED_PROPERTIES = (
     "connectivity.wifi",
@@ -33,7 +35,10 @@ def leaf(path: str) -> str:
 
 
 def catalog_entries(catalogs: DataFrame) -> DataFrame:
-    """One row per whole `entry`, with its `airline` and its `entry_index` from 0."""
+    """One row per whole `entry`, with its `airline`, its `entry_index` from 0 and any verbatim `source`."""
+    if "entry_sources" in catalogs.columns:
+        pairs = catalogs.selectExpr("airline", "posexplode(arrays_zip(aircraft, entry_sources)) AS (entry_index, pair)")
+        return pairs.selectExpr("airline", "entry_index", "pair.aircraft AS entry", "pair.entry_sources AS source")
     return catalogs.selectExpr("airline", "posexplode(aircraft) AS (entry_index, entry)")
 
 
@@ -62,23 +67,17 @@ def search_catalog(fleet: DataFrame, wifi: str | None, type_text: str | None) ->
     return entries.withColumns(found).where("wifi_match OR type_match")
 
 
-def order_fleet(entries: DataFrame, keep_twins_together: bool = False) -> DataFrame:
-    """Add `export_index`, an entry's place in its document: by type code, then registration, in Unicode collation.
+def document_order() -> list[Column]:
+    """How a document's entries are sorted: by type code, then registration, in Unicode collation, then as stored."""
+    texts = ("entry.aircraft_type.iata_code", "entry.registration")
+    return [*(F.expr(f"collate(ifnull({text}, ''), 'UNICODE')") for text in texts), F.col("entry_index")]
 
-    An update always matches the last entry with a registration. With `keep_twins_together`, entries that share one
-    are all filed under that last entry's type code, so it is still the last when the next run reads the document.
-    The windows span one catalog, which is a single document.
-    """
-    type_code = F.col("entry.aircraft_type.iata_code")
-    if keep_twins_together:
-        twins = Window.partitionBy("airline", "entry.registration").orderBy(F.desc("entry_index"))
-        type_code = F.when(F.isnull("entry.registration"), type_code).otherwise(F.first(type_code).over(twins))
-    order = ", ".join(f"collate(ifnull({text}, ''), 'UNICODE')" for text in ("_type_code", "entry.registration"))
-    return (
-        entries.withColumn("_type_code", type_code)
-        .selectExpr("*", f"row_number() OVER (PARTITION BY airline ORDER BY {order}, entry_index) - 1 AS export_index")
-        .drop("_type_code")
-    )
+
+def order_fleet(entries: DataFrame) -> DataFrame:
+    """`airline`, `entry_index` and `export_index`, an entry's place in `document_order`, numbered type by type."""
+    order = document_order()
+    numbered = number_within(entries, "place", ["airline"], order, stretch=order[0])
+    return numbered.selectExpr("airline", "entry_index", "int(place) - 1 AS export_index")
 
 
 def validate_catalogs(catalogs: DataFrame) -> DataFrame:

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from aeroledger.days import ONE_DAY, DayRange
 from aeroledger.fleet import reports, update
 from aeroledger.fleet.catalogs import catalog_entries, order_fleet
+from aeroledger.fleet.documents import with_stored_text, with_updated_text
 from aeroledger.fleet.markdown import page_blocks
 from aeroledger.fleet.sightings import extract_sightings, tracked_sightings
 from aeroledger.session import run_together
 from aeroledger.sinks.catalogs import write_airline_files, write_catalogs, write_changes
 from aeroledger.sinks.folders import retire, write_table
-from aeroledger.sources.fleet import catalog_files, parse_catalogs, scan_catalogs, scan_flight_pages
+from aeroledger.sources.fleet import list_flight_pages, scan_carriers, scan_catalogs, scan_flight_pages
+from aeroledger.sources.tables import is_table
 from aeroledger.storage import Location
 from aeroledger.workspace import materialize
 
@@ -35,6 +37,9 @@ BOOTSTRAP_DAYS = 7
 
 REPORTS = {"types": reports.fleet_by_type, "layouts": reports.fleet_by_configuration, "wifi": reports.wifi_rollup}
 
+# A table of `airline`, `name` and `country`, or its path, or none.
+Carriers = DataFrame | str | None
+
 
 @dataclass(frozen=True)
 class FleetInput:
@@ -50,10 +55,10 @@ class FleetInput:
 
         Such airlines are logged and, given an `output`, listed in OUTPUT/failed_airlines.
         """
-        tables = [scan_flight_pages(spark, self.pages, self.days), scan_catalogs(spark, self.catalogs)]
+        tables = [scan_flight_pages(spark, self.pages, self.days), scan_catalogs(spark, self.catalogs, verbatim=True)]
         if self.airlines is not None:
             tables = [table.where(F.col("airline").isin(list(self.airlines))) for table in tables]
-        return tuple(_without_failed(tables, output))
+        return tuple(_without_failed(list(map(_parsed_once, tables, (self.pages, self.catalogs))), output))
 
 
 def preview_update(spark: SparkSession, source: FleetInput) -> DataFrame:
@@ -64,9 +69,15 @@ def preview_update(spark: SparkSession, source: FleetInput) -> DataFrame:
     )
 
 
-def update_catalogs(spark: SparkSession, source: FleetInput, output: str, run_time: datetime) -> DataFrame:
-    """Apply the sightings and write the catalog of every sighted airline. Returns the entries of all airlines."""
-    entries, headers = _apply(*source.read(spark, output), run_time)
+def update_catalogs(
+    spark: SparkSession, source: FleetInput, output: str, run_time: datetime, carriers: Carriers = None
+) -> DataFrame:
+    """Apply the sightings and write the catalog of every sighted airline. Returns the entries of all airlines.
+
+    A stored document keeps all that the update does not change, keys outside the schema included. A new catalog
+    takes its airline's name and country from the table `carriers`, if it is there.
+    """
+    entries, headers = _apply(*source.read(spark, output), run_time, carriers)
     write_catalogs(headers.where("sighted"), entries, f"{output}/catalogs", run_time)
     return entries
 
@@ -79,14 +90,15 @@ def bootstrap_catalogs(
     last_day: date | None = None,
     days: int = BOOTSTRAP_DAYS,
     airlines: Sequence[str] | None = None,
+    carriers: Carriers = None,
 ) -> DataFrame:
     """Build catalogs from nothing but the `days` ending on `last_day`, by default the latest saved day.
 
     They replace any stored in `output`. Returns their entries.
     """
-    last = last_day or scan_flight_pages(spark, pages).select(F.max("flight_date")).first()[0]
+    last = last_day or list_flight_pages(spark, pages).select(F.max("flight_date")).first()[0]
     replayed = last and DayRange(last - ONE_DAY * (days - 1), last + ONE_DAY)
-    return update_catalogs(spark, FleetInput(pages, None, airlines, replayed), output, run_time)
+    return update_catalogs(spark, FleetInput(pages, None, airlines, replayed), output, run_time, carriers)
 
 
 def export_changes(spark: SparkSession, source: FleetInput, output: str, run_time: datetime) -> DataFrame:
@@ -113,42 +125,43 @@ def report_stale(
 
 def export_catalogs(spark: SparkSession, catalogs: str, output: str, run_time: datetime) -> DataFrame:
     """Write the catalogs as sorted documents and return the entries as read back, beside their former places."""
-    (stored,) = _without_failed([scan_catalogs(spark, catalogs)], output)
-    true_count = "greatest(size(aircraft.registration), 0) AS aircraft_count"
+    stored = _readable_catalogs(spark, catalogs, output)
+    true_count = F.expr("greatest(size(aircraft.registration), 0)")
     entries, headers = run_together(
         spark,
-        lambda: materialize(order_fleet(catalog_entries(stored))),
-        lambda: materialize(stored.selectExpr("airline", "schema_version", "carrier", true_count)),
+        lambda: materialize(with_stored_text(catalog_entries(stored))),
+        lambda: materialize(stored.withColumn("aircraft_count", true_count).drop("aircraft", "entry_sources")),
     )
     write_catalogs(headers, entries, f"{output}/catalogs", run_time)
-    written = parse_catalogs(catalog_files(spark, f"{output}/catalogs")).selectExpr(
+    written = scan_catalogs(spark, f"{output}/catalogs").selectExpr(
         "airline", "aircraft_count", "generated_at", "posexplode(aircraft) AS (export_index, entry)"
     )
-    return entries.drop("entry").join(written, ["airline", "export_index"])
+    return order_fleet(entries).join(written, ["airline", "export_index"])
 
 
 def publish_report(spark: SparkSession, catalogs: str, output: str, report: str) -> DataFrame:
     """Write and return one of the `REPORTS` on the stored catalogs."""
-    (stored,) = _without_failed([scan_catalogs(spark, catalogs)], output)
-    return _write_report(stored, output, report)
+    return _write_report(_readable_catalogs(spark, catalogs, output), output, report)
 
 
 def publish_markdown(spark: SparkSession, catalogs: str, output: str) -> DataFrame:
     """Write all reports on each stored catalog as one page, OUTPUT/markdown/AIRLINE.md, and return its pieces."""
-    (stored,) = _without_failed([scan_catalogs(spark, catalogs)], output)
+    stored = _readable_catalogs(spark, catalogs, output)
     blocks = materialize(page_blocks(**{name: report(stored) for name, report in REPORTS.items()}))
     write_airline_files(blocks, f"{output}/markdown", ".md", order=["section", "report_pos"])
     return blocks
 
 
-def refresh_fleets(spark: SparkSession, source: FleetInput, output: str, run_time: datetime) -> DataFrame:
+def refresh_fleets(
+    spark: SparkSession, source: FleetInput, output: str, run_time: datetime, carriers: Carriers = None
+) -> DataFrame:
     """The recurring job: update all catalogs, write those that changed, and renew the reports from the result.
 
     Returns one row per airline with its size and wifi figures before and after.
     """
     pages, catalogs = source.read(spark, output)
     (entries, headers), before = run_together(
-        spark, lambda: _apply(pages, catalogs, run_time), lambda: materialize(reports.wifi_stats(catalogs))
+        spark, lambda: _apply(pages, catalogs, run_time, carriers), lambda: materialize(reports.wifi_stats(catalogs))
     )
     # A row without an entry keeps an airline with an empty catalog in the reports.
     fleet = entries.unionByName(headers.select("airline"), allowMissingColumns=True)
@@ -166,10 +179,20 @@ def _updated_entries(pages: DataFrame, catalogs: DataFrame, run_time: datetime)
     return update.upsert_catalog(catalog_entries(catalogs), replayed, run_time)
 
 
-def _apply(pages: DataFrame, catalogs: DataFrame, run_time: datetime) -> tuple[DataFrame, DataFrame]:
+def _apply(pages: DataFrame, catalogs: DataFrame, run_time: datetime, carriers: Carriers) -> tuple[DataFrame, ...]:
     """The updated entries and headers. Both are stored, so the documents they came from may then be replaced."""
-    entries = materialize(order_fleet(_updated_entries(pages, catalogs, run_time), keep_twins_together=True))
-    return entries, materialize(update.catalog_headers(catalogs, entries))
+    entries = materialize(with_updated_text(_updated_entries(pages, catalogs, run_time)))
+    known = None if carriers is None else scan_carriers(pages.sparkSession, carriers)
+    return entries, materialize(update.catalog_headers(catalogs, entries, known))
+
+
+def _parsed_once(rows: DataFrame, path: str | None) -> DataFrame:
+    """Raw documents are stored once they are parsed. A table is left as it is, so that only needed fields are read."""
+    return rows if path is None or is_table(path) else materialize(rows)
+
+
+def _readable_catalogs(spark: SparkSession, path: str, output: str) -> DataFrame:
+    return _without_failed([_parsed_once(scan_catalogs(spark, path, verbatim=True), path)], output)[0]
 
 
 def _write_report(fleet: DataFrame, output: str, name: str) -> DataFrame:

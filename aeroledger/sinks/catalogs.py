@@ -6,6 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeroledger.fleet.catalogs import document_order
+from aeroledger.fleet.documents import header_text
+from aeroledger.functions.json_values import as_json
 from aeroledger.functions.text import to_file_stem
 from aeroledger.functions.times import iso_millis
 from aeroledger.sinks.named_files import write_named_files
@@ -17,42 +20,30 @@ def write_airline_files(pieces: DataFrame, folder: str, suffix: str, order: Sequ
 
 
 def write_catalogs(headers: DataFrame, entries: DataFrame, folder: str, run_time: datetime) -> None:
-    """Write AIRLINE.json for each row of `headers`, holding that airline's `entry` values by their `export_index`.
+    """Write AIRLINE.json for each row of `headers`, holding the `text` of that airline's entries in `document_order`.
 
     `headers` has `schema_version`, `carrier` and `aircraft_count`. Other catalogs in `folder` stay as they are.
     """
-    header = f"struct(schema_version, carrier AS airline, '{iso_millis(run_time)}' AS generated_at, aircraft_count)"
-    _write_documents(
-        headers.selectExpr("airline", f"{header} AS header"),
-        entries.join(headers, "airline", "left_semi").selectExpr("airline", "export_index AS place", "entry AS item"),
-        "aircraft",
-        folder,
-        ".json",
-    )
+    items = _items(entries.join(headers, "airline", "left_semi"), F.col("text"), document_order())
+    _write_documents(headers.withColumn("header", header_text(headers, run_time)), items, "aircraft", folder, ".json")
 
 
 def write_changes(changes: DataFrame, folder: str, run_time: datetime) -> None:
     """Write AIRLINE-changes.json for each airline that has `changes`, and nothing for the others."""
-    header = f"struct('{iso_millis(run_time)}' AS generated_at, airline) AS header"
-    items = changes.selectExpr(
-        "airline",
-        "row_number() OVER (PARTITION BY airline ORDER BY change_date, registration, property) - 1 AS place",
-        "struct(registration, change_date AS timestamp, property, old_value, new_value, source) AS item",
-    )
-    headers = changes.select("airline").distinct().selectExpr("airline", header)
+    header = as_json(F.expr(f"struct('{iso_millis(run_time)}' AS generated_at, airline)"))
+    item = as_json(F.expr("struct(registration, change_date AS timestamp, property, old_value, new_value, source)"))
+    items = _items(changes, item, [F.col(name) for name in ("change_date", "registration", "property")])
+    headers = changes.select("airline").distinct().withColumn("header", header)
     _write_documents(headers, items, "changes", folder, "-changes.json")
 
 
-def _write_documents(headers: DataFrame, items: DataFrame, list_key: str, folder: str, suffix: str) -> None:
-    """Write each `header` with its airline's items as a list, one item per line, without gathering that list."""
+def _items(rows: DataFrame, text: Column, order: Sequence[Column]) -> DataFrame:
+    place, content = F.struct(*order).alias("place"), F.concat(F.lit("\n  "), text).alias("content")
+    return rows.select("airline", F.lit(0).alias("section"), place, F.lit(",").alias("separator"), content)
 
-    def as_json(name: str) -> Column:
-        return F.ifnull(F.to_json(name, {"ignoreNullFields": "false"}), F.lit("null"))
 
-    opening = F.regexp_replace(as_json("header"), r"\}\z", f',"{list_key}":[')
-    item = F.concat(F.expr(r"IF(place = 0, '\n  ', ',\n  ')"), as_json("item"))
+def _write_documents(headers: DataFrame, items: DataFrame, list_key: str, folder: str, suffix: str) -> None:
+    """Write each `header` with its airline's items as a list, one item per line, without gathering that list."""
+    opening = F.regexp_replace("header", r"\}\z", f',"{list_key}":[')
     frame = headers.select("airline", F.posexplode(F.array(opening, F.lit("\n]}\n"))).alias("section", "content"))
-    pieces = frame.unionByName(
-        items.select("airline", F.lit(0).alias("section"), "place", item.alias("content")), allowMissingColumns=True
-    )
-    write_airline_files(pieces, folder, suffix, order=["section", "place"])
+    write_airline_files(frame.unionByName(items, allowMissingColumns=True), folder, suffix, order=["section", "place"])

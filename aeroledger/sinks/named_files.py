@@ -16,8 +16,8 @@ from aeroledger.storage import Location, task_file_system
 def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
     """Write one file per `name` under `folder`, made of the `content`, text or bytes, of its rows in `order`.
 
-    The rows are streamed, so a file need not fit in memory. Each file is renamed into place once it is complete,
-    which makes repeated tasks and runs harmless.
+    Where two consecutive rows have a `separator`, it is written between them. The rows are streamed, so a file need
+    not fit in memory. Each file is renamed into place once it is complete, so repeated tasks and runs are harmless.
     """
     root = Location(pieces.sparkSession, folder)
     root.make_folder()
@@ -25,7 +25,7 @@ def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = task_file_system(root_uri)
-        rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["content"].to_pylist()))
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for name, file_rows in groupby(rows, key=itemgetter(0)):
             if ".." in name.split("/"):
                 raise ValueError(f"the file name {name!r} leads out of the output folder")
@@ -33,13 +33,16 @@ def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
             draft = f"{parent}/.{uuid.uuid4().hex}.draft"
             file_system.create_dir(parent)
             with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-                for _, content in file_rows:
-                    stream.write(content)
+                earlier = None
+                for _, separator, content in file_rows:
+                    stream.write(separator + content if earlier and separator else content)
+                    earlier = separator
             file_system.move(draft, f"{base}/{name}")
         yield from ()
 
     # Spark drops a repartition that its input already seems to satisfy, and adaptive execution may then move that
     # input, leaving one file to two tasks. No input is partitioned by this digest, so this shuffle always happens.
     gathered = pieces.repartition(F.xxhash64("name")).sortWithinPartitions("name", *order)
-    written = gathered.selectExpr("name", "binary(content) AS content").mapInArrow(write_partition, "name string")
-    written.write.format("noop").mode("append").save()
+    separator = "separator" if "separator" in pieces.columns else "NULL"
+    rows = gathered.selectExpr("name", f"binary({separator}) AS separator", "binary(content) AS content")
+    rows.mapInArrow(write_partition, "name string").write.format("noop").mode("append").save()

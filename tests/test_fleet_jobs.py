@@ -7,6 +7,7 @@ from aeroledger.days import DayRange
 from aeroledger.fleet.catalogs import catalog_entries
 from aeroledger.plans import fleet_refresh
 from aeroledger.plans.fleet_refresh import FleetInput
+from aeroledger.schemas import CARRIERS
 from aeroledger.sources.fleet import scan_catalogs
 from tests.support import files
 from tests.support.data import assert_same_rows
@@ -64,7 +65,7 @@ def test_an_update_writes_sorted_stamped_documents_of_the_chosen_airlines_and_da
     ] == ["1.2.3", STAMP, 3]
     assert documents["BB.json"]["airline"]["iata_code"] == "BB"
     idle, new, merged = documents["AA.json"]["aircraft"]
-    assert (idle["registration"], idle["metadata"]) == ("IDLE", None)
+    assert idle == {"registration": "IDLE"}
     assert (new["metadata"]["created_at"], new["metadata"]["updated_at"], new["history"]) == (STAMP, STAMP, [])
     assert [merged["metadata"][key] for key in ("msn", "created_at", "updated_at")] == ["7", "long ago", STAMP]
     assert [list(item.values()) for item in merged["history"]] == [
@@ -90,15 +91,59 @@ def test_a_second_refresh_in_place_changes_nothing(spark, awkward, tmp_path):
     assert {name.split("/")[0] for name in files.visible_files(tmp_path / "reports")} == {"types", "layouts", "wifi"}
 
 
+def test_twins_are_sorted_strictly_and_no_day_is_applied_to_the_other_twin(spark, tmp_path):
+    types = [("Q1", "999"), ("Q2", "555"), ("Q1", "111")]
+    entries = [{"registration": name, "aircraft_type": {"iata_code": code}} for name, code in types]
+    pages = files.put_pages(tmp_path / "pages", [page("AA", 1, {"registration": "Q1", "type_code": "111"})])
+    source = FleetInput(pages, files.put_catalogs(tmp_path / "catalogs", [catalog("AA", *entries)]))
+    runs = [fleet_refresh.refresh_fleets(spark, source, str(tmp_path), RUN_TIME).first().refreshed for _ in range(2)]
+    written = json.loads((tmp_path / "catalogs/AA.json").read_text())["aircraft"]
+    assert runs == [True, False]
+    assert [entry["aircraft_type"]["iata_code"] for entry in written] == ["111", "555", "999"]
+    assert written[1:] == [entries[1], entries[0] | {"settled_through": "2026-03-01"}]
+
+
+def test_unknown_keys_and_typed_history_values_survive_an_update(spark, tmp_path):
+    audit = {"timestamp": "2026-02-28", "property": "audit", "old_value": 300, "new_value": True, "by": [None]}
+    extras = {
+        "note": {"deep": [1.5, {"é": None}]}, "cabin": {"pitch": 31.5}, "tracking": {"source": 7}, "history": [audit]
+    }
+    entries = [{"registration": name, "connectivity": {"wifi": "none", "portal": "free"}} | extras for name in "ABC"]
+    folder = files.put_catalogs(tmp_path / "catalogs", [catalog("AA", *entries) | {"curator": {"team": 10**30}}])
+    pages = [page("AA", 1, {"registration": "B"}, {"registration": "C", "wifi_enabled": "Y"})]
+    source = FleetInput(files.put_pages(tmp_path / "pages", pages), folder)
+    fleet_refresh.update_catalogs(spark, source, str(tmp_path), RUN_TIME)
+
+    document = json.loads((tmp_path / "catalogs/AA.json").read_text())
+    idle, seen, merged = document["aircraft"]
+    tracking = {"source": 7, "last_seen": "2026-03-01", "total_flights": 1}
+    assert (document["curator"], document["generated_at"], document["aircraft_count"]) == ({"team": 10**30}, STAMP, 3)
+    assert (idle, seen) == (entries[0], entries[1] | {"tracking": tracking})
+    assert (merged["note"], merged["cabin"]["pitch"], merged["tracking"]) == (extras["note"], 31.5, tracking)
+    assert merged["history"][0] == audit and merged["history"][1]["new_value"] == "low-speed"
+    assert "portal" not in merged["connectivity"]
+
+
+def test_a_first_run_needs_no_catalog_folder_and_names_known_carriers(spark, tmp_path):
+    pages = files.put_pages(tmp_path / "pages", [page(code, 1, {"registration": "Q1"}) for code in ("AA", "BB")])
+    known = [("AA", "Alpha Air", "XA"), ("bb", "Other", "XB")]
+    spark.createDataFrame(known, CARRIERS).write.parquet(f"{tmp_path}/known")
+    source = FleetInput(pages, str(tmp_path / "catalogs"))
+    fleet_refresh.update_catalogs(spark, source, str(tmp_path), RUN_TIME, carriers=f"{tmp_path}/known")
+    headers = [json.loads((tmp_path / f"catalogs/{code}.json").read_text())["airline"] for code in ("AA", "BB")]
+    assert [list(header.values()) for header in headers] == [["AA", None, "Alpha Air", "XA"], ["BB", None, "BB", None]]
+
+
 def test_an_airline_with_a_damaged_document_is_reported_and_left_alone(spark, tmp_path):
     pages = files.put_pages(
-        tmp_path / "pages", [page(code, 1, {"registration": "Q1"}) for code in ("AA", "BB", "CC", "DD", "EE")]
+        tmp_path / "pages", [page(code, 1, {"registration": "Q1"}) for code in ("AA", "BB", "CC", "DD", "EE", "FF")]
     )
     # These documents are damaged on purpose.
     damaged = {"BB.json": b'{"aircraft": [{"regis', "CC.json": b'{"aircraft": [{"cabin": 5}]}', "EE.json": b""}
     for name, content in damaged.items():
         files.put(tmp_path / "catalogs" / name, content)
     files.put(tmp_path / "pages/DD/2026-03-01/page_1.json", "<html>")
+    files.put(tmp_path / "pages/FF/2026-03-01/page_1.json", "")
 
     summary = fleet_refresh.refresh_fleets(
         spark, FleetInput(pages, str(tmp_path / "catalogs")), str(tmp_path), RUN_TIME
@@ -106,7 +151,7 @@ def test_an_airline_with_a_damaged_document_is_reported_and_left_alone(spark, tm
     assert [(row.airline, row.refreshed) for row in summary.collect()] == [("AA", True)]
     assert {
         row.airline for row in spark.read.parquet(str(tmp_path / "failed_airlines")).collect()
-    } == {"BB", "CC", "DD", "EE"}
+    } == {"BB", "CC", "DD", "EE", "FF"}
     documents = files.visible_files(tmp_path / "catalogs")
     assert documents.pop("AA.json") and documents == damaged
 

@@ -11,15 +11,18 @@ from aeroledger import workspace
 from aeroledger.adsb import consolidation, traces
 from aeroledger.adsb import queries as adsb
 from aeroledger.community import queries as community
-from aeroledger.days import DayRange, on_days
+from aeroledger.days import DEFAULT_RUN_TIME, DayRange, on_days
 from aeroledger.fleet import queries as fleet
+from aeroledger.fleet import update
+from aeroledger.fleet.catalogs import catalog_entries
+from aeroledger.fleet.sightings import tracked_sightings
 from aeroledger.fusion import queries as fusion
 from aeroledger.operators.joins import broadcast_if_small, join_back
 from aeroledger.operators.partitioning import spread
 from aeroledger.registry import queries as registry
-from aeroledger.session import session_settings
-from aeroledger.sources.traces import scan_traces
+from aeroledger.sources.traces import list_traces
 from tests.support import files
+from tests.support.settings import session_settings
 
 # As on a large cluster, no side of a join is small enough to broadcast, and the hot key's partition counts as skewed.
 AS_IF_LARGE = {
@@ -114,8 +117,8 @@ def test_an_input_with_enough_splits_is_not_shuffled(spark, plan_of):
 
 
 def test_the_manifest_does_not_open_trace_files(spark, awkward, tmp_path, plan_of):
-    documents = scan_traces(spark, files.put_traces(tmp_path, awkward.rows("trace_docs")))
-    assert not re.search("content|Python", plan_of(traces.aircraft_manifest(documents)))
+    documents = list_traces(spark, files.put_traces(tmp_path, awkward.rows("trace_docs")))
+    assert not re.search("content|Python|Arrow", plan_of(traces.aircraft_manifest(documents)))
 
 
 def test_a_catalog_search_reads_only_its_nested_fields(spark, sample, plan_of):
@@ -129,6 +132,14 @@ def test_a_catalog_search_reads_only_its_nested_fields(spark, sample, plan_of):
     ]
 
 
+def test_no_window_of_a_catalog_update_spans_an_airline(spark, sample, plan_of):
+    catalogs = spark.read.parquet(sample.path("fleet_catalogs"))
+    replayed = update.replay_sightings(tracked_sightings(spark.read.parquet(sample.path("flight_pages"))), catalogs)
+    plan = plan_of(update.upsert_catalog(catalog_entries(catalogs), replayed, DEFAULT_RUN_TIME))
+    numberings = [line for line in plan.splitlines() if "Window [row_number" in line]
+    assert numberings and all("_stretch" in line for line in numberings)
+
+
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
