@@ -1,15 +1,15 @@
 """Running a stream to the end of its input, and tables that take each of its batches exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from aeroledger.session import session_settings
-from aeroledger.sinks.folders import published
+from aeroledger.sinks.folders import published, recover, retire
 from aeroledger.storage import Location
-from aeroledger.workspace import is_local
+
+# A keyed table folds its changes into a snapshot when so many batches of them have piled up.
+COMPACT_AFTER_BATCHES = 24
 
 _BATCH = "batch="
 
@@ -19,21 +19,13 @@ def checkpoint_of(output: str) -> str:
     return f"{output}/_checkpoint"
 
 
-def drain(
-    stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], settings: Mapping[str, str] | None = None
-) -> None:
+def drain(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass every waiting batch to `handle`, and return when there is none left.
 
-    A batch that was interrupted comes again with the same number and rows. `settings` apply to this stream only.
+    A batch that was interrupted comes again with the same number and rows.
     """
-    spark, settings = stream.sparkSession, dict(settings or {})
-    if is_local(spark):
-        # State partitions are never coalesced, and on one machine more of them than cores only means more files.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_of(output))
-    with session_settings(spark, settings):
-        running = writer.trigger(availableNow=True).start()
-    running.awaitTermination()
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def open_state(spark: SparkSession, output: str) -> DataFrame | None:
@@ -47,7 +39,7 @@ class BatchTable:
     """A Parquet table with one folder per batch. A folder appears whole, and a replayed batch replaces its own."""
 
     path: str
-    schema: StructType | str
+    schema: str
     partition_by: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -57,24 +49,56 @@ class BatchTable:
 
     def all_rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table as a log: the rows of all batches, or of those `before` one."""
-        return self._read(spark, self._batch_ids(spark, before))
-
-    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The table as a series of versions: the rows of the last batch, or of the last one `before` another."""
-        return self._read(spark, self._batch_ids(spark, before)[-1:])
+        return self.read(spark, self.batch_ids(spark, before)).drop("batch")
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with `rows`, ahead of batch 0, unless it has been started already."""
-        if not self._batch_ids(rows.sparkSession, None):
+        if not self.batch_ids(rows.sparkSession):
             self.write(rows, -1)
 
-    def _batch_ids(self, spark: SparkSession, before: int | None) -> list[int]:
-        names = Location(spark, self.path).children()
-        stored = sorted(int(name.removeprefix(_BATCH)) for name in names if name.startswith(_BATCH))
+    def batch_ids(self, spark: SparkSession, before: int | None = None) -> list[int]:
+        """The numbers of the stored batches, or of those `before` one, in order."""
+        folder = Location(spark, self.path)
+        recover(folder)
+        stored = sorted(int(name.removeprefix(_BATCH)) for name in folder.children() if name.startswith(_BATCH))
         return [batch_id for batch_id in stored if before is None or batch_id < before]
 
-    def _read(self, spark: SparkSession, batch_ids: list[int]) -> DataFrame:
-        reader = spark.read.schema(self.schema)
+    def read(self, spark: SparkSession, batch_ids: list[int]) -> DataFrame:
+        """The rows of some batches, each with the number of its `batch`."""
+        reader = spark.read.schema(f"{self.schema}, batch bigint")
         if batch_ids:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{_BATCH}{batch_id}" for batch_id in batch_ids)).drop("batch")
+        return reader.parquet(*(f"{self.path}/{_BATCH}{batch_id}" for batch_id in batch_ids))
+
+    def retire(self, spark: SparkSession, before: int) -> None:
+        """Take the batches `before` one out of the table."""
+        for batch_id in self.batch_ids(spark, before):
+            retire(Location(spark, f"{self.path}/{_BATCH}{batch_id}"))
+
+
+class KeyedTable:
+    """A table of current rows per key, to which a batch writes only the keys that it changes.
+
+    It lies in PATH/snapshot and PATH/changes. `merge` reduces their rows, which tell their `batch`, to one per key.
+    """
+
+    def __init__(self, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        self.snapshots, self.changes = BatchTable(f"{path}/snapshot", schema), BatchTable(f"{path}/changes", schema)
+        self._merge = merge
+
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The rows after all batches, or as they were `before` the batch that is being written."""
+        base = self.snapshots.batch_ids(spark, before)[-1:]
+        later = [batch_id for batch_id in self.changes.batch_ids(spark, before) if not base or batch_id > base[0]]
+        rows = self.snapshots.read(spark, base)
+        return self._merge(rows.union(self.changes.read(spark, later))) if later else rows.drop("batch")
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the changes of one batch. Only earlier batches are ever compacted, so this one can be replayed."""
+        spark = changed.sparkSession
+        self.changes.write(changed, batch_id)
+        earlier = self.changes.batch_ids(spark, batch_id)
+        if len(earlier) >= COMPACT_AFTER_BATCHES:
+            self.snapshots.write(self.current(spark, batch_id), earlier[-1])
+            self.snapshots.retire(spark, earlier[-1])
+            self.changes.retire(spark, batch_id)

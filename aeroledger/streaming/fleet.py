@@ -12,7 +12,7 @@ from aeroledger.fleet.sightings import tracked_sightings
 from aeroledger.session import run_together
 from aeroledger.sources.fleet import scan_catalogs
 from aeroledger.sources.tables import stream_table
-from aeroledger.streaming.batches import BatchTable, drain
+from aeroledger.streaming.batches import BatchTable, KeyedTable, drain
 from aeroledger.workspace import materialize
 
 ENTRIES = f"airline string, entry_index int, entry {schemas.CATALOG_ENTRY}"
@@ -31,33 +31,40 @@ def stream_catalog(
     run_time: datetime,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Starting from `catalogs`, write a version of OUTPUT/catalog per batch and append its changes to OUTPUT/changes.
+    """Starting from `catalogs`, upsert the entries of each batch in OUTPUT/catalog and append to OUTPUT/changes.
 
     Days must arrive in order, with all pages of an airline's day together; repeats may come at any time. Returns the
     current `entry` of each airline and registration, with its number of `changes_emitted`.
     """
-    catalog = BatchTable(f"{output}/catalog", ENTRIES)
+    catalog = KeyedTable(f"{output}/catalog", ENTRIES, _latest_entries)
     feed = BatchTable(f"{output}/changes", CHANGES)
-    # The stored catalogs are read only once, so an unreadable one must stop the start.
-    catalog.seed(catalog_entries(scan_catalogs(spark, catalogs).where("assert_true(error IS NULL, error) IS NULL")))
+    if not catalog.snapshots.batch_ids(spark):
+        # The stored catalogs are read only once, so an unreadable one must stop the start.
+        stored = scan_catalogs(spark, catalogs).where("assert_true(error IS NULL, error) IS NULL")
+        catalog.snapshots.seed(catalog_entries(stored))
 
     def upsert(pages: DataFrame, batch_id: int) -> None:
-        entries = catalog.latest(pages.sparkSession, before=batch_id)
+        entries = catalog.current(pages.sparkSession, before=batch_id)
         replayed = materialize(update.replay_sightings(tracked_sightings(pages), entries))
+        changed = update.upsert_catalog(entries, replayed, run_time).where("days > 0").select(entries.columns)
         run_together(
             pages.sparkSession,
             lambda: feed.write(update.detect_changes(replayed), batch_id),
-            lambda: catalog.write(update.upsert_catalog(entries, replayed, run_time).select(entries.columns), batch_id),
+            lambda: catalog.upsert(changed, batch_id),
         )
 
     drain(stream_table(spark, source, schemas.FLIGHT_PAGES, files_per_batch), output, upsert)
 
     emitted = feed.all_rows(spark).groupBy(*update.AIRCRAFT).agg(F.expr("count(*) AS changes_emitted"))
     return (
-        catalog.latest(spark)
+        catalog.current(spark)
         .where("entry.registration IS NOT NULL")
         .groupBy("airline", "entry.registration")
         .agg(F.expr("max_by(entry, entry_index) AS entry"))
         .join(emitted, list(update.AIRCRAFT), "left")
         .fillna(0, ["changes_emitted"])
     )
+
+
+def _latest_entries(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("airline", "entry_index").agg(F.expr("max_by(entry, batch) AS entry"))

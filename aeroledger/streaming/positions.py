@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from aeroledger import schemas
 from aeroledger.adsb import consolidation
 from aeroledger.functions.geo import is_on_earth
+from aeroledger.session import side_session
 from aeroledger.sinks.folders import write_partitions
 from aeroledger.sources.tables import scan_parquet_parts, stream_table
 from aeroledger.storage import Location
-from aeroledger.streaming.batches import BatchTable, drain, open_state
+from aeroledger.streaming.batches import BatchTable, KeyedTable, drain, open_state
 from aeroledger.workspace import materialize
 
 SESSION_GAP = "30 minutes"
@@ -47,11 +48,12 @@ def stream_airframe_days(
             airframe_days = consolidation.as_airframe_days(consolidation.pick_survivor(fresh))
             write_partitions(airframe_days.hint("rebalance", "day"), table, "day")
 
-    heard = consolidation.filter_to_day(stream_table(spark, source, schemas.POSITIONS, files_per_batch))
+    # Spark ends with an empty batch that lets the watermark close days. At the end of the input all are closed anyway.
+    session = side_session(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(not input_ended)})
+    heard = consolidation.filter_to_day(stream_table(session, source, schemas.POSITIONS, files_per_batch))
     keys = [F.window("event_time", "1 day"), *consolidation.AIRCRAFT_DAY]
     counted = consolidation.distinct_observations(heard.withWatermark("event_time", "0 seconds"), keys)
-    # Spark ends with an empty batch that lets the watermark close days. At the end of the input all are closed anyway.
-    drain(counted, output, publish, {"spark.sql.streaming.noDataMicroBatches.enabled": str(not input_ended)})
+    drain(counted, output, publish)
 
     if input_ended and (state := open_state(spark, output)):
         counters = state.withColumn("value", F.col("value").cast("struct<observations bigint, first_time timestamp>"))
@@ -65,8 +67,10 @@ def stream_sessions(spark: SparkSession, source: str, output: str, files_per_bat
     Exports must arrive in date order, the rows of one export in any order; hence the watermark of one day.
     """
     finished = BatchTable(f"{output}/sessions", SESSIONS)
+    # Tasks merge their own rows into sessions first, so a busy code sends sessions through the shuffle, not rows.
+    merging = side_session(spark, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"})
     sessions = (
-        consolidation.filter_to_day(stream_table(spark, source, schemas.POSITIONS, files_per_batch))
+        consolidation.filter_to_day(stream_table(merging, source, schemas.POSITIONS, files_per_batch))
         .select("icao", "event_time", "on_ground", "alt_baro")
         .withWatermark("event_time", "1 day")
         .groupBy(F.session_window("event_time", SESSION_GAP), "icao")
@@ -76,9 +80,7 @@ def stream_sessions(spark: SparkSession, source: str, output: str, files_per_bat
             F.expr("max(alt_baro) AS max_altitude"),
         )
     )
-    # Tasks merge their own rows into sessions first, so a busy code sends sessions through the shuffle, not rows.
-    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    drain(_as_sessions(sessions), output, finished.write, merge_early)
+    drain(_as_sessions(sessions), output, finished.write)
 
     result = finished.all_rows(spark)
     if state := open_state(spark, output):
@@ -91,7 +93,7 @@ def stream_last_seen(spark: SparkSession, source: str, output: str, files_per_ba
 
     Every value is stored with its own time and merged by `max`, so rows may arrive late and more than once.
     """
-    table = BatchTable(f"{output}/last_seen", LAST_SEEN)
+    table = KeyedTable(f"{output}/last_seen", LAST_SEEN, _latest_values)
 
     def upsert(positions: DataFrame, batch_id: int) -> None:
         heard = positions.select(
@@ -101,15 +103,18 @@ def stream_last_seen(spark: SparkSession, source: str, output: str, files_per_ba
             F.when(is_on_earth("lat", "lon"), F.struct("event_time", "lat", "lon")).alias("fix"),
             F.expr("IF(r != '', struct(event_time, r), NULL) AS registration"),
         )
-        latest = (F.expr(f"max({name}) AS {name}") for name in ("last_time", "fix", "registration"))
-        known = table.latest(positions.sparkSession, before=batch_id)
-        table.write(known.union(heard).groupBy("icao").agg(F.expr("min(first_time) AS first_time"), *latest), batch_id)
+        table.upsert(_latest_values(heard), batch_id)
 
     needed = stream_table(spark, source, schemas.POSITIONS, files_per_batch).select(
         "icao", "event_time", "lat", "lon", "r"
     )
     drain(needed, output, upsert)
-    return table.latest(spark).select("icao", "first_time", "last_time", "fix.lat", "fix.lon", "registration.r")
+    return table.current(spark).select("icao", "first_time", "last_time", "fix.lat", "fix.lon", "registration.r")
+
+
+def _latest_values(heard: DataFrame) -> DataFrame:
+    latest = (F.expr(f"max({name}) AS {name}") for name in ("last_time", "fix", "registration"))
+    return heard.groupBy("icao").agg(F.expr("min(first_time) AS first_time"), *latest)
 
 
 def _as_sessions(windows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from aeroledger.days import DEFAULT_RUN_TIME
 from aeroledger.fleet import queries as fleet_queries
 from aeroledger.storage import Location
-from aeroledger.streaming import fleet, forms, positions, registry, traces
+from aeroledger.streaming import batches, fleet, forms, positions, registry, traces
 from aeroledger.streaming import queries as streaming
 from tests.support import files
 from tests.support.awkward import DAY, MIDNIGHT
@@ -41,6 +41,11 @@ class Feed:
             os.utime(file, 2 * (time.time() - 1000 + self.arrived,))
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER_BATCHES", 2)
+
+
 @pytest.fixture
 def interrupted(monkeypatch) -> Callable:
     """Runs a job on a first half of the deliveries, crashes it on the second half, and runs it again."""
@@ -98,6 +103,12 @@ def test_older_rows_never_overwrite_newer_ones(spark, awkward, tmp_path, interru
     )
     assert_same_rows(result, awkward.sql("streaming/last_seen"))
 
+    feed.deliver([[{"icao": "alone", "event_time": MIDNIGHT}]])
+    assert positions.stream_last_seen(spark, feed.path, output).count() == len(awkward.sql("streaming/last_seen")) + 1
+    *earlier, latest = sorted(Path(output, "last_seen/changes").glob("batch=*"))
+    assert spark.read.parquet(str(latest)).count() == 1
+    assert len(earlier) < 2 and len(list(Path(output, "last_seen/snapshot").glob("batch=*"))) == 1
+
 
 def test_known_registry_content_never_expires(spark, awkward, tmp_path, interrupted):
     feed, output = Feed(tmp_path, "registry_snapshots"), str(tmp_path / "out")
