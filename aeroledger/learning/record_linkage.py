@@ -1,5 +1,6 @@
 """Matching submissions to registry airframes by what their tags describe, not by the identifiers they state."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,11 @@ from aeroledger.workspace import materialize
 # The tags that describe an airframe, and the registry column that each is compared with.
 COMPARED = {"model": "aircraft_model", "serial_number": "serial_number", "operator": "registrant_name"}
 
+# A serial number is also compared with one character left out, which forgives one wrong, missing, extra or swapped
+# character. Shorter ones would resemble too many others, and longer texts are no serial numbers.
+NEAR_SERIAL = "near_serial_number"
+NEAR_SERIAL_LENGTHS = (5, 40)
+
 MIN_PROBABILITY = 0.5
 
 # One file in this many is kept out of training.
@@ -32,10 +38,10 @@ def link_submissions(stored: DataFrame, history: DataFrame) -> Outcome:
     """For each stored record: the airframe that its identifiers state, and the one that its tags point to.
 
     A combination of tags is *evidence* for an airframe if no other airframe fits it, so each record has at most one
-    candidate per combination, however common its model or operator. Records with usable identifiers teach how often
-    each pattern of agreeing and disagreeing tags is right, and that `probability` picks the link. The `finding` is
-    'confirmed', 'disputed' (the two airframes differ), 'recovered' (no usable identifier) or 'unlinked'. The report
-    gives precision and coverage on the held-out files.
+    candidate per combination and spelling, however common its model or operator. Records with identifiers teach how
+    often each pattern of agreeing and disagreeing tags is right, and that `probability` picks the link. The `finding`
+    is 'confirmed', 'disputed' (the two airframes differ), 'recovered' (no usable identifier) or 'unlinked'. The report
+    gives precision and coverage on the held-out files, the latter also among the records that give a serial number.
     """
     submissions, airframes = run_together(
         stored.sparkSession, lambda: materialize(_described_submissions(stored)), lambda: _described_airframes(history)
@@ -68,6 +74,7 @@ def link_submissions(stored: DataFrame, history: DataFrame) -> Outcome:
         "link.airframe_id AS linked_airframe_id",
         "link.probability",
         "array_join(link.agreeing, '+') AS evidence",
+        "serial_number IS NOT NULL AS gives_serial_number",
         "held_out",
         finding,
     )
@@ -75,6 +82,7 @@ def link_submissions(stored: DataFrame, history: DataFrame) -> Outcome:
         "count(*) AS held_out_records",
         "try_divide(count_if(finding = 'confirmed'), count(linked_airframe_id)) AS precision",
         "try_divide(count(linked_airframe_id), count(*)) AS coverage",
+        "avg(int(linked_airframe_id IS NOT NULL)) FILTER (WHERE gives_serial_number) AS coverage_with_serial_number",
     )
     return Outcome(rows, report)
 
@@ -129,15 +137,23 @@ def _candidates(submissions: DataFrame, airframes: DataFrame) -> DataFrame:
     return (
         join_back(clues.where("clue IS NOT NULL"), unique, ["tags", "clue"], "inner")
         .groupBy(*_RECORD, "stated_airframe_id", "held_out", "given", "airframe_id")
-        .agg(F.expr("max_by(tags, size(tags)) AS agreeing"))
+        .agg(F.expr(f"max(struct(size(tags), NOT array_contains(tags, '{NEAR_SERIAL}'), tags)).tags AS agreeing"))
     )
 
 
 def _combinations() -> Column:
     """One row per non-empty subset `tags` of the compared values; its `clue` is null if one of them is unknown."""
-    clues = (
-        F.struct(F.lit(list(tags)).alias("tags"), F.expr(" || '|' || ".join(tags)).alias("clue"))
-        for size in range(len(COMPARED))
-        for tags in combinations(COMPARED, size + 1)
+    shortest, longest = NEAR_SERIAL_LENGTHS
+    cut = "transform(sequence(1, length(serial_number) + 1), place -> overlay(serial_number, '', place, 1))"
+    spellings = f"IF(length(serial_number) BETWEEN {shortest} AND {longest}, array_distinct({cut}), array())"
+
+    def clue(tags: Sequence[str]) -> str:
+        return f"""struct(array({", ".join(map(repr, tags))}) AS tags, {" || '|' || ".join(tags)} AS clue)"""
+
+    subsets = [tags for size in range(len(COMPARED)) for tags in combinations(COMPARED, size + 1)]
+    near = (
+        f"transform({spellings}, {NEAR_SERIAL} -> {clue([tag.replace('serial_number', NEAR_SERIAL) for tag in tags])})"
+        for tags in subsets
+        if "serial_number" in tags
     )
-    return F.inline(F.array(*clues))
+    return F.expr(f"inline(concat(array({', '.join(map(clue, subsets))}), {', '.join(near)}))")

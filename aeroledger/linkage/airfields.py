@@ -62,7 +62,8 @@ def home_bases(positions: DataFrame) -> DataFrame:
 def airfield_routes(positions: DataFrame) -> DataFrame:
     """Per origin and destination airfield: its flights, their aircraft and the shortest time they took.
 
-    A flight is a pair of an aircraft's consecutive fixes on the ground that lie on different airfields.
+    A flight is a pair of an aircraft's consecutive fixes on the ground that lie on different airfields. Those that took
+    longer than LONGEST_FLIGHT_SECONDS count too, and again as `long_flights`.
     """
     fixes = materialize(ground_fixes(positions).distinct())
     placed = join_back(fixes, airfield_cells(fixes.select("cell").distinct()), ["cell"])
@@ -70,15 +71,21 @@ def airfield_routes(positions: DataFrame) -> DataFrame:
     return (
         with_previous(placed, "before", F.struct("event_time", "airfield"), ["icao"], ["event_time", "cell"], stretch)
         .withColumn("seconds", seconds_between(F.col("before.event_time"), F.col("event_time")))
-        .where(f"before.airfield != airfield AND seconds > 0 AND seconds <= {LONGEST_FLIGHT_SECONDS}")
+        .where("before.airfield != airfield AND seconds > 0")
         .groupBy(F.expr("before.airfield AS origin"), "airfield")
-        .agg(F.expr("count(*) AS flights"), F.expr("count(DISTINCT icao) AS aircraft"), F.expr("min(seconds) AS best"))
+        .agg(
+            F.expr("count(*) AS flights"),
+            F.expr("count(DISTINCT icao) AS aircraft"),
+            F.expr("min(seconds) AS shortest_seconds"),
+            F.expr(f"count_if(seconds > {LONGEST_FLIGHT_SECONDS}) AS long_flights"),
+        )
         .selectExpr(
             *_coordinates("origin", "origin"),
             *_coordinates("airfield", "destination"),
             "flights",
             "aircraft",
-            "best AS shortest_seconds",
+            "shortest_seconds",
+            "long_flights",
         )
     )
 

@@ -7,7 +7,7 @@ from aeroledger.functions.identifiers import owner_key
 from aeroledger.functions.text import NOT_ALPHANUMERIC
 from aeroledger.operators.components import connected_components
 from aeroledger.operators.joins import join_back
-from aeroledger.operators.similarity import similar_pairs
+from aeroledger.operators.similarity import likely_similar_pairs, similar_pairs
 from aeroledger.registry.records import latest_snapshot
 from aeroledger.workspace import materialize
 
@@ -32,10 +32,13 @@ def owner_groups(snapshots: DataFrame) -> DataFrame:
     return join_back(members, groups, ["component"]).drop("component", "name")
 
 
-def similar_owners(snapshots: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
-    """Pairs of registrant names that share most of their three-character pieces, ignoring case and punctuation."""
+def similar_owners(snapshots: DataFrame, threshold: float = MIN_SIMILARITY, exact: bool = False) -> DataFrame:
+    """Pairs of registrant names that share most of their three-character pieces, ignoring case and punctuation.
+
+    Every pair is verified. Up to one in a hundred is missed unless `exact`, whose work grows faster than the names.
+    """
     spellings = snapshots.select("registrant.name").distinct()
     names = spellings.select(F.trim(F.regexp_replace(F.upper("name"), NOT_ALPHANUMERIC, " ")).alias("key")).distinct()
     pieces = "array_distinct(transform(sequence(1, length(key) - 2), start -> substring(key, start, 3))) AS items"
     sets = names.where(F.length("key") >= MIN_NAME_LENGTH).selectExpr("key", pieces)
-    return similar_pairs(sets, threshold).toDF("name_a", "name_b", "similarity")
+    return (similar_pairs if exact else likely_similar_pairs)(sets, threshold).toDF("name_a", "name_b", "similarity")

@@ -1,18 +1,26 @@
-"""An exact Jaccard self-join that compares only sets with the same rare items.
+"""Jaccard self-joins. Both file each set in buckets, and verify the pairs that share one.
 
-With the items of every set ordered rarest first, two similar sets can each skip only a few items before their first
-common one, and as few before their second, and so on (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006,
-deepened as in Wang, Li and Feng, 2012). So a set is filed under each item that might be the first common one, and a
-bucket that is too large is split again by the item that might come next. No similar pair is lost by either step.
+`similar_pairs` is exact. With the items of every set ordered rarest first, two similar sets can each skip only a few
+items before their first common one, and as few before their second, and so on (the prefix filter of Chaudhuri, Ganti
+and Kaushik, 2006, deepened as in Wang, Li and Feng, 2012). So a set is filed under each item that might be the first
+common one, and a bucket that is too large is split again by the item that might come next.
+
+`likely_similar_pairs` files a set under a fixed number of long MinHash bands. It misses a stated share of the pairs,
+but unrelated sets hardly ever meet, even where no item is rare, as with the few thousand letter triples of names.
 """
 
+import math
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroledger.functions.evaluation import pinned
 from aeroledger.operators.joins import join_back
+from aeroledger.operators.partitioning import spread
 from aeroledger.workspace import materialize
 
 BUCKET_SIZE = 128
@@ -20,24 +28,56 @@ BUCKET_SIZE = 128
 # Sets that still crowd a bucket after this many common rare items are mostly similar, so splitting gains little.
 MAX_DEPTH = 4
 
+# Two sets share a band with the probability of their similarity to this power.
+BAND_HASHES = 10
+
 _TOLERANCE = 1e-9
 
 
 def similar_pairs(sets: DataFrame, threshold: float, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """All pairs `left` < `right` of the distinct `key` values whose `items` reach the Jaccard `similarity`."""
     ordered = materialize(_rarest_first(sets).withColumn("id", F.monotonically_increasing_id()))
-    filed = _file_in_buckets(ordered, threshold, bucket_size)
+    return _verified(candidate_pairs(_file_in_buckets(ordered, threshold, bucket_size), threshold), ordered, threshold)
+
+
+def likely_similar_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.01) -> DataFrame:
+    """`similar_pairs`, but a pair at the threshold is missed with probability `miss_rate`, and closer ones less."""
+    stored = materialize(sets.withColumn("id", F.monotonically_increasing_id()))
+    return _verified(candidate_pairs(file_in_bands(stored, threshold, miss_rate), threshold), stored, threshold)
+
+
+def file_in_bands(sets: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """File each set's `id` under those of its MinHash bands that another set shares."""
+    bands = math.ceil(math.log(miss_rate) / math.log(max(1 - threshold**BAND_HASHES, _TOLERANCE)))
+    multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, BAND_HASHES), np.uint64) | np.uint64(1)
+
+    def band_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, sizes = batch["hashes"].flatten().to_numpy().view(np.uint64), batch["hashes"].value_lengths()
+            starts = np.cumsum(sizes) - sizes.to_numpy()
+            for band in multipliers:
+                key = sum(np.minimum.reduceat(hashes * multiplier, starts) for multiplier in band)
+                yield pa.record_batch({"id": batch["id"], "size": sizes, "bucket": key.view(np.int64)})
 
+    hashed = spread(sets).where("size(items) > 0").selectExpr("id", "transform(items, it -> xxhash64(it)) AS hashes")
+    filed = hashed.mapInArrow(band_keys, "id bigint, size int, bucket bigint").withColumn("reach", F.col("size"))
+    return _in_shared_buckets(filed, BUCKET_SIZE)
+
+
+def candidate_pairs(filed: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs (`left_id`, `right_id`) that share a bucket and whose sizes allow the threshold."""
     # What is still too large is compared tile by tile, so that no task meets more than a tile of partners per set.
     left = filed.selectExpr("bucket", "pmod(xxhash64(id), tiles) AS tile", "struct(id, size, reach) AS a")
     right = filed.selectExpr("bucket", "explode(sequence(0L, tiles - 1)) AS tile", "struct(id, size, reach) AS b")
     needed = f"{threshold / (1 + threshold) - _TOLERANCE}D * (a.size + b.size)"
     candidates = left.join(right, ["bucket", "tile"]).where(f"a.id < b.id AND least(a.reach, b.reach) >= {needed}")
+    return candidates.selectExpr("a.id AS left_id", "b.id AS right_id").distinct()
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return (
-        candidates.selectExpr("a.id AS left_id", "b.id AS right_id")
-        .distinct()
-        .join(ordered.selectExpr("id AS left_id", "struct(key, items) AS a"), "left_id")
-        .join(ordered.selectExpr("id AS right_id", "struct(key, items) AS b"), "right_id")
+        candidates.join(sets.selectExpr("id AS left_id", "struct(key, items) AS a"), "left_id")
+        .join(sets.selectExpr("id AS right_id", "struct(key, items) AS b"), "right_id")
         .withColumn("common", pinned(F.size(F.array_intersect("a.items", "b.items"))))
         .selectExpr(
             "least(a.key, b.key) AS left",
@@ -72,12 +112,17 @@ def _file_in_buckets(ordered: DataFrame, threshold: float, bucket_size: int) ->
             f"size(items) - place + {depth} AS reach",
             "xxhash64(bucket, get(items, place)) AS bucket",
         )
-        shared = filed.groupBy("bucket").count().where("count > 1")
-        tiles = shared.selectExpr("bucket", f"ceil(count / {bucket_size}) AS tiles")
-        filed = materialize(join_back(filed, tiles, ["bucket"], "inner"))
+        filed = _in_shared_buckets(filed, bucket_size)
         if depth == MAX_DEPTH - 1 or filed.where("tiles > 1").isEmpty():
             settled.append(filed)
             break
         settled.append(filed.where("tiles = 1"))
         crowded = filed.where("tiles > 1").join(ordered, "id")
     return reduce(DataFrame.union, settled)
+
+
+def _in_shared_buckets(filed: DataFrame, bucket_size: int) -> DataFrame:
+    """The rows whose `bucket` has others, stored, with the number of `tiles` that it needs."""
+    shared = filed.groupBy("bucket").count().where("count > 1")
+    tiles = shared.selectExpr("bucket", f"ceil(count / {bucket_size}) AS tiles")
+    return materialize(join_back(filed, tiles, ["bucket"], "inner"))

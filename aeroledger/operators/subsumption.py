@@ -51,11 +51,6 @@ def flag_subsumed(
     )
 
 
-def drop_subsumed(records: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """Keep the records that no fuller record of the same keys covers. See `flag_subsumed`."""
-    return flag_subsumed(records, keys, attributes).where("NOT subsumed").drop("subsumed")
-
-
 def _smaller_shapes(shaped: DataFrame, keys: Sequence[str], weight: str | None) -> DataFrame:
     """For each key and `shape` whose records need thinning: that shape and the `smaller` ones to thin them out to."""
     # Weights count by their power of two, which keeps the set that is gathered per key small.

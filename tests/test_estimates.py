@@ -206,7 +206,10 @@ def test_linkage_is_precise_on_held_out_files(spark, sample, tmp_path):
     precision = findings["confirmed"] / (findings["confirmed"] + findings["disputed"])
     assert precision >= 0.85
     assert any(row["finding"] == "recovered" for row in result)
-    assert report_in(tmp_path)[0]["precision"] == pytest.approx(precision)
+    (report,) = report_in(tmp_path)
+    assert report["precision"] == pytest.approx(precision)
+    # Most submissions name no serial number and many describe nothing, so the second floor is the telling one.
+    assert report["coverage"] >= 0.1 and report["coverage_with_serial_number"] >= 0.85
 
 
 def test_linkage_recovers_missing_identifiers_and_disputes_wrong_ones(spark, tmp_path):
@@ -219,6 +222,11 @@ def test_linkage_recovers_missing_identifiers_and_disputes_wrong_ones(spark, tmp
     contents = {f"{n}": f'{{"registration_number": "Q{n}", "tags": {{"serial_number": "SN-{n}"}}}}' for n in range(25)}
     contents["nameless"] = '{"tags": {"serial_number": "sn27"}}'
     contents["mistaken"] = '{"registration_number": "Q1", "tags": {"serial_number": "sn28"}}'
+    for number, serial in enumerate(str(3**power)[:7] for power in range(20, 40)):
+        history.append(history[0] | {"row_pos": 100 + number, "registration_number": f"R{number}"})
+        history[-1] |= {"airframe_id": f"M|Y|{serial}", "serial_number": serial}
+        stated = f'"registration_number": "R{number}", ' if number else ""
+        contents[f"typo{number}"] = f'{{{stated}"tags": {{"serial_number": "{serial[:3]}X{serial[4:]}"}}}}'
     contents["vague"] = '{"tags": {"model": "X-1", "operator": "One Trustee"}}'
     files = [{"file_path": f"{name}.json", "content": content} for name, content in contents.items()]
     tables = write_tables(tmp_path, registry_published=history, submission_files=files)
@@ -229,4 +237,5 @@ def test_linkage_recovers_missing_identifiers_and_disputes_wrong_ones(spark, tmp
     assert links["3.json"] == ("confirmed", "M|X|3")
     assert links["nameless.json"] == ("recovered", "M|X|27")
     assert links["mistaken.json"] == ("disputed", "M|X|28")
+    assert links["typo0.json"] == ("recovered", "M|Y|3486784")
     assert links["vague.json"] == ("unlinked", None)

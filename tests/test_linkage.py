@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations, pairwise, product
 
 from aeroledger.linkage import queries as linkage
+from aeroledger.linkage.owners import similar_owners
 from tests.support.data import assert_same_rows
 from tests.support.plain import components, field, grouped, registration_key, stored_records, text_of
 
@@ -96,7 +97,10 @@ def test_all_similar_owner_names_are_found(spark, data):
         for a, b in combinations(pieces, 2)
         if (similarity := len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b])) >= 0.75
     ]
-    assert_same_rows(linkage.similar_owners(spark, data.dir), expected)
+    assert_same_rows(similar_owners(spark.read.parquet(data.path("registry_snapshots")), exact=True), expected)
+    found = sorted(map(tuple, linkage.similar_owners(spark, data.dir).collect()))
+    assert found == [pair for row in expected if (pair := tuple(row.values())) in found]
+    assert len(found) >= 0.97 * len(expected)
 
 
 def ground_fixes(data) -> tuple[set[tuple], dict[tuple, set]]:
@@ -119,12 +123,13 @@ def test_routes_join_consecutive_stands_on_different_airfields(spark, data):
         ((*min(airfield_of[origin]), *min(airfield_of[destination])), icao, seconds)
         for (icao, left, origin), (next_icao, arrived, destination) in pairwise(sorted(fixes))
         if icao == next_icao and destination not in airfield_of[origin]
-        if 0 < (seconds := (arrived - left).total_seconds()) <= 20 * 3600
+        if (seconds := (arrived - left).total_seconds()) > 0
     ]
     ends = ("origin_lat_cell", "origin_lon_cell", "destination_lat_cell", "destination_lon_cell")
     expected = [
         dict(zip(ends, route), flights=len(flown), aircraft=len({icao for _, icao, _ in flown}))
         | {"shortest_seconds": min(seconds for _, _, seconds in flown)}
+        | {"long_flights": sum(seconds > 20 * 3600 for _, _, seconds in flown)}
         for route, flown in grouped(flights, lambda flight: flight[0]).items()
     ]
     assert_same_rows(linkage.airfield_routes(spark, data.dir), expected)

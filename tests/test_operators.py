@@ -14,11 +14,11 @@ from aeroledger.operators.ancestry import find_roots
 from aeroledger.operators.components import connected_components
 from aeroledger.operators.joins import as_of_join
 from aeroledger.operators.numbering import number_rows, number_within, rank_by_count
-from aeroledger.operators.similarity import similar_pairs
-from aeroledger.operators.subsumption import drop_subsumed
-from aeroledger.session import session_settings
+from aeroledger.operators.similarity import candidate_pairs, file_in_bands, similar_pairs
+from aeroledger.operators.subsumption import flag_subsumed
 from tests.support.data import assert_same_rows
 from tests.support.plain import components, grouped
+from tests.support.settings import session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -53,7 +53,7 @@ def test_exactly_the_covered_records_are_dropped(spark, records):
         return fuller != record and all(mine in ("", theirs) for mine, theirs in zip(record, fuller))
 
     table = spark.createDataFrame(list(records), "key int, w string, x string, y string, z string")
-    kept = drop_subsumed(table, ["key"], ["w", "x", "y", "z"]).collect()
+    kept = flag_subsumed(table, ["key"], ["w", "x", "y", "z"]).where("NOT subsumed").drop("subsumed").collect()
     assert sorted(kept) == sorted(record for record in records if not any(covers(other, record) for other in records))
 
 
@@ -127,3 +127,19 @@ def test_no_similar_pair_is_lost_when_buckets_are_split_and_tiled(spark, thresho
     assert sorted(similar_pairs(table, threshold, bucket_size).collect()) == [
         pair for pair in scores if pair[2] >= threshold
     ]
+
+
+def test_ten_times_the_names_give_about_ten_times_the_candidates(spark):
+    def candidates(count: int) -> int:
+        chance = random.Random(count)
+        syllables = [a + b + c for a in "BDGKLMNRSTVZ" for b in "AEIOU" for c in ("", "N", "R")]
+        words = ("".join(chance.choices(syllables, k=3)) for _ in range(2 * count))
+        names = [
+            f"{first} {second} {chance.choice(['AIR INC', 'LLC', 'FLYING CLUB'])}" for first, second in zip(words, words)
+        ]
+        names += [name[1:] for name in names[::4]]
+        pieces = "array_distinct(transform(sequence(1, length(name) - 2), start -> substring(name, start, 3))) AS items"
+        sets = spark.createDataFrame(list(enumerate(names)), "id long, name string").selectExpr("id", pieces)
+        return candidate_pairs(file_in_bands(sets, 0.75, miss_rate=0.01), 0.75).count()
+
+    assert 8 <= candidates(10_000) / candidates(1000) <= 15
