@@ -62,11 +62,14 @@ COMMANDS = {
     "adsb-append": adsb_history.extend_release,
     "adsb-concat": adsb_history.combine_releases,
     "registry-ingest": registry_history.ingest_zips,
+    "registry-download-ingest": registry_history.ingest_downloads,
+    "registry-download-release": registry_history.release_downloads,
     "registry-release": registry_history.publish_history,
     "community-triage": community_intake.triage_forms,
     "community-approve": community_intake.approve_forms,
     "community-propose": community_intake.propose_definitions,
     "community-release": community_store.publish_release,
+    "community-forms-to-release": community_intake.forms_to_release,
     "community-export": community_store.export_submissions,
     "community-check-tags": community_store.check_definitions,
     "community-update-tags": community_store.update_definitions,
