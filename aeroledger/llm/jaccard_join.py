@@ -108,11 +108,12 @@ def _shingled(texts: DataFrame, own_blocks: DataFrame, sketcher: Sketcher) -> Da
     step = sketcher.shingling()
     sets = extend(attach(texts, F.col("key.id"), own_blocks), step, keep=["key", "own_blocks", *step.fields])
     is_open = F.expr("ifnull(array_size(filter(own_blocks, own -> own > slack)), 0) < bands")
-    return sets.select("key", "size", "slack", *(F.when(is_open, sets[name]).alias(name) for name in ("digest", "shingles")))
+    needed = (F.when(is_open, F.col(name)).alias(name) for name in ("digest", "shingles"))
+    return sets.select("key", "size", "slack", *needed)
 
 
 def _probes(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The shared blocks among each set's d + 1 rarest of each band (`probes`), and its `oddness`, if it has any."""
+    """Each set's `probes`, the shared blocks among its d + 1 rarest of each band, and how `typical` its blocks are."""
     blocks = extend(sets, sketcher.blocking(), keep=["digest", "slack", "blocks"])
     blocks = blocks.select("digest", "slack", F.explode("blocks").alias("block"))
     shared = blocks.groupBy("block").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -121,10 +122,10 @@ def _probes(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
         .fillna({"holders": 1})
         .groupBy("digest", "slack", _band())
         .agg(F.sort_array(F.collect_list(F.struct("holders", "block"))).alias("rarest"), F.avg("holders").alias("mean"))
-        .selectExpr("digest", "mean", "filter(slice(rarest, 1, int(slack) + 1), one -> one.holders > 1).block AS probes")
+        .withColumn("probes", F.expr("filter(slice(rarest, 1, int(slack) + 1), one -> one.holders > 1).block"))
         .where(F.size("probes") > 0)
         .groupBy("digest")
-        .agg(F.flatten(F.collect_list("probes")).alias("probes"), (-F.max("mean")).alias("oddness"))
+        .agg(F.flatten(F.collect_list("probes")).alias("probes"), F.max("mean").alias("typical"))
     )
 
 
@@ -135,7 +136,7 @@ def _verified_against_hubs(sets: DataFrame, probes: DataFrame, sketcher: Sketche
     meetings = join_back(probing, leaders, ["block"]).selectExpr("src", "digest AS dst").where("src != dst").distinct()
     placed = probes.join(connected_components(meetings).withColumnRenamed("node", "digest"), "digest")
 
-    hubs = placed.groupBy("component").agg(F.expr("min(struct(oddness, digest)).digest AS digest"))
+    hubs = placed.groupBy("component").agg(F.expr("max(struct(typical, digest)).digest AS digest"))
     hubs = hubs.join(sets, "digest").selectExpr("component", "digest AS hub", "shingles AS hub_shingles")
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     is_close = sketcher.is_similar(common, F.col("size"), F.size("hub_shingles"))

@@ -131,8 +131,9 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     grams, letters = (part / part.sum(axis=0) for part in (counts[:_BUCKETS], counts[_BUCKETS:]))
     background = grams.sum(axis=1, keepdims=True) / max(len(languages), 1) + 1e-9
     weights = np.log((1 - _SMOOTHING) * grams / background + _SMOOTHING).astype(np.float32)
+    writes = letters >= MIN_SCRIPT_SHARE
     # The added last rows stand for places where no n-gram ends, and for characters that are no letters.
-    return LanguageModel(languages, *(np.pad(rows, ((0, 1), (0, 0))) for rows in (weights, letters >= MIN_SCRIPT_SHARE)))
+    return LanguageModel(languages, *(np.pad(rows, ((0, 1), (0, 0))) for rows in (weights, writes)))
 
 
 def identify_languages(
@@ -189,7 +190,8 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 totals[language][_BUCKETS:] += np.bincount(spelling.scripts, uses, _SCRIPTS + 1)[:-1]
     for language, counts in totals.items():
         used = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(language, len(used)), "feature": used, "uses": counts[used].astype(int)})
+        uses = counts[used].astype(np.int64)
+        yield pa.record_batch({"lang": pa.repeat(language, len(used)), "feature": used, "uses": uses})
 
 
 def _word_scores(words: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:

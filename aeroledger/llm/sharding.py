@@ -125,6 +125,8 @@ def _count_not_above(boundaries: list[int], key: Column) -> Column:
     """How many of the sorted boundaries are at most `key`, by binary search."""
     table = long_array(boundaries)
     steps = long_array(1 << bit for bit in reversed(range(len(boundaries).bit_length()))).cast("array<int>")
-    return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -75,7 +75,9 @@ def test_dominant_sets_are_fixed_at_once_however_many_items_there_are():
     counts = {70: 5 * many, 30: 3 * many, 25: 2 * many}
     fixed = [Pattern(((70, 1), (30, 1)), 3 * many), Pattern(((70, 1), (25, 1)), 2 * many)]
     assert reduce_by_dominance(counts, 100) == (fixed, {})
-    assert reduce_by_dominance({50: 1, 28: 1, 21: 1, 20: 9}, 100) == ([Pattern(((50, 1), (28, 1), (21, 1)), 1)], {20: 9})
+    assert reduce_by_dominance({50: 1, 28: 1, 21: 1, 20: 9}, 100) == (
+        [Pattern(((50, 1), (28, 1), (21, 1)), 1)], {20: 9}
+    )
     assert plan_bins(counts | {20: 5 * many}, 100) == [*fixed, Pattern(((20, 5),), many)]
 
 

@@ -19,7 +19,9 @@ def test_each_stage_removes_what_it_should(spark, library_tokenizer, tmp_path):
     passage, before, after = invented(60), invented(100), invented(100)
     texts |= {20: "12345 !!!", 21: texts[1].replace(" ", "", 1), 22: texts[3] + " kamile"}
     texts |= {23: f"{before} {passage}", 24: f"{passage}\n{after}", 25: passage}
-    rows = [(key, text, "aa" if key % 2 or key > 19 else "bb", None, len(text), "own", "own") for key, text in texts.items()]
+    rows = [
+        (key, text, "aa" if key % 2 or key > 19 else "bb", None, len(text), "own", "own") for key, text in texts.items()
+    ]
     docs = table(spark, rows + [(key, text, None, None, None, "own", "own") for key, text in ODD_ROWS], DOCUMENTS)
 
     lost, columns = [], docs.dtypes

@@ -19,7 +19,9 @@ VECTORS = "vec_id long, vector array<long>"
 def full_comparison(asked: dict, offered: dict, k: int) -> list[tuple]:
     found = []
     for query_id, query in asked.items():
-        scores = [(-sum(a * b for a, b in zip(query, vector)), key) for key, vector in offered.items() if key != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, vector)), key) for key, vector in offered.items() if key != query_id
+        ]
         found += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
 
@@ -50,7 +52,9 @@ def test_the_bounds_spare_most_scores_in_few_dimensions():
     hits, scored = search_block(block.slice(100, 20), block, k=5)
     everything = dict(enumerate(vectors.tolist()))
     expected = full_comparison({key: everything[key] for key in range(100, 120)}, everything, 5)
-    assert [tuple(row.values()) for row in hits.to_pylist()] == [(query, key, score) for query, _, key, score in expected]
+    assert [tuple(row.values()) for row in hits.to_pylist()] == [
+        (query, key, score) for query, _, key, score in expected
+    ]
     assert scored < 0.05 * 20 * 4000
 
 

@@ -31,7 +31,9 @@ RULED = {
 
 def invented_urls(seed: int, count: int) -> list[tuple[str, bool]]:
     chance = random.Random(seed)
-    words = {False: ["news", "library", "science", "museum", "city"], True: ["casino", "pills", "jackpot", "loans", "xx"]}
+    words = {
+        False: ["news", "library", "science", "museum", "city"], True: ["casino", "pills", "jackpot", "loans", "xx"]
+    }
     labels = [chance.random() < 0.3 for _ in range(count)]
     return [(f"https://{'-'.join(chance.sample(words[bad], 2))}.test/{chance.randrange(10**5)}", bad) for bad in labels]
 
