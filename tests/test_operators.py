@@ -134,9 +134,8 @@ def test_ten_times_the_names_give_about_ten_times_the_candidates(spark):
         chance = random.Random(count)
         syllables = [a + b + c for a in "BDGKLMNRSTVZ" for b in "AEIOU" for c in ("", "N", "R")]
         words = ("".join(chance.choices(syllables, k=3)) for _ in range(2 * count))
-        names = [
-            f"{first} {second} {chance.choice(['AIR INC', 'LLC', 'FLYING CLUB'])}" for first, second in zip(words, words)
-        ]
+        kinds = ["AIR INC", "LLC", "FLYING CLUB"]
+        names = [f"{first} {second} {chance.choice(kinds)}" for first, second in zip(words, words)]
         names += [name[1:] for name in names[::4]]
         pieces = "array_distinct(transform(sequence(1, length(name) - 2), start -> substring(name, start, 3))) AS items"
         sets = spark.createDataFrame(list(enumerate(names)), "id long, name string").selectExpr("id", pieces)

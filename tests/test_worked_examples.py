@@ -72,9 +72,8 @@ def test_identity_candidates(result):
 def test_release_coverage(result):
     first, second = ({"file_path": f"{name}/adsb_2026-03-0{start}_2026-03-03.csv"} for name, start in ("x1", "y3"))
     rows = [(1, "a", None, first), (1, "a", None, first), (1, "A", None, first), (1, "", None, first)]
-    rows += [
-        ("2026-03-02T23:30:00-0100", "a", None, first), (3, "b", None, second), ("2026-03-02", "a", None), (9, "a", None)
-    ]
+    rows += [("2026-03-02T23:30:00-0100", "a", None, first), (3, "b", None, second)]
+    rows += [("2026-03-02", "a", None), (9, "a", None)]
     assert result(adsb.release_coverage, airframe_releases=released(*rows)) == [
         (march(1), 1, 1, 4, 2, "ok"),
         (march(2), 1, 0, 0, 0, "gap"),
