@@ -37,6 +37,7 @@ def near_duplicate_classes(
     threshold: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = False,
     slice_weight: int = SLICE_WEIGHT,
 ) -> DataFrame:
     """One row for each row of `docs`: `id_col`, `n_shingles`, `component_id` and `component_size`.
@@ -45,13 +46,17 @@ def near_duplicate_classes(
     whole sequence of words as the only one. Two documents are linked if their Jaccard similarity is at least
     `threshold`, and `component_id` is the smallest id that links reach. A text without words is linked with nothing.
     Rows with null or repeated ids are linked like any others; a class without any id has a null `component_id`.
+
+    With `count_links`, `n_links` tells how many other rows each is linked with. That needs every similar pair of
+    different sets verified, so all sets go through the tiles, and a large group takes quadratic time.
     """
-    classes = _classes(docs, Sketcher(shingle_words, threshold), id_col, text_col, slice_weight)
+    classes = _classes(docs, Sketcher(shingle_words, threshold), id_col, text_col, count_links, slice_weight)
     return classes.select(
         F.col("key.id").alias(id_col),
         F.col("size").alias("n_shingles"),
         F.col("first.id").alias("component_id"),
         "component_size",
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -59,32 +64,55 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One unchanged row for each class of `near_duplicate_classes`: the one with the smallest id, null coming last."""
-    classes = _classes(docs, Sketcher(shingle_words, threshold), id_col, text_col, SLICE_WEIGHT)
+    classes = _classes(docs, Sketcher(shingle_words, threshold), id_col, text_col)
     return keep_documents(docs, classes.where(F.col("key") == F.col("first")), id_col, text_col)
 
 
-def _classes(docs: DataFrame, sketcher: Sketcher, id_col: str, text_col: str, slice_weight: int) -> DataFrame:
-    """Each row's `key`, the `size` of its set, the `first` key of its class and the `component_size`."""
+def _classes(
+    docs: DataFrame,
+    sketcher: Sketcher,
+    id_col: str,
+    text_col: str,
+    count_links: bool = False,
+    slice_weight: int = SLICE_WEIGHT,
+) -> DataFrame:
+    """Each row's `key`, the `size` of its set, the `first` key of its class, `component_size` and `n_links`."""
     texts = docs.select(document_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
     rows = settle(_shingled(texts, settle(_own_blocks(texts, sketcher)), sketcher))
     candidates = rows.where(F.isnotnull("digest"))
-    sets = settle(candidates.drop("key").dropDuplicates(["digest"]))
-    members = settle(_verified_against_hubs(sets, settle(_probes(sets, sketcher)), sketcher))
-
-    hub_links = members.where("is_close").selectExpr("digest AS src", "hub AS dst")
-    tiles = _tiles(members, slice_weight).groupBy("hub", "left_slice", "right_slice")
-    links = hub_links.unionByName(tiles.applyInArrow(lambda tile: sketcher.link_tile(tile), "src binary, dst binary"))
-    labels = connected_components(links).withColumnRenamed("node", "digest")
+    alike = (F.first(name).alias(name) for name in ("size", "slack", "shingles"))
+    sets = settle(candidates.groupBy("digest").agg(F.count("*").alias("copies"), *alike))
+    labels = _linked_sets(sets, sketcher, count_links, slice_weight)
 
     labelled = join_back(candidates.select("key", "size", "digest"), labels, ["digest"])
-    labelled = labelled.withColumn("component", F.coalesce("component", "digest"))
     firsts = labelled.groupBy("component").agg(
         F.expr("min(struct(key.id IS NULL, key)).key AS first"), F.count("*").alias("component_size")
     )
-    alone = rows.where(F.isnull("digest")).selectExpr("key", "size", "key AS first", "1L AS component_size")
+    alone = rows.where(F.isnull("digest"))
+    alone = alone.selectExpr("key", "size", "key AS first", "1L AS component_size", "0L AS n_links")
     return join_back(labelled, firsts, ["component"]).select(alone.columns).unionByName(alone)
 
 
+def _linked_sets(sets: DataFrame, sketcher: Sketcher, count_links: bool, slice_weight: int) -> DataFrame:
+    """For the `digest` of each distinct set, its `component` and, if they are counted, the `n_links` of each copy."""
+    members = settle(_verified_against_hubs(sets, settle(_probes(sets, sketcher)), sketcher))
+    tiles = _tiles(members.withColumn("is_close", F.lit(False)) if count_links else members, slice_weight)
+    links = tiles.groupBy("hub", "left_slice", "right_slice").applyInArrow(
+        lambda tile: sketcher.link_tile(tile, count_links), "src binary, dst binary, partners long"
+    )
+    if count_links:
+        links = settle(links)
+        partners = links.groupBy(F.col("src").alias("digest")).agg(F.sum("partners").alias("partners"))
+        sets = sets.join(partners, "digest", "left")
+
+    hub_links = members.where("is_close").selectExpr("digest AS src", "hub AS dst")
+    labels = connected_components(hub_links.union(links.select("src", "dst"))).withColumnRenamed("node", "digest")
+    n_links = "copies - 1 + ifnull(partners, 0)" if count_links else "bigint(NULL)"
+    return sets.join(labels, "digest", "left").selectExpr(
+        "digest", "ifnull(component, digest) AS component", f"{n_links} AS n_links"
+    )
+
+
 def _own_blocks(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
     """For each id (`key`) that only one row has, how many blocks no other row has, band by band (`own_blocks`)."""
     named = texts.selectExpr("key.id AS key", "text")
@@ -141,7 +169,7 @@ def _verified_against_hubs(sets: DataFrame, probes: DataFrame, sketcher: Sketche
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     is_close = sketcher.is_similar(common, F.col("size"), F.size("hub_shingles"))
     members = join_back(placed.join(sets, "digest"), hubs, ["component"])
-    return members.select("digest", "size", "shingles", "probes", "hub", is_close.alias("is_close"))
+    return members.select("digest", "copies", "size", "shingles", "probes", "hub", is_close.alias("is_close"))
 
 
 def _tiles(members: DataFrame, slice_weight: int) -> DataFrame:
@@ -169,6 +197,7 @@ def _tiles(members: DataFrame, slice_weight: int) -> DataFrame:
             "own <= other AS is_left",
             "own >= other AS is_right",
             "digest",
+            "copies",
             "shingles",
             "probes",
         )

@@ -49,11 +49,12 @@ class Sketcher:
         """From `shingles`: the keys of the occupied `blocks` of the set's sketch in each of its bands."""
         return Step("shingles", {"blocks": "array<long>"}, self._block_keys)
 
-    def link_tile(self, tile: pa.Table) -> pa.Table:
+    def link_tile(self, tile: pa.Table, count_links: bool) -> pa.Table:
         """Verified links (`src`, `dst`) that connect whatever the similar pairs of a tile connect.
 
-        A pair is one set marked `is_left` and one marked `is_right` that have one of their `probes` in common. Pairs
-        that earlier links already connect are passed over, so there are fewer links than sets.
+        A pair is one set marked `is_left` and one marked `is_right` that have one of their `probes` in common. A pair
+        that earlier links connect gives no link, so there are fewer links than sets. It is verified only to
+        `count_links`; each set then also links to itself, with the `copies` of all its partners as `partners`.
         """
         shingles, offsets = list_values(tile["shingles"].combine_chunks())
         probes, probe_offsets = list_values(tile["probes"].combine_chunks())
@@ -62,22 +63,29 @@ class Sketcher:
         buckets, bucket_of = np.unique(probes, return_inverse=True)
 
         group, links = np.arange(len(sets)), []
+        copies, partners = tile["copies"].to_numpy(), np.zeros(len(sets), np.int64)
         for one in np.flatnonzero(is_left):
             waiting[one] = False
             is_probed = np.zeros(len(buckets), bool)
             is_probed[bucket_of[probe_offsets[one] : probe_offsets[one + 1]]] = True
             meets = np.logical_or.reduceat(is_probed[bucket_of], probe_offsets[:-1])
-            others = np.flatnonzero(meets & waiting & (group != group[one]))
+            others = np.flatnonzero(meets & waiting & (count_links | (group != group[one])))
             distance = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
             most_common = (sizes[one] + sizes[others] - np.maximum(distance, abs(sizes[one] - sizes[others]))) // 2
             for other in others[self.is_similar(most_common, sizes[one], sizes[others])]:
-                if group[other] != group[one]:
-                    common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-                    if self.is_similar(common, sizes[one], sizes[other]):
+                is_news = group[other] != group[one]
+                if not (is_news or count_links):
+                    continue
+                common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+                if self.is_similar(common, sizes[one], sizes[other]):
+                    partners[[one, other]] += copies[[other, one]]
+                    if is_news:
                         group[group == group[other]] = group[one]
-                        links.append((one, other))
-        src, dst = np.array(links, int).reshape(-1, 2).T
-        return pa.table({"src": tile["digest"].take(src), "dst": tile["digest"].take(dst)})
+                        links.append((one, other, 0))
+        if count_links:
+            links += [(one, one, partners[one]) for one in np.flatnonzero(partners)]
+        src, dst, counted = np.array(links, np.int64).reshape(-1, 3).T
+        return pa.table({"src": tile["digest"].take(src), "dst": tile["digest"].take(dst), "partners": counted})
 
     def _slack(self, sizes: np.ndarray) -> np.ndarray:
         """The largest symmetric difference that a set can have with a similar one."""

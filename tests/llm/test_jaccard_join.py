@@ -49,6 +49,15 @@ def test_classes_are_those_of_a_full_comparison(spark, width, threshold):
     assert Counter(map(tuple, found.collect())) == compared_in_full(docs, width, threshold)
 
 
+def test_links_are_counted_on_request(spark):
+    docs = [(key, text) for key, text in borderline_corpus() if len(text or "") < 10_000]
+    sets = [shingles_of(text, 3) for _, text in docs]
+    links = [sum(10 * len(own & other) >= 7 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    found = near_duplicate_classes(table(spark, docs), 3, 0.7, count_links=True, slice_weight=20_000).collect()
+    assert Counter((row.doc_id, row.n_links) for row in found) == Counter(zip((key for key, _ in docs), links))
+    assert Counter(row[:-1] for row in found) == compared_in_full(docs, 3, "0.7")
+
+
 @given(st.integers(1, 500), st.floats(0, 1), st.sampled_from(["0.5", "0.8", "0.9", "1"]), st.integers(0, 1000))
 @settings(max_examples=300, deadline=None)
 def test_sets_at_the_very_threshold_differ_in_at_most_the_allowed_blocks(common, split, threshold, first):
