@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aeroledger.fleet.update import REFRESHED_FIELDS, SEEN_FIELDS
 from aeroledger.functions.evaluation import once
-from aeroledger.functions.json_values import array_text, as_json, elements, json_text, labelled, members, patched_text
+from aeroledger.functions.json_values import array_text, as_json, elements, json_text, members, patched_text
 from aeroledger.functions.times import iso_millis
 
 
@@ -23,14 +23,17 @@ def with_stored_text(entries: DataFrame) -> DataFrame:
 
 def with_updated_text(updated: DataFrame) -> DataFrame:
     """Replace any `source` of the rows of `upsert_catalog` with the `text` of the entry after the update."""
-    text = as_json("entry")
+    is_marked = F.isnotnull("settled_through")
+    text = F.when(is_marked, as_json(F.struct("entry.*", "settled_through"))).otherwise(as_json("entry"))
     if "source" in updated.columns:
         source = F.col("source")
-        text = F.when(source.isNull(), text).when(F.col("days") == 0, json_text(source))
-        text = text.otherwise(once(members(source), _merged_text))
-    marked = patched_text(members(labelled(F.col("text"))), {"settled_through": as_json("settled_through")})
-    written = updated.withColumn("text", text).drop("source")
-    return written.withColumn("text", F.when(F.isnull("settled_through"), F.col("text")).otherwise(marked))
+        text = (
+            F.when(source.isNull(), text)
+            .when(is_marked, patched_text(members(source), {"settled_through": as_json("settled_through")}))
+            .when(F.col("days") == 0, json_text(source))
+            .otherwise(once(members(source), _merged_text))
+        )
+    return updated.withColumn("text", text).drop("source")
 
 
 def header_text(headers: DataFrame, run_time: datetime) -> Column:

@@ -31,16 +31,24 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str]) -> Da
 
 
 def number_within(
-    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str], stretch: Column
+    rows: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    stretch: Column,
+    after: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `name`, the position of each row among those of its key, from 1.
+    """Add `name`, the position of each row among those of its key, from 1, counting on `after` any rows of that key.
 
-    `stretch` is an expression that never decreases along `order`. Each stretch of a key is numbered by its own
-    task and shifted by the sizes of the stretches before it.
+    `stretch` is an expression that never decreases along `order` and is never null. Each stretch of a key is numbered
+    by its own task and shifted by the sizes of the stretches before it.
     """
     stretched = rows.withColumn("_stretch", stretch)
+    counted = stretched.select(*keys, "_stretch")
+    if after is not None:
+        counted = counted.unionByName(after.select(*keys), allowMissingColumns=True)
     shifts = (
-        stretched.groupBy(*keys, "_stretch")
+        counted.groupBy(*keys, "_stretch")
         .count()
         .select(*keys, "_stretch", _rows_before(Window.partitionBy(*keys).orderBy("_stretch")).alias("_shift"))
     )
