@@ -48,7 +48,10 @@ def ingest_downloads(spark: SparkSession, source: str, codes: str, output: str)
 def release_downloads(spark: SparkSession, source: str, codes: str, output: str, history: str | None = None) -> Release:
     """The whole daily job: load raw downloads, merge them into the published `history`, and publish the result."""
     snapshots = downloads.daily_snapshots(ingest_downloads(spark, source, codes, output))
-    return publish_snapshots(snapshots, output, _published_history(spark, history, output))
+    published = _published_history(spark, history, output)
+    if published is not None:
+        snapshots = downloads.with_lost_commas(snapshots, published)
+    return publish_snapshots(snapshots, output, published)
 
 
 def publish_history(

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeroledger.functions.fingerprints import list_text
-from aeroledger.registry.records import RECORD_KEY, normalize_blanks
+from aeroledger.functions.fingerprints import content_fingerprint, list_text
+from aeroledger.functions.text import or_empty
+from aeroledger.registry.records import RECORD_KEY, content_columns, normalize_blanks
 from aeroledger.registry.volumes import VolumeLayout
 from aeroledger.sources.registry import Member
 
@@ -77,3 +78,14 @@ def daily_snapshots(records: DataFrame) -> DataFrame:
     """One record per registration and download date: of several volumes that hold it, the one with the last name."""
     last = F.max_by(F.struct(*records.columns), "file_name").alias("record")
     return records.groupBy(*RECORD_KEY).agg(last).select("record.*")
+
+
+def with_lost_commas(snapshots: DataFrame, history: DataFrame) -> DataFrame:
+    """Spell a record as the history does if they differ only in commas, which the cells of a download cannot hold."""
+    names = [name for name in content_columns(history) if name in snapshots.columns]
+    cells = {name: or_empty(name).alias(name) for name in names}
+    bare = (cell if name == "certificate_operations" else F.replace(cell, F.lit(",")) for name, cell in cells.items())
+    likeness, record = content_fingerprint(F.array(*bare)).alias("likeness"), F.struct(*cells.values())
+    known = history.groupBy(likeness).agg(F.max_by(record, "row_pos").alias("known"))
+    respelled = snapshots.select("*", likeness).join(known, "likeness", "left")
+    return respelled.select("download_date", F.coalesce("known", record).alias("own")).select("download_date", "own.*")

@@ -106,9 +106,18 @@ def test_downloads_are_read_by_heading_in_either_encoding_and_their_codes_spelle
     assert quarantine.select("file_name", "reason").collect() == [("c", "missing_column")]
 
 
-def test_downloads_add_mostly_the_content_that_the_parsed_snapshots_of_the_days_before_add(spark, sample):
-    downloaded, parsed = (
-        {row.fingerprint for row in with_fingerprint(query(spark, sample.dir)).where("is_new").collect()}
-        for query in (registry.download_release, registry.daily_release)
+def test_a_download_adds_real_changes_but_not_lost_commas_or_outdated_volumes(spark, tmp_path):
+    record = dict.fromkeys(DOWNLOAD_LAYOUT.master.columns, "") | {"N-NUMBER": "Q1", "NAME": "ACME INC"}
+    volumes = [record | {"NAME": "OUTDATED"}, record, record | {"N-NUMBER": "Q2", "CITY": "NEW"}]
+    held = {"download_date": date(2026, 1, 1), "airframe_id": "||", "registrant_name": "ACME, INC"}
+    tables = write_tables(
+        tmp_path,
+        registry_downloads=[download(name, master) for name, master in zip("abc", volumes)],
+        registry_published=[held | {"row_pos": number, "registration_number": f"Q{number}"} for number in (1, 2)],
     )
-    assert len(downloaded & parsed) > 0.5 * min(len(downloaded), len(parsed))
+    release = registry.download_release(spark, tables.dir)
+    assert sorted(release.select("registration_number", "is_new", "registrant_name", "registrant_city").collect()) == [
+        ("Q1", False, "ACME, INC", ""),
+        ("Q2", False, "ACME, INC", ""),
+        ("Q2", True, "ACME INC", "NEW"),
+    ]
