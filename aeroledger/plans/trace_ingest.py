@@ -106,7 +106,8 @@ def _store_positions(
     """Write the positions and the quarantine, and return the stored positions, of which few columns will be read.
 
     The documents are parsed once and never kept: the rejections are written along with the positions, into a
-    partition of their own that is turned into the quarantine before the others are published.
+    partition of their own that is turned into the quarantine before the others are published. In those, the column
+    `rejection` is all null.
     """
     spark = assessed.sparkSession
     decoded = traces.positions_and_rejections(assessed, feed, origin)
