@@ -1,4 +1,4 @@
-"""What contributors and reviewers are told about a form. All forms here are made up, and many broken on purpose."""
+"""What contributors and maintainers are told about a form. All forms are made up, and many broken on purpose."""
 
 import json
 import re

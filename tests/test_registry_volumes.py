@@ -88,7 +88,7 @@ def test_downloads_are_read_by_heading_in_either_encoding_and_their_codes_spelle
     record |= {"MFR MDL CODE": "07", "ENG MFR MDL": "9", "STATUS CODE": "X", "CERTIFICATION": "1N1", "TYPE ENGINE": "1"}
     narrow = {heading: cell for heading, cell in record.items() if heading != "CITY"}
     codes = [("airframe", "1", "Glider"), ("engine", "0", "None"), ("engine", "1", "Piston")]
-    codes += [("classification", "1", "Standard"), ("operation", "N", "Normal"), ("operation", "1", "Survey")]
+    codes += [("classification", "1", "Standard"), ("operation", "N", "Normal"), ("operation", "1", "Mapping")]
     tables = write_tables(
         tmp_path,
         registry_downloads=[download("a", record), download("b", record, "latin-1"), download("c", narrow)],
@@ -100,7 +100,7 @@ def test_downloads_are_read_by_heading_in_either_encoding_and_their_codes_spelle
         {"registration_number": "Q1", "airframe_id": "TØV|T-1|5", "serial_number": "5", "status": "X"}
         | {"engine_type_2": "Piston", "registrant_name": 'Zoë "Z', "engine_manufacturer": "M", "engine_model": "E"}
         | {"aircraft_manufacturer": "Tøv", "aircraft_model": "T-1", "aircraft_type": "Glider", "aircraft_seats": "002"}
-        | {"certificate_classification": "Standard", "certificate_operations": "['Normal', 'Survey']"}
+        | {"certificate_classification": "Standard", "certificate_operations": "['Normal', 'Mapping']"}
     ]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert quarantine.select("file_name", "reason").collect() == [("c", "missing_column")]
