@@ -1,9 +1,4 @@
-"""Byte-level BPE encoding by backtracking, and decoding through an offset table.
-
-A sequence of tokens is the one that merging produces exactly if every two neighbours are compatible, which means
-that merging their joint bytes gives those two tokens back. The encoder therefore never merges. It takes the longest
-token that an Aho-Corasick automaton found at the current place, tries shorter ones until one is compatible with the
-token before, and steps back if none is. A place that led nowhere is never entered again, so the time is linear.
+"""Byte-level BPE: encoding by backtracking (see `backtracking`), and decoding through an offset table.
 
 Encoding and decoding shuffle nothing. The vocabulary is read where the application starts and is broadcast.
 """
@@ -11,16 +6,18 @@ Encoding and decoding shuffle nothing. The vocabulary is read where the applicat
 import json
 import os
 import re
-from array import array
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cached_property, lru_cache
+from itertools import accumulate
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers.pre_tokenizers import ByteLevel
 
+from aeroledger.llm.backtracking import NO_TOKEN, BacktrackingEncoder
 from aeroledger.llm.batches import (
     Shared,
     Step,
@@ -35,65 +32,42 @@ from aeroledger.llm.batches import (
 from aeroledger.llm.words import is_white_space
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# How many encoded segments and judged pairs a worker remembers.
-REMEMBERED_SEGMENTS = 400_000
-REMEMBERED_PAIRS = 200_000
+# For how many segments a worker remembers how they split into pieces.
+REMEMBERED_SEGMENTS = 200_000
 
 # The last two UTF-8 bytes of the white space characters beyond ASCII, of which U+3000 is the highest.
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
+# Such a segment is a single piece, and needs no splitting.
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 _IS_ALPHANUMERIC = np.array([bytes([code]).isalnum() for code in range(256)])
 _IS_PUNCTUATION = np.array([0x20 < code < 0x7F for code in range(256)]) & ~_IS_ALPHANUMERIC
 
 
 class BytePairCodec:
-    """The tables of one vocabulary. Tokens are written in the vocabulary's alphabet of one character per byte."""
+    """The tables of one vocabulary, whose tokens are written in an alphabet of one character per byte."""
 
     def __init__(self, ids: dict[str, int], merges: list[tuple[str, str]], special_ids: dict[str, int]) -> None:
-        self._definition = (ids, merges, special_ids)
         alphabet = _byte_alphabet()
-        self._parts: dict[int, tuple[int, int]] = {}
-        self._merge_rank: dict[tuple[int, int], int] = {}
-        self._token_rank = {ids[letter]: -1 for letter in alphabet}
-        for rank, (left, right) in enumerate(merges):
-            pair, token = (ids[left], ids[right]), ids[left + right]
-            # A merge that earlier ones always forestall makes no token.
-            if pair[0] in self._token_rank and pair[1] in self._token_rank and self._stay_apart(*pair):
-                self._parts[token], self._merge_rank[pair], self._token_rank[token] = pair, rank, rank
-
-        usable = {spelling: token for spelling, token in ids.items() if token in self._token_rank}
-        self._length = {token: len(spelling) for spelling, token in usable.items()}
-        self._shorter = {token: _longest_prefix(spelling, usable) for spelling, token in usable.items()}
-        self._automaton = ahocorasick.Automaton()
-        for spelling, token in usable.items():
-            self._automaton.add_word(spelling, (token, len(spelling) - 1))
-        self._automaton.make_automaton()
-
+        self._single_bytes = np.array([ids[letter] for letter in alphabet])
+        self._merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in merges]).reshape(-1, 3)
         self._special_ids = {text.encode(): token for text, token in special_ids.items()}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, longest_first))) if special_ids else None
-        self._splitter = ByteLevel(add_prefix_space=False)
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
-        self._segment_ids = lru_cache(REMEMBERED_SEGMENTS)(self._encode_segment)
 
         spelled = {token: bytes(map(alphabet.get, text)) for text, token in ids.items() if text not in special_ids}
         spelled |= {token: text for text, token in self._special_ids.items()}
         # All tokens end to end with their offsets. The last entry is empty and stands for unknown ids.
         self._offset_table = pa.array([spelled.get(token, b"") for token in range(max(spelled) + 2)], pa.large_binary())
 
-    def __reduce__(self) -> tuple:
-        return type(self), self._definition
-
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text. Each distinct segment of the chunk is encoded once."""
         data, offsets = text_bytes(texts)
         cuts = self._segment_cuts(data, offsets)
         segments = byte_strings(data, cuts).dictionary_encode()
-        packed = list(map(self._segment_ids, segments.dictionary.to_numpy(zero_copy_only=False)))
-        known = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
+        known_ids, known = self._encode_segments(segments.dictionary)
         used = segments.indices.to_numpy()
         counts = np.diff(known)[used]
-        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(known[used], counts)]
-        return as_lists(ids, offsets_of(counts)[np.searchsorted(cuts, offsets)])
+        return as_lists(known_ids[ranges(known[used], counts)], offsets_of(counts)[np.searchsorted(cuts, offsets)])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -127,49 +101,39 @@ class BytePairCodec:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_segment(self, segment: bytes) -> bytes:
-        if segment in self._special_ids:
-            return array("i", [self._special_ids[segment]]).tobytes()
-        ids = array("i")
-        for piece, _ in self._splitter.pre_tokenize_str(segment.decode(errors="replace")):
-            ids.fromlist(self._backtrack(piece))
-        return ids.tobytes()
-
-    def _backtrack(self, piece: str) -> list[int]:
-        """The one sequence of pairwise compatible tokens that spells `piece`."""
-        size, length, shorter, compatible = len(piece), self._length, self._shorter, self._compatible
-        longest: list[int | None] = [None] * (size + 1)
-        for last, (token, reach) in self._automaton.iter(piece):
-            longest[last - reach] = token
-
-        dead_ends: set[int] = set()
-        tokens: list[int] = []
-        place, token = 0, longest[0]
-        while place < size:
-            if token is None:
-                dead_ends.add(place)
-                undone = tokens.pop()
-                place, token = place - length[undone], shorter[undone]
-            elif (end := place + length[token]) not in dead_ends and (not tokens or compatible(tokens[-1], token)):
-                tokens.append(token)
-                place, token = end, longest[end]
-            else:
-                token = shorter[token]
-        return tokens
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether two tokens are compatible: undoing their merges, latest first, bares no pair that merges earlier."""
-        never = deadline = len(self._definition[1])
-        while self._merge_rank.get((left, right), never) >= deadline:
-            left_rank, right_rank = self._token_rank[left], self._token_rank[right]
-            if left_rank > right_rank:
-                deadline, left = left_rank, self._parts[left][1]
-            elif right_rank >= 0:
-                # Of two merges with one rank the left one is made first, and here that is the one across the border.
-                deadline, right = right_rank + 1, self._parts[right][0]
+    def _encode_segments(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all segments end to end, and their offsets."""
+        data, offsets = text_bytes(segments)
+        cuts, special_at = [], {}
+        mixed = np.flatnonzero(pc.invert(pc.match_substring_regex(segments.view(pa.large_string()), _LATIN_WORD)))
+        for start, segment in zip(offsets[mixed].tolist(), segments.take(mixed).to_numpy(zero_copy_only=False)):
+            if segment in self._special_ids:
+                special_at[start] = self._special_ids[segment]
             else:
-                return True
-        return False
+                cuts += accumulate(self._piece_lengths(segment), initial=start)
+        cuts = np.flatnonzero(np.bincount(np.append(offsets, np.array(cuts, np.int64))))
+        ordinary = ~np.isin(cuts[:-1], list(special_at))
+        starting = self._encoder.encode(data, cuts[:-1][ordinary], cuts[1:][ordinary])
+        starting[list(special_at)] = list(special_at.values())
+        places = np.flatnonzero(starting != NO_TOKEN)
+        return starting[places], np.searchsorted(places, offsets)
+
+    @cached_property
+    def _encoder(self) -> BacktrackingEncoder:
+        """Built where it is first used, as it is some forty times the size of the vocabulary."""
+        return BacktrackingEncoder(*text_bytes(self._offset_table), self._single_bytes, self._merges)
+
+    @cached_property
+    def _piece_lengths(self) -> Callable[[bytes], list[int]]:
+        """Splits a segment by the vocabulary's own pattern, whose idea of a letter depends on its Unicode version."""
+        splitter = ByteLevel(add_prefix_space=False)
+
+        def lengths(segment: bytes) -> list[int]:
+            # Each byte that is not UTF-8 counts as one question mark.
+            text = segment.decode(errors="surrogateescape").encode(errors="replace").decode()
+            return [len(piece) for piece, _ in splitter.pre_tokenize_str(text)]
+
+        return lru_cache(REMEMBERED_SEGMENTS)(lengths)
 
 
 def read_codec(path: str | None = None) -> BytePairCodec:
@@ -179,7 +143,9 @@ def read_codec(path: str | None = None) -> BytePairCodec:
     """
     spec = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8"))
     model, splitter, added = spec["model"], spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
+    merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model.get("merges", [])]
     variations = [
+        len(set(map("".join, merges))) < len(merges),
         model.get("type") != "BPE" or splitter.get("type") != "ByteLevel",
         spec.get("normalizer") or splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
@@ -187,7 +153,6 @@ def read_codec(path: str | None = None) -> BytePairCodec:
     ]
     if any(variations):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
     return BytePairCodec(model["vocab"], merges, {token["content"]: token["id"] for token in added})
 
 

@@ -1,6 +1,7 @@
 """The backtracking encoder gives the ids that merging gives, and decoding undoes it."""
 
 import os
+import random
 import struct
 from hashlib import sha256
 from itertools import pairwise
@@ -56,6 +57,13 @@ def test_any_list_of_merges_is_followed_exactly(chance, text):
     assert bpe.BytePairCodec(ids, merges, {}).encode(pa.array([text])).to_pylist() == [[ids[part] for part in merged]]
 
 
+@pytest.mark.parametrize("alphabet", ["etaoinshrdlu", "a", "=-", " ", "中文字", "0123456789"])
+def test_pieces_of_any_length_get_the_ids_of_merging(codec, library_tokenizer, alphabet):
+    texts = [" " + "".join(random.Random(size).choices(alphabet, k=size)) for size in (254, 255, 256, 257, 700, 20_000)]
+    ids = codec.encode(pa.array(texts)).to_pylist()
+    assert ids == [library_tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_a_special_token_is_not_found_across_two_texts(codec):
     assert 50256 not in codec.encode(pa.array(["<|endof", "text|>"])).flatten().to_pylist()
 
