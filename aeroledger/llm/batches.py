@@ -14,7 +14,7 @@ from aeroledger.llm.columns import column
 from aeroledger.workspace import materialize
 
 # Array code needs some tens of bytes of working memory for each byte of a chunk.
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 1_500_000
 
 
 class Step(NamedTuple):
@@ -53,6 +53,8 @@ def extend(rows: DataFrame, *steps: Step, keep: Sequence[str] = (), chunk_bytes:
             for step in steps:
                 arrays.update(zip(step.fields, step.compute(arrays[step.source])))
             yield pa.record_batch([arrays[name] for name in names], names=names)
+        # A worker outlives its task, and would keep what it once needed while it waits for the next.
+        pa.default_memory_pool().release_unused()
 
     # mapInArrow cannot take columns whose names need quoting.
     return rows.toDF(*(f"column{place}" for place in range(len(given)))).mapInArrow(run, schema)
