@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aeroledger.llm.batches import Shared, Step, as_lists, as_structs, extend, list_values, offsets_of, owners
 from aeroledger.llm.bin_patterns import Pattern, plan_bins
 from aeroledger.llm.bpe import BytePairCodec, encoding
-from aeroledger.llm.columns import column, shuffle_partitions, text_of
+from aeroledger.llm.columns import column, long_array, shuffle_partitions, text_of
 from aeroledger.operators.numbering import number_within
 from aeroledger.workspace import materialize
 
@@ -63,11 +63,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, identity: Sequence[str] = ("do
             F.xxhash64(*map(column, identity), *tie_breakers).alias("lot"),
         )
     )
-    counts = dict(stored.where("length > 0").groupBy("length").count().collect())
-    runs = np.array(list(_runs(plan_bins(counts, capacity))), np.int64).reshape(-1, len(_RUN_COLUMNS))
+    counts = Counter(dict(stored.groupBy("length").count().collect()))
+    patterns = plan_bins({length: count for length, count in counts.items() if length}, capacity)
+    runs = np.array(list(_runs(patterns)), np.int64).reshape(-1, len(_RUN_COLUMNS))
     runs = pieces.sparkSession.createDataFrame(pa.table(list(runs.T), names=_RUN_COLUMNS))
 
-    stretch = F.pmod("lot", F.lit(shuffle_partitions(pieces)))
+    # A length is numbered in as many stretches as keep each well below a partition's share of the pieces.
+    share = counts.total() // (8 * shuffle_partitions(pieces)) + 1
+    stretches = long_array(counts[length] // share + 1 for length in range(capacity + 1))
+    stretch = F.pmod("lot", F.get(stretches, F.col("length").cast("int")))
     numbered = number_within(stored, "number", ["length"], ["lot"], stretch)
     in_run = (numbered["length"] == runs["length"]) & F.expr("number BETWEEN first_number AND last_number")
     place = {
