@@ -44,7 +44,7 @@ from aeroledger.workspace import materialize
 # Runs of this many words seldom recur by chance, and leave a window enough runs for anchors to be sparse.
 ANCHOR_WORDS = 8
 # An anchor with more excerpts than this is crowded.
-ANCHOR_EXCERPTS = 500
+ANCHOR_EXCERPTS = 200
 BLOCK_BYTES = 1 << 20
 
 _SPANS = "array<struct<start: long, length: long>>"
