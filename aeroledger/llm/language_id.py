@@ -155,15 +155,37 @@ def identify_languages(
 def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
     """The best label of each word, for scores by word and label and texts that begin at `offsets`.
 
-    All texts advance together. Words are laid out by their place in the text, longest text first, so that each step
-    works on one contiguous stretch.
+    A run of words that all favour one label, and together by more than two switches cost, has that label on every
+    best path. Such runs cut a text into short stretches that do not affect each other, so even a very long text takes
+    few steps.
+    """
+    by_label, labels, text = np.ascontiguousarray(scores.T), scores.argmax(axis=1), owners(offsets)
+    is_favourite = np.arange(len(by_label))[:, None] == labels
+    lead = by_label.max(axis=0) - np.where(is_favourite, -np.inf, by_label).max(axis=0)
+    runs = np.flatnonzero(np.diff(text * len(by_label) + labels, prepend=-1))
+    is_sure = np.repeat(np.add.reduceat(lead, runs) > 2 * penalty, np.diff(runs, append=len(labels)))
+
+    # Each stretch takes the sure word on either side along, bound to its label.
+    taken = np.flatnonzero(~(is_sure & np.roll(is_sure, 1) & np.roll(is_sure, -1)))
+    is_bound = is_sure[taken]
+    begins = np.flatnonzero((np.diff(text[taken], prepend=-1) > 0) | (is_bound & np.roll(is_bound, 1)))
+    allowed = np.where(is_bound & ~is_favourite[:, taken], -np.inf, by_label[:, taken])
+    labels[taken] = _best_paths(allowed, np.append(begins, len(taken)), penalty)
+    return labels
+
+
+def _best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
+    """The Viterbi recursion on scores by label and word, for stretches that begin at `offsets`.
+
+    All stretches advance together. Words are laid out by their place in the stretch, longest stretch first, so that
+    each step works on neighbouring columns.
     """
     lengths, text = np.diff(offsets), owners(offsets)
     active = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     steps = offsets_of(active)
     seat = steps[np.arange(len(text)) - offsets[text]] + np.argsort(np.argsort(-lengths, kind="stable"))[text]
-    totals = np.empty(scores.shape[::-1], scores.dtype)
-    totals[:, seat] = scores.T
+    totals = np.empty(scores.shape, scores.dtype)
+    totals[:, seat] = scores
     moves = list(zip(steps.tolist(), steps[1:].tolist(), active[1:].tolist()))
 
     for before, now, count in moves:
