@@ -143,8 +143,10 @@ def identify_languages(
 
     `spans` lists the stretches of one language as (`lang`, `start`, `end`), in characters from 0 with the end
     excluded. `lang_pred` is the language whose spans hold the most letters, of equals the first by name. `score` is
-    their share of all letters times the probability of that language given their words. A text that is null or has no
-    letter is `und` with score 0 and no spans, and so is every text if the model knows no language.
+    their share of all letters times the probability of that language given their words. In that share, a letter of a
+    script that the language does not write counts only MIN_SCRIPT_SHARE, so a text in an unknown script scores next to
+    nothing. A text that is null or has no letter is `und` with score 0 and no spans, and so is every text if the model
+    knows no language.
     """
     shared = Shared(docs.sparkSession, model)
     fields = {"lang_pred": "string", "score": "double", "spans": "array<struct<lang: string, start: long, end: long>>"}
@@ -216,8 +218,8 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"lang": pa.repeat(language, len(used)), "feature": used, "uses": uses})
 
 
-def _word_scores(words: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's score for each language, 0 for its best, and its number of letters.
+def _word_scores(words: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's score for each language, 0 for its best, its number of letters, and how many its candidates write.
 
     The candidates of a word are the languages that write more of its letters than any other does.
     """
@@ -231,7 +233,7 @@ def _word_scores(words: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.
     evidence = by_word(sum(model.weights.take(buckets, axis=0) for buckets in spelling.buckets())) / _LONGEST_GRAM
     evidence -= evidence.max(axis=1, keepdims=True, where=is_candidate, initial=-np.inf)
     scores = np.where(is_candidate, np.maximum(evidence, -MAX_WORD_EVIDENCE), _EXCLUDED)
-    return scores, by_word(spelling.scripts != _NO_LETTER)
+    return scores, by_word(spelling.scripts != _NO_LETTER), written.max(axis=1)
 
 
 def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> list[pa.Array]:
@@ -243,9 +245,9 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> list[pa.Arr
 
     words = Words(texts)
     codes, distinct = words.encoded()
-    scores, letters = _word_scores(distinct, model)
+    scores, letters, written = _word_scores(distinct, model)
     lettered = np.flatnonzero(letters[codes])
-    scores, letters = scores.take(codes[lettered], axis=0), letters[codes[lettered]]
+    scores, letters, written = (values.take(codes[lettered], axis=0) for values in (scores, letters, written))
     offsets = np.searchsorted(lettered, words.offsets)
     labels, text = viterbi(scores, offsets, penalty), owners(offsets)
 
@@ -258,7 +260,8 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> list[pa.Arr
     evidence, wins = np.zeros(held.shape), labels == winner[text]
     np.add.at(evidence, text[wins], np.add.reduceat(scores, firsts, dtype=float)[wins])
     probability = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-    share = held.max(axis=1) / np.maximum(held.sum(axis=1), 1)
+    foreign = np.bincount(text[wins], np.add.reduceat(letters - written, firsts, dtype=float)[wins], len(texts))
+    share = (held.max(axis=1) - (1 - MIN_SCRIPT_SHARE) * foreign) / np.maximum(held.sum(axis=1), 1)
 
     continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
     origin, start, end = (
