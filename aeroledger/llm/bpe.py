@@ -196,7 +196,3 @@ def _byte_alphabet() -> dict[str, int]:
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
     hidden = [byte for byte in range(256) if byte not in visible]
     return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
-
-
-def _longest_prefix(spelling: str, ids: dict[str, int]) -> int | None:
-    return next((ids[spelling[:end]] for end in range(len(spelling) - 1, 0, -1) if spelling[:end] in ids), None)
