@@ -6,11 +6,12 @@
    makes common are seldom probed. Sets that shared probes connect form a neighbourhood.
 3. Each set is verified against the most typical set of its neighbourhood, its hub. That takes linear time, and it
    settles a group of close copies of any size.
-4. Sets that are not similar to their hub meet all others of the neighbourhood in tiles of bounded size. There, pairs
-   with a common probe are filtered by Hamming distance and verified.
+4. Sets that are not similar to their hub meet each other in tiles of bounded size. Only the fringe of these outliers,
+   which the triangle inequality cannot rule out, also meets the close sets. In a tile, pairs with a common probe are
+   filtered by Hamming distance and verified.
 
-No link is lost, and no list of pairs is ever built. The work of step 4 grows with the number of such outliers times
-the size of their neighbourhood, and is spread over the cluster.
+No link is lost, and no list of pairs is ever built. The work of step 4 grows with the square of a neighbourhood's
+outliers plus its fringe times its close sets, and is spread over the cluster.
 """
 
 import math
@@ -158,7 +159,10 @@ def _probes(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
 
 
 def _verified_against_hubs(sets: DataFrame, probes: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The sets that share a probe with another, each with its `probes`, its `hub` and whether it `is_close` to it."""
+    """The sets that share a probe with another, each with its `probes` and its `hub`.
+
+    A set `is_close` if it is similar to the hub, and `is_remote` if it cannot be similar to any that is.
+    """
     probing = probes.select("digest", F.explode("probes").alias("block"))
     leaders = probing.groupBy("block").agg(F.min("digest").alias("src"))
     meetings = join_back(probing, leaders, ["block"]).selectExpr("src", "digest AS dst").where("src != dst").distinct()
@@ -166,17 +170,20 @@ def _verified_against_hubs(sets: DataFrame, probes: DataFrame, sketcher: Sketche
 
     hubs = placed.groupBy("component").agg(F.expr("max(struct(typical, digest)).digest AS digest"))
     hubs = hubs.join(sets, "digest").selectExpr("component", "digest AS hub", "shingles AS hub_shingles")
-    common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-    is_close = sketcher.is_similar(common, F.col("size"), F.size("hub_shingles"))
-    members = join_back(placed.join(sets, "digest"), hubs, ["component"])
-    return members.select("digest", "copies", "size", "shingles", "probes", "hub", is_close.alias("is_close"))
+    sizes = F.col("common"), F.col("size"), F.size("hub_shingles")
+    return (
+        join_back(placed.join(sets, "digest"), hubs, ["component"])
+        .withColumn("common", F.size(F.array_intersect("shingles", "hub_shingles")).cast("long"))
+        .withColumns({"is_close": sketcher.is_similar(*sizes), "is_remote": ~sketcher.may_share_partner(*sizes)})
+        .select("digest", "copies", "size", "shingles", "probes", "hub", "is_close", "is_remote")
+    )
 
 
 def _tiles(members: DataFrame, slice_weight: int) -> DataFrame:
     """Copies of the sets for the tiles (`hub`, `left_slice`, `right_slice`) in which they have to meet others.
 
-    The outliers of a neighbourhood fill its first slices and the close sets the rest. Only an outlier slice is ever
-    the left one, since close sets are already connected.
+    The slices of a neighbourhood hold first its remote sets, then its fringe and then its close sets. Close sets are
+    already connected, so they meet only the fringe, and travel nowhere if there is none.
     """
     busy_slices = math.isqrt(2 * shuffle_partitions(members))
 
@@ -184,12 +191,21 @@ def _tiles(members: DataFrame, slice_weight: int) -> DataFrame:
         needed = F.ceil(F.sum(F.when(chosen, F.col("size") + _SET_WEIGHT).otherwise(0)) / slice_weight)
         return F.greatest(needed, F.least(F.ceil(F.count_if(chosen) / _MIN_SLICE_SETS), F.lit(busy_slices)))
 
-    is_close = F.col("is_close")
-    plans = members.groupBy("hub").agg(slices(~is_close).alias("far"), slices(is_close).alias("near")).where("far > 0")
+    rings = {"remote": "is_remote", "fringe": "NOT (is_remote OR is_close)", "near": "is_close"}
+    plans = members.groupBy("hub").agg(*(slices(F.expr(chosen)).alias(ring) for ring, chosen in rings.items()))
+    own = """
+        CASE
+            WHEN is_remote THEN pmod(xxhash64(digest), remote)
+            WHEN is_close THEN remote + fringe + pmod(xxhash64(digest), near)
+            ELSE remote + pmod(xxhash64(digest), fringe)
+        END
+    """
+    others = "sequence(if(is_close, remote, 0L), remote + fringe + if(is_remote OR is_close, 0L, near) - 1)"
     return (
-        join_back(members, plans, ["hub"], "inner")
-        .withColumn("own", F.expr("if(is_close, far + pmod(xxhash64(digest), near), pmod(xxhash64(digest), far))"))
-        .withColumn("other", F.expr("explode(sequence(0L, if(is_close, far, far + near) - 1))"))
+        join_back(members, plans.where("remote + fringe > 0"), ["hub"], "inner")
+        .where("fringe > 0 OR NOT is_close")
+        .withColumn("own", F.expr(own))
+        .withColumn("other", F.explode(F.expr(others)))
         .selectExpr(
             "hub",
             "least(own, other) AS left_slice",

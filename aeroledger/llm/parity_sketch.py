@@ -40,6 +40,10 @@ class Sketcher:
         """Whether sets of these sizes with `common` shingles in both reach the threshold. Takes numbers or columns."""
         return self.whole * common >= self.shared * (size + other_size - common)
 
+    def may_share_partner(self, common, size, other_size):
+        """Whether a third set can be similar to both of these. Jaccard distance obeys the triangle inequality."""
+        return self.whole * common >= (2 * self.shared - self.whole) * (size + other_size - common)
+
     def shingling(self) -> Step:
         """From `text`: sorted `shingles`, their `digest` and `size`, the `slack` d, and the number of `bands`."""
         fields = {"shingles": "array<long>", "digest": "binary", "size": "long", "slack": "long", "bands": "long"}

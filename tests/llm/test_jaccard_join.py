@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from aeroledger.llm import queries
 from aeroledger.llm.batches import list_values
-from aeroledger.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from aeroledger.llm.jaccard_join import _tiles, drop_near_duplicates, near_duplicate_classes
 from aeroledger.llm.parity_sketch import BAND_MASK, Sketcher, folded_sketches
 from tests.llm.corpora import ODD_ROWS, edited, has_extra_columns, prose, shingles_of, similarity_classes, table
 from tests.support.data import rows_of
@@ -80,6 +81,30 @@ def test_sets_that_agree_only_in_empty_blocks_still_meet():
     assert set(one.as_py()) & set(other.as_py())
 
 
+@pytest.mark.parametrize("threshold", [0.4, 0.6, 0.75, 0.8, 1])
+def test_two_partners_of_one_set_are_never_remote_from_each_other(threshold):
+    sketcher = Sketcher(1, threshold)
+    sets = [set(chosen) for size in range(1, 7) for chosen in combinations(range(6), size)]
+    for middle in sets:
+        partners = [other for other in sets if sketcher.is_similar(len(middle & other), len(middle), len(other))]
+        assert all(sketcher.may_share_partner(len(a & b), len(a), len(b)) for a, b in product(partners, repeat=2))
+
+
+def test_close_sets_meet_only_the_fringe(spark):
+    rings = [(hub, ring) for hub, names in enumerate(["close remote", "close fringe remote"]) for ring in names.split()]
+    rows = [(hub, f"{ring} {number}", ring == "close", ring == "remote") for hub, ring in rings for number in range(9)]
+    members = spark.createDataFrame(rows, "hub int, digest string, is_close boolean, is_remote boolean")
+    placed = _tiles(members.selectExpr("*", "1 size", "1 copies", "0 shingles", "0 probes"), 2000).collect()
+    met = {
+        (a.hub, *sorted((a.digest, b.digest)))
+        for a, b in product(placed, repeat=2)
+        if a[:3] == b[:3] and a.is_left and b.is_right and a.digest != b.digest
+    }
+    needed = {("close", "fringe"), ("fringe", "fringe"), ("fringe", "remote"), ("remote", "remote")}
+    pairs = [(a[0], a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0]]
+    assert met == {(hub, a, b) for hub, a, b in pairs if (a.split()[0], b.split()[0]) in needed}
+
+
 def test_dropping_keeps_the_smallest_id_of_each_class(spark):
     text = prose(random.Random(8), 200)
     docs = [(7, text), (2, text + " more"), (None, text.upper()), *ODD_ROWS]
