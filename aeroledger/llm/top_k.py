@@ -86,30 +86,40 @@ def search_block(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[pa.Ta
     ids, vectors = candidates["id"].to_numpy(), _matrix(candidates["vector"].combine_chunks())
     table = np.ascontiguousarray(_matrix(candidates["distances"].combine_chunks()).T)
     squares, farthest = np.square(vectors, dtype=float).sum(axis=1), table.max(initial=0)
-    asked = zip(queries["id"].to_numpy(), queries["vector"].to_numpy(), queries["distances"].to_numpy())
+    wanted = _matrix(queries["vector"].combine_chunks(), vectors.shape[1])
+    wanted_squares = np.square(wanted, dtype=float).sum(axis=1)
+    kind = _exact_type(math.sqrt(squares.max(initial=1) * wanted_squares.max(initial=1)))
+    vectors, wanted = vectors.astype(kind), wanted[:, : vectors.shape[1]].astype(kind)
+    asked = zip(queries["id"].to_numpy(), wanted, wanted_squares, queries["distances"].to_numpy())
+    gaps = np.empty_like(table)
 
     hits, scored = [np.empty((3, 0), np.int64)], 0
-    for query_id, query, distances in asked if len(ids) else ():
-        apart = np.abs(table - distances[:, None]).max(axis=0).astype(float)
+    for query_id, query, square, distances in asked if len(ids) else ():
+        apart = np.abs(np.subtract(table, distances[:, None], out=gaps), out=gaps).max(axis=0).astype(float)
         apart = np.maximum(apart - _ROUNDING * max(farthest, distances.max()), 0)
-        bounds = ((squares + np.square(query, dtype=float).sum()) * (1 + _ROUNDING) - apart**2) / 2
+        bounds = ((squares + square) * (1 + _ROUNDING) - apart**2) / 2
         waiting = np.argsort(-bounds)
         waiting = waiting[ids[waiting] != query_id]
-        width = min(len(query), vectors.shape[1])
 
         best, scores, step, needed = waiting[:0], np.empty(0, np.int64), 8 * k, np.iinfo(np.int64).min
         while len(waiting) and bounds[waiting[0]] >= needed:
             batch, waiting = waiting[:step], waiting[step:]
-            fresh = np.einsum("ij,j->i", vectors.take(batch, axis=0)[:, :width], query[:width])
-            best, scores = np.append(best, batch[fresh >= needed]), np.append(scores, fresh[fresh >= needed])
+            fresh = (vectors.take(batch, axis=0) @ query).astype(np.int64)
+            good = fresh >= needed
+            best, scores = np.concatenate([best, batch[good]]), np.concatenate([scores, fresh[good]])
             leading = np.lexsort((ids[best], -scores))[:k]
             best, scores = best[leading], scores[leading]
             needed = scores[-1] if len(scores) == k else needed
-            scored, step = scored + len(batch), min(2 * step, 1024)
+            scored, step = scored + len(batch), min(4 * step, 2048)
         hits.append(np.stack([np.full(len(best), query_id), ids[best], scores]))
     return pa.table(list(np.hstack(hits)), names=["query_id", "id", "score"]), scored
 
 
+def _exact_type(largest_sum: float) -> type:
+    """The fastest type that holds every integer up to `largest_sum`. No part of q.x exceeds |q| |x|."""
+    return np.float32 if largest_sum < 2**23 else np.float64 if largest_sum < 2**52 else np.int64
+
+
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return (
         rows.select(column(id_col).cast("long").alias("id"), column(vector_col).cast("array<long>").alias("vector"))

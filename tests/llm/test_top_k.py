@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from aeroledger.llm import queries
@@ -58,6 +59,16 @@ def test_the_bounds_spare_most_scores_in_few_dimensions():
     assert scored < 0.05 * 20 * 4000
 
 
+@pytest.mark.parametrize("size", [1_000, 1_500, 23_000_000, 34_000_000, 1_000_000_000])
+def test_scores_are_exact_where_floating_point_ends(size):
+    vectors = size + np.random.default_rng(3).integers(-2, 3, (200, 8))
+    distances = np.linalg.norm(vectors[:, None] - vectors[None, :4], axis=2).astype(np.float32)
+    block = pa.table({"id": np.arange(200), "vector": list(vectors), "distances": list(distances)})
+    everything = dict(enumerate(vectors.tolist()))
+    expected = [(query, key, score) for query, _, key, score in full_comparison(everything, everything, 5)]
+    assert [tuple(row.values()) for row in search_block(block, block, k=5)[0].to_pylist()] == expected
+
+
 def test_quantising_floors_and_leaves_out_unusable_vectors(spark):
     given = [[0.5, -0.001], None, [1.0, None], [math.nan], [-math.inf], []]
     rows = spark.createDataFrame([(vector,) for vector in given], "embedding array<float>")
