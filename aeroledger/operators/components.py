@@ -6,6 +6,7 @@ node of lowest hash, with a new hash at each level, so that even a sorted path s
 (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import count
 
@@ -19,6 +20,8 @@ from aeroledger.workspace import materialize
 
 # A task merges this many edges at a time, however large its partition is.
 EDGES_PER_CHUNK = 2_000_000
+# Ties that are spread more thinly than this seldom meet in a task, and need many more levels.
+TIES_PER_TASK = 50_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -26,12 +29,13 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
     An edge from a node to itself brings in a node that has no neighbour. The result is stored.
     """
-    levels = []
+    levels, tasks = [], None
     for level in count():
-        merged = materialize(_contract(edges, level, edges_per_chunk))
+        merged = materialize(_contract(edges, level, edges_per_chunk, tasks))
         levels.append(merged.selectExpr("node", "groups[0] AS component"))
         edges = merged.selectExpr("groups[0] AS src", "explode(slice(groups, 2, size(groups))) AS dst")
-        if edges.isEmpty():
+        tasks = math.ceil(edges.count() / TIES_PER_TASK)
+        if not tasks:
             break
 
     labels = levels.pop()
@@ -43,7 +47,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return materialize(labels) if levels else labels
 
 
-def _contract(edges: DataFrame, level: int, edges_per_chunk: int) -> DataFrame:
+def _contract(edges: DataFrame, level: int, edges_per_chunk: int, most_tasks: int | None) -> DataFrame:
     """Each node with the `groups` that it was merged into: one per chunk that saw it, whatever its degree."""
     node_type = edges.schema["src"].dataType.simpleString()
 
@@ -59,8 +63,9 @@ def _contract(edges: DataFrame, level: int, edges_per_chunk: int) -> DataFrame:
 
     # Rebalancing brings the edges of a node together, and splits the partition of a hub. Sorting makes a task that is
     # run again cut the same chunks, so that its groups fit those that other tasks have already read.
+    dealt = edges.hint("rebalance", "src")
     return (
-        edges.hint("rebalance", "src")
+        (dealt.coalesce(most_tasks) if most_tasks else dealt)
         .sortWithinPartitions("src", "dst")
         .selectExpr("src", "dst", f"xxhash64({level}, src) AS src_rank", f"xxhash64({level}, dst) AS dst_rank")
         .mapInArrow(merge, f"node {node_type}, merged_into {node_type}")
