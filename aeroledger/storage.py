@@ -41,10 +41,6 @@ class Location:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)
 
-    def has_match(self) -> bool:
-        """Whether anything matches this path when it is read as a pattern."""
-        return bool(self._file_system.globStatus(self._path))
-
     def is_file(self) -> bool:
         """Whether there is a file at this path."""
         return self._file_system.isFile(self._path)
