@@ -16,6 +16,7 @@ from aeroledger.operators.joins import as_of_join
 from aeroledger.operators.numbering import number_rows, number_within, rank_by_count
 from aeroledger.operators.similarity import candidate_pairs, file_in_bands, similar_pairs
 from aeroledger.operators.subsumption import flag_subsumed
+from aeroledger.workspace import materialize
 from tests.support.data import assert_same_rows
 from tests.support.plain import components, grouped
 from tests.support.settings import session_settings
@@ -108,6 +109,23 @@ def test_components_of_a_long_path_a_hub_and_a_sparse_graph(spark):
     assert sorted(found) == sorted(map(sorted, set(map(frozenset, components(edges).values()))))
 
 
+def test_later_levels_of_components_take_as_many_tasks_as_their_ties_need(spark, monkeypatch):
+    tasks = []
+
+    def counting_tasks(rows):
+        stored = materialize(rows)
+        tasks.append(stored.select(F.max(F.size("groups"))).first()[0] if "groups" in rows.columns else 0)
+        return stored
+
+    monkeypatch.setattr("aeroledger.operators.components.materialize", counting_tasks)
+    monkeypatch.setattr("aeroledger.operators.components.TIES_PER_TASK", 200)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        labels = connected_components(spark.range(400).selectExpr("id AS src", "id + 1 AS dst")).collect()
+    assert len(labels) == 401 and len({row.component for row in labels}) == 1
+    # The most tasks that saw one node: the second level is still shared, and the third fits one task.
+    assert tasks[:3] == [2, 2, 1]
+
+
 def test_roots_and_depths_of_a_deep_chain_and_a_bush(spark):
     parents = {node: node - 1 for node in range(1, 70)} | {node: 100 + (node - 101) // 3 for node in range(101, 160)}
 
