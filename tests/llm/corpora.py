@@ -1,11 +1,13 @@
 """Small made-up corpora, and brute-force versions of the operators to hold them against."""
 
+import hashlib
 import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,3 +88,58 @@ def unrepeated_words(texts: list[str | None], window: int) -> list[list[str]]:
         covered = {at + step for at, one in enumerate(found) if counts[one] > 1 for step in range(window)}
         kept.append([word for at, word in enumerate(words) if at not in covered])
     return kept
+
+
+def sha(*texts: str) -> str:
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf_of(values: list) -> str:
+    return sha(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(level: list[str], fan_out: int) -> tuple[str, list[list[dict]]]:
+    """The top of the tree over these digests, and the proof of each of them, built from the bottom up."""
+    places, proofs = list(range(len(level))), [[] for _ in level]
+    while len(level) > 1:
+        runs = [level[start : start + fan_out] for start in range(0, len(level), fan_out)]
+        for proof, (run, place) in zip(proofs, (divmod(place, fan_out) for place in places)):
+            proof.append({"place": place, "siblings": runs[run][:place] + runs[run][place + 1 :]})
+        level, places = [sha(*run) for run in runs], [place // fan_out for place in places]
+    return level[0], proofs
+
+
+def merkle_proofs(rows: list[tuple], fan_out: int = 2) -> list[dict]:
+    """What a manifest proves about rows of (group, id, leaf), in the order of its leaves."""
+    groups = defaultdict(list)
+    for group, name, leaf in sorted(rows, key=lambda row: [(value is not None, value) for value in row]):
+        groups[group].append((name, leaf))
+    trees = [merkle_tree([leaf for _, leaf in members], fan_out) for members in groups.values()]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], fan_out)
+    return [
+        {"doc_id": name, "leaf": leaf, "subroot": subroot, "root": root, "proof": proof + rest}
+        for members, (subroot, proofs), rest in zip(groups.values(), trees, upper)
+        for (name, leaf), proof in zip(members, proofs)
+    ]
+
+
+def folded(leaf: str, proof: list[dict]) -> str:
+    for segment in proof:
+        leaf = sha(*segment["siblings"][: segment["place"]], leaf, *segment["siblings"][segment["place"] :])
+    return leaf
+
+
+def periodic_runs(words: list, min_words: int) -> list[tuple[int, int, int]]:
+    """(start, length, period) of every run, found by comparing the text with every shift of itself."""
+    codes, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for shift in range(1, len(words) // 2 + 1):
+        edges = np.flatnonzero(np.diff(codes[shift:] == codes[:-shift], prepend=False, append=False)).tolist()
+        for start, stop in zip(edges[::2], edges[1::2]):
+            if stop + shift - start >= max(min_words, 2 * shift):
+                periods.setdefault((start, stop + shift - start), shift)
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed_words(words: list[str], runs: list[tuple[int, int, int]]) -> list[str]:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
