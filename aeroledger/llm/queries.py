@@ -13,6 +13,7 @@ from aeroledger.llm.exact_dedup import exact_duplicates
 from aeroledger.llm.jaccard_join import near_duplicate_classes
 from aeroledger.llm.language_id import identify_languages, train_language_model
 from aeroledger.llm.line_dedup import remove_boilerplate
+from aeroledger.llm.ordered_packing import Windows, number_sequences, pack_in_order
 from aeroledger.llm.packing import cut_pieces, pack_pieces
 from aeroledger.llm.sharding import assign_shards
 from aeroledger.llm.substring_dedup import remove_repeated_passages
@@ -22,6 +23,7 @@ from aeroledger.sources.tables import table_path
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
+ORDERED_WINDOWS = Windows(capacity=2048, end_id=1, unpadded_powers=True)
 URL_RULES = (
     Rule("net", "/", BLOCK),
     Rule("example.net", "/en/", ALLOW),
@@ -95,6 +97,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
+def ordered_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when the corpus, in order, is cut into sequences of 2,048 tokens."""
+    pieces = pack_in_order(_texts(spark, data_dir), bpe.load_tokenizer(spark), ORDERED_WINDOWS, with_token_ids=False)
+    return number_sequences(pieces)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
