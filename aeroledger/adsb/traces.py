@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeroledger.functions import json_values
-from aeroledger.functions.evaluation import once, pinned
+from aeroledger.functions import json_folding, json_values
+from aeroledger.functions.evaluation import applied, once, pinned
 from aeroledger.functions.text import file_name, non_empty
 from aeroledger.functions.times import from_epoch_seconds
 from aeroledger.operators.joins import broadcast_if_small, join_back
@@ -210,7 +210,7 @@ def _parsed(text: Column) -> Column:
     # Spark ignores whatever follows the first value. A seal placed after the text is reached only if nothing does.
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit('{"_sealed":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
-    options = json_values.STRICT_JSON | {"columnNameOfCorruptRecord": "_damaged"}
+    options = json_folding.STRICT_JSON | {"columnNameOfCorruptRecord": "_damaged"}
 
     def unseal(parsed: Column) -> Column:
         is_whole = parsed["_damaged"].isNull() & (F.get(parsed["_sealed"], 1)["_seal"] == seal)
@@ -220,20 +220,21 @@ def _parsed(text: Column) -> Column:
 
 
 def _tidied(text: Column) -> Column:
-    """A valid JSON object without what `_parsed` complains of: repeated keys, or a trace that is no list.
+    """A valid JSON object without what `_parsed` complains of: repeated or overlong keys, or a trace that is no list.
 
-    An object that repeats a key inside a header value or a detail, where no object is expected, becomes empty.
+    A header value or detail, where no object is expected, becomes empty if it has such keys or is nested too deeply.
     """
 
     def plain(value: Column) -> Column:
-        is_refused = json_values.is_container(value) & F.try_parse_json(value).isNull()
-        return F.when(is_refused, "{}").otherwise(json_values.json_text(value))
+        is_refused = applied(value, json_folding.has_folds) | F.try_parse_json(value).isNull()
+        return F.when(json_values.is_container(value) & is_refused, "{}").otherwise(json_values.json_text(value))
 
     def listed(value: Column, item: Callable[[Column], Column]) -> Column:
         return F.coalesce(json_values.array_text(F.transform(json_values.elements(value), item)), F.lit("null"))
 
     def keyed(value: Column, member: Callable[[Column, Column], Column]) -> Column:
-        return json_values.object_text(F.transform_values(json_values.members(value), member))
+        named = F.map_filter(json_values.members(value), lambda key, _: F.length(key) < json_folding.LONG_KEY)
+        return json_values.object_text(F.transform_values(named, member))
 
     def point(value: Column) -> Column:
         return listed(value, lambda slot: F.coalesce(keyed(slot, lambda _, detail: plain(detail)), plain(slot)))

@@ -1,6 +1,6 @@
 """Telling a contributor where their JSON is broken. Spark decides which payloads are; Python only finds the place."""
 
-import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,24 @@ CONTEXT_CHARACTERS = 50
 
 _ERROR = pa.struct([("place", pa.int32()), ("message", pa.string())])
 
+_SPACE = re.compile(r"[ \t\r\n]*")
+_OPEN_STRING = re.compile(r'''"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+''')
+_BARE_WORD = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null")
+
+# The grammar of JSON. For each thing that may be expected: the tokens that satisfy it, and what is expected after them.
+_VALUE = {"string": [], "word": [], "[": ["value or ']'"], "{": ["key in double quotes or '}'"]}
+_MEMBER = {"string": ["':'", "value", "',' or '}'"]}
+_GRAMMAR = {
+    "value": _VALUE,
+    "value or ']'": {token: [*inside, "',' or ']'"] for token, inside in _VALUE.items()} | {"]": []},
+    "',' or ']'": {",": ["value", "',' or ']'"], "]": []},
+    "key in double quotes": _MEMBER,
+    "key in double quotes or '}'": _MEMBER | {"}": []},
+    "':'": {":": []},
+    "',' or '}'": {",": ["key in double quotes"], "}": []},
+    "end of text": {"": []},
+}
+
 
 def json_errors(parsed: DataFrame) -> DataFrame:
     """The first error of each form's `broken_payload`: its place, the text around it and a `message`.
@@ -20,7 +38,7 @@ def json_errors(parsed: DataFrame) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_ERROR))
     def first_errors(payloads: pa.Array) -> pa.Array:
-        return pa.array([_first_error(payload or "") for payload in payloads.to_pylist()], _ERROR)
+        return pa.array([first_error(payload or "") for payload in payloads.to_pylist()], _ERROR)
 
     start = f"greatest(error.place - {CONTEXT_CHARACTERS}, 0)"
     return (
@@ -43,13 +61,22 @@ def error_detail() -> Column:
     return F.format_string("%s (line %d, column %d), near: %s", "message", "error_line", "error_column", "context")
 
 
-def _first_error(payload: str) -> tuple[int, str]:
-    # Python accepts these two words as numbers. Spoiling their first letters changes nothing inside a string.
-    strict = payload.replace("NaN", "?aN").replace("Infinity", "?nfinity")
-    try:
-        json.loads(strict, parse_int=str, parse_float=str)
-    except json.JSONDecodeError as error:
-        return error.pos, error.msg.removesuffix(" at")
-    except RecursionError:
-        pass
-    return 0, "Nested too deeply, or with too long a key, to be read"
+def first_error(text: str) -> tuple[int, str] | None:
+    """The place of the first error in JSON text and what is wrong there. An explicit stack allows any depth."""
+    pending, place = ["end of text", "value"], 0
+    while pending:
+        expected, place = pending.pop(), _SPACE.match(text, place).end()
+        token, end = text[place : place + 1], place + 1
+        if found := _OPEN_STRING.match(text, place):
+            token, end = "string", found.end() + 1
+        elif found := _BARE_WORD.match(text, place):
+            token, end = "word", found.end()
+        if token not in _GRAMMAR[expected]:
+            return place, f"Expecting {expected}"
+        if token == "string" and end > len(text):
+            return place, "Unterminated string"
+        if token == "string" and text[end - 1] != '"':
+            return end - 1, "Invalid escape" if text[end - 1] == "\\" else "Control character inside a string"
+        pending += reversed(_GRAMMAR[expected][token])
+        place = end
+    return None

@@ -11,6 +11,16 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`once` for SQL text: `body`, in which `name` stands for `value`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def applied(value: Column | str, use: Callable[[str], str]) -> Column:
+    """`once` for a column and a function from SQL text to SQL text."""
+    return F.call_function("transform", F.array(value), F.expr(f"given -> {use('given')}"))[0]
+
+
 def pinned(value: Column) -> Column:
     """`value` as a new column that later filters read, instead of computing it again.
 

@@ -8,7 +8,8 @@ A variant forgets how a number was written, so that 1 and 1.0 look alike, and it
     1.0, true, null  1.0:   true:   null:
     [1, "a"]         ["1:",":a"]         (lists and objects are JSON text with labelled scalars inside)
 
-SQL null then always means that a key is absent. A repeated key keeps its last value.
+SQL null then always means that a key is absent. A repeated key keeps its last value. There is no limit on the length of
+a key, string or number, or on nesting: `json_folding` takes over wherever Spark's parser refuses a valid text.
 """
 
 from collections.abc import Mapping
@@ -16,30 +17,32 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeroledger.functions.evaluation import once, pinned
-from aeroledger.functions.text import ColumnOrName, matches
+from aeroledger.functions.evaluation import applied, let, once, pinned
+from aeroledger.functions.json_folding import COLON, STRING_BODY, folded, parsed, unfolded, with_long_keys
+from aeroledger.functions.text import ColumnOrName, matches, sql_string
 
 STRING_LABEL = ":"
 NULL = "null:"
 
-# Options that make Spark's parser accept all of JSON, and nothing else.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
-
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _BARE_WORD = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null"
-_COLON = r"[ \t\r\n]*+:"
-_KEYS_AND_PUNCTUATION = rf'\G((?:[\[\]{{}},: \t\r\n]++|"{_STRING_BODY}"(?={_COLON}))*+)'
-_NEXT_SCALAR = rf'{_KEYS_AND_PUNCTUATION}(?:"({_STRING_BODY})"|({_BARE_WORD})(?!{_COLON}))'
-_NEXT_LABELLED_SCALAR = rf'{_KEYS_AND_PUNCTUATION}(?:("):({_STRING_BODY}")|"([^:]++):")'
+_KEYS_AND_PUNCTUATION = rf'\G((?:[\[\]{{}},: \t\r\n]++|"{STRING_BODY}"(?={COLON}))*+)'
+_NEXT_SCALAR = rf'{_KEYS_AND_PUNCTUATION}(?:"({STRING_BODY})"|({_BARE_WORD})(?!{COLON}))'
+_NEXT_LABELLED_SCALAR = rf'{_KEYS_AND_PUNCTUATION}(?:("):({STRING_BODY}")|"([^:]++):")'
 
 
 def labelled(text: ColumnOrName) -> Column:
     """The labelled value of JSON text of any size; null unless the text is exactly one JSON value."""
-    # Spark ignores whatever follows the first value. A seal placed after the text is reached only if nothing does.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), F.regexp_replace(text, _NEXT_SCALAR, '$1"$3:$2"'), F.lit(","), seal, F.lit("]"))
-    pair = F.from_json(sealed, "array<string>", STRICT_JSON)
-    return once(pair, lambda parsed: F.when(F.get(parsed, 1) == seal, F.get(parsed, 0)))
+
+    def only_value(marked: str) -> str:
+        # Spark ignores whatever follows the first value. A seal placed after the text is reached only if nothing does.
+        pair = parsed(f"concat('[', {marked}, ',', xxhash64(marked), ']')", "array<string>")
+        return let("pair", pair, "IF(get(pair, 1) = string(xxhash64(marked)), pair[0], NULL)")
+
+    def value(given: str) -> str:
+        marked = f"regexp_replace({given}, {sql_string(_NEXT_SCALAR)}, '$1\"$3:$2\"')"
+        return let("marked", marked, f"coalesce({only_value('marked')}, {only_value(folded('marked'))})")
+
+    return applied(text, value)
 
 
 def with_json_records(rows: DataFrame, name: str, text: str) -> DataFrame:
@@ -87,9 +90,10 @@ def json_string(text: Column) -> Column:
 
 def json_text(value: Column) -> Column:
     """The value as compact JSON, with its numbers spelled as they were written."""
+    unlabelled = F.regexp_replace(applied(value, unfolded), _NEXT_LABELLED_SCALAR, "$1$2$3$4")
     return (
         F.when(value.startswith(STRING_LABEL), json_string(string_value(value)))
-        .when(is_container(value), F.regexp_replace(value, _NEXT_LABELLED_SCALAR, "$1$2$3$4"))
+        .when(is_container(value), unlabelled)
         .otherwise(bare_text(value))
     )
 
@@ -101,19 +105,26 @@ def cell_text(value: Column) -> Column:
 
 def members(value: Column) -> Column:
     """An object as a map from key to labelled value; null for every other type."""
+    return applied(value, members_sql)
 
-    def last_of_each(pairs: Column) -> Column:
-        keys = F.array_distinct(F.map_keys(pairs))
-        names, values = F.reverse(F.map_keys(pairs)), F.reverse(F.map_values(pairs))
-        last = F.transform(keys, lambda key: F.element_at(values, F.array_position(names, key).cast("int")))
-        return F.when(F.size(keys) < F.size(pairs), F.map_from_arrays(keys, last)).otherwise(pairs)
 
-    return once(F.from_json(F.when(value.startswith("{"), value), "map<string, string>", STRICT_JSON), last_of_each)
+def members_sql(value: str) -> str:
+    """`members` as SQL text."""
+    last = "named_struct('key', name, 'value', element_at(backwards.value, int(array_position(backwards.key, name))))"
+    once_each = f"map_from_entries(transform(array_distinct(reverse(backwards.key)), name -> {last}))"
+    mended = let("entries", "map_entries(pairs)", let("backwards", f"reverse({with_long_keys('entries')})", once_each))
+    pairs = parsed(f"IF(startswith({value}, '{{'), {value}, NULL)", "map<string, string>")
+    return let("pairs", pairs, f"IF(array_size(array_distinct(map_keys(pairs))) < size(pairs), {mended}, pairs)")
 
 
 def elements(value: Column) -> Column:
     """The labelled values in a list; null for every other type."""
-    return F.from_json(F.when(value.startswith("["), value), "array<string>", STRICT_JSON)
+    return applied(value, elements_sql)
+
+
+def elements_sql(value: str) -> str:
+    """`elements` as SQL text."""
+    return parsed(f"IF(startswith({value}, '['), {value}, NULL)", "array<string>")
 
 
 def children(value: Column) -> Column:

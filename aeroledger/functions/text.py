@@ -1,5 +1,7 @@
 """Expressions over plain text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """Any text as an SQL literal. Even `$` is escaped, as Spark would take `${name}` for a setting."""
+    return "'" + re.sub(r"[^ -~]|['\\$]", lambda found: f"\\U{ord(found[0]):08x}", text) + "'"
+
+
 def trim(text: ColumnOrName) -> Column:
     """Remove white space of every kind from both ends. Spark's own `trim` removes only spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -6,13 +6,14 @@ set that airline aside and go on with the others.
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger import schemas
 from aeroledger.days import DayRange, on_days
-from aeroledger.functions.evaluation import pinned
-from aeroledger.functions.json_values import STRICT_JSON, elements, labelled, members
+from aeroledger.functions.evaluation import applied, once, pinned
+from aeroledger.functions.json_folding import STRICT_JSON, folded
+from aeroledger.functions.json_values import elements, labelled, members
 from aeroledger.functions.text import from_file_stem
 from aeroledger.functions.times import DATE_SHAPE, real_date
 from aeroledger.sources.files import list_files, may_hold, with_content
@@ -68,7 +69,7 @@ def scan_catalogs(spark: SparkSession, path: str | None, verbatim: bool = False)
     """
     parsed = _parse(list_files(Location(spark, path), r".*\.json", enter=False, missing_ok=True), document)
     typed = [
-        from_file_stem(F.regexp_extract("path", r"([^/]*)\.json\z", 1)).alias("airline"),
+        _airline_of_catalog(),
         *(f"document.{name}" for name in ("schema_version", "generated_at", "aircraft_count")),
         F.expr("ifnull(document.airline, document.carrier) AS carrier"),
         "document.aircraft",
@@ -85,15 +86,32 @@ def scan_catalogs(spark: SparkSession, path: str | None, verbatim: bool = False)
     )
 
 
+def scan_catalog_texts(spark: SparkSession, path: str) -> DataFrame:
+    """`airline` and the JSON `text` of each catalog. The rows of a table are spelled without their null fields."""
+    if is_table(path):
+        document = F.expr("struct(schema_version, carrier AS airline, generated_at, aircraft_count, aircraft)")
+        text = F.to_json(document, {"ignoreNullFields": "true"})
+        return scan_catalogs(spark, path).select("airline", text.alias("text"))
+    files = with_content(list_files(Location(spark, path), r".*\.json", enter=False))
+    return files.select(_airline_of_catalog(), F.expr("try_validate_utf8(string(content)) AS text"))
+
+
 def scan_carriers(spark: SparkSession, carriers: str | DataFrame) -> DataFrame:
     """`airline`, `name` and `country` from a Parquet table or a DataFrame. Of an airline's rows the greatest counts."""
     rows = spark.read.schema(schemas.CARRIERS).parquet(carriers) if isinstance(carriers, str) else carriers
     return rows.groupBy("airline").agg(F.expr("max(struct(name, country)) AS known")).select("airline", "known.*")
 
 
+def _airline_of_catalog() -> Column:
+    return from_file_stem(F.regexp_extract("path", r"([^/]*)\.json\z", 1)).alias("airline")
+
+
 def _parse(files: DataFrame, schema: str) -> DataFrame:
-    options = STRICT_JSON | {"columnNameOfCorruptRecord": "_damaged"}
-    document = F.from_json("text", f"{schema}, _damaged string", options)
+    def read(text: Column) -> Column:
+        return F.from_json(text, f"{schema}, _damaged string", STRICT_JSON | {"columnNameOfCorruptRecord": "_damaged"})
+
+    second_try = read(applied("text", folded))
+    document = once(read(F.col("text")), lambda first: F.when(first["_damaged"].isNull(), first).otherwise(second_try))
     # Pinned, the document is parsed as a whole, so that damage shows whichever of its fields are read.
     parsed = with_content(files).selectExpr("*", "string(content) AS text").withColumn("document", pinned(document))
     is_damaged = "document IS NULL OR document._damaged IS NOT NULL"
