@@ -17,6 +17,7 @@ from aeroledger.plans import (
     daily_bundle,
     fleet_refresh,
     registry_history,
+    schema_checks,
     trace_ingest,
 )
 from aeroledger.session import build_session
@@ -73,6 +74,9 @@ COMMANDS = {
     "community-export": community_store.export_submissions,
     "community-check-tags": community_store.check_definitions,
     "community-update-tags": community_store.update_definitions,
+    "community-check-schema": schema_checks.check_submissions,
+    "export-schemas": schema_checks.export_schemas,
+    "fleet-check-schema": schema_checks.check_catalogs,
     "fleet-bootstrap": fleet_refresh.bootstrap_catalogs,
     "fleet-dry-run": fleet_refresh.preview_update,
     "fleet-update": fleet_refresh.update_catalogs,
@@ -109,6 +113,7 @@ OPTIONS = {
     "days": {"type": int},
     "days_per_chunk": {"type": int},
     "files_per_batch": {"type": int},
+    "versions": {"type": int, "nargs": "+", "metavar": "NUMBER"},
     "airlines": {"nargs": "+", "metavar": "CODE"},
     "report": {"choices": list(fleet_refresh.REPORTS)},
     "bare_json": _SWITCH,

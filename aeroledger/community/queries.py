@@ -9,7 +9,7 @@ from aeroledger.community import approval, forms, store, syntax, tags, validatio
 from aeroledger.days import DEFAULT_RUN_DATE
 from aeroledger.operators.partitioning import spread
 from aeroledger.plans import community_intake, community_store
-from aeroledger.sources.submissions import scan_submissions
+from aeroledger.sources.submissions import read_submission_schema, scan_submissions
 from aeroledger.sources.tables import read_table, table_path, table_paths
 from aeroledger.workspace import new_folder
 
@@ -27,9 +27,8 @@ def json_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of the submission schema, with its form, record and path."""
-    return validation.validate_submissions(
-        _parsed_forms(spark, data_dir), read_table(spark, data_dir, "tag_definitions")
-    )
+    schema = read_submission_schema(spark, table_path(data_dir, "tag_definitions"))
+    return validation.validate_submissions(_parsed_forms(spark, data_dir), schema)
 
 
 def tag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,68 +1,94 @@
-"""The submission schema as table checks, and the verdict that each form gets from them."""
+"""Checking records against the submission schema, and the verdict that each form gets from that."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroledger.community.forms import form_records
 from aeroledger.community.syntax import error_detail, json_errors
-from aeroledger.community.tags import tag_type_conflicts, tags_of
-from aeroledger.functions.evaluation import once, pinned
-from aeroledger.functions.json_values import STRING_LABEL, bare_text, children, is_container, json_type
-from aeroledger.schemas import IDENTIFIER_KEYS
+from aeroledger.community.tags import tag_type_conflicts
+from aeroledger.functions.evaluation import let
+from aeroledger.functions.json_schema import JsonSchema
 
 ROOT = "(root)"
 
-# The keys of a record beside `tags`. Each holds a string that must match its pattern as a whole.
-STRING_KEYS = {
-    "registration_number": ".+",
-    "transponder_code_hex": "[0-9A-F]{6}",
-    "airframe_id": ".+",
-    "contributor_uuid": ".*",
-    "contributor_name": ".{0,150}",
-    "creation_timestamp": ".*",
-    "start_date": r"\d{4}-\d{2}-\d{2}",
-    "end_date": r"\d{4}-\d{2}-\d{2}",
-}
-
-# What a tag may be called, and how long a list or object may be while its tag is not declared.
-TAG_NAME = "[a-z][a-z0-9_]{0,63}"
-MAX_UNDECLARED_ENTRIES = 50
-
 # The verdicts of a form that fails, gravest first.
 FAILURES = ("no_payload", "bad_json", "schema_error", "tag_conflict")
 
-
-def validate_records(records: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Replace each `record` with one row per breach of the schema: its `path` and the `rule` it breaks.
-
-    Records and their tags are checked in one pass. The breaches of the record itself ride on its first tag row.
+# How a `breach` is shown to contributors: by the key or tag that it lies in, a kind of rule, and a sentence.
+_PATH = f"""
+    CASE
+        WHEN size(breach.path) = 0 THEN '{ROOT}'
+        WHEN breach.path[0] = 'tags' THEN array_join(slice(breach.path, 1, 2), '.')
+        ELSE breach.path[0]
+    END
+"""
+_RULE = """
+    CASE
+        WHEN get(breach.path, 0) = 'tags' AND size(breach.path) > 1 THEN 'tag_value'
+        WHEN breach.keyword = 'type' THEN 'type'
+        WHEN breach.keyword IN ('required', 'dependentRequired') THEN 'missing_key'
+        WHEN breach.member IS NOT NULL THEN IF(get(breach.path, 0) = 'tags', 'tag_name', 'unknown_key')
+        WHEN breach.keyword = 'anyOf' AND size(breach.path) = 0 THEN 'no_identifier'
+        ELSE 'value'
+    END
+"""
+_SENTENCE = "IF(size(breach.path) = 0, 'the record', array_join(breach.path, '.')) || ' ' || breach.message"
+
+
+def validate_records(records: DataFrame, schema: JsonSchema) -> DataFrame:
+    """Replace each `record` with one row per `path` and kind of `rule` that it breaks, with one such breach's `detail`.
+
+    Records are checked where they lie, without a join or a shuffle.
     """
-    place = [name for name in records.columns if name != "record"]
-    tagged = records.withColumn("tags", pinned(tags_of(F.col("record"))))
-    tag_breach = F.when(
-        _breaks_tag_rules(F.col("value")), F.expr("struct('tags.' || tag_name AS path, 'tag_value' AS rule)")
-    )
-    return (
-        tagged.withColumn("breaches", _record_breaches())
-        .selectExpr(*place, "breaches", "posexplode_outer(tags) AS (tag_index, tag_name, value)")
-        .join(definitions.selectExpr("tag_name", "json_type AS declared_type"), "tag_name", "left")
-        .select(*place, F.inline(F.array_append(F.expr("IF(tag_index > 0, array(), breaches)"), tag_breach)))
-        .where("rule IS NOT NULL")
-    )
+    shown = f"struct({_PATH} AS path, {_RULE} AS rule, {_SENTENCE} AS detail)"
+    ordered = f"sort_array(transform({schema.record_breaches('record')}, breach -> {shown}))"
+    is_first = "at = 0 OR one.path != ordered[at - 1].path OR one.rule != ordered[at - 1].rule"
+    distinct = let("ordered", ordered, f"filter(ordered, (one, at) -> {is_first})")
+    return records.selectExpr("* EXCEPT (record)", f"inline({distinct})")
 
 
-def validate_submissions(parsed: DataFrame, definitions: DataFrame) -> DataFrame:
+def validate_submissions(parsed: DataFrame, schema: JsonSchema) -> DataFrame:
     """Every breach of the schema in the payloads of forms. A payload that is not JSON has the one rule 'bad_json'."""
     records = parsed.where("has_payload").selectExpr(
         "issue_number",
         "records IS NULL AS unparsable",
         "posexplode(ifnull(records, array(NULL))) AS (record_index, record)",
     )
-    breaches = validate_records(records, definitions)
+    breaches = validate_records(records, schema)
     return breaches.selectExpr("issue_number", "record_index", "path", "IF(unparsable, 'bad_json', rule) AS rule")
 
 
-def form_problems(parsed: DataFrame, definitions: DataFrame, known_types: DataFrame | None = None) -> DataFrame:
+def compare_versions(
+    stored: DataFrame, versions: Mapping[int, JsonSchema], preceding: Mapping[int, int | None]
+) -> DataFrame:
+    """One row per `schema_version` among the keys of `preceding`, stored record and `path` that has any breach.
+
+    A row `is_new` if its version has a preceding one, which lacks that row. Each record is checked against all
+    `versions` in one pass, and only the breaches are shuffled.
+    """
+    by_version = ", ".join(f"{number}, {schema.record_breaches('record')}" for number, schema in versions.items())
+    before = ", ".join(f"{number}, {number if older is None else older}" for number, older in preceding.items())
+    place = ("file_path", "record_index")
+    return (
+        stored.selectExpr(*place, f"stack({len(versions)}, {by_version}) AS (version, breaches)")
+        .selectExpr(*place, "version", "explode(breaches) AS breach")
+        .groupBy(*place, F.expr(f"{_PATH} AS path"))
+        .agg(F.expr(f"sort_array(collect_set(struct(version, {_SENTENCE} AS sentence))) AS found"))
+        .selectExpr("*", "explode(array_distinct(found.version)) AS schema_version")
+        .where(F.col("schema_version").isin(*preceding))
+        .selectExpr(
+            "schema_version",
+            *place,
+            "path",
+            f"NOT array_contains(found.version, map({before})[schema_version]) AS is_new",
+            "array_join(filter(found, one -> one.version = schema_version).sentence, '; ') AS message",
+        )
+    )
+
+
+def form_problems(parsed: DataFrame, schema: JsonSchema, known_types: DataFrame | None = None) -> DataFrame:
     """Every problem of every form, with its record, path and rule, and the `verdict` that it leads to.
 
     Tag types are compared with `known_types` only if those are given.
@@ -74,7 +100,8 @@ def form_problems(parsed: DataFrame, definitions: DataFrame, known_types: DataFr
     broken = json_errors(parsed).select(
         "issue_number", *(F.lit(value).alias(name) for name, value in bad_json.items()), error_detail().alias("detail")
     )
-    breaches = validate_records(form_records(parsed), definitions).withColumn("verdict", F.lit("schema_error"))
+    breaches = validate_records(form_records(parsed), schema)
+    breaches = breaches.selectExpr("* EXCEPT (detail)", "'schema_error' AS verdict", "detail")
     problems = breaches.unionByName(broken, allowMissingColumns=True).unionByName(missing, allowMissingColumns=True)
     if known_types is None:
         return problems
@@ -101,37 +128,3 @@ def triage_submissions(parsed: DataFrame, problems: DataFrame, *carried: str) ->
         .withColumn("gravest", F.expr(f"CASE {failures} ELSE struct('passed' AS verdict, 0L AS problems) END"))
         .select("issue_number", "gravest.verdict", "records", "gravest.problems", *carried)
     )
-
-
-def _record_breaches() -> Column:
-    """The breaches of the `record`, whose tags are in `tags`, other than those of single tag values."""
-    checks = [
-        (ROOT, "type", "record IS NULL"),
-        (ROOT, "unknown_key", f"array_size(array_except(map_keys(record), array{(*STRING_KEYS, 'tags')})) > 0"),
-        (ROOT, "no_identifier", f"NOT arrays_overlap(map_keys(record), array{IDENTIFIER_KEYS})"),
-        ("tags", "type", "record['tags'] IS NOT NULL AND tags IS NULL"),
-        ("tags", "tag_name", rf"exists(map_keys(tags), name -> name NOT RLIKE r'\A{TAG_NAME}\z')"),
-    ]
-    for key, pattern in STRING_KEYS.items():
-        is_string = f"startswith(record['{key}'], '{STRING_LABEL}')"
-        checks.append((key, "type", f"NOT {is_string}"))
-        checks.append((key, "value", rf"{is_string} AND record['{key}'] NOT RLIKE r'(?s)\A{STRING_LABEL}{pattern}\z'"))
-    found = (f"IF({broken}, struct('{path}' AS path, '{rule}' AS rule), NULL)" for path, rule, broken in checks)
-    return F.expr(f"array_compact(array({', '.join(found)}))")
-
-
-def _breaks_tag_rules(value: Column) -> Column:
-    """Whether a tag's value is nested, too long while undeclared, or not of its `declared_type`."""
-    declared, actual = F.col("declared_type"), json_type(value)
-    is_whole = F.when(actual == "number", bare_text(value).cast("double") % 1 == 0)
-    fits_declaration = (
-        F.when(declared == actual, True)
-        .when(declared == "number", actual == "integer")
-        .when(declared == "integer", is_whole.eqNullSafe(True))
-        .otherwise(declared.isNull())
-    )
-
-    def is_too_deep_or_long(entries: Column) -> Column:
-        return F.exists(entries, is_container) | (declared.isNull() & (F.size(entries) > MAX_UNDECLARED_ENTRIES))
-
-    return ~fits_declaration | (is_container(value) & once(children(value), is_too_deep_or_long))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeroledger.days import DEFAULT_RUN_TIME
 from aeroledger.fleet import catalogs, sightings, timeline, update
-from aeroledger.plans import fleet_refresh
+from aeroledger.plans import fleet_refresh, schema_checks
 from aeroledger.sources.tables import read_table, table_path
 from aeroledger.workspace import new_folder
 
@@ -156,6 +156,11 @@ def state_as_of(spark: SparkSession, data_dir: str, day: date = date(2026, 1, 1)
     return timeline.state_as_of(read_table(spark, data_dir, "fleet_catalogs"), day)
 
 
+def schema_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every catalog as a document against the JSON Schema of catalogs, and return the written breaches."""
+    return schema_checks.check_catalogs(spark, table_path(data_dir, "fleet_catalogs"), new_folder(spark, "fleet"))
+
+
 def _input(data_dir: str) -> fleet_refresh.FleetInput:
     return fleet_refresh.FleetInput(table_path(data_dir, "flight_pages"), table_path(data_dir, "fleet_catalogs"))
 

@@ -13,7 +13,7 @@ from aeroledger.session import run_together
 from aeroledger.sinks.csv_releases import Release
 from aeroledger.sinks.folders import write_table
 from aeroledger.sinks.named_files import write_named_files
-from aeroledger.sources.submissions import scan_forms, scan_submissions, scan_tag_definitions
+from aeroledger.sources.submissions import read_submission_schema, scan_forms, scan_submissions, scan_tag_definitions
 from aeroledger.storage import Location
 from aeroledger.workspace import materialize
 
@@ -28,17 +28,21 @@ class CheckedForms(NamedTuple):
 def check_forms(
     spark: SparkSession, forms: str, submissions: str, definitions: str, bare_json: bool = False
 ) -> CheckedForms:
-    """Check all forms against the schema and against the tag types of the stored `submissions`."""
+    """Check all forms against the schema and against the tag types of the stored `submissions`.
+
+    Here and below, `definitions` is a schema document, a folder of its versions, or a table of the declared tags.
+    """
+    schema = read_submission_schema(spark, definitions)
     parsed = parse_forms(scan_forms(spark, forms), bare_json)
     parsed = materialize(parsed.select("issue_number", "has_payload", "broken_payload", "records"))
     known_types = tags.first_types(store.read_records(spark, submissions))
-    return CheckedForms(parsed, validation.form_problems(parsed, scan_tag_definitions(spark, definitions), known_types))
+    return CheckedForms(parsed, validation.form_problems(parsed, schema, known_types))
 
 
 def check_approved(spark: SparkSession, forms: str, definitions: str) -> CheckedForms:
     """Check the approved forms against the schema again. Stored tag types are not looked at."""
     parsed = materialize(parse_forms(scan_forms(spark, forms).where("approved_at IS NOT NULL")))
-    return CheckedForms(parsed, validation.form_problems(parsed, scan_tag_definitions(spark, definitions)))
+    return CheckedForms(parsed, validation.form_problems(parsed, read_submission_schema(spark, definitions)))
 
 
 def triage_forms(

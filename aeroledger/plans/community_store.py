@@ -41,7 +41,7 @@ def publish_parsed(parsed: DataFrame, output: str, run_date: date) -> Release:
         lambda: release.order_submissions(stored),
         lambda: release.other_keys(stored),
         lambda: release.first_creation_day(stored),
-        lambda: _report_skipped(parsed, output),
+        lambda: report_skipped(parsed, output),
     )
     start = first_day or run_date
     path = f"{output}/{release_name('community', start, run_date)}.csv"
@@ -57,7 +57,7 @@ def export_submissions(spark: SparkSession, submissions: str, output: str, group
     parsed = materialize(store.parse_files(scan_submissions(spark, submissions)))
     stored = store.stored_records(parsed)
     target = f"{output}/{'grouped' if grouped else 'merged'}"
-    run_together(spark, lambda: write_submissions(stored, target, grouped), lambda: _report_skipped(parsed, output))
+    run_together(spark, lambda: write_submissions(stored, target, grouped), lambda: report_skipped(parsed, output))
     return stored
 
 
@@ -86,15 +86,16 @@ def renew_definitions(stored: DataFrame, definitions: str, output: str) -> Defin
     return update
 
 
+def report_skipped(parsed: DataFrame, output: str) -> None:
+    """List the files that are not JSON in OUTPUT/skipped_files, and log their number."""
+    path = f"{output}/skipped_files"
+    if skipped := write_table(store.unparsable_files(parsed).hint("rebalance"), path).count():
+        log.warning("skipped %d files that are not JSON; see %s", skipped, path)
+
+
 def _compare(stored: DataFrame, definitions: str) -> DefinitionUpdate:
     declared = scan_tag_definitions(stored.sparkSession, definitions)
     compared = materialize(tags.compare_definitions(tags.first_types(stored), declared))
     new_tags = compared.where("declared_type IS NULL").selectExpr("tag_name", "json_type AS next_type")
     needed = not new_tags.isEmpty()
     return DefinitionUpdate(needed, new_tags, tags.evolve_tag_definitions(compared, needed))
-
-
-def _report_skipped(parsed: DataFrame, output: str) -> None:
-    path = f"{output}/skipped_files"
-    if skipped := write_table(store.unparsable_files(parsed).hint("rebalance"), path).count():
-        log.warning("skipped %d files that are not JSON; see %s", skipped, path)

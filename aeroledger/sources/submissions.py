@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger import schemas
+from aeroledger.community.schema import declared_types, submission_schema
+from aeroledger.functions.json_schema import JsonSchema
 from aeroledger.sources.files import list_files, path_below, with_content
+from aeroledger.sources.schema_documents import read_schema_document
 from aeroledger.sources.tables import is_table
 from aeroledger.storage import Location
 
-_DECLARED_TAGS = "properties struct<tags struct<properties map<string, struct<type string>>>>"
-
 
 def scan_submissions(spark: SparkSession, path: str) -> DataFrame:
     """`file_path` and `content` of all JSON files at any depth, empty ones too. Content that is not UTF-8 is null."""
@@ -31,6 +32,15 @@ def scan_tag_definitions(spark: SparkSession, path: str) -> DataFrame:
     """`tag_name` and `json_type` of the declared tags, from a table or from a JSON Schema of submissions."""
     if is_table(path):
         return spark.read.schema(schemas.TAG_DEFINITIONS).parquet(path)
-    document = spark.read.schema(_DECLARED_TAGS).json(path, multiLine=True, mode="FAILFAST")
-    declared = document.selectExpr("explode(properties.tags.properties) AS (tag_name, definition)")
-    return declared.selectExpr("tag_name", "ifnull(definition.type, 'string') AS json_type")
+    declared = declared_types(read_schema_document(spark, path))
+    return spark.createDataFrame(list(declared.items()), schemas.TAG_DEFINITIONS)
+
+
+def read_submission_schema(spark: SparkSession, path: str) -> JsonSchema:
+    """The rules for submissions: a schema document, the latest in a folder, or the standard one for a table of tags.
+
+    Such a table is part of one schema document and not data, so it is read where the application runs.
+    """
+    if is_table(path):
+        return JsonSchema(submission_schema(dict(scan_tag_definitions(spark, path).dropna().collect())))
+    return JsonSchema(read_schema_document(spark, path))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
+from contextlib import closing
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -50,6 +52,18 @@ class Location:
         listing = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(status.getPath().getName() for status in listing)
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._file_system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+
+    def create(self, text: str) -> None:
+        """Write a small file that must not exist yet. It appears whole or not at all."""
+        draft = self.parent / f".{uuid.uuid4().hex}.draft"
+        with closing(self._file_system.create(draft._path)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self)
+
     def make_folder(self) -> None:
         """Create this folder and any missing parents."""
         self._file_system.mkdirs(self._path)

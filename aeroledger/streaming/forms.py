@@ -8,7 +8,7 @@ from aeroledger.community import store, tags, validation
 from aeroledger.community.forms import parse_forms
 from aeroledger.functions.times import utc_date
 from aeroledger.sinks.folders import write_table
-from aeroledger.sources.submissions import scan_tag_definitions
+from aeroledger.sources.submissions import read_submission_schema
 from aeroledger.sources.tables import stream_table
 from aeroledger.streaming.batches import BatchTable, drain
 from aeroledger.workspace import cached, materialize
@@ -30,11 +30,11 @@ def stream_form_triage(
     """
     verdicts = BatchTable(f"{output}/verdicts", VERDICTS)
     known_types = materialize(tags.first_types(store.read_records(spark, submissions)))
-    declared = scan_tag_definitions(spark, definitions)
+    schema = read_submission_schema(spark, definitions)
 
     def assess(forms: DataFrame, batch_id: int) -> None:
         with cached(parse_forms(forms)) as parsed:
-            problems = validation.form_problems(parsed, declared, known_types)
+            problems = validation.form_problems(parsed, schema, known_types)
             verdicts.write(validation.triage_submissions(parsed, problems, "author_id", "opened_at"), batch_id)
 
     drain(stream_table(spark, source, schemas.SUBMISSION_FORMS, files_per_batch), output, assess)
