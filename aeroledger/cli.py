@@ -95,6 +95,7 @@ COMMANDS = {
     "stream-registry": registry.stream_registry_history,
     "stream-forms": forms.stream_form_triage,
     "stream-fleet": fleet.stream_catalog,
+    "stream-fleet-refresh": fleet.stream_refresh,
 }
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}

@@ -49,3 +49,14 @@ def on_days(rows: DataFrame, column: str, days: DayRange | None) -> DataFrame:
 def days_present(rows: DataFrame, column: str) -> list[date]:
     """The distinct values of a date column, oldest first. The calendar bounds their number, not the table."""
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+
+
+def day_digests(rows: DataFrame, column: str) -> dict[date, str]:
+    """For each value of a date column, oldest first, a digest of its rows that their order does not change.
+
+    It is their number and the sums of two 64-bit hashes, so each task adds up its own rows, and none is shuffled.
+    """
+    seeded = (F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns)) for seed in (1, 2))
+    sums = (F.sum(row_hash.cast("decimal(20, 0)")) for row_hash in seeded)
+    digests = rows.dropna(subset=column).groupBy(column).agg(F.md5(F.concat_ws(",", F.count("*"), *sums)))
+    return dict(sorted(digests.collect()))

@@ -1,6 +1,7 @@
 """Keeping fleet catalogs, their change logs and their reports current.
 
     OUTPUT/catalogs/AIRLINE.json           the catalogs; the next run may read them from here
+    OUTPUT/catalogs/_twins                 what was settled for entries that share a registration
     OUTPUT/changes/AIRLINE-changes.json    the changes that a run detected
     OUTPUT/change_log                      every history item as a table
     OUTPUT/reports/{types,layouts,wifi}    the reports as tables
@@ -13,12 +14,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger.days import ONE_DAY, DayRange
-from aeroledger.fleet import reports, update
+from aeroledger.fleet import reports, twins, update
 from aeroledger.fleet.catalogs import catalog_entries, order_fleet
 from aeroledger.fleet.documents import with_stored_text, with_updated_text
 from aeroledger.fleet.markdown import page_blocks
@@ -41,6 +43,23 @@ REPORTS = {"types": reports.fleet_by_type, "layouts": reports.fleet_by_configura
 Carriers = DataFrame | str | None
 
 
+class FleetData(NamedTuple):
+    """The `pages`, `catalogs` and twins' `marks` of the airlines that can be updated, and the `failed` airlines."""
+
+    pages: DataFrame
+    catalogs: DataFrame
+    marks: DataFrame | None
+    failed: DataFrame
+
+    def updated_entries(self, run_time: datetime, keep_matches: bool = False) -> DataFrame:
+        """The rows of `upsert_catalog`. With `keep_matches`, a twin that was matched before is matched again."""
+        entries, fleet = catalog_entries(self.catalogs), self.catalogs
+        if keep_matches and self.marks is not None:
+            entries = fleet = twins.with_matches_last(entries, self.marks)
+        replayed = update.replay_sightings(tracked_sightings(self.pages), fleet, self.marks)
+        return update.upsert_catalog(entries, replayed, run_time)
+
+
 @dataclass(frozen=True)
 class FleetInput:
     """What an update reads: saved `pages` and stored `catalogs`, if any, of some or all `airlines` and `days`."""
@@ -50,7 +69,7 @@ class FleetInput:
     airlines: Sequence[str] | None = None
     days: DayRange | None = None
 
-    def read(self, spark: SparkSession, output: str | None = None) -> tuple[DataFrame, DataFrame]:
+    def read(self, spark: SparkSession, output: str | None = None) -> FleetData:
         """The pages and the catalogs, without any airline that has an unreadable document among them.
 
         Such airlines are logged and, given an `output`, listed in OUTPUT/failed_airlines.
@@ -58,13 +77,13 @@ class FleetInput:
         tables = [scan_flight_pages(spark, self.pages, self.days), scan_catalogs(spark, self.catalogs, verbatim=True)]
         if self.airlines is not None:
             tables = [table.where(F.col("airline").isin(list(self.airlines))) for table in tables]
-        return tuple(_without_failed(list(map(_parsed_once, tables, (self.pages, self.catalogs))), output))
+        return _updatable(*map(_parsed_once, tables, (self.pages, self.catalogs)), self.catalogs, output)
 
 
 def preview_update(spark: SparkSession, source: FleetInput) -> DataFrame:
     """What each sighting would do to the stored catalogs, each assessed on its own. Nothing is written."""
-    pages, catalogs = source.read(spark)
-    return update.classify_sightings(tracked_sightings(pages), catalogs).selectExpr(
+    pages, catalogs, marks, _ = source.read(spark)
+    return update.classify_sightings(tracked_sightings(pages), catalogs, marks).selectExpr(
         "airline", "flight_date", "registration", "outcome", "changes.property AS changed_properties"
     )
 
@@ -77,8 +96,9 @@ def update_catalogs(
     A stored document keeps all that the update does not change, keys outside the schema included. A new catalog
     takes its airline's name and country from the table `carriers`, if it is there.
     """
-    entries, headers = _apply(*source.read(spark, output), run_time, carriers)
-    write_catalogs(headers.where("sighted"), entries, f"{output}/catalogs", run_time)
+    folder = f"{output}/catalogs"
+    entries, headers = _apply(source.read(spark, output), run_time, carriers, source.catalogs and folder)
+    write_catalogs(headers.where("sighted"), entries, folder, run_time)
     return entries
 
 
@@ -103,23 +123,23 @@ def bootstrap_catalogs(
 
 def export_changes(spark: SparkSession, source: FleetInput, output: str, run_time: datetime) -> DataFrame:
     """Write and return the changes that an update of the stored catalogs detects."""
-    pages, catalogs = source.read(spark, output)
-    changes = materialize(update.detect_changes(update.replay_sightings(tracked_sightings(pages), catalogs)))
+    pages, catalogs, marks, _ = source.read(spark, output)
+    changes = materialize(update.detect_changes(update.replay_sightings(tracked_sightings(pages), catalogs, marks)))
     write_changes(changes, f"{output}/changes", run_time)
     return changes
 
 
 def append_history(spark: SparkSession, source: FleetInput, output: str, run_time: datetime) -> DataFrame:
     """Write and return the full change log: every stored item, then the detected changes that it lacks."""
-    pages, catalogs = source.read(spark, output)
-    return write_table(update.change_log(_updated_entries(pages, catalogs, run_time)), f"{output}/change_log")
+    entries = source.read(spark, output).updated_entries(run_time)
+    return write_table(update.change_log(entries), f"{output}/change_log")
 
 
 def report_stale(
     spark: SparkSession, source: FleetInput, run_time: datetime, days: int = update.STALE_AFTER_DAYS
 ) -> DataFrame:
     """The stored entries that no flight shows and that were last seen more than `days` before `run_time`."""
-    pages, catalogs = source.read(spark)
+    pages, catalogs, *_ = source.read(spark)
     return update.stale_aircraft(catalogs, extract_sightings(pages), run_time, days)
 
 
@@ -159,9 +179,26 @@ def refresh_fleets(
 
     Returns one row per airline with its size and wifi figures before and after.
     """
-    pages, catalogs = source.read(spark, output)
+    return _refresh(source.read(spark, output), output, run_time, carriers)
+
+
+def refresh_in_place(
+    pages: DataFrame, output: str, run_time: datetime, carriers: Carriers = None
+) -> tuple[DataFrame, DataFrame]:
+    """`refresh_fleets` on OUTPUT/catalogs for the next pages of a stream. Also returns each `airline` that failed."""
+    folder = f"{output}/catalogs"
+    data = _updatable(pages, materialize(scan_catalogs(pages.sparkSession, folder, verbatim=True)), folder, output)
+    return _refresh(data, output, run_time, carriers, keep_matches=True), data.failed
+
+
+def _refresh(
+    data: FleetData, output: str, run_time: datetime, carriers: Carriers, keep_matches: bool = False
+) -> DataFrame:
+    spark = data.pages.sparkSession
     (entries, headers), before = run_together(
-        spark, lambda: _apply(pages, catalogs, run_time, carriers), lambda: materialize(reports.wifi_stats(catalogs))
+        spark,
+        lambda: _apply(data, run_time, carriers, f"{output}/catalogs", keep_matches),
+        lambda: materialize(reports.wifi_stats(data.catalogs)),
     )
     # A row without an entry keeps an airline with an empty catalog in the reports.
     fleet = entries.unionByName(headers.select("airline"), allowMissingColumns=True)
@@ -174,16 +211,25 @@ def refresh_fleets(
     return reports.refresh_summary(before, wifi, types, refreshed)
 
 
-def _updated_entries(pages: DataFrame, catalogs: DataFrame, run_time: datetime) -> DataFrame:
-    replayed = update.replay_sightings(tracked_sightings(pages), catalogs)
-    return update.upsert_catalog(catalog_entries(catalogs), replayed, run_time)
+def _apply(
+    data: FleetData, run_time: datetime, carriers: Carriers, marks_folder: str | None, keep_matches: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The updated entries and headers. They and the marks are stored, so the documents may then be replaced."""
+    spark = data.pages.sparkSession
+    entries = materialize(with_updated_text(data.updated_entries(run_time, keep_matches)))
+    known = None if carriers is None else scan_carriers(spark, carriers)
+    headers, _ = run_together(
+        spark,
+        lambda: materialize(update.catalog_headers(data.catalogs, entries, known)),
+        lambda: marks_folder and twins.write_marks(entries, data.marks, marks_folder),
+    )
+    return entries, headers
 
 
-def _apply(pages: DataFrame, catalogs: DataFrame, run_time: datetime, carriers: Carriers) -> tuple[DataFrame, ...]:
-    """The updated entries and headers. Both are stored, so the documents they came from may then be replaced."""
-    entries = materialize(with_updated_text(_updated_entries(pages, catalogs, run_time)))
-    known = None if carriers is None else scan_carriers(pages.sparkSession, carriers)
-    return entries, materialize(update.catalog_headers(catalogs, entries, known))
+def _updatable(pages: DataFrame, catalogs: DataFrame, folder: str | None, output: str | None) -> FleetData:
+    pages, catalogs, failed = _without_failed([pages, catalogs], output)
+    marks = None if folder is None or is_table(folder) else twins.read_marks(catalog_entries(catalogs), folder)
+    return FleetData(pages, catalogs, marks, failed)
 
 
 def _parsed_once(rows: DataFrame, path: str | None) -> DataFrame:
@@ -200,12 +246,14 @@ def _write_report(fleet: DataFrame, output: str, name: str) -> DataFrame:
 
 
 def _without_failed(tables: Sequence[DataFrame], output: str | None) -> list[DataFrame]:
+    """The tables without the airlines that have an `error` in any of them, and then those airlines."""
     errors = [table.where("error IS NOT NULL").select("airline", "error") for table in tables]
     failed = reduce(DataFrame.union, errors)
     if failed.isEmpty():
         if output is not None:
             retire(Location(failed.sparkSession, f"{output}/failed_airlines"))
-        return list(tables)
+        return [*tables, failed.select("airline").limit(0)]
     failed = materialize(failed) if output is None else write_table(failed, f"{output}/failed_airlines")
     log.warning("left out the airlines of %d unreadable documents, such as: %s", failed.count(), failed.first().error)
-    return [table.join(failed.select("airline").distinct(), "airline", "left_anti") for table in tables]
+    airlines = failed.select("airline").distinct()
+    return [*(table.where("error IS NULL").join(airlines, "airline", "left_anti") for table in tables), airlines]

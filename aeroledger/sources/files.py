@@ -23,11 +23,13 @@ from aeroledger.workspace import materialize
 # Unpacked data is handed back to the JVM in pieces of about this many bytes.
 BATCH_BYTES = 16 << 20
 
-_ENTRIES = pa.schema([("is_folder", pa.bool_()), ("modified_at", pa.timestamp("us", "UTC")), ("path", pa.string())])
+_ENTRIES = pa.schema(
+    {"is_folder": pa.bool_(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC"), "path": pa.string()}
+)
 
 
 def list_files(root: Location, pattern: str, enter: Column | bool = True, missing_ok: bool = False) -> DataFrame:
-    """`path` and `modified_at` of every file below `root` whose whole name matches a regular expression.
+    """`path`, `size` and `modified_at` of every file below `root` whose whole name matches a regular expression.
 
     The tree is listed now, level by level, and the files are dealt over all tasks. A folder is entered if `enter`
     holds for its `path`, unless it is one of the WORK_FOLDERS, which hold unfinished and replaced output.
@@ -40,7 +42,7 @@ def list_files(root: Location, pattern: str, enter: Column | bool = True, missin
         folders = levels[-1].where(F.col("is_folder") & ~file_name("path").isin(*WORK_FOLDERS) & enter).select("path")
         if folders.isEmpty():
             files = reduce(DataFrame.union, levels).where(~F.col("is_folder") & matches(file_name("path"), pattern))
-            return deal(files.select("path", "modified_at"), "path")
+            return deal(files.select("path", "size", "modified_at"), "path")
         folders = deal(folders, "path")
 
 
@@ -86,9 +88,12 @@ def date_of_path(days: DayRange | None = None) -> Column:
 
 
 def read_file(uri: str) -> bytes:
-    """Inside a task, all bytes of a file."""
-    with open_packed(None, uri) as stream:
-        return stream.read()
+    """Inside a task, all bytes of a file. One that was taken away after it was listed has none, so it is reported."""
+    try:
+        with open_packed(None, uri) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        return b""
 
 
 def open_packed(content: bytes | None, uri: str | None) -> pa.NativeFile:
@@ -121,7 +126,7 @@ def _entries(uri: str) -> Iterator[tuple]:
     """What the folder at `uri` holds directly, or the file at `uri` itself."""
     file_system, path = task_file_system(uri)
     if (itself := file_system.get_file_info(path)).is_file:
-        yield False, itself.mtime, uri
+        yield False, itself.size, itself.mtime, uri
         return
     for entry in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-        yield entry.type == fs.FileType.Directory, entry.mtime, f"{uri.rstrip('/')}/{entry.base_name}"
+        yield entry.type == fs.FileType.Directory, entry.size, entry.mtime, f"{uri.rstrip('/')}/{entry.base_name}"

@@ -14,7 +14,7 @@ from aeroledger.days import DayRange, on_days
 from aeroledger.functions.evaluation import applied, once, pinned
 from aeroledger.functions.json_folding import STRICT_JSON, folded
 from aeroledger.functions.json_values import elements, labelled, members
-from aeroledger.functions.text import from_file_stem
+from aeroledger.functions.text import from_file_stem, non_empty
 from aeroledger.functions.times import DATE_SHAPE, real_date
 from aeroledger.sources.files import list_files, may_hold, with_content
 from aeroledger.sources.tables import is_table
@@ -23,66 +23,74 @@ from aeroledger.storage import Location
 # The flights of a response. The feed spells its keys in camel case.
 FEED_FLIGHTS = re.sub(r"_([a-z])", lambda letter: letter[1].upper(), schemas.FLIGHTS)
 
-_PAGE_PATH = rf"([^/]+)/({DATE_SHAPE})/[^/]*?(\d+)\.json\z"
+_PAGE_PATH = rf"([^/]+)/({DATE_SHAPE})/[^/]*?(\d*)\.json\z"
 _NO_ERROR = "string(NULL) AS error"
 _UNREADABLE = "'cannot read ' || path"
 
 
 def list_flight_pages(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
-    """`airline`, `flight_date` and `page_number` of the saved pages of `days`, without opening any file."""
+    """`airline`, `flight_date` and `page_number` of the saved pages of `days`, without opening any file.
+
+    A JSON file that is not named like AIRLINE/DAY/page_NUMBER.json is listed too, without a `page_number`.
+    """
     if is_table(path):
         return on_days(spark.read.schema(schemas.FLIGHT_PAGES).parquet(path), "flight_date", days)
-    airline, day, number = (F.regexp_extract("path", _PAGE_PATH, group) for group in (1, 2, 3))
-    request = {"airline": from_file_stem(airline), "flight_date": real_date(day), "page_number": number.try_cast("int")}
+    airline, day, number = (non_empty(F.regexp_extract("path", _PAGE_PATH, group)) for group in (1, 2, 3))
     files = list_files(Location(spark, path), r".*\.json", may_hold(days))
-    return on_days(files.withColumns(request).dropna(subset=list(request)), "flight_date", days)
+    pages = files.withColumns({"airline": from_file_stem(airline), "flight_date": real_date(day)})
+    pages = pages.withColumn("page_number", F.when(F.isnotnull("flight_date"), number.try_cast("int")))
+    if days is None:
+        return pages
+    return pages.where(F.isnull("flight_date") | F.col("flight_date").between(days.start, days.last))
 
 
 def scan_flight_pages(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
     """One row per response of `days` that was saved as AIRLINE/DAY/page_NUMBER.json, with its flights in feed order."""
     pages = list_flight_pages(spark, path, days)
-    if is_table(path):
-        return pages.selectExpr("*", _NO_ERROR)
-    return _parse(pages, f"page struct<totalPages int>, operationalFlights {FEED_FLIGHTS}").selectExpr(
+    return pages.selectExpr("*", _NO_ERROR) if is_table(path) else read_flight_pages(pages)
+
+
+def read_flight_pages(listed: DataFrame, *carried: str) -> DataFrame:
+    """The responses in the raw files of `list_flight_pages`, with any `carried` columns of that listing."""
+    return _parse(listed, f"page struct<totalPages int>, operationalFlights {FEED_FLIGHTS}").selectExpr(
         "airline",
         "flight_date",
         "page_number",
         "modified_at AS fetched_at",
         "document.page.totalPages AS total_pages",
         f"CAST(document.operationalFlights AS {schemas.FLIGHTS}) AS operational_flights",
-        "error",
+        "IF(page_number IS NULL, 'no airline, day and page number in the name ' || path, error) AS error",
+        *carried,
     )
 
 
 def scan_catalogs(spark: SparkSession, path: str | None, verbatim: bool = False) -> DataFrame:
     """One row per document AIRLINE.json in the folder `path`. Without that folder there are no catalogs yet.
 
-    What a document says about its airline may stand under `airline` or under `carrier`. With `verbatim`, documents
-    also bring all that is needed to write them again: the labelled JSON of their other members (`header_source`)
-    and of each entry (`entry_sources`), and each entry's mark `settled_through`.
+    What a document says about its airline stands under `airline` or, without that, under `carrier`. With `verbatim`,
+    documents also bring all that is needed to write them again: the labelled JSON of their other members
+    (`header_source`) and of each entry (`entry_sources`).
     """
     if path is None or is_table(path):
         return spark.read.schema(schemas.FLEET_CATALOGS).parquet(*filter(None, [path])).selectExpr("*", _NO_ERROR)
     document = f"""
         schema_version string, generated_at string, aircraft_count int,
-        airline {schemas.CARRIER}, carrier {schemas.CARRIER}, aircraft array<{schemas.CATALOG_ENTRY}>
+        airline {schemas.CARRIER}, carrier string, aircraft array<{schemas.CATALOG_ENTRY}>
     """
     parsed = _parse(list_files(Location(spark, path), r".*\.json", enter=False, missing_ok=True), document)
     typed = [
         _airline_of_catalog(),
         *(f"document.{name}" for name in ("schema_version", "generated_at", "aircraft_count")),
-        F.expr("ifnull(document.airline, document.carrier) AS carrier"),
+        F.coalesce("document.airline", F.from_json("document.carrier", schemas.CARRIER, STRICT_JSON)).alias("carrier"),
         "document.aircraft",
     ]
     if not verbatim:
         return parsed.select(*typed, "error")
-    marks = F.from_json("text", "aircraft array<struct<settled_through date>>")
     return parsed.withColumn("source", pinned(members(labelled(F.col("text"))))).select(
         *typed,
         F.expr(f"IF(source IS NULL, {_UNREADABLE}, error) AS error"),
         F.map_filter("source", lambda key, _: key != "aircraft").alias("header_source"),
         elements(F.col("source")["aircraft"]).alias("entry_sources"),
-        marks["aircraft"]["settled_through"].alias("settled_through"),
     )
 
 

@@ -47,6 +47,10 @@ class Location:
         """Whether there is a file at this path."""
         return self._file_system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         listing = self._file_system.listStatus(self._path) if self.exists() else []

@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from aeroledger.sinks.folders import published, recover, retire
 from aeroledger.storage import Location
 
-# A keyed table folds its changes into a snapshot when so many batches of them have piled up.
+# A keyed table merges its changes when so many batches of them have piled up.
 COMPACT_AFTER_BATCHES = 24
 
+# State that lies on the executors' disks, of which a batch reads only its own keys and saves only what it changed.
+ON_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _BATCH = "batch="
 
 
@@ -51,6 +59,14 @@ class BatchTable:
         """The table as a log: the rows of all batches, or of those `before` one."""
         return self.read(spark, self.batch_ids(spark, before)).drop("batch")
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The rows of all batches as a stream, for when the stream that writes them has been drained."""
+        return spark.readStream.schema(self.schema).parquet(f"{self.path}/{_BATCH}*")
+
+    def size(self, spark: SparkSession, batch_ids: list[int]) -> int:
+        """How many bytes some batches take."""
+        return sum(Location(spark, f"{self.path}/{_BATCH}{batch_id}").size() for batch_id in batch_ids)
+
     def seed(self, rows: DataFrame) -> None:
         """Start the table with `rows`, ahead of batch 0, unless it has been started already."""
         if not self.batch_ids(rows.sparkSession):
@@ -94,11 +110,20 @@ class KeyedTable:
         return self._merge(rows.union(self.changes.read(spark, later))) if later else rows.drop("batch")
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Store the changes of one batch. Only earlier batches are ever compacted, so this one can be replayed."""
+        """Store the changes of one batch. Only earlier batches are ever compacted, so this one can be replayed.
+
+        Changes are merged among themselves until they are as large as the snapshot, and only then into a new one. So
+        the work of compacting is in proportion to the changes, however large the table is.
+        """
         spark = changed.sparkSession
         self.changes.write(changed, batch_id)
         earlier = self.changes.batch_ids(spark, batch_id)
-        if len(earlier) >= COMPACT_AFTER_BATCHES:
+        if len(earlier) < COMPACT_AFTER_BATCHES:
+            return
+        if self.changes.size(spark, earlier) < self.snapshots.size(spark, self.snapshots.batch_ids(spark)[-1:]):
+            self.changes.write(self._merge(self.changes.read(spark, earlier)), earlier[-1])
+            self.changes.retire(spark, earlier[-1])
+        else:
             self.snapshots.write(self.current(spark, batch_id), earlier[-1])
             self.snapshots.retire(spark, earlier[-1])
             self.changes.retire(spark, batch_id)

@@ -1,4 +1,4 @@
-"""Keeping fleet catalogs current from a stream of flight pages."""
+"""Keeping fleet catalogs current from a stream of flight pages: as a live table, or as the published documents."""
 
 from datetime import datetime
 
@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger import schemas
-from aeroledger.fleet import update
+from aeroledger.fleet import aircraft_state, update
 from aeroledger.fleet.catalogs import catalog_entries
 from aeroledger.fleet.sightings import tracked_sightings
-from aeroledger.session import run_together
-from aeroledger.sources.fleet import scan_catalogs
-from aeroledger.sources.tables import stream_table
-from aeroledger.streaming.batches import BatchTable, KeyedTable, drain
+from aeroledger.operators.partitioning import deal
+from aeroledger.plans import fleet_refresh
+from aeroledger.session import run_together, side_session
+from aeroledger.sources.fleet import list_flight_pages, read_flight_pages, scan_catalogs
+from aeroledger.sources.tables import is_table, stream_table
+from aeroledger.streaming.arrivals import stream_arrivals
+from aeroledger.streaming.batches import ON_ROCKSDB, BatchTable, KeyedTable, drain
 from aeroledger.workspace import materialize
 
 ENTRIES = f"airline string, entry_index int, entry {schemas.CATALOG_ENTRY}"
@@ -22,6 +25,9 @@ CHANGES = """
     source string
 """
 
+_FILE = ("path", "size", "modified_at")
+_PAGES = f"{schemas.FLIGHT_PAGES}, error string, path string, size bigint, modified_at timestamp"
+
 
 def stream_catalog(
     spark: SparkSession,
@@ -33,38 +39,87 @@ def stream_catalog(
 ) -> DataFrame:
     """Starting from `catalogs`, upsert the entries of each batch in OUTPUT/catalog and append to OUTPUT/changes.
 
-    Days must arrive in order, with all pages of an airline's day together; repeats may come at any time. Returns the
-    current `entry` of each airline and registration, with its number of `changes_emitted`.
+    One stream reduces the pages to daily sightings, however many flights an aircraft has. A second one applies those
+    to a state per aircraft on RocksDB, so a batch reads and shuffles nothing of the catalog. Days must arrive in order,
+    with all pages of an airline's day together; repeats may come at any time. Returns the current `entry` of each
+    airline and registration, with its number of `changes_emitted`.
     """
     catalog = KeyedTable(f"{output}/catalog", ENTRIES, _latest_entries)
-    feed = BatchTable(f"{output}/changes", CHANGES)
-    if not catalog.snapshots.batch_ids(spark):
+    events, feed = BatchTable(f"{output}/events", aircraft_state.EVENTS), BatchTable(f"{output}/changes", CHANGES)
+    if not events.batch_ids(spark):
         # The stored catalogs are read only once, so an unreadable one must stop the start.
         stored = scan_catalogs(spark, catalogs).where("assert_true(error IS NULL, error) IS NULL")
         catalog.snapshots.seed(catalog_entries(stored))
+        events.seed(aircraft_state.stored_events(catalog.current(spark)))
+
+    def note(pages: DataFrame, batch_id: int) -> None:
+        events.write(aircraft_state.sighting_events(tracked_sightings(pages), batch_id), batch_id)
 
-    def upsert(pages: DataFrame, batch_id: int) -> None:
-        entries = catalog.current(pages.sparkSession, before=batch_id)
-        replayed = materialize(update.replay_sightings(tracked_sightings(pages), entries))
-        changed = update.upsert_catalog(entries, replayed, run_time).where("days > 0").select(entries.columns)
+    def upsert(advanced: DataFrame, batch_id: int) -> None:
+        advanced = materialize(advanced.hint("rebalance"))
         run_together(
-            pages.sparkSession,
-            lambda: feed.write(update.detect_changes(replayed), batch_id),
-            lambda: catalog.upsert(changed, batch_id),
+            advanced.sparkSession,
+            lambda: feed.write(aircraft_state.emitted_changes(advanced), batch_id),
+            lambda: catalog.upsert(advanced.select("airline", "entry_index", "entry"), batch_id),
         )
 
-    drain(stream_table(spark, source, schemas.FLIGHT_PAGES, files_per_batch), output, upsert)
+    drain(stream_table(spark, source, schemas.FLIGHT_PAGES, files_per_batch), events.path, note)
+    drain(aircraft_state.track_aircraft(events.stream(side_session(spark, ON_ROCKSDB)), run_time), output, upsert)
 
     emitted = feed.all_rows(spark).groupBy(*update.AIRCRAFT).agg(F.expr("count(*) AS changes_emitted"))
     return (
         catalog.current(spark)
         .where("entry.registration IS NOT NULL")
         .groupBy("airline", "entry.registration")
-        .agg(F.expr("max_by(entry, entry_index) AS entry"))
+        .agg(F.expr("max_by(entry, ifnull(entry_index, 0)) AS entry"))
         .join(emitted, list(update.AIRCRAFT), "left")
         .fillna(0, ["changes_emitted"])
     )
 
 
+def stream_refresh(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    run_time: datetime,
+    carriers: fleet_refresh.Carriers = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Apply the pages that have arrived to the JSON documents in OUTPUT/catalogs, in place, and renew the reports.
+
+    Each saved response is opened once and waits in OUTPUT/pages until its airline's document has taken it. An airline
+    with an unreadable page or catalog is listed in OUTPUT/failed_airlines, and its pages wait until that file is
+    mended or removed, so it loses no day. Of twins, the one that was matched first is always matched. Days must arrive
+    in order, with all pages of an airline's day together. Returns the figures of `refresh_fleets`.
+    """
+    arrived, held = (BatchTable(f"{output}/pages/{name}", _PAGES) for name in ("arrived", "held"))
+    if is_table(source):
+        drain(stream_table(spark, source, schemas.FLIGHT_PAGES, files_per_batch), output, arrived.write)
+    else:
+        listed = list_flight_pages(spark, source)
+
+        def parse(files: DataFrame, batch_id: int) -> None:
+            arrived.write(read_flight_pages(deal(files, "path"), *_FILE), batch_id)
+
+        drain(stream_arrivals(listed.dropna(), "flight_date", f"{output}/arrivals", files_per_batch), output, parse)
+
+    earlier = held.batch_ids(spark)[-1:]
+    fresh = [batch_id for batch_id in arrived.batch_ids(spark) if not earlier or batch_id > earlier[0]]
+    waiting = held.read(spark, earlier).union(arrived.read(spark, fresh)).drop("batch")
+    pages = waiting
+    if not is_table(source):
+        unmended = waiting.where("error IS NOT NULL").join(listed, list(_FILE), "left_semi")
+        waiting = waiting.where("error IS NULL").unionByName(materialize(unmended))
+        pages = waiting.unionByName(materialize(read_flight_pages(listed.where("page_number IS NULL"), *_FILE)))
+
+    summary, failed = fleet_refresh.refresh_in_place(pages, output, run_time, carriers)
+    if taken := earlier + fresh:
+        held.write(waiting.join(failed, "airline", "left_semi"), taken[-1])
+        held.retire(spark, taken[-1])
+        arrived.retire(spark, taken[-1] + 1)
+    return summary
+
+
 def _latest_entries(versions: DataFrame) -> DataFrame:
-    return versions.groupBy("airline", "entry_index").agg(F.expr("max_by(entry, batch) AS entry"))
+    latest = F.expr("max_by(entry, batch) AS entry")
+    return versions.groupBy("airline", "entry_index", "entry.registration").agg(latest).drop("registration")

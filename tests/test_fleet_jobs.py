@@ -100,7 +100,29 @@ def test_twins_are_sorted_strictly_and_no_day_is_applied_to_the_other_twin(spark
     written = json.loads((tmp_path / "catalogs/AA.json").read_text())["aircraft"]
     assert runs == [True, False]
     assert [entry["aircraft_type"]["iata_code"] for entry in written] == ["111", "555", "999"]
-    assert written[1:] == [entries[1], entries[0] | {"settled_through": "2026-03-01"}]
+    assert written[1:] == [entries[1], entries[0]]
+
+
+def test_no_key_name_of_a_document_is_reserved(spark, tmp_path):
+    entry = {"registration": "Q1", "settled_through": "2030-01-01", "tracking": {"last_seen": "2026-02-01"}}
+    header = {"airline": {"name": "Stored"}, "carrier": "flag carrier"}
+    files.put(tmp_path / "catalogs/AA.json", json.dumps(header | {"aircraft": [entry, entry]}))
+    pages = files.put_pages(tmp_path / "pages", [page("AA", 1, {"registration": "Q1"})])
+    fleet_refresh.update_catalogs(spark, FleetInput(pages, str(tmp_path / "catalogs")), str(tmp_path), RUN_TIME)
+    document = json.loads((tmp_path / "catalogs/AA.json").read_text())
+    twin, seen = document["aircraft"]
+    assert document | header == document and twin == entry
+    assert (seen["settled_through"], seen["tracking"]["last_seen"]) == ("2030-01-01", "2026-03-01")
+
+
+def test_a_misnamed_page_is_reported(spark, tmp_path):
+    pages = files.put_pages(tmp_path / "pages", [page(code, 1, {"registration": "Q1"}) for code in ("AA", "BB")])
+    for name in ("BB/2026-03-01/last.json", "stray.json"):
+        files.put(tmp_path / "pages" / name, "{}")
+    data = FleetInput(pages, days=DayRange(date(2026, 3, 1), date(2026, 3, 2))).read(spark, str(tmp_path))
+    failed = spark.read.parquet(str(tmp_path / "failed_airlines")).collect()
+    assert {row.airline: row.error.rpartition("/")[2] for row in failed} == {"BB": "last.json", None: "stray.json"}
+    assert [row.airline for row in data.pages.collect()] == ["AA"]
 
 
 def test_unknown_keys_and_typed_history_values_survive_an_update(spark, tmp_path):
