@@ -71,6 +71,14 @@ def append_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_dates(release.rows, release_start=release.start, release_end=release.end)
 
 
+def append_by_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`append_release` the way it runs daily: the history is one CSV release, whose parts the next one takes over."""
+    output = new_folder(spark, "adsb-history")
+    history = adsb_history.combine_releases(spark, table_path(data_dir, "airframe_releases"), output)
+    release = adsb_history.extend_release(spark, history.path, table_path(data_dir, "positions"), output)
+    return _with_dates(release.rows, release_start=release.start, release_end=release.end)
+
+
 def concat_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The releases of many runs joined into one, with the range of days that their names cover."""
     published = table_path(data_dir, "airframe_releases")

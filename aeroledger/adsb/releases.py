@@ -1,5 +1,6 @@
 """Working with published ADS-B releases: reading their cells, the days they cover, and extending them."""
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,16 @@ from aeroledger.functions.text import file_name
 from aeroledger.functions.times import DATE_SHAPE, parse_release_time, real_date, utc_date
 from aeroledger.schemas import IDENTITY_COLUMNS, RELEASE_HEADER
 
-DATED_NAME = rf"\Aadsb_({DATE_SHAPE})_({DATE_SHAPE})\.csv(?:\.gz)?\z"
+DATED_NAME = rf"adsb_({DATE_SHAPE})_({DATE_SHAPE})\.csv(?:\.gz)?\z"
+
+# What `compare_releases` counts.
+COMPARISON = {
+    "rows_before": "old IS NOT NULL",
+    "rows_after": "new IS NOT NULL",
+    "added": "old IS NULL",
+    "removed": "new IS NULL",
+    "revised": "old != new",
+}
 
 
 def with_parsed_time(release_rows: DataFrame) -> DataFrame:
@@ -30,16 +40,20 @@ def dated_rows(release_rows: DataFrame) -> DataFrame:
     return timed.where("event_time IS NOT NULL").withColumn("day", utc_date("event_time")).drop("time_text")
 
 
-def claimed_ranges(names: DataFrame) -> DataFrame:
-    """`first_day` and `last_day` of each `file_path` whose name is adsb_START_END.csv or .csv.gz with real dates."""
-    first_day, last_day = (real_date(F.regexp_extract(file_name("file_path"), DATED_NAME, group)) for group in (1, 2))
+def claimed_ranges(names: DataFrame, prefix: str = "") -> DataFrame:
+    """`first_day` and `last_day` of each `file_path` whose name is adsb_START_END.csv or .csv.gz with real dates.
+
+    The name may begin with `prefix`. It need not, so that a history can be continued under a new name.
+    """
+    dated = rf"\A(?:{re.escape(prefix)})?{DATED_NAME}"
+    first_day, last_day = (real_date(F.regexp_extract(file_name("file_path"), dated, group)) for group in (1, 2))
     claimed = pinned(F.struct(first_day.alias("first_day"), last_day.alias("last_day")))
     return names.withColumn("claimed", claimed).select("file_path", "claimed.*").dropna()
 
 
-def date_coverage(names: DataFrame) -> tuple[date | None, date | None]:
+def date_coverage(names: DataFrame, prefix: str = "") -> tuple[date | None, date | None]:
     """The earliest and the latest day that any release name mentions."""
-    return tuple(_span(claimed_ranges(names)).first())
+    return tuple(_span(claimed_ranges(names, prefix)).first())
 
 
 def later_than(rows: DataFrame, column: str, history_end: date | None) -> DataFrame:
@@ -54,6 +68,16 @@ def append_days(history: DataFrame, airframe_days: DataFrame, history_end: date
     return history.selectExpr(*RELEASE_HEADER, "false AS appended").unionByName(appended)
 
 
+def compare_releases(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per day of two sets of aircraft-days: their rows, and how many aircraft were added, removed and revised."""
+    old, new = (
+        rows.select("day", "icao", F.struct("event_time", *IDENTITY_COLUMNS).alias(side))
+        for rows, side in ((before, "old"), (after, "new"))
+    )
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in COMPARISON.items())
+    return old.join(new, ["day", "icao"], "full").groupBy("day").agg(*counts)
+
+
 def release_coverage(release_rows: DataFrame) -> DataFrame:
     """For each day that the releases span: how many claim it, how many hold it, and so 'gap', 'ok' or 'overlap'."""
     ranges = claimed_ranges(release_rows.select("file_path").distinct())

@@ -132,11 +132,21 @@ def explode_traces(assessed: DataFrame, feed: str = DEFAULT_FEED, origin: Sequen
 
 
 def positions_and_rejections(assessed: DataFrame, feed: str = DEFAULT_FEED, origin: Sequence[str] = ()) -> DataFrame:
-    """`explode_traces` and `rejected_files` in one pass. A file's `rejection` comes in a row without `export_date`."""
-    rejection = f"struct({', '.join([*origin, 'file_path', 'verdict AS reason', 'export_date'])})"
+    """`explode_traces` and `rejected_files` in one pass, with only the columns of the former.
+
+    A rejected file gives one row without `export_date`, from which `told_rejections` reads it back.
+    """
     is_ok = F.col("verdict") == "ok"
-    told = {"rejection": F.when(~is_ok, F.expr(rejection)), "export_date": F.when(is_ok, F.col("export_date"))}
-    return _decode(assessed.withColumns(told), feed, [*origin, "rejection"])
+    rejection = F.expr("to_json(struct(file_path, verdict AS reason, export_date))")
+    told = {"rejection": F.when(~is_ok, rejection), "export_date": F.when(is_ok, F.col("export_date"))}
+    decoded = _decode(assessed.withColumns(told), feed, [*origin, "rejection"])
+    return decoded.withColumn("data_source", F.ifnull("rejection", "data_source")).drop("rejection")
+
+
+def told_rejections(undated: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
+    """The `rejected_files` in the rows of `positions_and_rejections` that have no `export_date`."""
+    rejection = F.from_json("data_source", "file_path string, reason string, export_date date")
+    return undated.select(*origin, F.inline(F.array(rejection)))
 
 
 def with_event_time(points: DataFrame) -> DataFrame:

@@ -58,6 +58,8 @@ COMMANDS = {
     "query": run_query,
     "adsb-screen": trace_ingest.quarantine_traces,
     "adsb-release": trace_ingest.release_days,
+    "adsb-correct": trace_ingest.correct_days,
+    "adsb-daily": adsb_history.export_to_history,
     "adsb-archives": trace_ingest.ingest_archives,
     "adsb-backfill": adsb_history.backfill,
     "adsb-append": adsb_history.extend_release,
@@ -66,6 +68,7 @@ COMMANDS = {
     "registry-download-ingest": registry_history.ingest_downloads,
     "registry-download-release": registry_history.release_downloads,
     "registry-release": registry_history.publish_history,
+    "registry-append": registry_history.append_snapshots,
     "community-triage": community_intake.triage_forms,
     "community-approve": community_intake.approve_forms,
     "community-propose": community_intake.propose_definitions,
@@ -90,6 +93,7 @@ COMMANDS = {
     "publish": daily_bundle.publish_bundle,
     "stream-traces": traces.stream_trace_ingest,
     "stream-airframe-days": positions.stream_airframe_days,
+    "stream-accounted-days": positions.account_for_positions,
     "stream-sessions": positions.stream_sessions,
     "stream-last-seen": positions.stream_last_seen,
     "stream-registry": registry.stream_registry_history,
@@ -116,8 +120,10 @@ OPTIONS = {
     "files_per_batch": {"type": int},
     "versions": {"type": int, "nargs": "+", "metavar": "NUMBER"},
     "airlines": {"nargs": "+", "metavar": "CODE"},
+    "prefix": {"help": "what the names of releases begin with"},
     "report": {"choices": list(fleet_refresh.REPORTS)},
     "bare_json": _SWITCH,
+    "changed_only": _SWITCH,
     "grouped": _SWITCH,
     "input_ended": _SWITCH,
 }

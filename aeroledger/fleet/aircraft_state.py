@@ -116,7 +116,8 @@ def _advance(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) ->
             last_day, tracked, days = day, values, days + 1
     state.update((stored, last_day, tracked, days, turns))
     if days > known_days:
-        yield pd.DataFrame([(*key, stored, last_day, days, f"[{','.join(turns)}]", known_turns)])
+        advanced = (*key, stored, last_day, days, f"[{','.join(turns)}]", known_turns)
+        yield pd.DataFrame([advanced], columns=_ADVANCED.split()[::2], dtype=object)
 
 
 def _stored_values() -> str:

@@ -1,7 +1,13 @@
-"""Building the multi-day ADS-B release: by joining releases, appending new days, or rebuilding past ones."""
+"""Building the multi-day ADS-B release: by joining releases, appending new days, or rebuilding past ones.
 
+A release is named PREFIXadsb_START_END.csv.gz, where the caller's `prefix` is empty by default.
+"""
+
+import logging
+from dataclasses import dataclass
 from datetime import date
 from itertools import batched
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,50 +15,107 @@ from pyspark.sql import functions as F
 from aeroledger import schemas
 from aeroledger.adsb import releases
 from aeroledger.adsb.consolidation import as_airframe_days, consolidate_airframes, order_airframes
-from aeroledger.days import days_present, on_days, requested_days
+from aeroledger.adsb.traces import DEFAULT_FEED
+from aeroledger.days import day_digests, days_present, on_days, requested_days
+from aeroledger.plans import trace_ingest
+from aeroledger.sinks.commits import Commits
 from aeroledger.sinks.csv_releases import Release, airframe_history_path, write_airframe_history
+from aeroledger.sinks.day_store import NO_INPUT, DayStore
 from aeroledger.sinks.folders import Progress, recover, write_partitions
+from aeroledger.sinks.release_parts import read_manifest
 from aeroledger.sources.csv_releases import resolve_release, scan_airframe_csv, scan_release_names
-from aeroledger.sources.tables import scan_parquet_parts, scan_positions
+from aeroledger.sources.split_tars import index_members, list_split_tars
+from aeroledger.sources.tables import scan_positions
 from aeroledger.storage import Location
 from aeroledger.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 DAYS_PER_CHUNK = 31
 
 
-def combine_releases(spark: SparkSession, source: str, output: str) -> Release:
+@dataclass(frozen=True)
+class _History:
+    """A published history at `path`, and the days that its names cover."""
+
+    path: str
+    prefix: str
+    start: date | None
+    end: date | None
+
+    @classmethod
+    def open(cls, spark: SparkSession, history: str, output: str, prefix: str) -> Self:
+        recover(Location(spark, output))
+        path = resolve_release(spark, history)
+        return cls(path, prefix, *releases.date_coverage(scan_release_names(spark, path), prefix))
+
+    def extend(self, new_rows: DataFrame, output: str, undated_as: date | None = None) -> Release:
+        """Publish this history followed by aircraft-days that come after its end."""
+        spark, new_rows = new_rows.sparkSession, materialize(order_airframes(new_rows))
+        new_days = days_present(new_rows, "day")
+        covered = [day for day in (self.start, self.end, *new_days) if day]
+        start, end = min(covered, default=undated_as), max(covered, default=undated_as)
+        rows = releases.append_days(releases.concat_releases(scan_airframe_csv(spark, self.path)), new_rows, self.end)
+
+        path = airframe_history_path(output, start, end, self.prefix)
+        if not new_days and Location(spark, resolve_release(spark, path)).uri == Location(spark, self.path).uri:
+            return Release(resolve_release(spark, path), start, end, rows)
+        if read_manifest(spark, self.path) is None:
+            return Release(write_airframe_history(rows, path), start, end, rows)
+        return Release(write_airframe_history(rows.where("appended"), path, after=self.path), start, end, rows)
+
+
+def combine_releases(spark: SparkSession, source: str, output: str, prefix: str = "") -> Release:
     """Join all releases below `source` into one, named by the days their names cover. Nothing is deduplicated."""
-    start, end = releases.date_coverage(scan_release_names(spark, source))
+    start, end = releases.date_coverage(scan_release_names(spark, source), prefix)
     rows = releases.concat_releases(scan_airframe_csv(spark, source))
-    path = airframe_history_path(output, start, end)
-    write_airframe_history(rows, path)
-    return Release(path, start, end, rows)
+    return Release(write_airframe_history(rows, airframe_history_path(output, start, end, prefix)), start, end, rows)
 
 
 def extend_release(
-    spark: SparkSession, history: str, positions: str, output: str, undated_as: date | None = None
+    spark: SparkSession, history: str, positions: str, output: str, undated_as: date | None = None, prefix: str = ""
 ) -> Release:
     """Publish the history followed by the consolidated days that come after the end in its name.
 
-    Earlier days are never added, even if the history lacks them; `backfill` rebuilds those. A release that covers
-    no known day is named by `undated_as`.
+    The parts of a history that these jobs wrote are checked and copied, not parsed. Earlier days are never added, even
+    if the history lacks them; `backfill` rebuilds those. A release that covers no known day is named by `undated_as`.
     """
-    recover(Location(spark, output))
-    history = resolve_release(spark, history)
-    history_start, history_end = releases.date_coverage(scan_release_names(spark, history))
-    new_positions = releases.later_than(scan_positions(spark, positions), "export_date", history_end)
-    new_rows = materialize(order_airframes(consolidate_airframes(new_positions)))
-    old_rows = releases.concat_releases(scan_airframe_csv(spark, history))
-    rows = releases.append_days(old_rows, new_rows, history_end)
-
-    new_days = days_present(new_rows, "day")
-    covered = [day for day in (history_start, history_end, *new_days) if day]
-    start, end = min(covered, default=undated_as), max(covered, default=undated_as)
-    path = airframe_history_path(output, start, end)
-    is_published_already = not new_days and Location(spark, path).uri == Location(spark, history).uri
-    if not is_published_already:
-        write_airframe_history(rows, path)
-    return Release(path, start, end, rows)
+    past = _History.open(spark, history, output, prefix)
+    new_positions = releases.later_than(_stored_positions(spark, positions), "export_date", past.end)
+    return past.extend(consolidate_airframes(new_positions), output, undated_as)
+
+
+def export_to_history(
+    spark: SparkSession,
+    source: str,
+    history: str,
+    output: str,
+    day: date | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    prefix: str = "",
+    feed: str = DEFAULT_FEED,
+    days_per_chunk: int = trace_ingest.DAYS_PER_CHUNK,
+) -> Release:
+    """The whole daily job: release the exports that come after the history from their split tars, and append them.
+
+    Each new day's positions, quarantine and release go to OUTPUT/daily as in `release_days`, and a stopped run does not
+    build them again unless their tar has changed. A damaged tar is listed in OUTPUT/damaged_tars, and its members
+    before the damage are used.
+    """
+    past, store = _History.open(spark, history, output, prefix), trace_ingest.open_days(spark, f"{output}/daily")
+    tars = list_split_tars(spark, source, requested_days(day, start, end))
+    members = index_members(releases.later_than(tars, "export_date", past.end))
+
+    damaged = members.where("damage IS NOT NULL").selectExpr("file_path AS tar_name", "damage", "export_date")
+    write_partitions(damaged, f"{output}/damaged_tars", "export_date", days_present(members, "export_date"))
+    if example := damaged.first():
+        log.warning("%s is %s; see %s/damaged_tars", example.tar_name, example.damage, output)
+
+    digests = trace_ingest.input_digests(members)
+    for chunk in batched(store.outdated(digests), days_per_chunk):
+        trace_ingest.publish_days(store, members, {day: digests[day] for day in chunk}, feed)
+    return past.extend(trace_ingest.released_rows(store, digests), output)
 
 
 def backfill(
@@ -63,25 +126,46 @@ def backfill(
     start: date | None = None,
     end: date | None = None,
     days_per_chunk: int = DAYS_PER_CHUNK,
+    changed_only: bool = False,
+    prefix: str = "",
 ) -> DataFrame:
     """Rebuild one day, or the days in [start, end), under OUTPUT/days, and publish them as one release.
 
-    Finished days are noted under OUTPUT/_progress, so a stopped run goes on with the others. The notes are retired
-    when the release is out, and the next run of the same range rebuilds it afresh. Returns the release's rows.
+    With `changed_only`, a day is rebuilt only if the files that hold its positions have changed since it was built.
+    Either way, a stopped run goes on with the days that are unfinished or have changed. Returns the release's rows.
     """
     days = requested_days(day, start, end)
     if days is None:
         raise ValueError("give one date, or a start and an end")
-    progress = Progress(spark, output, f"{days.start}_{days.end}")
-    for chunk in batched(progress.unfinished(days.days()), days_per_chunk):
-        heard = scan_positions(spark, positions).where(F.col("export_date").isin(*chunk))
-        airframe_days = consolidate_airframes(heard).hint("rebalance", "day")
-        write_partitions(airframe_days, f"{output}/days", "day", chunk)
+    heard = on_days(_stored_positions(spark, positions), "export_date", days)
+    files = heard.select("export_date", "stamp").distinct()
+    digests = dict.fromkeys(days.days(), NO_INPUT) | day_digests(files, "export_date")
+
+    store, progress = DayStore(spark, output, {"days": "day"}), Progress(spark, output, f"{days.start}_{days.end}")
+    outdated = store.outdated(digests)
+    for chunk in batched(outdated if changed_only else progress.unfinished(digests, outdated), days_per_chunk):
+        _rebuild(store, heard, {day: digests[day] for day in chunk})
         progress.note(chunk)
 
-    stored = scan_parquet_parts(spark, f"{output}/days", schemas.AIRFRAME_DAYS)
-    rows = as_airframe_days(on_days(stored, "day", days))
-    if days.days():
-        write_airframe_history(order_airframes(rows), airframe_history_path(output, days.start, days.last))
+    rows = as_airframe_days(store.read("days", schemas.AIRFRAME_DAYS, digests))
+    if digests:
+        write_airframe_history(order_airframes(rows), airframe_history_path(output, days.start, days.last, prefix))
     progress.close()
     return rows
+
+
+def _rebuild(store: DayStore, positions: DataFrame, digests: dict[date, str]) -> None:
+    airframe_days = consolidate_airframes(positions.where(F.col("export_date").isin(*digests)))
+    with store.replacing(digests) as drafts:
+        airframe_days.hint("rebalance", "day").write.partitionBy("day").parquet(drafts["days"])
+
+
+def _stored_positions(spark: SparkSession, path: str) -> DataFrame:
+    """A table of positions, or OUTPUT/positions of a versioned output, with a `stamp` of each row's file."""
+    table = Location(spark, path)
+    commits = Commits(spark, table.parent.uri)
+    stamp = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.file_modification_time) AS stamp"
+    if table.name == "positions" and commits.number and commits.is_versioned:
+        store = trace_ingest.open_days(spark, table.parent.uri)
+        return store.read("positions", schemas.POSITIONS, store.days(), stamp)
+    return scan_positions(spark, path).selectExpr("*", stamp)

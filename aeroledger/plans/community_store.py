@@ -45,7 +45,7 @@ def publish_parsed(parsed: DataFrame, output: str, run_date: date) -> Release:
     )
     start = first_day or run_date
     path = f"{output}/{release_name('community', start, run_date)}.csv"
-    write_csv_release(release.community_release(ordered, keys), path)
+    path = write_csv_release(release.community_release(ordered, keys), path)
     return Release(path, start, run_date, release.release_records(ordered))
 
 

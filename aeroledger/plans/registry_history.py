@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger.days import days_present, on_days, requested_days
+from aeroledger.operators.key_index import KeyIndex
 from aeroledger.operators.partitioning import spread
 from aeroledger.registry import downloads, volumes
 from aeroledger.registry import history as versions
 from aeroledger.session import run_together
 from aeroledger.sinks.csv_releases import Release, release_name, write_csv_release
 from aeroledger.sinks.folders import recover, write_partitions, write_table
+from aeroledger.sinks.release_parts import read_manifest, release_digest
+from aeroledger.sources.csv_releases import resolve_release
 from aeroledger.sources.registry import (
     scan_registry_codes,
     scan_registry_csv,
@@ -72,8 +75,48 @@ def publish_history(
     return publish_snapshots(chosen, output, _published_history(spark, history, output), undated_as)
 
 
+def append_snapshots(
+    spark: SparkSession, snapshots: str, output: str, history: str | None = None, day: date | None = None
+) -> Release:
+    """`publish_history` for a long history: its rows are not parsed, fingerprinted or shuffled again each day.
+
+    OUTPUT/fingerprints indexes the release that this job published last. If `history` is that release, the snapshots
+    are checked against the index, and the new release takes over the old one's parts. Any other history is merged in
+    full, once, and indexed afresh. So is one whose run stopped before it had reached the index.
+    """
+    chosen = on_days(scan_registry_snapshots(spark, snapshots), "download_date", requested_days(day))
+    old, index = _published_history(spark, history, output), KeyIndex(spark, f"{output}/fingerprints", "fingerprint")
+    earlier = history and resolve_release(spark, history)
+    digest, *span = (index.label() or "").split(" ")
+    if history is None or digest != _digest_of(spark, earlier):
+        release = publish_snapshots(chosen, output, old, extendable=True)
+        index.clear()
+        index.add(versions.with_fingerprint(release.rows.drop("is_new")), 0, _label(release))
+        return release
+
+    unseen = versions.unseen_content(versions.align_to_history(chosen, old), index)
+    new = materialize(unseen.orderBy(*versions.SNAPSHOT_ORDER))
+    known_days, new_days = list(map(date.fromisoformat, span)), days_present(new, "download_date")
+    if new_days and known_days and new_days[0] < known_days[-1]:
+        log.warning("download dates decrease: rows from %s on follow a history that ends later", new_days[0])
+    covered = [*known_days, *days_present(chosen, "download_date")]
+    start, end = min(covered, default=None), max(covered, default=None)
+    old_rows = read_manifest(spark, earlier).agg(F.sum("rows")).first()[0]
+
+    path = f"{output}/{release_name('registry', start, end)}.csv"
+    path = write_csv_release(new.select(old.drop("row_pos").columns), path, after=earlier)
+    rows = scan_registry_csv(spark, path).fillna("").withColumn("is_new", F.col("row_pos") > old_rows)
+    release = Release(path, start, end, rows.drop("row_pos"))
+    index.add(new, index.segments()[-1] + 1, _label(release))
+    return release
+
+
 def publish_snapshots(
-    snapshots: DataFrame, output: str, history: DataFrame | None = None, undated_as: date | None = None
+    snapshots: DataFrame,
+    output: str,
+    history: DataFrame | None = None,
+    undated_as: date | None = None,
+    extendable: bool = False,
 ) -> Release:
     """`publish_history` for snapshots and a history that have been read already."""
     spark, dates = snapshots.sparkSession, snapshots.select("download_date")
@@ -92,7 +135,7 @@ def publish_snapshots(
     name = release_name("registry", start, end)
     path = f"{output}/{name}.csv"
     reports = [] if history is None else [lambda: _report_date_order(rows, f"{output}/date_order/{name}")]
-    run_together(spark, lambda: write_csv_release(rows.drop("is_new"), path), *reports)
+    path, *_ = run_together(spark, lambda: write_csv_release(rows.drop("is_new"), path, extendable), *reports)
     return Release(path, start, end, rows)
 
 
@@ -119,6 +162,17 @@ def _published_history(spark: SparkSession, history: str | None, output: str) ->
     return None if history is None else scan_registry_csv(spark, history)
 
 
+def _digest_of(spark: SparkSession, release: str) -> str | None:
+    manifest = read_manifest(spark, release)
+    return None if manifest is None else release_digest(manifest)
+
+
+def _label(release: Release) -> str:
+    """What the index remembers of the release that it belongs to: its digest and any days that it covers."""
+    days = (str(day) for day in (release.start, release.end) if day)
+    return " ".join([_digest_of(release.rows.sparkSession, release.path), *days])
+
+
 def _report_date_order(rows: DataFrame, path: str) -> None:
     positioned = rows.select("download_date", F.monotonically_increasing_id().alias("row_pos"))
     report = write_table(versions.check_date_order(positioned), path)

@@ -1,14 +1,16 @@
 """From raw traces to stored positions and daily releases.
 
-Both jobs fill the same layout, and replace exactly the days they are run for:
+All jobs fill the same tables, and replace exactly the days they are run for:
 
     OUTPUT/quarantine/export_date=DAY    files that cannot be used, with the reason
     OUTPUT/positions/export_date=DAY     every decoded point
     OUTPUT/release/parquet/day=DAY       one identity per aircraft, ordered by time and code
     OUTPUT/release/csv/day=DAY           the same as gzip CSV
+
+In a versioned output they lie elsewhere, and `open_days` finds them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from itertools import batched
 
@@ -16,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger import schemas
-from aeroledger.adsb import consolidation, traces
-from aeroledger.days import days_present, requested_days
+from aeroledger.adsb import consolidation, releases, traces
+from aeroledger.days import day_digests, days_present, requested_days
 from aeroledger.sinks.csv_releases import write_airframe_release
-from aeroledger.sinks.folders import Progress, published_partitions, retire, write_partitions
-from aeroledger.sources.csv_releases import scan_airframe_release
+from aeroledger.sinks.day_store import NO_INPUT, DayStore
+from aeroledger.sinks.folders import Progress, retire, write_partitions, write_table
 from aeroledger.sources.tables import scan_parquet_parts
 from aeroledger.sources.traces import list_traces, scan_trace_archives, unpack_archives
 from aeroledger.storage import Location
@@ -28,10 +30,24 @@ from aeroledger.workspace import materialize
 
 DAYS_PER_CHUNK = 7
 
+TABLES = {"release/csv": "day", "release/parquet": "day", "quarantine": "export_date", "positions": "export_date"}
+
 # The folder into which Spark writes the rows without an export date.
 _UNDATED = "export_date=__HIVE_DEFAULT_PARTITION__"
 
 
+def open_days(spark: SparkSession, output: str, as_of: int | None = None) -> DayStore:
+    """The tables that these jobs keep in `output`. A versioned output can also be opened `as_of` an earlier commit."""
+    return DayStore(spark, output, TABLES, as_of)
+
+
+def released_rows(store: DayStore, days: Iterable[date]) -> DataFrame:
+    """The aircraft-days of some daily releases."""
+    cells = dict.fromkeys(schemas.RELEASE_HEADER.values(), "string") | {"time": "timestamp"}
+    stored = store.read("release/parquet", schemas.ddl({"day": "date"} | cells), days)
+    return stored.selectExpr("day", *(f"`{cell}` AS {name}" for name, cell in schemas.RELEASE_HEADER.items()))
+
+
 def quarantine_traces(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Assess every trace file, write the rejected ones to the quarantine, and return all verdicts."""
     assessed = traces.screen_traces(list_traces(spark, source))
@@ -53,21 +69,50 @@ def release_days(
 ) -> DataFrame:
     """Publish the release of one day, of the days in [start, end), or of every export found in `source`.
 
-    Days are done a chunk at a time, and a stopped run of the same request goes on with the unfinished ones. Returns
-    the rows of the written releases. A day without trace files is left as it is.
+    Days are done a chunk at a time. A stopped run of the same request goes on with those that are unfinished or whose
+    files have changed since. Returns the rows of the written releases. A day without trace files is left as it is.
     """
-    requested = requested_days(day, start, end)
+    requested, store = requested_days(day, start, end), open_days(spark, output)
     listed = list_traces(spark, source, requested)
-    days = days_present(traces.trace_files(listed), "export_date")
+    digests = input_digests(listed)
     progress = Progress(spark, output, f"release_{requested.start}_{requested.end}" if requested else "release")
-    for chunk in batched(progress.unfinished(days), days_per_chunk):
-        assessed = traces.screen_traces(listed.where(F.col("export_date").isin(*chunk)))
-        positions = _store_positions(assessed, output, chunk, feed)
-        airframe_days = materialize(consolidation.order_airframes(consolidation.consolidate_airframes(positions)))
-        write_airframe_release(airframe_days, f"{output}/release", chunk)
+    for chunk in batched(progress.unfinished(digests, store.outdated(digests)), days_per_chunk):
+        publish_days(store, listed, {day: digests[day] for day in chunk}, feed)
         progress.note(chunk)
     progress.close()
-    return scan_airframe_release(spark, f"{output}/release").where(F.col("day").isin(days))
+    return released_rows(store, digests)
+
+
+def correct_days(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    day: date | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    feed: str = traces.DEFAULT_FEED,
+    days_per_chunk: int = DAYS_PER_CHUNK,
+) -> DataFrame:
+    """Rebuild exactly the days of which a trace file was added, replaced or withdrawn since they were published.
+
+    A day that has lost all its files loses its output, so give a range if `source` keeps only recent days. A stopped
+    run needs no notes: the next one finds what still differs. The report, with one row per day, is written to
+    OUTPUT/corrections and returned. It tells whether this run `rebuilt` the day, and what that did to its release.
+    """
+    requested, store = requested_days(day, start, end), open_days(spark, output)
+    listed = list_traces(spark, source, requested)
+    digests = dict.fromkeys(store.days(requested), NO_INPUT) | input_digests(listed)
+    outdated = store.outdated(digests)
+    kept = released_rows(store, digests.keys() - outdated).groupBy("day").count()
+    figures = {day: (count, count, 0, 0, 0) for day, count in kept.collect()}
+    for chunk in batched(outdated, days_per_chunk):
+        before = materialize(released_rows(store, chunk))
+        after = publish_days(store, listed, {day: digests[day] for day in chunk}, feed)
+        figures |= {row.day: row[1:] for row in releases.compare_releases(before, after).collect()}
+
+    report = [(day, day in outdated, *figures.get(day, (0,) * len(releases.COMPARISON))) for day in sorted(digests)]
+    schema = schemas.ddl({"day": "date", "rebuilt": "boolean"} | dict.fromkeys(releases.COMPARISON, "bigint"))
+    return write_table(spark.createDataFrame(report, schema).coalesce(1), f"{output}/corrections")
 
 
 def ingest_archives(
@@ -84,38 +129,49 @@ def ingest_archives(
     Returns one row per archive and aircraft, with the aircraft's number of `points` on the archive's day.
     """
     archives = scan_trace_archives(spark, source, requested_days(day, start, end))
-    days = days_present(archives, "export_date")
-    assessed = traces.assess_documents(unpack_archives(archives))
-    positions = _store_positions(assessed, output, days, feed, origin=["archive_name"])
-
     keys = [*consolidation.AIRCRAFT_DAY, "archive_name"]
-    identities = consolidation.distinct_observations(consolidation.filter_to_day(positions), keys)
-    survivors = materialize(consolidation.order_airframes(consolidation.pick_survivor(identities, keys)))
-    write_airframe_release(survivors, f"{output}/release", days, "archive_name", "points")
+    with open_days(spark, output).replacing(dict.fromkeys(days_present(archives, "export_date"))) as drafts:
+        assessed = traces.assess_documents(unpack_archives(archives))
+        positions = write_decoded(assessed, drafts["positions"], drafts["quarantine"], feed, origin=["archive_name"])
+        identities = consolidation.distinct_observations(consolidation.filter_to_day(positions), keys)
+        survivors = materialize(consolidation.order_airframes(consolidation.pick_survivor(identities, keys)))
+        write_airframe_release(survivors, drafts["release/parquet"], drafts["release/csv"], "archive_name", "points")
     return survivors.select("archive_name", "day", *schemas.RELEASE_HEADER, "points")
 
 
+def input_digests(listed: DataFrame) -> dict[date, str]:
+    """A digest of each day's trace files: of the path, size and time of raw ones, and of all that a table holds."""
+    return day_digests(traces.trace_files(listed).drop("uri", "extents"), "export_date")
+
+
+def publish_days(store: DayStore, listed: DataFrame, digests: Mapping[date, str], feed: str) -> DataFrame:
+    """Replace all output of the days in `digests` with what their `listed` files give, and return the releases."""
+    assessed = traces.screen_traces(listed.where(F.col("export_date").isin(*digests)))
+    with store.replacing(digests) as drafts:
+        positions = write_decoded(assessed, drafts["positions"], drafts["quarantine"], feed)
+        airframe_days = materialize(consolidation.order_airframes(consolidation.consolidate_airframes(positions)))
+        write_airframe_release(airframe_days, drafts["release/parquet"], drafts["release/csv"])
+    return airframe_days
+
+
 def write_positions(positions: DataFrame, table: str, days: Sequence[date] = ()) -> None:
     """Store positions as Parquet with one partition per export, replacing those exports and any other `days`."""
     write_partitions(positions, table, "export_date", days)
 
 
-def _store_positions(
-    assessed: DataFrame, output: str, days: Sequence[date], feed: str, origin: Sequence[str] = ()
+def write_decoded(
+    assessed: DataFrame, positions: str, quarantine: str, feed: str, origin: Sequence[str] = ()
 ) -> DataFrame:
-    """Write the positions and the quarantine, and return the stored positions, of which few columns will be read.
+    """Write new tables of positions and of rejected files, by export, and return the stored positions.
 
     The documents are parsed once and never kept: the rejections are written along with the positions, into a
-    partition of their own that is turned into the quarantine before the others are published. In those, the column
-    `rejection` is all null.
+    partition of their own that is then turned into the quarantine.
     """
     spark = assessed.sparkSession
-    decoded = traces.positions_and_rejections(assessed, feed, origin)
-    with published_partitions(spark, f"{output}/positions", "export_date", days) as draft:
-        decoded.write.partitionBy("export_date").parquet(draft)
-        undated = Location(spark, draft) / _UNDATED
-        rejected = scan_parquet_parts(spark, undated.uri, decoded.select("rejection").schema).select("rejection.*")
-        write_partitions(rejected.hint("rebalance", "export_date"), f"{output}/quarantine", "export_date", days)
-        retire(undated)
     schema = ", ".join([schemas.POSITIONS, *(f"{name} string" for name in origin)])
-    return scan_parquet_parts(spark, f"{output}/positions", schema).where(F.col("export_date").isin(list(days)))
+    traces.positions_and_rejections(assessed, feed, origin).write.partitionBy("export_date").parquet(positions)
+    undated = Location(spark, positions) / _UNDATED
+    rejected = traces.told_rejections(scan_parquet_parts(spark, undated.uri, schema), origin)
+    rejected.hint("rebalance", "export_date").write.partitionBy("export_date").parquet(quarantine)
+    retire(undated)
+    return scan_parquet_parts(spark, positions, schema)

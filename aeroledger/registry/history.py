@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aeroledger.functions.fingerprints import content_fingerprint
 from aeroledger.functions.text import quoted
 from aeroledger.operators.joins import join_back
+from aeroledger.operators.key_index import KeyIndex
 from aeroledger.operators.partitioning import spread
 from aeroledger.registry.records import content_cells, content_columns, flatten_registry
 from aeroledger.workspace import materialize
@@ -66,10 +67,9 @@ def merge_snapshots(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     return first_of_each_content(align_and_union(history, snapshots), *RELEASE_ORDER)
 
 
-def unseen_content(aligned: DataFrame, known: DataFrame) -> DataFrame:
+def unseen_content(aligned: DataFrame, known: KeyIndex, before: int | None = None) -> DataFrame:
     """The first row of each content of aligned snapshots whose `fingerprint` is not among the `known` ones."""
-    contents = first_of_each_content(aligned, *SNAPSHOT_ORDER)
-    return contents.join(known.select("fingerprint").distinct(), "fingerprint", "left_anti")
+    return known.unknown(first_of_each_content(aligned, *SNAPSHOT_ORDER), before)
 
 
 def repeated_content(history: DataFrame) -> DataFrame:

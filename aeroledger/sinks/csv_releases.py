@@ -4,7 +4,9 @@ A release is a folder of part files that all tasks write side by side. Every par
 are sorted, the parts in name order hold them in that order.
 """
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,7 +15,11 @@ from pyspark.sql import functions as F
 
 from aeroledger.schemas import RELEASE_HEADER
 from aeroledger.session import run_together, side_session
-from aeroledger.sinks.folders import published, published_partitions, write_partitions
+from aeroledger.sinks.commits import Commits, Entry
+from aeroledger.sinks.folders import published
+from aeroledger.sinks.release_parts import finish_release
+from aeroledger.sources.csv_releases import resolve_release
+from aeroledger.storage import VERSIONS, Location
 from aeroledger.workspace import new_folder
 
 # RFC 4180 quoting, cells exactly as they are, and times in UTC.
@@ -43,14 +49,17 @@ def release_name(dataset: str, start: date | None, end: date | None) -> str:
     return f"{dataset}_{start}_{end}" if start and end else f"{dataset}_undated"
 
 
-def airframe_history_path(folder: str, start: date | None, end: date | None) -> str:
+def airframe_history_path(folder: str, start: date | None, end: date | None, prefix: str = "") -> str:
     """Where `folder` keeps the ADS-B release of a range of days."""
-    return f"{folder}/{release_name('adsb', start, end)}.csv.gz"
+    return f"{folder}/{prefix}{release_name('adsb', start, end)}.csv.gz"
 
 
-def write_csv_release(rows: DataFrame, path: str) -> None:
-    """Publish `rows` at `path`, gzipped if that ends in .gz. An empty release has a header too."""
-    names = rows.columns
+def write_csv_release(rows: DataFrame, path: str, extendable: bool = False, after: str | None = None) -> str:
+    """Publish `rows` as `path`, gzipped if that ends in .gz, and return where they lie. No rows still have a header.
+
+    An `extendable` release gets a manifest. Rows can then be published `after` it, which takes over its parts.
+    """
+    spark, names = rows.sparkSession, rows.columns
     if len({name.lower() for name in names}) < len(names):
         # Only a case-sensitive session writes columns that differ in case alone, so the rows are handed to one.
         handover = new_folder(rows.sparkSession, "handover")
@@ -58,8 +67,11 @@ def write_csv_release(rows: DataFrame, path: str) -> None:
         numbered.withColumn("place", F.monotonically_increasing_id()).write.parquet(handover)
         session = side_session(rows.sparkSession, {"spark.sql.caseSensitive": "true"})
         rows = session.read.parquet(handover).orderBy("place").drop("place").toDF(*names)
-    with published(rows.sparkSession, path) as draft:
+    with _committed(Location(spark, path)) as draft:
         _csv_writer(rows, gzipped=path.endswith(".gz")).save(draft)
+        if extendable or after:
+            finish_release(Location(spark, draft), after)
+    return resolve_release(spark, path)
 
 
 def with_release_header(airframe_days: DataFrame, *leading: str) -> DataFrame:
@@ -67,24 +79,35 @@ def with_release_header(airframe_days: DataFrame, *leading: str) -> DataFrame:
     return airframe_days.selectExpr(*leading, *(f"{column} AS `{cell}`" for column, cell in RELEASE_HEADER.items()))
 
 
-def write_airframe_history(airframe_days: DataFrame, path: str) -> None:
-    """Publish the aircraft-days of many days as one CSV release."""
-    write_csv_release(with_release_header(airframe_days), path)
+def write_airframe_history(airframe_days: DataFrame, path: str, after: str | None = None) -> str:
+    """Publish the aircraft-days of many days as one extendable CSV release."""
+    return write_csv_release(with_release_header(airframe_days), path, extendable=True, after=after)
 
 
-def write_airframe_release(airframe_days: DataFrame, folder: str, days: Iterable[date], *extra: str) -> None:
-    """Replace the releases of `days`, under `parquet/day=DAY` and as gzip CSV under `csv/day=DAY`.
+def write_airframe_release(airframe_days: DataFrame, parquet: str, csv: str, *extra: str) -> None:
+    """Write daily releases into two new folders, as Parquet and as gzip CSV, with one partition `day=DAY` each.
 
     `airframe_days` is read twice and should be stored in release order. The `extra` columns go to Parquet only.
     """
-    spark, days = airframe_days.sparkSession, list(days)
     release = with_release_header(airframe_days, "day", *extra).sortWithinPartitions("day", "time", "icao")
-
-    def write_csv() -> None:
-        with published_partitions(spark, f"{folder}/csv", "day", days) as draft:
-            _csv_writer(release.drop(*extra), gzipped=True).partitionBy("day").save(draft)
-
-    run_together(spark, write_csv, lambda: write_partitions(release, f"{folder}/parquet", "day", days))
+    run_together(
+        airframe_days.sparkSession,
+        lambda: _csv_writer(release.drop(*extra), gzipped=True).partitionBy("day").save(csv),
+        lambda: release.write.partitionBy("day").parquet(parquet),
+    )
+
+
+@contextmanager
+def _committed(release: Location) -> Iterator[str]:
+    """Yield a path that becomes the release: by a rename or, in a versioned folder, by a commit."""
+    commits = Commits(release.spark, release.parent.uri)
+    if commits.is_versioned:
+        version = f"v{uuid.uuid4().hex}"
+        yield (release.parent / VERSIONS / version / release.name).uri
+        commits.commit({release.name: Entry(version=version)})
+    else:
+        with published(release.spark, release.uri) as draft:
+            yield draft
 
 
 def _csv_writer(rows: DataFrame, gzipped: bool) -> DataFrameWriter:

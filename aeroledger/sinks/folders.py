@@ -25,9 +25,9 @@ class Progress:
     def __init__(self, spark: SparkSession, output: str, request: str) -> None:
         self._folder = Location(spark, f"{output}/_progress/{request}")
 
-    def unfinished(self, days: Iterable[date]) -> list[date]:
-        """Those of `days` that no earlier attempt has noted."""
-        finished = set(self._folder.children())
+    def unfinished(self, days: Iterable[date], outdated: Iterable[date]) -> list[date]:
+        """Those of `days` that no earlier attempt has noted, or that have become `outdated` since."""
+        finished = set(self._folder.children()) - set(map(str, outdated))
         return [day for day in days if str(day) not in finished]
 
     def note(self, days: Iterable[date]) -> None:

@@ -5,104 +5,94 @@ A release is one file, or a folder of part files that carries the release's name
 
 import re
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger import schemas
 from aeroledger.functions.times import DATE_SHAPE
-from aeroledger.operators.joins import broadcast_if_small
-from aeroledger.operators.partitioning import deal, task_count
-from aeroledger.sources.tables import is_table, scan_parquet_parts
-from aeroledger.storage import Location
+from aeroledger.sinks.commits import Commits
+from aeroledger.sources.csv_ranges import QUOTING, read_csv, read_header
+from aeroledger.sources.files import list_files, with_content
+from aeroledger.sources.tables import is_table
+from aeroledger.storage import COMMITS, DRAFT_FOLDERS, VERSIONS, Location
 from aeroledger.workspace import materialize
 
-CSV_GLOB = "*.{csv,csv.gz}"
 LATEST = "_latest"
 
+_CSV = r"\.csv(?:\.gz)?"
 _AIRFRAME_CELLS = ("time_text", "icao", *schemas.IDENTITY_COLUMNS)
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader for RFC 4180 files at any depth, plain or gzipped. It refuses a file with an unexpected header."""
-    return spark.read.format("csv").options(
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        escape='"',
-        # By default the parser gives this role to NUL, and then drops a NUL that precedes a quote.
-        charToEscapeQuoteEscaping='"',
-        recursiveFileLookup=True,
-        pathGlobFilter=CSV_GLOB,
-    )
+    """Spark's own reader, set up for one release that this library wrote."""
+    return spark.read.format("csv").options(header=True, multiLine=True, **QUOTING)
 
 
 def resolve_release(spark: SparkSession, path: str) -> str:
-    """`path` itself or, for FOLDER/DATASET_latest, that dataset's release which ends latest and starts earliest."""
+    """Where the release `path` lies. FOLDER/DATASET_latest is the one that ends latest and starts earliest."""
     folder, _, name = path.rpartition("/")
-    if not name.endswith(LATEST):
-        return path
-    pattern = re.compile(rf"{re.escape(name.removesuffix(LATEST))}_{DATE_SHAPE}_({DATE_SHAPE})\.csv(?:\.gz)?")
-    dated = [match for match in map(pattern.fullmatch, Location(spark, folder or ".").children()) if match]
-    if not dated:
-        raise FileNotFoundError(f"there is no release for {path}")
-    return f"{folder or '.'}/{max(dated, key=lambda match: match[1]).string}"
-
-
-def with_line_numbers(cells: DataFrame) -> DataFrame:
-    """Add to a fresh CSV scan `file_path`, the row's release, and `line_no`, its place among that release's rows.
-
-    One task reads a part from start to end, once, so ids grow by one along it. The rows are then dealt over all tasks
-    and stored, and a small table says where each part starts.
+    folder = folder or "."
+    commits = Commits(spark, folder)
+    if name.endswith(LATEST):
+        pattern = re.compile(rf"{re.escape(name.removesuffix(LATEST))}_{DATE_SHAPE}_({DATE_SHAPE}){_CSV}")
+        names = sorted({*Location(spark, folder).children(), *commits.entries})
+        if not (dated := list(filter(None, map(pattern.fullmatch, names)))):
+            raise FileNotFoundError(f"there is no release for {path}")
+        name = max(dated, key=lambda match: match[1]).string
+        path = f"{folder}/{name}"
+    return f"{folder}/{VERSIONS}/{commits[name].version}/{name}" if commits[name].version else path
+
+
+def list_release_parts(spark: SparkSession, path: str) -> DataFrame:
+    """`path` and `size` of every CSV file below `path`, whatever its name begins with, and its release's `file_path`.
+
+    Of the versions in a versioned folder, only the releases of its last commit are listed.
     """
-    located = cells.select("*", F.expr("_metadata.file_path AS _part"), F.monotonically_increasing_id().alias("_id"))
-    located = materialize(deal(located, "_id"))
-    earlier_parts = Window.partitionBy("file_path").orderBy(F.length("_part"), "_part")
-    starts = (
-        located.groupBy("_part")
-        .agg(F.count("*").alias("lines"), F.min("_id").alias("first_id"))
-        .withColumn("file_path", _release_of(F.url_decode(F.replace("_part", F.lit("+"), F.lit("%2B")))))
-        .withColumn("_shift", F.sum("lines").over(earlier_parts) - F.expr("lines + first_id - 1"))
-        .drop("lines", "first_id")
+    files = list_files(Location(spark, path), rf"(?s).*{_CSV}|\d+\.json", skip=DRAFT_FOLDERS)
+    parts = files.where(F.col("path").rlike(rf"{_CSV}\z")).select(
+        F.regexp_replace("path", rf"({_CSV})/part-[^/]*\z", "$1").alias("file_path"), "path", "size"
+    )
+    is_versioned = F.substr("path", F.lit(len(Location(spark, path).uri))).contains(f"/{VERSIONS}/")
+    if parts.where(is_versioned).isEmpty():
+        return parts
+
+    logs = files.withColumn("folder", F.regexp_extract("path", rf"(?s)(.*)/{COMMITS}/\d+\.json\z", 1))
+    entries = F.from_json(F.col("content").cast("string"), "entries map<string, struct<version string>>")["entries"]
+    current = (
+        with_content(logs.where("folder != ''").groupBy("folder").agg(F.max("path").alias("path")))
+        .select("folder", F.explode(entries))
+        .select(F.concat_ws("/", "folder", F.lit(VERSIONS), "value.version", "key").alias("file_path"))
     )
-    numbered = located.join(broadcast_if_small(starts), "_part").withColumn("line_no", F.expr("_id + _shift"))
-    return numbered.drop("_part", "_id", "_shift")
+    return materialize(parts.where(~is_versioned).union(parts.join(current, "file_path", "left_semi")))
+
+
+def scan_release(spark: SparkSession, path: str) -> DataFrame:
+    """`file_path`, `line_no` and the cells of a release of any kind, named by the header of its largest part."""
+    parts = list_release_parts(spark, resolve_release(spark, path))
+    largest = parts.agg(F.max_by("path", "size")).first()[0]
+    if not (header := largest and read_header(largest)):
+        raise FileNotFoundError(f"{path} holds no CSV with a header")
+    return read_csv(parts, header)
 
 
 def scan_airframe_csv(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the ADS-B releases below `path`, null where a cell is empty. Header lines are never rows.
 
-    The rows of CSV files come in order of release and line, in one range for each task, however few the files are.
+    The rows of CSV files come in order of release and line.
     """
     if is_table(path):
         return spark.read.schema(schemas.AIRFRAME_RELEASES).parquet(path)
-    place, header = ("file_path", "line_no"), schemas.RELEASE_HEADER.values()
-    cells = with_line_numbers(csv_reader(spark).schema(schemas.text_fields(header)).load(path))
+    cells = read_csv(list_release_parts(spark, path), list(schemas.RELEASE_HEADER.values()))
     # Files that were glued together byte by byte repeat their header further down.
-    rows = cells.where("NOT (`time` <=> 'time' AND icao <=> 'icao')").select(*place, *header)
-    return rows.toDF(*place, *_AIRFRAME_CELLS).repartitionByRange(task_count(rows), *place).sortWithinPartitions(*place)
+    return cells.where("NOT (`time` <=> 'time' AND icao <=> 'icao')").toDF("file_path", "line_no", *_AIRFRAME_CELLS)
 
 
 def scan_release_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The first cell of every data row of a release of any kind, for counting them."""
-    return csv_reader(spark).option("enforceSchema", True).schema("first_cell string").load(path)
+    """The first cell of every data row of a release that was just written, for counting them."""
+    return csv_reader(spark).schema("first_cell string").load(path)
 
 
 def scan_release_names(spark: SparkSession, path: str) -> DataFrame:
     """The distinct `file_path` of the releases below `path`, without opening them."""
-    if is_table(path):
-        return spark.read.schema("file_path string").parquet(path).distinct()
-    # This listing passes over the same files as the one that `csv_reader` makes.
-    parts = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=CSV_GLOB).load(path)
-    return parts.select(_release_of(F.col("path")).alias("file_path")).distinct()
-
-
-def scan_airframe_release(spark: SparkSession, folder: str, extra: dict[str, str] | None = None) -> DataFrame:
-    """The daily releases in `folder` as aircraft-days, with any `extra` columns (name to type) that they hold."""
-    extra = extra or {}
-    cells = dict.fromkeys(schemas.RELEASE_HEADER.values(), "string") | {"time": "timestamp"}
-    stored = scan_parquet_parts(spark, f"{folder}/parquet", schemas.ddl({"day": "date"} | extra | cells))
-    return stored.selectExpr("day", *(f"`{cell}` AS {name}" for name, cell in schemas.RELEASE_HEADER.items()), *extra)
-
-
-def _release_of(part: Column) -> Column:
-    return F.regexp_replace(part, r"(\.csv(?:\.gz)?)/part-[^/]*\z", "$1")
+    parts = spark.read.schema("file_path string").parquet(path) if is_table(path) else list_release_parts(spark, path)
+    return parts.select("file_path").distinct()

@@ -4,7 +4,7 @@ Tasks list the folders and open the files. Spark's own file sources would pass o
 whose names start with '_' or '.', and would hold all names where the application runs.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -28,22 +28,32 @@ _ENTRIES = pa.schema(
 )
 
 
-def list_files(root: Location, pattern: str, enter: Column | bool = True, missing_ok: bool = False) -> DataFrame:
+def list_folder(folder: Location) -> DataFrame:
+    """`is_folder`, `size`, `modified_at` and `path` of what a folder holds directly, listed by a task."""
+    return _contents(folder.spark.range(1, numPartitions=1).select(F.lit(folder.uri).alias("path")))
+
+
+def list_files(
+    root: Location,
+    pattern: str,
+    enter: Column | bool = True,
+    missing_ok: bool = False,
+    skip: Sequence[str] = WORK_FOLDERS,
+) -> DataFrame:
     """`path`, `size` and `modified_at` of every file below `root` whose whole name matches a regular expression.
 
     The tree is listed now, level by level, and the files are dealt over all tasks. A folder is entered if `enter`
-    holds for its `path`, unless it is one of the WORK_FOLDERS, which hold unfinished and replaced output.
+    holds for its `path`, unless it is one to `skip`: by default those in which this library keeps its own work.
     """
     if not (missing_ok or root.exists()):
         raise FileNotFoundError(root.uri)
-    levels, folders = [], root.spark.range(1, numPartitions=1).select(F.lit(root.uri).alias("path"))
+    levels = [materialize(list_folder(root))]
     while True:
-        levels.append(materialize(folders.mapInArrow(_list_folders, from_arrow_schema(_ENTRIES))))
-        folders = levels[-1].where(F.col("is_folder") & ~file_name("path").isin(*WORK_FOLDERS) & enter).select("path")
+        folders = levels[-1].where(F.col("is_folder") & ~file_name("path").isin(*skip) & enter).select("path")
         if folders.isEmpty():
             files = reduce(DataFrame.union, levels).where(~F.col("is_folder") & matches(file_name("path"), pattern))
             return deal(files.select("path", "size", "modified_at"), "path")
-        folders = deal(folders, "path")
+        levels.append(materialize(_contents(deal(folders, "path"))))
 
 
 def may_hold(days: DayRange | None) -> Column | bool:
@@ -96,6 +106,15 @@ def read_file(uri: str) -> bytes:
         return b""
 
 
+def read_extents(extents: Iterable[Mapping]) -> bytes:
+    """Inside a task, the bytes of some stretches of files (`uri`, `start`, `length`), end to end."""
+    pieces = []
+    for extent in extents:
+        with open_packed(None, extent["uri"]) as stream:
+            pieces.append(stream.read_at(extent["length"], extent["start"]))
+    return b"".join(pieces)
+
+
 def open_packed(content: bytes | None, uri: str | None) -> pa.NativeFile:
     """Inside a task, open an archive that is either held in a table or lies at `uri` and is streamed from there."""
     if content is not None:
@@ -117,6 +136,10 @@ def in_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.Recor
         yield pa.record_batch(list(zip(*batch)), schema=schema)
 
 
+def _contents(folders: DataFrame) -> DataFrame:
+    return folders.mapInArrow(_list_folders, from_arrow_schema(_ENTRIES))
+
+
 def _list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     uris = (uri for batch in batches for uri in batch["path"].to_pylist())
     return in_batches((entry for uri in uris for entry in _entries(uri)), _ENTRIES)

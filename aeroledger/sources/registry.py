@@ -14,7 +14,7 @@ from aeroledger import schemas
 from aeroledger.functions.times import real_date
 from aeroledger.operators.joins import broadcast_if_small
 from aeroledger.operators.partitioning import deal, spread
-from aeroledger.sources.csv_releases import csv_reader, resolve_release, with_line_numbers
+from aeroledger.sources.csv_releases import scan_release
 from aeroledger.sources.files import date_of_path, in_batches, list_files, open_packed, path_below
 from aeroledger.sources.tables import is_table
 from aeroledger.storage import Location
@@ -54,8 +54,7 @@ def scan_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     """The published history with its `row_pos`. Every cell but the date is text, so leading zeros survive."""
     if is_table(path):
         return spark.read.parquet(path)
-    cells = csv_reader(spark).load(resolve_release(spark, path))
-    rows = with_line_numbers(cells).drop("file_path").withColumnRenamed("line_no", "row_pos")
+    rows = scan_release(spark, path).drop("file_path").withColumnRenamed("line_no", "row_pos")
     complaint = F.raise_error(F.concat(F.lit(f"no valid download_date in {path}, row "), F.col("row_pos")))
     return rows.withColumn("download_date", F.ifnull(real_date("download_date"), complaint))
 

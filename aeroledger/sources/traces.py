@@ -25,14 +25,14 @@ from aeroledger.sources.files import (
     may_hold,
     open_packed,
     path_below,
+    read_extents,
     read_file,
 )
-from aeroledger.sources.tables import is_table, scan_parquet_parts, stream_table
+from aeroledger.sources.tables import is_table
 from aeroledger.storage import Location
 
 TRACE_FILE_NAME = r"trace_full_([^/]+)\.json"
 
-_LISTED = "file_path string, export_date date, uri string"
 _DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, tarfile.TarError, UnicodeDecodeError)
 _MEMBERS = pa.schema(
     [
@@ -49,23 +49,27 @@ def list_traces(spark: SparkSession, path: str, days: DayRange | None = None) ->
     """`file_path` and `export_date` of the trace files of `days` at any depth below `path`, without opening any.
 
     A file belongs to the export whose date its path mentions or, if a single day is asked for, to that day. Raw files
-    come with their `uri`, and the rows of a table with their `body`.
+    come with their `uri` and a `stamp` of their size and time, and the rows of a table with their `body`.
     """
     if is_table(path):
         return on_days(spark.read.schema(schemas.TRACE_DOCS).parquet(path), "export_date", days)
     root = Location(spark, path)
     files = list_files(root, r"trace_full_.*\.json", may_hold(days)).select(
-        path_below(root).alias("file_path"), date_of_path(days).alias("export_date"), F.col("path").alias("uri")
+        path_below(root).alias("file_path"),
+        date_of_path(days).alias("export_date"),
+        F.col("path").alias("uri"),
+        F.struct("size", "modified_at").alias("stamp"),
     )
     return on_days(files, "export_date", days)
 
 
 def with_bodies(listed: DataFrame) -> DataFrame:
-    """Replace any `uri` with the `body` of that file, which is null if the file is empty or does not unpack."""
-    if "uri" not in listed.columns:
+    """Replace any `uri` or `extents` with the `body` of that file, which is null if it is empty or does not unpack."""
+    if "body" in listed.columns:
         return listed
-    unread = listed.withColumnRenamed("uri", "body")
-    return map_payloads(unread, "body", lambda uri: _gunzip(read_file(uri)), pa.string())
+    place, read = ("uri", read_file) if "uri" in listed.columns else ("extents", read_extents)
+    unread = listed.drop("stamp").withColumnRenamed(place, "body")
+    return map_payloads(unread, "body", lambda where: _gunzip(read(where)), pa.string())
 
 
 def scan_traces(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
@@ -73,15 +77,6 @@ def scan_traces(spark: SparkSession, path: str, days: DayRange | None = None) ->
     return with_bodies(list_traces(spark, path, days))
 
 
-def stream_traces(spark: SparkSession, path: str, arrivals: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of `list_traces` as a stream. Raw files that are new by now are first noted in the table `arrivals`."""
-    if is_table(path):
-        return stream_table(spark, path, schemas.TRACE_DOCS, files_per_batch)
-    fresh = list_traces(spark, path).join(scan_parquet_parts(spark, arrivals, _LISTED), "file_path", "left_anti")
-    fresh.write.option("maxRecordsPerFile", files_per_batch or 0).parquet(arrivals, mode="append")
-    return stream_table(spark, arrivals, _LISTED, files_per_batch and 1)
-
-
 def scan_trace_archives(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
     """`archive_name` and `export_date` of the .tar.gz archives of `days`, with their `content` or their `uri`."""
     if is_table(path):

@@ -10,7 +10,10 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Where output lies while it is written, while it is being replaced, and after it was replaced.
-STAGING, REPLACING, SUPERSEDED = WORK_FOLDERS = ("_staging", "_replacing", "_superseded")
+STAGING, REPLACING, SUPERSEDED = DRAFT_FOLDERS = ("_staging", "_replacing", "_superseded")
+# Where an output folder says what is current, and where a versioned one keeps its versions.
+COMMITS, VERSIONS = "_commits", "_versions"
+WORK_FOLDERS = (*DRAFT_FOLDERS, COMMITS, VERSIONS)
 
 # The connections that this task has opened, by scheme and authority.
 _FILE_SYSTEMS: dict[str, tuple[fs.FileSystem, str]] = {}

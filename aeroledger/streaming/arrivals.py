@@ -4,6 +4,8 @@ Spark's file stream passes over empty and hidden files, never sees a replaced on
 application runs. Here tasks list the tree, the files that are new are noted in a table, and that table is the stream.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +13,18 @@ from aeroledger.days import day_digests
 from aeroledger.sources.tables import scan_parquet_parts, stream_table
 
 
-def stream_arrivals(listed: DataFrame, day_column: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Note in `table` the rows of a listing that it does not hold yet, and return all its rows as a stream.
+def stream_arrivals(
+    listed: DataFrame, day_column: str, table: str, identity: Sequence[str], files_per_batch: int | None = None
+) -> DataFrame:
+    """Note in `table` the rows of a listing whose `identity` it does not hold yet, and return all its rows as a stream.
 
     A day whose digest is the same on both sides has nothing new, so only the rows of other days are compared.
     """
-    spark, schema = listed.sparkSession, listed.schema.toDDL()
-    noted = scan_parquet_parts(spark, table, schema)
-    now = day_digests(listed, day_column)
-    before = day_digests(noted.where(F.col(day_column).isin(*now)), day_column)
+    spark, schema = listed.sparkSession, listed.schema.toNullable().toDDL()
+    noted = scan_parquet_parts(spark, table, schema).select(day_column, *identity)
+    now = day_digests(listed.select(noted.columns), day_column)
+    before = day_digests(noted.where(F.col(day_column).isin(list(now))), day_column)
     has_news = F.col(day_column).isin([day for day, digest in now.items() if digest != before.get(day)])
-    fresh = listed.where(has_news).join(noted.where(has_news), listed.columns, "left_anti")
+    fresh = listed.where(has_news).join(noted.where(has_news), noted.columns, "left_anti")
     fresh.write.option("maxRecordsPerFile", files_per_batch or 0).parquet(table, mode="append")
     return stream_table(spark, table, schema, files_per_batch and 1)

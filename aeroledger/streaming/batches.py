@@ -1,6 +1,7 @@
 """Running a stream to the end of its input, and tables that take each of its batches exactly once."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +53,13 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        with published(rows.sparkSession, f"{self.path}/{_BATCH}{batch_id}") as draft:
+        with self.writing(rows.sparkSession, batch_id) as draft:
             rows.write.partitionBy(*self.partition_by).parquet(draft)
 
+    def writing(self, spark: SparkSession, batch_id: int) -> AbstractContextManager[str]:
+        """Yield a path to write to, which becomes the folder of one batch."""
+        return published(spark, f"{self.path}/{_BATCH}{batch_id}")
+
     def all_rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table as a log: the rows of all batches, or of those `before` one."""
         return self.read(spark, self.batch_ids(spark, before)).drop("batch")

@@ -101,7 +101,8 @@ def stream_refresh(
         def parse(files: DataFrame, batch_id: int) -> None:
             arrived.write(read_flight_pages(deal(files, "path"), *_FILE), batch_id)
 
-        drain(stream_arrivals(listed.dropna(), "flight_date", f"{output}/arrivals", files_per_batch), output, parse)
+        arrivals = stream_arrivals(listed.dropna(), "flight_date", f"{output}/arrivals", _FILE, files_per_batch)
+        drain(arrivals, output, parse)
 
     earlier = held.batch_ids(spark)[-1:]
     fresh = [batch_id for batch_id in arrived.batch_ids(spark) if not earlier or batch_id > earlier[0]]

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from aeroledger import schemas
 from aeroledger.adsb import consolidation
 from aeroledger.functions.geo import is_on_earth
+from aeroledger.functions.times import utc_date
 from aeroledger.session import side_session
-from aeroledger.sinks.folders import write_partitions
+from aeroledger.sinks.folders import write_partitions, write_table
 from aeroledger.sources.tables import scan_parquet_parts, stream_table
 from aeroledger.storage import Location
 from aeroledger.streaming.batches import BatchTable, KeyedTable, drain, open_state
@@ -45,8 +46,7 @@ def stream_airframe_days(
         done = [name.removeprefix("day=") for name in Location(spark, table).children()]
         fresh = materialize(identities.where(~F.col("day").cast("string").isin(done)))
         if not fresh.isEmpty():
-            airframe_days = consolidation.as_airframe_days(consolidation.pick_survivor(fresh))
-            write_partitions(airframe_days.hint("rebalance", "day"), table, "day")
+            write_partitions(consolidation.pick_survivor(fresh).hint("rebalance", "day"), table, "day")
 
     # Spark ends with an empty batch that lets the watermark close days. At the end of the input all are closed anyway.
     session = side_session(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(not input_ended)})
@@ -61,6 +61,43 @@ def stream_airframe_days(
     return consolidation.as_airframe_days(scan_parquet_parts(spark, table, schemas.AIRFRAME_DAYS))
 
 
+def account_for_positions(
+    spark: SparkSession, source: str, output: str, input_ended: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
+    """Run `stream_airframe_days`, then write to OUTPUT/accounts, and return, what became of each export's rows.
+
+    Every row that was `received` lay `before_day` or `after_day` of its export, was `unusable` for want of a code or
+    a time, is `released`, is `waiting` for its day to finish, or came `too_late`, after it had finished. Spark's own
+    count of dropped rows is of partial aggregates, and is lost in a crash. So a light stream stores receipts for each
+    batch in OUTPUT/receipts, and these are held against the points of the published days.
+    """
+    stream_airframe_days(spark, source, output, input_ended, files_per_batch)
+    receipts = BatchTable(f"{output}/receipts", "export_date date, days_off int, received bigint")
+
+    def note(positions: DataFrame, batch_id: int) -> None:
+        receipts.write(positions.groupBy(*positions.columns).agg(F.count("*").alias("received")), batch_id)
+
+    days_off = F.when(F.isnotnull("icao"), F.datediff(utc_date("event_time"), "export_date"))
+    heard = stream_table(spark, source, schemas.POSITIONS, files_per_batch)
+    drain(heard.select("export_date", days_off.alias("days_off")), receipts.path, note)
+
+    kinds = {"before_day": "< 0", "after_day": "> 0", "unusable": "IS NULL", "in_day": "= 0"}
+    counts = (F.expr(f"sum(IF(days_off {test}, received, 0)) AS {name}") for name, test in kinds.items())
+    exports = receipts.all_rows(spark).groupBy("export_date").agg(F.sum("received").alias("received"), *counts)
+    days = scan_parquet_parts(spark, f"{output}/days", "day date, points bigint")
+    published = days.groupBy(F.col("day").alias("export_date")).agg(F.sum("points").alias("released"))
+    is_closed = F.col("export_date") <= F.lit(days.agg(F.max("day")).first()[0])
+    if not input_ended and (state := open_state(spark, output)):
+        is_closed |= F.col("export_date") < F.lit(state.agg(F.max("key.day")).first()[0])
+    accounts = (
+        exports.join(published, "export_date", "left")
+        .fillna(0)
+        .withColumn("too_late", F.when(is_closed, F.expr("in_day - released")).otherwise(0))
+        .selectExpr("* EXCEPT (in_day)", "in_day - released - too_late AS waiting")
+    )
+    return write_table(accounts, f"{output}/accounts")
+
+
 def stream_sessions(spark: SparkSession, source: str, output: str, files_per_batch: int | None = None) -> DataFrame:
     """Append each finished period of activity to OUTPUT/sessions, and return those together with the open ones.
 

@@ -16,6 +16,12 @@ def airframe_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.stream_airframe_days(spark, source, new_folder(spark, "stream"), input_ended=True)
 
 
+def position_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export, how many streamed positions were released, and how many lay outside its day or came too late."""
+    source = table_path(data_dir, "positions")
+    return positions.account_for_positions(spark, source, new_folder(spark, "stream"), input_ended=True)
+
+
 def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's periods of continuous activity, those still open included."""
     return positions.stream_sessions(spark, table_path(data_dir, "positions"), new_folder(spark, "stream"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroledger import schemas
+from aeroledger.operators.key_index import KeyIndex
 from aeroledger.operators.partitioning import spread
 from aeroledger.registry import history as versions
 from aeroledger.registry.records import content_columns
@@ -21,19 +22,23 @@ def stream_registry_history(
 ) -> DataFrame:
     """Append to OUTPUT/history the content that neither the published `history` nor an earlier batch held.
 
-    Known content never expires, so it lives in tables and not in streaming state. Each row is fingerprinted once
-    and later batches read only that column. Snapshots must arrive in date order. Returns everything appended.
+    Known content never expires, so it lives in an index, OUTPUT/fingerprints. Each row is fingerprinted once, and a
+    batch shuffles only its own. Snapshots must arrive in date order. Returns everything appended.
     """
     published = scan_registry_csv(spark, history)
-    at_start = BatchTable(f"{output}/published_fingerprints", "fingerprint string")
-    at_start.seed(versions.with_fingerprint(spread(published)).select("fingerprint"))
+    if not _index(spark, output).segments():
+        _index(spark, output).add(versions.with_fingerprint(spread(published)), -1)
     text_columns = schemas.text_fields([*content_columns(published), "fingerprint"])
     appended = BatchTable(f"{output}/history", f"download_date date, {text_columns}")
 
     def append(snapshots: DataFrame, batch_id: int) -> None:
-        session = snapshots.sparkSession
-        known = at_start.all_rows(session).union(appended.all_rows(session, before=batch_id).select("fingerprint"))
-        appended.write(versions.unseen_content(versions.align_to_history(snapshots, published), known), batch_id)
+        known, aligned = _index(snapshots.sparkSession, output), versions.align_to_history(snapshots, published)
+        appended.write(versions.unseen_content(aligned, known, before=batch_id), batch_id)
+        known.add(appended.read(known.spark, [batch_id]), batch_id)
 
     drain(stream_table(spark, source, schema, files_per_batch), output, append)
     return appended.all_rows(spark).drop("fingerprint")
+
+
+def _index(spark: SparkSession, output: str) -> KeyIndex:
+    return KeyIndex(spark, f"{output}/fingerprints", "fingerprint")

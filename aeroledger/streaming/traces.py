@@ -1,55 +1,85 @@
 """Decoding trace files into the position table as they arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroledger import schemas
 from aeroledger.adsb import traces
+from aeroledger.days import DayRange, days_present
 from aeroledger.functions.times import utc_date
-from aeroledger.operators.partitioning import spread
-from aeroledger.session import run_together
-from aeroledger.sources.traces import stream_traces
-from aeroledger.streaming.batches import BatchTable, drain
-from aeroledger.workspace import cached
+from aeroledger.operators.partitioning import deal, spread
+from aeroledger.plans.trace_ingest import write_decoded
+from aeroledger.sources.tables import is_table, scan_parquet_parts, stream_table
+from aeroledger.sources.traces import list_traces
+from aeroledger.streaming.arrivals import stream_arrivals
+from aeroledger.streaming.batches import BatchTable, KeyedTable, drain
+
+_COUNTS = ("accepted_files", "rejected_files", "points", "in_day_points")
+_FIGURES = f"{schemas.ddl(dict.fromkeys(_COUNTS, 'bigint'))}, first_time timestamp, last_time timestamp"
+_REJECTIONS = "file_path string, reason string, export_date date"
 
 
 def stream_trace_ingest(
-    spark: SparkSession, source: str, output: str, feed: str = traces.DEFAULT_FEED, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    feed: str = traces.DEFAULT_FEED,
+    files_per_batch: int | None = None,
+    since: date | None = None,
 ) -> DataFrame:
-    """Append the points of good files to OUTPUT/positions, and list every file in OUTPUT/accepted or /quarantine.
+    """Append the points of good files to OUTPUT/positions, and list the others in OUTPUT/quarantine.
 
-    Each file is assessed alone, so none supersedes another. Returns, per export, what these tables now hold.
+    Each file is opened once and assessed alone, so none supersedes another. A batch adds up its own positions per
+    aircraft, and renews OUTPUT/exports for the exports that it touches from those tallies, so no earlier position is
+    read again. Folders of days before `since` are not even listed. Returns what was written per export.
     """
-    positions = BatchTable(f"{output}/positions", schemas.POSITIONS, partition_by=("export_date",))
-    accepted = BatchTable(f"{output}/accepted", "file_path string, export_date date")
-    quarantine = BatchTable(f"{output}/quarantine", "file_path string, reason string, export_date date")
-
-    def ingest(documents: DataFrame, batch_id: int) -> None:
-        with cached(traces.assess_documents(spread(documents))) as assessed:
-            # The first write parses the files and fills the cache for the other two.
-            good = assessed.where("verdict = 'ok'").select("file_path", "export_date")
-            accepted.write(good.hint("rebalance"), batch_id)
-            run_together(
-                documents.sparkSession,
-                lambda: positions.write(traces.explode_traces(assessed, feed), batch_id),
-                lambda: quarantine.write(traces.rejected_files(assessed).hint("rebalance"), batch_id),
-            )
-
-    drain(traces.trace_files(stream_traces(spark, source, f"{output}/arrivals", files_per_batch)), output, ingest)
-    return _written_per_export(accepted.all_rows(spark), quarantine.all_rows(spark), positions.all_rows(spark))
-
-
-def _written_per_export(accepted: DataFrame, quarantine: DataFrame, positions: DataFrame) -> DataFrame:
-    files = (
-        accepted.unionByName(quarantine, allowMissingColumns=True)
-        .groupBy("export_date")
-        .agg(F.expr("count_if(reason IS NULL) AS accepted_files"), F.expr("count(reason) AS rejected_files"))
-    )
-    points = positions.groupBy("export_date").agg(
-        F.expr("count(*) AS points"),
-        F.count_if(utc_date("event_time") == F.col("export_date")).alias("in_day_points"),
-        F.expr("count(DISTINCT icao) AS aircraft"),
-        F.expr("min(event_time) AS first_time"),
-        F.expr("max(event_time) AS last_time"),
+    positions = BatchTable(f"{output}/positions", schemas.POSITIONS)
+    quarantine = BatchTable(f"{output}/quarantine", _REJECTIONS)
+    tallies = BatchTable(f"{output}/tallies", f"icao string, {_FIGURES}, export_date date", ("export_date",))
+    exports = KeyedTable(f"{output}/exports", f"export_date date, {_FIGURES}, aircraft bigint", _latest_figures)
+
+    def ingest(files: DataFrame, batch_id: int) -> None:
+        session = files.sparkSession
+        assessed = traces.assess_documents(spread(files) if is_table(source) else deal(files, "file_path"))
+        with positions.writing(session, batch_id) as decoded, quarantine.writing(session, batch_id) as rejected:
+            written = write_decoded(assessed, decoded, rejected, feed)
+            tallies.write(_tallies(files, written, scan_parquet_parts(session, rejected, _REJECTIONS)), batch_id)
+        days = days_present(tallies.read(session, [batch_id]), "export_date")
+        touched = tallies.all_rows(session).where(F.col("export_date").isin(days))
+        exports.upsert(_added_up(touched, ["export_date"], "count(DISTINCT icao) AS aircraft"), batch_id)
+
+    if is_table(source):
+        documents = stream_table(spark, source, schemas.TRACE_DOCS, files_per_batch)
+    else:
+        listed = list_traces(spark, source, since and DayRange(since, date.max)).drop("stamp")
+        documents = stream_arrivals(listed, "export_date", f"{output}/arrivals", ["file_path"], files_per_batch)
+    drain(traces.trace_files(documents), output, ingest)
+    return exports.current(spark).select("export_date", *_COUNTS, "aircraft", "first_time", "last_time")
+
+
+def _tallies(files: DataFrame, positions: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The figures of one batch per export and aircraft. Its files are counted in rows without an aircraft."""
+    points = positions.select(
+        "export_date",
+        "icao",
+        F.lit(1).alias("points"),
+        (utc_date("event_time") == F.col("export_date")).cast("int").alias("in_day_points"),
+        F.col("event_time").alias("first_time"),
+        F.col("event_time").alias("last_time"),
     )
-    return files.join(points, "export_date", "left").fillna(0)
+    verdicts = files.selectExpr("export_date", "1 AS accepted_files", "0 AS rejected_files")
+    verdicts = verdicts.union(rejected.selectExpr("export_date", "-1", "1"))
+    return _added_up(points.unionByName(verdicts, allowMissingColumns=True), ["export_date", "icao"])
+
+
+def _added_up(figures: DataFrame, keys: list[str], *further: str) -> DataFrame:
+    sums = (f"ifnull(sum({name}), 0) AS {name}" for name in _COUNTS)
+    times = "min(first_time) AS first_time", "max(last_time) AS last_time"
+    return figures.groupBy(*keys).agg(*map(F.expr, (*sums, *times, *further)))
+
+
+def _latest_figures(versions: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*versions.drop("export_date", "batch").columns), "batch")
+    return versions.groupBy("export_date").agg(latest.alias("latest")).select("export_date", "latest.*")

@@ -51,6 +51,7 @@ STATEMENTS = {
     "fusion/registry_activity": fusion.registry_activity,
     "streaming/activity_sessions": streaming.activity_sessions,
     "streaming/last_seen": streaming.last_seen,
+    "streaming/position_accounts": streaming.position_accounts,
     "streaming/appended_registry_content": streaming.registry_history,
 }
 
@@ -69,6 +70,11 @@ def test_streamed_airframe_days_equal_the_batch_statement(spark, data):
     assert_same_rows(streaming.airframe_days(spark, data.dir), data.sql("adsb/airframe_days"))
 
 
+def test_appending_by_parts_equals_the_statements_of_the_full_jobs(spark, awkward):
+    assert_same_rows(adsb.append_by_parts(spark, awkward.dir), awkward.sql("adsb/extended_release"))
+    assert_same_rows(registry.indexed_release(spark, awkward.dir), awkward.sql("registry/merged_history"))
+
+
 def test_fingerprints_are_equal_exactly_for_equal_content(spark, data):
     result = registry.fingerprints(spark, data.dir).toArrow()
     assert_same_rows(result.drop_columns("fingerprint"), data.sql("registry/repeated_content"))

@@ -81,7 +81,7 @@ def test_a_header_in_the_middle_of_a_release_is_not_a_row(spark, tmp_path):
 
 def test_a_csv_with_another_header_is_refused(spark, tmp_path):
     files.put(tmp_path / "swapped.csv", files.csv_text(2 * [sorted(schemas.RELEASE_HEADER.values())]))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="swapped.csv has the header"):
         csv_releases.scan_airframe_csv(spark, str(tmp_path)).collect()
 
 

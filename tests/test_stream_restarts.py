@@ -16,7 +16,7 @@ from aeroledger.storage import Location
 from aeroledger.streaming import batches, fleet, forms, positions, registry, traces
 from aeroledger.streaming import queries as streaming
 from tests.support import files
-from tests.support.awkward import DAY, MIDNIGHT
+from tests.support.awkward import DAY, MIDNIGHT, trace_body
 from tests.support.data import assert_same_rows, write_rows
 from tests.support.plain import grouped
 
@@ -153,3 +153,31 @@ def test_every_trace_file_is_decoded_once(spark, awkward, tmp_path, interrupted)
     rows, inputs = awkward.rows("trace_docs"), (str(tmp_path / "in"), str(tmp_path / "out"))
     result = interrupted(FolderTree(), [rows[1::2], rows[::2]], lambda: traces.stream_trace_ingest(spark, *inputs))
     assert_same_rows(result, streaming.trace_ingest(spark, awkward.dir))
+
+
+def test_a_later_run_opens_no_finished_file_and_reads_no_old_position(spark, tmp_path):
+    def run(*documents: tuple[str, str | None]) -> list[tuple]:
+        rows = [{"file_path": f"2026-03-01/{name}.json", "body": body} for name, body in documents]
+        figures = traces.stream_trace_ingest(spark, files.put_traces(tmp_path / "in", rows), str(tmp_path / "out"))
+        return [row[1:6] for row in figures.collect()]
+
+    assert run(("trace_full_a", trace_body(icao="a"))) == [(1, 0, 1, 1, 1)]
+    # What the first run has read and written is damaged on purpose, so that reading it again would show.
+    for path in [*tmp_path.glob("in/*/*"), *tmp_path.glob("out/positions/batch=*/*/*.parquet")]:
+        path.write_bytes(b"unreadable")
+    files.put(tmp_path / "in/2026-03-01/_late/trace_full_empty.json", "")
+    assert run(("more/trace_full_a", trace_body(icao="a")), ("trace_full_b", trace_body(icao="b"))) == [(3, 1, 3, 3, 2)]
+
+
+def test_every_position_is_accounted_for(spark, tmp_path):
+    def heard(export: int, *hours: int) -> list[dict]:
+        day, midnight = DAY + timedelta(export), MIDNIGHT + timedelta(export)
+        return [{"icao": "a", "export_date": day, "event_time": midnight + timedelta(hours=hour)} for hour in hours]
+
+    feed, output = Feed(tmp_path, "positions"), str(tmp_path / "out")
+    feed.deliver([heard(0, -1, 1, 1, 25, 26) + heard(2, 5) + [{"export_date": DAY, "event_time": MIDNIGHT}]])
+    positions.account_for_positions(spark, feed.path, output)
+    feed.deliver([heard(0, 2, 2, 3) + heard(1, 4) + heard(2, 1)])
+    accounts = positions.account_for_positions(spark, feed.path, output).orderBy("export_date").drop("export_date")
+    assert accounts.columns == ["received", "before_day", "after_day", "unusable", "released", "too_late", "waiting"]
+    assert accounts.collect() == [(9, 1, 2, 1, 2, 3, 0), (1, 0, 0, 0, 0, 1, 0), (2, 0, 0, 0, 0, 0, 2)]
