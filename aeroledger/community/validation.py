@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aeroledger.community.forms import form_records
 from aeroledger.community.syntax import error_detail, json_errors
 from aeroledger.community.tags import tag_type_conflicts
-from aeroledger.functions.evaluation import let
+from aeroledger.functions.evaluation import let, select_nested
 from aeroledger.functions.json_schema import JsonSchema
 
 ROOT = "(root)"
@@ -46,7 +46,7 @@ def validate_records(records: DataFrame, schema: JsonSchema) -> DataFrame:
     ordered = f"sort_array(transform({schema.record_breaches('record')}, breach -> {shown}))"
     is_first = "at = 0 OR one.path != ordered[at - 1].path OR one.rule != ordered[at - 1].rule"
     distinct = let("ordered", ordered, f"filter(ordered, (one, at) -> {is_first})")
-    return records.selectExpr("* EXCEPT (record)", f"inline({distinct})")
+    return select_nested(records, "* EXCEPT (record)", f"inline({distinct})")
 
 
 def validate_submissions(parsed: DataFrame, schema: JsonSchema) -> DataFrame:
@@ -72,7 +72,7 @@ def compare_versions(
     before = ", ".join(f"{number}, {number if older is None else older}" for number, older in preceding.items())
     place = ("file_path", "record_index")
     return (
-        stored.selectExpr(*place, f"stack({len(versions)}, {by_version}) AS (version, breaches)")
+        select_nested(stored, *place, f"stack({len(versions)}, {by_version}) AS (version, breaches)")
         .selectExpr(*place, "version", "explode(breaches) AS breach")
         .groupBy(*place, F.expr(f"{_PATH} AS path"))
         .agg(F.expr(f"sort_array(collect_set(struct(version, {_SENTENCE} AS sentence))) AS found"))

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from aeroledger import schemas
 from aeroledger.fleet import catalogs
-from aeroledger.functions.evaluation import pinned
+from aeroledger.functions.evaluation import pinned, select_nested
 from aeroledger.functions.json_schema import DIALECT, JsonSchema
 from aeroledger.functions.json_values import labelled
 
@@ -39,7 +39,7 @@ def document_breaches(documents: DataFrame, schema: JsonSchema) -> DataFrame:
     unparsable = "array(struct(array() AS path, 'bad_json' AS keyword, NULL AS member, 'is not JSON' AS message))"
     found = f"inline(IF(document IS NULL, {unparsable}, {schema.breaches('document')}))"
     dotted = "IF(size(path) = 0 AND member IS NULL, '(root)', concat_ws('.', path, member)) AS path"
-    breaches = documents.withColumn("document", pinned(labelled("text"))).selectExpr("airline", found)
+    breaches = select_nested(documents.withColumn("document", pinned(labelled("text"))), "airline", found)
     return breaches.selectExpr("airline", dotted, "keyword", "message")
 
 

@@ -1,10 +1,14 @@
 """Keeping Spark from computing a costly value several times."""
 
+import threading
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ANALYSIS_PASSES = "spark.sql.analyzer.maxIterations"
+_ANALYSING = threading.Lock()
+
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` a single time within one expression, however often `use` mentions it."""
@@ -21,6 +25,25 @@ def applied(value: Column | str, use: Callable[[str], str]) -> Column:
     return F.call_function("transform", F.array(value), F.expr(f"given -> {use('given')}"))[0]
 
 
+def select_nested(rows: DataFrame, *expressions: str) -> DataFrame:
+    """`selectExpr` for SQL that nests `let` deeply.
+
+    Spark resolves one lambda after the other and gives up after a set number of passes. That number is raised for just
+    this call, which can make no other query fail.
+    """
+    settings = rows.sparkSession.conf
+    with _ANALYSING:
+        own = settings.get(_ANALYSIS_PASSES, None)
+        settings.set(_ANALYSIS_PASSES, int(settings.get(_ANALYSIS_PASSES)) + 10 * "".join(expressions).count("->"))
+        try:
+            return rows.selectExpr(*expressions)
+        finally:
+            if own is None:
+                settings.unset(_ANALYSIS_PASSES)
+            else:
+                settings.set(_ANALYSIS_PASSES, own)
+
+
 def pinned(value: Column) -> Column:
     """`value` as a new column that later filters read, instead of computing it again.
 

@@ -80,9 +80,9 @@ def unfolded(text: str) -> str:
     return f"IF({has_folds(text)}, {whole}, {text})"
 
 
-def with_long_keys(entries: str) -> str:
-    """The `key` and `value` of each member of a folded object, from the entries that the parser found in it."""
-    before = f"get({entries}, place - 1).value"
-    key = f"IF(startswith({before}, '='), substr({before}, 2), entry.key)"
-    named = f"transform({entries}, (entry, place) -> named_struct('key', {key}, 'value', entry.value))"
-    return f"filter({named}, entry -> NOT startswith(entry.value, '='))"
+def unfolded_keys(pairs: str) -> str:
+    """The true keys of the map that the parser made of a folded object. A long key comes twice, its value second."""
+    own, before = (f"get(map_values({pairs}), {place})" for place in ("place", "place - 1"))
+    holder = f"IF(startswith({own}, '='), {own}, {before})"
+    key = f"IF(key = '' AND startswith({holder}, '='), substr({holder}, 2), key)"
+    return f"transform(map_keys({pairs}), (key, place) -> {key})"

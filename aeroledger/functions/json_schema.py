@@ -119,7 +119,10 @@ class _Place:
 
 
 class JsonSchema:
-    """A schema `document` that was found checkable; any other raises UnsupportedSchema. Its methods return SQL."""
+    """A schema `document` that was found checkable; any other raises UnsupportedSchema.
+
+    Its methods take and return SQL, which is meant for `select_nested`.
+    """
 
     def __init__(self, document: Rules) -> None:
         self.document = document

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroledger.functions.evaluation import applied, let, once, pinned
-from aeroledger.functions.json_folding import COLON, STRING_BODY, folded, parsed, unfolded, with_long_keys
+from aeroledger.functions.json_folding import COLON, STRING_BODY, folded, parsed, unfolded, unfolded_keys
 from aeroledger.functions.text import ColumnOrName, matches, sql_string
 
 STRING_LABEL = ":"
@@ -110,11 +110,12 @@ def members(value: Column) -> Column:
 
 def members_sql(value: str) -> str:
     """`members` as SQL text."""
-    last = "named_struct('key', name, 'value', element_at(backwards.value, int(array_position(backwards.key, name))))"
-    once_each = f"map_from_entries(transform(array_distinct(reverse(backwards.key)), name -> {last}))"
-    mended = let("entries", "map_entries(pairs)", let("backwards", f"reverse({with_long_keys('entries')})", once_each))
-    pairs = parsed(f"IF(startswith({value}, '{{'), {value}, NULL)", "map<string, string>")
-    return let("pairs", pairs, f"IF(array_size(array_distinct(map_keys(pairs))) < size(pairs), {mended}, pairs)")
+    last = "element_at(map_values(pairs), -int(array_position(backwards, name)))"
+    names = "array_distinct(reverse(backwards))"
+    once_each = f"map_from_arrays({names}, transform({names}, name -> {last}))"
+    mended = let("backwards", f"reverse({unfolded_keys('pairs')})", once_each)
+    distinct = f"IF(size(array_distinct(map_keys(pairs))) < size(pairs), {mended}, pairs)"
+    return f"IF(startswith({value}, '{{'), {let('pairs', parsed(value, 'map<string, string>'), distinct)}, NULL)"
 
 
 def elements(value: Column) -> Column:

@@ -8,6 +8,7 @@ import pytest
 
 from aeroledger.community.schema import declared_types, submission_schema
 from aeroledger.fleet import queries as fleet
+from aeroledger.functions.evaluation import select_nested
 from aeroledger.functions.json_schema import TYPE_TESTS, JsonSchema, UnsupportedSchema
 from aeroledger.functions.json_values import labelled
 from aeroledger.plans import community_intake, schema_checks
@@ -62,7 +63,7 @@ def breaches_of(spark, documents: list, values: list) -> list[list[set[tuple]]]:
     """For each value, (path, keyword) of its breaches under each schema."""
     texts = spark.createDataFrame([(json.dumps(value),) for value in values], "text string")
     checks = (f"{JsonSchema(document).breaches('value')} AS rules{number}" for number, document in enumerate(documents))
-    rows = rows_of(materialize(texts.select(labelled("text").alias("value"))).selectExpr(*checks))
+    rows = rows_of(select_nested(materialize(texts.select(labelled("text").alias("value"))), *checks))
     assert all(breach["message"] for row in rows for found in row.values() for breach in found)
     return [[{(tuple(one["path"]), one["keyword"]) for one in found} for found in row.values()] for row in rows]
 
@@ -80,6 +81,13 @@ def test_random_schemas_find_what_a_plain_validator_finds(spark):
     assert len(keywords) == 23
 
 
+def test_rules_hold_far_down(spark):
+    rules, value = {"maxLength": 1}, "long"
+    for _ in range(10):
+        rules, value = {"properties": {"a": {"items": rules}}}, {"a": [value]}
+    assert breaches_of(spark, [rules], [value]) == [[{(("a", "0") * 10, "maxLength")}]]
+
+
 def test_patterns_mean_what_they_mean_in_javascript(spark):
     cases = [
         ("^a$", "a\n", False),
