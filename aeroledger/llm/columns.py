@@ -39,8 +39,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def document_key(id_col: str, text_col: str) -> Column:
-    """What tells documents apart: the id, and a hash of the text for ids that are null or used twice. Never null."""
-    return F.struct(column(id_col).alias("id"), F.hash(text_of(text_col)).alias("version"))
+    """What tells documents apart: the id and, as that may be null or used twice, 128 bits of the text's SHA-256."""
+    digest = F.unhex(F.substring(F.sha2(text_of(text_col), 256), 1, 32))
+    return F.struct(column(id_col).alias("id"), digest.alias("version"))
 
 
 def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
