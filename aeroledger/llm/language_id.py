@@ -5,7 +5,8 @@ scored by naive Bayes on its character n-grams. The Viterbi algorithm then label
 penalty for each change of language, so that a span needs more evidence than one foreign name can give.
 
 Training counts all labelled texts, and tasks add up their counts before the shuffle. N-grams are hashed into a fixed
-number of buckets, which bounds the model for each language. Labelling shuffles nothing.
+number of buckets, which bounds the model for each language, and only the buckets that a language uses are stored, so
+there may be any number of languages. Labelling shuffles nothing.
 """
 
 import unicodedata
@@ -35,8 +36,6 @@ from aeroledger.llm.columns import column, text_of
 from aeroledger.llm.words import Words
 
 UNDETERMINED = "und"
-# Bounds the model that is collected and broadcast. More labels than this are taken for a mistake.
-MAX_LANGUAGES = 400
 # A language writes a script if at least this share of its letters are in it.
 MIN_SCRIPT_SHARE = 0.02
 # The most that one word can count against a language that writes its script, in nats.
@@ -72,14 +71,34 @@ _BUCKETS = 1 << _BUCKET_BITS
 # The share of each language's n-gram distribution that is taken from the mean of all languages.
 _SMOOTHING = 0.01
 _EXCLUDED = -1e4
+# A task hands its counts on before it holds those of more languages than this.
+_LANGUAGES_AT_ONCE = 128
 
 
 class LanguageModel(NamedTuple):
-    """Log weights by n-gram bucket and language, and which scripts (rows) each language (columns) writes."""
+    """Which scripts (rows) each language (columns) `writes`, and the log `weights` of the n-gram buckets it uses.
+
+    The weights of a bucket, and the numbers of their languages in `users`, lie between two consecutive `offsets`.
+    """
 
     languages: list[str]
-    weights: np.ndarray
     writes: np.ndarray
+    offsets: np.ndarray
+    users: np.ndarray
+    weights: np.ndarray
+
+    def evidence(self, grams: list[np.ndarray]) -> np.ndarray:
+        """For each place and language, the summed weights of the buckets that these arrays have at that place."""
+        is_used = np.zeros(_BUCKETS + 1, bool)
+        for buckets in grams:
+            is_used[buckets] = True
+        used, row_of = np.flatnonzero(is_used), np.cumsum(is_used) - 1
+        counts = np.diff(self.offsets)[used]
+        stored = ranges(self.offsets[used], counts)
+        table = np.full((len(used), len(self.languages)), np.log(_SMOOTHING), np.float32)
+        table[owners(offsets_of(counts)), self.users[stored]] = self.weights[stored]
+        table[used == _BUCKETS] = 0
+        return sum(table.take(row_of[buckets], axis=0) for buckets in grams)
 
 
 class _Spelling:
@@ -119,21 +138,25 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     """Learn from every row that has a label other than `und` and a text with a letter. Repeated rows count again."""
     labelled = docs.select(text_of(text_col).alias("text"), column(lang_col).cast("string").alias("lang"))
     labelled = labelled.where(F.col("lang") != UNDETERMINED)
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} different values")
     partial = labelled.mapInArrow(_count_features, "lang string, feature long, uses long")
     totals = partial.groupBy("lang", "feature").agg(F.sum("uses").alias("uses")).toArrow()
+    totals = totals.sort_by([("feature", "ascending"), ("lang", "ascending")])
 
     languages = sorted(totals["lang"].unique().to_pylist())
-    counts = np.zeros((_BUCKETS + _SCRIPTS, len(languages)))
     language = pc.index_in(totals["lang"], pa.array(languages, pa.string())).to_numpy()
-    counts[totals["feature"].to_numpy(), language] = totals["uses"].to_numpy()
-    grams, letters = (part / part.sum(axis=0) for part in (counts[:_BUCKETS], counts[_BUCKETS:]))
-    background = grams.sum(axis=1, keepdims=True) / max(len(languages), 1) + 1e-9
-    weights = np.log((1 - _SMOOTHING) * grams / background + _SMOOTHING).astype(np.float32)
-    writes = letters >= MIN_SCRIPT_SHARE
-    # The added last rows stand for places where no n-gram ends, and for characters that are no letters.
-    return LanguageModel(languages, *(np.pad(rows, ((0, 1), (0, 0))) for rows in (weights, writes)))
+    feature, uses = totals["feature"].to_numpy(), totals["uses"].to_numpy()
+    is_gram = feature < _BUCKETS
+    kind = 2 * language + is_gram
+    share = uses / np.bincount(kind, uses)[kind]
+
+    # One more script stands for characters that are no letters, and one more bucket for places where no n-gram ends.
+    writes = np.zeros((_SCRIPTS + 1, len(languages)), bool)
+    writes[feature[~is_gram] - _BUCKETS, language[~is_gram]] = share[~is_gram] >= MIN_SCRIPT_SHARE
+    bucket, share = feature[is_gram], share[is_gram]
+    background = np.bincount(bucket, share)[bucket] / max(len(languages), 1) + 1e-9
+    weights = np.log((1 - _SMOOTHING) * share / background + _SMOOTHING).astype(np.float32)
+    offsets = offsets_of(np.bincount(bucket, minlength=_BUCKETS + 1))
+    return LanguageModel(languages, writes, offsets, language[is_gram], weights)
 
 
 def identify_languages(
@@ -205,6 +228,8 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     totals = defaultdict(lambda: np.zeros(_BUCKETS + _SCRIPTS))
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
+            if language not in totals and len(totals) == _LANGUAGES_AT_ONCE:
+                yield from _handed_on(totals)
             for chunk in chunks([batch.filter(pc.equal(batch["lang"], language))]):
                 codes, distinct = Words(chunk["text"]).encoded()
                 spelling = _Spelling(distinct)
@@ -212,7 +237,12 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 for buckets in spelling.buckets():
                     totals[language][:_BUCKETS] += np.bincount(buckets, uses, _BUCKETS + 1)[:-1]
                 totals[language][_BUCKETS:] += np.bincount(spelling.scripts, uses, _SCRIPTS + 1)[:-1]
-    for language, counts in totals.items():
+    yield from _handed_on(totals)
+
+
+def _handed_on(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while totals:
+        language, counts = totals.popitem()
         used = np.flatnonzero(counts)
         uses = counts[used].astype(np.int64)
         yield pa.record_batch({"lang": pa.repeat(language, len(used)), "feature": used, "uses": uses})
@@ -230,7 +260,7 @@ def _word_scores(words: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.
 
     written = by_word(model.writes.take(spelling.scripts, axis=0))
     is_candidate = written == written.max(axis=1, keepdims=True)
-    evidence = by_word(sum(model.weights.take(buckets, axis=0) for buckets in spelling.buckets())) / _LONGEST_GRAM
+    evidence = by_word(model.evidence(list(spelling.buckets()))) / _LONGEST_GRAM
     evidence -= evidence.max(axis=1, keepdims=True, where=is_candidate, initial=-np.inf)
     scores = np.where(is_candidate, np.maximum(evidence, -MAX_WORD_EVIDENCE), _EXCLUDED)
     return scores, by_word(spelling.scripts != _NO_LETTER), written.max(axis=1)
