@@ -30,6 +30,7 @@ from aeroledger.llm.batches import (
     extend,
     offsets_of,
     owners,
+    ranges,
     text_bytes,
 )
 from aeroledger.llm.columns import column, text_of
