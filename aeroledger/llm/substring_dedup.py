@@ -7,8 +7,8 @@ holds every long match that those excerpts have. Against any other block they co
 
 1. Anchors are counted, and an excerpt whose anchor occurs once is left where it is.
 2. The other excerpts travel to their blocks. Each block is indexed, and its excerpts are parsed (see `lempel_ziv`).
-3. The excerpts of a crowded anchor are dealt over many blocks. What they repeat across these is found by comparing
-   128-bit fingerprints, of which each block contributes one for each distinct window.
+3. The excerpts of a crowded anchor are dealt over many blocks. Each of these gives a fingerprint for each of its
+   distinct windows. Windows whose fingerprint recurs are routed by it to a second round of blocks, and parsed there.
 4. The long factors return to their documents as spans, and are cut out.
 """
 
@@ -46,6 +46,8 @@ ANCHOR_WORDS = 8
 # An anchor with more excerpts than this is crowded.
 ANCHOR_EXCERPTS = 200
 BLOCK_BYTES = 1 << 20
+# So many equal windows share a block of the second round that none can be left alone in one.
+_WINDOWS_PER_BLOCK = 2000
 
 _SPANS = "array<struct<start: long, length: long>>"
 
@@ -80,19 +82,41 @@ def remove_repeated_passages(
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_excerpts: int) -> DataFrame:
     """Rows of (`key`, `start`, `length`), possibly overlapping, that cover exactly the repeated windows."""
-    key_type = texts.schema["key"].dataType.simpleString()
     wanted = settle(_shared_excerpts(texts, window, anchor_excerpts))
-    findings = settle(
-        texts.join(wanted, "key")
-        .mapInArrow(_excerpts, f"key {key_type}, start long, block long, is_crowded boolean, words binary")
+    findings = settle(_parsed(texts.join(wanted, "key"), window))
+    within = findings.where("fingerprint IS NULL AND words IS NULL")
+
+    # In the second round, a crowded excerpt takes the place of a document, and its windows that of the excerpts.
+    windows = findings.where("fingerprint IS NOT NULL")
+    recurring = windows.groupBy("fingerprint").count().where(F.col("count") > 1)
+    part = F.pmod(F.xxhash64("key", "start"), F.ceil(F.col("count") / _WINDOWS_PER_BLOCK))
+    block = F.xxhash64("fingerprint", part).alias("block")
+    excerpt = F.struct(F.col("skip").alias("start"), "length", block, F.lit(False).alias("is_crowded"))
+    # Copies of one row share their key. Two of them stand for all.
+    twice_at_most = F.array_repeat("excerpt", F.least("count", F.lit(2)).cast("int"))
+    crowded = findings.where("words IS NOT NULL").selectExpr("struct(key, start) AS key", "words AS text").distinct()
+    routed = (
+        join_back(windows, recurring, ["fingerprint"], "inner")
+        .groupBy(F.struct("key", "start").alias("key"), excerpt.alias("excerpt"))
+        .count()
+        .groupBy("key")
+        .agg(F.flatten(F.collect_list(twice_at_most)).alias("excerpts"))
+    )
+    across = _parsed(crowded.join(routed, "key"), window)
+    return within.selectExpr("key", "start + skip AS start", "length").union(
+        across.selectExpr("key.key", "key.start + start + skip", "length")
+    )
+
+
+def _parsed(texts: DataFrame, window: int) -> DataFrame:
+    """Send the `excerpts` of each `text` to their blocks, and return the findings of `_parse`."""
+    place = f"key {texts.schema['key'].dataType.simpleString()}, start long"
+    return (
+        texts.mapInArrow(_excerpts, f"{place}, block long, is_crowded boolean, words binary")
         .repartition("block")
         .sortWithinPartitions("block")
-        .mapInArrow(partial(_parse, window), f"key {key_type}, start long, length long, high long, low long")
+        .mapInArrow(partial(_parse, window), f"{place}, skip long, length long, fingerprint long, words binary")
     )
-    windows = findings.where(F.isnotnull("high"))
-    in_several_blocks = windows.groupBy("high", "low").count().where(F.col("count") > 1)
-    across = join_back(windows, in_several_blocks, ["high", "low"], "left_semi")
-    return findings.where(F.isnull("high")).unionByName(across).select("key", "start", "length")
 
 
 def _shared_excerpts(texts: DataFrame, window: int, anchor_excerpts: int) -> DataFrame:
@@ -166,7 +190,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parse(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The long factors of each block's excerpts, and fingerprints (`high`, `low`) of crowded anchors' windows."""
+    """The long factors of each block's excerpts and, of crowded ones, the `words` and each window's `fingerprint`."""
     for block in _blocks(batches):
         codes = block["words"].dictionary_encode().indices.to_numpy()
         _, distinct, copies = np.unique(codes, return_index=True, return_counts=True)
@@ -186,20 +210,32 @@ def _parse(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         rows = distinct[is_crowded]
         words = Words(block["words"].take(rows))
         starts, offsets = _window_starts(words, window)
-        prints = np.column_stack([sliding(words.hashes(seed), window, chain)[starts] for seed in (1, 2)])
-        chosen = np.unique(prints.view("S16"), return_index=True)[1]
+        prints, chosen = np.unique(sliding(words.hashes(), window, chain)[starts], return_index=True)
         passage = owners(offsets)[chosen]
-        lengths, halves = np.full(len(chosen), window), prints[chosen].view(np.int64).T
-        yield _findings(block, rows[passage], chosen - offsets[passage], lengths, halves)
+        yield _findings(block, rows[passage], chosen - offsets[passage], window, prints.view(np.int64))
+        yield _findings(block, rows, 0, 0, words=block["words"].take(rows))
 
 
 def _findings(
-    block: pa.RecordBatch, rows: np.ndarray, skip: np.ndarray | int, lengths: np.ndarray, halves: Iterable = ()
+    block: pa.RecordBatch,
+    rows: np.ndarray,
+    skip: np.ndarray | int,
+    length: np.ndarray | int,
+    fingerprints: np.ndarray | None = None,
+    words: pa.Array | None = None,
 ) -> pa.RecordBatch:
-    """Spans that begin `skip` words into the excerpts in `rows`, with or without the halves of a fingerprint."""
-    prints = [pa.array(half) for half in halves] or [pa.nulls(len(rows), pa.int64())] * 2
-    columns = [block["key"].take(rows), block["start"].to_numpy()[rows] + skip, lengths, *prints]
-    return pa.record_batch(columns, names=["key", "start", "length", "high", "low"])
+    """Spans that begin `skip` words into the excerpts in `rows`."""
+    zeros = np.zeros(len(rows), np.int64)
+    return pa.record_batch(
+        {
+            "key": block["key"].take(rows),
+            "start": block["start"].take(rows),
+            "skip": zeros + skip,
+            "length": zeros + length,
+            "fingerprint": pa.nulls(len(rows), pa.int64()) if fingerprints is None else fingerprints,
+            "words": pa.nulls(len(rows), pa.binary()) if words is None else words,
+        }
+    )
 
 
 def _cut(jobs: pa.Array) -> list[pa.Array]:
