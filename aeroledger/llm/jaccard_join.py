@@ -3,15 +3,18 @@
 1. Blocks are counted over the corpus. A set with more than d blocks of its own has no partner, which settles most
    documents. Of the rest, equal sets become one.
 2. Each set probes with its d + 1 rarest blocks. Similar sets are sure to share a probe, while blocks that boilerplate
-   makes common are seldom probed. Sets that shared probes connect form a neighbourhood.
-3. Each set is verified against the most typical set of its neighbourhood, its hub. That takes linear time, and it
-   settles a group of close copies of any size.
-4. Sets that are not similar to their hub meet each other in tiles of bounded size. Only the fringe of these outliers,
-   which the triangle inequality cannot rule out, also meets the close sets. In a tile, pairs with a common probe are
-   filtered by Hamming distance and verified.
-
-No link is lost, and no list of pairs is ever built. The work of step 4 grows with the square of a neighbourhood's
-outliers plus its fringe times its close sets, and is spread over the cluster.
+   makes common are seldom probed. The sets with one probe are a bucket.
+3. A set in an oversized bucket is verified against the most typical set of those buckets, its hub. If it is similar,
+   the hub is its leader; any other set is its own. That takes linear time, and a bucket whose sets all have one leader
+   is settled, however large it is.
+4. Each other bucket goes to the best leader among its sets, so a set travels once for all buckets that go together.
+   There the sets are joined on their probes, and each pair is filtered by Hamming distance and verified. What one
+   leader receives is cut into tiles of bounded size, and its close sets meet only the fringe that the triangle
+   inequality cannot rule out.
+
+No link is lost, and no list of pairs is ever built. Buckets are never chained, so a long series of revisions costs in
+proportion to its length. Only the sets that share buckets with one leader's without being close cost quadratic work,
+which is spread over the cluster.
 """
 
 import math
@@ -25,6 +28,8 @@ from aeroledger.llm.parity_sketch import BAND_MASK, Sketcher
 from aeroledger.operators.components import connected_components
 from aeroledger.operators.joins import join_back
 
+# A bucket with more sets than this is oversized.
+BUCKET_SETS = 32
 # A tile holds two slices of about this weight. A set weighs its shingles plus _SET_WEIGHT.
 SLICE_WEIGHT = 1_000_000
 _SET_WEIGHT = 500
@@ -96,8 +101,10 @@ def _classes(
 
 def _linked_sets(sets: DataFrame, sketcher: Sketcher, count_links: bool, slice_weight: int) -> DataFrame:
     """For the `digest` of each distinct set, its `component` and, if they are counted, the `n_links` of each copy."""
-    members = settle(_verified_against_hubs(sets, settle(_probes(sets, sketcher)), sketcher))
-    tiles = _tiles(members.withColumn("is_close", F.lit(False)) if count_links else members, slice_weight)
+    placed = settle(_verified_against_hubs(sets, settle(_probes(sets, sketcher)), sketcher, not count_links))
+    tiles = _tiles(settle(_members(placed).join(sets, "digest")), slice_weight)
+    if count_links:
+        tiles = tiles.join(placed.selectExpr("digest", "probes AS all_probes"), "digest")
     links = tiles.groupBy("hub", "left_slice", "right_slice").applyInArrow(
         lambda tile: sketcher.link_tile(tile, count_links), "src binary, dst binary, partners long"
     )
@@ -106,7 +113,7 @@ def _linked_sets(sets: DataFrame, sketcher: Sketcher, count_links: bool, slice_w
         partners = links.groupBy(F.col("src").alias("digest")).agg(F.sum("partners").alias("partners"))
         sets = sets.join(partners, "digest", "left")
 
-    hub_links = members.where("is_close").selectExpr("digest AS src", "hub AS dst")
+    hub_links = placed.where("is_close").selectExpr("digest AS src", "own_hub.digest AS dst")
     labels = connected_components(hub_links.union(links.select("src", "dst"))).withColumnRenamed("node", "digest")
     n_links = "copies - 1 + ifnull(partners, 0)" if count_links else "bigint(NULL)"
     return sets.join(labels, "digest", "left").selectExpr(
@@ -158,31 +165,46 @@ def _probes(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
     )
 
 
-def _verified_against_hubs(sets: DataFrame, probes: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The sets that share a probe with another, each with its `probes` and its `hub`.
+def _verified_against_hubs(sets: DataFrame, probes: DataFrame, sketcher: Sketcher, use_hubs: bool) -> DataFrame:
+    """The rows of `probes`, those in an oversized bucket with their `own_hub` and how they stand to it.
 
     A set `is_close` if it is similar to the hub, and `is_remote` if it cannot be similar to any that is.
     """
-    probing = probes.select("digest", F.explode("probes").alias("block"))
-    leaders = probing.groupBy("block").agg(F.min("digest").alias("src"))
-    meetings = join_back(probing, leaders, ["block"]).selectExpr("src", "digest AS dst").where("src != dst").distinct()
-    placed = probes.join(connected_components(meetings).withColumnRenamed("node", "digest"), "digest")
-
-    hubs = placed.groupBy("component").agg(F.expr("max(struct(typical, digest)).digest AS digest"))
-    hubs = hubs.join(sets, "digest").selectExpr("component", "digest AS hub", "shingles AS hub_shingles")
+    probing = probes.select("digest", "typical", F.explode("probes").alias("block"))
+    buckets = probing.groupBy("block").agg(F.count("*").alias("sets"), F.expr("max(struct(typical, digest)) AS best"))
+    oversized = buckets.where((F.col("sets") > BUCKET_SETS) & use_hubs)
+    chosen = join_back(probing, oversized, ["block"], "inner").groupBy("digest").agg(F.max("best").alias("own_hub"))
+    hubs = sets.selectExpr("digest AS hub", "shingles AS hub_shingles")
     sizes = F.col("common"), F.col("size"), F.size("hub_shingles")
-    return (
-        join_back(placed.join(sets, "digest"), hubs, ["component"])
+    standings = (
+        join_back(chosen.withColumn("hub", F.col("own_hub.digest")).join(sets, "digest"), hubs, ["hub"])
         .withColumn("common", F.size(F.array_intersect("shingles", "hub_shingles")).cast("long"))
         .withColumns({"is_close": sketcher.is_similar(*sizes), "is_remote": ~sketcher.may_share_partner(*sizes)})
-        .select("digest", "copies", "size", "shingles", "probes", "hub", "is_close", "is_remote")
+        .select("digest", "own_hub", "is_close", "is_remote")
+    )
+    return probes.join(standings, "digest", "left")
+
+
+def _members(placed: DataFrame) -> DataFrame:
+    """The sets of the unsettled buckets, once for each leader (`hub`) that any go to, with the `probes` of those."""
+    leader = "IF(is_close, own_hub, struct(typical, digest)) AS leader"
+    probing = placed.selectExpr("digest", leader, "explode(probes) AS block")
+    buckets = probing.groupBy("block").agg(F.min("leader").alias("worst"), F.max("leader").alias("best"))
+    unsettled = buckets.where("worst != best").selectExpr("block", "best.digest AS hub")
+    standing = (f"({name} AND own_hub.digest = hub) IS TRUE AS {name}" for name in ("is_close", "is_remote"))
+    return (
+        join_back(probing.drop("leader"), unsettled, ["block"], "inner")
+        .groupBy("digest", "hub")
+        .agg(F.collect_list("block").alias("probes"))
+        .join(placed.drop("probes"), "digest")
+        .selectExpr("digest", "hub", "probes", *standing)
     )
 
 
 def _tiles(members: DataFrame, slice_weight: int) -> DataFrame:
     """Copies of the sets for the tiles (`hub`, `left_slice`, `right_slice`) in which they have to meet others.
 
-    The slices of a neighbourhood hold first its remote sets, then its fringe and then its close sets. Close sets are
+    The slices of a hub's members hold first its remote sets, then its fringe and then its close sets. Close sets are
     already connected, so they meet only the fringe, and travel nowhere if there is none.
     """
     busy_slices = math.isqrt(2 * shuffle_partitions(members))

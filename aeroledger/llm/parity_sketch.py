@@ -58,21 +58,23 @@ class Sketcher:
 
         A pair is one set marked `is_left` and one marked `is_right` that have one of their `probes` in common. A pair
         that earlier links connect gives no link, so there are fewer links than sets. It is verified only to
-        `count_links`; each set then also links to itself, with the `copies` of all its partners as `partners`.
+        `count_links`; each set then also links to itself, with the `copies` of all its partners as `partners`. A pair
+        may meet in several tiles, and counts where the least of `all_probes` that it has in common is probed.
         """
         shingles, offsets = list_values(tile["shingles"].combine_chunks())
         probes, probe_offsets = list_values(tile["probes"].combine_chunks())
         is_left, waiting = tile["is_left"].to_numpy(), tile["is_right"].to_numpy().copy()
         sets, sizes, sketches = np.split(shingles, offsets[1:-1]), np.diff(offsets), folded_sketches(shingles, offsets)
-        buckets, bucket_of = np.unique(probes, return_inverse=True)
+        _, bucket_of, bucket_sizes = np.unique(probes, return_inverse=True, return_counts=True)
+        holders, bucket_starts = owners(probe_offsets)[np.argsort(bucket_of)], offsets_of(bucket_sizes)
 
         group, links = np.arange(len(sets)), []
         copies, partners = tile["copies"].to_numpy(), np.zeros(len(sets), np.int64)
         for one in np.flatnonzero(is_left):
             waiting[one] = False
-            is_probed = np.zeros(len(buckets), bool)
-            is_probed[bucket_of[probe_offsets[one] : probe_offsets[one + 1]]] = True
-            meets = np.logical_or.reduceat(is_probed[bucket_of], probe_offsets[:-1])
+            own = slice(probe_offsets[one], probe_offsets[one + 1])
+            own_probes, probed, meets = probes[own], bucket_of[own], np.zeros(len(sets), bool)
+            meets[holders[ranges(bucket_starts[probed], bucket_sizes[probed])]] = True
             others = np.flatnonzero(meets & waiting & (count_links | (group != group[one])))
             distance = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
             most_common = (sizes[one] + sizes[others] - np.maximum(distance, abs(sizes[one] - sizes[others]))) // 2
@@ -82,7 +84,8 @@ class Sketcher:
                     continue
                 common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
                 if self.is_similar(common, sizes[one], sizes[other]):
-                    partners[[one, other]] += copies[[other, one]]
+                    if count_links and _least_common_probe(tile, one, other) in own_probes:
+                        partners[[one, other]] += copies[[other, one]]
                     if is_news:
                         group[group == group[other]] = group[one]
                         links.append((one, other, 0))
@@ -145,3 +148,7 @@ def folded_sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     bits = np.uint64(1) << (shingles & 63).view(np.uint64)
     np.bitwise_xor.at(sketches, (owners(offsets), (shingles >> 6) % sketches.shape[1]), bits)
     return sketches
+
+
+def _least_common_probe(tile: pa.Table, one: int, other: int) -> int:
+    return np.intersect1d(*(tile["all_probes"][row].values.to_numpy() for row in (one, other)))[0]

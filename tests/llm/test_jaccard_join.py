@@ -10,8 +10,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from aeroledger.llm import queries
+from aeroledger.llm import jaccard_join, queries
 from aeroledger.llm.batches import list_values
 from aeroledger.llm.jaccard_join import _tiles, drop_near_duplicates, near_duplicate_classes
 from aeroledger.llm.parity_sketch import BAND_MASK, Sketcher, folded_sketches
@@ -105,6 +106,22 @@ def test_close_sets_meet_only_the_fringe(spark):
     assert met == {(hub, a, b) for hub, a, b in pairs if (a.split()[0], b.split()[0]) in needed}
 
 
+def test_chains_of_revisions_cost_in_proportion_to_their_length(spark, monkeypatch):
+    def chain(name: str, length: int, shift: int) -> list[str]:
+        return [" ".join(f"{name}{start + place}" for place in range(200)) for start in range(0, length * shift, shift)]
+
+    def pairs_in_tiles(length: int) -> int:
+        docs = list(enumerate(chain("a", length, 4) + chain("b", length, 1)))
+        found = near_duplicate_classes(table(spark, docs), 3, 0.9)
+        assert Counter(row.component_id for row in found.collect()) == {0: length, length: length}
+        sides = tiles[-1].groupBy("hub", "left_slice", "right_slice").agg(*map(F.count_if, ("is_left", "is_right")))
+        return sum(row[-2] * row[-1] for row in sides.collect())
+
+    tiles = []
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *given: tiles.append(_tiles(*given)) or tiles[-1])
+    assert pairs_in_tiles(2400) < 5 * pairs_in_tiles(600)
+
+
 def test_dropping_keeps_the_smallest_id_of_each_class(spark):
     text = prose(random.Random(8), 200)
     docs = [(7, text), (2, text + " more"), (None, text.upper()), *ODD_ROWS]
