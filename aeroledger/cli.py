@@ -112,6 +112,7 @@ OPTIONS = {
     "start": _DATE | {"help": "first day of a range"},
     "end": _DATE | {"help": "the day after the last one of a range"},
     "last_day": _DATE,
+    "since": _DATE | {"help": "do not look at earlier days"},
     "undated_as": _DATE,
     "run_date": _DATE | {"help": "default: today"},
     "run_time": {"type": datetime.fromisoformat, "metavar": "ISO_TIME", "help": "default: now"},
@@ -120,6 +121,7 @@ OPTIONS = {
     "files_per_batch": {"type": int},
     "versions": {"type": int, "nargs": "+", "metavar": "NUMBER"},
     "airlines": {"nargs": "+", "metavar": "CODE"},
+    "aliases": {"type": lambda text: tuple(text.rsplit("=", 1)), "nargs": "+", "metavar": "HEADING=COLUMN"},
     "prefix": {"help": "what the names of releases begin with"},
     "report": {"choices": list(fleet_refresh.REPORTS)},
     "bare_json": _SWITCH,

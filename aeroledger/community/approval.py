@@ -86,7 +86,10 @@ def preview(accepted: DataFrame, limit: int = PREVIEW_RECORDS) -> DataFrame:
 
 
 def _indented(batch: str) -> str:
-    """JSON with sorted keys, indented by two spaces. Numbers are read as bytes, which keeps their spelling."""
+    """JSON with sorted keys, indented by two spaces. Numbers are read as bytes, which keeps their spelling.
+
+    A batch that a lenient schema lets nest hundreds of levels deep is filed whole, without indentation.
+    """
 
     def spell(value: object, margin: str) -> str:
         inner = margin + "  "
@@ -99,7 +102,10 @@ def _indented(batch: str) -> str:
             return "[" + ",".join(inner + spell(item, inner) for item in value) + margin + "]"
         return json.dumps(value)
 
-    return spell(json.loads(batch, parse_int=str.encode, parse_float=str.encode), "\n")
+    try:
+        return spell(json.loads(batch, parse_int=str.encode, parse_float=str.encode), "\n")
+    except RecursionError:
+        return batch
 
 
 def _file_user_name(user_name: Column) -> Column:

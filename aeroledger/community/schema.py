@@ -1,6 +1,7 @@
 """The standard schema of a submission, for a store that declares its tags in a table and has no schema document."""
 
 from collections.abc import Mapping
+from copy import deepcopy
 from typing import Any
 
 from aeroledger.functions.json_schema import DIALECT, TYPE_TESTS, Rules
@@ -26,16 +27,12 @@ MAX_UNDECLARED_ENTRIES = 50
 
 def submission_schema(tag_types: Mapping[str, str]) -> dict[str, Any]:
     """The JSON Schema document of a record that has an identifier, no unknown key, and flat tags of these types."""
-    scalar, flat = {"$ref": "#/$defs/scalar"}, {"$ref": "#/$defs/flat"}
-
-    def declaration(json_type: str) -> Rules:
-        return json_type in TYPE_TESTS and {"type": json_type} | (flat if json_type in ("array", "object") else {})
-
+    limits = dict.fromkeys(("maxItems", "maxProperties"), MAX_UNDECLARED_ENTRIES)
     tags = {
         "type": "object",
         "propertyNames": {"pattern": f"^{TAG_NAME}$"},
-        "properties": {name: declaration(json_type) for name, json_type in sorted(tag_types.items())},
-        "additionalProperties": flat | dict.fromkeys(("maxItems", "maxProperties"), MAX_UNDECLARED_ENTRIES),
+        "properties": {name: _declaration(json_type) for name, json_type in sorted(tag_types.items())},
+        "additionalProperties": _flat("array") | _flat("object") | limits,
     }
     return {
         "$schema": DIALECT,
@@ -43,10 +40,6 @@ def submission_schema(tag_types: Mapping[str, str]) -> dict[str, Any]:
         "anyOf": [{"required": [key]} for key in IDENTIFIER_KEYS],
         "properties": {key: {"type": "string"} | rules for key, rules in STRING_KEYS.items()} | {"tags": tags},
         "additionalProperties": False,
-        "$defs": {
-            "scalar": {"type": ["string", "number", "boolean", "null"]},
-            "flat": {"items": scalar, "additionalProperties": scalar},
-        },
     }
 
 
@@ -61,3 +54,24 @@ def declared_types(document: Rules) -> dict[str, str]:
 
     declared = part(part(document, "properties", {}).get("tags"), "properties", {})
     return {name: main_type(part(rules, "type", "string")) for name, rules in declared.items()}
+
+
+def with_tag_types(document: Mapping[str, Any], tag_types: Mapping[str, str]) -> dict[str, Any]:
+    """The document with exactly these tags declared. A tag whose type stays the same keeps all its rules."""
+    renewed, earlier = deepcopy(dict(document)), declared_types(document)
+    tags = renewed.setdefault("properties", {}).setdefault("tags", {})
+    tags["properties"] = {
+        name: tags["properties"][name] if earlier.get(name) == json_type else _declaration(json_type)
+        for name, json_type in sorted(tag_types.items())
+    }
+    return renewed
+
+
+def _declaration(json_type: str) -> Rules:
+    """The rules of a tag of one type. No value fits a type that JSON does not have."""
+    return json_type in TYPE_TESTS and {"type": json_type} | _flat(json_type)
+
+
+def _flat(json_type: str) -> dict[str, Rules]:
+    keyword = {"array": "items", "object": "additionalProperties"}.get(json_type)
+    return {keyword: {"type": ["string", "number", "boolean", "null"]}} if keyword else {}

@@ -1,5 +1,6 @@
 """Publishing the stored submissions, and keeping the tag definitions in step with them."""
 
+import json
 import logging
 from dataclasses import dataclass
 from datetime import date
@@ -7,10 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroledger.community import release, store, tags
+from aeroledger.community.schema import with_tag_types
 from aeroledger.session import run_together
 from aeroledger.sinks.csv_releases import Release, release_name, write_csv_release
 from aeroledger.sinks.folders import published, write_table
+from aeroledger.sources.schema_documents import read_schema_document, schema_versions
 from aeroledger.sources.submissions import scan_submissions, scan_tag_definitions
+from aeroledger.sources.tables import is_table
+from aeroledger.storage import Location
 from aeroledger.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -73,7 +78,10 @@ def check_definitions(spark: SparkSession, submissions: str, definitions: str) -
 
 
 def update_definitions(spark: SparkSession, submissions: str, definitions: str, output: str) -> DefinitionUpdate:
-    """If some stored tag is undeclared, rebuild the definitions from use as OUTPUT/tag_definitions.parquet."""
+    """If some stored tag is undeclared, rebuild the definitions from use as OUTPUT/tag_definitions.parquet.
+
+    If `definitions` is a schema document or a folder of its versions, the next version goes to `output` as well.
+    """
     return renew_definitions(store.read_records(spark, submissions), definitions, output)
 
 
@@ -82,7 +90,9 @@ def renew_definitions(stored: DataFrame, definitions: str, output: str) -> Defin
     update = _compare(stored, definitions)
     if update.needed:
         following = update.changes.selectExpr("tag_name", "next_type AS json_type").dropna()
-        write_table(following.orderBy("tag_name"), f"{output}/tag_definitions.parquet")
+        following = write_table(following.orderBy("tag_name"), f"{output}/tag_definitions.parquet")
+        if not is_table(definitions):
+            _write_next_version(following, definitions, output)
     return update
 
 
@@ -99,3 +109,13 @@ def _compare(stored: DataFrame, definitions: str) -> DefinitionUpdate:
     new_tags = compared.where("declared_type IS NULL").selectExpr("tag_name", "json_type AS next_type")
     needed = not new_tags.isEmpty()
     return DefinitionUpdate(needed, new_tags, tags.evolve_tag_definitions(compared, needed))
+
+
+def _write_next_version(following: DataFrame, definitions: str, output: str) -> None:
+    """Number the renewed document after all earlier ones, unless a run before has written the same."""
+    spark = following.sparkSession
+    document = with_tag_types(read_schema_document(spark, definitions), dict(following.collect()))
+    given, written = (schema_versions(spark, path, missing_ok=True) for path in (definitions, output))
+    if not written or read_schema_document(spark, output) != document:
+        number = max([*given, *written], default=1) + 1
+        Location(spark, f"{output}/submission.v{number}.schema.json").create(json.dumps(document, indent=2) + "\n")

@@ -1,6 +1,7 @@
 """Loading raw registry downloads, and publishing the history of distinct record versions."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,15 +65,17 @@ def publish_history(
     history: str | None = None,
     day: date | None = None,
     undated_as: date | None = None,
+    aliases: Sequence[tuple[str, str]] = (),
 ) -> Release:
     """Merge the snapshot of `day`, or all snapshots, into the published `history`, and publish the result as CSV.
 
     The history starts afresh only if none is given: one that cannot be read is an error, because publishing a day
     alone would lose the past. Whether the dates ever decrease along the new release is logged and written to
-    OUTPUT/date_order/NAME. A release without any row is named by `undated_as`.
+    OUTPUT/date_order/NAME. A release without any row is named by `undated_as`. With `aliases`, a history that has other
+    headings is taken over; see `scan_registry_csv`.
     """
     chosen = on_days(scan_registry_snapshots(spark, snapshots), "download_date", requested_days(day))
-    return publish_snapshots(chosen, output, _published_history(spark, history, output), undated_as)
+    return publish_snapshots(chosen, output, _published_history(spark, history, output, aliases), undated_as)
 
 
 def append_snapshots(
@@ -157,9 +160,11 @@ def _ingest(zips: DataFrame, output: str, layout: volumes.VolumeLayout, codes: D
     return stored.where(F.col("download_date").isin(days)).selectExpr(*records.columns)
 
 
-def _published_history(spark: SparkSession, history: str | None, output: str) -> DataFrame | None:
+def _published_history(
+    spark: SparkSession, history: str | None, output: str, aliases: Sequence[tuple[str, str]] = ()
+) -> DataFrame | None:
     recover(Location(spark, output))
-    return None if history is None else scan_registry_csv(spark, history)
+    return None if history is None else scan_registry_csv(spark, history, aliases)
 
 
 def _digest_of(spark: SparkSession, release: str) -> str | None:

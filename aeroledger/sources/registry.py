@@ -50,11 +50,14 @@ def scan_registry_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_registry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The published history with its `row_pos`. Every cell but the date is text, so leading zeros survive."""
+def scan_registry_csv(spark: SparkSession, path: str, aliases: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """The published history with its `row_pos`. Every cell but the date is text, so leading zeros survive.
+
+    `aliases` pairs the headings of a history that was published elsewhere with the columns that they stand for.
+    """
     if is_table(path):
-        return spark.read.parquet(path)
-    rows = scan_release(spark, path).drop("file_path").withColumnRenamed("line_no", "row_pos")
+        return spark.read.parquet(path).withColumnsRenamed(dict(aliases))
+    rows = scan_release(spark, path).drop("file_path").withColumnsRenamed({"line_no": "row_pos", **dict(aliases)})
     complaint = F.raise_error(F.concat(F.lit(f"no valid download_date in {path}, row "), F.col("row_pos")))
     return rows.withColumn("download_date", F.ifnull(real_date("download_date"), complaint))
 

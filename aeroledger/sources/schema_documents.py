@@ -11,11 +11,11 @@ from aeroledger.storage import Location
 _VERSIONED_NAME = re.compile(r"(?:[^.].*[._-])?v(\d+)(?:\.schema)?\.json")
 
 
-def schema_versions(spark: SparkSession, folder: str) -> dict[int, str]:
+def schema_versions(spark: SparkSession, folder: str, missing_ok: bool = False) -> dict[int, str]:
     """The path of each version in a folder, in ascending order. There must be one at least, and none twice."""
     names = list(filter(None, map(_VERSIONED_NAME.fullmatch, Location(spark, folder).children())))
     paths = {int(name[1]): f"{folder}/{name.string}" for name in names}
-    if not paths:
+    if not (paths or missing_ok):
         raise FileNotFoundError(f"{folder} holds no numbered schema document")
     if len(paths) < len(names):
         raise ValueError(f"{folder} holds two schema documents of one version")

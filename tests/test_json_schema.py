@@ -11,7 +11,7 @@ from aeroledger.fleet import queries as fleet
 from aeroledger.functions.evaluation import select_nested
 from aeroledger.functions.json_schema import TYPE_TESTS, JsonSchema, UnsupportedSchema
 from aeroledger.functions.json_values import labelled
-from aeroledger.plans import community_intake, schema_checks
+from aeroledger.plans import community_intake, community_store, schema_checks
 from aeroledger.workspace import materialize
 from tests.support import files, schema_rules
 from tests.support.data import rows_of, write_tables
@@ -188,6 +188,16 @@ def test_stored_records_are_compared_with_the_version_before(spark, versions, tm
         check(3)
 
 
+def test_a_new_tag_makes_one_next_version_that_keeps_the_other_rules(spark, versions, tmp_path):
+    files.put(tmp_path / "store/one.json", json.dumps({"tags": {"wifi": "yes", "seats": [1]}}))
+    for _ in range(2):
+        community_store.update_definitions(spark, f"{tmp_path}/store", str(versions), f"{tmp_path}/next")
+    (written,) = tmp_path.glob("next/*.json")
+    earlier, renewed = (json.loads(path.read_text()) for path in (versions / "submission.v10.schema.json", written))
+    assert written.name == "submission.v11.schema.json"
+    assert renewed["properties"]["tags"]["properties"].pop("seats")["type"] == "array" and renewed == earlier
+
+
 def test_the_catalog_schema_agrees_with_the_checks_of_the_table(spark, sample):
     typed = fleet.catalog_validation(spark, sample.dir).where("rule NOT IN ('count', 'repeated')").collect()
     absent = {row["airline"] for row in sample.rows("fleet_catalogs") if row["carrier"] is None}

@@ -186,3 +186,10 @@ def test_catalogs_take_their_airline_from_their_file_name(spark, awkward, tmp_pa
 def test_a_table_without_parts_is_empty_and_typed(spark, tmp_path):
     missing = scan_parquet_parts(spark, str(tmp_path / "nothing"), "day date, icao string")
     assert (missing.dtypes, missing.count()) == ([("day", "date"), ("icao", "string")], 0)
+
+
+def test_a_history_with_other_headings_is_read_by_its_aliases(spark, tmp_path):
+    files.put(tmp_path / "history.csv", "day,frame\n2026-01-01,A|B|007\n")
+    aliases = [("day", "download_date"), ("frame", "airframe_id")]
+    rows = registry.scan_registry_csv(spark, str(tmp_path / "history.csv"), aliases)
+    assert_same_rows(rows, [{"row_pos": 1, "download_date": date(2026, 1, 1), "airframe_id": "A|B|007"}])
