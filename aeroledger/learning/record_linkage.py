@@ -22,9 +22,9 @@ from aeroledger.workspace import materialize
 COMPARED = {"model": "aircraft_model", "serial_number": "serial_number", "operator": "registrant_name"}
 
 # A serial number is also compared with one character left out, which forgives one wrong, missing, extra or swapped
-# character. Shorter ones would resemble too many others, and longer texts are no serial numbers.
+# character. Shorter ones would resemble too many others.
 NEAR_SERIAL = "near_serial_number"
-NEAR_SERIAL_LENGTHS = (5, 40)
+SHORTEST_NEAR_SERIAL = 5
 
 MIN_PROBABILITY = 0.5
 
@@ -125,15 +125,16 @@ def _stated_airframes(submissions: DataFrame, airframes: DataFrame) -> DataFrame
 
 def _candidates(submissions: DataFrame, airframes: DataFrame) -> DataFrame:
     """One row per record and airframe that it has evidence for, with the tags `given` and those `agreeing`."""
+    longest = airframes.agg(F.max(F.length("serial_number"))).first()[0] or 0
     unique = (
-        airframes.select("airframe_id", _combinations())
+        airframes.select("airframe_id", _combinations(longest))
         .where("clue IS NOT NULL")
         .groupBy("tags", "clue")
         .agg(F.expr("min(airframe_id) AS airframe_id"), F.expr("min(airframe_id) = max(airframe_id) AS is_unique"))
         .where("is_unique")
     )
     given = ", ".join(f"IF({tag} IS NULL, NULL, '{tag}')" for tag in COMPARED)
-    clues = submissions.select("*", F.expr(f"concat_ws('+', {given}) AS given"), _combinations())
+    clues = submissions.select("*", F.expr(f"concat_ws('+', {given}) AS given"), _combinations(longest))
     return (
         join_back(clues.where("clue IS NOT NULL"), unique, ["tags", "clue"], "inner")
         .groupBy(*_RECORD, "stated_airframe_id", "held_out", "given", "airframe_id")
@@ -141,10 +142,13 @@ def _candidates(submissions: DataFrame, airframes: DataFrame) -> DataFrame:
     )
 
 
-def _combinations() -> Column:
-    """One row per non-empty subset `tags` of the compared values; its `clue` is null if one of them is unknown."""
-    shortest, longest = NEAR_SERIAL_LENGTHS
-    cut = "transform(sequence(1, length(serial_number) + 1), place -> overlay(serial_number, '', place, 1))"
+def _combinations(longest_registered: int) -> Column:
+    """One row per non-empty subset `tags` of the compared values; its `clue` is null if one of them is unknown.
+
+    Spellings travel as hashes. A text that is two characters longer than every registered number can be near none.
+    """
+    shortest, longest = SHORTEST_NEAR_SERIAL, longest_registered + 1
+    cut = "transform(sequence(1, length(serial_number) + 1), place -> xxhash64(overlay(serial_number, '', place, 1)))"
     spellings = f"IF(length(serial_number) BETWEEN {shortest} AND {longest}, array_distinct({cut}), array())"
 
     def clue(tags: Sequence[str]) -> str:

@@ -227,6 +227,9 @@ def test_linkage_recovers_missing_identifiers_and_disputes_wrong_ones(spark, tmp
         history[-1] |= {"airframe_id": f"M|Y|{serial}", "serial_number": serial}
         stated = f'"registration_number": "R{number}", ' if number else ""
         contents[f"typo{number}"] = f'{{{stated}"tags": {{"serial_number": "{serial[:3]}X{serial[4:]}"}}}}'
+    long = {"row_pos": 200, "registration_number": "L", "airframe_id": "M|Z|LONG", "serial_number": "AB12" * 30}
+    history.append(history[0] | long)
+    contents["long"] = f'{{"tags": {{"serial_number": "X{long["serial_number"]}"}}}}'
     contents["vague"] = '{"tags": {"model": "X-1", "operator": "One Trustee"}}'
     files = [{"file_path": f"{name}.json", "content": content} for name, content in contents.items()]
     tables = write_tables(tmp_path, registry_published=history, submission_files=files)
@@ -238,4 +241,5 @@ def test_linkage_recovers_missing_identifiers_and_disputes_wrong_ones(spark, tmp
     assert links["nameless.json"] == ("recovered", "M|X|27")
     assert links["mistaken.json"] == ("disputed", "M|X|28")
     assert links["typo0.json"] == ("recovered", "M|Y|3486784")
+    assert links["long.json"] == ("recovered", "M|Z|LONG")
     assert links["vague.json"] == ("unlinked", None)
