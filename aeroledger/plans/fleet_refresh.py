@@ -44,7 +44,7 @@ Carriers = DataFrame | str | None
 
 
 class FleetData(NamedTuple):
-    """The `pages`, `catalogs` and twins' `marks` of the airlines that can be updated, and the `failed` airlines."""
+    """The `pages`, `catalogs` and twins' `marks` of the airlines that can be updated, and why others `failed`."""
 
     pages: DataFrame
     catalogs: DataFrame
@@ -179,25 +179,10 @@ def refresh_fleets(
 
     Returns one row per airline with its size and wifi figures before and after.
     """
-    return _refresh(source.read(spark, output), output, run_time, carriers)
-
-
-def refresh_in_place(
-    pages: DataFrame, output: str, run_time: datetime, carriers: Carriers = None
-) -> tuple[DataFrame, DataFrame]:
-    """`refresh_fleets` on OUTPUT/catalogs for the next pages of a stream. Also returns each `airline` that failed."""
-    folder = f"{output}/catalogs"
-    data = _updatable(pages, materialize(scan_catalogs(pages.sparkSession, folder, verbatim=True)), folder, output)
-    return _refresh(data, output, run_time, carriers, keep_matches=True), data.failed
-
-
-def _refresh(
-    data: FleetData, output: str, run_time: datetime, carriers: Carriers, keep_matches: bool = False
-) -> DataFrame:
-    spark = data.pages.sparkSession
+    data = source.read(spark, output)
     (entries, headers), before = run_together(
         spark,
-        lambda: _apply(data, run_time, carriers, f"{output}/catalogs", keep_matches),
+        lambda: _apply(data, run_time, carriers, f"{output}/catalogs"),
         lambda: materialize(reports.wifi_stats(data.catalogs)),
     )
     # A row without an entry keeps an airline with an empty catalog in the reports.
@@ -211,6 +196,25 @@ def _refresh(
     return reports.refresh_summary(before, wifi, types, refreshed)
 
 
+def refresh_in_place(
+    pages: DataFrame, output: str, run_time: datetime, carriers: Carriers = None
+) -> tuple[DataFrame, DataFrame]:
+    """Apply the next pages of a stream to OUTPUT/catalogs, and renew the reports from the documents as they are then.
+
+    Only the catalogs of the pages' airlines take part in the update. Returns their headers, and who has failed.
+    """
+    spark, folder = pages.sparkSession, f"{output}/catalogs"
+    stored = scan_catalogs(spark, folder, verbatim=True, airlines=pages.select("airline").distinct())
+    data = _updatable(pages, materialize(stored), folder, output=None)
+    entries, headers = _apply(data, run_time, carriers, folder, keep_matches=True)
+    write_catalogs(headers.where("refreshed"), entries, folder, run_time)
+
+    published = materialize(scan_catalogs(spark, folder))
+    writes = (partial(_write_report, published.where("error IS NULL"), output, name) for name in REPORTS)
+    run_together(spark, *writes, lambda: _without_failed([data.failed, published], output))
+    return headers, data.failed
+
+
 def _apply(
     data: FleetData, run_time: datetime, carriers: Carriers, marks_folder: str | None, keep_matches: bool = False
 ) -> tuple[DataFrame, DataFrame]:
@@ -246,14 +250,15 @@ def _write_report(fleet: DataFrame, output: str, name: str) -> DataFrame:
 
 
 def _without_failed(tables: Sequence[DataFrame], output: str | None) -> list[DataFrame]:
-    """The tables without the airlines that have an `error` in any of them, and then those airlines."""
+    """The tables without the airlines that have an `error` in any of them, and then those errors."""
     errors = [table.where("error IS NOT NULL").select("airline", "error") for table in tables]
     failed = reduce(DataFrame.union, errors)
     if failed.isEmpty():
         if output is not None:
             retire(Location(failed.sparkSession, f"{output}/failed_airlines"))
-        return [*tables, failed.select("airline").limit(0)]
+        return [*tables, failed.limit(0)]
+    failed = failed.distinct()
     failed = materialize(failed) if output is None else write_table(failed, f"{output}/failed_airlines")
     log.warning("left out the airlines of %d unreadable documents, such as: %s", failed.count(), failed.first().error)
     airlines = failed.select("airline").distinct()
-    return [*(table.where("error IS NULL").join(airlines, "airline", "left_anti") for table in tables), airlines]
+    return [*(table.where("error IS NULL").join(airlines, "airline", "left_anti") for table in tables), failed]

@@ -88,21 +88,27 @@ def append_snapshots(
     full, once, and indexed afresh. So is one whose run stopped before it had reached the index.
     """
     chosen = on_days(scan_registry_snapshots(spark, snapshots), "download_date", requested_days(day))
+    return append_through_index(chosen, output, history)
+
+
+def append_through_index(snapshots: DataFrame, output: str, history: str | None = None) -> Release:
+    """`append_snapshots` for snapshots that have been read already."""
+    spark = snapshots.sparkSession
     old, index = _published_history(spark, history, output), KeyIndex(spark, f"{output}/fingerprints", "fingerprint")
     earlier = history and resolve_release(spark, history)
     digest, *span = (index.label() or "").split(" ")
     if history is None or digest != _digest_of(spark, earlier):
-        release = publish_snapshots(chosen, output, old, extendable=True)
+        release = publish_snapshots(snapshots, output, old, extendable=True)
         index.clear()
         index.add(versions.with_fingerprint(release.rows.drop("is_new")), 0, _label(release))
         return release
 
-    unseen = versions.unseen_content(versions.align_to_history(chosen, old), index)
+    unseen = versions.unseen_content(versions.align_to_history(snapshots, old), index)
     new = materialize(unseen.orderBy(*versions.SNAPSHOT_ORDER))
     known_days, new_days = list(map(date.fromisoformat, span)), days_present(new, "download_date")
     if new_days and known_days and new_days[0] < known_days[-1]:
         log.warning("download dates decrease: rows from %s on follow a history that ends later", new_days[0])
-    covered = [*known_days, *days_present(chosen, "download_date")]
+    covered = [*known_days, *days_present(snapshots, "download_date")]
     start, end = min(covered, default=None), max(covered, default=None)
     old_rows = read_manifest(spark, earlier).agg(F.sum("rows")).first()[0]
 

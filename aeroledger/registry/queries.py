@@ -1,7 +1,5 @@
 """Registry queries over a folder of input tables. Those that publish files put them in a new shared folder."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroledger.plans import registry_history
@@ -18,10 +16,10 @@ def daily_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indexed_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """`daily_release` the way it runs daily: a run without snapshots indexes the history, and the next one appends."""
-    snapshots, published = table_paths(data_dir, "registry_snapshots", "registry_published")
-    output = new_folder(spark, "registry")
-    indexed = registry_history.append_snapshots(spark, snapshots, output, published, day=date.min)
-    return registry_history.append_snapshots(spark, snapshots, output, indexed.path).rows
+    snapshots, output = read_table(spark, data_dir, "registry_snapshots"), new_folder(spark, "registry")
+    published = table_path(data_dir, "registry_published")
+    indexed = registry_history.append_through_index(snapshots.limit(0), output, published)
+    return registry_history.append_through_index(snapshots, output, indexed.path).rows
 
 
 def history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

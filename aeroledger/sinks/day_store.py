@@ -40,7 +40,7 @@ class DayStore:
         return f"{self._root(table, self._commits[day].version)}/{self.tables[table]}={day}"
 
     def read(self, table: str, schema: str, days: Iterable[date], *further: str) -> DataFrame:
-        """The rows that a Parquet table has for some days, with any `further` expressions over its files."""
+        """Some days of a Parquet table, whose `schema` includes the date, with any `further` expressions."""
         plain, versioned = [], []
         for day in days:
             if Location(self.spark, self.folder(table, day)).exists():

@@ -16,6 +16,7 @@ from aeroledger.functions.json_folding import STRICT_JSON, folded
 from aeroledger.functions.json_values import elements, labelled, members
 from aeroledger.functions.text import from_file_stem, non_empty
 from aeroledger.functions.times import DATE_SHAPE, real_date
+from aeroledger.operators.partitioning import deal
 from aeroledger.sources.files import list_files, may_hold, with_content
 from aeroledger.sources.tables import is_table
 from aeroledger.storage import Location
@@ -64,12 +65,14 @@ def read_flight_pages(listed: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def scan_catalogs(spark: SparkSession, path: str | None, verbatim: bool = False) -> DataFrame:
+def scan_catalogs(
+    spark: SparkSession, path: str | None, verbatim: bool = False, airlines: DataFrame | None = None
+) -> DataFrame:
     """One row per document AIRLINE.json in the folder `path`. Without that folder there are no catalogs yet.
 
     What a document says about its airline stands under `airline` or, without that, under `carrier`. With `verbatim`,
     documents also bring all that is needed to write them again: the labelled JSON of their other members
-    (`header_source`) and of each entry (`entry_sources`).
+    (`header_source`) and of each entry (`entry_sources`). Given a table of `airlines`, no other document is opened.
     """
     if path is None or is_table(path):
         return spark.read.schema(schemas.FLEET_CATALOGS).parquet(*filter(None, [path])).selectExpr("*", _NO_ERROR)
@@ -77,9 +80,11 @@ def scan_catalogs(spark: SparkSession, path: str | None, verbatim: bool = False)
         schema_version string, generated_at string, aircraft_count int,
         airline {schemas.CARRIER}, carrier string, aircraft array<{schemas.CATALOG_ENTRY}>
     """
-    parsed = _parse(list_files(Location(spark, path), r".*\.json", enter=False, missing_ok=True), document)
+    files = list_files(Location(spark, path), r".*\.json", enter=False, missing_ok=True)
+    files = files.select("*", _airline_of_catalog())
+    parsed = _parse(files if airlines is None else deal(files.join(airlines, "airline", "left_semi"), "path"), document)
     typed = [
-        _airline_of_catalog(),
+        "airline",
         *(f"document.{name}" for name in ("schema_version", "generated_at", "aircraft_count")),
         F.coalesce("document.airline", F.from_json("document.carrier", schemas.CARRIER, STRICT_JSON)).alias("carrier"),
         "document.aircraft",

@@ -90,7 +90,7 @@ def stream_refresh(
     Each saved response is opened once and waits in OUTPUT/pages until its airline's document has taken it. An airline
     with an unreadable page or catalog is listed in OUTPUT/failed_airlines, and its pages wait until that file is
     mended or removed, so it loses no day. Of twins, the one that was matched first is always matched. Days must arrive
-    in order, with all pages of an airline's day together. Returns the figures of `refresh_fleets`.
+    in order, with all pages of an airline's day together. Returns which of the pages' airlines were `refreshed`.
     """
     arrived, held = (BatchTable(f"{output}/pages/{name}", _PAGES) for name in ("arrived", "held"))
     if is_table(source):
@@ -113,12 +113,12 @@ def stream_refresh(
         waiting = waiting.where("error IS NULL").unionByName(materialize(unmended))
         pages = waiting.unionByName(materialize(read_flight_pages(listed.where("page_number IS NULL"), *_FILE)))
 
-    summary, failed = fleet_refresh.refresh_in_place(pages, output, run_time, carriers)
+    headers, failed = fleet_refresh.refresh_in_place(pages, output, run_time, carriers)
     if taken := earlier + fresh:
         held.write(waiting.join(failed, "airline", "left_semi"), taken[-1])
         held.retire(spark, taken[-1])
         arrived.retire(spark, taken[-1] + 1)
-    return summary
+    return headers.select("airline", "refreshed", "aircraft_count")
 
 
 def _latest_entries(versions: DataFrame) -> DataFrame:

@@ -36,9 +36,10 @@ def test_triage_takes_bare_json_and_reports_every_problem(spark, tmp_path):
     inputs = map(tables.path, ("submission_forms", "submission_files", "tag_definitions"))
     verdicts = community_intake.triage_forms(spark, *inputs, str(tmp_path), bare_json=True)
     assert sorted(map(tuple, verdicts.collect())) == [(1, "schema_error", 2, 1), (2, "no_payload", None, 1)]
+    lacking = "lacks registration_number; lacks transponder_code_hex; lacks airframe_id"
     assert {tuple(row) for row in spark.read.parquet(str(tmp_path / "problems")).collect()} == {
         (1, 0, "tags.seats", "tag_type", "tag_conflict", "in use as integer, given as number"),
-        (1, 1, "(root)", "no_identifier", "schema_error", None),
+        (1, 1, "(root)", "no_identifier", "schema_error", f"the record fits no allowed form: {lacking}"),
         (2, None, "(root)", "no_payload", "no_payload", None),
     }
 

@@ -92,7 +92,7 @@ def commit_fails(monkeypatch) -> list:
 def test_a_versioned_output_shows_the_old_day_or_the_new_one_in_all_tables(spark, tmp_path, commit_fails):
     def seen(as_of: int | None = None) -> list[list[str]]:
         store = trace_ingest.open_days(spark, output, as_of)
-        tables = trace_ingest.released_rows(store, [DAY]), store.read("positions", "r string", [DAY])
+        tables = trace_ingest.released_rows(store, [DAY]), store.read("positions", "export_date date, r string", [DAY])
         in_csv = [row[2] for row in files.read_csv_parts(store.folder("release/csv", DAY))[1]]
         return [in_csv, *([row.r for row in table.collect()] for table in tables)]
 

@@ -8,7 +8,7 @@ import pytest
 
 from aeroledger.community.schema import declared_types, submission_schema
 from aeroledger.fleet import queries as fleet
-from aeroledger.functions.evaluation import select_nested
+from aeroledger.functions.evaluation import pinned, select_nested
 from aeroledger.functions.json_schema import TYPE_TESTS, JsonSchema, UnsupportedSchema
 from aeroledger.functions.json_values import labelled
 from aeroledger.plans import community_intake, community_store, schema_checks
@@ -62,8 +62,11 @@ def random_rules(chance: random.Random, depth: int):
 def breaches_of(spark, documents: list, values: list) -> list[list[set[tuple]]]:
     """For each value, (path, keyword) of its breaches under each schema."""
     texts = spark.createDataFrame([(json.dumps(value),) for value in values], "text string")
-    checks = (f"{JsonSchema(document).breaches('value')} AS rules{number}" for number, document in enumerate(documents))
-    rows = rows_of(select_nested(materialize(texts.select(labelled("text").alias("value"))), *checks))
+    checked = texts.coalesce(1).select(pinned(labelled("text")).alias("value"))
+    for number, document in enumerate(documents):
+        checked = select_nested(checked, "*", f"{JsonSchema(document).breaches('value')} AS rules{number}")
+        checked = checked if number % 10 else materialize(checked)
+    rows = rows_of(checked.drop("value"))
     assert all(breach["message"] for row in rows for found in row.values() for breach in found)
     return [[{(tuple(one["path"]), one["keyword"]) for one in found} for found in row.values()] for row in rows]
 
