@@ -1,5 +1,6 @@
 """Days are rebuilt exactly when their input has changed, and a versioned output changes all at once."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -76,11 +77,11 @@ def test_a_backfill_of_changed_days_rebuilds_only_the_day_of_a_late_file(spark,
 
 @pytest.fixture
 def commit_fails(monkeypatch) -> list:
-    """Refuses to rename any output, and stops the job at its commit while the returned list is not empty."""
+    """Refuses to rename any data, and stops the job at its commit while the returned list is not empty."""
     move, failing = Location.move_to, []
 
     def move_no_data(location: Location, target: Location) -> None:
-        assert target.parent.name == COMMITS or "DEFAULT_PARTITION" in location.name or "_progress" in location.uri
+        assert re.search(f"/{COMMITS}/|/_progress/|DEFAULT_PARTITION|/corrections$", target.uri)
         if failing and target.parent.name == COMMITS:
             raise KeyboardInterrupt
         move(location, target)

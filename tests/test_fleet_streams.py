@@ -69,7 +69,8 @@ def test_several_runs_with_a_crash_publish_what_one_refresh_does(spark, awkward,
     run(sum(days[5:], days[1][:1]))
     assert documents(streamed) == documents(once)
     for report in fleet_refresh.REPORTS:
-        assert_same_rows(*(spark.read.parquet(f"{output}/reports/{report}") for output in (streamed, once)))
+        expected = fleet_refresh.publish_report(spark, str(once / "catalogs"), str(once), report)
+        assert_same_rows(spark.read.parquet(f"{streamed}/reports/{report}"), expected)
 
 
 def test_a_failed_airline_catches_up_and_a_twin_stays_matched(spark, tmp_path):

@@ -18,6 +18,7 @@ from tests.support.data import rows_of, write_tables
 from tests.test_community_checks import forms_of
 
 KEYS = ["a", "b", "ab", "", "it's ${x}\\"]
+DEPTHS = [1] * 16 + [2] * 4
 SCALARS = [None, True, False, 0, 1, 1.0, -2.5, 3, 10**20, 10**20 + 1, "", "a", "1", "ab\n", "🛩🛩", "it's ${x}\\"]
 
 
@@ -54,7 +55,7 @@ def random_rules(chance: random.Random, depth: int):
         "patternProperties": lambda: {"^a": inner()},
         "$ref": lambda: "#/$defs/shared",
     }
-    chosen = chance.sample(list(arguments), 2) + chance.sample(list(nested), 2 * bool(depth))
+    chosen = chance.sample(list(arguments), 4 if depth else 2) + chance.sample(list(nested), 3 * bool(depth))
     rules = {keyword: (arguments | nested)[keyword]() for keyword in chosen}
     return rules | ({"then": inner(), "else": inner()} if "if" in rules else {})
 
@@ -73,7 +74,7 @@ def breaches_of(spark, documents: list, values: list) -> list[list[set[tuple]]]:
 
 def test_random_schemas_find_what_a_plain_validator_finds(spark):
     chance = random.Random(3)
-    documents = [random_rules(chance, 1 + n % 2) | {"$defs": {"shared": random_rules(chance, 0)}} for n in range(90)]
+    documents = [random_rules(chance, depth) | {"$defs": {"shared": random_rules(chance, 0)}} for depth in DEPTHS]
     documents.append({"properties": {"a": True}, "patternProperties": {"b$": {}}, "additionalProperties": False})
     values = [*SCALARS, *(random_value(chance) for _ in range(250))]
     keywords = set()
