@@ -1,10 +1,12 @@
 """Packing documents into sequences without changing their order, with cuts at the ends of documents and sentences.
 
-The corpus, in the order of its ids, is divided into sections. A hash picks the documents that open one, each with a
-chance in proportion to its bytes, so the sections, and with them the result, do not depend on how the table is
-partitioned. The texts are shuffled once, by section. A task tokenises a section as it streams by, and `window_cuts`
-finds the best cuts for one stretch of bounded length at a time. Beyond the optimum of the whole corpus, this costs at
-most one cut and one partly filled sequence for each stretch, which holds hundreds of them.
+The corpus, in the order of its ids, is divided into sections. A hash draws documents, each with a chance in proportion
+to its bytes, and every eighth of those opens a section. So sections are of similar size, and neither they nor the
+result depend on how the table is partitioned.
+
+The texts are shuffled once, by section. A task tokenises a section as it streams by, and `window_cuts` finds the best
+cuts for one stretch of whole documents at a time. Beyond the optimum of the whole corpus, this costs about one partly
+filled sequence for each stretch, which holds hundreds of them.
 """
 
 from bisect import bisect_right
@@ -28,10 +30,13 @@ from aeroledger.llm.window_cuts import cheapest_cuts
 from aeroledger.workspace import materialize
 
 SECTION_BYTES = 8 << 20
-# Bounds the openers that are broadcast. In a corpus that would have more, the sections are longer.
-MAX_OPENERS = 500_000
+DRAWS_PER_SECTION = 8
+# Bounds the ids that are collected and broadcast. In a corpus that would have more, the sections are longer.
+MAX_DRAWS = 1_000_000
 STRETCH_TOKENS = 2_000_000
 
+# Towards the length of a stretch, each document counts so many tokens more, which bounds the cuts among tiny ones.
+_DOCUMENT_WEIGHT = 16
 # The low bits of a sequence id count within its section.
 _SECTION_SHIFT = 36
 _PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -132,16 +137,17 @@ def number_sequences(pieces: DataFrame) -> DataFrame:
 
 def _sections(texts: DataFrame, section_bytes: int) -> tuple[Column, int]:
     """The number of each row's section, and how many sections there are."""
-    openers = (
+    drawn = (
         texts.groupBy("id", "lot")
         .agg(F.count("*").alias("copies"), F.sum(F.octet_length("text") + 1).alias("bytes"))
-        .withColumn("draw", F.pmod("lot", F.lit(section_bytes)) / F.col("bytes"))
+        .withColumn("draw", F.pmod("lot", F.lit(section_bytes // DRAWS_PER_SECTION + 1)) / F.col("bytes"))
         .where("draw < 1")
         .orderBy("draw", "lot")
-        .limit(MAX_OPENERS)
+        .limit(MAX_DRAWS)
         .selectExpr("id IS NULL", "id", "lot", f"least(copies, bytes DIV {section_bytes} + 1)")
     )
-    openers = sorted((row[:3], row[3]) for row in openers.collect())
+    numbered = enumerate(sorted(drawn.collect()), start=1)
+    openers = [(row[:3], row[3]) for number, row in numbered if number % DRAWS_PER_SECTION == 0 or row[3] > 1]
     last_sections = list(accumulate((parts for _, parts in openers), initial=0))
     table = Shared(texts.sparkSession, (openers, last_sections))
 
@@ -173,7 +179,7 @@ def _stretches(parts: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
     for part in parts:
         begin = 0
         for end, length in enumerate(part["tokens"].value_lengths().to_pylist(), start=1):
-            tokens += length + 1
+            tokens += length + _DOCUMENT_WEIGHT
             if tokens >= limit:
                 yield pa.concat_batches([*held, part.slice(begin, end - begin)])
                 held, tokens, begin = [], 0, end

@@ -6,7 +6,7 @@ a monotone queue yields that minimum in constant time.
 """
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -20,7 +20,8 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, capacity: int, unpa
     # Costs are scaled so that one more for each window can only break ties.
     scale = len(places)
     at, room, extra = (places * scale).tolist(), capacity * scale, (penalties * scale + 1).tolist()
-    exact_starts = _exact_starts(places, unpadded)
+    exact = _exact_windows(places, unpadded)
+    exact_end, exact_start = next(exact)
     cost, previous = [0], [0]
     queue = deque([(at[0], 0)])
     for cut in range(1, len(at)):
@@ -29,9 +30,10 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, capacity: int, unpa
             queue.popleft()
         least, start = queue[0]
         best = least + room - place
-        for other in exact_starts.get(cut, ()):
-            if cost[other] < best:
-                best, start = cost[other], other
+        while exact_end == cut:
+            if cost[exact_start] < best:
+                best, start = cost[exact_start], exact_start
+            exact_end, exact_start = next(exact)
         best += extra[cut]
         cost.append(best)
         previous.append(start)
@@ -45,12 +47,12 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, capacity: int, unpa
     return places[chosen[::-1]]
 
 
-def _exact_starts(places: np.ndarray, lengths: Sequence[int]) -> dict[int, list[int]]:
-    """For each cut, the cuts that lie exactly one of `lengths` before it."""
-    starts: dict[int, list[int]] = {}
-    for length in lengths:
-        found = np.searchsorted(places, places - length)
-        ends = np.flatnonzero(places[found] == places - length)
-        for end, start in zip(ends.tolist(), found[ends].tolist()):
-            starts.setdefault(end, []).append(start)
-    return starts
+def _exact_windows(places: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """(end, start) of each pair of cuts that lie exactly one of `lengths` apart, by end, and then a pair of zeros."""
+    margin = max(lengths, default=0)
+    cut_at = np.full(margin + places[-1] + 1, -1, np.int32)
+    cut_at[margin + places] = np.arange(len(places))
+    starts = np.empty((len(places), len(lengths)), np.int32)
+    for column, length in enumerate(lengths):
+        starts[:, column] = cut_at[margin + places - length]
+    return zip([*np.nonzero(starts >= 0)[0].tolist(), 0], [*starts[starts >= 0].tolist(), 0])
