@@ -4,6 +4,9 @@ Every stage takes the documents that the stage before it kept. All but the last
 extra ones included, and an empty table stays empty. Null and repeated ids are treated as each operator describes.
 """
 
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +29,11 @@ PASSAGE_WORDS = 50
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or have no language with a score of MIN_LANGUAGE_SCORE.
 
-    The model learns from the documents' own labels. If none has one, every text with a letter stays.
+    The model learns from the documents' own labels in `lang`, so a text in a script that no labelled one uses goes.
+    Without that column, or if no document has a label, every text with a letter stays.
     """
-    model = train_language_model(docs)
-    if not model.languages:
+    model = train_language_model(docs) if "lang" in docs.columns else None
+    if model is None or not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = identify_languages(_set_aside(docs), model)
     return _restore(labelled.where(F.col("score") >= MIN_LANGUAGE_SCORE), docs.columns)
@@ -59,7 +63,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids, its sequence and its offset there."""
+    """One row per piece of a document, with its token ids, its sequence and its offset there.
+
+    A null or empty text is one piece that holds only the end id.
+    """
     pieces = cut_pieces(docs, load_tokenizer(spark), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
@@ -73,9 +80,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` of a data folder. Each result is kept in the shared folder."""
-    folder = new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents` of a data folder. Each result is kept in a new or given `folder`."""
+    folder = folder or new_folder(spark, "corpus")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
@@ -83,6 +90,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def dropped_documents(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """The `doc_id` of each row that a run into `folder` dropped, and the `stage` that dropped it."""
+    names = [name for name, _ in STAGES[:-1]]
+    paths = [table_path(sf_dir, "documents"), *(f"{folder}/{name}" for name in names)]
+    ids = pairwise(spark.read.parquet(path).select("doc_id") for path in paths)
+    losses = (given.exceptAll(kept).withColumn("stage", F.lit(name)) for name, (given, kept) in zip(names, ids))
+    return reduce(DataFrame.union, losses)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Id and text, and all columns but the text in one struct, where no result of an operator can replace them."""
     others = F.struct(*(column(name) for name in docs.columns if name != "text"))

@@ -3,8 +3,9 @@
 import random
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_ROWS, has_extra_columns, table
+from tests.llm.corpora import ODD_ROWS, has_extra_columns, prose, similarity_classes, table, unrepeated_words
 from tests.support.data import rows_of
+from tests.support.plain import grouped
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string, n_words string"
 
@@ -42,6 +43,29 @@ def test_each_stage_removes_what_it_should(spark, library_tokenizer, tmp_path):
     assert library_tokenizer.decode([token for piece in pieces for token in piece["token_ids"]][:-1]) == texts[0]
 
 
+def test_a_run_equals_the_chained_plain_stages(spark, library_tokenizer, tmp_path):
+    chance = random.Random(2)
+    tied, near, passage, long = (prose(chance, words) for words in (30, 200, 55, 40_000))
+    texts = [None, "", "123", tied, tied, f"{near} more", near, f"{long} {passage}", f"{passage} {prose(chance, 90)}"]
+    rows = [*enumerate(texts), (3, tied), (9, passage)]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    lettered = {key: text for key, text in rows if any(map(str.isalpha, text or ""))}
+    copies = grouped(lettered, lambda key: "".join(lettered[key].split()))
+    distinct = sorted(min(keys, key=lambda key: (-len(lettered[key]), key)) for keys in copies.values())
+    classes = similarity_classes([lettered[key] for key in distinct], 5, "0.8")
+    unlike = [key for place, key in enumerate(distinct) if place == min(classes[place])]
+    remains = unrepeated_words([lettered[key] for key in unlike], 50)
+    expected = {key: words for key, words in zip(unlike, remains) if words}
+
+    places = str(tmp_path), str(tmp_path / "stages")
+    pieces = grouped(rows_of(corpus_pipeline.run(spark, *places).orderBy("piece")), lambda piece: piece["doc_id"])
+    ids = {key: [token for piece in own for token in piece["token_ids"]][:-1] for key, own in pieces.items()}
+    assert {key: library_tokenizer.decode(tokens).split() for key, tokens in ids.items()} == expected
+    dropped = grouped(sorted(corpus_pipeline.dropped_documents(spark, *places).collect()), lambda row: row.stage)
+    assert [[row.doc_id for row in lost] for lost in dropped.values()] == [[0, 1, 2], [3, 4], [6], [9]]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
