@@ -1,6 +1,7 @@
 """Community queries over a folder of input tables. Those that publish files put them in a new shared folder."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from aeroledger.community import approval, forms, store, syntax, tags, validatio
 from aeroledger.days import DEFAULT_RUN_DATE
 from aeroledger.operators.partitioning import spread
 from aeroledger.plans import community_intake, community_store
+from aeroledger.session import run_together
 from aeroledger.sources.submissions import read_submission_schema, scan_submissions
 from aeroledger.sources.tables import read_table, table_path, table_paths
 from aeroledger.workspace import new_folder
@@ -27,8 +29,8 @@ def json_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of the submission schema, with its form, record and path."""
-    schema = read_submission_schema(spark, table_path(data_dir, "tag_definitions"))
-    return validation.validate_submissions(_parsed_forms(spark, data_dir), schema)
+    read_schema = partial(read_submission_schema, spark, table_path(data_dir, "tag_definitions"))
+    return validation.validate_submissions(*run_together(spark, partial(_parsed_forms, spark, data_dir), read_schema))
 
 
 def tag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

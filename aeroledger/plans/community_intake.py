@@ -32,10 +32,13 @@ def check_forms(
 
     Here and below, `definitions` is a schema document, a folder of its versions, or a table of the declared tags.
     """
-    schema = read_submission_schema(spark, definitions)
-    parsed = parse_forms(scan_forms(spark, forms), bare_json)
-    parsed = materialize(parsed.select("issue_number", "has_payload", "broken_payload", "records"))
-    known_types = tags.first_types(store.read_records(spark, submissions))
+    needed = "issue_number", "has_payload", "broken_payload", "records"
+    parsed, schema, known_types = run_together(
+        spark,
+        lambda: materialize(parse_forms(scan_forms(spark, forms), bare_json).select(*needed)),
+        lambda: read_submission_schema(spark, definitions),
+        lambda: tags.first_types(store.read_records(spark, submissions)),
+    )
     return CheckedForms(parsed, validation.form_problems(parsed, schema, known_types))
 
 

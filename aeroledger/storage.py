@@ -6,6 +6,7 @@ import posixpath
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,8 @@ STAGING, REPLACING, SUPERSEDED = DRAFT_FOLDERS = ("_staging", "_replacing", "_su
 COMMITS, VERSIONS = "_commits", "_versions"
 WORK_FOLDERS = (*DRAFT_FOLDERS, COMMITS, VERSIONS)
 
+_CHECKSUM_FILE_SYSTEM = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 # The connections that this task has opened, by scheme and authority.
 _FILE_SYSTEMS: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -61,13 +64,13 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        with closing(self._file_system.open(self._path)) as stream:
+        with closing(self._without_checksums().open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
     def create(self, text: str) -> None:
         """Write a small file that must not exist yet. It appears whole or not at all."""
         draft = self.parent / f".{uuid.uuid4().hex}.draft"
-        with closing(self._file_system.create(draft._path)) as stream:
+        with closing(self._without_checksums().create(draft._path)) as stream:
             stream.write(text.encode())
         draft.move_to(self)
 
@@ -81,6 +84,11 @@ class Location:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
+    def _without_checksums(self) -> JavaObject:
+        """Hadoop keeps a checksum beside each local file, which would make one that was edited by hand unreadable."""
+        is_checked = is_instance_of(self.spark.sparkContext._gateway, self._file_system, _CHECKSUM_FILE_SYSTEM)
+        return self._file_system.getRawFileSystem() if is_checked else self._file_system
+
 
 def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a full Hadoop URI, for Python code that runs inside a task."""
