@@ -148,7 +148,8 @@ def _combinations(longest_registered: int) -> Column:
     Spellings travel as hashes. A text that is two characters longer than every registered number can be near none.
     """
     shortest, longest = SHORTEST_NEAR_SERIAL, longest_registered + 1
-    cut = "transform(sequence(1, length(serial_number) + 1), place -> xxhash64(overlay(serial_number, '', place, 1)))"
+    without_one = "hex(xxhash64(overlay(serial_number, '', place, 1)))"
+    cut = f"transform(sequence(1, length(serial_number) + 1), place -> {without_one})"
     spellings = f"IF(length(serial_number) BETWEEN {shortest} AND {longest}, array_distinct({cut}), array())"
 
     def clue(tags: Sequence[str]) -> str:

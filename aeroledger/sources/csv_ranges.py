@@ -39,7 +39,7 @@ _WHOLE_CELLS = re.compile(rb"%s(?:,%s)*+" % (_CELL, _CELL))
 _FALSE_END = "\uffff".encode()
 
 _RECORDS = pa.schema({"file_path": pa.string(), "line_no": pa.int64(), "record": pa.binary()})
-_SURVEY = {"records": "array<bigint>", "ends_inside": "array<boolean>"}
+_FINDINGS = {"records": "array<bigint>", "ends_inside": "array<boolean>"}
 
 
 def read_csv(files: DataFrame, header: Sequence[str]) -> DataFrame:
@@ -84,7 +84,7 @@ def _located(ranges: DataFrame, order: Sequence) -> DataFrame:
     """Add whether each range `begins_inside` a quoted cell, and how many rows of its whole come before it."""
     whole = Window.partitionBy("file_path").orderBy(*order)
     asked = deal(ranges.withColumn("is_followed", F.lead("path").over(whole).isNotNull()), "path", "begin")
-    answers = asked.withColumns({name: F.lit(None).cast(kind) for name, kind in _SURVEY.items()})
+    answers = asked.withColumns({name: F.lit(None).cast(kind) for name, kind in _FINDINGS.items()})
 
     # A range keeps the case, turns it over, or settles it whatever it was. So the case is the parity of the ranges
     # that lead from outside to inside, counted from the last one that settled it.
@@ -92,14 +92,14 @@ def _located(ranges: DataFrame, order: Sequence) -> DataFrame:
     turns = F.coalesce(F.count_if(F.col("ends_inside")[0]).over(earlier), F.lit(0))
     settled = F.max(F.expr("IF(ends_inside[0] = ends_inside[1], turns, 0)")).over(earlier)
     return (
-        asked.mapInArrow(_survey, answers.schema)
+        asked.mapInArrow(_first_pass, answers.schema)
         .withColumn("turns", turns)
         .withColumn("begins_inside", (F.col("turns") - F.coalesce(settled, F.lit(0))) % 2 == 1)
         .withColumn("rows_before", F.coalesce(F.sum(F.expr("records[int(begins_inside)]")).over(earlier), F.lit(0)))
     )
 
 
-def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_pass(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For a start outside and inside a quoted cell: how many rows start in each range, and whether it ends inside."""
     for batch in batches:
         records, endings = [], []
@@ -114,7 +114,7 @@ def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             records.append([max(count - (span["begin"] == 0), 0) for count in counts])
             endings.append([inside and span["end"] is not None for inside in cases])
         found = pa.array(records, pa.list_(pa.int64())), pa.array(endings, pa.list_(pa.bool_()))
-        yield pa.record_batch([*batch.columns, *found], names=[*batch.schema.names, *_SURVEY])
+        yield pa.record_batch([*batch.columns, *found], names=[*batch.schema.names, *_FINDINGS])
 
 
 def _hand_out(header: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

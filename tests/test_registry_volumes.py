@@ -9,7 +9,6 @@ from datetime import date
 from aeroledger.plans.registry_history import ingest_downloads
 from aeroledger.registry import queries as registry
 from aeroledger.registry.downloads import DOWNLOAD_LAYOUT
-from aeroledger.registry.history import with_fingerprint
 from tests.support.data import assert_same_rows, rows_of, write_tables
 
 
