@@ -5,26 +5,43 @@ between a query's and a candidate's entries is a lower bound of their distance,
 2 q.x = |q|^2 + |x|^2 - |q - x|^2, that gives an upper bound of their score. Candidates are scored in the order of
 their bounds, until no bound left can reach the k-th best score (Mico, Oncina and Vidal, 1994).
 
-Queries and candidates meet in blocks of bounded size that are cut by id, so copies of one vector make no hot task,
-and nothing but the pivots is broadcast. How much is eliminated depends on the data: most candidates if the vectors
-are clustered or have few intrinsic dimensions, and almost none if they fill many dimensions evenly.
+The same bound is taken for whole cells, which hold the candidates nearest to one pivot, from the ranges of their
+distances. A query first searches one block of its own cell, and then goes only to the cells that can still reach the
+k-th score found there. A cell is cut by id into blocks of bounded size, so copies of one vector make no hot task, and
+nothing but the pivots and one summary per pivot is broadcast. How much is eliminated depends on the data: most
+candidates if the vectors are clustered or have few intrinsic dimensions, and almost none if they fill many evenly.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeroledger.llm.batches import Step, as_lists, extend, list_values, owners
-from aeroledger.llm.columns import column
+from aeroledger.llm.batches import Step, as_lists, extend, list_values, offsets_of, owners
+from aeroledger.llm.columns import column, long_array
+from aeroledger.operators.partitioning import task_count
 from aeroledger.workspace import materialize
 
 # Pivots are picked from this many vectors. The choice changes the work, never the result.
 PIVOT_SAMPLE_ROWS = 1024
 # Covers the rounding of distances, which are stored in single precision.
 _ROUNDING = 2.0**-21
+_BOUNDS_AT_ONCE = 1 << 16
+# Scores that a long cannot hold are carried as plus or minus this.
+_TOO_LARGE = 2**63 - 1
+
+
+class _Cells(NamedTuple):
+    """For each cell, its number of blocks, its range of distances to each pivot, and its greatest squared length."""
+
+    blocks: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    squares: np.ndarray
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
@@ -47,88 +64,167 @@ def top_k_search(
 
     Both tables have an integer id and an array of integers. The score is their inner product; ties go to the smaller
     id, and a query never finds its own id. A shorter vector is padded with zeros. A row takes no part if its id, its
-    vector or a component is null, or if its squared length does not fit a long. Of rows with one id, the one with
-    the greatest vector counts.
+    vector or a component is null. Of rows with one id, the one with the greatest vector counts. An empty table gives
+    no rows. If a score that belongs in the result does not fit a long, the search fails and names the pair.
     """
     if min(k, pivots, block_rows) < 1:
         raise ValueError("k, pivots and block_rows must be positive")
-    stored = materialize(_usable(candidates, id_col, vector_col))
-    asked = materialize(_usable(queries, id_col, vector_col))
-    measure = _pivot_distances(_choose_pivots(stored, pivots))
-
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(1, math.ceil(stored.count() / block_rows))
-    query_blocks = max(math.ceil(asked.count() / block_rows), math.ceil(cores / candidate_blocks))
-
-    def tiles(rows: DataFrame, own_blocks: int, other_blocks: int, tile: str) -> DataFrame:
-        placed = extend(rows, measure).select(
-            "*",
-            F.pmod(F.xxhash64("id"), F.lit(own_blocks)).alias("own"),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1))).alias("other"),
-        )
-        return placed.withColumn("tile", F.expr(tile)).drop("own", "other").repartition(tasks, "tile")
-
-    # Tiles are heavy for their bytes, so their tasks are counted here and not by the size of the shuffle.
-    tasks = min(4 * candidate_blocks * query_blocks, 16 * cores)
-    asking = tiles(asked, query_blocks, candidate_blocks, f"own * {candidate_blocks} + other")
-    offered = tiles(stored, candidate_blocks, query_blocks, f"other * {candidate_blocks} + own")
-    found = (
-        asking.groupBy("tile")
-        .cogroup(offered.groupBy("tile"))
-        .applyInArrow(lambda left, right: search_block(left, right, k)[0], "query_id long, id long, score long")
+    usable = materialize(_usable(candidates, id_col, vector_col))
+    measure = _pivot_distances(_choose_pivots(usable, pivots))
+    stored = materialize(extend(usable, measure))
+    asked = materialize(extend(_usable(queries, id_col, vector_col), measure))
+    cells = _summarise_cells(stored, block_rows)
+
+    blocks = F.ifnull(F.get(long_array(cells.blocks), "cell"), F.lit(1))
+    own_block = F.pmod(F.xxhash64("id"), blocks)
+    offered = stored.withColumn("block", own_block)
+    at_home = materialize(_search(asked.withColumn("block", own_block), offered, k))
+
+    thresholds = at_home.groupBy(F.col("query_id").alias("id")).agg(
+        F.when(F.count("*") == k, F.min("score")).alias("needed")
+    )
+    demanding = asked.join(thresholds, "id", "left").withColumn("needed", F.ifnull("needed", F.lit(-_TOO_LARGE)))
+    demanding = demanding.withColumn("demand", F.struct("distances", "square", "needed"))
+    travelling = (
+        extend(demanding, _promising_cells(cells))
+        .withColumns({"home_cell": F.col("cell"), "home_block": own_block})
+        .withColumn("cell", F.explode("promising"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .where("cell != home_cell OR block != home_block")
+        .select("cell", "block", "id", "vector", "distances", "needed")
     )
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
+    best = at_home.union(_search(travelling, offered, k)).withColumn("rank", rank).where(F.col("rank") <= k)
+    overflow = F.raise_error(F.format_string("the score of vectors %d and %d does not fit a long", "query_id", "id"))
+    score = F.when(F.abs("score") < _TOO_LARGE, F.col("score")).otherwise(overflow)
+    return best.select("query_id", "rank", F.col("id").alias(id_col), score.alias("score"))
 
 
 def search_block(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[pa.Table, int]:
-    """The best `k` of one block of candidates for each query of a block, and how many scores that took."""
+    """The best `k` of one block of candidates for each query, and how many scores that took.
+
+    If the queries have the column `needed`, lower scores are of no interest.
+    """
     ids, vectors = candidates["id"].to_numpy(), _matrix(candidates["vector"].combine_chunks())
     table = np.ascontiguousarray(_matrix(candidates["distances"].combine_chunks()).T)
-    squares, farthest = np.square(vectors, dtype=float).sum(axis=1), table.max(initial=0)
-    wanted = _matrix(queries["vector"].combine_chunks(), vectors.shape[1])
-    wanted_squares = np.square(wanted, dtype=float).sum(axis=1)
+    query_ids, wanted = queries["id"].to_numpy(), _matrix(queries["vector"].combine_chunks(), vectors.shape[1])
+    distances = _matrix(queries["distances"].combine_chunks())
+    needed = queries["needed"].to_numpy() if "needed" in queries.column_names else np.full(len(wanted), -_TOO_LARGE)
+    squares, wanted_squares = (np.square(rows, dtype=float).sum(axis=1) for rows in (vectors, wanted))
     kind = _exact_type(math.sqrt(squares.max(initial=1) * wanted_squares.max(initial=1)))
     vectors, wanted = vectors.astype(kind), wanted[:, : vectors.shape[1]].astype(kind)
-    asked = zip(queries["id"].to_numpy(), wanted, wanted_squares, queries["distances"].to_numpy())
-    gaps = np.empty_like(table)
-
-    hits, scored = [np.empty((3, 0), np.int64)], 0
-    for query_id, query, square, distances in asked if len(ids) else ():
-        apart = np.abs(np.subtract(table, distances[:, None], out=gaps), out=gaps).max(axis=0).astype(float)
-        apart = np.maximum(apart - _ROUNDING * max(farthest, distances.max()), 0)
-        bounds = ((squares + square) * (1 + _ROUNDING) - apart**2) / 2
-        waiting = np.argsort(-bounds)
-        waiting = waiting[ids[waiting] != query_id]
-
-        best, scores, step, needed = waiting[:0], np.empty(0, np.int64), 8 * k, np.iinfo(np.int64).min
-        while len(waiting) and bounds[waiting[0]] >= needed:
-            batch, waiting = waiting[:step], waiting[step:]
-            fresh = (vectors.take(batch, axis=0) @ query).astype(np.int64)
-            good = fresh >= needed
-            best, scores = np.concatenate([best, batch[good]]), np.concatenate([scores, fresh[good]])
-            leading = np.lexsort((ids[best], -scores))[:k]
-            best, scores = best[leading], scores[leading]
-            needed = scores[-1] if len(scores) == k else needed
-            scored, step = scored + len(batch), min(4 * step, 2048)
-        hits.append(np.stack([np.full(len(best), query_id), ids[best], scores]))
+
+    hits, scored, at_once = [np.empty((3, 0), np.int64)], 0, _BOUNDS_AT_ONCE // max(len(ids), 1) + 1
+    for first in range(0, len(wanted) if len(ids) else 0, at_once):
+        batch = slice(first, first + at_once)
+        bounds = _score_bounds(distances[batch], wanted_squares[batch], table, table, squares)
+        bounds[query_ids[batch, None] == ids] = -np.inf
+        best, count = _score_in_bound_order(wanted[batch], needed[batch].copy(), vectors, ids, bounds, k)
+        hits.append(np.stack([query_ids[batch][best[0]], *best[1:]]))
+        scored += count
     return pa.table(list(np.hstack(hits)), names=["query_id", "id", "score"]), scored
 
 
+def _search(asking: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    """Search each `block` of each `cell` for the queries that were sent to it, which stream past it in batches."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, held = None, []
+        for batch in batches:
+            keys = np.column_stack([batch[name].to_numpy() for name in ("cell", "block", "asks")])
+            edges = [0, *np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]
+            for begin, end in zip(edges, edges[1:]):
+                (*block, asks), rows = keys[begin], batch.slice(begin, end - begin)
+                if block != place:
+                    place, held = block, []
+                if not asks:
+                    held.append(rows)
+                elif held:
+                    yield from search_block(pa.table(rows), pa.Table.from_batches(held), k)[0].to_batches()
+
+    shared = ["cell", "block", "id", "vector", "distances"]
+    needed = F.col("needed") if "needed" in asking.columns else F.lit(-_TOO_LARGE)
+    rows = asking.select(*shared, needed.alias("needed"), F.lit(1).alias("asks"))
+    rows = rows.union(offered.select(*shared, F.lit(None), F.lit(0)))
+    # Blocks are heavy for their bytes, so their tasks are counted here and not by the size of the shuffle.
+    dealt = rows.repartition(task_count(rows), F.xxhash64("cell", "block"))
+    return dealt.sortWithinPartitions("cell", "block", "asks").mapInArrow(run, "query_id long, id long, score long")
+
+
+def _score_bounds(
+    distances: np.ndarray, query_squares: np.ndarray, lows: np.ndarray, highs: np.ndarray, squares: np.ndarray
+) -> np.ndarray:
+    """For each query and each range of pivot distances, a score that no vector in that range exceeds."""
+    apart = np.zeros((len(distances), len(squares)), np.float32)
+    for own, low, high in zip(distances.T[:, :, None], lows, highs):
+        np.maximum(apart, low - own, out=apart)
+        np.maximum(apart, own - high, out=apart)
+    apart = np.maximum(apart.astype(float) - _ROUNDING * max(highs.max(initial=0), distances.max()), 0)
+    return np.maximum(((squares + query_squares[:, None]) * (1 + _ROUNDING) - apart**2) / 2, -float(_TOO_LARGE))
+
+
+def _score_in_bound_order(
+    wanted: np.ndarray, needed: np.ndarray, vectors: np.ndarray, ids: np.ndarray, bounds: np.ndarray, k: int
+) -> tuple[np.ndarray, int]:
+    """Columns of (query's place, id, score), and the number of scores. Uses up `bounds` and raises `needed`."""
+    best, scored, step = np.empty((3, 0), np.int64), 0, 8 * k
+    while len(active := np.flatnonzero(bounds.max(axis=1) >= needed)):
+        step = min(step, len(ids))
+        leading = np.argpartition(bounds[active], -step, axis=1)[:, -step:]
+        rows, places = np.repeat(active, step), leading.ravel()
+        can_reach = bounds[rows, places] >= needed[rows]
+        bounds[rows, places] = -np.inf
+        rows, places = rows[can_reach], places[can_reach]
+        fresh = np.einsum("ij,ij->i", wanted.take(rows, axis=0), vectors.take(places, axis=0))
+        fresh = np.clip(fresh, -_TOO_LARGE, _TOO_LARGE).astype(np.int64)
+
+        best = np.hstack([best, np.stack([rows, ids[places], fresh])[:, fresh >= needed[rows]]])
+        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+        ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
+        needed[best[0, ranks == k]] = best[2, ranks == k]
+        best, scored, step = best[:, ranks <= k], scored + len(rows), min(4 * step, 2048)
+    return best, scored
+
+
 def _exact_type(largest_sum: float) -> type:
     """The fastest type that holds every integer up to `largest_sum`. No part of q.x exceeds |q| |x|."""
-    return np.float32 if largest_sum < 2**23 else np.float64 if largest_sum < 2**52 else np.int64
+    limits = {np.float32: 2**23, np.float64: 2**52, np.int64: 2**62}
+    return next((kind for kind, limit in limits.items() if largest_sum < limit), object)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return (
         rows.select(column(id_col).cast("long").alias("id"), column(vector_col).cast("array<long>").alias("vector"))
-        .where("id IS NOT NULL AND aggregate(vector, 0D, (total, x) -> total + double(x) * x) < 9.2e18")
+        .where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
         .groupBy("id")
         .agg(F.max("vector").alias("vector"))
     )
 
 
+def _summarise_cells(stored: DataFrame, block_rows: int) -> _Cells:
+    """Collects one row per pair of pivots. No cell is empty, as each holds its own pivot."""
+    ranges = (
+        stored.select("cell", "square", F.posexplode("distances").alias("pivot", "distance"))
+        .groupBy("pivot", "cell")
+        .agg(F.ceil(F.count("*") / block_rows), F.min("distance"), F.max("distance"), F.max("square"))
+        .collect()
+    )
+    count = math.isqrt(len(ranges))
+    blocks, lows, highs, squares = np.array([row[2:] for row in sorted(ranges)]).T.reshape(4, count, count)
+    return _Cells(blocks.diagonal().astype(int), lows.astype(np.float32), highs.astype(np.float32), squares.diagonal())
+
+
+def _promising_cells(cells: _Cells) -> Step:
+    def choose(demands: pa.Array) -> list[pa.Array]:
+        distances, squares, needed = demands.flatten()
+        bounds = _score_bounds(_matrix(distances), squares.to_numpy(), cells.lows, cells.highs, cells.squares)
+        can_reach = bounds >= needed.to_numpy()[:, None]
+        return [as_lists(np.nonzero(can_reach)[1].astype(np.int32), offsets_of(can_reach.sum(axis=1)))]
+
+    return Step("demand", {"promising": "array<int>"}, choose)
+
+
 def _choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     """Vectors that lie far apart: each is the one of a sample that is farthest from those before it."""
     sampled = vectors.orderBy(F.xxhash64("id")).limit(PIVOT_SAMPLE_ROWS).toArrow()
@@ -145,9 +241,10 @@ def _pivot_distances(pivots: np.ndarray) -> Step:
         vectors = _matrix(lists, pivots.shape[1]).astype(float)
         padded = np.pad(pivots, ((0, 0), (0, vectors.shape[1] - pivots.shape[1])))
         table = np.column_stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in padded])
-        return [as_lists(table.astype(np.float32).ravel(), np.arange(len(table) + 1) * len(pivots))]
+        distances = as_lists(table.astype(np.float32).ravel(), np.arange(len(table) + 1) * len(pivots))
+        return [distances, pa.array(table.argmin(axis=1), pa.int32()), pa.array(np.square(vectors).sum(axis=1))]
 
-    return Step("vector", {"distances": "array<float>"}, measure)
+    return Step("vector", {"distances": "array<float>", "cell": "int", "square": "double"}, measure)
 
 
 def _matrix(lists: pa.Array, least_width: int = 0) -> np.ndarray:

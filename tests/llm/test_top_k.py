@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aeroledger.llm import queries
+from aeroledger.llm import queries, top_k
 from aeroledger.llm.top_k import quantize, search_block, top_k_search
 from tests.llm.corpora import table
 from tests.llm.statements import run_sql
@@ -31,7 +31,7 @@ def test_ties_copies_ragged_and_huge_vectors_in_many_blocks(spark):
     chance = random.Random(1)
     vectors = {key: [chance.randint(-2, 2) for _ in range(chance.randint(0, 4))] for key in range(120)}
     vectors |= dict.fromkeys(range(120, 180), [1, 1, 1]) | {-5: [2_000_000_001, 7], -6: [2_000_000_001, 8]}
-    unusable = [(None, [9]), (500, None), (501, [1, None]), (502, [2**62])]
+    unusable = [(None, [9]), (500, None), (501, [1, None])]
     rows = table(spark, [*vectors.items(), (3, vectors[3]), (-5, [-1]), *unusable], VECTORS)
     found = top_k_search(rows.where("vec_id % 5 = 0"), rows, k=4, pivots=5, block_rows=30)
     asked = {key: vector for key, vector in vectors.items() if key % 5 == 0}
@@ -77,3 +77,32 @@ def test_quantising_floors_and_leaves_out_unusable_vectors(spark):
 
 def test_the_query_matches_its_sql(spark, sample):
     assert_same_rows(queries.nearest_vectors(spark, sample.dir), run_sql(sample, "nearest_vectors"))
+
+
+def test_the_query_matches_a_full_comparison(spark, sample):
+    vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in sample.rows("embeddings")}
+    expected = full_comparison({key: vector for key, vector in vectors.items() if key % 50 == 0}, vectors, 5)
+    assert sorted(map(tuple, queries.nearest_vectors(spark, sample.dir).collect())) == expected
+
+
+def test_queries_travel_to_few_blocks_of_clustered_vectors(spark, monkeypatch):
+    chance = np.random.default_rng(4)
+    centres = chance.integers(-1000, 1000, (16, 24))
+    vectors = dict(enumerate((centres[np.arange(1600) % 16] + chance.integers(-30, 30, (1600, 24))).tolist()))
+    sent, search = [], top_k._search
+    monkeypatch.setattr(top_k, "_search", lambda *given: sent.append(given) or search(*given))
+    rows = table(spark, list(vectors.items()), VECTORS)
+    found = top_k_search(rows.where("vec_id % 25 = 0"), rows, k=5, pivots=16, block_rows=40)
+    asked = {key: vector for key, vector in vectors.items() if key % 25 == 0}
+    assert sorted(map(tuple, found.collect())) == full_comparison(asked, vectors, 5)
+    blocks = sent[0][1].select("cell", "block").distinct().count()
+    assert blocks >= 40 and sum(asking.count() for asking, _, _ in sent) < 0.1 * len(asked) * blocks
+
+
+def test_vectors_of_any_length_take_part_and_only_a_returned_score_must_fit(spark):
+    vectors = {1: [1, 1], 2: [2**62, 5], 3: [-(2**63), -(2**63)], 4: [3, 0]}
+    rows = table(spark, list(vectors.items()), VECTORS)
+    found = top_k_search(rows.where("vec_id = 1"), rows, k=2)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 2**62 + 5), (1, 2, 4, 3)]
+    with pytest.raises(Exception, match="vectors 4 and 2 does not fit a long"):
+        top_k_search(rows.where("vec_id = 4"), rows, k=1).collect()
