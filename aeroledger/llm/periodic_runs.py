@@ -6,12 +6,14 @@ pair of occurrences in one text seeds the diagonal of its lag, and the seed is e
 themselves. A table of how far each lag is covered keeps a diagonal from being extended twice.
 
 Lags are taken in doubling bands. A longer lag guarantees a longer overlap, so its band needs seeds only at a wider
-stride, and a text of n words gives O(n log n) pairs even if all its words are equal. Hashes only propose seeds, so the
-result is exact. Documents are independent of each other, and nothing is shuffled.
+stride, and a text of n words gives O(n log n) pairs even if all its words are equal. Rolling hashes bound how far each
+seed can extend, so that long matches which still fall short of a run, as between two loops of one phrase, are never
+walked. Hashes only propose seeds and never rule out equal words, so the result is exact. Documents are independent of
+each other, and nothing is shuffled.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ MIN_WORDS = 12
 _RUNS = "array<struct<start: long, length: long, period: long>>"
 _FIRST_COMPARISON_WORDS = 64
 _PAIRS_AT_ONCE = 100_000
+# The base of the rolling hash; any large odd number serves.
+_BASE = np.uint64(0xD1342543DE82EF95)
 
 
 def collapse_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS, text_col: str = "text") -> DataFrame:
@@ -57,7 +61,7 @@ def collapse_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS, text_col
 
 def find_runs(codes: np.ndarray, offsets: np.ndarray, min_words: int) -> np.ndarray:
     """Rows of (start, end, period), by start and period, of the runs in texts whose word numbers lie end to end."""
-    index = _GramIndex(codes, offsets, (min_words + 1) // 2)
+    index, hashes = _GramIndex(codes, offsets, (min_words + 1) // 2), _RollingHashes(codes)
     forward = codes.astype(np.min_scalar_type(codes.max(initial=0)))
     backward, total = forward[::-1].copy(), len(codes)
     periods: dict[tuple[int, int], int] = {}
@@ -65,7 +69,8 @@ def find_runs(codes: np.ndarray, offsets: np.ndarray, min_words: int) -> np.ndar
         shortest, longest = 1 << band, (2 << band) - 1
         overlap = max(shortest, min_words - longest, index.width)
         covered: dict[int, int] = {}
-        for left, lag, begin, end in index.pairs(shortest, longest, stride=overlap - index.width + 1):
+        batches = index.pairs(shortest, longest, stride=overlap - index.width + 1)
+        for left, lag, begin, end in (seed for pairs in batches for seed in hashes.promising(pairs, min_words)):
             if left < covered.get(lag, 0):
                 continue
             ahead = _agreement(forward, left, left + lag, end - left - lag)
@@ -98,8 +103,8 @@ class _GramIndex:
         further = start + np.flatnonzero(self._run_end[start:end] < end)
         self._run_end[further], self._run_period[further] = end, period
 
-    def pairs(self, shortest: int, longest: int, stride: int) -> Iterator[list[int]]:
-        """(place, lag, start and end of the text) of the equal grams within a band of lags, by place."""
+    def pairs(self, shortest: int, longest: int, stride: int) -> Iterator[np.ndarray]:
+        """Batches of rows (place, lag, start and end of the text) of the equal grams in a band of lags, by place."""
         seeds = self._by_place[(self._by_place & self._place_mask) % stride == 0]
         at_once = _PAIRS_AT_ONCE // shortest + 1
         for first in range(0, len(seeds), at_once):
@@ -113,7 +118,35 @@ class _GramIndex:
             is_known = (right < self._run_end[left]) & ((right - left) % self._run_period[left] == 0)
             text = self._text_of[left]
             found = np.column_stack([left, right - left, self._offsets[text], self._offsets[text + 1]])
-            yield from found[~is_known].tolist()
+            if not is_known.all():
+                yield found[~is_known]
+
+
+class _RollingHashes:
+    """Tells in constant time that two stretches of words differ. Stretches that it cannot tell apart may be equal."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        self._codes = codes
+
+    def promising(self, pairs: np.ndarray, min_words: int) -> list[list[int]]:
+        """The pairs of `_GramIndex` without those whose diagonal is certainly too short for a run."""
+        left, lag, begin, end = pairs.T
+        needed = np.maximum(lag, min_words - lag)
+        room, ahead = np.minimum(needed, end - left - lag), np.zeros_like(left)
+        for bit in reversed(range(int(room.max()).bit_length())):
+            tried = np.minimum(ahead + (1 << bit), room)
+            ahead = np.where(self._may_agree(left, left + tried, lag), tried, ahead)
+        start = left - (needed - ahead)
+        return pairs[(start >= begin) & self._may_agree(np.maximum(start, begin), left, lag)].tolist()
+
+    def _may_agree(self, start: np.ndarray, end: np.ndarray, lag: np.ndarray) -> np.ndarray:
+        powers, sums = self._tables
+        return (sums[end] - sums[start]) * powers[lag - 1] == sums[end + lag] - sums[start + lag]
+
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray]:
+        powers = np.cumprod(np.full(len(self._codes), _BASE))
+        return powers, np.insert(np.cumsum(mix(self._codes.astype(np.uint64)) * powers), 0, 0)
 
 
 def _agreement(words: np.ndarray, first: int, second: int, limit: int) -> int:

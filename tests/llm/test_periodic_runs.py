@@ -59,6 +59,22 @@ def test_a_million_equal_words_take_one_extension(monkeypatch):
     assert len(calls) == 2
 
 
+def test_long_matches_between_two_loops_of_one_phrase_are_not_walked(monkeypatch):
+    walked, agreement = [], detection._agreement
+    monkeypatch.setattr(detection, "_agreement", lambda *given: walked.append(agreement(*given)) or walked[-1])
+    for phrase in ([0], [0, 1, 2]):
+        walked.clear()
+        loop = phrase * (300_000 // len(phrase))
+        assert runs_of([[*loop, 9, *loop]], 12) == [(0, 300_000, len(phrase)), (300_001, 300_000, len(phrase))]
+        assert sum(walked) <= 2 * len(loop)
+
+
+def test_hashes_that_always_collide_change_no_run(monkeypatch):
+    monkeypatch.setattr(detection, "_BASE", np.uint64(0))
+    text = [word for gap in range(40) for word in [0] * (gap % 17) + [1]]
+    assert runs_of([text], 12) == periodic_runs(text, 12)
+
+
 def test_odd_rows_are_collapsed_like_any_others(spark):
     chance = random.Random(1)
     looping = [(n, f"{prose(chance, n)}\n{(prose(chance, n + 1, 3) + ' ') * 5}{prose(chance, 9)}") for n in range(40)]
