@@ -2,10 +2,14 @@
 
 One Markov model is counted on accepted URLs and one on rejected URLs. Both have variable order: a context exists
 only if it was seen often enough, and Witten-Bell smoothing blends each context with the next shorter one. A URL's
-score is the difference of its log-likelihoods divided by its length, and a held-out part of the labelled URLs
-calibrates that score into a probability.
+score is the difference of its log-likelihoods divided by its length. Whole sections of sites, each a host and the first
+segment of a path, are held out to calibrate that score into a probability.
 
-The models are tables, counted over all labelled URLs. Each distinct URL is scored once, however often it occurs.
+A ratio says little about a URL that both models find most unlikely. So the held-out URLs also show how surprising a
+character of a rejected URL gets, and a URL beyond that is one on which the model has no say.
+
+The models are tables, counted over all labelled URLs. Each distinct URL is scored once, however often it occurs. The
+ratios of the common grams, whose number is bounded, are broadcast; only rare grams are shuffled, so no key is hot.
 """
 
 import math
@@ -16,12 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroledger.llm.columns import attach, column, text_of
-from aeroledger.operators.joins import broadcast_if_small, join_back
+from aeroledger.operators.joins import join_back
 from aeroledger.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
-# One labelled URL in so many is held out for calibration.
+# One section of a site in so many is held out for calibration.
 CALIBRATION_FOLDS = 5
+# A URL is unfamiliar if its surprise lies so many standard deviations above that of held-out rejected URLs.
+UNFAMILIAR_DEVIATIONS = 3
+# A gram is common if it makes up more than one in so many of all grams, so fewer than so many are common.
+COMMON_GRAMS = 200_000
 # Below the shortest context, all characters of an alphabet of this size are equally likely.
 _ALPHABET_SIZE = 256
 _START, _END = "\x02", "\x03"
@@ -40,13 +48,14 @@ class Rule(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """Counts of (`gram`, `accepted`, `rejected`) for all orders, and the line that turns a score into log odds."""
+    """Counts of (`gram`, `accepted`, `rejected`) for all orders, the line from score to log odds, and its limit."""
 
     counts: DataFrame
     order: int
     min_context_count: int
     slope: float | None = None
     intercept: float | None = None
+    max_surprise: float = math.inf
 
 
 def filter_urls(
@@ -56,17 +65,18 @@ def filter_urls(
     model: UrlModel | None = None,
     max_probability: float = 0.9,
 ) -> DataFrame:
-    """Add `host`, `path`, `rule`, `verdict`, `log_ratio` and `block_probability` to every row.
+    """Add `host`, `path`, `rule`, `verdict` and the columns of `score_urls` to every row.
 
     The longest rule that fits gives the verdict. Other URLs are blocked if the model's probability exceeds
-    `max_probability`. Without a `model`, one is fitted on the URLs that the rules decide. A null or empty URL has no
-    score and is allowed, as is every undecided URL if the model has no calibration. Ids play no part, and repeated
-    rows get equal results.
+    `max_probability` and their surprise is within its `max_surprise`. Without a `model`, one is fitted on the URLs
+    that the rules decide. A null or empty URL has no score and is allowed, as is every undecided URL if the model has
+    no calibration. Ids play no part, repeated rows get equal results, and an empty table stays empty.
     """
     ruled = apply_rules(pages, rules, url_col)
     if model is None:
         model = fit_url_model(ruled.select(column(url_col).alias("url"), (F.col("verdict") == BLOCK).alias("rejected")))
-    learned = F.when(F.col("block_probability") > max_probability, BLOCK).otherwise(ALLOW)
+    is_familiar = F.col("surprise") <= model.max_surprise
+    learned = F.when(is_familiar & (F.col("block_probability") > max_probability), BLOCK).otherwise(ALLOW)
     return score_urls(ruled, model, url_col).withColumn("verdict", F.coalesce("verdict", learned))
 
 
@@ -89,6 +99,12 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -
     return parsed.withColumns({"rule": winner[0], "verdict": winner[1]})
 
 
+def is_held_out(url: Column) -> Column:
+    """Whether a URL calibrates the models and is not counted. Its host and first path segment decide."""
+    section = F.regexp_extract(F.lower(url), "^(?:[^/?#]*://)?([^/?#]*/?[^/?#]*)", 1)
+    return F.crc32(section.cast("binary")) % CALIBRATION_FOLDS == 0
+
+
 def fit_url_model(labelled: DataFrame, order: int = 4, min_context_count: int = 3) -> UrlModel:
     """Count and calibrate the two models on the distinct rows of (`url`, `rejected`) that have both values.
 
@@ -97,7 +113,7 @@ def fit_url_model(labelled: DataFrame, order: int = 4, min_context_count: int =
     """
     examples = labelled.where("url != '' AND rejected IS NOT NULL").select("url", "rejected")
     examples = materialize(examples.distinct())
-    held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
+    held_out = is_held_out(F.col("url"))
     counts = (
         examples.where(~held_out)
         .select("rejected", F.explode(_grams(F.col("url"), order)).alias("gram"))
@@ -110,30 +126,44 @@ def fit_url_model(labelled: DataFrame, order: int = 4, min_context_count: int =
     model = UrlModel(materialize(counts), order, min_context_count)
 
     moments = score_urls(examples.where(held_out), model).groupBy("rejected")
-    moments = sorted(moments.agg(F.count("*"), F.avg("log_ratio"), F.var_pop("log_ratio")).collect())
+    limit = F.avg("surprise") + UNFAMILIAR_DEVIATIONS * F.stddev_pop("surprise")
+    moments = sorted(moments.agg(F.count("*"), F.avg("log_ratio"), F.var_pop("log_ratio"), limit).collect())
     if len(moments) < 2:
         return model
-    (_, good, good_mean, good_variance), (_, bad, bad_mean, bad_variance) = moments
+    (_, good, good_mean, good_variance, _), (_, bad, bad_mean, bad_variance, max_surprise) = moments
     if bad_mean <= good_mean:
         return model
     slope = (bad_mean - good_mean) / max((good * good_variance + bad * bad_variance) / (good + bad), _MIN_VARIANCE)
     intercept = math.log(bad / good) - slope * (good_mean + bad_mean) / 2
-    return model._replace(slope=round(slope, 6), intercept=round(intercept, 6))
+    return model._replace(slope=round(slope, 6), intercept=round(intercept, 6), max_surprise=round(max_surprise, 6))
 
 
 def score_urls(rows: DataFrame, model: UrlModel, url_col: str = "url") -> DataFrame:
-    """Add `log_ratio`, in nats per character and positive if the URL looks rejected, and `block_probability`."""
+    """Add `log_ratio`, `surprise` and `block_probability`.
+
+    The ratio is in nats per character, and positive if the URL looks rejected. The surprise is that of the character
+    which the model of rejected URLs expects least, in nats.
+    """
     key = F.unhex(F.substring(F.sha2(text_of(url_col), 256), 1, 32))
     urls = rows.where(text_of(url_col) != "").select(key.alias("key"), text_of(url_col).alias("url")).distinct()
     grams = urls.select("key", F.explode(_grams(F.col("url"), model.order)).alias("gram"))
-    ratios = broadcast_if_small(_gram_ratios(grams.select("gram").distinct(), model))
-    scores = grams.join(ratios, "gram").groupBy("key").agg((F.sum("units") / F.count("*") / _UNITS).alias("log_ratio"))
+    uses = materialize(grams.groupBy("gram").agg(F.count("*").alias("uses")))
+    is_common = F.col("uses") > (uses.agg(F.sum("uses")).first()[0] or 0) / COMMON_GRAMS
+    ratios = materialize(_gram_ratios(uses, model))
+    common = F.broadcast(ratios.where(is_common))
+    rare = grams.join(common, "gram", "left_anti").join(ratios.where(~is_common).hint("merge"), "gram")
+    scores = (
+        grams.join(common, "gram")
+        .unionByName(rare)
+        .groupBy("key")
+        .agg((F.sum("units") / F.count("*") / _UNITS).alias("log_ratio"), F.max("surprise").alias("surprise"))
+    )
     log_odds = F.col("log_ratio") * F.lit(model.slope) + F.lit(model.intercept)
     return attach(rows, key, scores.withColumn("block_probability", 1 / (1 + F.exp(-log_odds))))
 
 
 def _gram_ratios(grams: DataFrame, model: UrlModel) -> DataFrame:
-    """For each `gram`, the log ratio in `units` of the two models' probabilities of its last character."""
+    """Each (`gram`, `uses`) with the log ratio in `units` and the `surprise` of its last character."""
     classes = ("accepted", "rejected")
     context = F.expr("left(ending, length(ending) - 1)")
     counts = model.counts.withColumnRenamed("gram", "ending")
@@ -141,7 +171,7 @@ def _gram_ratios(grams: DataFrame, model: UrlModel) -> DataFrame:
         *(F.sum(name).alias(f"{name}_total") for name in classes),
         *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in classes),
     )
-    endings = grams.select("gram", F.posexplode(_endings(F.col("gram"), model.order)).alias("depth", "ending"))
+    endings = grams.select("*", F.posexplode(_endings(F.col("gram"), model.order)).alias("depth", "ending"))
     known = join_back(join_back(endings, counts, ["ending"]).withColumn("context", context), contexts, ["context"])
     level = F.struct("depth", *(f"{name}{suffix}" for name in classes for suffix in ("", "_total", "_kinds")))
 
@@ -154,8 +184,9 @@ def _gram_ratios(grams: DataFrame, model: UrlModel) -> DataFrame:
         return F.aggregate("levels", F.lit(1 / _ALPHABET_SIZE), blend)
 
     units = F.round(F.log(probability("rejected") / probability("accepted")) * _UNITS).cast("long")
-    levels = known.groupBy("gram").agg(F.sort_array(F.collect_list(level)).alias("levels"))
-    return levels.select("gram", units.alias("units"))
+    levels = known.groupBy("gram", "uses").agg(F.sort_array(F.collect_list(level)).alias("levels"))
+    surprise = F.round(-F.log(probability("rejected")), 6)
+    return levels.select("gram", "uses", units.alias("units"), surprise.alias("surprise"))
 
 
 def _grams(url: Column, order: int) -> Column:

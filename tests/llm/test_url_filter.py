@@ -2,10 +2,12 @@
 
 import math
 import random
+import re
+import zlib
 from collections import Counter, defaultdict
+from statistics import fmean, pstdev, pvariance
 
 import pytest
-from pyspark.sql import functions as F
 
 from aeroledger.llm import queries, url_filter
 from tests.llm.corpora import has_extra_columns, runs_python, table
@@ -38,6 +40,45 @@ def invented_urls(seed: int, count: int) -> list[tuple[str, bool]]:
     return [(f"https://{'-'.join(chance.sample(words[bad], 2))}.test/{chance.randrange(10**5)}", bad) for bad in labels]
 
 
+class PlainModels:
+    """Two Witten-Bell models of order four and their calibration, URL by URL."""
+
+    def __init__(self, examples: set[tuple[str, bool]]) -> None:
+        held_out = {one for one in examples if zlib.crc32("/".join(re.split("[/?#]", one[0])[2:4]).encode()) % 5 == 0}
+        self.following = defaultdict(Counter)
+        for url, bad in examples - held_out:
+            for context, character in self.events(url):
+                for start in range(5):
+                    self.following[bad, context[start:]][character] += 1
+        good, bad = ([self.log_ratio(url) for url, label in held_out if label == side] for side in (False, True))
+        self.slope = (fmean(bad) - fmean(good)) / fmean([pvariance(good), pvariance(bad)], [len(good), len(bad)])
+        self.intercept = math.log(len(bad) / len(good)) - self.slope * (fmean(good) + fmean(bad)) / 2
+        surprises = [max(self.surprises(url, True)) for url, label in held_out if label]
+        self.max_surprise = fmean(surprises) + 3 * pstdev(surprises)
+
+    @staticmethod
+    def events(url: str) -> list[tuple[str, str]]:
+        padded = "\x02" * 4 + url.lower() + "\x03"
+        return [(padded[place - 4 : place], padded[place]) for place in range(4, len(padded))]
+
+    def surprises(self, url: str, bad: bool) -> list[float]:
+        found = []
+        for context, character in self.events(url):
+            probability = 1 / 256
+            for seen in (self.following[bad, context[start:]] for start in reversed(range(5))):
+                if seen.total() >= 3:
+                    probability = (seen[character] + len(seen) * probability) / (seen.total() + len(seen))
+            found.append(-math.log(probability))
+        return found
+
+    def log_ratio(self, url: str) -> float:
+        return fmean(self.surprises(url, False)) - fmean(self.surprises(url, True))
+
+    def verdict(self, url: str) -> str:
+        is_likely = self.slope * self.log_ratio(url) + self.intercept > math.log(9)
+        return "block" if is_likely and max(self.surprises(url, True)) <= self.max_surprise else "allow"
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     return spark.createDataFrame(invented_urls(5, 400), "url string, rejected boolean")
@@ -66,31 +107,16 @@ def test_unseen_urls_are_judged_well_but_never_against_a_rule(spark, model):
     assert judged[odd[3]]["verdict"] == "allow" and judged[odd[3]]["log_ratio"] > 0
 
 
-def test_scores_are_those_of_plain_witten_bell_models(spark, labelled, model):
-    def events(url: str) -> list[tuple[str, str]]:
-        padded = "\x02" * 4 + url + "\x03"
-        return [(padded[place - 4 : place], padded[place]) for place in range(4, len(padded))]
-
-    following = defaultdict(Counter)
-    for url, bad in labelled.where(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).distinct().collect():
-        for context, character in events(url):
-            for start in range(5):
-                following[bad, context[start:]][character] += 1
-
-    def log_likelihood(url: str, bad: bool) -> float:
-        total = 0.0
-        for context, character in events(url):
-            probability = 1 / 256
-            for seen in (following[bad, context[start:]] for start in reversed(range(5))):
-                if seen.total() >= 3:
-                    probability = (seen[character] + len(seen) * probability) / (seen.total() + len(seen))
-            total += math.log(probability)
-        return total
-
-    urls = spark.createDataFrame([("https://casino-news.test/1",), ("ftp://🛩.other/",), ("x",)], "url string")
-    for row in url_filter.score_urls(urls, model).collect():
-        expected = (log_likelihood(row.url, True) - log_likelihood(row.url, False)) / (len(row.url) + 1)
-        assert row.log_ratio == pytest.approx(expected, abs=1e-6)
+@pytest.mark.parametrize("common_grams", [url_filter.COMMON_GRAMS, 100, 1], ids=["broadcast", "split", "shuffled"])
+def test_scores_are_those_of_plain_witten_bell_models(spark, labelled, model, monkeypatch, common_grams):
+    monkeypatch.setattr(url_filter, "COMMON_GRAMS", common_grams)
+    plain = PlainModels(set(map(tuple, labelled.collect())))
+    urls = ["https://casino-news.test/1", "ftp://🛩.other/", "x", "a" * 3000, *dict(invented_urls(7, 100))]
+    scored = url_filter.score_urls(spark.createDataFrame([(url,) for url in urls], "url string"), model).collect()
+    assert sorted(row.url for row in scored) == sorted(urls)
+    for row in scored:
+        assert row.log_ratio == pytest.approx(plain.log_ratio(row.url), abs=1e-6)
+        assert row.surprise == pytest.approx(max(plain.surprises(row.url, True)), abs=1e-6)
 
 
 @pytest.mark.parametrize("urls", [{}, {"http://a.net/": "block", "http://b.com/": "allow"}])
@@ -106,3 +132,13 @@ def test_the_query_judges_every_page_and_its_models_agree_with_the_rules(spark,
     agreement = [(row["block_probability"] > 0.5) == (row["verdict"] == "block") for row in rows if row["rule"]]
     assert sum(agreement) >= 0.9 * len(agreement) > 0
     assert {row["verdict"] for row in rows} == {"allow", "block"} and not runs_python(result)
+
+
+def test_the_query_matches_plain_models_and_blocks_no_top_level_domain_as_a_class(spark, sample):
+    urls = {page["page_id"]: page["url"] for page in sample.rows("pages")}
+    rows = queries.url_verdicts(spark, sample.dir).collect()
+    plain = PlainModels({(urls[row.page_id], row.verdict == "block") for row in rows if row.rule})
+    undecided = [row for row in rows if not row.rule]
+    assert [row.verdict for row in undecided] == [plain.verdict(urls[row.page_id]) for row in undecided]
+    commercial = [row.verdict for row in undecided if row.host.endswith(".com")]
+    assert commercial.count("block") < 0.2 * len(commercial)
