@@ -20,6 +20,23 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def drained(waiting: str, found_type: str, step: str, rounds: str) -> str:
+    """A loop within one SQL expression: all that is found until no task of the array `waiting` is left.
+
+    `step` turns the array `tasks` into a struct of what it `found` and the tasks still `waiting`. `rounds` may be any
+    upper bound of the number of steps, since the rounds left over cost only the square root of their number.
+    """
+
+    def unless_done(body: str) -> str:
+        return f"(state, turn) -> IF(size(state.waiting) = 0, state, {body})"
+
+    merged = "named_struct('found', concat(state.found, fresh.found), 'waiting', fresh.waiting)"
+    advanced = let("fresh", let("tasks", "state.waiting", step), merged)
+    start = f"named_struct('found', CAST(array() AS {found_type}), 'waiting', {waiting})"
+    loops = f"aggregate(turns, {start}, {unless_done(f'aggregate(turns, state, {unless_done(advanced)})')}).found"
+    return let("turns", f"sequence(0, int(sqrt({rounds})))", loops)
+
+
 def applied(value: Column | str, use: Callable[[str], str]) -> Column:
     """`once` for a column and a function from SQL text to SQL text."""
     return F.call_function("transform", F.array(value), F.expr(f"given -> {use('given')}"))[0]

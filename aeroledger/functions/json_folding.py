@@ -80,6 +80,12 @@ def unfolded(text: str) -> str:
     return f"IF({has_folds(text)}, {whole}, {text})"
 
 
+def refolded(part: str) -> str:
+    """A value taken out of folded JSON, folded as if it stood alone, so that its next levels can be parsed too."""
+    is_deep = f"left({part}, 1) IN ('[', '{{') AND contains({part}, '{_CONTAINER_MARK}')"
+    return f"IF({is_deep}, {folded(unfolded(part))}, {part})"
+
+
 def unfolded_keys(pairs: str) -> str:
     """The true keys of the map that the parser made of a folded object. A long key comes twice, its value second."""
     own, before = (f"get(map_values({pairs}), {place})" for place in ("place", "place - 1"))

@@ -9,10 +9,14 @@ join. It gives a list of breaches, each with
     message    what is wrong, in words
 
 `format` and the other annotations are not enforced. A document with a rule that cannot be checked is refused, so that
-no rule is ever passed over: an unknown keyword, a malformed one, or a `$ref` that is recursive or leaves the document.
+no rule is ever passed over: an unknown keyword, a malformed one, or a `$ref` that leaves the document.
+
+A recursive `$ref` becomes a loop that takes a value's levels one after the other, to any depth. Its cycle must lead
+into the value, and not through a keyword that needs a verdict at once, such as `anyOf`, `not` or `contains`.
 """
 
 import json
+import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -20,8 +24,10 @@ from dataclasses import dataclass, replace
 from typing import Any
 from urllib.parse import unquote
 
-from aeroledger.functions.evaluation import let
-from aeroledger.functions.json_values import NULL, STRING_LABEL, elements_sql, members_sql
+from aeroledger.functions.evaluation import drained, let
+from aeroledger.functions.json_equality import IS_NUMBER, canonical, is_multiple
+from aeroledger.functions.json_folding import refolded
+from aeroledger.functions.json_values import NULL, STRING_LABEL, elements_sql, labelled_object_sql, members_sql
 from aeroledger.functions.patterns import java_pattern
 from aeroledger.functions.text import sql_string
 
@@ -34,15 +40,14 @@ type Rules = Mapping[str, Any] | bool
 _NONE = "array()"
 
 # How a labelled value shows its type. A number with a zero fraction is an integer too.
-_IS_NUMBER = "instr('-0123456789', left({0}, 1)) > 0"
 TYPE_TESTS = {
     "string": f"startswith({{0}}, '{STRING_LABEL}')",
     "object": "startswith({0}, '{{')",
     "array": "startswith({0}, '[')",
     "null": f"{{0}} = '{NULL}'",
     "boolean": "{0} IN ('true:', 'false:')",
-    "number": _IS_NUMBER,
-    "integer": _IS_NUMBER + " AND ({0} NOT RLIKE '[.eE]' OR try_cast(btrim({0}, ':') AS double) % 1 = 0)",
+    "number": IS_NUMBER,
+    "integer": IS_NUMBER + " AND ({0} NOT RLIKE '[.eE]' OR try_cast(btrim({0}, ':') AS double) % 1 = 0)",
 }
 
 # Keywords that limit a size or a number: what they measure, the comparison that breaks them, and the complaint.
@@ -61,7 +66,10 @@ _BOUNDS = {
     "exclusiveMaximum": (">=", "is not less than {}"),
 }
 
-_ANNOTATIONS = "$comment title description default examples deprecated readOnly writeOnly format".split()
+_ANNOTATIONS = """
+    $comment title description default examples deprecated readOnly writeOnly format
+    contentEncoding contentMediaType contentSchema
+""".split()
 
 
 def _is_text(argument: Any) -> bool:
@@ -72,6 +80,10 @@ def _are_texts(argument: Any) -> bool:
     return isinstance(argument, list) and all(map(_is_text, argument))
 
 
+def _is_count(argument: Any) -> bool:
+    return type(argument) in (int, float) and argument >= 0 and argument % 1 == 0
+
+
 def _as_list(argument: Any) -> list:
     return argument if isinstance(argument, list) else [argument]
 
@@ -80,17 +92,20 @@ def _as_list(argument: Any) -> list:
 _ARGUMENTS: dict[str, Callable[[Any], Any]] = {
     **dict.fromkeys([*_ANNOTATIONS, "const", "not", "if", "then", "else"], lambda _: True),
     **dict.fromkeys(["items", "contains", "additionalProperties", "propertyNames"], lambda _: True),
+    **dict.fromkeys(["unevaluatedItems", "unevaluatedProperties"], lambda _: True),
     **dict.fromkeys(["properties", "patternProperties", "$defs", "definitions"], lambda given: isinstance(given, dict)),
     **dict.fromkeys(["allOf", "anyOf", "oneOf", "prefixItems"], lambda given: isinstance(given, list) and given),
     **dict.fromkeys(["$id", "$ref", "pattern"], _is_text),
-    **dict.fromkeys(_LIMITS, lambda given: type(given) in (int, float) and given >= 0 and given % 1 == 0),
+    **dict.fromkeys([*_LIMITS, "minContains", "maxContains"], _is_count),
     **dict.fromkeys(_BOUNDS, lambda given: type(given) in (int, float)),
     "$schema": lambda given: given in (DIALECT, f"{DIALECT}#"),
     "type": lambda given: given and _are_texts(_as_list(given)) and set(_as_list(given)) <= set(TYPE_TESTS),
     "enum": lambda given: isinstance(given, list),
     "required": _are_texts,
     "dependentRequired": lambda given: isinstance(given, dict) and all(map(_are_texts, given.values())),
-    "uniqueItems": lambda given: given is False,
+    "dependentSchemas": lambda given: isinstance(given, dict),
+    "uniqueItems": lambda given: isinstance(given, bool),
+    "multipleOf": lambda given: type(given) in (int, float) and 0 < given < math.inf,
 }
 
 
@@ -100,17 +115,25 @@ class UnsupportedSchema(ValueError):
 
 @dataclass(frozen=True)
 class _Place:
-    """A value under check: the SQL for each step of its `path`, and the `references` that led to its rules."""
+    """A value under check: the SQL for each step of its `path`, and the `references` that led to its rules.
+
+    Two kinds of those may not recur: the ones `entered` at this very value, and the ones `sealed` by a verdict.
+    """
 
     path: tuple[str, ...] = ()
     references: tuple[str, ...] = ()
+    entered: tuple[str, ...] = ()
+    sealed: tuple[str, ...] = ()
 
     def name(self, role: str = "value") -> str:
         """The variable that holds the labelled value, or its `members`, `elements`, current `key` or `index`."""
         return f"{role}_{len(self.path)}"
 
     def below(self, step: str) -> "_Place":
-        return replace(self, path=(*self.path, step))
+        return replace(self, path=(*self.path, step), entered=())
+
+    def has(self, key: str) -> str:
+        return f"map_contains_key({self.name('members')}, {sql_string(key)})"
 
     def breach(self, is_broken: str, keyword: str, message: str, member: str = "string(NULL)") -> str:
         """A list of one breach where the condition holds; where it is false or null, an empty one."""
@@ -136,7 +159,9 @@ class JsonSchema:
     def record_breaches(self, record: str) -> str:
         """The breaches of a record of `with_json_records`. One that is no object has that as its only breach."""
         no_object = _Place().breach("true", "type", "'is not of type object'")
-        checks = _bound(_Place(), "'{}'", self._checks, record)
+        # Only a loop reads the record's text, to parse it again; other checks need to know just that it is an object.
+        text = labelled_object_sql(record) if "'$ref'" in self._checks else "'{}'"
+        checks = _bound(_Place(), text, self._checks, record)
         return f"CAST(IF({record} IS NULL, {no_object}, {checks}) AS {BREACHES})"
 
     def _check(self, rules: Rules, place: _Place) -> str:
@@ -151,6 +176,13 @@ class JsonSchema:
         parts = (self._of_value, self._of_elements, self._of_members, self._of_branches)
         return _joined(check for part in parts for check in part(rules, place))
 
+    def _verdict(self, rules: Rules, place: _Place) -> str:
+        """The checks for a keyword that has to know on the spot whether the value fits `rules`."""
+        return self._check(rules, replace(place, sealed=place.references))
+
+    def _fits(self, rules: Rules, place: _Place) -> str:
+        return f"size({self._verdict(rules, place)}) = 0"
+
     def _of_value(self, rules: Mapping[str, Any], place: _Place) -> Iterator[str]:
         value = place.name()
         text = f"IF({TYPE_TESTS['string'].format(value)}, substr({value}, 2), NULL)"
@@ -174,6 +206,11 @@ class JsonSchema:
             elif keyword in _BOUNDS:
                 comparison, words = _BOUNDS[keyword]
                 is_broken, complaint = _compared(value, comparison, argument), words.format(argument)
+            elif keyword == "multipleOf":
+                is_broken, complaint = f"NOT {_multiple(value, argument)}", f"is not a multiple of {argument}"
+            elif keyword == "uniqueItems" and argument:
+                forms = f"transform({place.name('elements')}, item -> {canonical('item')})"
+                is_broken, complaint = f"array_size(array_distinct({forms})) < {sizes['items']}", "has an item twice"
             else:
                 continue
             yield place.breach(is_broken, keyword, sql_string(complaint))
@@ -189,15 +226,29 @@ class JsonSchema:
         if (checks := _first_match(leading, self._check(rules.get("items", True), inner))) != _NONE:
             yield f"coalesce(flatten({of_each(checks)}), {_NONE})"
         if "contains" in rules:
-            is_broken = f"forall({of_each(self._check(rules['contains'], inner))}, found -> size(found) > 0)"
-            yield place.breach(is_broken, "contains", "'has no item of the required form'")
+            least, most = int(rules.get("minContains", 1)), rules.get("maxContains")
+            limits = [("contains", f"< {min(least, 1)}", "no item")]
+            limits += [("minContains", f"< {least}", f"fewer than {least} items")] if "minContains" in rules else []
+            limits += [("maxContains", f"> {int(most)}", f"more than {most} items")] if most is not None else []
+            complaints = (
+                place.breach(f"fitting {comparison}", keyword, f"'has {amount} of the required form'")
+                for keyword, comparison, amount in limits
+            )
+            fitting = f"array_size(filter({of_each(self._fits(rules['contains'], inner))}, fits -> fits))"
+            yield let("fitting", fitting, _joined(complaints))
+        if "unevaluatedItems" in rules:
+            others = self._check(rules["unevaluatedItems"], inner)
+            checks = _first_match({self._is_evaluated(rules, place, "unevaluatedItems"): _NONE}, others)
+            yield f"coalesce(flatten({of_each(checks)}), {_NONE})"
 
     def _of_members(self, rules: Mapping[str, Any], place: _Place) -> Iterator[str]:
-        members, key = place.name("members"), place.name("key")
+        members, key, has = place.name("members"), place.name("key"), place.has
         inner = place.below(key)
 
-        def has(name: str) -> str:
-            return f"map_contains_key({members}, {sql_string(name)})"
+        def of_others(keyword: str) -> str:
+            if rules.get(keyword) is False:
+                return place.breach("true", keyword, f"'has the unknown key ' || {key}", key)
+            return self._check(rules.get(keyword, True), inner)
 
         needs = [("required", "true", rules.get("required", []))]
         needs += [("dependentRequired", has(name), more) for name, more in rules.get("dependentRequired", {}).items()]
@@ -211,15 +262,13 @@ class JsonSchema:
             alike[self._check(own, inner)].append(sql_string(name))
         declared = {f"{key} IN ({', '.join(names)})": checks for checks, names in alike.items()}
         patterns = {f"{key} RLIKE {_pattern(text)}": own for text, own in rules.get("patternProperties", {}).items()}
-        if (additional := rules.get("additionalProperties", True)) is False:
-            others = place.breach("true", "additionalProperties", f"'has the unknown key ' || {key}", key)
-        else:
-            others = self._check(additional, inner)
-        of_value = [_first_match(declared | dict.fromkeys(patterns, _NONE), others)]
+        of_value = [_first_match(declared | dict.fromkeys(patterns, _NONE), of_others("additionalProperties"))]
         of_value += [_first_match({fits: self._check(own, inner)}, _NONE) for fits, own in patterns.items()]
+        if (keyword := "unevaluatedProperties") in rules:
+            of_value.append(_first_match({self._is_evaluated(rules, place, keyword): _NONE}, of_others(keyword)))
         checks = [_bound(inner, inner.name(), _joined(of_value))]
 
-        if (of_name := self._check(rules.get("propertyNames", True), inner)) != _NONE:
+        if (of_name := self._verdict(rules.get("propertyNames", True), inner)) != _NONE:
             message = f"'has the key ' || {key} || ', which ' || found[0].message"
             complaint = place.breach("size(found) > 0", "propertyNames", message, key)
             checks.append(let("found", _bound(inner, f"'{STRING_LABEL}' || {key}", of_name), complaint))
@@ -228,24 +277,73 @@ class JsonSchema:
             yield f"coalesce(flatten({found}), {_NONE})"
 
     def _of_branches(self, rules: Mapping[str, Any], place: _Place) -> Iterator[str]:
-        if (reference := rules.get("$ref")) is not None:
-            if reference in place.references:
-                raise UnsupportedSchema(f"cannot check the recursive reference {reference}")
-            yield self._check(self._target(reference), replace(place, references=(*place.references, reference)))
+        if "$ref" in rules:
+            yield self._follow(rules["$ref"], place)
+        for name, own in rules.get("dependentSchemas", {}).items():
+            yield _first_match({place.has(name): self._check(own, place)}, _NONE)
         yield from (self._check(branch, place) for branch in rules.get("allOf", []))
         for keyword, is_wrong_count in (("anyOf", "= 0"), ("oneOf", "!= 1")):
             if keyword in rules:
-                tried = ", ".join(self._check(branch, place) for branch in rules[keyword])
+                tried = ", ".join(self._verdict(branch, place) for branch in rules[keyword])
                 fitting = "size(filter(tried, found -> size(found) = 0))"
                 reasons = "array_join(transform(tried, found -> found[0].message), '; ')"
                 message = f"IF({fitting} = 0, 'fits no allowed form: ' || {reasons}, 'fits several forms')"
                 complaint = place.breach(f"{fitting} {is_wrong_count}", keyword, message)
                 yield let("tried", f"CAST(array({tried}) AS array<{BREACHES}>)", complaint)
         if "not" in rules:
-            yield place.breach(f"size({self._check(rules['not'], place)}) = 0", "not", "'has a forbidden form'")
+            yield place.breach(self._fits(rules["not"], place), "not", "'has a forbidden form'")
+        if "if" in rules:
+            then, otherwise = (self._check(rules.get(keyword, True), place) for keyword in ("then", "else"))
+            yield _first_match({self._fits(rules["if"], place): then}, otherwise)
+
+    def _follow(self, reference: str, place: _Place) -> str:
+        """The checks of a reference. Where it recurs, it leaves a task for its loop in the shape of a breach."""
+        if reference in (*place.entered, *place.sealed):
+            raise UnsupportedSchema(f"cannot check the reference {reference}, which recurs in place or under a verdict")
+        target, name = self._target(reference), sql_string(reference)
+        if reference in place.references:
+            return place.breach("true", "$ref", place.name(), name)
+        place = replace(place, references=(*place.references, reference), entered=(*place.entered, reference))
+        if f"'keyword', '$ref', 'member', {name}" not in (checks := self._check(target, place)):
+            return checks
+
+        start = replace(place, path=())
+        of_task = _bound(start, refolded("task.message"), self._check(target, start))
+        placed = "struct(concat(task.path, one.path) AS path, one.keyword, one.member, one.message)"
+        met = f"flatten(transform(tasks, task -> transform(CAST({of_task} AS {BREACHES}), one -> {placed})))"
+        is_task = f"(one.keyword = '$ref' AND one.member = {name})"
+        parted = f"named_struct('found', filter(met, one -> NOT {is_task}), 'waiting', filter(met, one -> {is_task}))"
+        first = f"CAST({place.breach('true', '$ref', place.name(), name)} AS {BREACHES})"
+        return drained(first, BREACHES, let("met", f"CAST({met} AS {BREACHES})", parted), f"length({place.name()})")
+
+    def _is_evaluated(self, rules: Mapping[str, Any], place: _Place, keyword: str) -> str:
+        """Whether rules other than their own `unevaluated…` keyword have dealt with the current key or item."""
+        key, index = place.name("key"), place.name("index")
+        if ("items" if keyword == "unevaluatedItems" else "additionalProperties") in rules:
+            return "true"
+        if keyword == "unevaluatedItems":
+            tests = [f"{index} < {len(rules.get('prefixItems', []))}"]
+            tests += [self._fits(rules["contains"], place.below(f"string({index})"))] if "contains" in rules else []
+        else:
+            tests = [f"{key} IN ({', '.join(['NULL', *map(sql_string, rules.get('properties', {}))])})"]
+            tests += [f"{key} RLIKE {_pattern(text)}" for text in rules.get("patternProperties", {})]
+        for applies, own in self._in_place(rules, place):
+            if isinstance(own, Mapping):
+                tests.append(applies if keyword in own else f"{applies} AND {self._is_evaluated(own, place, keyword)}")
+        return f"({' OR '.join(tests)})"
+
+    def _in_place(self, rules: Mapping[str, Any], place: _Place) -> Iterator[tuple[str, Rules]]:
+        """The schemas that `rules` apply to the value itself, each with the condition under which it counts."""
+        # Compiling them first refuses those that are malformed or that would lead round in a circle.
+        list(self._of_branches(rules, place))
+        if "$ref" in rules:
+            yield "true", self._target(rules["$ref"])
+        yield from (("true", own) for own in rules.get("allOf", []))
+        yield from ((self._fits(own, place), own) for own in [*rules.get("anyOf", []), *rules.get("oneOf", [])])
+        yield from ((place.has(name), own) for name, own in rules.get("dependentSchemas", {}).items())
         if "if" in rules:
-            test, then, otherwise = (self._check(rules.get(keyword, True), place) for keyword in ("if", "then", "else"))
-            yield _first_match({f"size({test}) = 0": then}, otherwise)
+            holds = self._fits(rules["if"], place)
+            yield from ((holds, rules["if"]), (holds, rules.get("then")), (f"NOT ({holds})", rules.get("else")))
 
     def _is_one_of(self, allowed: list, place: _Place) -> str:
         value, spelled, tests = place.name(), [], []
@@ -291,7 +389,7 @@ def _first_match(cases: Mapping[str, str], otherwise: str) -> str:
 
 def _compared(value: str, comparison: str, number: float) -> str:
     """Integers of up to 38 digits are compared exactly, and other numbers as doubles. Null for other types."""
-    digits = f"IF({_IS_NUMBER.format(value)}, btrim({value}, ':'), NULL)"
+    digits = f"IF({IS_NUMBER.format(value)}, btrim({value}, ':'), NULL)"
     roughly = f"double({digits}) {comparison} double('{number!r}')"
     if isinstance(number, float):
         return f"({roughly})"
@@ -308,6 +406,13 @@ def _exactly(constant: dict | list) -> Rules:
     return {"type": "array", "prefixItems": [*parts, False], "minItems": len(parts)}
 
 
+def _multiple(value: str, divisor: float) -> str:
+    try:
+        return is_multiple(value, divisor)
+    except ValueError as problem:
+        raise UnsupportedSchema(f"cannot check multiples of {divisor}: {problem}") from None
+
+
 def _pattern(pattern: str) -> str:
     try:
         return sql_string(java_pattern(pattern))

@@ -118,6 +118,14 @@ def members_sql(value: str) -> str:
     return f"IF(startswith({value}, '{{'), {let('pairs', parsed(value, 'map<string, string>'), distinct)}, NULL)"
 
 
+def labelled_object_sql(record: str) -> str:
+    """The labelled value whose `members` are those of a record, as SQL text."""
+    key, scalar = (f"btrim(to_json(array({text})), '[]')" for text in ("name", "part"))
+    part = f"IF(left(part, 1) IN ('[', '{{'), {unfolded('part')}, {scalar})"
+    pairs = f"map_values(transform_values({record}, (name, part) -> {key} || ':' || {part}))"
+    return folded(f"'{{' || array_join({pairs}, ',') || '}}'")
+
+
 def elements(value: Column) -> Column:
     """The labelled values in a list; null for every other type."""
     return applied(value, elements_sql)

@@ -1,6 +1,8 @@
 """A plain recursive reading of JSON Schema, to hold the column expressions against."""
 
 import re
+from fractions import Fraction
+from itertools import combinations
 
 TYPES = {"string": str, "object": dict, "array": list, "null": type(None), "boolean": bool}
 
@@ -19,6 +21,37 @@ def same(first, second) -> bool:
     return first == second and isinstance(first, bool) == isinstance(second, bool)
 
 
+def search(pattern: str, text: str) -> bool:
+    return bool(re.search(re.sub(r"\$$", r"\\Z", pattern), text, re.ASCII))
+
+
+def target(reference: str, document):
+    return document if reference == "#" else document["$defs"][reference.rpartition("/")[2]]
+
+
+def evaluated(value: dict | list, rules, document, is_own: bool = True) -> set:
+    """The keys or positions that the rules deal with, leaving aside their own `unevaluated…` keyword."""
+    if isinstance(rules, bool):
+        return set()
+    if isinstance(value, dict):
+        if "additionalProperties" in rules or "unevaluatedProperties" in rules and not is_own:
+            return set(value)
+        found = {key for key in value for pattern in rules.get("patternProperties", {}) if search(pattern, key)}
+        found |= set(rules.get("properties", {}))
+        applied = [own for key, own in rules.get("dependentSchemas", {}).items() if key in value]
+    else:
+        if "items" in rules or "unevaluatedItems" in rules and not is_own:
+            return set(range(len(value)))
+        found = {at for at, item in enumerate(value) if not breaches(item, rules.get("contains", False), document)}
+        found, applied = found | set(range(len(rules.get("prefixItems", [])))), []
+    applied += rules.get("allOf", []) + ([target(rules["$ref"], document)] if "$ref" in rules else [])
+    applied += [own for own in rules.get("anyOf", []) + rules.get("oneOf", []) if not breaches(value, own, document)]
+    if "if" in rules:
+        taken = ["else"] if breaches(value, rules["if"], document) else ["if", "then"]
+        applied += [rules.get(keyword, True) for keyword in taken]
+    return found.union(*(evaluated(value, own, document, is_own=False) for own in applied))
+
+
 def breaches(value, rules, document, path: tuple = ()) -> set[tuple]:
     """(path, keyword) of everything that the value breaks."""
     if isinstance(rules, bool):
@@ -27,9 +60,6 @@ def breaches(value, rules, document, path: tuple = ()) -> set[tuple]:
     def fits(part, own) -> bool:
         return not breaches(part, own, document)
 
-    def search(pattern: str, text: str) -> bool:
-        return bool(re.search(re.sub(r"\$$", r"\\Z", pattern), text, re.ASCII))
-
     tests = {
         "type": lambda names: any(has_type(value, name) for name in ([names] if isinstance(names, str) else names)),
         "enum": lambda allowed: any(same(value, one) for one in allowed),
@@ -40,7 +70,7 @@ def breaches(value, rules, document, path: tuple = ()) -> set[tuple]:
     }
     inside = [(value, own, path) for own in rules.get("allOf", [])]
     if "$ref" in rules:
-        inside.append((value, document["$defs"][rules["$ref"].rpartition("/")[2]], path))
+        inside.append((value, target(rules["$ref"], document), path))
     if "if" in rules:
         inside.append((value, rules.get("then" if fits(value, rules["if"]) else "else", True), path))
     if unit := {str: "Length", list: "Items", dict: "Properties"}.get(type(value)):
@@ -48,16 +78,29 @@ def breaches(value, rules, document, path: tuple = ()) -> set[tuple]:
     if has_type(value, "number"):
         tests |= {"minimum": lambda bound: value >= bound, "exclusiveMinimum": lambda bound: value > bound}
         tests |= {"maximum": lambda bound: value <= bound, "exclusiveMaximum": lambda bound: value < bound}
+        tests["multipleOf"] = lambda divisor: Fraction(repr(value)) % Fraction(repr(divisor)) == 0
     elif isinstance(value, str):
         tests["pattern"] = lambda pattern: search(pattern, value)
     elif isinstance(value, list):
-        tests["contains"] = lambda own: any(fits(item, own) for item in value)
+        tests["uniqueItems"] = lambda wanted: not (wanted and any(same(*pair) for pair in combinations(value, 2)))
+        if "contains" in rules:
+            fitting = sum(fits(item, rules["contains"]) for item in value)
+            tests["contains"] = lambda _: fitting or rules.get("minContains") == 0
+            tests |= {"minContains": lambda limit: fitting >= limit, "maxContains": lambda limit: fitting <= limit}
+        if "unevaluatedItems" in rules:
+            left = set(range(len(value))) - evaluated(value, rules, document)
+            inside += [(value[place], rules["unevaluatedItems"], (*path, str(place))) for place in left]
         by_place = [*rules.get("prefixItems", []), *len(value) * [rules.get("items", True)]]
         inside += [(item, by_place[place], (*path, str(place))) for place, item in enumerate(value)]
     elif isinstance(value, dict):
         tests["required"] = lambda names: set(names) <= set(value)
         tests["dependentRequired"] = lambda needs: all(set(needs.get(key, [])) <= set(value) for key in value)
         tests["propertyNames"] = lambda own: all(fits(key, own) for key in value)
+        inside += [(value, own, path) for key, own in rules.get("dependentSchemas", {}).items() if key in value]
+        if (rest := rules.get("unevaluatedProperties", True)) is False:
+            tests["unevaluatedProperties"] = lambda _: set(value) <= evaluated(value, rules, document)
+        elif rest is not True:
+            inside += [(value[key], rest, (*path, key)) for key in set(value) - evaluated(value, rules, document)]
         for key, member in value.items():
             own = [part for pattern, part in rules.get("patternProperties", {}).items() if search(pattern, key)]
             own += [part for name, part in rules.get("properties", {}).items() if name == key]

@@ -60,9 +60,9 @@ def random_rules(chance: random.Random, depth: int):
     return rules | ({"then": inner(), "else": inner()} if "if" in rules else {})
 
 
-def breaches_of(spark, documents: list, values: list) -> list[list[set[tuple]]]:
+def breaches_of(spark, documents: list, values: list, spell=json.dumps) -> list[list[set[tuple]]]:
     """For each value, (path, keyword) of its breaches under each schema."""
-    texts = spark.createDataFrame([(json.dumps(value),) for value in values], "text string")
+    texts = spark.createDataFrame([(spell(value),) for value in values], "text string")
     checked = texts.coalesce(1).select(pinned(labelled("text")).alias("value"))
     for number, document in enumerate(documents):
         checked = select_nested(checked, "*", f"{JsonSchema(document).breaches('value')} AS rules{number}")
@@ -112,9 +112,11 @@ def test_patterns_mean_what_they_mean_in_javascript(spark):
     "rules",
     [
         {"maxlength": 3},
-        {"multipleOf": 2},
-        {"uniqueItems": True},
-        {"unevaluatedProperties": False},
+        {"multipleOf": 0},
+        {"multipleOf": 10**20 + 1},
+        {"uniqueItems": 1},
+        {"unevaluatedProperties": "none"},
+        {"$dynamicRef": "#node"},
         {"type": "text"},
         {"maxLength": -1},
         {"required": "a"},
