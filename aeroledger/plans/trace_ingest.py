@@ -41,11 +41,11 @@ def open_days(spark: SparkSession, output: str, as_of: int | None = None) -> Day
     return DayStore(spark, output, TABLES, as_of)
 
 
-def released_rows(store: DayStore, days: Iterable[date]) -> DataFrame:
-    """The aircraft-days of some daily releases."""
+def released_rows(store: DayStore, days: Iterable[date], **extra: str) -> DataFrame:
+    """The aircraft-days of some daily releases, with any `extra` columns of the given types."""
     cells = dict.fromkeys(schemas.RELEASE_HEADER.values(), "string") | {"time": "timestamp"}
-    stored = store.read("release/parquet", schemas.ddl({"day": "date"} | cells), days)
-    return stored.selectExpr("day", *(f"`{cell}` AS {name}" for name, cell in schemas.RELEASE_HEADER.items()))
+    stored = store.read("release/parquet", schemas.ddl({"day": "date"} | cells | extra), days)
+    return stored.selectExpr("day", *(f"`{cell}` AS {name}" for name, cell in schemas.RELEASE_HEADER.items()), *extra)
 
 
 def quarantine_traces(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -123,20 +123,37 @@ def ingest_archives(
     start: date | None = None,
     end: date | None = None,
     feed: str = traces.DEFAULT_FEED,
+    days_per_chunk: int = DAYS_PER_CHUNK,
+    changed_only: bool = False,
 ) -> DataFrame:
     """Unpack, decode and consolidate each archive on its own, so that a bad one affects no other.
 
-    Returns one row per archive and aircraft, with the aircraft's number of `points` on the archive's day.
+    Days are done a chunk at a time. A stopped run of the same request goes on with those that are unfinished or whose
+    archives have changed since. With `changed_only`, no day that was built from the same archives is done again.
+    Returns one row per archive and aircraft of all the days, with the aircraft's number of `points` on that day.
     """
-    archives = scan_trace_archives(spark, source, requested_days(day, start, end))
+    requested, store = requested_days(day, start, end), open_days(spark, output)
+    archives = scan_trace_archives(spark, source, requested)
+    digests = day_digests(archives.drop("uri"), "export_date")
+    outdated = store.outdated(digests)
+    progress = Progress(spark, output, f"archives_{requested.start}_{requested.end}" if requested else "archives")
+    for chunk in batched(outdated if changed_only else progress.unfinished(digests, outdated), days_per_chunk):
+        publish_archives(store, archives, {day: digests[day] for day in chunk}, feed)
+        progress.note(chunk)
+    progress.close()
+    released = released_rows(store, digests, archive_name="string", points="bigint")
+    return released.select("archive_name", "day", *schemas.RELEASE_HEADER, "points")
+
+
+def publish_archives(store: DayStore, archives: DataFrame, digests: Mapping[date, str], feed: str) -> None:
+    """Replace all output of the days in `digests` with what their `archives` give."""
+    assessed = traces.assess_documents(unpack_archives(archives.where(F.col("export_date").isin(*digests))))
     keys = [*consolidation.AIRCRAFT_DAY, "archive_name"]
-    with open_days(spark, output).replacing(dict.fromkeys(days_present(archives, "export_date"))) as drafts:
-        assessed = traces.assess_documents(unpack_archives(archives))
+    with store.replacing(digests) as drafts:
         positions = write_decoded(assessed, drafts["positions"], drafts["quarantine"], feed, origin=["archive_name"])
         identities = consolidation.distinct_observations(consolidation.filter_to_day(positions), keys)
         survivors = materialize(consolidation.order_airframes(consolidation.pick_survivor(identities, keys)))
         write_airframe_release(survivors, drafts["release/parquet"], drafts["release/csv"], "archive_name", "points")
-    return survivors.select("archive_name", "day", *schemas.RELEASE_HEADER, "points")
 
 
 def input_digests(listed: DataFrame) -> dict[date, str]:

@@ -10,13 +10,13 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aeroledger import schemas
 from aeroledger.days import DayRange, on_days
-from aeroledger.operators.partitioning import deal, spread
+from aeroledger.operators.partitioning import spread, task_count
 from aeroledger.sources.files import (
     date_of_path,
     in_batches,
@@ -34,10 +34,13 @@ from aeroledger.storage import Location
 TRACE_FILE_NAME = r"trace_full_([^/]+)\.json"
 
 _DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, tarfile.TarError, UnicodeDecodeError)
+# The verdict on a member whose archive turned out to be damaged further on.
+_RECALLED = "recalled"
 _MEMBERS = pa.schema(
     [
         ("archive_name", pa.string()),
         ("export_date", pa.date32()),
+        ("place", pa.int64()),
         ("file_path", pa.string()),
         ("verdict", pa.string()),
         ("body", pa.binary()),
@@ -78,7 +81,7 @@ def scan_traces(spark: SparkSession, path: str, days: DayRange | None = None) ->
 
 
 def scan_trace_archives(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
-    """`archive_name` and `export_date` of the .tar.gz archives of `days`, with their `content` or their `uri`."""
+    """`archive_name` and `export_date` of the .tar.gz archives of `days`, with `content`, or `uri` and `stamp`."""
     if is_table(path):
         archives = spark.read.schema(schemas.TRACE_ARCHIVES).parquet(path).selectExpr("*", "string(NULL) AS uri")
     else:
@@ -88,6 +91,7 @@ def scan_trace_archives(spark: SparkSession, path: str, days: DayRange | None =
             date_of_path(days).alias("export_date"),
             F.expr("binary(NULL) AS content"),
             F.col("path").alias("uri"),
+            F.struct("size", "modified_at").alias("stamp"),
         )
     return on_days(archives, "export_date", days)
 
@@ -96,8 +100,10 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     """One row per trace file in each archive, with its `file_path`, `body` and any `verdict` already reached.
 
     The verdict is 'superseded' if the archive has a greater path for the same code. An archive that cannot be read
-    to its end gives a single row with the verdict 'bad_archive' instead of its members. An archive's task only takes
-    the members out; they are dealt over all tasks while they are still gzipped.
+    to its end gives a single row with the verdict 'bad_archive' instead of its members.
+
+    An archive is inflated once, by a task that only takes the members out; they are dealt over all tasks while they
+    are still gzipped. What only the end of the archive tells about a member is sent after it, to the same task.
     """
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -106,8 +112,18 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
                 for member in _members(archive["content"], archive["uri"]):
                     yield archive["archive_name"], archive["export_date"], *member
 
-    packed = spread(archives).mapInArrow(lambda rows: in_batches(unpack(rows), _MEMBERS), from_arrow_schema(_MEMBERS))
-    return map_payloads(deal(packed, "archive_name", "file_path"), "body", _gunzip, pa.string())
+    sources = spread(archives.select("archive_name", "export_date", "content", "uri"))
+    packed = sources.mapInArrow(lambda rows: in_batches(unpack(rows), _MEMBERS), from_arrow_schema(_MEMBERS))
+    member = ["archive_name", "export_date", "place"]
+    verdict_first = Window.partitionBy("lot", *member).orderBy(F.desc_nulls_last("verdict"))
+    settled = (
+        packed.withColumn("lot", F.xxhash64(*member))
+        .repartition(task_count(packed), "lot")
+        .withColumn("turn", F.row_number().over(verdict_first))
+        .where((F.col("turn") == 1) & ~F.col("verdict").eqNullSafe(_RECALLED))
+        .drop("lot", "place", "turn")
+    )
+    return map_payloads(settled, "body", _gunzip, pa.string())
 
 
 def _gunzip(content: bytes) -> str | None:
@@ -117,23 +133,23 @@ def _gunzip(content: bytes) -> str | None:
         return None
 
 
-def _members(content: bytes | None, uri: str | None) -> Iterator[tuple[str | None, str | None, bytes | None]]:
-    """Yield (path, verdict, bytes). A first pass proves the archive whole, so only one member is ever in memory."""
+def _members(content: bytes | None, uri: str | None) -> Iterator[tuple]:
+    """Yield (place, path, verdict, bytes): each member as it passes, then the verdicts on those that do not count."""
+    paths, chosen = [], {}
     with open_packed(content, uri) as packed, gzip.open(packed) as stream:
         try:
             archive = tarfile.open(fileobj=stream, mode="r:", errors="replace")
-            listing = archive.getmembers()
+            for member in archive:
+                if member.isfile() and (name := re.fullmatch(TRACE_FILE_NAME, member.name.rpartition("/")[2])):
+                    yield len(paths), member.name, None, archive.extractfile(member).read()
+                    chosen[name[1]] = max(chosen.get(name[1], ()), (member.name, len(paths)))
+                    paths.append(member.name)
             while tail := stream.read(1 << 16):
                 if tail.strip(b"\0"):
                     raise tarfile.ReadError("data follows the last readable member")
         except _DAMAGE:
-            yield None, "bad_archive", None
-            return
-        names = ((member, re.fullmatch(TRACE_FILE_NAME, member.name.rpartition("/")[2])) for member in listing)
-        codes = {member: name[1] for member, name in names if name and member.isfile()}
-        chosen = {codes[member]: member for member in sorted(codes, key=lambda member: member.name)}
-        for member, code in codes.items():
-            if chosen[code] is member:
-                yield member.name, None, archive.extractfile(member).read()
-            else:
-                yield member.name, "superseded", None
+            yield None, None, "bad_archive", None
+            verdict, counting = _RECALLED, set()
+        else:
+            verdict, counting = "superseded", {place for _, place in chosen.values()}
+    yield from ((place, path, verdict, None) for place, path in enumerate(paths) if place not in counting)
