@@ -147,9 +147,8 @@ def score_urls(rows: DataFrame, model: UrlModel, url_col: str = "url") -> DataFr
     key = F.unhex(F.substring(F.sha2(text_of(url_col), 256), 1, 32))
     urls = rows.where(text_of(url_col) != "").select(key.alias("key"), text_of(url_col).alias("url")).distinct()
     grams = urls.select("key", F.explode(_grams(F.col("url"), model.order)).alias("gram"))
-    uses = materialize(grams.groupBy("gram").agg(F.count("*").alias("uses")))
-    is_common = F.col("uses") > (uses.agg(F.sum("uses")).first()[0] or 0) / COMMON_GRAMS
-    ratios = materialize(_gram_ratios(uses, model))
+    ratios = materialize(_gram_ratios(grams.groupBy("gram").agg(F.count("*").alias("uses")), model))
+    is_common = F.col("uses") > (ratios.agg(F.sum("uses")).first()[0] or 0) / COMMON_GRAMS
     common = F.broadcast(ratios.where(is_common))
     rare = grams.join(common, "gram", "left_anti").join(ratios.where(~is_common).hint("merge"), "gram")
     scores = (
