@@ -16,6 +16,7 @@ from aeroledger.plans import (
     community_store,
     daily_bundle,
     fleet_refresh,
+    maintenance,
     registry_history,
     schema_checks,
     trace_ingest,
@@ -91,6 +92,9 @@ COMMANDS = {
     "fleet-markdown": fleet_refresh.publish_markdown,
     "fleet-refresh": fleet_refresh.refresh_fleets,
     "publish": daily_bundle.publish_bundle,
+    "commits": maintenance.list_commits,
+    "roll-back": maintenance.roll_back,
+    "audit-release": maintenance.audit_release,
     "stream-traces": traces.stream_trace_ingest,
     "stream-airframe-days": positions.stream_airframe_days,
     "stream-accounted-days": positions.account_for_positions,
@@ -116,6 +120,8 @@ OPTIONS = {
     "undated_as": _DATE,
     "run_date": _DATE | {"help": "default: today"},
     "run_time": {"type": datetime.fromisoformat, "metavar": "ISO_TIME", "help": "default: now"},
+    "commit": {"type": int},
+    "after_commit": {"type": int},
     "days": {"type": int},
     "days_per_chunk": {"type": int},
     "files_per_batch": {"type": int},

@@ -10,13 +10,14 @@ is made in a session in which VERSIONED_SETTING is true, and stays so.
 """
 
 import json
+import re
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from aeroledger.storage import COMMITS, Location
+from aeroledger.storage import COMMITS, VERSIONS, Location
 
 VERSIONED_SETTING = "spark.aeroledger.versionedOutput"
 
@@ -47,10 +48,28 @@ class Commits:
         """Make these entries current, all or none, and keep the others."""
         with _COMMITTING:
             self._load()
-            entries = self.entries | {str(name): entry for name, entry in changes.items()}
-            spelled = {name: entry._asdict() for name, entry in sorted(entries.items())}
-            self._file(self.number + 1).create(json.dumps({"versioned": self.is_versioned, "entries": spelled}))
-            self.number, self.entries = self.number + 1, entries
+            self._write(self.entries | {str(name): entry for name, entry in changes.items()})
+
+    def restore(self, number: int) -> None:
+        """Make exactly the entries of an earlier commit current again. That is a new commit, so it can be undone too.
+
+        It is refused unless the folder is versioned and still holds every version that those entries name.
+        """
+        folder = self._log.parent
+        with _COMMITTING:
+            self._load()
+            if not (self.is_versioned and 1 <= number <= self.number):
+                raise ValueError(f"{folder.uri} has no versioned commit {number}")
+            earlier = Commits(folder.spark, folder.uri, number).entries
+            stored = set(_stored_versions(folder / VERSIONS))
+            if lost := [name for name, entry in earlier.items() if entry.version not in stored]:
+                raise FileNotFoundError(f"commit {number} needs versions that are gone: those of {', '.join(lost)}")
+            self._write(earlier)
+
+    def _write(self, entries: dict[str, Entry]) -> None:
+        spelled = {name: entry._asdict() for name, entry in sorted(entries.items())}
+        self._file(self.number + 1).create(json.dumps({"versioned": self.is_versioned, "entries": spelled}))
+        self.number, self.entries = self.number + 1, entries
 
     def _load(self, number: int | None = None) -> None:
         numbers = (int(name.removesuffix(".json")) for name in self._log.children() if name[0].isdigit())
@@ -62,3 +81,11 @@ class Commits:
 
     def _file(self, number: int) -> Location:
         return self._log / f"{number:09d}.json"
+
+
+def _stored_versions(folder: Location) -> Iterator[str]:
+    for name in [] if folder.is_file() else folder.children():
+        if version := re.fullmatch("(?:version=)?(v[0-9a-f]{32})", name):
+            yield version[1]
+        else:
+            yield from _stored_versions(folder / name)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from aeroledger.functions.text import file_name
 from aeroledger.operators.partitioning import deal
 from aeroledger.sources.csv_ranges import count_records
-from aeroledger.sources.files import list_folder, open_packed
+from aeroledger.sources.files import list_folder, map_payloads, open_packed
 from aeroledger.storage import Location, task_file_system
 
 MANIFEST = "_manifest"
@@ -63,6 +63,22 @@ def finish_release(draft: Location, after: str | None = None) -> None:
     described.hint("rebalance").write.parquet(f"{draft.uri}/{MANIFEST}/parts")
 
 
+def check_parts(release: Location, manifest: DataFrame) -> DataFrame:
+    """The `name` of each part that a release has or should have, its `rows` by the manifest, and its `status`.
+
+    That is 'ok', 'altered', 'missing' or 'unlisted'. Tasks hash the parts as they stream by; none is unpacked.
+    """
+    files = deal(_listed(release), "name").withColumnRenamed("path", "found")
+    status = """
+        CASE
+            WHEN found IS NULL THEN 'missing' WHEN sha256 IS NULL THEN 'unlisted'
+            WHEN found = sha256 THEN 'ok' ELSE 'altered'
+        END AS status
+    """
+    hashed = map_payloads(files, "found", lambda uri: _digest(uri, None)[1], pa.string())
+    return hashed.join(manifest, "name", "full").selectExpr("name", "rows", status)
+
+
 def _listed(release: Location) -> DataFrame:
     return list_folder(release).select(file_name("path").alias("name"), "path").where("startswith(name, 'part-')")
 
