@@ -30,7 +30,8 @@ from aeroledger.workspace import materialize
 PIVOT_SAMPLE_ROWS = 1024
 # Covers the rounding of distances, which are stored in single precision.
 _ROUNDING = 2.0**-21
-_BOUNDS_AT_ONCE = 1 << 16
+# So many bounds, and the vectors of so many pairs, stay in a processor's cache.
+_BOUNDS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 15, 512
 # Scores that a long cannot hold are carried as plus or minus this.
 _TOO_LARGE = 2**63 - 1
 
@@ -156,10 +157,10 @@ def _score_bounds(
     distances: np.ndarray, query_squares: np.ndarray, lows: np.ndarray, highs: np.ndarray, squares: np.ndarray
 ) -> np.ndarray:
     """For each query and each range of pivot distances, a score that no vector in that range exceeds."""
-    apart = np.zeros((len(distances), len(squares)), np.float32)
+    apart, gaps = np.zeros((2, len(distances), len(squares)), np.float32)
     for own, low, high in zip(distances.T[:, :, None], lows, highs):
-        np.maximum(apart, low - own, out=apart)
-        np.maximum(apart, own - high, out=apart)
+        np.maximum(apart, np.subtract(low, own, out=gaps), out=apart)
+        np.maximum(apart, np.subtract(own, high, out=gaps), out=apart)
     apart = np.maximum(apart.astype(float) - _ROUNDING * max(highs.max(initial=0), distances.max()), 0)
     return np.maximum(((squares + query_squares[:, None]) * (1 + _ROUNDING) - apart**2) / 2, -float(_TOO_LARGE))
 
@@ -176,7 +177,10 @@ def _score_in_bound_order(
         can_reach = bounds[rows, places] >= needed[rows]
         bounds[rows, places] = -np.inf
         rows, places = rows[can_reach], places[can_reach]
-        fresh = np.einsum("ij,ij->i", wanted.take(rows, axis=0), vectors.take(places, axis=0))
+        fresh = np.empty(len(rows), vectors.dtype)
+        for first in range(0, len(rows), _PAIRS_AT_ONCE):
+            pairs = slice(first, first + _PAIRS_AT_ONCE)
+            fresh[pairs] = np.vecdot(wanted.take(rows[pairs], axis=0), vectors.take(places[pairs], axis=0))
         fresh = np.clip(fresh, -_TOO_LARGE, _TOO_LARGE).astype(np.int64)
 
         best = np.hstack([best, np.stack([rows, ids[places], fresh])[:, fresh >= needed[rows]]])
