@@ -6,7 +6,8 @@ score is the difference of its log-likelihoods divided by its length. Whole sect
 segment of a path, are held out to calibrate that score into a probability.
 
 A ratio says little about a URL that both models find most unlikely. So the held-out URLs also show how surprising a
-character of a rejected URL gets, and a URL beyond that is one on which the model has no say.
+character of a rejected URL gets, and a URL beyond that is one on which the model has no say. The host does not count
+towards this, since new hosts turn up all the time and always surprise.
 
 The models are tables, counted over all labelled URLs. Each distinct URL is scored once, however often it occurs. The
 ratios of the common grams, whose number is bounded, are broadcast; only rare grams are shuffled, so no key is hot.
@@ -36,6 +37,7 @@ _START, _END = "\x02", "\x03"
 # Log ratios are added up in whole millionths, so that a score does not depend on the order of rows.
 _UNITS = 1_000_000
 _MIN_VARIANCE = 1e-4
+_UP_TO_PATH = "^(?:[^/?#]*://)?[^/?#]*"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -142,11 +144,15 @@ def score_urls(rows: DataFrame, model: UrlModel, url_col: str = "url") -> DataFr
     """Add `log_ratio`, `surprise` and `block_probability`.
 
     The ratio is in nats per character, and positive if the URL looks rejected. The surprise is that of the character
-    which the model of rejected URLs expects least, in nats.
+    after the host which the model of rejected URLs expects least, in nats.
     """
     key = F.unhex(F.substring(F.sha2(text_of(url_col), 256), 1, 32))
     urls = rows.where(text_of(url_col) != "").select(key.alias("key"), text_of(url_col).alias("url")).distinct()
-    grams = urls.select("key", F.explode(_grams(F.col("url"), model.order)).alias("gram"))
+    grams = (
+        urls.withColumn("host_end", F.length(F.regexp_extract(F.lower("url"), _UP_TO_PATH, 0)))
+        .select("key", "host_end", F.posexplode(_grams(F.col("url"), model.order)).alias("place", "gram"))
+        .selectExpr("key", "gram", "place >= host_end AS after_host")
+    )
     ratios = materialize(_gram_ratios(grams.groupBy("gram").agg(F.count("*").alias("uses")), model))
     is_common = F.col("uses") > (ratios.agg(F.sum("uses")).first()[0] or 0) / COMMON_GRAMS
     common = F.broadcast(ratios.where(is_common))
@@ -154,6 +160,7 @@ def score_urls(rows: DataFrame, model: UrlModel, url_col: str = "url") -> DataFr
     scores = (
         grams.join(common, "gram")
         .unionByName(rare)
+        .withColumn("surprise", F.when(F.col("after_host"), F.col("surprise")))
         .groupBy("key")
         .agg((F.sum("units") / F.count("*") / _UNITS).alias("log_ratio"), F.max("surprise").alias("surprise"))
     )

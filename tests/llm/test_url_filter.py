@@ -10,6 +10,7 @@ from statistics import fmean, pstdev, pvariance
 import pytest
 
 from aeroledger.llm import queries, url_filter
+from tests.conftest import given_tables
 from tests.llm.corpora import has_extra_columns, runs_python, table
 from tests.support.data import rows_of
 
@@ -53,7 +54,7 @@ class PlainModels:
         good, bad = ([self.log_ratio(url) for url, label in held_out if label == side] for side in (False, True))
         self.slope = (fmean(bad) - fmean(good)) / fmean([pvariance(good), pvariance(bad)], [len(good), len(bad)])
         self.intercept = math.log(len(bad) / len(good)) - self.slope * (fmean(good) + fmean(bad)) / 2
-        surprises = [max(self.surprises(url, True)) for url, label in held_out if label]
+        surprises = [self.surprise(url) for url, label in held_out if label]
         self.max_surprise = fmean(surprises) + 3 * pstdev(surprises)
 
     @staticmethod
@@ -71,12 +72,15 @@ class PlainModels:
             found.append(-math.log(probability))
         return found
 
+    def surprise(self, url: str) -> float:
+        return max(self.surprises(url, True)[re.match(r"(\w*://)?[^/?#]*", url).end() :])
+
     def log_ratio(self, url: str) -> float:
         return fmean(self.surprises(url, False)) - fmean(self.surprises(url, True))
 
     def verdict(self, url: str) -> str:
         is_likely = self.slope * self.log_ratio(url) + self.intercept > math.log(9)
-        return "block" if is_likely and max(self.surprises(url, True)) <= self.max_surprise else "allow"
+        return "block" if is_likely and self.surprise(url) <= self.max_surprise else "allow"
 
 
 @pytest.fixture(scope="module")
@@ -116,7 +120,7 @@ def test_scores_are_those_of_plain_witten_bell_models(spark, labelled, model, mo
     assert sorted(row.url for row in scored) == sorted(urls)
     for row in scored:
         assert row.log_ratio == pytest.approx(plain.log_ratio(row.url), abs=1e-6)
-        assert row.surprise == pytest.approx(max(plain.surprises(row.url, True)), abs=1e-6)
+        assert row.surprise == pytest.approx(plain.surprise(row.url), abs=1e-6)
 
 
 @pytest.mark.parametrize("urls", [{}, {"http://a.net/": "block", "http://b.com/": "allow"}])
@@ -134,7 +138,9 @@ def test_the_query_judges_every_page_and_its_models_agree_with_the_rules(spark,
     assert {row["verdict"] for row in rows} == {"allow", "block"} and not runs_python(result)
 
 
-def test_the_query_matches_plain_models_and_blocks_no_top_level_domain_as_a_class(spark, sample):
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_query_matches_plain_models_and_blocks_no_top_level_domain_as_a_class(spark, size):
+    sample = given_tables(size)
     urls = {page["page_id"]: page["url"] for page in sample.rows("pages")}
     rows = queries.url_verdicts(spark, sample.dir).collect()
     plain = PlainModels({(urls[row.page_id], row.verdict == "block") for row in rows if row.rule})
