@@ -5,12 +5,16 @@ neighbours. Each pass counts the exact bytes and rows between candidate boundari
 intervals in which a splitter is still too far from its target. These passes read a stored table of keys and sizes.
 The documents themselves are exchanged once, when the splitters are known.
 
-A shard is cut into several ranges by the same search, so the number of tasks follows the session's shuffle
-partitions and not the number of shards. What a pass collects is bounded by the number of ranges.
+A group of equal texts that is too heavy for a splitter to step around is given a shard beforehand, and the splitters'
+targets leave room for it. Shards are cut into ranges by the same search, so the number of tasks follows the session's
+shuffle partitions and not the number of shards or the size of a group. What a pass collects is bounded by the number
+of splitters, and there are fewer than 1 / (2 * tolerance) heavy groups for each shard.
 """
 
-import math
+import heapq
 from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -40,55 +44,75 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's `size` in bytes, its `shard` from 0, and its `slot` there, gapless from 0.
 
-    Each boundary misses its ideal place by at most `tolerance` of a shard or half the largest document, whichever is
-    more. Equal texts share a shard unless that promise forces a cut through them. Repeated rows, which agree in id
-    and text, cannot be told apart and always share one; each has its own slot. A null id is an id like any other.
-    With fewer rows than shards, some shards stay empty.
+    Equal texts share a shard unless together they are larger than one. Each boundary misses its ideal place by at most
+    `tolerance` of a shard or half the largest document, whichever is more. Only if whole groups overfill a shard, which
+    they do by less than one of them, do the others get less. Repeated rows, which agree in id and text, cannot be told
+    apart and always share a shard; each has its own slot. A null text is empty, and a null id is an id like any other.
+    With fewer rows than shards, some shards stay empty, and an empty table stays empty.
     """
-    if shards < 1 or tolerance < 0:
-        raise ValueError("shards must be positive and tolerance must not be negative")
+    if shards < 1 or tolerance <= 0:
+        raise ValueError("shards and tolerance must be positive")
     size = F.octet_length(text_of(text_col)).cast("long") + RECORD_HEADER_BYTES
     text_part = F.shiftrightunsigned(F.xxhash64(text_of(text_col)), 64 - _TEXT_BITS)
     sort_key = F.shiftleft(text_part, _ID_BITS) + F.shiftrightunsigned(F.xxhash64(column(id_col)), 64 - _ID_BITS)
 
-    per_shard = math.ceil(4 * shuffle_partitions(docs) / shards)
     keys = materialize(docs.select(sort_key.alias("key"), size.alias("size")))
-    splitters = find_splitters(keys, shards * per_shard, min(tolerance * per_shard, 0.25))
-    rows_below = [0, *(splitter.rows_below for splitter in splitters)]
-    first_slots = [below - rows_below[part - part % per_shard] for part, below in enumerate(rows_below)]
+    total, largest = (figure or 0 for figure in keys.agg(F.sum("size"), F.max("size")).first())
+    miss = tolerance * total / shards
+    detour = max(miss, largest / 2)
+    homes, loads = _house_heavy_groups(keys, shards, 2 * detour, total / shards)
+
+    def home(key: str) -> Column:
+        return _look_up(homes, F.shiftright(key, _ID_BITS))
+
+    borders = find_splitters(keys.where(home("key").isNull()), _targets(total - sum(loads), loads), miss, detour)
+    ranges = 4 * shuffle_partitions(docs)
+    cuts = find_splitters(keys, _targets(total, [0] * ranges), total / ranges / 4, largest / 2)
+
+    def cell(key: str) -> Column:
+        """A number for the rows of one shard in one range."""
+        shard, part = (_count_not_above([one.key for one in found], F.col(key)) for found in (borders, cuts))
+        return F.coalesce(home(key), shard) * ranges + part
+
+    first_slots, filled = {}, Counter()
+    for number, rows in sorted(keys.select(cell("key").alias("cell")).groupBy("cell").count().collect()):
+        first_slots[number] = filled[number // ranges]
+        filled[number // ranges] += rows
 
     key, part = unused_name(docs, "key"), unused_name(docs, "range")
     place = F.row_number().over(Window.partitionBy(part).orderBy(key, column(id_col))) - 1
     return (
         docs.withColumns({key: sort_key, "size": size})
-        .withColumn(part, _count_not_above([splitter.key for splitter in splitters], F.col(key)))
-        .withColumn("shard", F.expr(f"int({part} div {per_shard})"))
-        .withColumn("slot", F.get(long_array(first_slots), part) + place)
+        .withColumn(part, cell(key))
+        .withColumn("shard", F.expr(f"int({part} div {ranges})"))
+        .withColumn("slot", _look_up(first_slots, F.col(part)) + place)
         .drop(key, part)
     )
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as Parquet with one `shard=N` folder per shard."""
+    """Write the result of `assign_shards` to a new folder, as Parquet with one `shard=N` folder per shard.
+
+    An empty shard gets no folder, so an empty table leaves only the mark of a finished write.
+    """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def find_splitters(keys: DataFrame, parts: int, tolerance: float) -> list[Splitter]:
-    """The boundaries that cut rows of (`key`, `size`) into `parts` of equal bytes, within `tolerance` of a part."""
-    total, largest = keys.agg(F.sum("size"), F.max("size")).first()
-    if not total:
-        return [Splitter(0, 0, 0)] * (parts - 1)
-    found: dict[int, Splitter] = {}
+def find_splitters(keys: DataFrame, targets: Sequence[int], miss: float, detour: float) -> list[Splitter]:
+    """The boundaries below which rows of (`key`, `size`) have the `targets` in bytes, each less than their total.
+
+    A boundary may `miss` its target by so many bytes, or by a `detour` if it would otherwise cut through equal texts.
+    """
+    found: list[Splitter] = []
     # For each splitter still sought, the lower end of the interval of 2 ** width keys in which its target lies.
-    sought = dict.fromkeys(range(1, parts), Splitter(0, 0, 0))
-    width, step = _TEXT_BITS + _ID_BITS, parts.bit_length() + _PROBE_BITS
+    sought = dict.fromkeys(range(len(targets)), Splitter(0, 0, 0))
+    width, step = _TEXT_BITS + _ID_BITS, len(targets).bit_length() + _PROBE_BITS
     while sought:
         finer = max(width - step, _ID_BITS if width > _ID_BITS else 0)
         lows, bytes_before, rows_before = _histogram(keys, {low.key for low in sought.values()}, width, finer)
-        # The next pass would cut through equal texts, which a miss of less than half a document is not worth.
-        allowed = max(tolerance * total / parts, largest / 2 if finer == _ID_BITS else 0)
+        allowed = max(miss, detour) if finer == _ID_BITS else miss
         for number, low in list(sought.items()):
-            target, first = total * number // parts, bisect_left(lows, low.key)
+            target, first = targets[number], bisect_left(lows, low.key)
             byte_shift, row_shift = low.bytes_below - bytes_before[first], low.rows_below - rows_before[first]
             cell = bisect_right(bytes_before, target - byte_shift) - 1
             below, above = (
@@ -97,12 +121,34 @@ def find_splitters(keys: DataFrame, parts: int, tolerance: float) -> list[Splitt
             )
             nearer = below if target - below.bytes_below <= above.bytes_below - target else above
             if abs(nearer.bytes_below - target) <= allowed or above.rows_below - below.rows_below == 1 or not finer:
-                found[number] = nearer
+                found.append(nearer)
                 del sought[number]
             else:
                 sought[number] = below
         width, step = finer, _PROBE_BITS
-    return [found[number] for number in range(1, parts)]
+    return sorted(found)
+
+
+def _house_heavy_groups(keys: DataFrame, shards: int, above: float, at_most: float) -> tuple[dict[int, int], list[int]]:
+    """The shard of each text whose rows' bytes lie in these limits, and the bytes that this gives each shard.
+
+    The heaviest group that is left goes to the emptiest shard.
+    """
+    groups = keys.groupBy(F.shiftright("key", _ID_BITS).alias("text")).agg(F.sum("size").alias("size"))
+    heavy = groups.where((F.col("size") > above) & (F.col("size") <= at_most)).select("size", "text")
+    homes, emptiest = {}, [(0, shard) for shard in range(shards)]
+    for size, text in sorted(heavy.collect(), reverse=True):
+        load, homes[text] = emptiest[0]
+        heapq.heapreplace(emptiest, (load + size, homes[text]))
+    return homes, [load for load, _ in sorted(emptiest, key=lambda entry: entry[1])]
+
+
+def _targets(total: int, loads: Sequence[int]) -> list[int]:
+    """Where to cut `total` bytes so that they fill parts, which hold `loads` already, to one level."""
+    if not total:
+        return []
+    level = min((total + held) / parts for parts, held in enumerate(accumulate(sorted(loads)), 1))
+    return [min(round(below), total - 1) for below in accumulate(max(level - load, 0) for load in loads[:-1])]
 
 
 def _histogram(keys: DataFrame, intervals: set[int], width: int, finer: int) -> tuple[list[int], list[int], list[int]]:
@@ -121,6 +167,14 @@ def _histogram(keys: DataFrame, intervals: set[int], width: int, finer: int) ->
     )
 
 
+def _look_up(table: Mapping[int, int], key: Column) -> Column:
+    """The value of `key`, or null. Spark would search a map entry by entry."""
+    edges = [edge for known in sorted(table) for edge in (known, known + 1)]
+    passed = _count_not_above(edges, key)
+    values = long_array(table[known] for known in sorted(table))
+    return F.transform(F.array(passed), lambda count: F.when(count % 2 == 1, F.get(values, F.shiftright(count, 1))))[0]
+
+
 def _count_not_above(boundaries: list[int], key: Column) -> Column:
     """How many of the sorted boundaries are at most `key`, by binary search."""
     table = long_array(boundaries)

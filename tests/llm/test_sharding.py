@@ -3,11 +3,15 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
+
+from xxhash import xxh64_intdigest
 
 from aeroledger.llm import queries
 from aeroledger.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_ROWS, has_extra_columns, prose, runs_python, table
 from tests.support.data import rows_of
+from tests.support.plain import grouped
 
 
 def assert_balanced_and_gapless(rows: list[dict], shards: int) -> None:
@@ -49,3 +53,47 @@ def test_the_query_places_every_document_and_keeps_equal_texts_together(spark, s
         shards_of[texts[row["doc_id"]]].add(row["shard"])
     assert all(len(shards) == 1 for shards in shards_of.values())
     assert not runs_python(result)
+
+
+def test_shards_are_the_stretches_of_a_full_sort_that_running_totals_give(spark):
+    chance = random.Random(8)
+    given = [(key, prose(chance, chance.randrange(3, 200))) for key in range(900)]
+    ordered = sorted(given, key=lambda doc: xxh64_intdigest(doc[1].encode(), seed=42))
+    below = list(accumulate((len(text) + 8 for _, text in ordered), initial=0))
+    targets = [round(below[-1] * shard / 11) for shard in range(12)]
+    cuts = [min(range(len(below)), key=lambda cut: abs(below[cut] - target)) for target in targets]
+    expected = {
+        key: (shard, slot) for shard in range(11) for slot, (key, _) in enumerate(ordered[cuts[shard] : cuts[shard + 1]])
+    }
+    rows = rows_of(assign_shards(table(spark, given), shards=11, tolerance=1e-9))
+    assert {row["doc_id"]: (row["shard"], row["slot"]) for row in rows} == expected
+
+
+def shards_by_text(rows: list[dict]) -> dict[str, set[int]]:
+    return {text: {row["shard"] for row in own} for text, own in grouped(rows, lambda row: row["text"]).items()}
+
+
+def test_groups_of_up_to_a_shard_stay_whole_at_no_cost_in_balance(spark):
+    copies = {"larger than a shard": 1500, **{f"group {size}": size for size in (390, 350, 300, 210, 120, 40, 9, 2)}}
+    texts = [text for text, count in copies.items() for _ in range(count)]
+    texts += [f"single {number}" for number in range(4800 - len(texts))]
+    rows = rows_of(assign_shards(table(spark, [(key, text.ljust(20)) for key, text in enumerate(texts)]), shards=12))
+    assert_balanced_and_gapless(rows, 12)
+    assert [text.strip() for text, shards in shards_by_text(rows).items() if len(shards) > 1] == ["larger than a shard"]
+
+
+def test_a_table_of_nothing_but_groups_is_balanced_to_within_one_group(spark):
+    chance = random.Random(5)
+    texts = [text for text in (prose(chance, 12) for _ in range(150)) for _ in range(chance.randrange(5, 30))]
+    rows = rows_of(assign_shards(table(spark, list(enumerate(texts))), shards=24))
+    members = grouped(rows, lambda row: row["shard"]).values()
+    sizes = [sum(row["size"] for row in own) for own in members]
+    heaviest = max((len(text) + 8) * count for text, count in Counter(texts).items())
+    assert all(len(shards) == 1 for shards in shards_by_text(rows).values())
+    assert len(rows) == len(texts) and len(sizes) == 24 and max(sizes) - min(sizes) <= heaviest
+    assert all(sorted(row["slot"] for row in own) == list(range(len(own))) for own in members)
+
+
+def test_an_empty_table_is_written_without_any_shard(spark, tmp_path):
+    write_shards(assign_shards(table(spark, []).select("doc_id", "text"), shards=3), str(tmp_path / "shards"))
+    assert [path.name for path in (tmp_path / "shards").glob("[!.]*")] == ["_SUCCESS"]
