@@ -4,8 +4,8 @@ A text is cut where its own bytes say so, and its recipe is the ordered list of
 are short hashes, and they are verified: the chunks are deduplicated by their bytes, and if two different ones share
 an identifier, all are named anew with another salt. Equal recipes therefore mean equal texts, with no risk left.
 
-Only that check moves text, once, in pieces of bounded size and after each task has dropped its own repeats.
-Documents are grouped by their recipes, which have about a hundredth of their bytes.
+Only that check moves text, once, in pieces of bounded size and after each task has dropped its own repeats. The same
+pass writes the recipes. Documents are grouped by those, which have about a hundredth of their bytes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -41,12 +41,15 @@ def chunk_id(chunk: Column, salt: int, id_bytes: int) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat(F.lit(f"{salt}:"), chunk), 256), 1, 2 * id_bytes))
 
 
-def verified_salt(chunks: DataFrame, id_bytes: int) -> int:
-    """The first salt under which no two different values of `chunk` share an identifier."""
+def verified_recipes(texts: DataFrame, id_bytes: int) -> DataFrame:
+    """The stored rows of `texts`, with a `recipe` in place of `text` and a number, `row`, that no other has.
+
+    The recipes use the first salt under which no two different chunks share an identifier.
+    """
     for salt in range(MAX_SALTS):
-        uses = chunks.distinct().groupBy(chunk_id(F.col("chunk"), salt, id_bytes)).count()
-        if not uses.where(F.col("count") > 1).count():
-            return salt
+        stored = materialize(_recipes_and_collisions(texts, salt, id_bytes))
+        if not stored.where(F.isnull("document")).count():
+            return stored.select("document.*", "row")
     raise ValueError(f"identifiers of {id_bytes} bytes are too short for so many chunks")
 
 
@@ -70,24 +73,42 @@ def drop_exact_duplicates(
     return keep_documents(docs, _verdicts(docs, id_col, text_col, id_bytes).where("kept"), id_col, text_col)
 
 
+def _recipes_and_collisions(texts: DataFrame, salt: int, id_bytes: int) -> DataFrame:
+    """One `document` for each row, and a null one for each identifier that different chunks share.
+
+    Documents pass through the chunks' two aggregates, so that no text is cut twice or stored. Repeated ones are counted
+    for each task, which bounds their number and, unlike numbering them, gives the same when a task is run again.
+    """
+    named = texts.withColumn("chunks", content_chunks(F.col("text"))).withColumn(
+        "recipe", F.transform("chunks", lambda chunk: chunk_id(chunk, salt, id_bytes))
+    )
+    document = F.struct(*(name for name in texts.columns if name != "text"), "recipe")
+    # The entry after a text's last chunk is empty, and stands for the document.
+    entry = F.inline_outer(F.expr("array_append(arrays_zip(recipe, chunks), NULL)"))
+    unfolded = named.withColumn("document", document).select("document", entry)
+    entries = unfolded.selectExpr(
+        "IF(chunks IS NULL, document, NULL) AS document",
+        "IF(chunks IS NULL, spark_partition_id(), NULL) AS task",
+        "recipe AS chunk_id",
+        "chunks AS chunk",
+    )
+    distinct = entries.groupBy(*entries.columns).agg(F.count("document").alias("repeats"))
+    return (
+        distinct.groupBy("document", "task", "repeats", "chunk_id")
+        .count()
+        .where("document IS NOT NULL OR count > 1")
+        .select("document", F.explode_outer(F.expr("array_repeat(true, int(repeats))")))
+        .select("document", F.monotonically_increasing_id().alias("row"))
+    )
+
+
 def _verdicts(docs: DataFrame, id_col: str, text_col: str, id_bytes: int) -> DataFrame:
     texts = docs.select(
         document_key(id_col, text_col).alias("key"),
         F.length(text_of(text_col)).alias("characters"),
-        without_white_space(text_of(text_col)).alias("compact"),
-    )
-    chunks = content_chunks(F.col("compact"))
-    salt = verified_salt(texts.select(F.explode_outer(chunks).alias("chunk")), id_bytes)
-    # Storing the recipes fixes `row`, which only tells repeated rows apart.
-    recipes = materialize(
-        texts.select(
-            "key",
-            "characters",
-            F.monotonically_increasing_id().alias("row"),
-            F.sha2("compact", 256).alias("text_sha256"),
-            F.transform(chunks, lambda chunk: chunk_id(chunk, salt, id_bytes)).alias("recipe"),
-        )
+        without_white_space(text_of(text_col)).alias("text"),
     )
+    recipes = verified_recipes(texts.withColumn("text_sha256", F.sha2("text", 256)), id_bytes)
     preference = F.expr("struct(-characters AS shortness, key.id IS NULL AS nameless, key, row)")
     groups = recipes.groupBy("recipe").agg(F.count("*").alias("group_size"), F.min(preference).alias("keeper"))
     return join_back(recipes, groups, ["recipe"]).selectExpr(
