@@ -3,7 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from xxhash import xxh64_intdigest
 
@@ -62,9 +62,8 @@ def test_shards_are_the_stretches_of_a_full_sort_that_running_totals_give(spark)
     below = list(accumulate((len(text) + 8 for _, text in ordered), initial=0))
     targets = [round(below[-1] * shard / 11) for shard in range(12)]
     cuts = [min(range(len(below)), key=lambda cut: abs(below[cut] - target)) for target in targets]
-    expected = {
-        key: (shard, slot) for shard in range(11) for slot, (key, _) in enumerate(ordered[cuts[shard] : cuts[shard + 1]])
-    }
+    stretches = [ordered[first:end] for first, end in pairwise(cuts)]
+    expected = {key: (shard, slot) for shard, docs in enumerate(stretches) for slot, (key, _) in enumerate(docs)}
     rows = rows_of(assign_shards(table(spark, given), shards=11, tolerance=1e-9))
     assert {row["doc_id"]: (row["shard"], row["slot"]) for row in rows} == expected
 
