@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from copy import deepcopy
 from typing import Any
 
+from aeroledger.functions.json_references import applying
 from aeroledger.functions.json_schema import DIALECT, TYPE_TESTS, Rules
 from aeroledger.functions.times import DATE_SHAPE
 from aeroledger.schemas import IDENTIFIER_KEYS
@@ -44,29 +45,43 @@ def submission_schema(tag_types: Mapping[str, str]) -> dict[str, Any]:
 
 
 def declared_types(document: Rules) -> dict[str, str]:
-    """The type of each tag that a schema document declares: the first that it lists beside null, or else string."""
+    """The type of each tag that a schema document declares: the first that it lists beside null, or else string.
 
-    def part(rules: Rules, key: str, absent: Any) -> Any:
-        return rules.get(key, absent) if isinstance(rules, Mapping) else absent
+    The record, its tags and each tag may have their rules behind `$ref` or spread over `allOf`.
+    """
+    declarations = [rules.get("properties", {}) for rules in _rules_of_tags(document)]
 
-    def main_type(listed: str | list[str]) -> str:
+    def main_type(name: str) -> str:
+        own = applying(document, *(declared.get(name) for declared in declarations))
+        listed = next((rules["type"] for rules in own if "type" in rules), "string")
         return listed if isinstance(listed, str) else min(listed, key=lambda json_type: json_type == "null")
 
-    declared = part(part(document, "properties", {}).get("tags"), "properties", {})
-    return {name: main_type(part(rules, "type", "string")) for name, rules in declared.items()}
+    return {name: main_type(name) for declared in declarations for name in declared}
 
 
 def with_tag_types(document: Mapping[str, Any], tag_types: Mapping[str, str]) -> dict[str, Any]:
-    """The document with exactly these tags declared. A tag whose type stays the same keeps all its rules."""
-    renewed, earlier = deepcopy(dict(document)), declared_types(document)
-    tags = renewed.setdefault("properties", {}).setdefault("tags", {})
-    tags["properties"] = {
-        name: tags["properties"][name] if earlier.get(name) == json_type else _declaration(json_type)
-        for name, json_type in sorted(tag_types.items())
-    }
+    """The document with exactly these tags declared. A tag whose type stays the same keeps all its rules.
+
+    Any other is declared beside each rule for undeclared tags, which thus no longer holds for it.
+    """
+    renewed = deepcopy(dict(document))
+    kept = {name for name, _ in declared_types(document).items() & tag_types.items()}
+    parts = _rules_of_tags(renewed) or [renewed.setdefault("properties", {}).setdefault("tags", {})]
+    hosts = [place for place, rules in enumerate(parts) if "additionalProperties" in rules] or [0]
+    for place, rules in enumerate(parts):
+        declared = {name: own for name, own in rules.get("properties", {}).items() if name in kept}
+        if place in hosts:
+            declared |= {name: _declaration(tag_types[name]) for name in tag_types.keys() - kept}
+        if place in hosts or "properties" in rules:
+            rules["properties"] = dict(sorted(declared.items()))
     return renewed
 
 
+def _rules_of_tags(document: Rules) -> list[dict]:
+    """Every part of the document that always applies to a record's `tags`."""
+    return applying(document, *(rules.get("properties", {}).get("tags") for rules in applying(document, document)))
+
+
 def _declaration(json_type: str) -> Rules:
     """The rules of a tag of one type. No value fits a type that JSON does not have."""
     return json_type in TYPE_TESTS and {"type": json_type} | _flat(json_type)

@@ -9,7 +9,8 @@ join. It gives a list of breaches, each with
     message    what is wrong, in words
 
 `format` and the other annotations are not enforced. A document with a rule that cannot be checked is refused, so that
-no rule is ever passed over: an unknown keyword, a malformed one, or a `$ref` that leaves the document.
+no rule is ever passed over: an unknown keyword, a malformed one, or a `$ref` that leaves the document. Anchors and
+other files are resolved beforehand, by `json_references`.
 
 A recursive `$ref` becomes a loop that takes a value's levels one after the other, to any depth. Its cycle must lead
 into the value, and not through a keyword that needs a verdict at once, such as `anyOf`, `not` or `contains`.
@@ -300,7 +301,7 @@ class JsonSchema:
         """The checks of a reference. Where it recurs, it leaves a task for its loop in the shape of a breach."""
         if reference in (*place.entered, *place.sealed):
             raise UnsupportedSchema(f"cannot check the reference {reference}, which recurs in place or under a verdict")
-        target, name = self._target(reference), sql_string(reference)
+        target, name = pointed_at(self.document, reference), sql_string(reference)
         if reference in place.references:
             return place.breach("true", "$ref", place.name(), name)
         place = replace(place, references=(*place.references, reference), entered=(*place.entered, reference))
@@ -337,7 +338,7 @@ class JsonSchema:
         # Compiling them first refuses those that are malformed or that would lead round in a circle.
         list(self._of_branches(rules, place))
         if "$ref" in rules:
-            yield "true", self._target(rules["$ref"])
+            yield "true", pointed_at(self.document, rules["$ref"])
         yield from (("true", own) for own in rules.get("allOf", []))
         yield from ((self._fits(own, place), own) for own in [*rules.get("anyOf", []), *rules.get("oneOf", [])])
         yield from ((place.has(name), own) for name, own in rules.get("dependentSchemas", {}).items())
@@ -356,15 +357,17 @@ class JsonSchema:
                 spelled.append(STRING_LABEL + constant if _is_text(constant) else f"{json.dumps(constant)}:")
         return " OR ".join([f"{value} IN ({', '.join(map(sql_string, spelled))})" if spelled else "false", *tests])
 
-    def _target(self, reference: str) -> Rules:
-        start, *steps = unquote(reference).split("/")
-        try:
-            target = {"#": self.document}[start]
-            for step in steps:
-                target = target[int(step) if isinstance(target, list) else step.replace("~1", "/").replace("~0", "~")]
-        except (LookupError, TypeError, ValueError):
-            raise UnsupportedSchema(f"the reference {reference} leads to nothing in the document") from None
-        return target
+
+def pointed_at(document: Rules, reference: str) -> Rules:
+    """The part of a document that a reference such as `#/$defs/code` leads to."""
+    start, *steps = unquote(reference).split("/")
+    try:
+        target = {"#": document}[start]
+        for step in steps:
+            target = target[int(step) if isinstance(target, list) else step.replace("~1", "/").replace("~0", "~")]
+    except (LookupError, TypeError, ValueError):
+        raise UnsupportedSchema(f"the reference {reference} leads to nothing in the document") from None
+    return target
 
 
 def _bound(place: _Place, value: str, checks: str, members: str | None = None) -> str:

@@ -5,10 +5,12 @@ import re
 
 from pyspark.sql import SparkSession
 
+from aeroledger.functions.json_references import bundled
 from aeroledger.functions.json_schema import Rules
 from aeroledger.storage import Location
 
 _VERSIONED_NAME = re.compile(r"(?:[^.].*[._-])?v(\d+)(?:\.schema)?\.json")
+_STORE_AND_PATH = re.compile(r"(?s)([^:]+:(?://[^/]*)?)(/.*)")
 
 
 def schema_versions(spark: SparkSession, folder: str, missing_ok: bool = False) -> dict[int, str]:
@@ -23,7 +25,14 @@ def schema_versions(spark: SparkSession, folder: str, missing_ok: bool = False)
 
 
 def read_schema_document(spark: SparkSession, path: str) -> Rules:
-    """The document in the file `path`, or the latest version in that folder."""
+    """The document in the file `path`, or the latest version in that folder, bundled with the files it refers to."""
     if not Location(spark, path).is_file():
         *_, path = schema_versions(spark, path).values()
-    return json.loads(Location(spark, path).read_text())
+    store, first = _STORE_AND_PATH.fullmatch(Location(spark, path).uri).groups()
+
+    def read(name: str) -> Rules:
+        if not (file := Location(spark, store + name)).is_file():
+            raise FileNotFoundError(f"the schema {path} needs {file.uri}, which is no file")
+        return json.loads(file.read_text())
+
+    return bundled(first, read)
