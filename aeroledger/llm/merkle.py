@@ -90,13 +90,7 @@ def build_manifest(
             "id", "leaf", F.expr("tree - 1 AS tree"), F.expr("place - first AS rank"), _height(F.col("size"), fan_out)
         )
     )
-    bottom = leaves.selectExpr("tree", "height", "rank AS index", "leaf AS digest")
-    subroots, lower_pages = _grow(bottom, largest, fan_out)
-    tops = subroots.select(F.lit(0).alias("tree"), _height(F.lit(count), fan_out), F.expr("tree AS index"), "digest")
-    roots, upper_pages = _grow(tops, count, fan_out)
-
-    pages = reduce(DataFrame.union, lower_pages + upper_pages).dropDuplicates(["digest", "levels"])
-    root = roots.agg(F.max("digest")).first()[0]
+    root, pages = _root_and_pages(leaves, count, largest, fan_out)
     return Manifest(Header(root, list(fields), id_col, fan_out, count, largest), leaves, materialize(pages))
 
 
@@ -133,6 +127,30 @@ def verify_rows(manifest: Manifest, rows: DataFrame) -> DataFrame:
     )
 
 
+def differences(manifest: Manifest, rows: DataFrame) -> DataFrame:
+    """The ids under which `rows` differ from the manifest's table, with the numbers of rows `lost` and `gained`.
+
+    A proof speaks only for a row that is shown; this also finds those that are missing or there once too often. An
+    altered row counts as lost and as gained, and null is an id like any other. If there is no difference and the
+    manifest `is_intact`, `rows` are exactly the table that its root stands for.
+    """
+    header = manifest.header
+    shown = rows.select(column(header.id_col), leaf_digest(header.fields), F.lit(1))
+    both = manifest.leaves.selectExpr("id", "leaf", "-1 AS surplus").union(shown)
+    unequal = both.groupBy("id", "leaf").agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+    counts = F.expr("sum(greatest(-surplus, 0)) AS lost"), F.expr("sum(greatest(surplus, 0)) AS gained")
+    return unequal.groupBy(F.col("id").alias(header.id_col)).agg(*counts)
+
+
+def is_intact(manifest: Manifest) -> bool:
+    """Whether the stored leaves give the root, and the stored pages prove each of them. An empty manifest is intact."""
+    header, listed = manifest.header, manifest.leaves.withColumnRenamed("leaf", "listed")
+    if _root_and_pages(manifest.leaves, header.groups, header.largest_group, header.fan_out)[0] != header.root:
+        return False
+    is_proven = fold_proof(F.col("listed"), F.col("proof")) == F.col("root")
+    return not _with_proofs(manifest, listed).where(~is_proven.eqNullSafe(True)).count()
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that a leaf and a proof lead to. It needs no manifest, so anyone who knows the root can check a row."""
 
@@ -158,6 +176,15 @@ def read_manifest(spark: SparkSession, path: str) -> Manifest:
     return Manifest(Header(**header.first().asDict()), leaves, pages)
 
 
+def _root_and_pages(leaves: DataFrame, groups: int, largest: int, fan_out: int) -> tuple[str | None, DataFrame]:
+    bottom = leaves.selectExpr("tree", "height", "rank AS index", "leaf AS digest")
+    subroots, lower_pages = _grow(bottom, largest, fan_out)
+    tops = subroots.select(F.lit(0).alias("tree"), _height(F.lit(groups), fan_out), F.expr("tree AS index"), "digest")
+    roots, upper_pages = _grow(tops, groups, fan_out)
+    pages = reduce(DataFrame.union, lower_pages + upper_pages).dropDuplicates(["digest", "levels"])
+    return roots.agg(F.max("digest")).first()[0], pages
+
+
 def _grow(nodes: DataFrame, widest: int, fan_out: int) -> tuple[DataFrame, list[DataFrame]]:
     """From the lowest nodes of some trees (`tree`, `height`, `index`, `digest`), their tops and their pages."""
 
