@@ -10,6 +10,7 @@ filled sequence for each stretch, which holds hundreds of them.
 """
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
@@ -98,7 +99,7 @@ def pack_in_order(
 
     Every row is a document: null ids come last, rows that share an id follow each other in the order of a hash of
     their texts, and a repeated row is packed each time. Only if the copies of one row outweigh a section are they
-    dealt over several as they come. Other columns are ignored, and an empty table gives no pieces.
+    dealt over several in turn. Other columns are ignored, and an empty table gives no pieces.
     """
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     texts = texts.withColumn("lot", F.xxhash64("id", "text"))
@@ -152,17 +153,22 @@ def _sections(texts: DataFrame, section_bytes: int) -> tuple[Column, int]:
     table = Shared(texts.sparkSession, (openers, last_sections))
 
     @F.arrow_udf(LongType())
-    def section_of(ids: pa.Array, lots: pa.Array, rows: pa.Array) -> pa.Array:
-        known, last = table.get()
-        found = []
-        for name, lot, row in zip(ids.to_pylist(), lots.to_pylist(), rows.to_pylist()):
-            key = (name is None, name, lot)
-            passed = bisect_right(known, key, key=itemgetter(0))
-            opener, parts = known[passed - 1] if passed else (None, 1)
-            found.append(last[passed] - (row % parts if key == opener else 0))
-        return pa.array(found, pa.int64())
-
-    return section_of("id", "lot", F.xxhash64(F.monotonically_increasing_id())), last_sections[-1] + 1
+    def section_of(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        (known, last), turns = table.get(), Counter()
+        for columns in batches:
+            found = []
+            for name, lot, first_turn in zip(*(values.to_pylist() for values in columns)):
+                key = (name is None, name, lot)
+                passed = bisect_right(known, key, key=itemgetter(0))
+                opener, parts = known[passed - 1] if passed else (None, 1)
+                found.append(last[passed])
+                # Copies take turns, so a task that is run again gives each section as many, in any order of its rows.
+                if key == opener:
+                    found[-1] -= (first_turn + turns[passed]) % parts
+                    turns[passed] += 1
+            yield pa.array(found, pa.int64())
+
+    return section_of("id", "lot", F.hash(F.spark_partition_id())), last_sections[-1] + 1
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], codec: BytePairCodec) -> Iterator[tuple[int, pa.RecordBatch]]:
