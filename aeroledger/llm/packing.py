@@ -85,7 +85,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, identity: Sequence[str] = ("do
 
 
 def assemble_sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One row per `sequence_id` with its `token_ids`, and the `offsets` and `doc_ids` of the pieces in it."""
+    """One row per `sequence_id` with its `token_ids`, and the `offsets` and `doc_ids` of the pieces in it.
+
+    Pieces without a sequence are left out, and an empty table gives no rows.
+    """
     piece = F.struct("offset", column(id_col).alias("id"), "token_ids")
     return (
         packed.where(F.isnotnull("sequence_id"))

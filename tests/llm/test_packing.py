@@ -107,6 +107,7 @@ def test_pieces_that_cannot_be_placed_and_empty_tables(spark):
     assert Counter(row["length"] for row in rows if row["sequence_id"] is None) == Counter([None, 0, 11])
     assert count_sequences([row for row in rows if row["sequence_id"] is not None], 10) == 2
     assert all(map(has_extra_columns, rows)) and pack_pieces(given.limit(0), 10).count() == 0
+    assert assemble_sequences(pack_pieces(table(spark, [], f"{PIECES}, token_ids array<int>"), 10)).count() == 0
 
 
 def test_the_query_packs_all_tokens_close_to_the_lower_bound(spark, sample, library_tokenizer):
