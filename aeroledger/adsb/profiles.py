@@ -60,7 +60,7 @@ def heavy_codes(positions: DataFrame, percent: float = 1) -> DataFrame:
     )
     totals = codes.groupBy("export_date").agg(F.expr("sum(estimated_rows) AS export_rows"))
     is_heavy = F.col("estimated_rows") * 100 >= F.col("export_rows") * percent
-    return join_back(codes, totals, ["export_date"]).where(is_heavy)
+    return join_back(codes, F.broadcast(totals), ["export_date"]).where(is_heavy)
 
 
 def distinct_aircraft(positions: DataFrame) -> DataFrame:

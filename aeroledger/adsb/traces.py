@@ -64,7 +64,7 @@ def aircraft_manifest(documents: DataFrame) -> DataFrame:
     """The transponder codes that each export has trace files for, read from the file names alone."""
     codes = _files_per_code(trace_files(documents))
     per_day = codes.groupBy("export_date").agg(F.count("*").alias("day_codes"))
-    return join_back(codes, per_day, ["export_date"])
+    return join_back(codes, F.broadcast(per_day), ["export_date"])
 
 
 def screen_traces(documents: DataFrame) -> DataFrame:

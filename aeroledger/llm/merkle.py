@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from aeroledger.functions.evaluation import once
 from aeroledger.llm.columns import column
-from aeroledger.operators.joins import join_back
+from aeroledger.operators.joins import broadcast_if_small, join_back
 from aeroledger.operators.numbering import number_rows
 from aeroledger.sinks.folders import published
 from aeroledger.workspace import materialize
@@ -86,7 +86,7 @@ def build_manifest(
     # Inside a struct, the null group is joined like any other.
     trees = number_rows(groups, "tree", ["first"]).withColumn("group", F.struct("group"))
     leaves = materialize(
-        join_back(ordered.withColumn("group", F.struct("group")), trees, ["group"]).select(
+        join_back(ordered.withColumn("group", F.struct("group")), broadcast_if_small(trees), ["group"]).select(
             "id", "leaf", F.expr("tree - 1 AS tree"), F.expr("place - first AS rank"), _height(F.col("size"), fan_out)
         )
     )

@@ -16,10 +16,12 @@ def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str
     Adaptive execution splits an oversized join partition only when both sides come straight from a shuffle, and
     an aggregate that is already partitioned by the join keys does not. Joining on a digest of the keys as well
     costs one more shuffle of the small side and lets Spark deal the rows of a hot key over many tasks.
+
+    Nothing is broadcast unless the caller has marked `groups` for it. Spark takes exploded rows to be no larger than
+    the compressed columns they came from, and would gather gigabytes in one process in the belief that they are few.
     """
-    digest = F.xxhash64(*keys)
-    joined = rows.withColumn("_digest", digest).join(groups.withColumn("_digest", digest), ["_digest", *keys], how)
-    return joined.drop("_digest")
+    rows, groups = (side.withColumn("_digest", F.xxhash64(*keys)) for side in (rows, groups))
+    return rows.hint("merge").join(groups, ["_digest", *keys], how).drop("_digest")
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

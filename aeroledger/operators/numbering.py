@@ -62,4 +62,4 @@ def rank_by_count(rows: DataFrame, name: str, tally: str) -> DataFrame:
     Only the distinct tallies are ordered. Tallies that add up to n have fewer than sqrt(2 * n) + 1 distinct values.
     """
     places = rows.groupBy(tally).count().select(tally, (_rows_before(Window.orderBy(F.desc(tally))) + 1).alias(name))
-    return join_back(rows, places, [tally])
+    return join_back(rows, F.broadcast(places), [tally])

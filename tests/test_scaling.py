@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aeroledger import workspace
 from aeroledger.adsb import consolidation, traces
@@ -105,6 +106,19 @@ def test_joining_aggregates_back_splits_the_hot_key(spark, plan_of):
         assert "skew=true" in plan_of(join_back(rows, sizes, ["key"]), run=True)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_joining_back_broadcasts_only_groups_that_are_marked_for_it(spark, plan_of, how):
+    rows = spark.range(10).selectExpr("explode(sequence(id, id + 10000000)) AS key")
+    sizes = rows.groupBy("key").count()
+    assert "Broadcast" not in plan_of(join_back(rows, sizes, ["key"], how))
+    assert "BuildRight" in plan_of(join_back(rows, F.broadcast(sizes), ["key"], how))
+
+
+def test_a_registry_check_broadcasts_neither_the_registry_nor_the_tags_of_forms(spark, awkward, plan_of):
+    plan = plan_of(fusion.registry_check(spark, awkward.dir))
+    assert not re.search(r"BroadcastHashJoin .*\b(key|tag_name)#", plan)
+
+
 def test_a_side_is_broadcast_only_up_to_its_limit(spark, plan_of):
     joined = {limit: spark.range(10**9).join(broadcast_if_small(spark.range(5), limit), "id") for limit in (4, 5)}
     assert "Broadcast" in plan_of(joined[5])
