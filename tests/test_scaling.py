@@ -18,6 +18,8 @@ from aeroledger.fleet import update
 from aeroledger.fleet.catalogs import catalog_entries
 from aeroledger.fleet.sightings import tracked_sightings
 from aeroledger.fusion import queries as fusion
+from aeroledger.learning import queries as learning
+from aeroledger.learning import record_linkage
 from aeroledger.operators.joins import broadcast_if_small, join_back
 from aeroledger.operators.partitioning import spread
 from aeroledger.registry import queries as registry
@@ -119,6 +121,16 @@ def test_a_registry_check_broadcasts_neither_the_registry_nor_the_tags_of_forms(
     assert not re.search(r"BroadcastHashJoin .*\b(key|tag_name)#", plan)
 
 
+def test_record_linkage_broadcasts_neither_identifiers_nor_clues(spark, awkward, plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(record_linkage, "materialize", lambda rows: stored.append(rows) or workspace.materialize(rows))
+    learning.record_linkage(spark, awkward.dir)
+    # Planned anew, since a finished plan no longer shows the joins that turned out to be empty.
+    plans = "".join(plan_of(rows.select("*")) for rows in stored)
+    joins = re.findall(r"(\w+Join) .*?\b(identifier|clue)#", plans)
+    assert set(joins) == {("SortMergeJoin", "identifier"), ("SortMergeJoin", "clue")}
+
+
 def test_a_side_is_broadcast_only_up_to_its_limit(spark, plan_of):
     joined = {limit: spark.range(10**9).join(broadcast_if_small(spark.range(5), limit), "id") for limit in (4, 5)}
     assert "Broadcast" in plan_of(joined[5])
