@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -10,39 +11,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeroledger.functions.evaluation import let
 from aeroledger.storage import Location, task_file_system
 
+# Content reaches Python in slices of this size at most, so a batch of Arrow's 10,000 rows holds about 10 MB.
+SLICE_BYTES = 1024
+
 
 def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
     """Write one file per `name` under `folder`, made of the `content`, text or bytes, of its rows in `order`.
 
-    Where two consecutive rows have a `separator`, it is written between them. The rows are streamed, so a file need
-    not fit in memory. Each file is renamed into place once it is complete, so repeated tasks and runs are harmless.
+    Where two consecutive rows have a `separator`, it is written between them. The rows are streamed in slices, so
+    Python holds neither a whole file nor a whole row. Each file is renamed into place once it is complete, so
+    repeated tasks and runs are harmless.
     """
     root = Location(pieces.sparkSession, folder)
     root.make_folder()
-    root_uri = root.uri
-
-    def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = task_file_system(root_uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for name, file_rows in groupby(rows, key=itemgetter(0)):
-            if ".." in name.split("/"):
-                raise ValueError(f"the file name {name!r} leads out of the output folder")
-            parent = posixpath.dirname(f"{base}/{name}")
-            draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-            file_system.create_dir(parent)
-            with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-                earlier = None
-                for _, separator, content in file_rows:
-                    stream.write(separator + content if earlier and separator else content)
-                    earlier = separator
-            file_system.move(draft, f"{base}/{name}")
-        yield from ()
 
     # Spark drops a repartition that its input already seems to satisfy, and adaptive execution may then move that
     # input, leaving one file to two tasks. No input is partitioned by this digest, so this shuffle always happens.
     gathered = pieces.repartition(F.xxhash64("name")).sortWithinPartitions("name", *order)
     separator = "separator" if "separator" in pieces.columns else "NULL"
-    rows = gathered.selectExpr("name", f"binary({separator}) AS separator", "binary(content) AS content")
-    rows.mapInArrow(write_partition, "name string").write.format("noop").mode("append").save()
+    starts = f"sequence(1, greatest(length(whole), 1), {SLICE_BYTES})"
+    slices = let("whole", "binary(content)", f"transform({starts}, at -> substring(whole, at, {SLICE_BYTES}))")
+    rows = gathered.selectExpr("name", f"binary({separator}) AS separator", f"posexplode({slices}) AS (place, content)")
+    rows.mapInArrow(partial(_write_slices, root.uri), "name string").write.format("noop").mode("append").save()
+
+
+def _write_slices(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = task_file_system(root_uri)
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for name, file_rows in groupby(rows, key=itemgetter(0)):
+        if ".." in name.split("/"):
+            raise ValueError(f"the file name {name!r} leads out of the output folder")
+        parent = posixpath.dirname(f"{base}/{name}")
+        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+        file_system.create_dir(parent)
+        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+            earlier = None
+            for _, separator, place, content in file_rows:
+                stream.write(separator + content if place == 0 and earlier and separator else content)
+                earlier = separator
+        file_system.move(draft, f"{base}/{name}")
+    yield from ()

@@ -23,6 +23,9 @@ from aeroledger.workspace import materialize
 # Unpacked data is handed back to the JVM in pieces of about this many bytes.
 BATCH_BYTES = 16 << 20
 
+# Whole documents go back sooner: every core reads them at once, and building a batch takes several times its size.
+PAYLOAD_BATCH_BYTES = 2 << 20
+
 _ENTRIES = pa.schema(
     {"is_folder": pa.bool_(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC"), "path": pa.string()}
 )
@@ -77,7 +80,7 @@ def map_payloads(rows: DataFrame, name: str, convert: Callable, kind: pa.DataTyp
             for end, value in enumerate(batch[name], start=1):
                 values.append(convert(value.as_py()) if value.is_valid else None)
                 size += len(values[-1] or "")
-                if size >= BATCH_BYTES or end == len(batch):
+                if size >= PAYLOAD_BATCH_BYTES or end == len(batch):
                     yield batch.slice(end - len(values), len(values)).set_column(place, name, pa.array(values, kind))
                     values, size = [], 0
 

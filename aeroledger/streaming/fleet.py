@@ -109,7 +109,8 @@ def stream_refresh(
     waiting = held.read(spark, earlier).union(arrived.read(spark, fresh)).drop("batch")
     pages = waiting
     if not is_table(source):
-        unmended = waiting.where("error IS NOT NULL").join(listed, list(_FILE), "left_semi")
+        # Spark takes any listing to be as small as the one path it began with, and would broadcast all of it.
+        unmended = waiting.where("error IS NOT NULL").join(listed.hint("merge"), list(_FILE), "left_semi")
         waiting = waiting.where("error IS NULL").unionByName(materialize(unmended))
         pages = waiting.unionByName(materialize(read_flight_pages(listed.where("page_number IS NULL"), *_FILE)))
 

@@ -24,6 +24,7 @@ from aeroledger.operators.joins import broadcast_if_small, join_back
 from aeroledger.operators.partitioning import spread
 from aeroledger.registry import queries as registry
 from aeroledger.sources.traces import list_traces
+from aeroledger.streaming import fleet as fleet_streams
 from tests.support import files
 from tests.support.settings import session_settings
 
@@ -131,6 +132,16 @@ def test_record_linkage_broadcasts_neither_identifiers_nor_clues(spark, awkward,
     assert set(joins) == {("SortMergeJoin", "identifier"), ("SortMergeJoin", "clue")}
 
 
+def test_a_streamed_refresh_does_not_broadcast_its_list_of_files(spark, awkward, tmp_path, plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(fleet_streams, "materialize", lambda rows: stored.append(rows) or workspace.materialize(rows))
+    inbox = files.put_pages(tmp_path / "inbox", awkward.rows("flight_pages")[:1])
+    fleet_streams.stream_refresh(spark, inbox, str(tmp_path / "out"), DEFAULT_RUN_TIME)
+    plans = "".join(plan_of(rows.select("*")) for rows in stored)
+    # One join for the pages that were held back, and one for those that have arrived.
+    assert re.findall(r"(\w+Join) \[path#", plans) == ["SortMergeJoin"] * 2
+
+
 def test_a_side_is_broadcast_only_up_to_its_limit(spark, plan_of):
     joined = {limit: spark.range(10**9).join(broadcast_if_small(spark.range(5), limit), "id") for limit in (4, 5)}
     assert "Broadcast" in plan_of(joined[5])
