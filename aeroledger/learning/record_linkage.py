@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroledger.community.store import text_member
@@ -33,6 +33,12 @@ HELD_OUT_EVERY = 4
 
 _RECORD = ["file_path", "record_index"]
 
+_EXACT = [tags for size in range(len(COMPARED)) for tags in combinations(COMPARED, size + 1)]
+_NEAR = [tuple(tag.replace("serial_number", NEAR_SERIAL) for tag in tags) for tags in _EXACT if "serial_number" in tags]
+
+# All combinations of tags, weakest first. A combination travels as its place in this list, its `strength`.
+_COMBINATIONS = sorted(_EXACT + _NEAR, key=lambda tags: (len(tags), NEAR_SERIAL not in tags, tags))
+
 
 def link_submissions(stored: DataFrame, history: DataFrame) -> Outcome:
     """For each stored record: the airframe that its identifiers state, and the one that its tags point to.
@@ -46,7 +52,7 @@ def link_submissions(stored: DataFrame, history: DataFrame) -> Outcome:
     submissions, airframes = run_together(
         stored.sparkSession, lambda: materialize(_described_submissions(stored)), lambda: _described_airframes(history)
     )
-    stated = materialize(submissions.join(_stated_airframes(submissions, airframes), _RECORD, "left"))
+    stated = materialize(submissions.hint("merge").join(_stated_airframes(submissions, airframes), _RECORD, "left"))
     candidates = materialize(_candidates(stated, airframes))
     patterns = (
         candidates.where("stated_airframe_id IS NOT NULL AND NOT held_out")
@@ -68,7 +74,7 @@ def link_submissions(stored: DataFrame, history: DataFrame) -> Outcome:
             ELSE 'disputed'
         END AS finding
     """
-    rows = stated.join(links, _RECORD, "left").selectExpr(
+    rows = stated.hint("merge").join(links, _RECORD, "left").selectExpr(
         *_RECORD,
         "stated_airframe_id",
         "link.airframe_id AS linked_airframe_id",
@@ -124,41 +130,50 @@ def _stated_airframes(submissions: DataFrame, airframes: DataFrame) -> DataFrame
 
 
 def _candidates(submissions: DataFrame, airframes: DataFrame) -> DataFrame:
-    """One row per record and airframe that it has evidence for, with the tags `given` and those `agreeing`."""
+    """One row per record and airframe that it has evidence for, with the tags `given` and those `agreeing`.
+
+    All spellings in all combinations would be some forty clues to sort for each row of the history. So a description
+    counts once however often it was listed, and a spelling is combined with other tags only if some record shares it.
+    Every airframe with such a spelling stays, so no clue looks unique that is not.
+    """
     longest = airframes.agg(F.max(F.length("serial_number"))).first()[0] or 0
+    given = ", ".join(f"IF({tag} IS NULL, NULL, '{tag}')" for tag in COMPARED)
+    records = submissions.withColumn("given", F.expr(f"concat_ws('+', {given})"))
+    spelled = _spellings(records, longest)
+    descriptions = airframes.select("airframe_id", *COMPARED).distinct()
+    shared = join_back(_spellings(descriptions, longest), spelled.select(NEAR_SERIAL).distinct(), [NEAR_SERIAL], "semi")
     unique = (
-        airframes.select("airframe_id", _combinations(longest))
-        .where("clue IS NOT NULL")
-        .groupBy("tags", "clue")
+        _clues(descriptions, _EXACT)
+        .unionByName(_clues(shared, _NEAR))
+        .groupBy("strength", "clue")
         .agg(F.expr("min(airframe_id) AS airframe_id"), F.expr("min(airframe_id) = max(airframe_id) AS is_unique"))
         .where("is_unique")
     )
-    given = ", ".join(f"IF({tag} IS NULL, NULL, '{tag}')" for tag in COMPARED)
-    clues = submissions.select("*", F.expr(f"concat_ws('+', {given}) AS given"), _combinations(longest))
+    clues = _clues(records, _EXACT).unionByName(_clues(spelled, _NEAR))
     return (
-        join_back(clues.where("clue IS NOT NULL"), unique, ["tags", "clue"], "inner")
+        join_back(clues, unique, ["strength", "clue"], "inner")
         .groupBy(*_RECORD, "stated_airframe_id", "held_out", "given", "airframe_id")
-        .agg(F.expr(f"max(struct(size(tags), NOT array_contains(tags, '{NEAR_SERIAL}'), tags)).tags AS agreeing"))
+        .agg(F.lit([list(tags) for tags in _COMBINATIONS])[F.max("strength")].alias("agreeing"))
     )
 
 
-def _combinations(longest_registered: int) -> Column:
-    """One row per non-empty subset `tags` of the compared values; its `clue` is null if one of them is unknown.
+def _spellings(described: DataFrame, longest_registered: int) -> DataFrame:
+    """One row for a serial number as it is, and one for each text that leaving a character out of it gives.
 
     Spellings travel as hashes. A text that is two characters longer than every registered number can be near none.
     """
-    shortest, longest = SHORTEST_NEAR_SERIAL, longest_registered + 1
-    without_one = "hex(xxhash64(overlay(serial_number, '', place, 1)))"
+    without_one = "xxhash64(overlay(serial_number, '', place, 1))"
     cut = f"transform(sequence(1, length(serial_number) + 1), place -> {without_one})"
-    spellings = f"IF(length(serial_number) BETWEEN {shortest} AND {longest}, array_distinct({cut}), array())"
+    comparable = described.where(F.length("serial_number").between(SHORTEST_NEAR_SERIAL, longest_registered + 1))
+    return comparable.withColumn(NEAR_SERIAL, F.expr(f"explode(array_distinct({cut}))"))
 
-    def clue(tags: Sequence[str]) -> str:
-        return f"""struct(array({", ".join(map(repr, tags))}) AS tags, {" || '|' || ".join(tags)} AS clue)"""
 
-    subsets = [tags for size in range(len(COMPARED)) for tags in combinations(COMPARED, size + 1)]
-    near = (
-        f"transform({spellings}, {NEAR_SERIAL} -> {clue([tag.replace('serial_number', NEAR_SERIAL) for tag in tags])})"
-        for tags in subsets
-        if "serial_number" in tags
-    )
-    return F.expr(f"inline(concat(array({', '.join(map(clue, subsets))}), {', '.join(near)}))")
+def _clues(described: DataFrame, subsets: Sequence[tuple[str, ...]]) -> DataFrame:
+    """Replace the compared values with one row per subset whose values are all known: its `strength` and `clue`."""
+
+    def clue(tags: tuple[str, ...]) -> str:
+        values = " || '|' || ".join(f"string({tag})" for tag in tags)
+        return f"struct({_COMBINATIONS.index(tags)} AS strength, {values} AS clue)"
+
+    clues = described.selectExpr("*", f"inline(array({', '.join(map(clue, subsets))}))")
+    return clues.where("clue IS NOT NULL").drop(*COMPARED, NEAR_SERIAL)

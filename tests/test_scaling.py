@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
+import json
 import re
 from datetime import date
 from types import SimpleNamespace
@@ -26,6 +27,7 @@ from aeroledger.registry import queries as registry
 from aeroledger.sources.traces import list_traces
 from aeroledger.streaming import fleet as fleet_streams
 from tests.support import files
+from tests.support.data import write_tables
 from tests.support.settings import session_settings
 
 # As on a large cluster, no side of a join is small enough to broadcast, and the hot key's partition counts as skewed.
@@ -71,6 +73,18 @@ def plan_of(spark, capsys):
     return explain
 
 
+def largest_shuffle(rows: DataFrame) -> int:
+    """The most rows that any one shuffle moved when `rows` were computed."""
+
+    def largest(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return largest(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return max([own, *(largest(node.children().apply(place)) for place in range(node.children().size()))])
+
+    return largest(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @pytest.mark.parametrize("query", LAZY_QUERIES, ids=lambda query: query.__name__)
 def test_no_python_no_cross_join_and_no_single_task(spark, sample, plan_of, query):
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan_of(query(spark, sample.dir)))
@@ -132,6 +146,34 @@ def test_record_linkage_broadcasts_neither_identifiers_nor_clues(spark, awkward,
     assert set(joins) == {("SortMergeJoin", "identifier"), ("SortMergeJoin", "clue")}
 
 
+def test_record_linkage_broadcasts_only_its_patterns(spark, awkward, plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(record_linkage, "materialize", lambda rows: stored.append(rows) or workspace.materialize(rows))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        plans = plan_of(learning.record_linkage(spark, awkward.dir), run=True) + "".join(map(plan_of, stored))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plans)) <= {"given"}
+
+
+def test_record_linkage_combines_only_the_spellings_that_records_share(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(record_linkage, "materialize", lambda rows: stored.append(rows) or workspace.materialize(rows))
+    # The registry and the submissions are made up for this test.
+    serials = [str(3**power)[:12] for power in range(30, 230)] + ["TWIN00A", "TWIN00B"]
+    history = [
+        {"row_pos": place, "download_date": date(2026, 1, 1), "registration_number": f"Q{serial}"}
+        | {"airframe_id": f"M|X|{serial}", "aircraft_model": "X", "serial_number": serial, "registrant_name": "OWNER"}
+        for place, serial in enumerate(serials * 5)
+    ]
+    records = [{"registration_number": f"Q{serial}", "tags": {"serial_number": serial[1:]}} for serial in serials[:12]]
+    records += [{"tags": {"serial_number": serial}} for serial in ("TWIN00C", "TWXN00B")]
+    submitted = [{"file_path": f"{n}.json", "content": json.dumps(record)} for n, record in enumerate(records)]
+    tables = write_tables(tmp_path, registry_published=history, submission_files=submitted)
+    links = {row.file_path: row.linked_airframe_id for row in learning.record_linkage(spark, tables.dir).collect()}
+    expected = [*(f"M|X|{serial}" for serial in serials[:12]), None, "M|X|TWIN00B"]
+    assert links == {f"{n}.json": airframe for n, airframe in enumerate(expected)}
+    assert len(serials) < largest_shuffle(stored[-1]) <= sum(len(serial) + 1 for serial in serials)
+
+
 def test_a_streamed_refresh_does_not_broadcast_its_list_of_files(spark, awkward, tmp_path, plan_of, monkeypatch):
     stored = []
     monkeypatch.setattr(fleet_streams, "materialize", lambda rows: stored.append(rows) or workspace.materialize(rows))
