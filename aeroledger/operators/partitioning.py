Shuffle less when reducing flight pages to daily sightings

Symptom: stream_fleet_refresh wrote 200.7 MB of shuffle and read 200.1 MB for about 9 MB of Parquet input.
Evidence: whole pages were dealt from 6 tasks to 6 tasks (37.5 MB), and picking each day's last flight carried keys, owner and feed position that no catalog holds (39.6 MB).
Fix: deal pages out only if half of the cores would be idle, and pick the report apart from its owner and position, ordered by airline, so that Spark drops the unused parts before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1438 -> 1571 s, shuffle 2.08 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 253 -> 253 MB; at 6 GB of input CPU 5552 -> 4118 s, shuffle 12.91 -> 8.99 GB, spill 3.66 -> 0.87 GB, read 1.31 -> 1.31 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1602 -> 1468 s, shuffle 2.08 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 253 -> 253 MB.

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, least_gain: int = 1) -> DataFrame:
     """Deal a freshly scanned table over all cores unless its files give more tasks than there are cores.
 
-    What is shuffled is thus at most one split per core. A larger input is returned as it is.
+    What is shuffled is thus at most one split per core. A larger input is returned as it is. Where the shuffle costs
+    about as much as the next step, `least_gain` asks for it only if it puts so many times more cores to work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * least_gain <= cores else rows
 
 
 def task_count(rows: DataFrame) -> int:
