Shuffle only the needed fields in the live fleet catalog

Symptom: stream_fleet_catalog wrote and read 81.3 MB of shuffle for about 9 MB of Parquet input.
Evidence: picking the latest version and the last twin with max_by moved whole entries twice, history included (17.8 and 10.2 MB), and each sighting event repeated its keys in its text.
Fix: pick those rows with a window, through which Spark prunes the fields that the caller does not use, and leave the keys out of the event text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1194 -> 1151 s, shuffle 1.49 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.29 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 4218 -> 4175 s, shuffle 6.49 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.69 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 1049 -> 1129 s, shuffle 1.49 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.29 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -50,7 +50,8 @@ def stored_events(entries: DataFrame) -> DataFrame:
 
 def sighting_events(sightings: DataFrame, delivery: int) -> DataFrame:
     """One event for each of the `tracked_sightings`. Deliveries count from 0 and are applied in that order."""
-    return sightings.selectExpr("airline", "registration", "struct(*) AS seen").selectExpr(
+    seen = F.struct(*sightings.drop(*update.AIRCRAFT).columns)
+    return sightings.withColumn("seen", seen).selectExpr(
         "airline",
         "registration",
         f"{delivery}L AS delivery",

@@ -1,8 +1,9 @@
 """Keeping fleet catalogs current from a stream of flight pages: as a live table, or as the published documents."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeroledger import schemas
@@ -67,11 +68,9 @@ def stream_catalog(
     drain(aircraft_state.track_aircraft(events.stream(side_session(spark, ON_ROCKSDB)), run_time), output, upsert)
 
     emitted = feed.all_rows(spark).groupBy(*update.AIRCRAFT).agg(F.expr("count(*) AS changes_emitted"))
+    registered = catalog.current(spark).selectExpr("*", "entry.registration").where("registration IS NOT NULL")
     return (
-        catalog.current(spark)
-        .where("entry.registration IS NOT NULL")
-        .groupBy("airline", "entry.registration")
-        .agg(F.expr("max_by(entry, ifnull(entry_index, 0)) AS entry"))
+        _last_rows(registered, update.AIRCRAFT, "entry_index")
         .join(emitted, list(update.AIRCRAFT), "left")
         .fillna(0, ["changes_emitted"])
     )
@@ -123,5 +122,13 @@ def stream_refresh(
 
 
 def _latest_entries(versions: DataFrame) -> DataFrame:
-    latest = F.expr("max_by(entry, batch) AS entry")
-    return versions.groupBy("airline", "entry_index", "entry.registration").agg(latest).drop("registration")
+    return _last_rows(versions, ("airline", "entry_index", "entry.registration"), "batch")
+
+
+def _last_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each key's row with the greatest `order`, without that column.
+
+    Unlike `max_by`, a window lets Spark read and shuffle only those fields of an entry that are used afterwards.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(order)))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place", order)

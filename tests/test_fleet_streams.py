@@ -1,6 +1,7 @@
 """What a batch of the catalog stream touches, and the stream that keeps the published documents current."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -46,6 +47,29 @@ def test_a_batch_of_one_aircraft_touches_one_key_and_nothing_of_the_catalog(spar
     assert (seen.entry.tracking.total_flights, current.count()) == (2, 500)
 
 
+def test_the_live_catalog_keeps_the_last_twin_and_reads_only_the_fields_asked_for(spark, tmp_path, capsys):
+    # These aircraft are made up for the test.
+    twins = [{"registration": name, "status": status} for name in ("Q1", "Q2", None) for status in ("stored", None)]
+    flights = {"registration": "Q1", "wifi_enabled": "Y"}, {"registration": "Q3"}, {"registration": None}
+    tables = write_tables(
+        tmp_path / "tables",
+        fleet_catalogs=[catalog("AA", *twins, None, {"registration": ""}), catalog("BB")],
+        flight_pages=[page("AA", day, *flights) for day in (1, 2, 1)],
+    )
+    inputs = tables.path("flight_pages"), tables.path("fleet_catalogs")
+    current = stream_catalog(spark, *inputs, str(tmp_path / "out"), RUN_TIME)
+    assert current.columns == ["registration", "airline", "entry", "changes_emitted"]
+
+    asked = current.select("registration", "entry.status", "entry.tracking.total_flights", "changes_emitted")
+    asked.explain("formatted")
+    scans = re.findall(r"ReadSchema: (.*entry:.*)", capsys.readouterr().out)
+    expected = [("", None, None, 0), ("Q1", None, 2, 1), ("Q2", None, None, 0), ("Q3", "active", 2, 0)]
+    assert sorted(map(tuple, asked.collect())) == expected
+    assert scans and not any("history" in scan for scan in scans)
+    sightings = spark.read.parquet(f"{tmp_path}/out/events/batch=0").collect()
+    assert sightings and not any({"airline", "registration"} & set(json.loads(row.text)) for row in sightings)
+
+
 def test_several_runs_with_a_crash_publish_what_one_refresh_does(spark, awkward, tmp_path, monkeypatch):
     once, streamed, inbox = tmp_path / "once", tmp_path / "streamed", tmp_path / "inbox"
     for output in (once, streamed):
