@@ -14,9 +14,16 @@ from aeroledger.functions.times import iso_millis
 from aeroledger.sinks.named_files import write_named_files
 
 
-def write_airline_files(pieces: DataFrame, folder: str, suffix: str, order: Sequence[str]) -> None:
-    """Write the `content` of each airline's rows, in `order`, to one file that is named by its code."""
-    write_named_files(pieces.withColumn("name", F.concat(to_file_stem("airline"), F.lit(suffix))), folder, order)
+def write_airline_files(
+    pieces: DataFrame, folder: str, suffix: str, order: Sequence[str], only: DataFrame | None = None
+) -> None:
+    """Write the `content` of each airline's rows, in `order`, to one file that is named by its code.
+
+    Given the table `only`, a file is written only if that holds its `airline`.
+    """
+    name = F.concat(to_file_stem("airline"), F.lit(suffix))
+    names = None if only is None else only.select(name.alias("name"))
+    write_named_files(pieces.withColumn("name", name), folder, order, names)
 
 
 def write_catalogs(headers: DataFrame, entries: DataFrame, folder: str, run_time: datetime) -> None:
@@ -24,8 +31,9 @@ def write_catalogs(headers: DataFrame, entries: DataFrame, folder: str, run_time
 
     `headers` has `schema_version`, `carrier` and `aircraft_count`. Other catalogs in `folder` stay as they are.
     """
-    items = _items(entries.join(headers, "airline", "left_semi"), F.col("text"), document_order())
-    _write_documents(headers.withColumn("header", header_text(headers, run_time)), items, "aircraft", folder, ".json")
+    items = _items(entries, F.col("text"), document_order())
+    headers = headers.withColumn("header", header_text(headers, run_time))
+    _write_documents(headers, items, "aircraft", folder, ".json", only=headers)
 
 
 def write_changes(changes: DataFrame, folder: str, run_time: datetime) -> None:
@@ -42,8 +50,11 @@ def _items(rows: DataFrame, text: Column, order: Sequence[Column]) -> DataFrame:
     return rows.select("airline", F.lit(0).alias("section"), place, F.lit(",").alias("separator"), content)
 
 
-def _write_documents(headers: DataFrame, items: DataFrame, list_key: str, folder: str, suffix: str) -> None:
+def _write_documents(
+    headers: DataFrame, items: DataFrame, list_key: str, folder: str, suffix: str, only: DataFrame | None = None
+) -> None:
     """Write each `header` with its airline's items as a list, one item per line, without gathering that list."""
     opening = F.regexp_replace("header", r"\}\z", f',"{list_key}":[')
     frame = headers.select("airline", F.posexplode(F.array(opening, F.lit("\n]}\n"))).alias("section", "content"))
-    write_airline_files(frame.unionByName(items, allowMissingColumns=True), folder, suffix, order=["section", "place"])
+    pieces = frame.unionByName(items, allowMissingColumns=True)
+    write_airline_files(pieces, folder, suffix, order=["section", "place"], only=only)

@@ -18,19 +18,17 @@ from aeroledger.storage import Location, task_file_system
 SLICE_BYTES = 1024
 
 
-def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
+def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str] = (), only: DataFrame | None = None) -> None:
     """Write one file per `name` under `folder`, made of the `content`, text or bytes, of its rows in `order`.
 
     Where two consecutive rows have a `separator`, it is written between them. The rows are streamed in slices, so
     Python holds neither a whole file nor a whole row. Each file is renamed into place once it is complete, so
-    repeated tasks and runs are harmless.
+    repeated tasks and runs are harmless. Given the table `only`, a file is written only if that holds its `name`.
     """
     root = Location(pieces.sparkSession, folder)
     root.make_folder()
 
-    # Spark drops a repartition that its input already seems to satisfy, and adaptive execution may then move that
-    # input, leaving one file to two tasks. No input is partitioned by this digest, so this shuffle always happens.
-    gathered = pieces.repartition(F.xxhash64("name")).sortWithinPartitions("name", *order)
+    gathered = _gathered(pieces, only).sortWithinPartitions("name", *order)
     separator = "separator" if "separator" in pieces.columns else "NULL"
     starts = f"sequence(1, greatest(length(whole), 1), {SLICE_BYTES})"
     slices = let("whole", "binary(content)", f"transform({starts}, at -> substring(whole, at, {SLICE_BYTES}))")
@@ -38,6 +36,20 @@ def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
     rows.mapInArrow(partial(_write_slices, root.uri), "name string").write.format("noop").mode("append").save()
 
 
+def _gathered(pieces: DataFrame, only: DataFrame | None) -> DataFrame:
+    """The rows of the files that are to be written, with all rows of a file in one partition."""
+    # Spark drops a repartition that its input already seems to satisfy, and adaptive execution may then move that
+    # input, leaving one file to two tasks. No input is partitioned by this digest, so this shuffle always happens.
+    digest = F.xxhash64("name")
+    if only is None:
+        return pieces.repartition(digest)
+    # The join uses the same shuffle, and a task holds just the names of its own partition. It is an inner join
+    # because Spark would move a semi join ahead of the shuffle, where it needs one more.
+    keys = ["_digest", "name"]
+    pieces, names = (side.withColumn("_digest", digest).repartition(*keys) for side in (pieces, only.select("name")))
+    return pieces.join(names.distinct().hint("shuffle_hash"), keys)
+
+
 def _write_slices(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = task_file_system(root_uri)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
